@@ -1,18 +1,26 @@
 """Helpers that the tests share."""
 
+import json
 import math
+import sys
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from townvoice.models.encoders import Encoder, word_encoder
 from townvoice.schemas import TABLES
 
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
 
 def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
     """Rows with a table's schema; columns that a row leaves out are null."""
@@ -38,6 +46,37 @@ def matrix(table: pa.Table, column: str = "embedding") -> np.ndarray:
     return np.array(table[column].to_pylist(), dtype=np.float64)
 
 
+class Journal:
+    """Lines that code inside tasks appends to a file, so that a test can see what it was given."""
+
+    def __init__(self, path: Path):
+        self.path = path
+        path.touch()
+
+    def add(self, entries: Iterable[str]) -> None:
+        with self.path.open("a") as file:
+            file.write("".join(f"{json.dumps(entry)}\n" for entry in entries))
+
+    def take(self) -> list[str]:
+        """The entries since the last call, in sorted order."""
+        entries = sorted(map(json.loads, self.path.read_text().splitlines()))
+        self.path.write_text("")
+        return entries
+
+
+def recording_encoder(journal: Journal, fail_on: str | None = None) -> Encoder:
+    """The word encoder, which notes its texts and breaks down at one that contains `fail_on`."""
+    plain = word_encoder()
+
+    def encode(texts: list[str]) -> np.ndarray:
+        if fail_on and any(fail_on in text for text in texts):
+            raise RuntimeError("the encoder broke down")
+        journal.add(texts)
+        return plain.load()(texts)
+
+    return replace(plain, load=lambda: encode)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
@@ -73,7 +112,8 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 7) if isinstance(value, float) else value) for value in row]
+    rounded = (round(value, 7) if isinstance(value, float) else value for value in row)
+    return [(value is not None, value) for value in rounded]
 
 
 def _agree(found, wanted) -> bool:

@@ -87,19 +87,22 @@ def dense_ranks(column: ArrowColumn) -> np.ndarray:
     return pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64) - 1
 
 
-class Words(NamedTuple):
-    """Word occurrences: the n-th is the word ``vocabulary[codes[n]]`` in text ``rows[n]``."""
+class Postings(NamedTuple):
+    """Text ``rows[n]`` has ``vocabulary[codes[n]]`` ``counts[n]`` times. Sorted by code."""
 
     rows: np.ndarray
     codes: np.ndarray
+    counts: np.ndarray
     vocabulary: pa.Array
 
 
-def split_words(texts: Sequence[str]) -> Words:
+def postings(texts: Sequence[str]) -> Postings:
     """The words of a batch of texts, by the same rule as `townvoice.functions.text.words`."""
     cleaned = pa.array([text.encode().translate(_WORD_BYTES) for text in texts], pa.string())
     pieces = pc.ascii_split_whitespace(cleaned)
-    is_word = pc.not_equal(pieces.flatten(), "")
-    coded = pieces.flatten().filter(is_word).dictionary_encode()
-    rows = pc.list_parent_indices(pieces).filter(is_word)
-    return Words(rows.to_numpy(), coded.indices.to_numpy(), coded.dictionary)
+    coded = pieces.flatten().dictionary_encode()
+    codes, rows = coded.indices.to_numpy(), pc.list_parent_indices(pieces).to_numpy()
+    pairs, counts = np.unique(codes * np.int64(len(texts)) + rows, return_counts=True)
+    codes, rows = np.divmod(pairs, len(texts))
+    is_word = codes != pc.index(coded.dictionary, "").as_py()
+    return Postings(rows[is_word], codes[is_word], counts[is_word], coded.dictionary)

@@ -32,7 +32,6 @@ class Shortlists:
 
     def offer(self, labels: pa.Table, blocks: Iterable[ScoreBlock]) -> None:
         """Enter one batch of rows with their scores. Pairs that score `EXCLUDED` never enter."""
-        label_order = np.argsort(pc.sort_indices(labels, _ascending(labels.column_names)))
         # However the batch repeats ids, its n best ids lie within its `rows_for[n]` best rows.
         repeats = pc.value_counts(labels.column(0)).field("counts").to_numpy()
         rows_for = np.concatenate([[0], np.cumsum(np.sort(repeats)[::-1])])
@@ -41,9 +40,11 @@ class Shortlists:
         picks = []
         for questions, rows, scores in blocks:
             keep = scores >= self._floors[questions, None]
-            for i in np.flatnonzero(keep.sum(axis=1) > room[questions]):
-                keep[i] = _best(scores[i], label_order[rows], room[questions[i]])
-            i, j = np.nonzero(keep)
+            is_crowded = np.count_nonzero(keep, axis=1) > room[questions]
+            for count in np.unique(room[questions][is_crowded]):
+                alike = is_crowded & (room[questions] == count)
+                keep[alike] = _best(scores[alike], count, labels, rows)
+            i, j = np.divmod(np.flatnonzero(keep), len(rows))
             picks.append((questions[i], rows[j], scores[i, j]))
         if picks:
             questions, rows, scores = map(np.concatenate, zip(*picks, strict=True))
@@ -75,10 +76,13 @@ def _ascending(columns: list[str]) -> list[tuple[str, str]]:
     return [(name, "ascending") for name in columns]
 
 
-def _best(scores: np.ndarray, tie_order: np.ndarray, count: int) -> np.ndarray:
-    """A mask of exactly the `count` best scores."""
-    cut = np.partition(scores, -count)[-count]
-    mask = scores > cut
-    tied = np.flatnonzero(scores == cut)
-    mask[tied[np.argsort(tie_order[tied])[: count - mask.sum()]]] = True
+def _best(scores: np.ndarray, count: int, labels: pa.Table, rows: np.ndarray) -> np.ndarray:
+    """For each question, a mask of its `count` best scores and of at most as many more that tie."""
+    cuts = np.partition(scores, -count, axis=1)[:, -count]
+    mask = scores >= cuts[:, None]
+    swamped = np.flatnonzero(np.count_nonzero(mask, axis=1) > 2 * count)
+    if len(swamped):
+        by_label = pc.sort_indices(labels.take(rows), _ascending(labels.column_names)).to_numpy()
+        for i in swamped:
+            mask[i, by_label[scores[i, by_label] == cuts[i]][count:]] = False
     return mask

@@ -1,5 +1,6 @@
 """Expressions that build, clean and split text. Lengths count code points."""
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -12,27 +13,38 @@ _ALL_DECIMALS = "0.0" + "#" * 339
 _LOWERED_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 
 
-def render(template: str, **values: Column) -> Column:
-    """Fill a template's ``{name}`` or ``{name:default}`` fields for every row.
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    A field is taken from `values`, or else from the column of that name. A null prints as the
-    field's default, so the result is never null.
+
+def _plain_number(column: str) -> str:
+    spelled_out = f"format_number({column}, '{_ALL_DECIMALS}')"
+    return f"if(contains(string({column}), 'E'), {spelled_out}, string({column}))"
+
+
+def render(template: str) -> Column:
+    """Fill a template's ``{column}`` and ``{column:default}`` fields for every row.
+
+    A null prints as the field's default, so the result is never null. ``{column!n}`` prints a
+    double with at least one decimal and never an exponent, like 4.0 or 0.0004.
     """
     pieces = []
-    for literal, name, default, _ in Formatter().parse(template):
-        if literal:
-            pieces.append(F.lit(literal))
-        if name:
-            value = values[name] if name in values else F.col(name)
-            pieces.append(F.coalesce(value.cast("string"), F.lit(default)))
-    return F.concat(*pieces)
-
-
-def plain_number(column: str) -> Column:
-    """A double as text with at least one decimal and never an exponent, like 4.0 or 0.0004."""
-    text = F.col(column).cast("string")
-    spelled_out = F.call_function("format_number", F.col(column), F.lit(_ALL_DECIMALS))
-    return F.when(text.contains("E"), spelled_out).otherwise(text)
+    for literal, column, default, conversion in Formatter().parse(template):
+        pieces.append(_quoted(literal))
+        if column:
+            value = _plain_number(column) if conversion == "n" else f"string({column})"
+            pieces.append(f"coalesce({value}, {_quoted(default)})")
+    return F.expr(f"concat({', '.join(pieces)})")
+
+
+def labelled_list(columns: Mapping[str, str], assign: str, separator: str) -> Column:
+    """List the non-null columns with their labels. All but the last column end in `separator`."""
+    endings = [separator] * (len(columns) - 1) + [""]
+    items = [
+        f"concat({_quoted(label + assign)}, {column}, {_quoted(ending)})"
+        for (label, column), ending in zip(columns.items(), endings, strict=True)
+    ]
+    return F.expr(f"concat_ws('', {', '.join(items)})")
 
 
 def utc_text(column: str) -> Column:

@@ -1,21 +1,21 @@
 """Answering questions from retrieved evidence, and keeping the answers with their sources."""
 
 import logging
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.functions.text import excerpt, render
+from townvoice.jobs.search import Option, as_requests
 from townvoice.models.generators import Generator, Prompt, extractive_generator
 from townvoice.operators.context import CORPUS_NAME, SYSTEM_MESSAGE, build_context, build_prompts
 from townvoice.operators.conversations import consumer_requests, owner_requests
 from townvoice.operators.corpora import Corpora
 from townvoice.operators.generation import generate_answers
 from townvoice.operators.search import as_hit_columns, semantic_search
-from townvoice.schemas import REVIEW, SEARCH_OPTIONS
-from townvoice.sources.tables import Table, fingerprint
+from townvoice.schemas import REVIEW
+from townvoice.sources.tables import Table
 from townvoice.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,12 +37,13 @@ SUMMARY_QUESTION = (
 
 @dataclass(frozen=True)
 class Answerer:
-    """Has a `generator` answer contexts, and keeps each ``query_id``'s answer in the table at `path`.
+    """Has a `generator` answer contexts, and keeps the answers by ``query_id`` at `path`.
 
     Answers are saved after about every `save_every` prompts, which is all the work that a stopped
     run can lose.
     """
 
+    spark: SparkSession
     path: str
     generator: Generator = field(default_factory=extractive_generator)
     corpus_name: str = CORPUS_NAME
@@ -59,7 +60,7 @@ class Answerer:
         A prompt that this generator has already answered is not sent again; one that failed is.
         See `generate_answers` for `fixed_reply`.
         """
-        table = Table(contexts.sparkSession, self.path, ("query_id",))
+        table = Table(self.spark, self.path, ("query_id",))
         prompts = build_prompts(materialize(contexts), self.system_message, self.corpus_name)
         identity = F.to_json(F.struct(F.lit(self.generator.name), *Prompt._fields))
         pending = prompts = prompts.withColumn("prompt_hash", F.sha2(identity, 256))
@@ -70,7 +71,7 @@ class Answerer:
 
         count = pending.count()
         log.info("%d prompts go to %s", count, self.generator.name)
-        saves = min(max(math.ceil(count / self.save_every), is_first_run), MAX_SAVES)
+        saves = min(count // self.save_every + 1, MAX_SAVES) if count or is_first_run else 0
         for save in range(saves):
             share = pending.where(F.pmod(F.xxhash64("query_id"), F.lit(saves)) == save)
             table.merge(generate_answers(share, self.generator, fixed_reply).drop(*Prompt._fields))
@@ -78,24 +79,14 @@ class Answerer:
         return stored if is_first_run else stored.join(prompts, "query_id", "left_semi")
 
 
-def one_question(spark: SparkSession, question: str, **options: str | float | None) -> DataFrame:
-    """A table of one request, with any of the search options. Equal requests get equal ids."""
-    unknown = options.keys() - set(SEARCH_OPTIONS.names)
-    if unknown:
-        raise TypeError(f"unknown search options: {', '.join(sorted(unknown))}")
-    query_id = fingerprint(question, sorted(options.items()))
-    return spark.range(0, 1, 1, 1).select(
-        F.lit(query_id).alias("query_id"),
-        F.lit(question).alias("question"),
-        *[F.lit(options.get(f.name)).cast(f.dataType).alias(f.name) for f in SEARCH_OPTIONS],
-    )
-
-
-def answer_questions(requests: DataFrame, corpora: Corpora, answerer: Answerer) -> DataFrame:
-    """Search, build a context and answer, for every request, whether or not it has hits.
+def answer_questions(
+    questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
+) -> DataFrame:
+    """Search, build a context and answer, for one question or a table, with or without hits.
 
-    A request that names no ``doc_type`` is answered from reviews.
+    See `as_requests` for `options`. A request that names no ``doc_type`` is answered from reviews.
     """
+    requests = as_requests(answerer.spark, questions, **options)
     hits = semantic_search(requests, corpora, doc_type=REVIEW)
     return answerer.answer(answerer.contexts(requests.select("query_id", "question"), hits))
 

@@ -35,4 +35,4 @@ def raw_to_answers(
         build_vector_store(gold, store, encoder)
         verify_vector_store(gold, store, encoder)
     corpora = open_stores(spark, store_dir, encoder)
-    return answer_questions(questions, corpora, Answerer(f"{work_dir}/answers", generator))
+    return answer_questions(questions, corpora, Answerer(spark, f"{work_dir}/answers", generator))

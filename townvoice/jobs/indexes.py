@@ -7,6 +7,7 @@ from townvoice.functions.vectors import is_zero
 from townvoice.operators.cell_index import CellIndex, build_cell_index
 from townvoice.operators.clustering import (
     assign_cells,
+    cached_points,
     centres_frame,
     centres_matrix,
     first_vectors,
@@ -25,11 +26,11 @@ def write_vector_cells(
     ``cell_size`` and its ``similarity`` to the centre.
     """
     spark, id_column = vectors.sparkSession, vectors.columns[0]
-    points = vectors.where(~is_zero()).select(id_column, "embedding")
-    centres = kmeans(points, first_vectors(points, id_column, cells), passes)
-    Table(spark, f"{folder}/centres").replace(centres_frame(spark, centres))
     assignments = Table(spark, f"{folder}/assignments")
-    assignments.replace(assign_cells(points, centres).drop("embedding"))
+    with cached_points(vectors.where(~is_zero()).select(id_column, "embedding")) as points:
+        centres = kmeans(points, first_vectors(points, id_column, cells), passes)
+        assignments.replace(assign_cells(points, centres).drop("embedding"))
+    Table(spark, f"{folder}/centres").replace(centres_frame(spark, centres))
 
     stored = assignments.read()
     sizes = stored.groupBy("cell").agg(F.count("*").alias("cell_size"))
@@ -43,11 +44,12 @@ def write_cell_index(vectors: DataFrame, path: str) -> None:
     Centres and entries share one table, so a search never sees those of two different builds.
     """
     spark = vectors.sparkSession
-    index = build_cell_index(vectors)
-    # Unlike a repartition, a rebalance splits a cell that is too large for one task.
-    entries = index.entries.hint("rebalance", F.col("cell")).sortWithinPartitions("cell")
-    centres = centres_frame(spark, index.centres)
-    Table(spark, path).replace(entries.unionByName(centres, allowMissingColumns=True))
+    with cached_points(vectors) as points:
+        index = build_cell_index(points)
+        # Unlike a repartition, a rebalance splits a cell that is too large for one task.
+        entries = index.entries.hint("rebalance", F.col("cell")).sortWithinPartitions("cell")
+        centres = centres_frame(spark, index.centres)
+        Table(spark, path).replace(entries.unionByName(centres, allowMissingColumns=True))
 
 
 def read_cell_index(spark: SparkSession, path: str) -> CellIndex:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townvoice.operators.audit import stack
 from townvoice.operators.ranking import top_n
 from townvoice.operators.validation import (
     check_businesses,
@@ -20,7 +21,7 @@ from townvoice.sources.workspace import materialize
 def ingest_dump(lines: DataFrame, entity: str, table: Table, quarantine: Table) -> None:
     """Replace `table` by one entity's rows in a delivery; of several for an id, the last one wins.
 
-    Rejected lines go to `quarantine` with their reason, so each line is stored, superseded or there.
+    Rejected lines go to `quarantine` with their reason, so no line is lost without a trace.
     """
     parsed = materialize(parse_dump(lines, entity))
     quarantine.replace(parsed.where(F.isnotnull("reason")).select("line_id", "reason", "line"))
@@ -37,23 +38,16 @@ def validate_raw_tables(
     """
     businesses = read_layer(spark, business_path, BUSINESSES)
     reviews = read_layer(spark, review_path, REVIEWS)
-    tables = {
-        "businesses": (businesses, check_businesses(businesses)),
-        "reviews": (reviews, check_reviews(reviews, businesses)),
+    totals = {"businesses": businesses.count(), "reviews": reviews.count()}
+    checks = {
+        "businesses": check_businesses(businesses),
+        "reviews": check_reviews(reviews, businesses),
     }
-    failures.replace(
-        DataFrame.union(
-            *[
-                failing_ids(checked).withColumn("table_name", F.lit(name))
-                for name, (_, checked) in tables.items()
-            ]
-        )
-    )
+    failing = {name: failing_ids(rows) for name, rows in checks.items()}
+    failures.replace(stack(failing, "table_name"))
     stored = failures.read()
-    reports = [
-        count_failures(checked, stored.where(F.col("table_name") == name)).select(
-            F.lit(name).alias("table_name"), "*", F.lit(rows.count()).cast("long").alias("total_rows")
-        )
-        for name, (rows, checked) in tables.items()
-    ]
-    return DataFrame.union(*reports)
+    reports = {
+        name: count_failures(rows, stored.where(F.col("table_name") == name), totals[name])
+        for name, rows in checks.items()
+    }
+    return stack(reports, "table_name")

@@ -108,21 +108,16 @@ def _agreement(learnt: pa.Array, stored: pa.Array) -> pa.Array:
 def train_text_encoder(
     reviews: DataFrame, vectors: DataFrame, model_dir: str, before: date
 ) -> Evaluation:
-    """Learn to encode text like the stored vectors; ``agreement`` is the product with those."""
+    """Learn to encode text like the ``stored`` vectors. Quality is the mean product with those."""
     stored = vectors.select("review_id", F.col("embedding").alias("stored"))
     texts = _once(reviews).join(stored, "review_id", "left")
     has_vector = F.isnotnull("stored")
     training, held_out = _split(texts, has_vector, before)
     text_map = fit_text_map(training.withColumnRenamed("stored", "embedding"))
     encoder = learned_encoder(_through_storage(text_map, reviews, model_dir))
-    agreement = _agreement("embedding", F.coalesce("stored", "embedding"))
-    predictions = held_out.select("*", embedding_of("text", encoder)).select(
-        "review_id",
-        has_vector.alias("has_vector"),
-        "embedding",
-        F.when(has_vector, agreement).alias("agreement"),
-    )
-    return _evaluate(predictions, model_dir, mean_agreement=F.avg("agreement"))
+    encoded = held_out.select("review_id", "stored", embedding_of("text", encoder))
+    agreement = F.when(has_vector, _agreement("embedding", F.coalesce("stored", "embedding")))
+    return _evaluate(encoded, model_dir, mean_agreement=F.avg(agreement))
 
 
 def train_category_model(businesses: DataFrame, vectors: DataFrame, model_dir: str) -> Evaluation:

@@ -61,7 +61,7 @@ def build_vector_stores(
 
 
 def verify_vector_store(gold: Table, store: Table, encoder: Encoder) -> None:
-    """Raise a `StoreError` unless each gold row has one vector of the right dimension and length."""
+    """Raise a `StoreError` unless each gold row has one vector of the right size and length."""
     documents = gold.read()
     audit = vector_audit(store.read(), documents).first()
     checks = {
@@ -77,13 +77,13 @@ def verify_vector_store(gold: Table, store: Table, encoder: Encoder) -> None:
 
 
 def _plan_refresh(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``action`` that each differing document needs, from digests rather than shuffled texts."""
+    """The ``action`` that each differing document needs, found by shuffling only digests."""
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
-        metadata = F.struct(*[name for name in documents.drop("document_text").columns if name in rows.columns])
+        shared = [name for name in documents.drop("document_text").columns if name in rows.columns]
         digest = F.struct(
             F.md5(F.ifnull("document_text", F.lit(""))).alias("text"),
-            F.md5(F.to_json(metadata)).alias("metadata"),
+            F.md5(F.to_json(F.struct(*shared))).alias("metadata"),
         )
         return rows.groupBy("document_id").agg(F.first(digest).alias(side))
 
@@ -116,7 +116,8 @@ def refresh_vector_store(gold: Table, store: Table, encoder: Encoder) -> DataFra
     kept_vectors = marked(stored, "relabel").select("document_id", "embedding")
     relabelled = marked(documents, "relabel").join(kept_vectors, "document_id")
     deleted = plan.where(F.col("action") == "delete").withColumn(DELETED, F.lit(True))
-    rows = materialize(encoded.unionByName(relabelled).unionByName(deleted, allowMissingColumns=True))
+    upserts = encoded.unionByName(relabelled)
+    rows = materialize(upserts.unionByName(deleted, allowMissingColumns=True))
     if size:
         store.merge(rows.drop("action"))
     return rows

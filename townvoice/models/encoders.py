@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 
-from townvoice.functions.matrices import split_words
+from townvoice.functions.matrices import postings
 
 DIMENSION = 384
 
@@ -43,13 +43,12 @@ def word_encoder(dimension: int = DIMENSION, count_repeats: bool = True) -> Enco
             return int.from_bytes(hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4])
 
         def encode(texts: Sequence[str]) -> np.ndarray:
-            rows, codes, vocabulary = split_words(texts)
-            if not count_repeats:
-                codes, rows = np.divmod(np.unique(codes * np.int64(len(texts)) + rows), len(texts))
+            rows, codes, counts, vocabulary = postings(texts)
             hashes = np.fromiter(map(word_hash, vocabulary.to_pylist()), np.int64)
             positions, signs = hashes % dimension, 1.0 - 2 * (hashes // 65536 % 2)
-            cells = rows * dimension + positions[codes]
-            return np.bincount(cells, signs[codes], len(texts) * dimension).reshape(-1, dimension)
+            slots = rows * dimension + positions[codes]
+            amounts = signs[codes] * (counts if count_repeats else 1)
+            return np.bincount(slots, amounts, len(texts) * dimension).reshape(-1, dimension)
 
         return encode
 

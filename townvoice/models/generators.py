@@ -103,8 +103,9 @@ def hosted_generator(
                 "temperature": prompt.temperature,
                 "max_tokens": prompt.max_tokens,
             }
+            request = Request(url, json.dumps(body).encode(), headers)
             try:
-                with send(Request(url, json.dumps(body).encode(), headers), timeout=timeout) as reply:
+                with send(request, timeout=timeout) as reply:
                     return json.load(reply)["choices"][0]["message"]["content"]
             except HTTPError as error:
                 if error.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):

@@ -4,6 +4,8 @@ This is the baseline predictor of Koren (2008). It tells a good business from on
 generous customers, and predicts how a given customer would rate a given business.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,10 @@ from townvoice.functions.ratings import MAX_STARS, MIDDLE_STARS, MIN_STARS, clip
 from townvoice.operators.distribution import Salting, lookup_join
 from townvoice.operators.documents import distinct_reviews
 from townvoice.sources.tables import Table
-from townvoice.sources.workspace import materialize
+from townvoice.sources.workspace import cached, materialize
 
 _SIDES = ("business_id", "user_id")
-_PASSES_PER_CHECKPOINT = 2
+_PASSES_PER_CHECKPOINT = 3
 
 
 def rated_visits(reviews: DataFrame) -> DataFrame:
@@ -24,6 +26,14 @@ def rated_visits(reviews: DataFrame) -> DataFrame:
     return distinct_reviews(reviews.dropna(subset=[*_SIDES, "stars"]), *_SIDES, "date", "stars")
 
 
+@contextmanager
+def _joiner(pairs: DataFrame, side: str, other: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A join of one side's effects to the ratings, which stay cached where those effects go."""
+    salting = Salting.measure(pairs, [side])
+    with cached(salting.scatter(pairs, other).repartition(*salting.join_keys)) as placed:
+        yield lambda effects: salting.join(placed, effects.hint("shuffle_hash"))
+
+
 @dataclass(frozen=True)
 class RatingEffects:
     """The `mean` stars, and the ``effect`` of each business and each user."""
@@ -46,23 +56,23 @@ class RatingEffects:
         )
         overall = F.coalesce(F.sum("stars") / F.sum("n"), F.lit(float(MIDDLE_STARS)))
         mean = pairs.agg(overall).first()[0]
-        saltings = {side: Salting.measure(pairs, [side]) for side in _SIDES}
 
-        def solve(side: str, other: str, known: DataFrame | None) -> DataFrame:
-            if known is None:
-                joined = pairs.withColumn("effect", F.lit(0.0))
-            else:
-                joined = saltings[other].join(saltings[other].scatter(pairs, side), known)
+        def solve(side: str, pairs_with_other_effect: DataFrame) -> DataFrame:
             surplus = F.sum(F.col("stars") - F.col("n") * (mean + F.col("effect")))
-            return joined.groupBy(side).agg((surplus / (F.sum("n") + damping)).alias("effect"))
-
-        users = None
-        for done in range(passes):
-            if done and done % _PASSES_PER_CHECKPOINT == 0:
-                users = materialize(users)
-            businesses = solve("business_id", "user_id", users)
-            users = solve("user_id", "business_id", businesses)
-        return cls(mean, businesses, users)
+            effect = (surplus / (F.sum("n") + damping)).alias("effect")
+            return pairs_with_other_effect.groupBy(side).agg(effect)
+
+        businesses = solve("business_id", pairs.withColumn("effect", F.lit(0.0)))
+        with (
+            _joiner(pairs, "business_id", "user_id") as with_business_effect,
+            _joiner(pairs, "user_id", "business_id") as with_user_effect,
+        ):
+            for done in range(1, passes):
+                users = solve("user_id", with_business_effect(businesses))
+                businesses = solve("business_id", with_user_effect(users))
+                if done % _PASSES_PER_CHECKPOINT == 0 or done == passes - 1:
+                    businesses = materialize(businesses)
+            return cls(mean, businesses, solve("user_id", with_business_effect(businesses)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingEffects":
@@ -82,15 +92,16 @@ class RatingEffects:
 
     def predict(self, visits: DataFrame) -> DataFrame:
         """Add ``predicted_stars``. A business or user that the model never saw has no effect."""
-        rows, stars = visits, F.lit(self.mean)
-        for side, other, effects in zip(_SIDES, _SIDES[::-1], (self.businesses, self.users), strict=True):
-            rows = lookup_join(rows, effects.withColumnRenamed("effect", f"{side}_effect"), [side], other)
-            stars += F.zeroifnull(f"{side}_effect")
-        return rows.select(*visits.columns, clip(stars, MIN_STARS, MAX_STARS).alias("predicted_stars"))
+        rows = visits
+        for side, effects in zip(_SIDES, (self.businesses, self.users), strict=True):
+            rows = lookup_join(rows, effects.toDF(side, f"{side}_effect"), [side], "review_id")
+        stars = sum((F.zeroifnull(f"{side}_effect") for side in _SIDES), F.lit(self.mean))
+        predicted = clip(stars, MIN_STARS, MAX_STARS).alias("predicted_stars")
+        return rows.select(*visits.columns, predicted)
 
 
 def adjusted_ratings(reviews: DataFrame) -> DataFrame:
-    """Each business's plain mean, and its ``adjusted_stars`` had its customers been average ones."""
+    """Each business's plain mean, and its ``adjusted_stars`` with only average customers."""
     visits = rated_visits(reviews)
     model = RatingEffects.fit(visits)
     plain = visits.groupBy("business_id").agg(

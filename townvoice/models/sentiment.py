@@ -28,7 +28,7 @@ def fit_sentiment_model(labelled: DataFrame) -> NaiveBayesModel:
     examples = labelled.select(
         number.alias("label"), "text", F.get(F.lit(weights), number).alias("weight")
     )
-    empty = labelled.sparkSession.range(0, len(SENTIMENTS), 1, 1).select("id", F.lit(""), F.lit(1.0))
+    empty = labelled.sparkSession.range(0, len(SENTIMENTS), 1, 1).selectExpr("id", "''", "1D")
     return NaiveBayes(weightCol="weight").fit(_with_features(examples.union(empty), WORD_FEATURES))
 
 

@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from townvoice.functions.matrices import inner_products, to_matrix
-from townvoice.functions.vectors import is_zero, pack
-from townvoice.operators.clustering import MAX_CELLS, assign_cells, first_vectors, kmeans
+from townvoice.functions.vectors import is_zero
+from townvoice.operators.clustering import (
+    MAX_CELLS,
+    assign_cells,
+    cached_points,
+    first_vectors,
+    kmeans,
+)
 from townvoice.operators.scans import scan
 from townvoice.operators.similarity import (
     SCORE,
@@ -56,19 +62,18 @@ class Effort:
     per_cell: int = 8
 
 
-def build_cell_index(vectors: DataFrame) -> CellIndex:
-    """File every vector under one of about ``2 * sqrt(n)`` cells.
+def build_cell_index(points: DataFrame, fineness: float = 2.0) -> CellIndex:
+    """File each of ``n`` `cached_points` under one of ``fineness * sqrt(n)`` cells.
 
-    The centres are learnt from as many vectors as it takes to place them well.
+    The centres are learnt from as many of them as it takes to place them well.
     """
-    count = vectors.count()
-    cells = min(MAX_CELLS, math.ceil(2 * math.sqrt(count)))
+    count = points.count()
+    cells = min(MAX_CELLS, math.ceil(fineness * math.sqrt(count)))
     enough = cells * TRAINING_VECTORS_PER_CELL
-    training = vectors.sample(enough / count, seed=0) if count > enough else vectors
-    seeds = first_vectors(training, F.xxhash64(vectors.columns[0]), cells)
+    training = points.sample(enough / count, seed=0) if count > enough else points
+    seeds = first_vectors(training, F.xxhash64(points.columns[0]), cells).astype(np.float32)
     centres = kmeans(training, seeds, TRAINING_PASSES)
-    entries = assign_cells(vectors, centres).withColumn("embedding", pack("embedding"))
-    return CellIndex(centres, entries.drop("similarity"))
+    return CellIndex(centres, assign_cells(points, centres).drop("similarity"))
 
 
 def _plan_visits(
@@ -85,7 +90,8 @@ def _plan_visits(
             cells, starts = np.unique(batch["cell"], return_index=True)
             passing, embeddings = conditions.mask(asked, batch), to_matrix(asked["embedding"])
             for askers, rows in whole_batch(asked, batch):
-                counts = np.add.reduceat(passing(askers, rows) * batch["count"].to_numpy(), starts, 1)
+                weights = passing(askers, rows) * batch["count"].to_numpy()
+                counts = np.add.reduceat(weights, starts, axis=1)
                 scores = inner_products(embeddings[askers], centres.value[cells])
                 i, j = np.nonzero(counts)
                 found = [asked["query_id"].take(askers[i]), cells[j], scores[i, j], counts[i, j]]
@@ -142,18 +148,19 @@ def search_cells(
     return knn_join(routed, entries, n, scorer=scorer)
 
 
-def approximate_neighbors(vectors: DataFrame, n: int = 10, effort: Effort | None = None) -> DataFrame:
+def approximate_neighbors(vectors: DataFrame, n: int = 10, visits: int = 6) -> DataFrame:
     """For every vector that is not all zeros, `n` near others, without comparing all pairs.
 
-    Each vector is sent to its most promising cells and meets their members there.
+    Each vector is sent to its most promising cells, as many as hold `visits` times the mean cell
+    size, and meets their members there. Cells are coarse, since every visit shuffles the vector.
     """
-    effort = effort or Effort(share=0.0, per_cell=4)
-    index = build_cell_index(vectors.where(~is_zero()))
-    members = materialize(index.entries)
+    with cached_points(vectors.where(~is_zero())) as points:
+        index = build_cell_index(points, fineness=0.75)
+        members = materialize(index.entries)
     sizes = np.zeros(len(index.centres), np.int64)
     for cell, size in members.groupBy("cell").count().collect():
         sizes[cell] = size
-    wanted = max(n + 1, effort.share * sizes.sum(), effort.per_cell * max(n, len(sizes)))
+    wanted = max(n + 1, visits * sizes.sum() / max(len(sizes), 1))
     centres = vectors.sparkSession.sparkContext.broadcast(index.centres)
 
     @F.arrow_udf("array<int>")

@@ -4,14 +4,17 @@ MLlib's k-means takes no starting centres from Python and measures one distance
 pass is one matrix product per batch, and the same input always gives the same cells.
 """
 
+from contextlib import AbstractContextManager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townvoice.functions.matrices import inner_products, to_lists, to_matrix
+from townvoice.functions.matrices import to_lists, to_matrix
 from townvoice.functions.vectors import pack
 from townvoice.operators.sums import sum_arrays
+from townvoice.sources.workspace import cached
 
 # Centres are broadcast; this many of 384 doubles take 25 MB.
 MAX_CELLS = 8192
@@ -19,6 +22,11 @@ MAX_CELLS = 8192
 _ROWS_PER_PRODUCT = 1024
 
 
+def cached_points(vectors: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The vectors packed and cached, ready for several passes."""
+    return cached(vectors.withColumn("embedding", pack("embedding")))
+
+
 def first_vectors(vectors: DataFrame, order: Column | str, count: int) -> np.ndarray:
     """The first `count` embeddings in `order`, to start from; no rows if there are no vectors."""
     if count > MAX_CELLS:
@@ -28,9 +36,15 @@ def first_vectors(vectors: DataFrame, order: Column | str, count: int) -> np.nda
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares = (centres**2).sum(axis=1) / 2
+    """Each point's nearest centre, in the centres' precision."""
+    offsets = (centres**2).sum(axis=1) / 2
+    # Of equal centres the first must win, which rounding in the product could otherwise upset.
+    firsts = {centre.tobytes(): cell for cell, centre in reversed(list(enumerate(centres)))}
+    offsets[np.setdiff1d(np.arange(len(centres)), list(firsts.values()))] = np.inf
     blocks = np.split(points, range(_ROWS_PER_PRODUCT, len(points), _ROWS_PER_PRODUCT))
-    return np.concatenate([(inner_products(b, centres) - half_squares).argmax(axis=1) for b in blocks])
+    return np.concatenate(
+        [(block.astype(centres.dtype) @ centres.T - offsets).argmax(axis=1) for block in blocks]
+    )
 
 
 def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -40,39 +54,38 @@ def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     def sums_and_counts(batch: pa.RecordBatch) -> np.ndarray:
         members = to_matrix(batch["embedding"])
         cells = _nearest(members, shared.value)
-        slots = cells[:, None] * shape[1] + np.arange(shape[1])
-        counted = np.column_stack([members, np.ones(len(members))])
-        return np.bincount(slots.ravel(), counted.ravel(), np.prod(shape)).reshape(shape)
-
-    totals = sum_arrays(points, sums_and_counts, shape)
+        order = np.argsort(cells)
+        used, starts, counts = np.unique(cells[order], return_index=True, return_counts=True)
+        totals = np.zeros(shape)
+        totals[used, :-1] = [run.sum(axis=0) for run in np.split(members[order], starts[1:])]
+        totals[used, -1] = counts
+        return totals
+
+    totals = sum_arrays(points.select("embedding"), sums_and_counts, shape)
     shared.unpersist()
     sums, counts = totals[:, :-1], totals[:, -1:]
-    return np.where(counts > 0, sums / np.maximum(counts, 1), centres)
+    return np.where(counts > 0, sums / np.maximum(counts, 1), centres).astype(centres.dtype)
 
 
-def kmeans(vectors: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
+def kmeans(points: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
     """Move each centre to the mean of its nearest vectors, `passes` times. Empty cells stay put."""
-    points = vectors.select(pack("embedding").alias("embedding")).persist()
-    try:
-        for _ in range(passes if len(centres) else 0):
-            centres, before = _move_centres(points, centres), centres
-            if np.array_equal(centres, before):
-                break
-    finally:
-        points.unpersist()
+    for _ in range(passes if len(centres) else 0):
+        centres, before = _move_centres(points, centres), centres
+        if np.array_equal(centres, before):
+            break
     return centres
 
 
 def assign_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add each vector's nearest ``cell``, ties to the lowest, and its ``similarity`` to the centre."""
+    """Add each vector's nearest ``cell``, ties to the lowest, and its ``similarity`` to it."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("cell int, similarity double")
     def locate(embeddings: pa.Array) -> pa.Array:
         points = to_matrix(embeddings)
-        cells = _nearest(points, shared.value)
+        cells = _nearest(points, shared.value).astype(np.int32)
         similarity = (points * shared.value[cells]).sum(axis=1)
-        return pa.StructArray.from_arrays([cells.astype(np.int32), similarity], ["cell", "similarity"])
+        return pa.StructArray.from_arrays([cells, similarity], ["cell", "similarity"])
 
     return vectors.withColumn("located", locate("embedding")).select(*vectors.columns, "located.*")
 

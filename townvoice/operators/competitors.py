@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from townvoice.functions.listings import has_coordinates, is_open, primary_category, town
-from townvoice.functions.vectors import is_zero
+from townvoice.functions.vectors import is_zero, pack
 from townvoice.operators.components import connected_components
 from townvoice.operators.distribution import lookup_join
 from townvoice.operators.ranking import top_n
@@ -31,7 +31,8 @@ def _markets(businesses: DataFrame) -> DataFrame:
 
 def similar_businesses(businesses: DataFrame, vectors: DataFrame, n: int = 5) -> DataFrame:
     """For every business, the exact `n` most similar others in the same state and city."""
-    members = _markets(businesses).join(vectors.where(~is_zero()), "business_id")
+    packed = vectors.where(~is_zero()).withColumn("embedding", pack("embedding"))
+    members = _markets(businesses).join(packed, "business_id")
     neighbors = neighbor_join(members, members, n, within=["state", "town"])
     return neighbors.withColumnRenamed("neighbor_id", "similar_id")
 
@@ -49,11 +50,13 @@ def competitor_groups(businesses: DataFrame, vectors: DataFrame, n: int = 5) ->
         .where(F.col("count") == 2)
     )
     placed = mutual.join(_markets(businesses), F.col("source") == F.col("business_id"))
-    edges = materialize(placed.select(F.struct("state", "town").alias("region"), "source", "target"))
+    edges = materialize(placed.selectExpr("struct(state, town) AS region", "source", "target"))
 
     ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
     members = materialize(connected_components(edges).join(ends.groupBy("node").count(), "node"))
-    groups = members.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
     grouped = lookup_join(members, groups, ["component"], "node")
     return businesses.join(grouped, F.col("business_id") == F.col("node"), "left").select(
         "business_id",
@@ -110,7 +113,8 @@ def nearby_competitors(businesses: DataFrame, radius_km: float = 2.0) -> DataFra
             other = {name: batch[name].to_numpy(zero_copy_only=False) for name in (*own, "weight")}
             is_other = Conditions(different=("business_id",)).mask(asked, batch)
             for askers, rows in whole_batch(asked, batch):
-                chords = np.sqrt(sum((own[axis][askers, None] - other[axis]) ** 2 for axis in _AXES))
+                offsets = (own[axis][askers, None] - other[axis] for axis in _AXES)
+                chords = np.sqrt(sum(offset**2 for offset in offsets))
                 near = chords <= reach
                 better = near & (other["stars"] > own["stars"][askers, None])
                 chords[~is_other(askers, rows)] = np.inf

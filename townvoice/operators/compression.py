@@ -21,7 +21,8 @@ def _quantize(embeddings: pa.Array) -> pa.Array:
     vectors = to_matrix(embeddings)
     steps = np.abs(vectors).max(axis=1) / _LARGEST_CODE
     codes = np.rint(vectors / np.where(steps > 0, steps, 1)[:, None]).astype(np.int8)
-    return pa.StructArray.from_arrays([to_packed(codes), steps.astype(np.float32)], _COMPRESSED.names)
+    fields = [to_packed(codes), steps.astype(np.float32)]
+    return pa.StructArray.from_arrays(fields, _COMPRESSED.names)
 
 
 def compress_vectors(vectors: DataFrame) -> DataFrame:
@@ -36,8 +37,9 @@ def compress_vectors(vectors: DataFrame) -> DataFrame:
 
 def _estimate(questions: pa.Table, batch: pa.RecordBatch) -> Iterator[ScoreBlock]:
     embeddings, codes = to_matrix(questions["embedding"]), to_matrix(batch["codes"], np.int8)
+    steps = batch["step"].to_numpy()
     for asked, rows in whole_batch(questions, batch):
-        yield ScoreBlock(asked, rows, inner_products(embeddings[asked], codes) * batch["step"].to_numpy())
+        yield ScoreBlock(asked, rows, inner_products(embeddings[asked], codes) * steps)
 
 
 def search_compressed(questions: DataFrame, compressed: DataFrame, n: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townvoice.functions.ratings import MAX_STARS, clip, star_bar, whole_stars
-from townvoice.functions.text import excerpt, non_empty, plain_number, render, strip
+from townvoice.functions.text import excerpt, non_empty, render, strip
 from townvoice.operators.ranking import list_in_order, or_empty
 from townvoice.schemas import BUSINESS, REVIEW
 
@@ -12,27 +12,27 @@ CORPUS_NAME = "directory"
 TEMPERATURE = 0.3
 MAX_TOKENS = 800
 
-# The layout of a context and of the message around it. A null prints as what follows the colon.
+# The layout of a context and of the message around it, as templates for `render`.
 REVIEW_BLOCK = """\
 REVIEW {number}
 Business: {business_name:Unknown Business}
-City: {location}
-Rating: {rating:N/A}/5
-Sentiment: {sentiment:N/A}
+City: {shown.location}
+Rating: {rating!n:N/A}/5
+Sentiment: {shown.sentiment:N/A}
 Date: {review_date:N/A}
 
 Review:
-{text}"""
+{shown.text}"""
 BUSINESS_BLOCK = """\
 BUSINESS PROFILE {number}
 Name: {business_name:Unknown Business}
 Category: {primary_category:N/A}
-Location: {location}
-Rating: {rating:N/A}/5
+Location: {shown.location}
+Rating: {rating!n:N/A}/5
 Price Range: {price_range:N/A}
 
 Description:
-{text}"""
+{shown.text}"""
 BLOCK_SEPARATOR = "\n\n" + "─" * 60 + "\n\n"
 NO_HITS = "No relevant {corpus} information was found for this query."
 USER_MESSAGE = """\
@@ -59,17 +59,15 @@ def number_by_type(hits: DataFrame) -> DataFrame:
 
 def context_blocks(hits: DataFrame) -> DataFrame:
     """Add the ``block`` of text that stands for each hit in a context; null for other types."""
-    values = {
-        "location": F.concat_ws(", ", non_empty("city"), non_empty("state")),
-        "rating": plain_number("rating"),
-        "sentiment": F.initcap(non_empty("sentiment")),
-        "text": strip("document_text"),
-    }
-    kind = F.col("document_type")
-    block = F.when(kind == REVIEW, render(REVIEW_BLOCK, **values)).when(
-        kind == BUSINESS, render(BUSINESS_BLOCK, **values)
+    shown = F.struct(
+        F.concat_ws(", ", non_empty("city"), non_empty("state")).alias("location"),
+        F.initcap(non_empty("sentiment")).alias("sentiment"),
+        strip("document_text").alias("text"),
     )
-    return number_by_type(hits).withColumn("block", block)
+    kind = F.col("document_type")
+    block = F.when(kind == REVIEW, render(REVIEW_BLOCK))
+    block = block.when(kind == BUSINESS, render(BUSINESS_BLOCK))
+    return number_by_type(hits).withColumn("shown", shown).withColumn("block", block).drop("shown")
 
 
 def build_context(
@@ -97,14 +95,14 @@ def build_prompts(
     contexts: DataFrame, system_message: str = SYSTEM_MESSAGE, corpus_name: str = CORPUS_NAME
 ) -> DataFrame:
     """Add the two messages and the settings that ask a model to answer from the context alone."""
-    return contexts.withColumns(
-        {
-            "system_message": F.lit(system_message),
-            "user_message": render(USER_MESSAGE, corpus=F.lit(corpus_name.upper())),
-            "temperature": F.lit(TEMPERATURE),
-            "max_tokens": F.lit(MAX_TOKENS),
-        }
-    )
+    prompt = {
+        "system_message": F.lit(system_message),
+        "user_message": render(USER_MESSAGE),
+        "temperature": F.lit(TEMPERATURE),
+        "max_tokens": F.lit(MAX_TOKENS),
+    }
+    named = contexts.withColumn("corpus", F.lit(corpus_name.upper()))
+    return named.withColumns(prompt).drop("corpus")
 
 
 def evidence_table(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from townvoice.functions.listings import primary_category
 from townvoice.functions.ratings import NEGATIVE, POSITIVE
 from townvoice.functions.text import non_empty, strip
-from townvoice.operators.distribution import lookup_join
+from townvoice.operators.distribution import lookup_join, spread
 from townvoice.operators.documents import label_sentiment
 from townvoice.operators.feedback import recent_opinions
 from townvoice.operators.kpis import add_tallies, business_tallies, sentiment_shares
@@ -61,14 +61,14 @@ def _as_regex(pattern: Column) -> Column:
 
 
 def match_businesses(entries: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each lower-cased ``pattern`` with the entries whose name, city or category contains it.
+    """Each distinct lower-cased ``pattern`` with the entries that have it in a searched field.
 
     ``%`` stands for any run of characters and ``_`` for any one. Patterns meet entries in an
     equi-join on a short piece of literal text, and only those pairs are tested in full.
     """
     pattern = F.col("pattern")
     regex = F.when(pattern.rlike("[%_]"), _as_regex(pattern)).alias("regex")
-    anchored = patterns.select("pattern", _anchor(pattern), regex)
+    anchored = patterns.select("pattern", _anchor(pattern), regex).distinct()
     fields = [F.lower(name) for name in _SEARCHED_FIELDS]
     pieces = entries.withColumn("anchor", F.explode(_possible_anchors(F.concat_ws("%", *fields))))
     in_name, in_city, in_category = (
@@ -76,7 +76,12 @@ def match_businesses(entries: DataFrame, patterns: DataFrame) -> DataFrame:
         for field in fields
     )
     candidates = lookup_join(pieces, anchored, ["anchor"], "business_id", "inner")
-    return candidates.where(in_name | in_city | in_category | (pattern == "")).drop("anchor", "regex")
+    matches = candidates.where(in_name | in_city | in_category | (pattern == ""))
+    return matches.drop("anchor", "regex")
+
+
+def _patterns(terms: DataFrame) -> DataFrame:
+    return terms.select("term_id", F.lower(strip(F.ifnull("term", F.lit("")))).alias("pattern"))
 
 
 def search_businesses(businesses: DataFrame, terms: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -84,13 +89,19 @@ def search_businesses(businesses: DataFrame, terms: DataFrame, n: int = LIST_LEN
 
     A null or blank term matches all. A term that many people typed is searched once.
     """
-    typed = terms.select("term_id", F.lower(strip(F.ifnull("term", F.lit("")))).alias("pattern"))
-    entries = directory_entries(businesses)
-    matches = match_businesses(entries, typed.select("pattern").distinct())
-    lists = top_n(matches, ["pattern"], _most_reviewed_first(), n)
+    typed, entries = _patterns(terms), directory_entries(spread(businesses))
+    lists = top_n(match_businesses(entries, typed), ["pattern"], _most_reviewed_first(), n)
     return typed.join(lists, "pattern").select("term_id", "rank", *entries.columns)
 
 
+def count_matches(businesses: DataFrame, terms: DataFrame) -> DataFrame:
+    """For every ``term_id``, the number of ``matches`` that `search_businesses` chooses from."""
+    typed, entries = _patterns(terms), directory_entries(spread(businesses))
+    counts = match_businesses(entries, typed).groupBy("pattern").count()
+    matches = F.zeroifnull("count").alias("matches")
+    return typed.join(counts, "pattern", "left").select("term_id", matches)
+
+
 def _selection() -> Column:
     business_id = non_empty("business_id")
     name = F.when(business_id.isNull(), F.col("business_name"))
@@ -110,12 +121,12 @@ def business_profile(prompts: DataFrame, businesses: DataFrame) -> DataFrame:
     A prompt selects by ``business_id``, or without one by exact ``business_name``. Of a chain, the
     location with the smallest id is shown.
     """
-    name = F.col("name").alias("business_name")
+    profile = F.expr("struct(business_id AS profile_id, name AS business_name, address)")
     profiles = (
         _selected_businesses(prompts, businesses)
         .join(businesses, "business_id")
         .groupBy("selection")
-        .agg(F.min(F.struct(F.col("business_id").alias("profile_id"), name, "address")).alias("first"))
+        .agg(F.min(profile).alias("first"))
     )
     asked = prompts.select("prompt_id", _selection())
     return asked.join(profiles, "selection", "left").select("prompt_id", "selection", "first.*")

@@ -84,7 +84,7 @@ class Salting:
         """Give each row of a hot key one of the salts, chosen by its value in the column `by`."""
         if not self.hot_hashes:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(by), self._salt_count()))
+        return rows.withColumn(_SALT, F.zeroifnull(F.pmod(F.hash(by), self._salt_count())))
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join scattered rows to a table whose hot keys are repeated once for every salt."""

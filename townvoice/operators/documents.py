@@ -1,6 +1,6 @@
 """Gold documents: listings and reviews as searchable text with their metadata."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from townvoice.functions.listings import document_id, is_open, primary_category
 from townvoice.functions.ratings import sentiment
-from townvoice.functions.text import plain_number, render
+from townvoice.functions.text import labelled_list, render
 from townvoice.operators.distribution import lookup_join
 from townvoice.operators.ranking import top_n
 from townvoice.schemas import ATTRIBUTE_COLUMNS, BUSINESS, HOURS_COLUMNS, REVIEW
 
-# The texts that encoders and answer generators read. A null prints as what follows the colon.
+# The texts that encoders and answer generators read, as templates for `render`.
 BUSINESS_TEMPLATE = """\
 Business Name: {name:Unknown}
 Primary Category: {primary_category:N/A}
 Categories: {categories:N/A}
 Location: {address}, {city}, {state} {postal_code}
-Coordinates: Lat {latitude:N/A}, Lon {longitude:N/A}
-Rating: {stars:N/A} stars ({review_count:0} reviews)
+Coordinates: Lat {latitude!n:N/A}, Lon {longitude!n:N/A}
+Rating: {stars!n:N/A} stars ({review_count:0} reviews)
 Price Range: {price_range:N/A}
 Operating Status: {status}
 Hours: {hours}
@@ -29,22 +29,12 @@ Features: {business_features}"""
 REVIEW_TEMPLATE = """\
 Review for {business_name:Unknown Business} ({city}, {state})
 Category: {primary_category:N/A}
-Review Rating: {stars:N/A} stars
+Review Rating: {stars!n:N/A} stars
 Date: {review_date:N/A}
 Sentiment: {sentiment}
 Content: {text}"""
 
 
-def _labelled_list(columns: Mapping[str, str], assign: str, separator: str) -> Column:
-    """List the non-null columns with their labels. All but the last column end in `separator`."""
-    endings = [separator] * (len(columns) - 1) + [""]
-    items = [
-        F.concat(F.lit(label + assign), column, F.lit(ending))
-        for (label, column), ending in zip(columns.items(), endings, strict=True)
-    ]
-    return F.concat_ws("", *items)
-
-
 def _load_time(as_of: datetime | None) -> Column:
     return (F.current_timestamp() if as_of is None else F.lit(as_of)).alias("last_updated")
 
@@ -58,26 +48,23 @@ def parse_categories(businesses: DataFrame) -> DataFrame:
 
 def format_hours(businesses: DataFrame) -> DataFrame:
     """Add ``hours``, like ``Monday: 9:0-17:0 | Sunday: 10:0-14:0``."""
-    return businesses.withColumn("hours", _labelled_list(HOURS_COLUMNS, ": ", " | "))
+    return businesses.withColumn("hours", labelled_list(HOURS_COLUMNS, ": ", " | "))
 
 
 def format_features(businesses: DataFrame) -> DataFrame:
     """Add ``business_features``, like ``delivery=True, wifi=u'free'``, with the values as given."""
-    return businesses.withColumn("business_features", _labelled_list(ATTRIBUTE_COLUMNS, "=", ", "))
+    return businesses.withColumn("business_features", labelled_list(ATTRIBUTE_COLUMNS, "=", ", "))
 
 
 def business_text(businesses: DataFrame) -> DataFrame:
     """Add each listing's ten-line profile as ``document_text``, and the columns it is made of."""
-    profile = render(
-        BUSINESS_TEMPLATE,
-        latitude=plain_number("latitude"),
-        longitude=plain_number("longitude"),
-        stars=plain_number("stars"),
-        status=F.when(is_open(), "Open").otherwise("Closed"),
+    described = format_features(format_hours(parse_categories(businesses))).withColumns(
+        {
+            "price_range": F.col(ATTRIBUTE_COLUMNS["pricerange"]),
+            "status": F.when(is_open(), "Open").otherwise("Closed"),
+        }
     )
-    described = format_features(format_hours(parse_categories(businesses)))
-    priced = described.withColumn("price_range", F.col(ATTRIBUTE_COLUMNS["pricerange"]))
-    return priced.withColumn("document_text", profile)
+    return described.withColumn("document_text", render(BUSINESS_TEMPLATE))
 
 
 def business_documents(
@@ -135,7 +122,7 @@ def review_text(enriched: DataFrame) -> DataFrame:
     return enriched.withColumns(
         {
             "review_length": F.coalesce(F.length("text"), F.lit(0)).cast("long"),
-            "document_text": render(REVIEW_TEMPLATE, stars=plain_number("stars")),
+            "document_text": render(REVIEW_TEMPLATE),
         }
     )
 

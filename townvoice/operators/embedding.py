@@ -32,7 +32,7 @@ def embedding_of(text: str, encoder: Encoder, packed: bool = False) -> Column:
             texts = batch.fill_null("").to_pylist()
             vectors = np.vstack([encode(texts[n : n + step]) for n in range(0, len(texts), step)])
             if vectors.shape != (len(texts), encoder.dimension):
-                raise ValueError(f"{encoder.name} gave shape {vectors.shape} for {len(texts)} texts")
+                raise ValueError(f"{encoder.name} gave {vectors.shape} for {len(texts)} texts")
             yield to_column(unit_rows(vectors).astype(np.float32))
 
     return encode_texts(text).alias("embedding", metadata={"encoder": encoder.name})
@@ -81,7 +81,6 @@ def merge_vector_tables(*tables: DataFrame) -> DataFrame:
     first = merged.select(F.size("embedding")).first()
     if first is None:
         return merged
-    complaint = F.format_string(f"vectors differ in dimension: {first[0]} and %d", F.size("embedding"))
-    fits = F.size("embedding") == first[0]
-    checked = F.when(fits, F.col("embedding")).otherwise(F.raise_error(complaint))
+    complaint = F.raise_error(f"vectors differ in dimension: not all have {first[0]} values")
+    checked = F.when(F.size("embedding") == first[0], F.col("embedding")).otherwise(complaint)
     return merged.withColumn("embedding", checked)

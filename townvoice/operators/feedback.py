@@ -15,7 +15,8 @@ LOG_LENGTH = 100
 
 def latest_reviews(reviews: DataFrame, *keys: str, n: int = 3) -> DataFrame:
     """The `n` newest reviews per group with their ``rank``; undated ones last, ties by id."""
-    return top_n(reviews, keys, [F.desc_nulls_last("review_date"), "review_id"], n).dropna(subset=keys)
+    newest_first = [F.desc_nulls_last("review_date"), "review_id"]
+    return top_n(reviews.dropna(subset=keys), keys, newest_first, n)
 
 
 def feedback_log(reviews: DataFrame, key: str = "business_id", n: int = LOG_LENGTH) -> DataFrame:

@@ -1,7 +1,6 @@
 """Searches that apply filters while they score, so that no matching document is missed."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from townvoice.operators.distribution import lookup_join
 from townvoice.operators.filters import FILTERS, prepare_requests, searches
 from townvoice.operators.ranking import list_in_order, top_n
 from townvoice.operators.scans import scan
-from townvoice.operators.search import SearchBatch, merge_hits
+from townvoice.operators.search import SearchBatch, merge_hits, no_hits
 from townvoice.operators.similarity import Conditions, InnerProduct, fields_of, knn_join
 from townvoice.schemas import DOCUMENT_PREFIX, LONG, REVIEW
 from townvoice.sources.workspace import materialize
@@ -40,7 +39,7 @@ def _filtered_questions(requests: DataFrame, corpus: str) -> DataFrame:
 def _best_of_corpora(batch: SearchBatch, rankings: list[DataFrame]) -> DataFrame:
     """Combine each corpus's ranking into one of ``top_k`` rows; ties go to businesses."""
     columns = ["query_id", "score", "document_id", "document_type"]
-    pooled = reduce(DataFrame.union, [rows[columns] for rows in [merge_hits(batch), *rankings]])
+    pooled = merge_hits(rows[columns] for rows in rankings or [no_hits(batch.requests)])
     order = [F.desc("score"), "document_type", "document_id"]
     ranked = top_n(batch.with_request(pooled), ["query_id"], order, batch.max_top_k)
     kept = ranked.where(F.col("rank") <= F.col("request.top_k"))
@@ -72,7 +71,8 @@ def approximate_filtered_search(
     rankings = []
     for corpus, index in indexes.items():
         questions = _filtered_questions(batch.requests, corpus)
-        nearest = search_cells(questions, index, batch.max_top_k, _filter_conditions(corpus), effort)
+        conditions = _filter_conditions(corpus)
+        nearest = search_cells(questions, index, batch.max_top_k, conditions, effort)
         rankings.append(nearest.withColumn("document_type", F.lit(corpus)))
     return _best_of_corpora(batch, rankings)
 

@@ -103,7 +103,7 @@ def route_doc_type(requests: DataFrame) -> DataFrame:
 
 
 def count_admitted(requests: DataFrame, documents: DataFrame, corpus: str) -> DataFrame:
-    """Per prepared request, how many of a corpus's distinct documents pass its filters.
+    """Per prepared request, how many distinct documents of a corpus are ``admitted``.
 
     Documents are counted once for every combination of filters that can be off, so that each
     request finds its figure by an equi-join instead of being tested against every document.
@@ -115,10 +115,21 @@ def count_admitted(requests: DataFrame, documents: DataFrame, corpus: str) -> Da
     counts = distinct.groupBy("rating", *exact).count()
     for name in exact:
         counts = counts.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    offers = counts.groupBy(F.struct(*exact).alias("choice"), "rating").agg(F.sum("count").alias("n"))
-
-    asking = requests.where(searches(corpus))
-    choices = asking.select("query_id", "min_stars", F.struct(*exact).alias("choice"))
-    matched = choices.join(offers, "choice")
-    admitted = filter_min_stars(matched, F.col("min_stars"))
-    return admitted.groupBy("query_id").agg(F.sum("n").alias(f"{corpus}_count"))
+    choice = F.struct(*exact).alias("choice")
+    offers = counts.groupBy(choice, "rating").agg(F.sum("count").alias("count"))
+
+    asking = requests.where(searches(corpus)).select("query_id", "min_stars", choice)
+    admitted = filter_min_stars(asking.join(offers, "choice"), F.col("min_stars"))
+    counted = admitted.groupBy("query_id").agg(F.sum("count").alias("count"))
+    everyone = requests.select("query_id").join(counted, "query_id", "left")
+    return everyone.select("query_id", F.zeroifnull("count").alias("admitted"))
+
+
+def count_admitted_per_filter(requests: DataFrame, documents: DataFrame, corpus: str) -> DataFrame:
+    """For each active ``filter`` of the requests that search a corpus, what it alone admits."""
+    names = FILTERS[corpus]
+    active = F.array_compact(F.array([F.when(F.isnotnull(name), name) for name in names]))
+    singles = requests.where(searches(corpus)).withColumn("filter", F.explode(active))
+    alone = {name: F.when(F.col("filter") == name, F.col(name)) for name in names}
+    trials = singles.withColumns({"query_id": F.struct("query_id", "filter"), **alone})
+    return count_admitted(trials, documents, corpus).select("query_id.*", "admitted")

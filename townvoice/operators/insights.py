@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from townvoice.functions.listings import primary_category
 from townvoice.functions.matrices import to_matrix
 from townvoice.functions.ratings import NEGATIVE, NEUTRAL, POSITIVE, percent, sentiment
-from townvoice.functions.text import words
-from townvoice.functions.vectors import is_zero
+from townvoice.functions.vectors import is_zero, pack
 from townvoice.operators.distribution import Salting, lookup_join, spread
 from townvoice.operators.documents import distinct_reviews
 from townvoice.operators.kpis import add_tallies, business_tallies, tally_reviews
 from townvoice.operators.ranking import top_n
 from townvoice.operators.similarity import closest_question, score_vectors
 from townvoice.operators.sums import sum_vectors
+from townvoice.operators.word_counts import ALL_WORDS, count_words
 from townvoice.schemas import DOUBLE
+from townvoice.sources.workspace import cached, materialize
 
 
 def _owned_reviews(reviews: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def review_topics(topics: DataFrame, vectors: DataFrame, reviews: DataFrame) ->
     """Each review of a business with the ``topic_id`` and ``score`` of its closest question."""
     telling = vectors.where(~is_zero()).select("review_id", "embedding")
     closest = closest_question(_as_questions(topics), telling)
-    return closest.withColumnRenamed("query_id", "topic_id").join(_owned_reviews(reviews), "review_id")
+    on_topic = closest.withColumnRenamed("query_id", "topic_id")
+    return on_topic.join(_owned_reviews(reviews), "review_id")
 
 
 def business_pain_points(topics: DataFrame, vectors: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -84,7 +86,8 @@ def summary_evidence(
         F.count("*").alias("mentions"),
         F.min_by("review_id", F.struct(-F.col("score"), "review_id")).alias("review_id"),
     )
-    main = top_n(themes, ["business_id", "sentiment"], [F.desc("mentions"), "topic_id"], per_sentiment)
+    most_mentioned = [F.desc("mentions"), "topic_id"]
+    main = top_n(themes, ["business_id", "sentiment"], most_mentioned, per_sentiment)
     page = Window.partitionBy("business_id").orderBy(F.col("sentiment") != POSITIVE, "rank")
     return main.select("business_id", "review_id", F.row_number().over(page).alias("rank"))
 
@@ -98,16 +101,18 @@ def representative_reviews(reviews: DataFrame, vectors: DataFrame, n: int = 3) -
     """Per business and sentiment, the `n` reviews that are closest to the mean of them all."""
     group = ["business_id", "sentiment"]
     salting = Salting.measure(reviews.withColumn("sentiment", sentiment()), group)
-    members = _owned_reviews(reviews).join(vectors.select("review_id", "embedding"), "review_id")
-    placed = salting.scatter(members, "review_id").repartition(*salting.join_keys)
-    compared = salting.join(placed, sum_vectors(placed, group)).select(
-        *group,
-        "review_id",
-        F.col("size").alias("group_size"),
-        (_times_total("embedding", "total") / F.col("size")).alias("closeness"),
-    )
-    best = top_n(compared, group, [F.desc("closeness"), "review_id"], n)
-    return best.select(*group, "rank", "review_id", "group_size", "closeness")
+    packed = vectors.select("review_id", pack("embedding").alias("embedding"))
+    members = _owned_reviews(reviews).drop("stars").join(packed, "review_id")
+    # Sums and comparisons both read this one shuffle, in which only hot groups are split.
+    with cached(salting.scatter(members, "review_id").repartition(*salting.join_keys)) as placed:
+        compared = salting.join(placed, sum_vectors(placed, group)).select(
+            *group,
+            "review_id",
+            F.col("size").alias("group_size"),
+            (_times_total("embedding", "total") / F.col("size")).alias("closeness"),
+        )
+        best = top_n(compared, group, [F.desc("closeness"), "review_id"], n)
+        return materialize(best.select(*group, "rank", "review_id", "group_size", "closeness"))
 
 
 def complaint_terms(
@@ -117,17 +122,20 @@ def complaint_terms(
 
     Lift is the smoothed share of complaints that contain a word over its share of praise.
     """
-    categories = businesses.select("business_id", primary_category()).where("primary_category != ''")
+    categories = businesses.select("business_id", primary_category())
+    categories = categories.where(F.col("primary_category") != "")
     opinions = spread(reviews.where(sentiment() != NEUTRAL), by="review_id")
     texts = distinct_reviews(opinions, "business_id", "stars", "text")
-    mentions = lookup_join(texts, categories, ["business_id"], "review_id", "inner").select(
-        "primary_category",
-        (sentiment() == NEGATIVE).alias("complains"),
-        F.explode(F.array_distinct(words("text"))).alias("word"),
-    )
-    counts = mentions.groupBy("primary_category", "word").agg(
-        F.count_if("complains").alias("neg_reviews"),
-        F.count_if(~F.col("complains")).alias("pos_reviews"),
+    filed = lookup_join(texts, categories, ["business_id"], "review_id", "inner")
+    sided = filed.withColumn("complains", sentiment() == NEGATIVE)
+    counts = (
+        count_words(sided, ["primary_category", "complains"])
+        .where(F.col("word") != ALL_WORDS)
+        .groupBy("primary_category", "word")
+        .agg(
+            F.sum(F.when(F.col("complains"), F.col("texts")).otherwise(0)).alias("neg_reviews"),
+            F.sum(F.when(F.col("complains"), 0).otherwise(F.col("texts"))).alias("pos_reviews"),
+        )
     )
     totals = (
         business_tallies(distinct_reviews(reviews, "business_id", "stars"))
@@ -139,5 +147,6 @@ def complaint_terms(
         (F.col("pos_reviews") + 1.0) * (F.col("neg_cnt") + 2)
     )
     frequent = counts.where(F.col("neg_reviews") >= min_complaints).join(totals, "primary_category")
-    best = top_n(frequent.withColumn("lift", lift), ["primary_category"], [F.desc("lift"), "word"], n)
+    lifted = frequent.withColumn("lift", lift)
+    best = top_n(lifted, ["primary_category"], [F.desc("lift"), "word"], n)
     return best.select("primary_category", "rank", "word", "neg_reviews", "pos_reviews", "lift")

@@ -8,12 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townvoice.functions.matrices import round_half_up, split_words
+from townvoice.functions.matrices import postings, round_half_up
 from townvoice.functions.shortlists import EXCLUDED, ScoreBlock
 from townvoice.functions.text import words
-from townvoice.operators.distribution import spread
+from townvoice.operators.distribution import broadcast_if_few, spread
 from townvoice.operators.ranking import top_n
 from townvoice.operators.similarity import knn_join, whole_batch
+from townvoice.operators.word_counts import ALL_WORDS, count_words
 
 # The usual BM25 parameters (Robertson and Zaragoza, 2009).
 TERM_SATURATION = 1.2
@@ -24,38 +25,27 @@ SCORE_DECIMALS = 6
 FUSION_OFFSET = 60
 FUSION_DECIMALS = 9
 
-# Not a word, but counted as if every text had it, so that its row holds the corpus's totals.
-_EVERY_TEXT = ""
-
 
 def weigh_terms(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per question, its ``terms`` that occur in reviews, and the reviews' ``mean_length``.
 
-    Each term has its ``word`` and ``idf``. Only the questions' words are ever counted.
+    Each term has its ``word`` and its ``idf``. A question without such terms gives no row.
     """
-    with_totals = F.explode(F.array_union("words", F.array(F.lit(_EVERY_TEXT)))).alias("word")
-    asked = requests.withColumn("words", words("question")).select("query_id", with_totals)
-    texts = spread(reviews.select("review_id", "text"), by="review_id").distinct()
-    counts = (
-        texts.select(words("text").alias("words"))
-        .withColumn("length", F.size("words"))
-        .select("length", with_totals)
-        .join(asked, "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count("*").alias("texts"), F.avg("length").alias("mean_length"))
-    )
-    is_total = F.col("word") == _EVERY_TEXT
+    own_and_all = F.array_union(words("question"), F.lit([ALL_WORDS]))
+    asked = requests.select("query_id", F.explode(own_and_all).alias("word"))
+    counts = count_words(spread(reviews.select("review_id", "text"), by="review_id").distinct())
+    is_total = F.col("word") == ALL_WORDS
     counted = (
         asked.join(counts, "word")
         .groupBy("query_id")
         .agg(
-            F.sort_array(F.collect_list(F.when(~is_total, F.struct("word", "texts")))).alias("seen"),
+            F.collect_list(F.when(~is_total, F.struct("word", "texts"))).alias("seen"),
             F.max("texts").alias("total"),
-            F.max(F.when(is_total, F.col("mean_length"))).alias("mean_length"),
+            (F.max("occurrences") / F.max("texts")).alias("mean_length"),
         )
     )
     terms = F.transform(
-        "seen",
+        F.sort_array("seen"),
         lambda term: F.struct(
             term.word.alias("word"),
             F.log(1 + (F.col("total") - term.texts + 0.5) / (term.texts + 0.5)).alias("idf"),
@@ -66,26 +56,23 @@ def weigh_terms(requests: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def _bm25(questions: pa.Table, batch: pa.RecordBatch) -> Iterator[ScoreBlock]:
     """Score a batch of texts from its postings, so that work follows the words that match."""
-    size = batch.num_rows
-    found = split_words(batch["text"].fill_null("").to_pylist())
-    pairs, frequency = np.unique(found.codes.astype(np.int64) * size + found.rows, return_counts=True)
-    posting_words, posting_rows = np.divmod(pairs, size)
-    lengths = np.bincount(found.rows, minlength=size) / questions["mean_length"][0].as_py()
-    damping = TERM_SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[posting_rows])
-    weights = (TERM_SATURATION + 1) * frequency / (frequency + damping)
+    found = postings(batch["text"].fill_null("").to_pylist())
+    lengths = np.bincount(found.rows, found.counts) / questions["mean_length"][0].as_py()
+    damping = TERM_SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[found.rows])
+    weights = (TERM_SATURATION + 1) * found.counts / (found.counts + damping)
 
     for asked, rows in whole_batch(questions, batch):
         terms = questions["terms"].take(asked).combine_chunks()
         codes = pc.index_in(terms.flatten().field("word"), found.vocabulary).fill_null(-1)
-        scores = np.zeros((len(asked), size))
+        scores = np.zeros((len(asked), len(rows)))
         for question, idf, start, end in zip(
             pc.list_parent_indices(terms).to_numpy(),
             terms.flatten().field("idf").to_numpy(),
-            np.searchsorted(posting_words, codes, "left"),
-            np.searchsorted(posting_words, codes, "right"),
+            np.searchsorted(found.codes, codes, "left"),
+            np.searchsorted(found.codes, codes, "right"),
             strict=True,
         ):
-            scores[question, posting_rows[start:end]] += idf * weights[start:end]
+            scores[question, found.rows[start:end]] += idf * weights[start:end]
         rounded = np.where(scores > 0, round_half_up(scores, SCORE_DECIMALS), EXCLUDED)
         yield ScoreBlock(asked, rows, rounded)
 
@@ -120,7 +107,8 @@ def hybrid_search(
     """The `n` best existing reviews after fusing the best `candidates` by vector and by keyword."""
     questions = requests.select("query_id", "embedding")
     by_vector = knn_join(questions, review_vectors.select("review_id", "embedding"), candidates)
-    existing = by_vector.join(reviews, "review_id", "left_semi")
+    by_vector = broadcast_if_few(by_vector, candidates * requests.count())
+    existing = reviews.select("review_id").join(by_vector, "review_id").distinct()
     fused = fuse_rankings(existing, keyword_search(requests, reviews, candidates))
     return top_n(fused, ["query_id"], [F.desc("score"), "review_id"], n).select(
         "query_id", "rank", "review_id", "vector_rank", "keyword_rank", "score"

@@ -119,7 +119,7 @@ def business_dashboard(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def review_coverage(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row on how many listings and review rows there are, and how well they cover each other."""
+    """One row on the numbers of listings and review rows, and how well they cover each other."""
     listed = businesses.select("business_id", F.lit(True).alias("listed"))
     both = listed.join(reviews.groupBy("business_id").count(), "business_id", "full")
     totals = both.agg(
@@ -154,10 +154,10 @@ def listing_rating_drift(businesses: DataFrame, reviews: DataFrame) -> DataFrame
 
 def category_kpis(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Headline figures for every category that listings name, in any place of their list."""
-    items = F.array_except(F.transform(F.split("categories", ","), lambda item: F.trim(item)), F.lit([""]))
+    items = F.transform(F.split("categories", ","), lambda item: F.trim(item))
     pooled = (
         businesses.join(_distinct_tallies(reviews), "business_id", "left")
-        .withColumn("category", F.explode(items))
+        .withColumn("category", F.explode(F.array_except(items, F.lit([""]))))
         .groupBy("category")
         .agg(
             F.count("*").alias("business_count"),
@@ -165,14 +165,15 @@ def category_kpis(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
             *add_tallies(),
         )
     )
-    return sentiment_shares(pooled).select(
-        "category", "business_count", "open_count", "total_reviews", mean_stars(), "pos_pct", "neg_pct"
-    )
+    counts = ["business_count", "open_count", "total_reviews"]
+    return sentiment_shares(pooled).select("category", *counts, mean_stars(), "pos_pct", "neg_pct")
 
 
 def market_sentiment_rollup(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Headline figures at the ``level`` of each city, each state and the whole directory."""
-    places = businesses.select("business_id", non_empty("state").alias("state"), town().alias("city"))
+    places = businesses.select(
+        "business_id", non_empty("state").alias("state"), town().alias("city")
+    )
     located = _distinct_tallies(reviews).join(places, "business_id", "left")
     pooled = (
         located.fillna(UNKNOWN, ["state", "city"])
@@ -197,8 +198,12 @@ def market_sentiment_rollup(reviews: DataFrame, businesses: DataFrame) -> DataFr
 
 def monthly_sentiment_trend(reviews: DataFrame, trailing_months: int = 12) -> DataFrame:
     """Every business's figures for each month with reviews, with trailing and all-time means."""
-    dated = distinct_reviews(reviews.dropna(subset=["business_id", "date"]), "business_id", "date", "stars")
-    months = dated.groupBy("business_id", F.trunc("date", "month").alias("month")).agg(*tally_reviews())
+    months = (
+        distinct_reviews(reviews, "business_id", "date", "stars")
+        .dropna(subset=["business_id", "date"])
+        .groupBy("business_id", F.trunc("date", "month").alias("month"))
+        .agg(*tally_reviews())
+    )
     calendar = Window.partitionBy("business_id").orderBy(F.year("month") * 12 + F.month("month"))
 
     def mean_since(start: int) -> Column:

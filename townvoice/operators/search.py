@@ -5,7 +5,8 @@ request's filters. So it reads nothing but ids and vectors to score, but a narro
 fewer than ``top_k`` hits; `townvoice.operators.filtered_search` never does.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,7 @@ from townvoice.operators.filters import (
 from townvoice.operators.ranking import top_n
 from townvoice.operators.similarity import InnerProduct, knn_join
 from townvoice.schemas import BUSINESS, REVIEW
+from townvoice.sources.workspace import materialize
 
 BACKFILL_SCORE = 0.5
 BACKFILL_FILTERS = ("min_stars", "sentiment")
@@ -58,13 +60,13 @@ class Overfetch:
         """The number of vectors that each prepared request fetches from a corpus."""
         if corpus == BUSINESS:
             return F.col("top_k") * self.businesses
-        unscoped = F.col("business_id").isNull()
-        return F.col("top_k") * F.when(unscoped, self.reviews).otherwise(self.reviews_of_one_business)
+        factor = F.nvl2("business_id", F.lit(self.reviews_of_one_business), F.lit(self.reviews))
+        return F.col("top_k") * factor
 
 
 @dataclass(frozen=True)
 class SearchBatch:
-    """Prepared requests that want hits, with the bounds that decide what may be broadcast."""
+    """Prepared requests that want hits, with the facts about them that shape the plan."""
 
     requests: DataFrame
     overfetch: Overfetch
@@ -72,6 +74,7 @@ class SearchBatch:
     max_top_k: int
     max_depth: int
     max_candidates: int
+    names_businesses: bool
 
     @classmethod
     def of(
@@ -79,13 +82,15 @@ class SearchBatch:
     ) -> "SearchBatch":
         """Measure prepared requests that have their embeddings."""
         overfetch = overfetch or Overfetch()
-        active = requests.where(F.col("top_k") >= 1)
-        depth = F.greatest(overfetch.depth(BUSINESS), overfetch.depth(REVIEW))
-        bounds = active.agg(F.max("top_k"), F.max(depth), F.sum(depth + F.col("top_k"))).first()
-        return cls(active, overfetch, decimals, *(bound or 1 for bound in bounds))
+        active = requests.where("top_k >= 1")
+        depth = overfetch.depth(BUSINESS) + overfetch.depth(REVIEW)
+        *bounds, scoped = active.agg(
+            F.max("top_k"), F.max(depth), F.sum(depth + F.col("top_k")), F.count("business_id")
+        ).first()
+        return cls(active, overfetch, decimals, *(bound or 1 for bound in bounds), scoped > 0)
 
     def small(self, rows: DataFrame) -> DataFrame:
-        """Mark rows that are no more than the batch's candidates for broadcast, if those are few."""
+        """Mark rows, no more than the batch's candidates, for broadcast if those are few."""
         return broadcast_if_few(rows, self.max_candidates)
 
     def with_request(self, rows: DataFrame, on: str = "query_id") -> DataFrame:
@@ -100,7 +105,7 @@ def nearest_candidates(batch: SearchBatch, corpus: Corpus) -> DataFrame:
     questions = batch.requests.where(searches(corpus.kind)).select("query_id", "embedding", depth)
     scorer = InnerProduct(batch.decimals)
     nearest = knn_join(questions, corpus.vectors, batch.max_depth, scorer=scorer)
-    return nearest.select("query_id", "document_id", "score", F.lit(False).alias("backfilled"))
+    return nearest.selectExpr("query_id", "document_id", "score", "false AS backfilled")
 
 
 def backfill_business(batch: SearchBatch, reviews: Corpus) -> DataFrame:
@@ -109,92 +114,76 @@ def backfill_business(batch: SearchBatch, reviews: Corpus) -> DataFrame:
     They are its first ``top_k`` indexed reviews by id that pass the rating and sentiment filters.
     That many always suffice, since each one that turns out to be a real hit fills a place itself.
     """
-    asked_about = batch.small(batch.requests.select("business_id"))
-    theirs = reviews.documents.join(asked_about, "business_id", "left_semi")
-    alike = ["business_id", "rating", "sentiment"]
+    batch = replace(batch, requests=batch.requests.where(searches(REVIEW)))
+    theirs = reviews.documents.join(batch.small(batch.requests), "business_id", "left_semi")
     described = theirs.select("document_id", "business_id", rating_of(theirs), "sentiment")
     indexed = reviews.having_vectors(described.distinct())
     # Filters can't tell alike reviews apart, so a business shrinks before it meets its requests.
+    alike = ["business_id", "rating", "sentiment"]
     leading = top_n(indexed, alike, ["document_id"], batch.max_top_k)
 
     offered = batch.with_request(leading, on="business_id")
     passing = offered.where(passes_all(offered, F.col("request"), BACKFILL_FILTERS))
-    spare = passing.select("request.query_id", "request.top_k", "document_id")
-    first = top_n(spare, ["query_id"], ["document_id"], batch.max_top_k)
-    return first.where(F.col("rank") <= F.col("top_k")).select(
-        "query_id",
-        "document_id",
-        F.lit(BACKFILL_SCORE).alias("score"),
-        F.lit(True).alias("backfilled"),
+    first = top_n(passing, ["request.query_id"], ["document_id"], batch.max_top_k)
+    return first.where("rank <= request.top_k").selectExpr(
+        "request.query_id", "document_id", f"{BACKFILL_SCORE}D AS score", "true AS backfilled"
     )
 
 
 def as_hit_columns(documents: DataFrame, *leading: str) -> DataFrame:
     """Gold documents of either corpus in the shape of `DOCUMENT_COLUMNS`, after `leading` ones."""
     rated = documents.withColumn("rating", rating_of(documents))
-    return rated.select(
-        *leading,
-        *[
-            name if name in rated.columns else F.lit(None).cast(kind).alias(name)
-            for name, kind in DOCUMENT_COLUMNS.items()
-        ],
-    )
+    columns = [
+        name if name in rated.columns else f"{kind}(null) AS {name}"
+        for name, kind in DOCUMENT_COLUMNS.items()
+    ]
+    return rated.selectExpr(*leading, *columns)
 
 
-def attach_metadata(batch: SearchBatch, candidates: DataFrame, corpus: Corpus) -> DataFrame:
-    """Add each candidate's `DOCUMENT_COLUMNS`, dropping candidates that have no document."""
-    described = as_hit_columns(corpus.documents)
-    wanted = described.join(batch.small(candidates), "document_id", "left_semi").distinct()
-    return wanted.join(batch.small(candidates), "document_id")
+def attach_metadata(candidates: DataFrame, corpus: Corpus) -> DataFrame:
+    """Add each candidate's `DOCUMENT_COLUMNS`, dropping candidates that have no document here."""
+    # Unlike an inner join, a semi-join is pushed below whatever joins the documents are made of.
+    wanted = as_hit_columns(corpus.documents).join(candidates, "document_id", "left_semi")
+    return wanted.join(candidates, "document_id")
 
 
-def _filtered_hits(batch: SearchBatch, candidates: DataFrame, corpus: Corpus) -> DataFrame:
-    found = batch.with_request(attach_metadata(batch, candidates, corpus))
+def filter_candidates(batch: SearchBatch, candidates: DataFrame, corpus: Corpus) -> DataFrame:
+    """Unranked hits: a corpus's spare candidates, and its nearest ones that pass the filters."""
+    found = batch.with_request(attach_metadata(candidates, corpus))
     passes = passes_all(found, F.col("request"), FILTERS[corpus.kind])
-    return found.where(F.col("backfilled") | passes).select(
+    return found.where(F.col("backfilled") | passes).selectExpr(
         "query_id", "request.top_k", "score", "backfilled", *DOCUMENT_COLUMNS
     )
 
 
-def retrieve_businesses(batch: SearchBatch, businesses: Corpus) -> DataFrame:
-    """Unranked hits: the nearest businesses that then pass the city and rating filters."""
-    return _filtered_hits(batch, nearest_candidates(batch, businesses), businesses)
+def merge_hits(hits: Iterable[DataFrame]) -> DataFrame:
+    """Pool the unranked hits or candidates of several corpora."""
+    return reduce(DataFrame.unionByName, hits)
 
 
-def retrieve_reviews(batch: SearchBatch, reviews: Corpus) -> DataFrame:
-    """Unranked hits: the nearest reviews that then pass all filters, and the spare candidates."""
-    candidates = nearest_candidates(batch, reviews).union(backfill_business(batch, reviews))
-    return _filtered_hits(batch, candidates, reviews)
-
-
-def merge_hits(batch: SearchBatch, *hits: DataFrame) -> DataFrame:
-    """Pool the unranked hits of any number of corpora."""
-    if hits:
-        return reduce(DataFrame.unionByName, hits)
-    columns = {"score": "double", "backfilled": "boolean", **DOCUMENT_COLUMNS}
-    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
-    return batch.requests.select("query_id", "top_k", *nothing).limit(0)
+def no_hits(requests: DataFrame) -> DataFrame:
+    """The result of searching no corpus: the columns of ranked hits, and no rows."""
+    columns = {"rank": "int", "score": "double", "backfilled": "boolean", **DOCUMENT_COLUMNS}
+    nulls = [f"{kind}(null) AS {name}" for name, kind in columns.items()]
+    return requests.selectExpr("query_id", *nulls).limit(0)
 
 
 def rank_hits(hits: DataFrame) -> DataFrame:
-    """Keep each request's ``top_k`` hits and number them from 1, best first.
+    """Keep each request's ``top_k`` distinct hits and number them from 1, best first.
 
     Backfilled rows only get the places that real hits leave empty, but then rank by their score.
     Ties go to businesses, then reviews, then backfilled rows, then the smaller id.
     """
     per_request = Window.partitionBy("query_id")
-    per_document = Window.partitionBy("query_id", "document_id").orderBy("backfilled")
     tie_order = ["document_type", "document_id"]
     admission = per_request.orderBy("backfilled", F.desc("score"), *tie_order)
     ranking = per_request.orderBy(F.desc("score"), "backfilled", *tie_order)
     return (
-        hits.repartition("query_id")
-        .withColumn("rank", F.row_number().over(per_document))
-        .where(F.col("rank") == 1)
+        top_n(hits, ["query_id", "document_id"], ["backfilled"], 1)
         .withColumn("rank", F.row_number().over(admission))
-        .where(F.col("rank") <= F.col("top_k"))
+        .where("rank <= top_k")
         .withColumn("rank", F.row_number().over(ranking))
-        .select("query_id", "rank", "score", "backfilled", *DOCUMENT_COLUMNS)
+        .selectExpr("query_id", "rank", "score", "backfilled", *DOCUMENT_COLUMNS)
     )
 
 
@@ -211,9 +200,15 @@ def semantic_search(
     A request has a unique ``query_id``, a ``question`` (or an ``embedding``, if the corpora have no
     encoder) and any of `townvoice.schemas.SEARCH_OPTIONS`. `doc_type` and `top_k` apply where a
     request leaves them out. No request's hits depend on the other requests.
+
+    The vectors are scanned once, during this call; reading the result only looks up documents.
     """
+    if not any(corpora):
+        return no_hits(requests)
     prepared = corpora.embed(prepare_requests(requests, doc_type, top_k))
     batch = SearchBatch.of(prepared, overfetch, corpora.score_decimals)
-    retrieve = {BUSINESS: retrieve_businesses, REVIEW: retrieve_reviews}
-    hits = [retrieve[corpus.kind](batch, corpus) for corpus in corpora]
-    return rank_hits(merge_hits(batch, *hits))
+    sources = [nearest_candidates(batch, corpus) for corpus in corpora]
+    if corpora.reviews and batch.names_businesses:
+        sources.append(backfill_business(batch, corpora.reviews))
+    candidates = batch.small(materialize(merge_hits(sources)))
+    return rank_hits(merge_hits(filter_candidates(batch, candidates, corpus) for corpus in corpora))

@@ -20,6 +20,7 @@ from townvoice.operators.ranking import list_in_order
 from townvoice.operators.search import Overfetch, semantic_search
 from townvoice.operators.similarity import SCORE, InnerProduct, fields_of, knn_join
 from townvoice.schemas import DOUBLE
+from townvoice.sources.workspace import materialize
 
 
 def list_hits(hits: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def chunk_search(
     )
     scorer = InnerProduct(ENCODED_SCORE_DECIMALS)
     best = knn_join(questions, passages, n, scorer=scorer, part="chunk_number")
-    best = broadcast_if_few(best, n * requests.count())
+    best = broadcast_if_few(materialize(best), n * requests.count())
     winners = texts.join(best, "document_id", "left_semi").distinct()
     return (
         chunk_documents(winners)

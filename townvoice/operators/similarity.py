@@ -92,7 +92,8 @@ class InnerProduct:
         left, right = to_matrix(questions["embedding"]), to_matrix(batch["embedding"])
         passing = self.conditions and self.conditions.mask(questions, batch)
         for asked, rows in self.pairing(questions, batch):
-            scores = inner_products(left[asked], right[rows], self.decimals)
+            offered = right if len(rows) == len(right) else right[rows]
+            scores = inner_products(left[asked], offered, self.decimals)
             if passing:
                 scores[~passing(asked, rows)] = EXCLUDED
             yield ScoreBlock(asked, rows, scores)
@@ -191,7 +192,7 @@ def threshold_join(
 def closest_question(
     questions: DataFrame, vectors: DataFrame, scorer: Scorer | None = None
 ) -> DataFrame:
-    """For every vector id, the ``query_id`` and ``score`` of its best question; ties to the least."""
+    """Per vector id, the ``query_id`` and ``score`` of its best question; ties to the least id."""
     score_blocks = scorer or InnerProduct()
     id_column = vectors.columns[0]
     schema = StructType([*fields_of(vectors, id_column), *fields_of(questions, "query_id"), SCORE])

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townvoice.operators.distribution import lookup_join
 from townvoice.sources.workspace import materialize
 
 
@@ -47,6 +48,7 @@ def slice_corpus(documents: DataFrame, max_records: int = 0, offset: int = 0) ->
     shifts = ", ".join(f"{each.range}, {start - each.first_serial}L" for each, start in touched)
     position = (F.col("serial") + F.expr(f"map({shifts})")[F.col("range")]).alias("position")
     wanted = sorted_ids.select("document_id", position).where(position.between(offset, end - 1))
-    nearby = documents.where(F.col("document_id").between(touched[0][0].first_id, touched[-1][0].last_id))
-    distinct = nearby.dropDuplicates(["document_id"])
-    return distinct.join(wanted, "document_id").select(*documents.columns, "position")
+    is_nearby = F.col("document_id").between(touched[0][0].first_id, touched[-1][0].last_id)
+    nearby = documents.where(is_nearby).dropDuplicates(["document_id"])
+    placed = lookup_join(wanted, nearby, ["document_id"], "position")
+    return placed.select(*documents.columns, "position")

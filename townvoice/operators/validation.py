@@ -8,15 +8,13 @@ from townvoice.functions.ratings import MAX_STARS, MIN_STARS
 from townvoice.functions.text import is_blank
 from townvoice.operators.distribution import lookup_join
 
-REPEATED_ROW = "repeated_row"
-
 
 def _unless(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
 def check_businesses(businesses: DataFrame) -> DataFrame:
-    """Per listing ``id``, its ``rows`` and, in a column for each rule, how many of them break it."""
+    """Per listing ``id``, in a column for each rule, how many of its rows break that rule."""
     rules = {
         "missing_name": _unless(F.trim("name") != ""),
         "missing_city": _unless(F.trim("city") != ""),
@@ -25,7 +23,6 @@ def check_businesses(businesses: DataFrame) -> DataFrame:
     }
     return businesses.select(
         F.col("business_id").alias("id"),
-        F.lit(1).cast("long").alias("rows"),
         *[broken.cast("long").alias(rule) for rule, broken in rules.items()],
     )
 
@@ -33,7 +30,7 @@ def check_businesses(businesses: DataFrame) -> DataFrame:
 def check_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Like `check_businesses`, per review ``id``; every row after an id's first is a repeat."""
     listed = businesses.select("business_id", F.lit(True).alias("listed"))
-    narrow = reviews.select("review_id", "business_id", "stars", "date", is_blank("text").alias("blank"))
+    narrow = reviews.withColumn("blank", is_blank("text")).drop("text")
     rules = {
         "unknown_business": _unless(F.col("listed")),
         "bad_stars": _unless(F.col("stars").isin(*range(MIN_STARS, MAX_STARS + 1))),
@@ -44,15 +41,14 @@ def check_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         lookup_join(narrow, listed, ["business_id"], "review_id")
         .groupBy(F.col("review_id").alias("id"))
         .agg(
-            F.count("*").alias("rows"),
-            (F.count("*") - 1).alias(REPEATED_ROW),
+            (F.count("*") - 1).alias("repeated_row"),
             *[F.count_if(broken).alias(rule) for rule, broken in rules.items()],
         )
     )
 
 
 def _rules(checked: DataFrame) -> list[str]:
-    return checked.drop("id", "rows").columns
+    return checked.drop("id").columns
 
 
 def failing_ids(checked: DataFrame) -> DataFrame:
@@ -62,12 +58,13 @@ def failing_ids(checked: DataFrame) -> DataFrame:
     return checked.where(F.greatest(*_rules(checked)) > 0).select("id", failures)
 
 
-def count_failures(checked: DataFrame, failing: DataFrame) -> DataFrame:
-    """One row for each ``rule`` of a check, with the ``failing_rows`` that its `failing_ids` tell."""
+def count_failures(checked: DataFrame, failing: DataFrame, total_rows: int) -> DataFrame:
+    """One row for each ``rule`` of a check, with the ``failing_rows`` in its `failing_ids`."""
     per_rule = [
         F.struct(
             F.lit(rule).alias("rule"),
             F.zeroifnull(F.sum(F.col("failures")[rule])).alias("failing_rows"),
+            F.lit(total_rows).cast("long").alias("total_rows"),
         )
         for rule in _rules(checked)
     ]

@@ -1,7 +1,7 @@
 """Contexts, prompts and answers for searchers, consumers and owners.
 
-Answers come from the offline extractive generator, unless the session names a hosted model in the
-settings ``spark.townvoice.generator.url``, ``.model`` and ``.keyVariable``.
+Answers come from the offline extractive generator, unless the session names a hosted model as
+`townvoice.settings` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,28 +9,18 @@ from pyspark.sql import functions as F
 
 from townvoice.jobs import answers, end_to_end
 from townvoice.models.encoders import word_encoder
-from townvoice.models.generators import Generator, Prompt, extractive_generator, hosted_generator
-from townvoice.operators import conversations
+from townvoice.models.generators import Prompt
+from townvoice.operators import conversations, search
 from townvoice.operators.context import build_context, build_prompts, evidence_table
 from townvoice.operators.insights import summary_evidence
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.plans.search import semantic_search
 from townvoice.schemas import REVIEW
-
-GENERATOR_SETTINGS = "spark.townvoice.generator"
-
-
-def configured_generator(spark: SparkSession) -> Generator:
-    """The hosted generator that the session's settings describe, or else the offline one."""
-    url = spark.conf.get(f"{GENERATOR_SETTINGS}.url", None)
-    if not url:
-        return extractive_generator()
-    model = spark.conf.get(f"{GENERATOR_SETTINGS}.model")
-    return hosted_generator(url, model, spark.conf.get(f"{GENERATOR_SETTINGS}.keyVariable"))
+from townvoice.settings import configured_generator
 
 
 def _answerer(data: Inputs) -> answers.Answerer:
-    return answers.Answerer(f"{data.work_dir}/answers", configured_generator(data.spark))
+    return answers.Answerer(data.spark, data.work_dir, configured_generator(data.spark))
 
 
 def _contexts(data: Inputs) -> DataFrame:
@@ -58,7 +48,8 @@ def generated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     answerer = _answerer(data)
     model = F.lit(answerer.generator.name).alias("model")
-    return answerer.answer(_contexts(data)).select("query_id", model, "prompt_hash", "answer", "error")
+    answered = answerer.answer(_contexts(data))
+    return answered.select("query_id", model, "prompt_hash", "answer", "error")
 
 
 def evidence_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +60,8 @@ def evidence_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's answer with its sources and context, as stored."""
     data = Inputs(spark, data_dir)
-    answered = answers.answer_questions(data["search_requests"], data.indexed_corpora(), _answerer(data))
+    requests = data["search_requests"]
+    answered = answers.answer_questions(requests, data.indexed_corpora(), _answerer(data))
     return answered.select("query_id", "question", "source_ids", "context", "answer")
 
 
@@ -85,11 +77,20 @@ def consumer_chat_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_copilot_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every owner's question from their own reviews, with quotes, as stored."""
     data = Inputs(spark, data_dir)
-    corpora = data.encoded_corpora(word_encoder())
-    answered = answers.owner_answers(data["owner_prompts"], data["businesses"], corpora, _answerer(data))
+    prompts, corpora = data["owner_prompts"], data.encoded_corpora(word_encoder(), [REVIEW])
+    answered = answers.owner_answers(prompts, data["businesses"], corpora, _answerer(data))
     return answered.select("prompt_id", "question", "source_ids", "evidence", "context", "answer")
 
 
+def owner_evidence_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The citation cards that an owner sees under an answer: its first four reviews."""
+    data = Inputs(spark, data_dir)
+    requests = conversations.owner_requests(data["owner_prompts"], data["businesses"])
+    hits = search.semantic_search(requests, data.encoded_corpora(word_encoder(), [REVIEW]))
+    cards = evidence_table(hits, answers.OWNER_QUOTE_WIDTH, max_rank=answers.OWNER_QUOTES)
+    return cards.withColumnRenamed("query_id", "prompt_id")
+
+
 def business_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every business, an account of its praise and complaints, and the reviews behind it."""
     data = Inputs(spark, data_dir)

@@ -53,13 +53,18 @@ ANSWER_PROMPTS = rf"""
         0.3::DOUBLE AS temperature, 800 AS max_tokens
     FROM ({_CONTEXTS})"""
 
-EVIDENCE_CARDS = f"""
+
+def _cards_of(hits: str, width: int) -> str:
+    return f"""
     SELECT query_id, rank, score, upper(document_type) AS type,
         ifnull(business_name, 'Unknown Business') AS business_name, ifnull(rating, 0) AS rating,
         least(greatest(round_even(ifnull(rating, 0), 0), 0), 5)::INT AS filled_stars,
         repeat('★', filled_stars) || repeat('☆', 5 - filled_stars) AS star_bar,
-        {_CAPITALIZED_SENTIMENT} AS sentiment, {excerpt(300)} AS excerpt
-    FROM ({SEMANTIC_SEARCH})"""
+        {_CAPITALIZED_SENTIMENT} AS sentiment, {excerpt(width)} AS excerpt
+    FROM ({hits})"""
+
+
+EVIDENCE_CARDS = _cards_of(SEMANTIC_SEARCH, 300)
 
 MULTI_TURN_QUESTIONS = """
     SELECT conv_id, turn,
@@ -74,7 +79,8 @@ CHAT_QUESTIONS = """
     FROM (SELECT DISTINCT * FROM chat_turns WHERE role = 'user')
     WINDOW chat AS (PARTITION BY conv_id ORDER BY turn)"""
 
-_REVIEWS_BY_DEFAULT = "SELECT * REPLACE (ifnull(doc_type, 'review') AS doc_type) FROM search_requests"
+_REVIEWS_BY_DEFAULT = """
+    SELECT * REPLACE (ifnull(doc_type, 'review') AS doc_type) FROM search_requests"""
 ANSWER_QUESTIONS_EVIDENCE = f"""
     SELECT query_id, question, source_ids, context
     FROM ({_contexts_of(_REVIEWS_BY_DEFAULT, hits_of(_REVIEWS_BY_DEFAULT))})"""
@@ -99,6 +105,10 @@ OWNER_COPILOT_ANSWERS_EVIDENCE = f"""
     SELECT query_id AS prompt_id, question, source_ids, evidence, context
     FROM ({_text_contexts_of(_OWNER_REQUESTS)})"""
 
+OWNER_EVIDENCE_CARDS = f"""
+    SELECT * RENAME (query_id AS prompt_id)
+    FROM ({_cards_of(text_hits_of(_OWNER_REQUESTS), 240)}) WHERE rank <= 4"""
+
 _STANDING_REQUESTS = (
     "SELECT topic_id AS query_id, question, 'review' AS doc_type FROM standing_questions"
 )

@@ -1,11 +1,24 @@
 """The owner dashboard, for all businesses at once, and its figures for larger groups."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from townvoice.operators import directory, feedback, kpis
 from townvoice.operators.documents import label_sentiment, listing_headers, review_text
 from townvoice.plans.inputs import Inputs
 
+_REVIEW_COLUMNS = ("stars", "sentiment", "review_date", "document_text")
+_OPINION_COLUMNS = (
+    "position",
+    "sentiment",
+    "rank",
+    "review_id",
+    "stars",
+    "review_date",
+    "document_text",
+)
+
 
 def top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 300 most reviewed businesses, which the selector shows before anything is typed."""
@@ -18,6 +31,17 @@ def business_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.search_businesses(data["businesses"], data["lookup_terms"])
 
 
+def business_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many businesses match each term in all, to tell owners when the list is cut short."""
+    data = Inputs(spark, data_dir)
+    return directory.count_matches(data["businesses"], data["lookup_terms"])
+
+
+def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of every business id that has reviews, whether it is listed or not."""
+    return kpis.business_kpis(Inputs(spark, data_dir)["reviews"])
+
+
 def business_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile and headline figures of every business."""
     data = Inputs(spark, data_dir)
@@ -32,43 +56,51 @@ def selected_business_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _with_documents(chosen: DataFrame, data: Inputs) -> DataFrame:
-    """Describe reviews only once they are chosen, when no business has many of them left."""
+def _per_business(data: Inputs, choose: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Choose reviews first and describe them afterwards, when no business has many of them left."""
+    chosen = choose(label_sentiment(data["reviews"]), "business_id")
     return review_text(chosen.join(listing_headers(data["businesses"]), "business_id", "left"))
 
 
+def _per_chain(data: Inputs, choose: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """A chain's newest reviews are among the newest of its locations."""
+    return choose(_per_business(data, choose), "business_name")
+
+
 def recent_praise_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business's six newest positive reviews, followed by its six newest complaints."""
-    data = Inputs(spark, data_dir)
-    chosen = feedback.recent_praise_and_complaints(label_sentiment(data["reviews"]))
-    return _with_documents(chosen, data).select(
-        "business_id",
-        "position",
-        "sentiment",
-        "rank",
-        "review_id",
-        "stars",
-        "review_date",
-        "document_text",
-    )
+    chosen = _per_business(Inputs(spark, data_dir), feedback.recent_praise_and_complaints)
+    return chosen.select("business_id", *_OPINION_COLUMNS)
+
+
+def chain_praise_and_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest praise and complaints of each business name, across all its locations."""
+    chosen = _per_chain(Inputs(spark, data_dir), feedback.recent_praise_and_complaints)
+    return chosen.select("business_name", *_OPINION_COLUMNS)
 
 
 def feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business's 100 newest reviews."""
-    data = Inputs(spark, data_dir)
-    chosen = feedback.feedback_log(label_sentiment(data["reviews"]))
-    return _with_documents(chosen, data).select(
-        "business_id", "rank", "review_id", "stars", "sentiment", "review_date", "document_text"
-    )
+    chosen = _per_business(Inputs(spark, data_dir), feedback.feedback_log)
+    return chosen.select("business_id", "rank", "review_id", *_REVIEW_COLUMNS)
+
+
+def chain_feedback_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 newest reviews of each business name, across all its locations."""
+    chosen = _per_chain(Inputs(spark, data_dir), feedback.feedback_log)
+    return chosen.select("business_name", "rank", "review_id", *_REVIEW_COLUMNS)
+
+
+def latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business's three newest reviews."""
+    chosen = _per_business(Inputs(spark, data_dir), feedback.latest_reviews)
+    return chosen.select("business_id", "rank", *_REVIEW_COLUMNS)
 
 
 def chain_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three newest reviews of each business name, from the three newest of each location."""
-    data = Inputs(spark, data_dir)
-    per_location = feedback.latest_reviews(label_sentiment(data["reviews"]), "business_id")
-    return feedback.latest_reviews(_with_documents(per_location, data), "business_name").select(
-        "business_name", "rank", "business_id", "stars", "sentiment", "review_date", "document_text"
-    )
+    """The three newest reviews of each business name, and the location that each is about."""
+    chosen = _per_chain(Inputs(spark, data_dir), feedback.latest_reviews)
+    return chosen.select("business_name", "rank", "business_id", *_REVIEW_COLUMNS)
 
 
 def chain_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,13 +29,24 @@ TOP_BUSINESSES = f"""
     SELECT row_number() OVER ({_MOST_REVIEWED_FIRST})::INT AS rank, *
     FROM ({_ENTRIES}) QUALIFY rank <= 300"""
 
-BUSINESS_SEARCH = f"""
-    SELECT term_id, row_number() OVER (PARTITION BY term_id {_MOST_REVIEWED_FIRST})::INT AS rank,
-        e.*
+_TERM_MATCHES = f"""
+    SELECT term_id, e.*
     FROM (SELECT term_id, concat('%', lower({stripped("term")}), '%') AS pattern FROM lookup_terms)
     JOIN ({_ENTRIES}) e ON pattern = '%%' OR lower(business_name) LIKE pattern
-        OR lower(city) LIKE pattern OR lower(primary_category) LIKE pattern
-    QUALIFY rank <= 300"""
+        OR lower(city) LIKE pattern OR lower(primary_category) LIKE pattern"""
+
+BUSINESS_SEARCH = f"""
+    SELECT term_id, row_number() OVER (PARTITION BY term_id {_MOST_REVIEWED_FIRST})::INT AS rank,
+        * EXCLUDE term_id
+    FROM ({_TERM_MATCHES}) QUALIFY rank <= 300"""
+
+BUSINESS_MATCH_COUNTS = f"""
+    SELECT term_id, count(business_id) AS matches
+    FROM lookup_terms LEFT JOIN ({_TERM_MATCHES}) USING (term_id) GROUP BY term_id"""
+
+BUSINESS_KPIS = f"""
+    SELECT business_id, {HEADLINE_FIGURES}
+    FROM ({LABELLED_REVIEWS}) r WHERE business_id IS NOT NULL GROUP BY business_id"""
 
 BUSINESS_DASHBOARD = f"""
     SELECT *, round_even(avg_stars, 0)::INT AS filled_stars FROM (
@@ -64,24 +75,31 @@ SELECTED_BUSINESS_DASHBOARD = f"""
     FROM owner_prompts LEFT JOIN profiles USING (prompt_id) LEFT JOIN r USING (prompt_id)
     GROUP BY prompt_id, profile_id, name, address"""
 
-RECENT_PRAISE_AND_COMPLAINTS = f"""
-    SELECT business_id,
-        row_number() OVER (PARTITION BY business_id ORDER BY sentiment DESC, rank)::INT AS position,
+
+def _praise_and_complaints(key: str) -> str:
+    return f"""
+    SELECT {key},
+        row_number() OVER (PARTITION BY {key} ORDER BY sentiment DESC, rank)::INT AS position,
         sentiment, rank, review_id, stars, review_date, document_text
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY business_id, sentiment {NEWEST_FIRST})::INT AS rank
+        SELECT *, row_number() OVER (PARTITION BY {key}, sentiment {NEWEST_FIRST})::INT AS rank
         FROM ({GOLD_REVIEW_DOCUMENTS}))
-    WHERE business_id IS NOT NULL AND sentiment <> 'neutral' AND rank <= 6"""
+    WHERE {key} IS NOT NULL AND sentiment <> 'neutral' AND rank <= 6"""
+
+
+def _newest(key: str, n: int, *also: str) -> str:
+    return f"""
+    SELECT {key}, row_number() OVER (PARTITION BY {key} {NEWEST_FIRST})::INT AS rank,
+        {", ".join([*also, "stars"])}, sentiment, review_date, document_text
+    FROM ({GOLD_REVIEW_DOCUMENTS}) WHERE {key} IS NOT NULL QUALIFY rank <= {n}"""
 
-FEEDBACK_LOG = f"""
-    SELECT business_id, row_number() OVER (PARTITION BY business_id {NEWEST_FIRST})::INT AS rank,
-        review_id, stars, sentiment, review_date, document_text
-    FROM ({GOLD_REVIEW_DOCUMENTS}) WHERE business_id IS NOT NULL QUALIFY rank <= 100"""
 
-CHAIN_LATEST_REVIEWS = f"""
-    SELECT business_name, row_number() OVER (PARTITION BY business_name {NEWEST_FIRST})::INT AS rank,
-        business_id, stars, sentiment, review_date, document_text
-    FROM ({GOLD_REVIEW_DOCUMENTS}) WHERE business_name IS NOT NULL QUALIFY rank <= 3"""
+RECENT_PRAISE_AND_COMPLAINTS = _praise_and_complaints("business_id")
+CHAIN_PRAISE_AND_COMPLAINTS = _praise_and_complaints("business_name")
+FEEDBACK_LOG = _newest("business_id", 100, "review_id")
+CHAIN_FEEDBACK_LOG = _newest("business_name", 100, "review_id")
+LATEST_REVIEWS = _newest("business_id", 3)
+CHAIN_LATEST_REVIEWS = _newest("business_name", 3, "business_id")
 
 CHAIN_KPIS = f"""
     SELECT name AS business_name, count(DISTINCT business_id) AS locations, {HEADLINE_FIGURES}

@@ -7,6 +7,7 @@ from townvoice.jobs.ingest import ingest_dump, validate_raw_tables
 from townvoice.operators import audit, documents
 from townvoice.plans.inputs import LOAD_TIME, RAW_TABLE, Inputs
 from townvoice.schemas import BUSINESS, CORPORA, REVIEW
+from townvoice.sources.dumps import line_outcomes, parse_dump
 from townvoice.sources.stores import gold_table
 
 
@@ -26,6 +27,12 @@ def ingest_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(Inputs(spark, data_dir), REVIEW)
 
 
+def dump_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would become of every line of a delivery, to judge it before it is loaded."""
+    lines = Inputs(spark, data_dir)["dump_lines"]
+    return audit.per_corpus({c: line_outcomes(parse_dump(lines, c), c) for c in CORPORA})
+
+
 def raw_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw table and rule, how many rows would make misleading documents."""
     data = Inputs(spark, data_dir)

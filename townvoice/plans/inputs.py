@@ -1,5 +1,6 @@
 """The tables of a data folder, and the documents and corpora that plans make of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -79,10 +80,13 @@ class Inputs:
         """Both corpora with their delivered vectors, for requests that bring an embedding."""
         return Corpora(*map(self.indexed_corpus, CORPORA))
 
-    def encoded_corpora(self, encoder: Encoder) -> Corpora:
-        """Both corpora as `encoder` encodes them, for requests that bring only a question."""
-        corpora = [Corpus.from_text(c, self.documents(c, c == REVIEW), encoder) for c in CORPORA]
-        return Corpora(*corpora, encoder)
+    def encoded_corpora(self, encoder: Encoder, kinds: Sequence[str] = CORPORA) -> Corpora:
+        """Corpora as `encoder` encodes them, for requests that bring only a question."""
+        corpora = {
+            kind: Corpus.from_text(kind, self.documents(kind, on_all_cores=True), encoder)
+            for kind in kinds
+        }
+        return Corpora(corpora.get(BUSINESS), corpora.get(REVIEW), encoder)
 
     def question_vectors(self) -> DataFrame:
         """The search requests without their options."""

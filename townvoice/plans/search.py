@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from townvoice.jobs.vectors import import_vectors, open_stores
 from townvoice.models.encoders import word_encoder
 from townvoice.operators import filtered_search, keywords, search, search_variants
-from townvoice.operators.filters import count_admitted, prepare_requests
+from townvoice.operators.audit import per_corpus
+from townvoice.operators.filters import count_admitted, count_admitted_per_filter, prepare_requests
 from townvoice.operators.similarity import knn_join
 from townvoice.plans.inputs import Inputs
 from townvoice.schemas import BUSINESS, CORPORA, REVIEW
@@ -31,14 +32,22 @@ def compact_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_variants.compact_search(data["search_requests"], data.indexed_corpora())
 
 
+def _hits_in_one_store(data: Inputs, corpus: str) -> DataFrame:
+    import_vectors(data.indexed_corpus(corpus), vector_store(data.spark, data.work_dir, corpus))
+    return search.semantic_search(data["search_requests"], open_stores(data.spark, data.work_dir))
+
+
 def search_with_missing_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits in a store folder in which only the businesses have been stored so far."""
-    data = Inputs(spark, data_dir)
-    import_vectors(data.indexed_corpus(BUSINESS), vector_store(spark, data.work_dir, BUSINESS))
-    hits = search.semantic_search(data["search_requests"], open_stores(spark, data.work_dir))
+    hits = _hits_in_one_store(Inputs(spark, data_dir), BUSINESS)
     return hits.select("query_id", "rank", "score", "document_id", "business_name")
 
 
+def retrieve_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review hits, backfill included, in a store made of the delivered review vectors."""
+    return _hits_in_one_store(Inputs(spark, data_dir), REVIEW).drop("price_range")
+
+
 def nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 review vectors that are nearest to each request, whatever its options."""
     data = Inputs(spark, data_dir)
@@ -49,11 +58,20 @@ def request_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents of each corpus a request admits, to explain thin results."""
     data = Inputs(spark, data_dir)
     requests = prepare_requests(data["search_requests"])
-    counts = requests.select("query_id")
-    for corpus in CORPORA:
-        admitted = count_admitted(requests, data.documents(corpus), corpus)
-        counts = counts.join(admitted, "query_id", "left")
-    return counts.fillna(0)
+    businesses, reviews = (
+        count_admitted(requests, data.documents(corpus), corpus).toDF("query_id", f"{corpus}_count")
+        for corpus in CORPORA
+    )
+    return businesses.join(reviews, "query_id")
+
+
+def request_filter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each filter of a request would admit alone, to tell which one to loosen."""
+    data = Inputs(spark, data_dir)
+    requests = prepare_requests(data["search_requests"])
+    return per_corpus(
+        {kind: count_admitted_per_filter(requests, data.documents(kind), kind) for kind in CORPORA}
+    )
 
 
 def prefiltered_search(spark: SparkSession, data_dir: str) -> DataFrame:

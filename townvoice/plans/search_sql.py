@@ -7,6 +7,7 @@ small tables and never run on Spark.
 from townvoice.plans.documents_sql import (
     ALL_DOCUMENTS,
     DISTINCT_REVIEWS,
+    DOCUMENT_TYPES,
     REVIEW_CHUNKS,
     words_of,
 )
@@ -74,7 +75,8 @@ def hits_of(
 
 def text_hits_of(requests: str) -> str:
     """SQL for the hits of requests that have a question but no embedding."""
-    return hits_of(word_encoded(requests, "question"), word_encoded(_DOCUMENTS), score=_ROUNDED_SCORE)
+    questions = word_encoded(requests, "question")
+    return hits_of(questions, word_encoded(_DOCUMENTS), score=_ROUNDED_SCORE)
 
 
 def excerpt(width: int, newline: str = " ") -> str:
@@ -105,6 +107,10 @@ SEARCH_WITH_MISSING_CORPUS = f"""
     SELECT query_id, rank, score, document_id, business_name
     FROM ({hits_of("FROM search_requests", _BUSINESS_VECTORS)})"""
 
+_REVIEW_VECTORS = f"FROM ({DELIVERED_VECTORS}) WHERE document_type = 'review'"
+RETRIEVE_REVIEWS = f"""
+    SELECT * EXCLUDE price_range FROM ({hits_of("FROM search_requests", _REVIEW_VECTORS)})"""
+
 _BEST_REVIEW_FIRST = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, review_id)::INT"
 _REVIEW_SCORES = f"""
     SELECT query_id, review_id, {_SCORE} AS score FROM search_requests q, review_vectors v"""
@@ -122,6 +128,19 @@ REQUEST_FILTER_COUNTS = f"""
         count(*) FILTER (document_type = 'review') AS review_count
     FROM search_requests LEFT JOIN ({_ADMITTED}) USING (query_id) GROUP BY ALL"""
 
+REQUEST_FILTER_BREAKDOWN = f"""
+    WITH active AS (
+        SELECT *, unnest([if(city IS NULL, NULL, 'city'), if(min_stars IS NULL, NULL, 'min_stars'),
+            if(sentiment IS NULL OR document_type = 'business', NULL, 'sentiment'),
+            if(business_id IS NULL OR document_type = 'business', NULL, 'business_id')]) AS name
+        FROM ({_prepared()}) JOIN {DOCUMENT_TYPES} ON doc_type IN ('all', document_type))
+    SELECT document_type, query_id, name AS "filter", count(*) FILTER (CASE name
+            WHEN 'city' THEN lower(d.city) = q.city WHEN 'min_stars' THEN rating >= min_stars
+            WHEN 'sentiment' THEN d.sentiment = q.sentiment ELSE d.business_id = q.business_id
+        END) AS admitted
+    FROM active q LEFT JOIN ({_DOCUMENTS}) d USING (document_type)
+    WHERE name IS NOT NULL GROUP BY ALL"""
+
 RANKED_ADMITTED_DOCUMENTS = f"""
     SELECT query_id, k, {_SCORE} AS score, document_id, document_type, row_number() OVER (
         PARTITION BY query_id ORDER BY score DESC, document_type, document_id)::INT AS rank
@@ -205,7 +224,8 @@ KEYWORD_SEARCH = f"""
         FROM (SELECT DISTINCT query_id, {words_of("question")} AS word FROM search_requests)
         JOIN postings USING (word), totals
         GROUP BY ALL)
-    SELECT query_id, {_BEST_REVIEW_FIRST} AS rank, review_id, score FROM scores QUALIFY rank <= 50"""
+    SELECT query_id, {_BEST_REVIEW_FIRST} AS rank, review_id, score
+    FROM scores QUALIFY rank <= 50"""
 
 HYBRID_SEARCH = f"""
     WITH by_vector AS ({NEAREST_REVIEWS}), by_keyword AS ({KEYWORD_SEARCH}),

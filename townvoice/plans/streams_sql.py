@@ -29,7 +29,8 @@ STREAM_RECENT_FEEDBACK = f"""
 
 STREAM_COMPLAINT_ALERTS = f"""
     SELECT business_id, date_trunc('week', date)::DATE AS week_start, count(*) AS total_reviews,
-        count(*) FILTER (sentiment = 'negative') AS neg_cnt, 100 * neg_cnt / total_reviews AS neg_pct
+        count(*) FILTER (sentiment = 'negative') AS neg_cnt,
+        100 * neg_cnt / total_reviews AS neg_pct
     FROM ({DISTINCT_REVIEWS}) WHERE business_id IS NOT NULL AND date IS NOT NULL
     GROUP BY business_id, week_start HAVING neg_cnt >= 3 AND neg_pct >= 50"""
 

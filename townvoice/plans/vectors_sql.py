@@ -66,7 +66,8 @@ MERGE_VECTOR_STORES = f"""
 
 _VECTORS_BESIDE_SOURCES = f"""
     SELECT * FROM ({DELIVERED_VECTORS})
-    FULL JOIN (SELECT DISTINCT document_id, document_type, true AS has_source FROM ({ALL_DOCUMENTS}))
+    FULL JOIN (
+        SELECT DISTINCT document_id, document_type, true AS has_source FROM ({ALL_DOCUMENTS}))
         USING (document_id, document_type)"""
 
 VECTOR_STORE_AUDIT = f"""

@@ -30,7 +30,8 @@ def _parse_objects(lines: DataFrame, fields: list[str]) -> DataFrame:
     seal = F.md5("line")
     sealed = F.concat(F.lit("["), "line", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     parsed = lines.withColumn("record", F.from_json(sealed, ArrayType(element), _STRICT_JSON))
-    return parsed.withColumn("record", F.when(F.get("record", 1)["_seal"] == seal, F.get("record", 0)))
+    is_whole = F.get("record", 1)["_seal"] == seal
+    return parsed.withColumn("record", F.when(is_whole, F.get("record", 0)))
 
 
 def _member(container: Column, key: str) -> Column:
@@ -84,3 +85,14 @@ def parse_dump(lines: DataFrame, entity: str) -> DataFrame:
     return converted.withColumn("reason", reason).select(
         "typed.*", "line_id", "reason", F.when(F.isnotnull("reason"), F.col("line")).alias("line")
     )
+
+
+def line_outcomes(parsed: DataFrame, entity: str) -> DataFrame:
+    """How many parsed ``lines`` have each ``outcome``: stored, superseded or a reason to reject."""
+    accepted_id = F.when(F.isnull("reason"), F.col(ID_COLUMN[entity]))
+    counts = parsed.groupBy("reason").agg(
+        F.count("*").alias("lines"), F.count_distinct(accepted_id).alias("ids")
+    )
+    others = F.ifnull("reason", F.lit("superseded"))
+    shares = F.create_map(F.lit("stored"), "ids", others, F.col("lines") - F.col("ids"))
+    return counts.select(F.explode(shares).alias("outcome", "lines")).where("lines > 0")

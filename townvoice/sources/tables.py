@@ -76,7 +76,10 @@ class Table:
                 if name.endswith(".parquet"):
                     parts.setdefault(seen // part_bytes, []).append(f"{folder}/{name}")
                     seen += size
-        return self._resolve(list(parts.values()), changes, with_deleted=False)
+        frames = self._resolve(list(parts.values()), changes, with_deleted=False)
+        # Changes may have brought columns that the full version lacks.
+        all_columns = _union([frames[0], frames[-1]]).limit(0)
+        return [_union([all_columns, frame]) for frame in frames] if changes else frames
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They may be computed from the table itself."""
@@ -138,8 +141,8 @@ class Table:
                 return [folder, *self._complete_parts(folder)], changes
             changes.insert(0, folder)
             folded = version["kind"] == _FOLDED
-        names = files.list_sizes(self.spark, self.path)
-        has_plain_files = any(name[0] not in "._" and not _VERSION_NAME.fullmatch(name) for name in names)
+        visible = [name for name in files.list_sizes(self.spark, self.path) if name[0] not in "._"]
+        has_plain_files = not all(map(_VERSION_NAME.fullmatch, visible))
         return [self.path] if has_plain_files else [], changes
 
     def _resolve(

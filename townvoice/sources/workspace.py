@@ -1,8 +1,10 @@
-"""Storage for intermediate results that outlives any executor."""
+"""Keeping intermediate results, in ways that survive the loss of any executor."""
 
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,3 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several passes. A lost block is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

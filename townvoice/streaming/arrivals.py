@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from townvoice.sources.raw import PARQUET_FILES
+from townvoice.sources.workspace import cached
 
 BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -46,11 +47,8 @@ class Schedule:
         """Call `handle` with each batch of new or changed rows, which it may read several times."""
 
         def handle_batch(batch: DataFrame, _: int) -> None:
-            batch.persist()
-            try:
-                handle(batch)
-            finally:
-                batch.unpersist()
+            with cached(batch) as rows:
+                handle(rows)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -1,7 +1,10 @@
 """Streams that keep the stored reviews, their documents and their vectors current."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,9 +16,18 @@ from townvoice.sources.tables import Table
 from townvoice.streaming.arrivals import Schedule
 
 
+def _without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["review_id"]), batch["review_id"]))
+
+
 def first_deliveries(reviews: DataFrame) -> DataFrame:
-    """Each review when it first arrives. There is no watermark: a copy may come at any time."""
-    return reviews.dropDuplicates(["review_id"])
+    """Each review when it first arrives. There is no watermark: a copy may come at any time.
+
+    Streaming deduplication combines nothing before its shuffle, so copies within an Arrow batch are
+    dropped first. A flood of one review would otherwise all go to the task that keeps its id.
+    """
+    return reviews.mapInArrow(_without_near_copies, reviews.schema).dropDuplicates(["review_id"])
 
 
 def stream_review_documents(

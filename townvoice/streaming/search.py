@@ -41,9 +41,11 @@ def stream_search_requests(
     requests: DataFrame, corpora: Corpora, results: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Serve each batch of requests with one pass over the corpora, logging hits by `RESULT_KEY`."""
-    return schedule.start(
-        requests, lambda batch: results.merge(summarize_hits(batch, semantic_search(batch, corpora)))
-    )
+
+    def serve(batch: DataFrame) -> None:
+        results.merge(summarize_hits(batch, semantic_search(batch, corpora)))
+
+    return schedule.start(requests, serve)
 
 
 def stream_saved_search_matches(
