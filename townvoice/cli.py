@@ -77,7 +77,8 @@ def verify_stores(spark: SparkSession, args: Namespace) -> None:
 
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the documents that match questions."""
-    return list_hits(text_search(spark, _requests(spark, args), args.store_dir, _encoder(spark)))
+    hits = text_search(spark, _requests(spark, args), args.store_dir, _encoder(spark))
+    return hits if args.output else list_hits(hits)
 
 
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:

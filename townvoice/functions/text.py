@@ -50,8 +50,8 @@ def labelled_list(columns: Mapping[str, str], assign: str, separator: str) -> Co
 def utc_text(column: str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(column), epoch)
-    return F.date_format(wall_clock, "yyyy-MM-dd HH:mm:ss")
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(column), epoch)
+    return wall_clock.cast("string")
 
 
 def strip(text: Column | str) -> Column:

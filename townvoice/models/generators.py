@@ -41,6 +41,7 @@ class Generator:
     first_pause: float = 1.0
 
 
+_MIN_WORDS_PER_SOURCE = 20
 _MESSAGE = re.compile(r"USER QUESTION:\n(.*?)\n\nRETRIEVED [^\n]* INFORMATION:\n(.*)", re.DOTALL)
 _HEADING = re.compile(r"(?:\A|─\n\n)((?:REVIEW|BUSINESS PROFILE) \d+)\n")
 _NAME_OR_RATING = re.compile(r"^(?:Business|Name|Rating): (.*)", re.MULTILINE)
@@ -62,7 +63,9 @@ def _quote_evidence(prompt: Prompt) -> str:
         sentences = _SENTENCE.findall(document.split("\nContent:", 1)[-1])
         best = max(sentences, key=lambda text: len(asked & _word_set(text)), default="")
         lines.append(f"- {heading} ({source}): {best}")
-    return " ".join(("\n".join(lines) or context).split(" ")[: prompt.max_tokens])
+    lines = lines[: max(prompt.max_tokens // _MIN_WORDS_PER_SOURCE, 1)] or [context]
+    words_per_line = prompt.max_tokens // len(lines)
+    return "\n".join(" ".join(line.split(" ")[:words_per_line]) for line in lines)
 
 
 def extractive_generator() -> Generator:
