@@ -8,18 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
-from townvoice.operators.scans import BROADCAST_QUESTIONS_SETTING
+from tests.support import NO_SHORTCUTS
 from townvoice.schemas import TABLES
 from townvoice.session import build_session
 
-# Sends small tables down the paths meant for large ones, in a session that is not in UTC.
-NO_SHORTCUTS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    BROADCAST_QUESTIONS_SETTING: "2",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

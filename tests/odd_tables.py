@@ -29,7 +29,7 @@ PLACES = [
 CATEGORIES = [
     *["Pizza, Eateries", " Pizza ,Bars,Pizza,,"] * 2,
     "Bars",
-    " Bars, bars",
+    "\xa0Bars, bars",
     ",Pizza",
     ", ".join(f"Trade {n}" for n in range(150)),
     "",
@@ -47,8 +47,8 @@ POINTS = [
     (None, 3.0),
 ]
 STARS = [1.0, 2.0, 3.0, 4.0, 5.0, 5.0, 0.0, 2.5, 3.5, 4.5, None]
-WORDS = "pizza Crust STAFF slow cheap clean loud parking the a 42 naïve İstanbul 5K".split()
-ODD_TEXTS = [None, "", "  \n", "日本語 😀", "  padded\ttext \n", "{braces} %s \\ 'quoted'"]
+WORDS = "pizza Crust STAFF slow cheap clean loud parking the a 42 naïve İstanbul 5\u212a".split()
+ODD_TEXTS = [None, "", " \xa0\n", "日本語 😀", "  padded\ttext \n", "{braces} %s \\ 'quoted'"]
 
 
 class _Maker:
@@ -132,7 +132,7 @@ class _Maker:
             "role": self.pick(["user", "user", "user", "assistant", "User"]),
             "text": self.question(),
             "sent_at": datetime(2024, 1, self.pick(range(1, 28))),
-            "city": self.pick([None, None, "\t", " alder ", "nowhere"]),
+            "city": self.pick([None, None, "\t", " alder\xa0", "nowhere"]),
             "min_stars": self.pick([None, 1.0, 4.0]),
             "top_k": self.pick([None, 0, 2, 10]),
         }

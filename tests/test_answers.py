@@ -7,6 +7,7 @@ from urllib.error import HTTPError
 
 import pytest
 
+from tests.odd_tables import BUSINESS_IDS
 from tests.support import Journal, frame, recording_encoder, tuples
 from townvoice import settings
 from townvoice.jobs.answers import Answerer
@@ -59,8 +60,9 @@ def test_only_failed_and_changed_prompts_are_sent_again(spark, journal, tmp_path
 
 def test_a_stopped_run_keeps_the_answers_that_it_had_saved(spark, journal, tmp_path):
     path, contexts = f"{tmp_path}/answers", contexts_of(spark, *"abc", "bad", *"defgh")
+    refused = Answerer(spark, path, echo_generator(journal, PermissionError), save_every=3)
     with pytest.raises(Exception, match="no luck"):
-        Answerer(spark, path, echo_generator(journal, PermissionError), save_every=3).answer(contexts)
+        refused.answer(contexts)
     journal.take()
     assert Answerer(spark, path, echo_generator(journal)).answer(contexts).count() == 9
     assert 0 < len(journal.take()) < 9
@@ -74,7 +76,7 @@ def test_a_fixed_reply_costs_no_call(spark, journal, tmp_path):
 
 
 def test_the_offline_generator_quotes_the_closest_sentence_of_each_source():
-    review = "REVIEW 1\nBusiness: Inn\nRating: 2.0/5\n\nReview:\nInn\nContent: Fine. Parking is hard!"
+    review = "REVIEW 1\nBusiness: Inn\nRating: 2.0/5\n\nReview:\nInn\nContent: OK. Parking is hard!"
     profile = "BUSINESS PROFILE 1\nName: Bar\nRating: N/A/5\n\nDescription:\nBar\nparking=True"
     opening = "USER QUESTION:\nAny parking?\n\nRETRIEVED DIRECTORY INFORMATION:\n"
     complete = extractive_generator().load()
@@ -133,7 +135,7 @@ def test_a_restarted_run_skips_the_finished_phases(spark, odd_dir, journal, tmp_
 
     with pytest.raises(Exception, match="broke down"):
         run(recording_encoder(journal, fail_on="Review for"))
-    assert len(journal.take()) == 49
+    assert len(journal.take()) == len(BUSINESS_IDS)
     first = tuples(run(recording_encoder(journal)), "source_ids", "answer")
     assert len(first[0][0]) == 5
     assert not any(text.startswith("Business Name") for text in journal.take())
@@ -154,7 +156,7 @@ def test_summaries_quote_only_their_own_praise_and_complaints(spark, odd_dir):
     data = Inputs(spark, odd_dir)
     reviews = {row.document_id: row for row in data.documents("review").collect()}
     summaries = answers.business_review_summaries(spark, odd_dir).collect()
-    assert sorted((row.business_id,) for row in summaries) == tuples(data["businesses"], "business_id")
+    assert sorted(row.business_id for row in summaries) == sorted(BUSINESS_IDS)
     for summary in (row for row in summaries if row.source_ids):
         sources = [reviews[source_id] for source_id in summary.source_ids]
         sentiments = [source.sentiment for source in sources]

@@ -43,7 +43,8 @@ def share_of_good_rows(rows: list[tuple], truth: dict, wanted: dict, error: floa
 
 def true_scores(data_dir: str, columns: str, ranking: str) -> dict:
     truth = defaultdict(dict)
-    for question, found, score in connect(data_dir).sql(f"SELECT {columns} FROM ({ranking})").fetchall():
+    scored = connect(data_dir).sql(f"SELECT {columns} FROM ({ranking})")
+    for question, found, score in scored.fetchall():
         truth[question][found] = score
     return truth
 
@@ -79,7 +80,9 @@ def test_business_neighbors_find_four_in_five(spark, odd_dir, data_root):
         assert share_of_good_rows(rows, truth, dict.fromkeys(truth, 10)) >= 0.8
 
 
-def test_an_index_is_exact_at_full_effort_and_fills_lists_at_none(spark, odd_dir, no_shortcuts, tmp_path):
+def test_an_index_is_exact_at_full_effort_and_fills_lists_at_none(
+    spark, odd_dir, no_shortcuts, tmp_path
+):
     data = Inputs(spark, odd_dir)
     questions, vectors = data.question_vectors(), data.review_vectors()
     write_cell_index(vectors, str(tmp_path))
@@ -104,7 +107,8 @@ def test_small_customer_counts_are_exact(spark, data_dir):
 
 
 def test_large_customer_counts_are_close_and_ignore_repeats(spark):
-    reviews = spark.range(120_000).selectExpr("string(id % 3) business_id", "string(id div 2) user_id")
+    rows = spark.range(120_000)
+    reviews = rows.selectExpr("string(id % 3) business_id", "string(id div 2) user_id")
     businesses = spark.range(3).selectExpr("string(id) business_id", "'Chain' name")
     estimate = customer_reach(reviews, businesses).first().reviewers
     assert estimate == pytest.approx(60_000, rel=0.05)

@@ -67,10 +67,11 @@ def change(number: int, day: int, op: str | None, **values) -> dict:
 def test_a_second_gold_build_replaces_the_first(spark, odd_dir, tmp_path):
     paths = f"{odd_dir}/businesses.parquet", f"{odd_dir}/reviews.parquet", f"{tmp_path}/new/gold"
     assert tuples(build_gold_layer(spark, *paths)) == tuples(build_gold_layer(spark, *paths))
-    load_times = [gold_table(spark, paths[2], c).read().first().last_updated for c in ("business", "review")]
-    assert load_times[0] == load_times[1]
+    tables = [gold_table(spark, paths[2], corpus) for corpus in ("business", "review")]
+    assert len({table.read().first().last_updated for table in tables}) == 1
     report = build_vector_stores(spark, paths[2], str(tmp_path), word_encoder(), max_records=60)
-    assert report == {"business": {"found": 49, "encoded": 49}, "review": {"found": 954, "encoded": 60}}
+    assert report["business"] == {"found": 49, "encoded": 49}
+    assert report["review"] == {"found": 954, "encoded": 60}
 
 
 def test_a_missing_column_stops_the_build_before_it_writes(spark, odd_dir, tmp_path):
@@ -82,7 +83,8 @@ def test_a_missing_column_stops_the_build_before_it_writes(spark, odd_dir, tmp_p
 
 def test_validation_stores_the_failing_ids(spark, odd_dir, tmp_path):
     failures = Table(spark, str(tmp_path))
-    validate_raw_tables(spark, f"{odd_dir}/businesses.parquet", f"{odd_dir}/reviews.parquet", failures)
+    paths = f"{odd_dir}/businesses.parquet", f"{odd_dir}/reviews.parquet"
+    validate_raw_tables(spark, *paths, failures)
     stored = {row.id: row.failures for row in failures.read().collect()}
     assert stored["r0"]["repeated_row"] == 10
     assert all(broken and all(broken.values()) for broken in stored.values())
@@ -159,14 +161,16 @@ def test_late_and_repeated_changes_do_no_harm(spark, gold, businesses):
     late = [change(n, 1, "upsert", review_id=key, text="old") for n, key in [(9, "r1"), (10, "r2")]]
     for feed in (first, first, late):
         upsert_review_documents(gold, frame(spark, "review_changes", feed), businesses)
-        assert tuples(gold.read(), "review_id", "change_id") == [("r1", 5), ("r3", None), ("r4", None)]
+        stored = tuples(gold.read(), "review_id", "change_id")
+        assert stored == [("r1", 5), ("r3", None), ("r4", None)]
         gold.compact()
     quarantined = tuples(change_quarantine(gold).read(), "change_id", "reason")
     assert quarantined == [(7, "unknown_op"), (8, "missing_id")]
 
 
 def test_a_renamed_listing_reaches_its_stored_reviews_once(spark, gold):
-    rename = frame(spark, "business_changes", [change(1, 1, "upsert", business_id="b", name="Grove")])
+    feed = [change(1, 1, "upsert", business_id="b", name="Grove")]
+    rename = frame(spark, "business_changes", feed)
     before = tuples(gold.read(), "document_text")
     assert fan_out_listing_changes(gold, rename).count() == len(TEXTS)
     renamed = [(text.replace("Orchard", "Grove"),) for (text,) in before]

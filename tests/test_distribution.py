@@ -30,6 +30,20 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, skewed, no_shortcuts
     assert max(task_sizes)[0] < 2000
 
 
+def test_a_flood_of_copies_is_split_too(spark, no_shortcuts, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    copies = spark.range(0, 90_000, 1, 6).selectExpr("if(id % 999 = 0, id, 0) AS id")
+    lookup = spark.range(10).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(copies.withColumn("key", F.col("id")), lookup, ["key"], "id")
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_are_broadcast_only_within_the_bound(skewed):
     assert broadcast_if_few(skewed, MAX_BROADCAST_ROWS) is not skewed
     assert broadcast_if_few(skewed, MAX_BROADCAST_ROWS + 1) is skewed
@@ -47,7 +61,7 @@ def test_slices_cover_the_corpus_even_if_most_of_it_is_one_document(spark, confi
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids = [f"d{n}" for n in range(50)] + ["d25"] * 80 + ["d😀", "d！"]
     documents = frame(spark, "document_id string, text string", [(i, i * 2) for i in ids])
-    slices = [slice_corpus(documents, size, offset) for size, offset in [(40, 0), (40, 40), (0, 80)]]
+    slices = [slice_corpus(documents, *bounds) for bounds in [(40, 0), (40, 40), (0, 80)]]
     found = [row for each in slices for row in tuples(each, "position", "document_id", "text")]
     assert found == [(position, i, i * 2) for position, i in enumerate(sorted(ids))]
     assert slice_corpus(documents, 5, offset=500).isEmpty()

@@ -50,7 +50,8 @@ def case(request, odd_dir, data_root) -> tuple[str, bool]:
 def test_sentiment_from_text(spark, case):
     data_dir, learnable = case
     _, held_out = split(data_dir, "true", "stars IS NOT NULL")
-    result = predict(spark, learning.text_sentiment_model, data_dir, held_out, ["text"], "predicted")
+    plan = learning.text_sentiment_model
+    result = predict(spark, plan, data_dir, held_out, ["text"], "predicted")
     rows = result.to_pandas()
     recalls = (rows.predicted == rows.label).groupby(rows.label).mean()
     assert len(recalls) == 3 and (recalls.mean() >= 0.55 or not learnable)
@@ -75,7 +76,8 @@ def test_stars_from_customer_and_business(spark, case):
 def test_vectors_from_text(spark, case):
     data_dir, learnable = case
     training, held_out = split(data_dir, "true", "embedding IS NOT NULL")
-    result = predict(spark, learning.learned_text_encoder, data_dir, held_out, ["text"], "embedding")
+    plan = learning.learned_text_encoder
+    result = predict(spark, plan, data_dir, held_out, ["text"], "embedding")
     assert np.allclose(np.linalg.norm(matrix(result), axis=1), 1, atol=0.001)
     assert result["has_vector"] == held_out["embedding"].is_valid()
     learnt, stored = (matrix(rows.filter(result["has_vector"])) for rows in (result, held_out))
@@ -98,7 +100,7 @@ def test_a_business_never_learns_from_its_own_category(spark):
         tables = frame(spark, "businesses", listings), frame(spark, "business_vectors", vectors)
         return [suggested for *_, suggested in tuples(suggest_categories(*tables))]
 
-    assert suggestions(a="Inns", b="Bars", c=" Bars, Inns", d="") == ["Bars", "Bars", "Bars", "Inns"]
+    assert suggestions(a="Inns", b="Bars", c=" Bars, Inns", d="") == ["Bars"] * 3 + ["Inns"]
     assert suggestions(a="Inns", b=None) == [None, "Inns"]
 
 
@@ -110,7 +112,8 @@ def test_planted_themes_are_found(spark):
         for name, vocabulary in vocabularies.items()
         for n in range(150)
     ]
-    reviews += [("blank", "noise", None, None, None, None), ("glad", "noise", None, None, 5.0, "ok")]
+    reviews.append(("blank", "noise", None, None, None, None))
+    reviews.append(("glad", "noise", None, None, 5.0, "noise1"))
     complaints = materialize(complaint_words(frame(spark, "reviews", reviews * 2)))
     mixes = ThemeModel.fit(complaints, themes=2).mix_by_business(complaints).collect()
     leading = {mix.business_id: mix for mix in mixes if mix.share > 0.8}
@@ -120,5 +123,6 @@ def test_planted_themes_are_found(spark):
 
 
 def test_theme_shares_add_up_for_every_business(spark, sample_dir):
-    totals = tuples(learning.complaint_topic_model(spark, sample_dir).groupBy("business_id").sum("share"))
+    mixes = learning.complaint_topic_model(spark, sample_dir)
+    totals = tuples(mixes.groupBy("business_id").sum("share"))
     assert totals and all(total == pytest.approx(1) for _, total in totals)

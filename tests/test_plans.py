@@ -2,11 +2,14 @@
 
 import inspect
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
-from tests.support import connect, differences
+from tests.support import NO_SHORTCUTS, connect, differences
 from townvoice import plans
 
 
@@ -29,32 +32,44 @@ def _discover() -> tuple[dict, dict]:
 
 
 PLANS, SQL = _discover()
+CASES = [
+    *[("sample_dir", name) for name in SQL],
+    *[("odd_dir", name) for name in SQL],
+    *[("empty_dir", name) for name in PLANS],
+]
 
 
-def _check(spark, name: str, data_dir: str) -> int:
+def _run(spark, name: str, data_dir: str) -> tuple[str, pa.Table, pa.Table | None]:
     result = PLANS[name](spark, data_dir)
     actual = result.toArrow()
-    physical_plan = result._jdf.queryExecution().executedPlan().toString()
+    expected = connect(data_dir).sql(SQL[name]).to_arrow_table() if name in SQL else None
+    return result._jdf.queryExecution().executedPlan().toString(), actual, expected
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time, since one small query leaves most cores idle."""
+    items = [item for item in request.session.items if item.module is request.module]
+    without_shortcuts = spark.newSession()
+    for setting in NO_SHORTCUTS.items():
+        without_shortcuts.conf.set(*setting)
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in items:
+        folder, name = item.callspec.params["folder"], item.callspec.params["name"]
+        session = without_shortcuts if folder == "odd_dir" else spark
+        started[folder, name] = pool.submit(_run, session, name, request.getfixturevalue(folder))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("folder", "name"), CASES)
+def test_plan(runs, folder, name):
+    physical_plan, actual, expected = runs.pop((folder, name)).result()
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in physical_plan
+    assert actual.num_rows > 0 or folder == "empty_dir"
     if "answer" in actual.column_names:
         assert all(text and text == text.strip() for text in actual["answer"].to_pylist())
         actual = actual.drop_columns("answer")
-    if name in SQL:
-        assert differences(actual, connect(data_dir).sql(SQL[name]).to_arrow_table()) == ""
-    return actual.num_rows
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert _check(spark, name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_odd_tables_without_broadcasts(spark, odd_dir, no_shortcuts, name):
-    assert _check(spark, name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_empty_directory(spark, empty_dir, name):
-    _check(spark, name, empty_dir)
+    if expected is not None:
+        assert differences(actual, expected) == ""

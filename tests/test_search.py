@@ -30,21 +30,23 @@ REVIEWS = [(f"a{n}", "a", 2.5, 0.875) for n in range(10)] + [
 
 @pytest.fixture(scope="module")
 def corpora(spark) -> Corpora:
-    listings = frame(
-        spark,
-        "businesses",
-        [{"business_id": "a", "city": "Alder", "stars": 4.0}, {"business_id": "b", "city": "Birch"}],
-    )
-    reviews = frame(spark, "reviews", [(r, b, None, None, stars, " ok ") for r, b, stars, _ in REVIEWS])
-    review_vectors = [(f"doc_rev_{review}", [score]) for review, *_, score in REVIEWS]
+    listed = [
+        {"business_id": "a", "city": "Alder", "stars": 4.0},
+        {"business_id": "b", "city": "Birch"},
+    ]
+    written = [(key, business, None, None, stars, " ok ") for key, business, stars, _ in REVIEWS]
+    listings, reviews = frame(spark, "businesses", listed), frame(spark, "reviews", written)
+    business_vectors = frame(spark, VECTORS, [("doc_biz_a", [0.5])])
+    review_vectors = frame(spark, VECTORS, [(f"doc_rev_{key}", [x]) for key, *_, x in REVIEWS])
     return Corpora(
-        Corpus("business", business_documents(listings), frame(spark, VECTORS, [("doc_biz_a", [0.5])])),
-        Corpus("review", review_documents(reviews, listings), frame(spark, VECTORS, review_vectors)),
+        Corpus("business", business_documents(listings), business_vectors),
+        Corpus("review", review_documents(reviews, listings), review_vectors),
     )
 
 
 def requests_of(spark, *options: dict):
-    rows = [{"query_id": n, "question": "{?}", "embedding": [1.0], **o} for n, o in enumerate(options)]
+    question = {"question": "{?}", "embedding": [1.0]}
+    rows = [{"query_id": n, **question, **chosen} for n, chosen in enumerate(options)]
     return frame(spark, "search_requests", rows)
 
 
@@ -115,8 +117,8 @@ def test_single_filters(corpora, keep, value, count):
 
 def test_requests_are_routed_to_their_corpora(spark):
     requests = requests_of(spark, {}, {"doc_type": "review"}, {"doc_type": "Review"})
-    routes = route_doc_type(prepare_requests(requests))
-    assert tuples(routes, "query_id", "document_type") == [(0, "business"), (0, "review"), (1, "review")]
+    routes = tuples(route_doc_type(prepare_requests(requests)), "query_id", "document_type")
+    assert routes == [(0, "business"), (0, "review"), (1, "review")]
 
 
 def test_contexts_number_each_type_and_name_the_corpus(spark, hits):
@@ -126,7 +128,8 @@ def test_contexts_number_each_type_and_name_the_corpus(spark, hits):
     opening = "USER QUESTION:\n{?}\n\nRETRIEVED GUIDE INFORMATION:\n"
     assert messages[0] == opening + "No relevant guide information was found for this query."
     blocks = messages[4].removeprefix(opening).split("\n\n" + "─" * 60 + "\n\n")
-    assert [block.split("\n")[0] for block in blocks] == ["BUSINESS PROFILE 1", "REVIEW 1", "REVIEW 2"]
+    headings = [block.split("\n")[0] for block in blocks]
+    assert headings == ["BUSINESS PROFILE 1", "REVIEW 1", "REVIEW 2"]
     assert blocks[1].startswith(
         "REVIEW 1\nBusiness: Unknown Business\nCity: Birch\nRating: 4.5/5\nSentiment: Positive\n"
         "Date: N/A\n\nReview:\nReview for"

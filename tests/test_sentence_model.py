@@ -39,7 +39,8 @@ def model_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("lookup", numbered=False)
     table = message((1, len(TOKENS)), (1, 384), (2, FLOAT), (8, b"t"), (9, TOKEN_VECTORS.tobytes()))
     gather = message((1, b"t"), (1, b"input_ids"), (2, b"tokens"), (4, b"Gather"))
-    inputs = [(11, port(name, INT64)) for name in (b"input_ids", b"attention_mask", b"token_type_ids")]
+    names = b"input_ids", b"attention_mask", b"token_type_ids"
+    inputs = [(11, port(name, INT64)) for name in names]
     graph = message((1, gather), (2, b"lookup"), (5, table), *inputs, (12, port(b"tokens", FLOAT)))
     (folder / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 13)))))
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(TOKENS, "[UNK]"))

@@ -44,12 +44,21 @@ def test_equal_vectors_tie_however_they_are_batched(spark, no_shortcuts):
     chance = np.random.default_rng(0)
     asked, stored = (chance.normal(size=(n, 384)).astype(np.float32) / 20 for n in (300, 7))
     questions = frame(spark, "query_id long, embedding array<float>", list(enumerate(asked)))
-    corpus = frame(spark, "id long, embedding array<float>", [(n, stored[n % 7]) for n in range(500)])
+    copies = [(n, stored[n % 7]) for n in range(500)]
+    corpus = frame(spark, "id long, embedding array<float>", copies)
     best = (asked.astype(float) @ stored.T).argmax(axis=1)
     expected = [(q, rank + 1, best[q] + 7 * rank) for q in range(300) for rank in range(20)]
     assert tuples(knn_join(questions, corpus, 20), "query_id", "rank", "id") == expected
 
 
+def test_questions_with_long_lists_are_served_in_several_passes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(scans, "MAX_HELD_RESULTS", 1600)
+    nearest = search.nearest_reviews(spark, odd_dir)
+    assert nearest._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 3
+    expected = connect(odd_dir).sql(search_sql.NEAREST_REVIEWS).to_arrow_table()
+    assert differences(nearest.toArrow(), expected) == ""
+
+
 def test_a_question_of_another_dimension_is_refused(spark):
     questions = frame(spark, "query_id long, embedding array<float>", [(1, [1.0, 0.0])])
     corpus = frame(spark, "id long, embedding array<float>", [(1, [1.0, 0.0, 0.0])])
@@ -67,7 +76,9 @@ def test_a_question_of_another_dimension_is_refused(spark):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_groups_cut_into_many_tiles_give_the_same(spark, odd_dir, no_shortcuts, monkeypatch, plan, sql):
+def test_groups_cut_into_many_tiles_give_the_same(
+    spark, odd_dir, no_shortcuts, monkeypatch, plan, sql
+):
     monkeypatch.setattr(scans, "MIN_BLOCK_ROWS", 2)
     expected = connect(odd_dir).sql(sql).to_arrow_table()
     assert differences(plan(spark, odd_dir).toArrow(), expected) == ""

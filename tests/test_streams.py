@@ -35,7 +35,8 @@ def start_documents(data, stream, table, schedule):
 
 
 def start_vectors(data, stream, table, schedule):
-    return documents.stream_review_vectors(stream, data["businesses"], table, word_encoder(), schedule)
+    encoder = word_encoder()
+    return documents.stream_review_vectors(stream, data["businesses"], table, encoder, schedule)
 
 
 def start_changes(data, stream, table, schedule):

@@ -55,8 +55,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
 
 def test_a_version_without_its_marker_is_ignored(spark, table):
     table.replace(rows(spark, a=1))
-    unmarked = rows(spark, a=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/00000002-full-killed")
+    killed = Path(table.path, "00000002-full-killed")
+    rows(spark, a=2).write.parquet(str(killed))
+    (killed / "_SUCCESS").unlink()
     table.merge(rows(spark, b=3))
     assert content(table) == {"a": 1, "b": 3}
 

@@ -44,11 +44,11 @@ def test_a_listing_of_nulls_still_has_a_text(spark):
 def test_separators_stay_unless_the_last_field_is_given(spark):
     listings = [
         {"hours_saturday": "9:0-12:0", "attributes_outdoorseating": "True", "categories": " a, b,"},
-        {"hours_monday": "", "hours_sunday": "1:0-2:0", "attributes_wifi": "u'no'", "categories": ""},
+        {"hours_monday": "", "hours_sunday": "None", "attributes_wifi": "u'no'", "categories": ""},
     ]
     documents = business_documents(frame(spark, "businesses", listings))
     assert tuples(documents, "hours", "business_features", "primary_category", "category_list") == [
-        ("Monday:  | Sunday: 1:0-2:0", "wifi=u'no'", "", [""]),
+        ("Monday:  | Sunday: None", "wifi=u'no'", "", [""]),
         ("Saturday: 9:0-12:0 | ", "outdoorseating=True, ", "a", [" a", " b", ""]),
     ]
 
@@ -56,7 +56,8 @@ def test_separators_stay_unless_the_last_field_is_given(spark):
 def test_review_texts(spark):
     listing = {"business_id": "b", "name": "Inn", "city": "Alder", "state": "AA", "categories": "X"}
     reviews = [("r1", "b", "u", date(2018, 5, 30), 2.0, " Cold 😀"), {"review_id": "r2"}]
-    documents = review_documents(frame(spark, "reviews", reviews), frame(spark, "businesses", [listing]))
+    businesses = frame(spark, "businesses", [listing])
+    documents = review_documents(frame(spark, "reviews", reviews), businesses)
     assert tuples(documents, "document_id", "review_length", "document_text") == [
         (
             "doc_rev_r1",
@@ -75,7 +76,8 @@ def test_review_texts(spark):
 
 def test_only_exactly_three_stars_are_neutral(spark):
     labelled = label_sentiment(frame(spark, "stars double", [(None,), (3.0,), (3.5,), (4.0,)]))
-    assert [label for _, label in tuples(labelled)] == ["negative", "neutral", "negative", "positive"]
+    labels = [label for _, label in tuples(labelled)]
+    assert labels == ["negative", "neutral", "negative", "positive"]
 
 
 def test_load_time_is_stored_in_utc_even_where_that_hour_does_not_exist(spark, configure):
@@ -86,8 +88,8 @@ def test_load_time_is_stored_in_utc_even_where_that_hour_does_not_exist(spark, c
 
 
 def test_numbers_print_in_full_with_the_fewest_digits(spark):
-    chance = random.Random(1)
-    numbers = [float(f"{chance.randint(-99999, 99999)}e{chance.randint(-25, 9)}") for _ in range(999)]
+    between = random.Random(1).randint
+    numbers = [float(f"{between(-99999, 99999)}e{between(-25, 9)}") for _ in range(999)]
     numbers += [0.0, 4.0, 0.1 + 0.2, 1e7, 0.001, -96.99421512345678]
     printed = frame(spark, "x double", [(x,) for x in numbers]).select("x", render("{x!n}"))
     assert dict(tuples(printed)) == {x: np.format_float_positional(x, trim="0") for x in numbers}
@@ -100,7 +102,7 @@ def test_templates_keep_quotes_and_backslashes(spark):
 
 def test_strip_removes_all_white_space_but_only_at_the_ends(spark):
     inner = "a" + " " * 200_000 + "b"
-    rows = frame(spark, "text string", [(f" \t\n{inner}　\r\n",)])
+    rows = frame(spark, "text string", [(f"\xa0\t\n{inner}\u3000\r\n",)])
     assert rows.select(strip("text")).first()[0] == inner
 
 
@@ -134,7 +136,8 @@ def test_the_last_chunk_is_the_first_that_reaches_the_end(spark):
 def test_chunks_join_up_to_their_text(spark, texts, overlap, step):
     documents = frame(spark, "n int, document_text string", list(enumerate(texts)))
     joined = [""] * len(texts)
-    for n, number, chunk in tuples(chunk_documents(documents, size=overlap + step, overlap=overlap)):
+    chunks = chunk_documents(documents, size=overlap + step, overlap=overlap)
+    for n, number, chunk in tuples(chunks):
         joined[n] += chunk[overlap:] if number else chunk
     assert joined == texts
 

@@ -7,7 +7,7 @@ from townvoice.jobs.gold import report_rows
 from townvoice.models.encoders import Encoder
 from townvoice.operators.audit import vector_audit
 from townvoice.operators.corpora import Corpora, Corpus
-from townvoice.operators.distribution import broadcast_if_few, spread
+from townvoice.operators.distribution import broadcast_if_few, task_slots
 from townvoice.operators.embedding import (
     build_vector_table,
     embed_documents,
@@ -40,10 +40,10 @@ def build_vector_store(
     first unfinished part, and until the last is done searches see the previous store. A
     `max_records` above 0 encodes only the documents with the smallest ids, for a trial.
     """
-    part_bytes = part_bytes or PART_BYTES_PER_CORE * gold.spark.sparkContext.defaultParallelism
+    part_bytes = part_bytes or PART_BYTES_PER_CORE * task_slots(gold.spark)
     parts = [gold.read()] if max_records else gold.read_in_parts(part_bytes)
     build_id = fingerprint(gold.current_folders(), encoder.name, max_records, part_bytes)
-    encoded = [build_vector_table(spread(part), encoder, max_records) for part in parts]
+    encoded = [build_vector_table(part, encoder, max_records) for part in parts]
     store.replace_in_parts(encoded, build_id)
     return report_rows(store)
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.functions.ratings import MAX_STARS, MIDDLE_STARS, MIN_STARS, clip
-from townvoice.operators.distribution import Salting, lookup_join
+from townvoice.operators.distribution import Salting, lookup_join, task_count
 from townvoice.operators.documents import distinct_reviews
 from townvoice.sources.tables import Table
 from townvoice.sources.workspace import cached, materialize
 
 _SIDES = ("business_id", "user_id")
 _PASSES_PER_CHECKPOINT = 3
+_MIN_PAIRS_PER_TASK = 20_000
 
 
 def rated_visits(reviews: DataFrame) -> DataFrame:
@@ -27,10 +28,11 @@ def rated_visits(reviews: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _joiner(pairs: DataFrame, side: str, other: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _joiner(pairs: DataFrame, side: str, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A join of one side's effects to the ratings, which stay cached where those effects go."""
+    (other,) = set(_SIDES) - {side}
     salting = Salting.measure(pairs, [side])
-    with cached(salting.scatter(pairs, other).repartition(*salting.join_keys)) as placed:
+    with cached(salting.place(pairs, other, tasks)) as placed:
         yield lambda effects: salting.join(placed, effects.hint("shuffle_hash"))
 
 
@@ -55,7 +57,8 @@ class RatingEffects:
             visits.groupBy(*_SIDES).agg(F.count("*").alias("n"), F.sum("stars").alias("stars"))
         )
         overall = F.coalesce(F.sum("stars") / F.sum("n"), F.lit(float(MIDDLE_STARS)))
-        mean = pairs.agg(overall).first()[0]
+        mean, count = pairs.agg(overall, F.count("*")).first()
+        tasks = min(task_count(visits), count // _MIN_PAIRS_PER_TASK + 1)
 
         def solve(side: str, pairs_with_other_effect: DataFrame) -> DataFrame:
             surplus = F.sum(F.col("stars") - F.col("n") * (mean + F.col("effect")))
@@ -64,8 +67,8 @@ class RatingEffects:
 
         businesses = solve("business_id", pairs.withColumn("effect", F.lit(0.0)))
         with (
-            _joiner(pairs, "business_id", "user_id") as with_business_effect,
-            _joiner(pairs, "user_id", "business_id") as with_user_effect,
+            _joiner(pairs, "business_id", tasks) as with_business_effect,
+            _joiner(pairs, "user_id", tasks) as with_user_effect,
         ):
             for done in range(1, passes):
                 users = solve("user_id", with_business_effect(businesses))

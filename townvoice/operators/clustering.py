@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from townvoice.functions.matrices import to_lists, to_matrix
 from townvoice.functions.vectors import pack
+from townvoice.operators.distribution import in_long_tasks
 from townvoice.operators.sums import sum_arrays
 from townvoice.sources.workspace import cached
 
@@ -24,7 +25,7 @@ _ROWS_PER_PRODUCT = 1024
 
 def cached_points(vectors: DataFrame) -> AbstractContextManager[DataFrame]:
     """The vectors packed and cached, ready for several passes."""
-    return cached(vectors.withColumn("embedding", pack("embedding")))
+    return cached(in_long_tasks(vectors).withColumn("embedding", pack("embedding")))
 
 
 def first_vectors(vectors: DataFrame, order: Column | str, count: int) -> np.ndarray:

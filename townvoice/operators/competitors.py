@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,32 @@ def _stand_ins(shops: DataFrame) -> DataFrame:
     return leaders.select(*shops.columns, weight.alias("weight"))
 
 
+def _count_in_reach(
+    reach: float, asked: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    """For each asking shop and batch: the weight within `reach`, and the nearest other shop."""
+    own = {name: asked[name].to_numpy() for name in (*_AXES, "stars")}
+    for unordered in batches:
+        batch = unordered.sort_by("business_id")
+        other = {name: batch[name].to_numpy(zero_copy_only=False) for name in own}
+        weights = batch["weight"].to_numpy().astype(np.float64)
+        is_other = Conditions(different=("business_id",)).mask(asked, batch)
+        for askers, rows in whole_batch(asked, batch):
+            squares = sum((own[axis][askers, None] - other[axis]) ** 2 for axis in _AXES)
+            near = squares <= reach**2
+            better = near & (other["stars"] > own["stars"][askers, None])
+            squares[~is_other(askers, rows)] = np.inf
+            yield pa.table(
+                {
+                    "business_id": asked["business_id"].take(askers),
+                    "near": near @ weights,
+                    "better": better @ weights,
+                    "chord": np.sqrt(squares.min(axis=1)),
+                    "nearest_id": batch["business_id"].take(squares.argmin(axis=1)),
+                }
+            )
+
+
 def nearby_competitors(businesses: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """For every open business, the open ones of its category within `radius_km`.
 
@@ -106,31 +133,10 @@ def nearby_competitors(businesses: DataFrame, radius_km: float = 2.0) -> DataFra
         asking = asking.withColumn(f"cube_{axis}", own)
         offered = offered.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
 
-    def count_in_reach(asked: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        own = {name: asked[name].to_numpy() for name in (*_AXES, "stars")}
-        for unordered in batches:
-            batch = unordered.sort_by("business_id")
-            other = {name: batch[name].to_numpy(zero_copy_only=False) for name in (*own, "weight")}
-            is_other = Conditions(different=("business_id",)).mask(asked, batch)
-            for askers, rows in whole_batch(asked, batch):
-                offsets = (own[axis][askers, None] - other[axis] for axis in _AXES)
-                chords = np.sqrt(sum(offset**2 for offset in offsets))
-                near = chords <= reach
-                better = near & (other["stars"] > own["stars"][askers, None])
-                chords[~is_other(askers, rows)] = np.inf
-                yield pa.table(
-                    {
-                        "business_id": asked["business_id"].take(askers),
-                        "near": near @ other["weight"],
-                        "better": better @ other["weight"],
-                        "chord": chords.min(axis=1),
-                        "nearest_id": batch["business_id"].take(chords.argmin(axis=1)),
-                    }
-                )
-
     columns = "business_id string, near long, better long, chord double, nearest_id string"
     within = ["primary_category", *(f"cube_{axis}" for axis in _AXES)]
-    counts = scan_in_tiles(asking, offered, count_in_reach, StructType.fromDDL(columns), within)
+    kernel = partial(_count_in_reach, reach)
+    counts = scan_in_tiles(asking, offered, kernel, StructType.fromDDL(columns), within)
     nearest = F.min(F.when(F.col("chord") <= reach, F.struct("chord", "nearest_id")))
     return counts.groupBy("business_id").agg(
         (F.sum("near") - 1).alias("competitors"),

@@ -12,20 +12,43 @@ MAX_BROADCAST_ROWS = 500_000
 _SALT = "_salt"
 # Spark makes no file split smaller than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_TASK_BYTES = 32 << 20
 _LONG_TASK_BYTES = 4 << 30
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks may run at once; a cluster that is still growing shows it in its settings."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks can run at once. A cluster that may grow is judged by its shuffle width."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a result's size. It needs no job, and is high after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _input_splits(rows: DataFrame, split_bytes: int) -> int:
+    """Into how many pieces of `split_bytes` the tables behind a result divide."""
+
+    def splits(table) -> int:
+        # A checkpoint or a stream's batch has partitions, but no size that can be trusted.
+        if table.nodeName() == "LogicalRDD":
+            return table.rdd().getNumPartitions()
+        size = int(table.stats().sizeInBytes())
+        return size // split_bytes if size < _UNKNOWN_SIZE else 0
+
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(splits(tables.apply(n)) for n in range(tables.size()))
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks suit the tables behind `rows`, for where adaptive execution can't decide."""
+    return max(task_slots(rows.sparkSession), _input_splits(rows, _TASK_BYTES))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -44,16 +67,17 @@ def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
 
     With `by`, rows that are equal in that column stay together.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
+    cores = task_slots(rows.sparkSession)
+    if _input_splits(rows, _SMALLEST_SPLIT_BYTES) >= cores:
         return rows
     return rows.repartition(cores, by) if by else rows.repartition(cores)
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:
     """Combine a large table's splits, without a shuffle, for work whose output is per task."""
-    by_size = min(estimated_bytes(rows) // _LONG_TASK_BYTES, 1_000_000)
-    return rows.coalesce(max(4 * task_slots(rows.sparkSession), by_size))
+    tasks = task_count(rows)
+    few_waves = 4 * task_slots(rows.sparkSession)
+    return rows.coalesce(max(min(tasks, few_waves), tasks * _TASK_BYTES // _LONG_TASK_BYTES))
 
 
 @dataclass(frozen=True)
@@ -84,7 +108,11 @@ class Salting:
         """Give each row of a hot key one of the salts, chosen by its value in the column `by`."""
         if not self.hot_hashes:
             return rows
-        return rows.withColumn(_SALT, F.zeroifnull(F.pmod(F.hash(by), self._salt_count())))
+        return rows.withColumn(_SALT, F.pmod(F.hash(by), self._salt_count()))
+
+    def place(self, rows: DataFrame, by: str, tasks: int) -> DataFrame:
+        """Scatter rows and shuffle them ahead of time, to be cached and joined more than once."""
+        return self.scatter(rows, by).repartition(tasks, *self.join_keys)
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join scattered rows to a table whose hot keys are repeated once for every salt."""
@@ -104,9 +132,10 @@ def lookup_join(
 
     A lookup table within Spark's broadcast threshold is broadcast. A larger one is shuffled, and
     the rows of hot keys are then split by their `scatter_by` column. The salt comes from the data,
-    not from chance, so a task that is run again sends each row to the same place.
+    not from chance, so a task that is run again sends each row to the same place. Copies of one row
+    so share their salt; a partition that they swell is split by adaptive execution.
     """
-    if estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+    if _estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salting = Salting.measure(rows, keys)
     return salting.join(salting.scatter(rows, scatter_by), lookup, how)

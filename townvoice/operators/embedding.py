@@ -13,6 +13,7 @@ from townvoice.functions.matrices import to_lists, to_packed, unit_rows
 from townvoice.functions.text import utc_text
 from townvoice.functions.vectors import norm, unit_vector
 from townvoice.models.encoders import Encoder
+from townvoice.operators.distribution import spread, task_slots
 from townvoice.operators.slicing import slice_corpus
 from townvoice.schemas import VECTOR
 
@@ -66,7 +67,12 @@ def vector_metadata(documents: DataFrame) -> DataFrame:
 
 def build_vector_table(documents: DataFrame, encoder: Encoder, max_records: int = 0) -> DataFrame:
     """The rows of a vector store. A `max_records` above 0 keeps that many, for a trial build."""
-    chosen = slice_corpus(documents, max_records) if max_records else documents
+    if max_records:
+        # Few rows end up in few tasks, however long the encoder takes over each of them.
+        tasks = task_slots(documents.sparkSession)
+        chosen = slice_corpus(documents, max_records).repartition(tasks)
+    else:
+        chosen = spread(documents)
     return embed_documents(vector_metadata(chosen), encoder)
 
 

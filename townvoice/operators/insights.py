@@ -9,7 +9,7 @@ from townvoice.functions.listings import primary_category
 from townvoice.functions.matrices import to_matrix
 from townvoice.functions.ratings import NEGATIVE, NEUTRAL, POSITIVE, percent, sentiment
 from townvoice.functions.vectors import is_zero, pack
-from townvoice.operators.distribution import Salting, lookup_join, spread
+from townvoice.operators.distribution import Salting, lookup_join, spread, task_count
 from townvoice.operators.documents import distinct_reviews
 from townvoice.operators.kpis import add_tallies, business_tallies, tally_reviews
 from townvoice.operators.ranking import top_n
@@ -104,7 +104,7 @@ def representative_reviews(reviews: DataFrame, vectors: DataFrame, n: int = 3) -
     packed = vectors.select("review_id", pack("embedding").alias("embedding"))
     members = _owned_reviews(reviews).drop("stars").join(packed, "review_id")
     # Sums and comparisons both read this one shuffle, in which only hot groups are split.
-    with cached(salting.scatter(members, "review_id").repartition(*salting.join_keys)) as placed:
+    with cached(salting.place(members, "review_id", task_count(vectors))) as placed:
         compared = salting.join(placed, sum_vectors(placed, group)).select(
             *group,
             "review_id",

@@ -6,14 +6,18 @@ caller combines the calls' partial results with an ordinary aggregate or window.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from townvoice.operators.distribution import in_long_tasks, task_slots
+from townvoice.operators.distribution import in_long_tasks, task_count
 
 Kernel = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.Table]]
 
@@ -21,6 +25,11 @@ BROADCAST_QUESTIONS_SETTING = "spark.townvoice.maxBroadcastQuestions"
 MAX_BROADCAST_QUESTIONS = 20_000
 MAX_BROADCAST_BYTES = 64 << 20
 
+# A question's optional ``depth`` is how many results a kernel holds for it. One call gets no more
+# questions than hold this many together.
+MAX_HELD_RESULTS = 2_000_000
+MIN_QUESTIONS_PER_CALL = 32
+
 # A tile pairs a block of questions with a block of the corpus. Large blocks are copied to fewer
 # tiles, so a side is cut into small ones only until it has enough of them to keep cores busy.
 MIN_BLOCK_ROWS = 1024
@@ -31,11 +40,20 @@ MAX_SPLIT_GROUPS = 200_000
 _BATCH_ROWS = 4096
 
 
+def _per_call(questions: pa.Table) -> list[slice]:
+    """The ranges of questions that each fit into one kernel call."""
+    if "depth" not in questions.column_names:
+        return [slice(None)]
+    held = questions["depth"].to_numpy().clip(0, MAX_HELD_RESULTS // MIN_QUESTIONS_PER_CALL)
+    starts = np.flatnonzero(np.diff(held.cumsum() // MAX_HELD_RESULTS)) + 1
+    return [slice(*bounds) for bounds in pairwise([0, *starts.tolist(), len(held)])]
+
+
 def scan(questions: DataFrame, corpus: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     """Run `kernel` so that every question meets every corpus row. Each side's id comes first.
 
-    Questions within the broadcast limits go to the corpus, which is then read once and never
-    shuffled. More questions than that are paired with the corpus in tiles.
+    Questions within the broadcast limits go to the corpus, which is then read where it lies and
+    never shuffled. More questions than that are paired with the corpus in tiles.
     """
     spark = questions.sparkSession
     limit = int(spark.conf.get(BROADCAST_QUESTIONS_SETTING, str(MAX_BROADCAST_QUESTIONS)))
@@ -46,12 +64,13 @@ def scan(questions: DataFrame, corpus: DataFrame, kernel: Kernel, schema: Struct
     shared = spark.sparkContext.broadcast(head.combine_chunks())
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in kernel(shared.value, (batch for batch in batches if batch.num_rows)):
+    def run(asked: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in kernel(shared.value[asked], (batch for batch in batches if batch.num_rows)):
             yield from result.cast(arrow_schema).to_batches()
 
-    asked = corpus if head.num_rows else corpus.limit(0)
-    return in_long_tasks(asked).mapInArrow(run, schema)
+    offered = in_long_tasks(corpus if head.num_rows else corpus.limit(0))
+    passes = [offered.mapInArrow(partial(run, asked), schema) for asked in _per_call(head)]
+    return reduce(DataFrame.union, passes)
 
 
 def scan_in_tiles(
@@ -68,28 +87,48 @@ def scan_in_tiles(
     """
     arrow_schema = to_arrow_schema(schema)
 
-    def run(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        batches = offered.to_batches(_BATCH_ROWS) if asked.num_rows and offered.num_rows else []
-        results = [result.cast(arrow_schema) for result in kernel(asked, iter(batches))]
-        return pa.concat_tables([arrow_schema.empty_table(), *results]).combine_chunks()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked, offered in _tiles(batches):
+            for some in _per_call(asked):
+                for result in kernel(asked[some], iter(offered.to_batches(_BATCH_ROWS))):
+                    yield from result.cast(arrow_schema).to_batches()
 
     with_grid = _grid(questions, corpus, list(within))
-    tile = [*within, "_row", "_column"]
-    # A fixed count, since adaptive execution would size tasks by their bytes and not their work.
-    tasks = task_slots(questions.sparkSession)
-
-    def to_tiles(side: DataFrame, own: str, other: str):
-        block = F.pmod(F.xxhash64(side.columns[0]), F.col(f"{own}s"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        placed = with_grid(side).select(
-            *[F.col(name).alias(name) for name in side.columns],
-            block.alias(own),
-            every_block.alias(other),
+
+    def to_tiles(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        return (
+            with_grid(side)
+            .withColumn(own, F.pmod(F.xxhash64(side.columns[0]), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(
+                F.md5(F.to_json(F.struct(*within, "_row", "_column"))).alias("tile"),
+                F.struct(*side.columns).alias(name),
+            )
         )
-        return placed.repartition(tasks, *tile).groupBy(*tile)
 
-    asking, offering = to_tiles(questions, "_row", "_column"), to_tiles(corpus, "_column", "_row")
-    return asking.cogroup(offering).applyInArrow(run, schema)
+    asking = to_tiles(questions, "asked", "_row", "_column")
+    offering = to_tiles(corpus, "offered", "_column", "_row")
+    # A fixed count, since adaptive execution would size tasks by their bytes and not their work.
+    tasks = max(task_count(questions), task_count(corpus))
+    tiled = asking.unionByName(offering, allowMissingColumns=True).repartition(tasks, "tile")
+    return tiled.sortWithinPartitions("tile").mapInArrow(run, schema)
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
+    """The questions and corpus rows of each tile that has both, from rows sorted by tile.
+
+    Most tiles are tiny, and a ``cogroup`` would spend milliseconds on handing over each of them.
+    """
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["tile"]).run_ends.to_pylist()])
+    )
+    for _, of_one_tile in groupby(pieces, key=lambda piece: piece["tile"][0].as_py()):
+        tile = pa.concat_batches(list(of_one_tile))
+        if tile["asked"].null_count and tile["offered"].null_count:
+            sides = tile["asked"].drop_null(), tile["offered"].drop_null()
+            yield [pa.Table.from_struct_array(side) for side in sides]
 
 
 def _block_count(rows: Column) -> Column:

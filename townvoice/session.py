@@ -15,11 +15,6 @@ SETTINGS = {
     # A row with an embedding is some hundred values wide; shorter batches stay in the CPU's cache.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
-    # Streams remember every review id, which is more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,34 +4,59 @@ Spark repeats a batch after a failure. Every stream here writes by key, so the r
 rows of the first attempt, and each result is stored exactly once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from townvoice.operators.distribution import task_slots
 from townvoice.sources.raw import PARQUET_FILES
 from townvoice.sources.workspace import cached
 
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# Streams remember every review id, which is more state than fits on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files at `path`, now and later, in batches of bounded size."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", PARQUET_FILES)
+    # By default Spark skips a file that was last changed a week before the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * task_slots(spark))
     # The file source takes a plain path for a folder; a pattern may match a single file as well.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open; a starting query copies them."""
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_slots(spark))}
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in left_open:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """When a stream runs, and the shared folder `checkpoint` from which it resumes after a stop.
@@ -51,10 +76,6 @@ class Schedule:
                 handle(rows)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(handle_batch)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+        with _state_defaults(stream.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
