@@ -16,6 +16,7 @@ from townvoice.operators.filters import (
     route_doc_type,
 )
 from townvoice.operators.search import Overfetch, semantic_search
+from townvoice.plans.inputs import Inputs
 
 VECTORS = "document_id string, embedding array<float>"
 
@@ -84,6 +85,14 @@ def test_search_rule(hits, case):
     assert [row.document_id[8:] + "*" * row.backfilled for row in rows] == CASES[case][1]
 
 
+def test_only_the_reviews_found_are_joined_to_their_listings(spark, odd_dir, no_shortcuts):
+    reviews = Inputs(spark, odd_dir).indexed_corpus("review")
+    found = reviews.documents(among=frame(spark, "document_id string", [("doc_rev_r1",)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Join LeftSemi")
+    assert tuples(found, "review_id") == [("r1",)]
+
+
 def test_filtering_first_loses_nothing(spark, corpora):
     exact = prefiltered_search(requests_of(spark, {"top_k": 1, "city": "birch"}), corpora)
     assert tuples(exact, "document_id") == [("doc_rev_b1",)]
@@ -112,7 +121,7 @@ def test_no_corpora_give_no_rows_of_the_same_shape(spark, corpora, search):
     ],
 )
 def test_single_filters(corpora, keep, value, count):
-    assert keep(corpora.reviews.documents, value).count() == count
+    assert keep(corpora.reviews.documents(), value).count() == count
 
 
 def test_requests_are_routed_to_their_corpora(spark):

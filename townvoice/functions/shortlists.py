@@ -1,6 +1,6 @@
 """The running best rows of every question within one task."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +21,21 @@ class ScoreBlock(NamedTuple):
 class Shortlists:
     """Keeps, for question ``q``, the ``depths[q]`` best distinct ids among the rows offered.
 
-    Rows are described by labels: an id, and perhaps further columns. Higher scores win, and ties
-    go to the smaller labels. An id that is offered several times keeps its best row.
+    `labels` name the rows' id column and any others that break ties. Higher scores win, and ties go
+    to the smaller labels. An id that is offered several times keeps its best row.
     """
 
-    def __init__(self, depths: np.ndarray):
+    def __init__(self, depths: np.ndarray, labels: Sequence[str]):
+        self._id = labels[0]
+        self._tie_order = [(name, "ascending") for name in labels]
         self._depths = depths
         self._floors = np.where(depths > 0, np.finfo(np.float64).min, np.inf)
         self._entries: list[pa.Table] = []
 
-    def offer(self, labels: pa.Table, blocks: Iterable[ScoreBlock]) -> None:
+    def offer(self, batch: pa.Table, blocks: Iterable[ScoreBlock]) -> None:
         """Enter one batch of rows with their scores. Pairs that score `EXCLUDED` never enter."""
         # However the batch repeats ids, its n best ids lie within its `rows_for[n]` best rows.
-        repeats = pc.value_counts(labels.column(0)).field("counts").to_numpy()
+        repeats = pc.value_counts(batch[self._id]).field("counts").to_numpy()
         rows_for = np.concatenate([[0], np.cumsum(np.sort(repeats)[::-1])])
         room = rows_for[np.clip(self._depths, 0, len(repeats))]
 
@@ -43,25 +45,24 @@ class Shortlists:
             is_crowded = np.count_nonzero(keep, axis=1) > room[questions]
             for count in np.unique(room[questions][is_crowded]):
                 alike = is_crowded & (room[questions] == count)
-                keep[alike] = _best(scores[alike], count, labels, rows)
+                keep[alike] = self._best(scores[alike], count, batch, rows)
             i, j = np.divmod(np.flatnonzero(keep), len(rows))
             picks.append((questions[i], rows[j], scores[i, j]))
         if picks:
             questions, rows, scores = map(np.concatenate, zip(*picks, strict=True))
-            entries = labels.take(rows).append_column("score", pa.array(scores))
+            entries = batch.take(rows).append_column("score", pa.array(scores))
             self._entries.append(entries.append_column("question", pa.array(questions)))
         if sum(entries.num_rows for entries in self._entries) > 2 * self._depths.sum():
             self._entries = [self.result()]
 
     def result(self) -> pa.Table | None:
-        """The labels, ``score`` and ``question`` of all rows kept, or None if none was offered."""
+        """All rows kept, with their ``score`` and ``question``; None if none was offered."""
         if not self._entries:
             return None
         pool = pa.concat_tables(self._entries)
-        order = [("question", "ascending"), ("score", "descending")]
-        pool = pool.sort_by(order + _ascending(pool.column_names[:-2]))
+        pool = pool.sort_by([("question", "ascending"), ("score", "descending"), *self._tie_order])
 
-        ids = pool.column(0).combine_chunks().dictionary_encode()
+        ids = pool[self._id].combine_chunks().dictionary_encode()
         pairs = pool["question"].to_numpy() * len(ids.dictionary) + ids.indices.to_numpy()
         firsts = np.sort(np.unique(pairs, return_index=True)[1])
         questions, scores = pool["question"].to_numpy()[firsts], pool["score"].to_numpy()[firsts]
@@ -71,18 +72,15 @@ class Shortlists:
         self._floors[questions[is_last]] = scores[is_last]
         return pool.take(firsts[places <= self._depths[questions]])
 
-
-def _ascending(columns: list[str]) -> list[tuple[str, str]]:
-    return [(name, "ascending") for name in columns]
-
-
-def _best(scores: np.ndarray, count: int, labels: pa.Table, rows: np.ndarray) -> np.ndarray:
-    """For each question, a mask of its `count` best scores and of at most as many more that tie."""
-    cuts = np.partition(scores, -count, axis=1)[:, -count]
-    mask = scores >= cuts[:, None]
-    swamped = np.flatnonzero(np.count_nonzero(mask, axis=1) > 2 * count)
-    if len(swamped):
-        by_label = pc.sort_indices(labels.take(rows), _ascending(labels.column_names)).to_numpy()
-        for i in swamped:
-            mask[i, by_label[scores[i, by_label] == cuts[i]][count:]] = False
-    return mask
+    def _best(
+        self, scores: np.ndarray, count: int, batch: pa.Table, rows: np.ndarray
+    ) -> np.ndarray:
+        """Per question, a mask of its `count` best scores and of at most as many more that tie."""
+        cuts = np.partition(scores, -count, axis=1)[:, -count]
+        mask = scores >= cuts[:, None]
+        swamped = np.flatnonzero(np.count_nonzero(mask, axis=1) > 2 * count)
+        if len(swamped):
+            by_label = pc.sort_indices(batch.take(rows), self._tie_order).to_numpy()
+            for i in swamped:
+                mask[i, by_label[scores[i, by_label] == cuts[i]][count:]] = False
+        return mask

@@ -12,6 +12,7 @@ from townvoice.models.generators import Generator, Prompt, extractive_generator
 from townvoice.operators.context import CORPUS_NAME, SYSTEM_MESSAGE, build_context, build_prompts
 from townvoice.operators.conversations import consumer_requests, owner_requests
 from townvoice.operators.corpora import Corpora
+from townvoice.operators.documents import distinct_reviews, review_documents
 from townvoice.operators.generation import generate_answers
 from townvoice.operators.search import as_hit_columns, semantic_search
 from townvoice.schemas import REVIEW
@@ -115,12 +116,13 @@ def owner_answers(
 
 
 def summarize_businesses(
-    businesses: DataFrame, evidence: DataFrame, review_documents: DataFrame, answerer: Answerer
+    businesses: DataFrame, evidence: DataFrame, reviews: DataFrame, answerer: Answerer
 ) -> DataFrame:
     """Have every business summarized from the reviews that `summary_evidence` chose for it."""
     questions = businesses.select(
         F.col("business_id").alias("query_id"), "business_id", F.col("name").alias("business_name")
     ).withColumn("question", render(SUMMARY_QUESTION))
-    chosen = evidence.select(F.col("business_id").alias("query_id"), "rank", "review_id")
-    cited = review_documents.dropDuplicates(["review_id"]).join(chosen, "review_id")
+    places = evidence.select(F.col("business_id").alias("query_id"), "rank", "review_id")
+    chosen = distinct_reviews(reviews).join(materialize(places), "review_id")
+    cited = review_documents(chosen, businesses, keep=["query_id", "rank"])
     return answerer.answer(answerer.contexts(questions, as_hit_columns(cited, "query_id", "rank")))

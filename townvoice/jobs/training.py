@@ -22,6 +22,7 @@ from townvoice.models.ridge import LinearMap
 from townvoice.models.sentiment import fit_sentiment_model, predict_sentiment
 from townvoice.models.stars import fit_star_model, predict_stars
 from townvoice.operators.distribution import spread
+from townvoice.operators.documents import distinct_reviews
 from townvoice.operators.embedding import embedding_of
 from townvoice.schemas import DOUBLE
 from townvoice.sources.tables import Table
@@ -42,10 +43,6 @@ def _split(rows: DataFrame, usable: Column, before: date) -> tuple[DataFrame, Da
     return rows.where(trains), rows.where(~trains)
 
 
-def _once(reviews: DataFrame) -> DataFrame:
-    return spread(reviews, by="review_id").dropDuplicates(["review_id"])
-
-
 def _evaluate(predictions: DataFrame, model_dir: str, **measures: Column) -> Evaluation:
     table = Table(predictions.sparkSession, f"{model_dir}/held_out")
     table.replace(predictions)
@@ -71,10 +68,10 @@ def _through_storage(model: LinearMap, like: DataFrame, model_dir: str) -> Linea
 def train_sentiment_model(reviews: DataFrame, model_dir: str, before: date) -> Evaluation:
     """Learn sentiment from the text of rated reviews. Quality is the recall of each sentiment."""
     label = F.when(F.isnotnull("stars"), sentiment()).alias("label")
-    texts = _once(reviews).select("review_id", label, "date", "text")
+    texts = distinct_reviews(reviews).select("review_id", label, "date", "text")
     training, held_out = _split(texts, F.isnotnull("label"), before)
-    fit_sentiment_model(training).save(f"{model_dir}/model")
-    predictions = predict_sentiment(held_out, NaiveBayesModel.load(f"{model_dir}/model"))
+    fit_sentiment_model(spread(training)).save(f"{model_dir}/model")
+    predictions = predict_sentiment(spread(held_out), NaiveBayesModel.load(f"{model_dir}/model"))
     is_right = (F.col("predicted") == F.col("label")).cast("double")
     recalls = {f"{s}_recall": F.avg(F.when(F.col("label") == s, is_right)) for s in SENTIMENTS}
     return _evaluate(predictions.select("review_id", "label", "predicted"), model_dir, **recalls)
@@ -84,7 +81,7 @@ def train_star_model(
     reviews: DataFrame, vectors: DataFrame, model_dir: str, before: date
 ) -> Evaluation:
     """Learn stars from review vectors."""
-    encoded = _once(reviews).join(vectors.select("review_id", "embedding"), "review_id")
+    encoded = distinct_reviews(reviews).join(vectors.select("review_id", "embedding"), "review_id")
     training, held_out = _split(encoded, F.isnotnull("stars"), before)
     model = _through_storage(fit_star_model(training), reviews, model_dir)
     predictions = predict_stars(held_out, model).select("review_id", "stars", "predicted_stars")
@@ -110,7 +107,7 @@ def train_text_encoder(
 ) -> Evaluation:
     """Learn to encode text like the ``stored`` vectors. Quality is the mean product with those."""
     stored = vectors.select("review_id", F.col("embedding").alias("stored"))
-    texts = _once(reviews).join(stored, "review_id", "left")
+    texts = distinct_reviews(reviews).join(stored, "review_id", "left")
     has_vector = F.isnotnull("stored")
     training, held_out = _split(texts, has_vector, before)
     text_map = fit_text_map(training.withColumnRenamed("stored", "embedding"))

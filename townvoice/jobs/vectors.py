@@ -147,5 +147,5 @@ def import_vectors(corpus: Corpus, store: Table) -> None:
 
     A vector without a document is kept too, so the store ranks exactly as the original index does.
     """
-    documents = vector_metadata(corpus.documents).dropDuplicates(["document_id"])
+    documents = vector_metadata(corpus.documents()).dropDuplicates(["document_id"])
     store.replace(documents.join(corpus.vectors, "document_id", "right"))

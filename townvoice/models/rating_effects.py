@@ -31,8 +31,8 @@ def rated_visits(reviews: DataFrame) -> DataFrame:
 def _joiner(pairs: DataFrame, side: str, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A join of one side's effects to the ratings, which stay cached where those effects go."""
     (other,) = set(_SIDES) - {side}
-    salting = Salting.measure(pairs, [side])
-    with cached(salting.place(pairs, other, tasks)) as placed:
+    salting = Salting.measure(pairs, [side], other)
+    with cached(salting.place(pairs, tasks)) as placed:
         yield lambda effects: salting.join(placed, effects.hint("shuffle_hash"))
 
 

@@ -9,11 +9,10 @@ CHUNK_SIZE = 1000
 CHUNK_OVERLAP = 200
 
 
-def chunk_count(text: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
-    """How many windows a text needs until one reaches its end; none if it is null or empty."""
+def chunk_count(length: Column, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> Column:
+    """How many windows a text of this length needs until one reaches its end; none if empty."""
     if not 0 <= overlap < size:
         raise ValueError(f"overlap must be at least 0 and below the size {size}, not {overlap}")
-    length = F.length(text)
     further = F.greatest(F.ceil((length - size) / (size - overlap)), F.lit(0))
     return F.when(length > 0, further + 1).otherwise(0).cast("int")
 
@@ -28,7 +27,7 @@ def chunk_documents(
 
     Windows are `size` code points long, and each repeats the last `overlap` of the one before.
     """
-    windows = F.array_repeat(F.lit(True), chunk_count(text, size, overlap))
+    windows = F.array_repeat(F.lit(True), chunk_count(F.length(text), size, overlap))
     numbered = documents.select("*", F.posexplode(windows).alias("chunk_number", "_window"))
     start = F.col("chunk_number") * (size - overlap) + 1
     return numbered.withColumn("chunk_text", F.substring(text, start, size)).drop(text, "_window")

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townvoice.functions.matrices import dense_ranks
+from townvoice.operators.distribution import task_slots
 from townvoice.sources.workspace import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 
 def _least_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,8 +56,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         oversized = F.when(F.col("count") > edges_per_task, F.col("region"))
         total, large = sizes.agg(F.sum("count"), F.collect_list(oversized)).first()
         place = F.when(region.isin(large), F.xxhash64("source", "target")).otherwise(region)
+        tasks = max(task_slots(edges.sparkSession), math.ceil((total or 0) / edges_per_task))
         merges = (
-            edges.repartition(math.ceil((total or 1) / edges_per_task), place)
+            edges.repartition(tasks, place)
             .select("source", "target")
             .mapInArrow(_least_reachable, "node string, least string")
             .groupBy(F.col("node").alias("old"))

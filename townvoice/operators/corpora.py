@@ -1,12 +1,13 @@
 """What searches run against: documents together with their vectors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townvoice.models.encoders import Encoder
+from townvoice.operators.distribution import spread
 from townvoice.operators.embedding import embed_questions, embedding_of
 from townvoice.operators.filters import FILTERS, offered_value
 from townvoice.sources.workspace import materialize
@@ -14,19 +15,30 @@ from townvoice.sources.workspace import materialize
 # 32-bit unit vectors resolve scores no finer, so closer scores of encoded texts count as ties.
 ENCODED_SCORE_DECIMALS = 6
 
+Describe = Callable[[DataFrame], DataFrame]
+
+
+def _as_they_are(documents: DataFrame) -> DataFrame:
+    return documents
+
 
 @dataclass(frozen=True)
 class Corpus:
-    """The gold `documents` of one `kind`, business or review, and their `vectors`.
+    """The documents of one `kind`, business or review, and their `vectors`.
+
+    `rows` are gold documents, or rows that `describe` turns into them; a search then describes only
+    the rows it has found. Rows have a ``document_id``, and reviews also ``business_id``, ``stars``
+    and ``sentiment``.
 
     Vectors have a ``document_id`` and an ``embedding``. If they come from a separate index, either
     side may have ids that the other lacks. If every document carries its own vector, `embedded`
-    holds those rows, and searches need no join between the two.
+    holds both, and searches need no join between them.
     """
 
     kind: str
-    documents: DataFrame
+    rows: DataFrame
     vectors: DataFrame
+    describe: Describe = _as_they_are
     embedded: DataFrame | None = None
 
     @classmethod
@@ -36,26 +48,35 @@ class Corpus:
             store = store.withColumn("review_date", F.col("review_date").cast("date"))
         embedded = store.where(F.isnotnull("document_type"))
         vectors = store.select("document_id", "embedding")
-        return cls(kind, embedded.drop("embedding"), vectors, embedded)
+        return cls(kind, embedded.drop("embedding"), vectors, embedded=embedded)
 
     @classmethod
-    def from_text(cls, kind: str, documents: DataFrame, encoder: Encoder) -> "Corpus":
+    def from_text(
+        cls, kind: str, rows: DataFrame, encoder: Encoder, describe: Describe = _as_they_are
+    ) -> "Corpus":
         """A corpus that is encoded while it is searched, for documents without a store."""
         embedding = embedding_of("document_text", encoder, packed=True)
-        return cls.from_store(kind, documents.select("*", embedding))
+        embedded = describe(spread(rows)).select("*", embedding)
+        return cls(kind, rows, embedded.select("document_id", "embedding"), describe, embedded)
+
+    def documents(self, among: DataFrame | None = None) -> DataFrame:
+        """All gold documents, or those whose ``document_id`` is `among` some rows."""
+        chosen = self.rows if among is None else self.rows.join(among, "document_id", "left_semi")
+        return self.describe(chosen)
 
-    def having_vectors(self, documents: DataFrame) -> DataFrame:
-        """Those of some of this corpus's documents that have a vector."""
+    def having_vectors(self, rows: DataFrame) -> DataFrame:
+        """Those of some of this corpus's rows that have a vector."""
         if self.embedded is not None:
-            return documents
-        return documents.join(self.vectors.select("document_id"), "document_id", "left_semi")
+            return rows
+        return rows.join(self.vectors.select("document_id"), "document_id", "left_semi")
 
     def filterable_vectors(self) -> DataFrame:
         """The vectors that have a document, each with the values that requests filter on."""
-        offered = [offered_value(name, self.documents) for name in FILTERS[self.kind]]
+        documents = self.documents() if self.embedded is None else self.embedded
+        offered = [offered_value(name, documents) for name in FILTERS[self.kind]]
         if self.embedded is not None:
-            return self.embedded.select("document_id", *offered, "embedding")
-        described = self.documents.select("document_id", *offered).dropDuplicates(["document_id"])
+            return documents.select("document_id", *offered, "embedding")
+        described = documents.select("document_id", *offered).dropDuplicates(["document_id"])
         return described.join(self.vectors, "document_id")
 
 

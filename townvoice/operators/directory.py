@@ -111,7 +111,8 @@ def _selection() -> Column:
 def _selected_businesses(prompts: DataFrame, businesses: DataFrame) -> DataFrame:
     selections = prompts.select(_selection()).distinct()
     by_id = selections.select("selection", F.col("selection.id").alias("business_id")).dropna()
-    by_name = selections.join(businesses, F.col("selection.name") == F.col("name"))
+    names = selections.select("selection", "selection.name")
+    by_name = lookup_join(businesses, names, ["name"], "business_id", "inner")
     return by_id.union(by_name.select("selection", "business_id"))
 
 

@@ -62,15 +62,10 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if allowed else rows
 
 
-def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
-    """Deal a table too small for one file split per core to all cores, ahead of heavy row work.
-
-    With `by`, rows that are equal in that column stay together.
-    """
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table too small for one file split per core to all cores, ahead of heavy row work."""
     cores = task_slots(rows.sparkSession)
-    if _input_splits(rows, _SMALLEST_SPLIT_BYTES) >= cores:
-        return rows
-    return rows.repartition(cores, by) if by else rows.repartition(cores)
+    return rows if _input_splits(rows, _SMALLEST_SPLIT_BYTES) >= cores else rows.repartition(cores)
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:
@@ -82,37 +77,59 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Salting:
-    """Splits the rows of a join's most frequent keys among several tasks; other keys stay whole."""
+    """Splits the rows of a join's most frequent keys among several tasks; other keys stay whole.
+
+    A row's salt follows from its value in the column `by`, and not from chance, so a task that is
+    run again sends each row to the same place. If copies of one row are too many for a task, the
+    number of their input partition tells them apart.
+    """
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    salts: int
+    by: str
+    hot_hashes: tuple[int, ...] = ()
+    salts: int = 1
+    has_many_copies: bool = False
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+    def measure(cls, rows: DataFrame, keys: Sequence[str], by: str) -> "Salting":
         """Find the keys, null included, with more than half of one task's fair share of rows."""
         shares = 2 * task_slots(rows.sparkSession)
-        counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-        largest = dict(counts.orderBy(F.desc("count"), "hash").take(shares + 1))
-        total = largest.pop(None, 0)
-        hot = {key_hash: count for key_hash, count in largest.items() if count * shares > total}
-        salts = math.ceil(2 * shares * max(hot.values()) / total) if hot else 1
-        return cls(tuple(keys), tuple(hot), salts)
+        # Distinct rows fill these buckets evenly, so only copies can make one of them hot.
+        bucket = F.pmod(F.xxhash64(*keys, by), F.lit(16 * shares)).alias("bucket")
+        largest = (
+            rows.select(F.xxhash64(*keys).alias("key"), bucket)
+            .groupingSets([["key"], ["bucket"], []], "key", "bucket")
+            .agg(F.count("*").alias("size"))
+            .orderBy(F.desc("size"))
+            .take(2 * shares + 1)
+        )
+        hot = [group for group in largest if group.size * shares > largest[0].size]
+        hot_keys = [group for group in hot if group.key is not None]
+        if not hot_keys:
+            return cls(tuple(keys), by)
+        return cls(
+            tuple(keys),
+            by,
+            hot_hashes=tuple(group.key for group in hot_keys),
+            salts=math.ceil(2 * shares * hot_keys[0].size / largest[0].size),
+            has_many_copies=any(group.bucket is not None for group in hot),
+        )
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered and replicated rows meet."""
         return [*self.keys, _SALT] if self.hot_hashes else list(self.keys)
 
-    def scatter(self, rows: DataFrame, by: str) -> DataFrame:
-        """Give each row of a hot key one of the salts, chosen by its value in the column `by`."""
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row of a hot key one of the salts."""
         if not self.hot_hashes:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(by), self._salt_count()))
+        origin = [F.spark_partition_id()] if self.has_many_copies else []
+        return rows.withColumn(_SALT, F.pmod(F.hash(self.by, *origin), self._salt_count()))
 
-    def place(self, rows: DataFrame, by: str, tasks: int) -> DataFrame:
+    def place(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Scatter rows and shuffle them ahead of time, to be cached and joined more than once."""
-        return self.scatter(rows, by).repartition(tasks, *self.join_keys)
+        return self.scatter(rows).repartition(tasks, *self.join_keys)
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join scattered rows to a table whose hot keys are repeated once for every salt."""
@@ -131,11 +148,9 @@ def lookup_join(
     """Join many rows to a table with one row per key, however many of them share a key.
 
     A lookup table within Spark's broadcast threshold is broadcast. A larger one is shuffled, and
-    the rows of hot keys are then split by their `scatter_by` column. The salt comes from the data,
-    not from chance, so a task that is run again sends each row to the same place. Copies of one row
-    so share their salt; a partition that they swell is split by adaptive execution.
+    the rows of hot keys are then split by their `scatter_by` column.
     """
     if _estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salting = Salting.measure(rows, keys)
-    return salting.join(salting.scatter(rows, scatter_by), lookup, how)
+    salting = Salting.measure(rows, keys, scatter_by)
+    return salting.join(salting.scatter(rows), lookup, how)

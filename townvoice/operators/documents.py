@@ -102,8 +102,14 @@ def label_sentiment(reviews: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
-    """Each review once, with its id and `columns`: rows that share an id are copies."""
-    return reviews.select("review_id", *columns).distinct()
+    """Each review once, since rows that share an id are copies.
+
+    With `columns`, only those and the id are kept, and Spark can hash the rows instead of sorting
+    them. Without, the rows stay partitioned by id, which a join on the id then reuses.
+    """
+    if columns:
+        return reviews.select("review_id", *columns).distinct()
+    return reviews.dropDuplicates(["review_id"])
 
 
 def listing_headers(businesses: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from townvoice.functions.ratings import POSITIVE, sentiment
 from townvoice.operators.cell_index import CellIndex, Effort, search_cells
 from townvoice.operators.corpora import Corpora, Corpus
 from townvoice.operators.distribution import lookup_join
+from townvoice.operators.documents import distinct_reviews
 from townvoice.operators.filters import FILTERS, prepare_requests, searches
 from townvoice.operators.ranking import list_in_order, top_n
 from townvoice.operators.scans import scan
@@ -165,9 +166,7 @@ def recommend_businesses(
     listed = businesses.where(is_open()).select("business_id", F.lower("city").alias("city"))
     praise = reviews.where(sentiment() == POSITIVE).select("review_id", "business_id")
     placed = lookup_join(praise, listed, ["business_id"], "review_id", "inner")
-    candidates = placed.dropDuplicates(["review_id"]).join(
-        review_vectors.select("review_id", "embedding"), "review_id"
-    )
+    candidates = distinct_reviews(placed).join(review_vectors.drop("business_id"), "review_id")
     questions = prepare_requests(requests).select("query_id", "embedding", "city")
     in_city = InnerProduct(conditions=Conditions(equal=("city",)))
     nearest = knn_join(questions, candidates, evidence, scorer=in_city, carry=["business_id"])

@@ -21,7 +21,7 @@ from townvoice.sources.workspace import cached, materialize
 
 
 def _owned_reviews(reviews: DataFrame) -> DataFrame:
-    owned = reviews.where(F.col("business_id").isNotNull()).dropDuplicates(["review_id"])
+    owned = distinct_reviews(reviews.dropna(subset="business_id"))
     return owned.select("review_id", "business_id", "stars", sentiment().alias("sentiment"))
 
 
@@ -100,11 +100,11 @@ def _times_total(vectors: pa.Array, totals: pa.Array) -> pa.Array:
 def representative_reviews(reviews: DataFrame, vectors: DataFrame, n: int = 3) -> DataFrame:
     """Per business and sentiment, the `n` reviews that are closest to the mean of them all."""
     group = ["business_id", "sentiment"]
-    salting = Salting.measure(reviews.withColumn("sentiment", sentiment()), group)
+    salting = Salting.measure(_owned_reviews(reviews), group, "review_id")
     packed = vectors.select("review_id", pack("embedding").alias("embedding"))
     members = _owned_reviews(reviews).drop("stars").join(packed, "review_id")
     # Sums and comparisons both read this one shuffle, in which only hot groups are split.
-    with cached(salting.place(members, "review_id", task_count(vectors))) as placed:
+    with cached(salting.place(members, task_count(vectors))) as placed:
         compared = salting.join(placed, sum_vectors(placed, group)).select(
             *group,
             "review_id",
@@ -124,12 +124,11 @@ def complaint_terms(
     """
     categories = businesses.select("business_id", primary_category())
     categories = categories.where(F.col("primary_category") != "")
-    opinions = spread(reviews.where(sentiment() != NEUTRAL), by="review_id")
-    texts = distinct_reviews(opinions, "business_id", "stars", "text")
+    texts = distinct_reviews(reviews.where(sentiment() != NEUTRAL), "business_id", "stars", "text")
     filed = lookup_join(texts, categories, ["business_id"], "review_id", "inner")
     sided = filed.withColumn("complains", sentiment() == NEGATIVE)
     counts = (
-        count_words(sided, ["primary_category", "complains"])
+        count_words(spread(sided), ["primary_category", "complains"])
         .where(F.col("word") != ALL_WORDS)
         .groupBy("primary_category", "word")
         .agg(

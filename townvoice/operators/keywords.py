@@ -12,6 +12,7 @@ from townvoice.functions.matrices import postings, round_half_up
 from townvoice.functions.shortlists import EXCLUDED, ScoreBlock
 from townvoice.functions.text import words
 from townvoice.operators.distribution import broadcast_if_few, spread
+from townvoice.operators.documents import distinct_reviews
 from townvoice.operators.ranking import top_n
 from townvoice.operators.similarity import knn_join, whole_batch
 from townvoice.operators.word_counts import ALL_WORDS, count_words
@@ -33,7 +34,7 @@ def weigh_terms(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     own_and_all = F.array_union(words("question"), F.lit([ALL_WORDS]))
     asked = requests.select("query_id", F.explode(own_and_all).alias("word"))
-    counts = count_words(spread(reviews.select("review_id", "text"), by="review_id").distinct())
+    counts = count_words(spread(distinct_reviews(reviews, "text")))
     is_total = F.col("word") == ALL_WORDS
     counted = (
         asked.join(counts, "word")

@@ -115,9 +115,9 @@ def backfill_business(batch: SearchBatch, reviews: Corpus) -> DataFrame:
     That many always suffice, since each one that turns out to be a real hit fills a place itself.
     """
     batch = replace(batch, requests=batch.requests.where(searches(REVIEW)))
-    theirs = reviews.documents.join(batch.small(batch.requests), "business_id", "left_semi")
+    theirs = reviews.rows.join(batch.small(batch.requests), "business_id", "left_semi")
     described = theirs.select("document_id", "business_id", rating_of(theirs), "sentiment")
-    indexed = reviews.having_vectors(described.distinct())
+    indexed = reviews.having_vectors(described.dropDuplicates(["document_id"]))
     # Filters can't tell alike reviews apart, so a business shrinks before it meets its requests.
     alike = ["business_id", "rating", "sentiment"]
     leading = top_n(indexed, alike, ["document_id"], batch.max_top_k)
@@ -142,9 +142,7 @@ def as_hit_columns(documents: DataFrame, *leading: str) -> DataFrame:
 
 def attach_metadata(candidates: DataFrame, corpus: Corpus) -> DataFrame:
     """Add each candidate's `DOCUMENT_COLUMNS`, dropping candidates that have no document here."""
-    # Unlike an inner join, a semi-join is pushed below whatever joins the documents are made of.
-    wanted = as_hit_columns(corpus.documents).join(candidates, "document_id", "left_semi")
-    return wanted.join(candidates, "document_id")
+    return as_hit_columns(corpus.documents(among=candidates)).join(candidates, "document_id")
 
 
 def filter_candidates(batch: SearchBatch, candidates: DataFrame, corpus: Corpus) -> DataFrame:

@@ -13,14 +13,13 @@ from townvoice.functions.text import excerpt
 from townvoice.models.encoders import Encoder
 from townvoice.operators.chunking import chunk_documents
 from townvoice.operators.corpora import ENCODED_SCORE_DECIMALS, Corpora, Corpus
-from townvoice.operators.distribution import broadcast_if_few
+from townvoice.operators.distribution import spread
 from townvoice.operators.documents import rating_of
 from townvoice.operators.embedding import embedding_of
 from townvoice.operators.ranking import list_in_order
 from townvoice.operators.search import Overfetch, semantic_search
 from townvoice.operators.similarity import SCORE, InnerProduct, fields_of, knn_join
 from townvoice.schemas import DOUBLE
-from townvoice.sources.workspace import materialize
 
 
 def list_hits(hits: DataFrame) -> DataFrame:
@@ -51,23 +50,20 @@ def summarize_hits(requests: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def _unrated_as_zero(corpus: Corpus | None) -> Corpus | None:
+    def describe(rows: DataFrame) -> DataFrame:
+        documents = corpus.describe(rows)
+        return documents.withColumn("rating", F.zeroifnull(rating_of(documents)))
+
+    return corpus and replace(corpus, describe=describe)
+
+
 def compact_search(requests: DataFrame, corpora: Corpora) -> DataFrame:
     """A light search for exploring: three hits by default, and only city and rating filters.
 
     Both corpora are over-fetched five times, and a missing rating counts as 0.
     """
-
-    def unrated_as_zero(corpus: Corpus | None) -> Corpus | None:
-        if corpus is None:
-            return None
-        rating = F.coalesce(rating_of(corpus.documents), F.lit(0.0))
-        return replace(corpus, documents=corpus.documents.withColumn("rating", rating))
-
-    rated = replace(
-        corpora,
-        businesses=unrated_as_zero(corpora.businesses),
-        reviews=unrated_as_zero(corpora.reviews),
-    )
+    rated = Corpora(*map(_unrated_as_zero, (corpora.businesses, corpora.reviews)), corpora.encoder)
     unscoped = requests.drop("sentiment", "business_id")
     return semantic_search(unscoped, rated, top_k=3, overfetch=Overfetch(5, 5)).select(
         "query_id",
@@ -89,20 +85,18 @@ def chunk_search(
 
     A match deep inside a long review would drown in the vector of the whole text.
     """
-    texts = documents.select("document_id", "document_text")
     questions = requests.select("query_id", embedding_of("question", encoder))
-    passages = chunk_documents(texts).select(
-        "document_id", "chunk_number", embedding_of("chunk_text", encoder, packed=True)
-    )
-    scorer = InnerProduct(ENCODED_SCORE_DECIMALS)
-    best = knn_join(questions, passages, n, scorer=scorer, part="chunk_number")
-    best = broadcast_if_few(materialize(best), n * requests.count())
-    winners = texts.join(best, "document_id", "left_semi").distinct()
-    return (
-        chunk_documents(winners)
-        .join(best, ["document_id", "chunk_number"])
-        .select("query_id", "rank", "document_id", "chunk_number", "score", "chunk_text")
+    embedding = embedding_of("chunk_text", encoder, packed=True)
+    passages = chunk_documents(spread(documents.select("document_id", "document_text")))
+    best = knn_join(
+        questions,
+        passages.select("*", embedding),
+        n,
+        scorer=InnerProduct(ENCODED_SCORE_DECIMALS),
+        part="chunk_number",
+        carry=["chunk_text"],
     )
+    return best.select("query_id", "rank", "document_id", "chunk_number", "score", "chunk_text")
 
 
 def diverse_evidence(
@@ -138,6 +132,5 @@ def diverse_evidence(
         numbers = pa.array(range(1, len(chosen) + 1), pa.int32())
         return result.add_column(1, "pick", numbers).append_column("gain", pa.array(chosen_gains))
 
-    nearest = knn_join(questions, vectors, candidates)
-    shortlists = vectors.join(broadcast_if_few(nearest, candidates * questions.count()), id_column)
+    shortlists = knn_join(questions, vectors, candidates, carry=["embedding"])
     return shortlists.groupBy("query_id").applyInArrow(choose, schema)

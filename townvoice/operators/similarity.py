@@ -125,21 +125,22 @@ def knn_join(
     """
     score_blocks = scorer or InnerProduct()
     id_column = vectors.columns[0]
-    labels = [id_column, *([part] if part else []), *carry]
+    labels = [id_column, part] if part else [id_column]
+    kept = [*labels, *carry]
     depth = F.least("depth", F.lit(n)) if "depth" in questions.columns else F.lit(n)
     questions = questions.withColumn("depth", depth.cast(LONG))
 
     def keep_best(asked: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        shortlists = Shortlists(asked["depth"].to_numpy())
+        shortlists = Shortlists(asked["depth"].to_numpy(), labels)
         for batch in batches:
-            shortlists.offer(pa.table(batch.select(labels)), score_blocks(asked, batch))
+            shortlists.offer(pa.table(batch.select(kept)), score_blocks(asked, batch))
         best = shortlists.result()
         if best is not None:
             askers = asked.select(["query_id", "depth"]).take(best["question"])
             yield pa.table([*askers.columns, *best.columns[:-1]], names=schema.names)
 
     schema = StructType(
-        [*fields_of(questions, "query_id", "depth"), *fields_of(vectors, *labels), SCORE]
+        [*fields_of(questions, "query_id", "depth"), *fields_of(vectors, *kept), SCORE]
     )
     if within:
         winners = scan_in_tiles(questions, vectors, keep_best, schema, within)
@@ -149,8 +150,7 @@ def knn_join(
         winners = top_n(winners, ["query_id", id_column], [F.desc("score"), part], 1)
 
     ranked = top_n(winners, ["query_id"], [F.desc("score"), id_column], n, ties_share_rank=True)
-    kept = ranked.where(F.col("rank") <= F.col("depth"))
-    return kept.select("query_id", "rank", *labels, "score").distinct()
+    return ranked.where("rank <= depth").select("query_id", "rank", *kept, "score").distinct()
 
 
 def neighbor_join(

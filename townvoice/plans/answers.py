@@ -96,7 +96,7 @@ def business_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     evidence = summary_evidence(data["standing_questions"], data["review_vectors"], data["reviews"])
     summaries = answers.summarize_businesses(
-        data["businesses"], evidence, data.documents(REVIEW), _answerer(data)
+        data["businesses"], evidence, data["reviews"], _answerer(data)
     )
     summary = F.col("answer").alias("summary")
     return summaries.select("business_id", "business_name", "source_ids", summary)

@@ -1,5 +1,7 @@
 """From deliveries and raw tables to gold documents and passages, and reports on them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from townvoice.jobs.gold import build_gold_layer, write_chunks, write_documents
@@ -10,6 +12,8 @@ from townvoice.schemas import BUSINESS, CORPORA, REVIEW
 from townvoice.sources.dumps import line_outcomes, parse_dump
 from townvoice.sources.stores import gold_table
 
+PREVIEW_LENGTH = 5
+
 
 def _ingested(data: Inputs, entity: str) -> DataFrame:
     table = data.output(RAW_TABLE[entity])
@@ -71,12 +75,14 @@ def business_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five documents of each corpus, for a look at them."""
 
-    def preview(gold: DataFrame) -> DataFrame:
+    def preview(corpus: str) -> DataFrame:
+        first_rows = data.source_rows(corpus).orderBy("document_id").limit(PREVIEW_LENGTH)
+        gold = data.describe(corpus, first_rows)
         shown = ["business_name", "city", "state", documents.rating_of(gold), "document_text"]
-        return documents.preview_documents(gold, shown)
+        return documents.preview_documents(gold, shown, PREVIEW_LENGTH)
 
     data = Inputs(spark, data_dir)
-    return preview(data.documents(BUSINESS)).union(preview(data.documents(REVIEW)))
+    return preview(BUSINESS).union(preview(REVIEW))
 
 
 def business_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +97,17 @@ def review_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_chunks(data.documents(REVIEW), REVIEW, data.work_dir).read()
 
 
+def _report_on_lengths(data: Inputs, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    of_businesses = audit.document_lengths(data.documents(BUSINESS))
+    of_reviews = audit.review_document_lengths(data["reviews"], data["businesses"])
+    return audit.per_corpus({BUSINESS: report(of_businesses), REVIEW: report(of_reviews)})
+
+
 def chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many passages each corpus gives, to size the encoding work."""
-    data = Inputs(spark, data_dir)
-    return audit.per_corpus({c: audit.chunk_stats(data.documents(c)) for c in CORPORA})
+    return _report_on_lengths(Inputs(spark, data_dir), audit.chunk_stats)
 
 
 def document_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long documents are per corpus and category, to choose a chunk size."""
-    data = Inputs(spark, data_dir)
-    return audit.per_corpus({c: audit.length_quantiles(data.documents(c)) for c in CORPORA})
+    return _report_on_lengths(Inputs(spark, data_dir), audit.length_quantiles)

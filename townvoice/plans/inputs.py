@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from townvoice.functions.listings import document_id
+from townvoice.functions.ratings import sentiment
 from townvoice.models.encoders import Encoder
 from townvoice.operators.corpora import Corpora, Corpus
-from townvoice.operators.distribution import spread
 from townvoice.operators.documents import business_documents, review_documents
 from townvoice.schemas import BUSINESS, CORPORA, REVIEW, TABLES
 from townvoice.sources.raw import read_layer, read_table, table_path
@@ -55,13 +55,21 @@ class Inputs:
         """A table in this run's folder."""
         return Table(self.spark, f"{self.work_dir}/{name}", key)
 
-    def documents(self, corpus: str, on_all_cores: bool = False) -> DataFrame:
-        """A corpus's gold documents, computed from the raw tables."""
-        rows = spread(self[RAW_TABLE[corpus]]) if on_all_cores else self[RAW_TABLE[corpus]]
+    def source_rows(self, corpus: str) -> DataFrame:
+        """A corpus's raw rows with what a `Corpus` needs to choose among them."""
+        rows = self[RAW_TABLE[corpus]].select("*", document_id(corpus))
+        return rows.withColumn("sentiment", sentiment()) if corpus == REVIEW else rows
+
+    def describe(self, corpus: str, rows: DataFrame) -> DataFrame:
+        """The gold documents of some of a corpus's raw rows."""
         if corpus == BUSINESS:
             return business_documents(rows, LOAD_TIME)
         return review_documents(rows, self["businesses"], LOAD_TIME)
 
+    def documents(self, corpus: str) -> DataFrame:
+        """A corpus's gold documents, computed from the raw tables."""
+        return self.describe(corpus, self[RAW_TABLE[corpus]])
+
     def stored_documents(self, corpus: str) -> Table:
         """A corpus's gold table, written to this run's folder."""
         table = gold_table(self.spark, self.work_dir, corpus)
@@ -74,7 +82,8 @@ class Inputs:
 
     def indexed_corpus(self, corpus: str) -> Corpus:
         """A corpus with its delivered vectors."""
-        return Corpus(corpus, self.documents(corpus), self.vectors(corpus))
+        describe = partial(self.describe, corpus)
+        return Corpus(corpus, self.source_rows(corpus), self.vectors(corpus), describe)
 
     def indexed_corpora(self) -> Corpora:
         """Both corpora with their delivered vectors, for requests that bring an embedding."""
@@ -83,8 +92,8 @@ class Inputs:
     def encoded_corpora(self, encoder: Encoder, kinds: Sequence[str] = CORPORA) -> Corpora:
         """Corpora as `encoder` encodes them, for requests that bring only a question."""
         corpora = {
-            kind: Corpus.from_text(kind, self.documents(kind, on_all_cores=True), encoder)
-            for kind in kinds
+            c: Corpus.from_text(c, self.source_rows(c), encoder, partial(self.describe, c))
+            for c in kinds
         }
         return Corpora(corpora.get(BUSINESS), corpora.get(REVIEW), encoder)
 

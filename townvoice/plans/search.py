@@ -105,7 +105,7 @@ def recommended_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reviews with the best passage for each question, and that passage."""
     data = Inputs(spark, data_dir)
-    reviews = data.documents(REVIEW, on_all_cores=True)
+    reviews = data.documents(REVIEW)
     return search_variants.chunk_search(data["search_requests"], reviews, word_encoder())
 
 
