@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Journal, frame, recording_encoder, tuples
-from townvoice.jobs.changes import fan_out_listing_changes, upsert_review_documents
+from townvoice.jobs.changes import apply_changes, fan_out_listing_changes, upsert_review_documents
 from townvoice.jobs.gold import build_gold_layer
 from townvoice.jobs.ingest import validate_raw_tables
 from townvoice.jobs.search import text_search
@@ -21,7 +21,7 @@ from townvoice.jobs.vectors import (
     verify_vector_store,
 )
 from townvoice.models.encoders import word_encoder
-from townvoice.operators.documents import review_documents
+from townvoice.operators.documents import business_documents, review_documents
 from townvoice.operators.embedding import build_vector_table, merge_vector_tables
 from townvoice.plans.inputs import LOAD_TIME
 from townvoice.sources.raw import SchemaError
@@ -74,6 +74,15 @@ def test_a_second_gold_build_replaces_the_first(spark, odd_dir, tmp_path):
     assert report["review"] == {"found": 954, "encoded": 60}
 
 
+def test_empty_folders_give_empty_tables_but_absent_ones_an_error(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    raw, gold_dir = f"{tmp_path}/raw", f"{tmp_path}/gold"
+    report = build_gold_layer(spark, raw, raw, gold_dir)
+    assert tuples(report) == [("business", 0, 0, 0), ("review", 0, 0, 0)]
+    with pytest.raises(FileNotFoundError):
+        build_gold_layer(spark, raw, f"{tmp_path}/mistyped", gold_dir)
+
+
 def test_a_missing_column_stops_the_build_before_it_writes(spark, odd_dir, tmp_path):
     paths = f"{odd_dir}/businesses.parquet", f"{odd_dir}/review_vectors.parquet"
     with pytest.raises(SchemaError, match="column user_id is missing"):
@@ -178,6 +187,15 @@ def test_a_renamed_listing_reaches_its_stored_reviews_once(spark, gold):
     assert fan_out_listing_changes(gold, rename).isEmpty()
 
 
+def test_an_overtaken_listing_change_does_not_reach_the_reviews(spark, gold, businesses, tmp_path):
+    gold_table(spark, str(tmp_path), "business").replace(business_documents(businesses))
+    for number, day, name in [(1, 9, "Grove"), (2, 1, "Outdated")]:
+        feed = [change(number, day, "upsert", business_id="b", name=name)]
+        feeds = frame(spark, "business_changes", feed), frame(spark, "review_changes", [])
+        apply_changes(str(tmp_path), *feeds)
+        assert set(tuples(gold.read(), "business_name")) == {("Grove",)}
+
+
 def test_a_refresh_encodes_only_new_texts_and_ends_like_a_fresh_build(
     spark, gold, store, businesses, journal
 ):

@@ -3,6 +3,8 @@
 import pytest
 
 from townvoice.cli import main
+from townvoice.jobs.vectors import StoreError
+from townvoice.sources.stores import vector_store
 from townvoice.sources.tables import Table
 
 
@@ -24,6 +26,27 @@ def test_the_commands_build_on_each_other(spark, odd_dir, tmp_path, capsys):
     assert "REVIEW 2" in answered
     main(["run-all", *raw, str(tmp_path), *question])
     assert capsys.readouterr().out == answered
+    questions = ["--questions", f"{odd_dir}/search_requests.parquet"]
+    main(["ask", stores, f"{tmp_path}/answers", *questions])
+    assert Table(spark, f"{tmp_path}/answers", ("query_id",)).read().count() == 1 + 70
+
+
+def test_a_delivery_is_built_and_then_kept_current(spark, odd_dir, tmp_path):
+    raw, gold, stores = f"{tmp_path}/raw", f"{tmp_path}/gold", f"{tmp_path}/stores"
+    feeds = [f"{odd_dir}/business_changes.parquet", f"{odd_dir}/review_changes.parquet"]
+    main(["ingest", f"{odd_dir}/dump_lines.parquet", raw])
+    main(["build-gold", f"{raw}/businesses", f"{raw}/reviews", gold])
+    main(["build-stores", gold, stores])
+    main(["update-gold", *feeds, gold])
+    with pytest.raises(StoreError):
+        main(["verify-stores", gold, stores])
+    main(["update-stores", gold, stores])
+    main(["verify-stores", gold, stores])
+
+    arriving = f"{odd_dir}/reviews.parquet"
+    main(["follow", f"{raw}/businesses", arriving, stores, f"{tmp_path}/checkpoint"])
+    stored = {row.review_id for row in vector_store(spark, stores, "review").read().collect()}
+    assert stored >= {"d0", *(f"r{n}" for n in range(900))}
 
 
 def test_plans_run_by_name(spark, odd_dir, capsys):

@@ -1,5 +1,7 @@
 """Nearest-neighbour joins and what is built on them, against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,7 +25,8 @@ ROWS = st.tuples(st.text("ab😀！", max_size=2), st.integers(0, 2), SCORES)
     st.lists(st.integers(0, 4), min_size=3, max_size=3),
 )
 def test_shortlists_keep_the_best_row_of_the_best_ids(batches, depths):
-    shortlists = Shortlists(np.array(depths), ["id", "part"])
+    with patch("townvoice.functions.shortlists.MIN_ENTRIES_TO_SORT", 0):
+        shortlists = Shortlists(np.array(depths), ["id", "part"])
     for batch in batches:
         ids, parts, scores = zip(*batch, strict=True)
         block = ScoreBlock(np.arange(3), np.arange(len(batch)), np.array(scores).T)

@@ -8,21 +8,34 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from townvoice.jobs.answers import Answerer, answer_questions
+from townvoice.jobs.changes import apply_changes
 from townvoice.jobs.end_to_end import raw_to_answers
 from townvoice.jobs.gold import build_gold_layer, report_rows, write_chunks
-from townvoice.jobs.ingest import validate_raw_tables
+from townvoice.jobs.ingest import ingest_dump, validate_raw_tables
 from townvoice.jobs.search import as_requests, text_search
-from townvoice.jobs.vectors import build_vector_stores, open_stores, verify_vector_store
+from townvoice.jobs.vectors import (
+    build_vector_stores,
+    open_stores,
+    refresh_vector_store,
+    verify_vector_store,
+)
 from townvoice.models.encoders import Encoder, word_encoder
 from townvoice.operators.search_variants import list_hits
-from townvoice.schemas import CORPORA, SEARCH_OPTIONS
+from townvoice.schemas import CORPORA, RAW_TABLE, REVIEW, SEARCH_OPTIONS, TABLES
 from townvoice.session import build_session
 from townvoice.settings import configured_generator, configured_sentence_model
 from townvoice.sources.raw import read_layer
 from townvoice.sources.stores import gold_table, vector_store
 from townvoice.sources.tables import Table
+from townvoice.streaming.arrivals import Schedule, read_arrivals
+from townvoice.streaming.documents import stream_review_vectors
 
 _ARGUMENT_HELP = {
+    "dump_lines": "Parquet file or folder of delivered JSON lines",
+    "raw_dir": "folder for the raw tables and the rejected lines",
+    "business_changes": "Parquet file or folder of changes to listings",
+    "review_changes": "Parquet file or folder of changes to reviews",
+    "checkpoint": "shared folder from which the stream resumes",
     "businesses": "Parquet file or folder of raw listings",
     "reviews": "Parquet file or folder of raw reviews",
     "failures": "table for the ids of failing rows",
@@ -41,11 +54,24 @@ def _encoder(spark: SparkSession) -> Encoder:
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
-    questions = read_layer(spark, args.questions) if args.questions else args.question
+    questions = Table(spark, args.questions).read() if args.questions else args.question
     options = {name: getattr(args, name) for name in SEARCH_OPTIONS.names}
     return as_requests(spark, questions, **options)
 
 
+def _input(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    return read_layer(spark, getattr(args, name), TABLES[name])
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Turn a delivery of JSON lines into raw tables."""
+    for entity, name in RAW_TABLE.items():
+        table, rejected = (Table(spark, f"{args.raw_dir}/{n}") for n in (name, f"rejected_{name}"))
+        ingest_dump(_input(spark, args, "dump_lines"), entity, table, rejected)
+        report_rows(table)
+        report_rows(rejected)
+
+
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the raw tables."""
     return validate_raw_tables(spark, args.businesses, args.reviews, Table(spark, args.failures))
@@ -75,6 +101,30 @@ def verify_stores(spark: SparkSession, args: Namespace) -> None:
         verify_vector_store(gold, vector_store(spark, args.store_dir, corpus), _encoder(spark))
 
 
+def update_gold(spark: SparkSession, args: Namespace) -> None:
+    """Merge change feeds into the gold documents."""
+    feeds = _input(spark, args, "business_changes"), _input(spark, args, "review_changes")
+    apply_changes(args.gold_dir, *feeds)
+
+
+def update_stores(spark: SparkSession, args: Namespace) -> None:
+    """Encode only what has changed in the gold documents."""
+    for corpus in CORPORA:
+        gold = gold_table(spark, args.gold_dir, corpus)
+        refresh_vector_store(gold, vector_store(spark, args.store_dir, corpus), _encoder(spark))
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Add arriving reviews to the review store."""
+    stream_review_vectors(
+        read_arrivals(spark, args.reviews, TABLES["reviews"]),
+        _input(spark, args, "businesses"),
+        vector_store(spark, args.store_dir, REVIEW),
+        _encoder(spark),
+        Schedule(args.checkpoint, args.interval),
+    ).awaitTermination()
+
+
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the documents that match questions."""
     hits = text_search(spark, _requests(spark, args), args.store_dir, _encoder(spark))
@@ -123,6 +173,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(path, help=_ARGUMENT_HELP[path])
         return added
 
+    command(ingest, "dump_lines", "raw_dir")
     command(validate, "businesses", "reviews", "failures")
     command(build_gold, "businesses", "reviews", "gold_dir")
     command(build_chunks, "gold_dir", "chunk_dir")
@@ -130,6 +181,11 @@ def _parser() -> ArgumentParser:
         "--max-records", type=int, default=0, help="documents per corpus; 0 means all"
     )
     command(verify_stores, "gold_dir", "store_dir")
+    command(update_gold, "business_changes", "review_changes", "gold_dir")
+    command(update_stores, "gold_dir", "store_dir")
+    command(follow, "businesses", "reviews", "store_dir", "checkpoint").add_argument(
+        "--interval", help='like "1 minute"; without it, stop after the files that are there'
+    )
     for asking in (
         command(search, "store_dir"),
         command(ask, "store_dir", "answers"),

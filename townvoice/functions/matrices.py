@@ -22,6 +22,7 @@ _WORD_BYTES = bytes(
     for char in map(chr, range(256))
 )
 _SCORE_GRID = 2.0**36
+_BLOCK_ROWS = 256
 
 
 def to_matrix(column: ArrowColumn, packed_as: DTypeLike = np.float32) -> np.ndarray:
@@ -50,6 +51,11 @@ def to_packed(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix], pa.binary())
 
 
+def in_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    """The rows a few hundred at a time, so that their products with a large matrix stay small."""
+    return [rows[start : start + _BLOCK_ROWS] for start in range(0, len(rows), _BLOCK_ROWS)]
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale every row to length 1. Rows of zeros stay as they are."""
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)

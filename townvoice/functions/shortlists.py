@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 EXCLUDED = -np.inf
 
+MIN_ENTRIES_TO_SORT = 50_000
+
 
 class ScoreBlock(NamedTuple):
     """``scores[i, j]`` belongs to question ``questions[i]`` and batch row ``rows[j]``."""
@@ -31,6 +33,7 @@ class Shortlists:
         self._depths = depths
         self._floors = np.where(depths > 0, np.finfo(np.float64).min, np.inf)
         self._entries: list[pa.Table] = []
+        self._sort_at = MIN_ENTRIES_TO_SORT
 
     def offer(self, batch: pa.Table, blocks: Iterable[ScoreBlock]) -> None:
         """Enter one batch of rows with their scores. Pairs that score `EXCLUDED` never enter."""
@@ -52,8 +55,9 @@ class Shortlists:
             questions, rows, scores = map(np.concatenate, zip(*picks, strict=True))
             entries = batch.take(rows).append_column("score", pa.array(scores))
             self._entries.append(entries.append_column("question", pa.array(questions)))
-        if sum(entries.num_rows for entries in self._entries) > 2 * self._depths.sum():
+        if sum(entries.num_rows for entries in self._entries) > self._sort_at:
             self._entries = [self.result()]
+            self._sort_at = max(self._sort_at, 3 * self._entries[0].num_rows)
 
     def result(self) -> pa.Table | None:
         """All rows kept, with their ``score`` and ``question``; None if none was offered."""

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from townvoice.operators.changes import (
     CHANGE_STAMP,
     DELETE,
+    UPSERT,
     invalid_changes,
     relisted_review_documents,
     unapplied_changes,
     winning_changes,
 )
 from townvoice.operators.documents import business_documents, review_documents
-from townvoice.sources.stores import change_quarantine
+from townvoice.schemas import BUSINESS, REVIEW
+from townvoice.sources.stores import change_quarantine, gold_table
 from townvoice.sources.tables import DELETED, Table
 from townvoice.sources.workspace import materialize
 
@@ -65,3 +67,29 @@ def fan_out_listing_changes(gold_reviews: Table, business_changes: DataFrame) ->
     rewritten = materialize(relisted_review_documents(gold_reviews.read(), business_changes))
     gold_reviews.merge(rewritten.drop("old_business_name"))
     return rewritten
+
+
+def _as_listings(documents: DataFrame) -> DataFrame:
+    return documents.withColumnsRenamed({"business_name": "name", "primary_category": "categories"})
+
+
+def apply_changes(
+    gold_dir: str,
+    business_changes: DataFrame,
+    review_changes: DataFrame,
+    as_of: datetime | None = None,
+) -> None:
+    """Bring both gold tables up to date with both feeds, so that they agree with each other.
+
+    Reviews follow the listings as stored, not as the feed has them, since the feed may hold changes
+    that earlier feeds have already overtaken.
+    """
+    spark = business_changes.sparkSession
+    businesses, reviews = gold_table(spark, gold_dir, BUSINESS), gold_table(spark, gold_dir, REVIEW)
+    upsert_business_documents(businesses, business_changes, as_of)
+    upsert_review_documents(reviews, review_changes, _as_listings(businesses.read()), as_of)
+    touched = businesses.read(with_deleted=True).join(
+        business_changes.select("business_id").distinct(), "business_id"
+    )
+    op = F.when(F.col(DELETED), DELETE).otherwise(UPSERT)
+    fan_out_listing_changes(reviews, _as_listings(touched).withColumn("op", op))

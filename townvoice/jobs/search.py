@@ -16,13 +16,15 @@ def as_requests(spark: SparkSession, questions: DataFrame | str, **options: Opti
     """One question, or a table with ``query_id`` and ``question``, as a table of requests.
 
     `options` are search options that hold for all of them; None leaves one as it is. The id of a
-    single question follows from its text and options, so asking again finds the stored answer.
+    single question follows from its text and options, so asking again finds the stored answer. It
+    is negative, to keep clear of the ids in tables.
     """
     given = {name: value for name, value in options.items() if value is not None}
     if unknown := options.keys() - set(SEARCH_OPTIONS.names):
         raise TypeError(f"unknown search options: {', '.join(sorted(unknown))}")
     if isinstance(questions, str):
-        query_id = F.lit(fingerprint(questions, sorted(given.items()))).alias("query_id")
+        number = -int(fingerprint(questions, sorted(given.items()))[:15], 16)
+        query_id = F.lit(number).cast("long").alias("query_id")
         questions = spark.range(0, 1, 1, 1).select(query_id, F.lit(questions).alias("question"))
     return questions.withColumns(
         {name: F.lit(value).cast(SEARCH_OPTIONS[name].dataType) for name, value in given.items()}

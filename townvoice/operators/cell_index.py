@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from townvoice.functions.matrices import inner_products, to_matrix
+from townvoice.functions.matrices import in_blocks, inner_products, to_matrix
 from townvoice.functions.vectors import is_zero
 from townvoice.operators.clustering import (
     MAX_CELLS,
@@ -163,12 +163,15 @@ def approximate_neighbors(vectors: DataFrame, n: int = 10, visits: int = 6) -> D
     wanted = max(n + 1, visits * sizes.sum() / max(len(sizes), 1))
     centres = vectors.sparkSession.sparkContext.broadcast(index.centres)
 
+    def route(points: np.ndarray) -> Iterator[np.ndarray]:
+        for order in np.argsort(-inner_products(points, centres.value), kind="stable"):
+            visited = order[: np.searchsorted(sizes[order].cumsum(), wanted) + 1]
+            yield visited[sizes[visited] > 0].astype(np.int32)
+
     @F.arrow_udf("array<int>")
     def cells_to_visit(embeddings: pa.Array) -> pa.Array:
-        order = np.argsort(-inner_products(to_matrix(embeddings), centres.value), kind="stable")
-        visited = (np.cumsum(sizes[order], axis=1) - sizes[order] < wanted) & (sizes[order] > 0)
-        offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))])
-        return pa.ListArray.from_arrays(offsets, order[visited].astype(np.int32))
+        blocks = in_blocks(to_matrix(embeddings))
+        return pa.array([cells for block in blocks for cells in route(block)])
 
     visitors = members.withColumn("cell", F.explode(cells_to_visit("embedding")))
     return neighbor_join(visitors, members, n, within=["cell"])

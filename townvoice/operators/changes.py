@@ -41,18 +41,22 @@ def unapplied_changes(winners: DataFrame, stored: DataFrame, id_column: str) ->
     return compared.where(F.isnull("applied") | (stamp > F.col("applied"))).drop("applied")
 
 
+def _changed_headers(business_changes: DataFrame) -> DataFrame:
+    """The new `listing_headers` of each business in a feed; all null for one that it removes."""
+    if_kept = {
+        name: F.when(F.col("op") == UPSERT, F.col(name))
+        for name in ("name", "city", "state", "categories")
+    }
+    return listing_headers(winning_changes(business_changes, "business_id").withColumns(if_kept))
+
+
 def relisted_review_documents(documents: DataFrame, business_changes: DataFrame) -> DataFrame:
     """The review documents, each once, that changes to their listing make stale, rewritten.
 
     ``old_business_name`` is the name they had. The reviews of a removed business stay, without its
     name, place and category.
     """
-    winners = winning_changes(business_changes, "business_id")
-    if_kept = {
-        name: F.when(F.col("op") == UPSERT, F.col(name))
-        for name in ("name", "city", "state", "categories")
-    }
-    headers = listing_headers(winners.withColumns(if_kept))
+    headers = _changed_headers(business_changes)
     fields = headers.drop("business_id").columns
     updates = headers.select("business_id", F.struct(*fields).alias("new"))
     affected = lookup_join(documents, updates, ["business_id"], "review_id", "inner")

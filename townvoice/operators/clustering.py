@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townvoice.functions.matrices import to_lists, to_matrix
+from townvoice.functions.matrices import in_blocks, to_lists, to_matrix
 from townvoice.functions.vectors import pack
 from townvoice.operators.distribution import in_long_tasks
 from townvoice.operators.sums import sum_arrays
@@ -20,8 +20,6 @@ from townvoice.sources.workspace import cached
 # Centres are broadcast; this many of 384 doubles take 25 MB.
 MAX_CELLS = 8192
 
-_ROWS_PER_PRODUCT = 1024
-
 
 def cached_points(vectors: DataFrame) -> AbstractContextManager[DataFrame]:
     """The vectors packed and cached, ready for several passes."""
@@ -42,10 +40,8 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     # Of equal centres the first must win, which rounding in the product could otherwise upset.
     firsts = {centre.tobytes(): cell for cell, centre in reversed(list(enumerate(centres)))}
     offsets[np.setdiff1d(np.arange(len(centres)), list(firsts.values()))] = np.inf
-    blocks = np.split(points, range(_ROWS_PER_PRODUCT, len(points), _ROWS_PER_PRODUCT))
-    return np.concatenate(
-        [(block.astype(centres.dtype) @ centres.T - offsets).argmax(axis=1) for block in blocks]
-    )
+    blocks = in_blocks(points.astype(centres.dtype, copy=False))
+    return np.concatenate([(block @ centres.T - offsets).argmax(axis=1) for block in blocks])
 
 
 def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:

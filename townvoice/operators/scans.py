@@ -38,6 +38,7 @@ ENOUGH_BLOCKS = 6
 MAX_SPLIT_GROUPS = 200_000
 
 _BATCH_ROWS = 4096
+_SIDES = ("asked", "offered")
 
 
 def _per_call(questions: pa.Table) -> list[slice]:
@@ -80,7 +81,7 @@ def scan_in_tiles(
     schema: StructType,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Like `scan`, for sides of any size. Only rows with equal, non-null `within` columns meet.
+    """Like `scan`, for sides of any size. Only rows that agree in the `within` columns meet.
 
     A large group is cut into blocks on both sides, and each pair of blocks is one kernel call, so
     no task holds a whole group. Small groups stay in one tile and are not copied.
@@ -93,25 +94,33 @@ def scan_in_tiles(
                 for result in kernel(asked[some], iter(offered.to_batches(_BATCH_ROWS))):
                     yield from result.cast(arrow_schema).to_batches()
 
-    with_grid = _grid(questions, corpus, list(within))
-
-    def to_tiles(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        return (
-            with_grid(side)
-            .withColumn(own, F.pmod(F.xxhash64(side.columns[0]), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(
-                F.md5(F.to_json(F.struct(*within, "_row", "_column"))).alias("tile"),
-                F.struct(*side.columns).alias(name),
-            )
+    def as_side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            F.to_json(F.struct(*within)).alias("group"),
+            F.xxhash64(rows.columns[0]).alias("id_hash"),
+            F.lit(name).alias("side"),
+            F.struct(*rows.columns).alias(name),
         )
 
-    asking = to_tiles(questions, "asked", "_row", "_column")
-    offering = to_tiles(corpus, "offered", "_column", "_row")
+    def blocks_to_join(side: str) -> Column:
+        """A row is in one block of its own side, and is copied to every block of the other."""
+        blocks = F.ifnull(f"{side}_blocks", F.lit(1))
+        own = F.when(F.col("side") == side, F.array(F.pmod("id_hash", blocks)))
+        return F.explode(own.otherwise(F.sequence(F.lit(0), blocks - 1)))
+
+    asking, offering = as_side(questions, "asked"), as_side(corpus, "offered")
+    sides = asking.unionByName(offering, allowMissingColumns=True)
     # A fixed count, since adaptive execution would size tasks by their bytes and not their work.
     tasks = max(task_count(questions), task_count(corpus))
-    tiled = asking.unionByName(offering, allowMissingColumns=True).repartition(tasks, "tile")
-    return tiled.sortWithinPartitions("tile").mapInArrow(run, schema)
+    return (
+        _with_block_counts(sides, is_one_group=not within)
+        .withColumn("row", blocks_to_join("asked"))
+        .withColumn("column", blocks_to_join("offered"))
+        .select(F.concat_ws(" ", "row", "column", "group").alias("tile"), *_SIDES)
+        .repartition(tasks, "tile")
+        .sortWithinPartitions(F.xxhash64("tile"), "tile")
+        .mapInArrow(run, schema)
+    )
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
@@ -126,9 +135,8 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
     )
     for _, of_one_tile in groupby(pieces, key=lambda piece: piece["tile"][0].as_py()):
         tile = pa.concat_batches(list(of_one_tile))
-        if tile["asked"].null_count and tile["offered"].null_count:
-            sides = tile["asked"].drop_null(), tile["offered"].drop_null()
-            yield [pa.Table.from_struct_array(side) for side in sides]
+        if all(tile[side].null_count < tile.num_rows for side in _SIDES):
+            yield [pa.Table.from_struct_array(tile[side].drop_null()) for side in _SIDES]
 
 
 def _block_count(rows: Column) -> Column:
@@ -136,28 +144,13 @@ def _block_count(rows: Column) -> Column:
     return F.greatest(F.ceil(rows / MAX_BLOCK_ROWS), small_blocks, F.lit(1))
 
 
-def _grid(
-    questions: DataFrame, corpus: DataFrame, within: list[str]
-) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that adds the number of ``_rows`` and ``_columns`` of each group's tiles."""
-    if not within:
-        sizes = {"_rows": questions.count(), "_columns": corpus.count()}
-        shape = {name: _block_count(F.lit(size)) for name, size in sizes.items()}
-        return lambda side: side.withColumns(shape)
-
-    asking = questions.select(*within, F.lit(True).alias("_asks"))
-    members = asking.union(corpus.select(*within, F.lit(False)))
-    tiles = F.col("_rows") * F.col("_columns")
-    split_groups = (
-        members.groupBy(*within)
-        .agg(
-            _block_count(F.count_if("_asks")).alias("_rows"),
-            _block_count(F.count_if(~F.col("_asks"))).alias("_columns"),
-        )
-        .where(tiles > 1)
-        .orderBy(tiles.desc(), *within)
-        .limit(MAX_SPLIT_GROUPS)
-    )
-    return lambda side: side.join(F.broadcast(split_groups), within, "left").fillna(
-        1, ["_rows", "_columns"]
-    )
+def _with_block_counts(sides: DataFrame, is_one_group: bool) -> DataFrame:
+    """Add into how many blocks each side of a row's group is cut; null stands for one."""
+    counts = [_block_count(F.count_if(F.col("side") == s)).alias(f"{s}_blocks") for s in _SIDES]
+    if is_one_group:
+        measured = sides.agg(*counts).first().asDict()
+        return sides.withColumns({name: F.lit(blocks) for name, blocks in measured.items()})
+    tiles = F.col("asked_blocks") * F.col("offered_blocks")
+    split = sides.groupBy("group").agg(*counts).where(tiles > 1)
+    largest = split.orderBy(tiles.desc(), "group").limit(MAX_SPLIT_GROUPS)
+    return sides.join(F.broadcast(largest), "group", "left")

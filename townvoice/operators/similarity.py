@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from townvoice.functions.matrices import inner_products, to_matrix
+from townvoice.functions.matrices import in_blocks, inner_products, to_matrix
 from townvoice.functions.shortlists import EXCLUDED, ScoreBlock, Shortlists
 from townvoice.operators.ranking import top_n
 from townvoice.operators.scans import scan, scan_in_tiles
@@ -26,7 +26,6 @@ PairMask = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 SCORE = StructField("score", DOUBLE)
 
-_QUESTIONS_PER_BLOCK = 256
 _OFF, _UNASKED = -1, -2
 
 
@@ -34,7 +33,8 @@ _OFF, _UNASKED = -1, -2
 class Conditions:
     """What a vector's row must satisfy to count for a question, by columns that both sides have.
 
-    A null in the question turns that condition off; a null in the row fails it.
+    In `equal` and `at_least`, a null in the question turns that condition off, and a null in the
+    row fails it.
     """
 
     equal: tuple[str, ...] = ()
@@ -75,9 +75,8 @@ def whole_batch(
     questions: pa.Table, batch: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pair all questions with all rows, a few questions at a time to keep the matrices small."""
-    asked, rows = np.arange(questions.num_rows), np.arange(batch.num_rows)
-    for start in range(0, len(asked), _QUESTIONS_PER_BLOCK):
-        yield asked[start : start + _QUESTIONS_PER_BLOCK], rows
+    rows = np.arange(batch.num_rows)
+    return ((asked, rows) for asked in in_blocks(np.arange(questions.num_rows)))
 
 
 @dataclass(frozen=True)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.jobs.changes import (
+    apply_changes,
     fan_out_listing_changes,
     upsert_business_documents,
     upsert_review_documents,
 )
 from townvoice.jobs.vectors import build_vector_store, refresh_vector_store
 from townvoice.models.encoders import word_encoder
+from townvoice.operators.changes import CHANGE_STAMP
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import BUSINESS, REVIEW
 from townvoice.sources.stores import gold_table, vector_store
@@ -74,6 +76,15 @@ def listing_change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_layer_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold review table after both feeds: changed reviews under their changed listings."""
+    data = Inputs(spark, data_dir)
+    data.stored_documents(BUSINESS)
+    gold = _distinct_review_documents(data)
+    apply_changes(data.work_dir, data["business_changes"], data["review_changes"], LOAD_TIME)
+    return gold.read().drop(*CHANGE_STAMP)
+
+
 def vector_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review vectors that the change feed made the store insert, update or delete."""
     data, encoder = Inputs(spark, data_dir), word_encoder()

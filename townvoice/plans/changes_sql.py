@@ -43,6 +43,8 @@ LISTING_CHANGE_FANOUT = f"""
     WHERE [o.business_name, o.city, o.state, o.primary_category]
         IS DISTINCT FROM [n.business_name, n.city, n.state, n.primary_category]"""
 
+GOLD_LAYER_UPDATE = review_documents_of(f"({CHANGED_REVIEWS})", f"({CHANGED_BUSINESSES})")
+
 _CHANGED_TEXTS = f"""
     SELECT DISTINCT document_id, n.document_text,
         CASE WHEN o.document_text IS NULL THEN 'insert' WHEN n.document_text IS NULL THEN 'delete'

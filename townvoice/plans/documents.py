@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from townvoice.jobs.gold import build_gold_layer, write_chunks, write_documents
 from townvoice.jobs.ingest import ingest_dump, validate_raw_tables
 from townvoice.operators import audit, documents
-from townvoice.plans.inputs import LOAD_TIME, RAW_TABLE, Inputs
-from townvoice.schemas import BUSINESS, CORPORA, REVIEW
+from townvoice.plans.inputs import LOAD_TIME, Inputs
+from townvoice.schemas import BUSINESS, CORPORA, RAW_TABLE, REVIEW
 from townvoice.sources.dumps import line_outcomes, parse_dump
 from townvoice.sources.stores import gold_table
 

@@ -12,7 +12,7 @@ from townvoice.functions.ratings import sentiment
 from townvoice.models.encoders import Encoder
 from townvoice.operators.corpora import Corpora, Corpus
 from townvoice.operators.documents import business_documents, review_documents
-from townvoice.schemas import BUSINESS, CORPORA, REVIEW, TABLES
+from townvoice.schemas import BUSINESS, CORPORA, RAW_TABLE, REVIEW, TABLES
 from townvoice.sources.raw import read_layer, read_table, table_path
 from townvoice.sources.stores import gold_table
 from townvoice.sources.tables import Table
@@ -22,8 +22,6 @@ from townvoice.streaming.arrivals import read_arrivals
 # Plans use one fixed load time, so that the same tables always give the same rows.
 LOAD_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
-RAW_TABLE = {BUSINESS: "businesses", REVIEW: "reviews"}
-
 
 @dataclass(frozen=True)
 class Inputs:

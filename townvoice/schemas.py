@@ -18,8 +18,9 @@ BUSINESS = "business"
 REVIEW = "review"
 CORPORA = (BUSINESS, REVIEW)
 
-# A document's id is its corpus's prefix followed by the id of its source row.
+# A document's id is its corpus's prefix followed by the id of its row in the raw table.
 DOCUMENT_PREFIX = {BUSINESS: "doc_biz_", REVIEW: "doc_rev_"}
+RAW_TABLE = {BUSINESS: "businesses", REVIEW: "reviews"}
 ID_COLUMN = {BUSINESS: "business_id", REVIEW: "review_id"}
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")

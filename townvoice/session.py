@@ -19,8 +19,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Not for clusters, where the temporary folder's path may be too long to name a socket.
-LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # On a cluster, the temporary folder's path may be too long to name a socket.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def build_session(

@@ -15,8 +15,8 @@ from pyspark.sql.types import (
 )
 
 from townvoice.schemas import TABLES
-
-PARQUET_FILES = "*.parquet"
+from townvoice.sources import files
+from townvoice.sources.tables import Table
 
 # For each kind of required type, the other stored types that are converted to it.
 _CONVERTIBLE = (
@@ -55,10 +55,14 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read all Parquet files at `path`, and no other files, checking them against `schema`."""
-    rows = spark.read.option("pathGlobFilter", PARQUET_FILES).parquet(path)
-    return rows if schema is None else conform(rows, schema, path)
+def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read all Parquet files at `path`, and no other files, checking them against `schema`.
+
+    The path may also hold a `Table`, such as an ingested delivery. An empty folder gives no rows.
+    """
+    if files.exists(spark, path) and not any(files.names(spark, path, files.VISIBLE)):
+        return spark.createDataFrame([], schema)
+    return conform(Table(spark, path).read(), schema, path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,5 +76,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Unlike `read_layer` this starts no job to look at the files first, so it suits reports over
     tables that have already been validated.
     """
-    reader = spark.read.schema(TABLES[name]).option("pathGlobFilter", PARQUET_FILES)
+    reader = spark.read.schema(TABLES[name]).option("pathGlobFilter", files.PARQUET_FILES)
     return reader.parquet(table_path(data_dir, name))

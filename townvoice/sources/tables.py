@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townvoice.sources import files
-from townvoice.sources.raw import PARQUET_FILES
 
 DELETED = "_deleted"
 MAX_CHANGE_VERSIONS = 16
@@ -72,10 +71,9 @@ class Table:
         parts: dict[int, list[str]] = {}
         seen = 0
         for folder in base:
-            for name, size in files.list_sizes(self.spark, folder).items():
-                if name.endswith(".parquet"):
-                    parts.setdefault(seen // part_bytes, []).append(f"{folder}/{name}")
-                    seen += size
+            for path, size in sorted(files.sizes(self.spark, folder, files.PARQUET_FILES).items()):
+                parts.setdefault(seen // part_bytes, []).append(path)
+                seen += size
         frames = self._resolve(list(parts.values()), changes, with_deleted=False)
         # Changes may have brought columns that the full version lacks.
         all_columns = _union([frames[0], frames[-1]]).limit(0)
@@ -141,7 +139,7 @@ class Table:
                 return [folder, *self._complete_parts(folder)], changes
             changes.insert(0, folder)
             folded = version["kind"] == _FOLDED
-        visible = [name for name in files.list_sizes(self.spark, self.path) if name[0] not in "._"]
+        visible = files.names(self.spark, self.path, files.VISIBLE)
         has_plain_files = not all(map(_VERSION_NAME.fullmatch, visible))
         return [self.path] if has_plain_files else [], changes
 
@@ -171,10 +169,10 @@ class Table:
         return numbered.where(F.col("_place") == 1).drop("_age", "_place")
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.option("pathGlobFilter", PARQUET_FILES).parquet(*paths)
+        return self.spark.read.option("pathGlobFilter", files.PARQUET_FILES).parquet(*paths)
 
     def _versions(self) -> list[re.Match]:
-        matches = map(_VERSION_NAME.fullmatch, files.list_sizes(self.spark, self.path))
+        matches = map(_VERSION_NAME.fullmatch, sorted(files.names(self.spark, self.path, "[0-9]*")))
         return [match for match in matches if match]
 
     def _folder(self, version: re.Match) -> str:
@@ -188,8 +186,7 @@ class Table:
         return files.exists(self.spark, f"{folder}/_SUCCESS")
 
     def _complete_parts(self, folder: str) -> list[str]:
-        names = files.list_sizes(self.spark, folder)
-        parts = (f"{folder}/{name}" for name in names if name.startswith("step-"))
+        parts = sorted(f"{folder}/{name}" for name in files.names(self.spark, folder, "step-*"))
         return [part for part in parts if self._is_complete(part)]
 
     def _write_new(self, rows: DataFrame, prefix: str) -> None:

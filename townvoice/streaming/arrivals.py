@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from townvoice.operators.distribution import task_slots
-from townvoice.sources.raw import PARQUET_FILES
+from townvoice.sources.files import PARQUET_FILES
 from townvoice.sources.workspace import cached
 
 BATCH_BYTES_PER_CORE = 256 << 20
