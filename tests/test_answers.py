@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from pathlib import Path
 from urllib.error import HTTPError
 
@@ -14,7 +15,7 @@ from townvoice.jobs.answers import Answerer
 from townvoice.jobs.end_to_end import raw_to_answers
 from townvoice.models.generators import Generator, Prompt, extractive_generator, hosted_generator
 from townvoice.operators.context import BLOCK_SEPARATOR
-from townvoice.plans import answers
+from townvoice.plans import answers, insights
 from townvoice.plans.inputs import Inputs
 
 
@@ -60,7 +61,7 @@ def test_only_failed_and_changed_prompts_are_sent_again(spark, journal, tmp_path
 
 def test_a_stopped_run_keeps_the_answers_that_it_had_saved(spark, journal, tmp_path):
     path, contexts = f"{tmp_path}/answers", contexts_of(spark, *"abc", "bad", *"defgh")
-    refused = Answerer(spark, path, echo_generator(journal, PermissionError), save_every=3)
+    refused = Answerer(spark, path, replace(echo_generator(journal, PermissionError), save_every=3))
     with pytest.raises(Exception, match="no luck"):
         refused.answer(contexts)
     journal.take()
@@ -76,12 +77,12 @@ def test_a_fixed_reply_costs_no_call(spark, journal, tmp_path):
 
 
 def test_the_offline_generator_quotes_the_closest_sentence_of_each_source():
-    review = "REVIEW 1\nBusiness: Inn\nRating: 2.0/5\n\nReview:\nInn\nContent: OK. Parking is hard!"
+    review = "REVIEW 1\nBusiness: Inn\nRating: 2.0/5\n\nReview:\nInn\nContent: OK. Parking: $2.50!"
     profile = "BUSINESS PROFILE 1\nName: Bar\nRating: N/A/5\n\nDescription:\nBar\nparking=True"
     opening = "USER QUESTION:\nAny parking?\n\nRETRIEVED DIRECTORY INFORMATION:\n"
     complete = extractive_generator().load()
     assert complete(Prompt("", opening + review + BLOCK_SEPARATOR + profile, 0.3, 800)) == (
-        "- REVIEW 1 (Inn, 2.0/5): Parking is hard!\n- BUSINESS PROFILE 1 (Bar, N/A/5): parking=True"
+        "- REVIEW 1 (Inn, 2.0/5): Parking: $2.50!\n- BUSINESS PROFILE 1 (Bar, N/A/5): parking=True"
     )
     assert complete(Prompt("", opening + "Nothing was found.", 0.3, 2)) == "Nothing was"
 
@@ -155,12 +156,18 @@ def test_every_prompt_gets_one_completion(spark, odd_dir):
 def test_summaries_quote_only_their_own_praise_and_complaints(spark, odd_dir):
     data = Inputs(spark, odd_dir)
     reviews = {row.document_id: row for row in data.documents("review").collect()}
+    pain_points = insights.business_pain_points(spark, odd_dir)
+    weak = tuples(pain_points.where("neg_cnt >= pos_cnt"), "business_id", "topic")
     summaries = answers.business_review_summaries(spark, odd_dir).collect()
     assert sorted(row.business_id for row in summaries) == sorted(BUSINESS_IDS)
     for summary in (row for row in summaries if row.source_ids):
         sources = [reviews[source_id] for source_id in summary.source_ids]
         sentiments = [source.sentiment for source in sources]
         assert "neutral" not in sentiments and sentiments == sorted(sentiments, reverse=True)
+        assert len(summary.praised_topics) == sentiments.count("positive")
+        assert set(summary.topics_to_improve) == {
+            topic for topic in summary.criticized_topics if (summary.business_id, topic) in weak
+        }
         for source, line in zip(sources, summary.summary.split("\n"), strict=True):
             assert source.business_id == summary.business_id
             assert line.partition("/5):")[2].strip() in source.document_text

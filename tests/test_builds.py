@@ -109,7 +109,7 @@ def test_a_stopped_build_keeps_the_old_store_and_goes_on_where_it_was(gold, stor
     assert build_vector_store(gold, store, recording_encoder(journal), part_bytes=1) == 4
     assert encoded_words(journal) == ["cherry", "damson"]
     assert tuples(store.read()) == tuples(build_vector_table(gold.read(), word_encoder()))
-    folders = [path for path in Path(store.path).rglob("*") if path.is_dir()]
+    folders = [path for path in Path(store.path, "_versions").rglob("*") if path.is_dir()]
     assert all((folder / "_SUCCESS").exists() for folder in folders)
 
     build_vector_store(gold, store, recording_encoder(journal), part_bytes=1)

@@ -44,7 +44,8 @@ def test_a_delivery_is_built_and_then_kept_current(spark, odd_dir, tmp_path):
     main(["verify-stores", gold, stores])
 
     arriving = f"{odd_dir}/reviews.parquet"
-    main(["follow", f"{raw}/businesses", arriving, stores, f"{tmp_path}/checkpoint"])
+    main(["follow", f"{raw}/businesses", arriving, gold, stores, f"{tmp_path}/checkpoint"])
+    main(["verify-stores", gold, stores])
     stored = {row.review_id for row in vector_store(spark, stores, "review").read().collect()}
     assert stored >= {"d0", *(f"r{n}" for n in range(900))}
 

@@ -16,7 +16,7 @@ from townvoice.sources.workspace import new_folder, shared_folder
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, f"{tmp_path}/not/yet/there", ("key",))
+    return Table(spark, f"{tmp_path}/not/yet there", ("key",))
 
 
 def rows(spark, **values: int | None):
@@ -50,12 +50,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     with pytest.raises(Exception, match="power cut"):
         write(table, table.read().withColumn("value", F.raise_error("power cut").cast("int")))
     assert content(table) == {"a": 1}
-    assert len(list(Path(table.path).iterdir())) == 1
+    assert len(list(Path(table.path, "_versions").iterdir())) == 1
 
 
 def test_a_version_without_its_marker_is_ignored(spark, table):
     table.replace(rows(spark, a=1))
-    killed = Path(table.path, "00000002-full-killed")
+    killed = Path(table.path, "_versions", "00000002-full-killed")
     rows(spark, a=2).write.parquet(str(killed))
     (killed / "_SUCCESS").unlink()
     table.merge(rows(spark, b=3))
@@ -79,15 +79,23 @@ def test_later_merges_win_before_and_after_folding_and_compacting(spark, table,
 
 
 def test_plain_files_serve_as_the_first_version(spark, table):
-    rows(spark, a=1, b=1).drop(DELETED).repartition(2).write.parquet(table.path)
+    rows(spark, a=1, b=1).select("value", "key").write.partitionBy("key").parquet(table.path)
     table.merge(rows(spark, b=2).withColumn("note", F.lit("new")))
-    expected = [("a", 1, None), ("b", 2, "new")]
+    expected = [(1, "a", None), (2, "b", "new")]
     assert tuples(table.read()) == expected
-    parts = table.read_in_parts(part_bytes=1)
+    parts, _ = table.read_in_parts(part_bytes=1)
     assert len(parts) == 3
     assert sorted(row for part in parts for row in tuples(part)) == expected
 
 
+def test_the_fingerprint_follows_plain_files_that_others_change(spark, table):
+    rows(spark, a=1).write.parquet(table.path)
+    _, before = table.read_in_parts(part_bytes=1)
+    assert table.read_in_parts(part_bytes=1)[1] == before
+    rows(spark, b=2).write.mode("append").parquet(table.path)
+    assert table.read_in_parts(part_bytes=1)[1] != before
+
+
 def test_merging_needs_a_key(spark, tmp_path):
     with pytest.raises(ValueError, match="no key"):
         Table(spark, str(tmp_path)).merge(rows(spark, a=1))

@@ -21,14 +21,14 @@ from townvoice.jobs.vectors import (
 )
 from townvoice.models.encoders import Encoder, word_encoder
 from townvoice.operators.search_variants import list_hits
-from townvoice.schemas import CORPORA, RAW_TABLE, REVIEW, SEARCH_OPTIONS, TABLES
+from townvoice.schemas import CORPORA, RAW_TABLE, REVIEW, REVIEWS, SEARCH_OPTIONS, TABLES
 from townvoice.session import build_session
 from townvoice.settings import configured_generator, configured_sentence_model
 from townvoice.sources.raw import read_layer
 from townvoice.sources.stores import gold_table, vector_store
 from townvoice.sources.tables import Table
-from townvoice.streaming.arrivals import Schedule, read_arrivals
-from townvoice.streaming.documents import stream_review_vectors
+from townvoice.streaming.arrivals import Schedule, await_all, read_arrivals
+from townvoice.streaming.documents import stream_review_documents, stream_review_vectors
 
 _ARGUMENT_HELP = {
     "dump_lines": "Parquet file or folder of delivered JSON lines",
@@ -115,14 +115,17 @@ def update_stores(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Add arriving reviews to the review store."""
-    stream_review_vectors(
-        read_arrivals(spark, args.reviews, TABLES["reviews"]),
-        _input(spark, args, "businesses"),
-        vector_store(spark, args.store_dir, REVIEW),
-        _encoder(spark),
-        Schedule(args.checkpoint, args.interval),
-    ).awaitTermination()
+    """Add arriving reviews to the gold documents and to the store."""
+    inputs = read_arrivals(spark, args.reviews, REVIEWS), _input(spark, args, "businesses")
+    gold = gold_table(spark, args.gold_dir, REVIEW)
+    store = vector_store(spark, args.store_dir, REVIEW)
+    documents, vectors = (
+        Schedule(f"{args.checkpoint}/{name}", args.interval) for name in ("documents", "vectors")
+    )
+    await_all(
+        stream_review_documents(*inputs, gold, documents),
+        stream_review_vectors(*inputs, store, _encoder(spark), vectors),
+    )
 
 
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -183,7 +186,7 @@ def _parser() -> ArgumentParser:
     command(verify_stores, "gold_dir", "store_dir")
     command(update_gold, "business_changes", "review_changes", "gold_dir")
     command(update_stores, "gold_dir", "store_dir")
-    command(follow, "businesses", "reviews", "store_dir", "checkpoint").add_argument(
+    command(follow, "businesses", "reviews", "gold_dir", "store_dir", "checkpoint").add_argument(
         "--interval", help='like "1 minute"; without it, stop after the files that are there'
     )
     for asking in (

@@ -4,34 +4,46 @@ The arithmetic runs in Arrow batches: Spark interprets ``aggregate`` and ``zip_w
 element, which takes about twice as long as the trip to NumPy and back.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DataType
 
 from townvoice.functions.matrices import to_lists, to_matrix, to_packed, unit_rows
 from townvoice.schemas import DOUBLE, VECTOR
 
 
+def arrow_function(returns: DataType) -> Callable[[Callable], Callable[..., Column]]:
+    """Like ``arrow_udf``, which at module level would stay tied to the first session to use it."""
+
+    def decorate(compute: Callable[..., pa.Array]) -> Callable[..., Column]:
+        return wraps(compute)(lambda *columns: F.arrow_udf(compute, returns)(*columns))
+
+    return decorate
+
+
 def is_zero(vector: str = "embedding") -> Column:
     """True for an array that holds nothing but zeros."""
     return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
 
 
-@F.arrow_udf(DOUBLE)
+@arrow_function(DOUBLE)
 def norm(vectors: pa.Array) -> pa.Array:
     """The Euclidean length, in double precision."""
     return pa.array(np.linalg.norm(to_matrix(vectors), axis=1))
 
 
-@F.arrow_udf(VECTOR)
+@arrow_function(VECTOR)
 def unit_vector(vectors: pa.Array) -> pa.Array:
     """The vector scaled to length 1, as 32-bit floats. All zeros stay zeros."""
     return to_lists(unit_rows(to_matrix(vectors)).astype(np.float32))
 
 
-@F.arrow_udf(BinaryType())
+@arrow_function(BinaryType())
 def pack(vectors: pa.Array) -> pa.Array:
     """The same 32-bit floats in packed form."""
     return to_packed(to_matrix(vectors).astype(np.float32))

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townvoice.functions.ratings import POSITIVE
 from townvoice.functions.text import excerpt, render
 from townvoice.jobs.search import Option, as_requests
 from townvoice.models.generators import Generator, Prompt, extractive_generator
@@ -14,6 +15,7 @@ from townvoice.operators.conversations import consumer_requests, owner_requests
 from townvoice.operators.corpora import Corpora
 from townvoice.operators.documents import distinct_reviews, review_documents
 from townvoice.operators.generation import generate_answers
+from townvoice.operators.ranking import list_in_order, or_empty
 from townvoice.operators.search import as_hit_columns, semantic_search
 from townvoice.schemas import REVIEW
 from townvoice.sources.tables import Table
@@ -21,6 +23,7 @@ from townvoice.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Every save reads the pending prompts again, so a very long run saves less often.
 MAX_SAVES = 100
 OWNER_QUOTES = 4
 OWNER_QUOTE_WIDTH = 240
@@ -32,24 +35,21 @@ NO_MATCH_REPLY = (
 )
 SUMMARY_QUESTION = (
     "Write a short account of {business_name:this business} for its owner: what customers "
-    "praise, what they complain about, and what could be improved."
+    "praise, what they complain about, and what could be improved. Over all its reviews, praise is "
+    "mostly about {praised_topics} and complaints about {criticized_topics}; its weak points are "
+    "{topics_to_improve}."
 )
 
 
 @dataclass(frozen=True)
 class Answerer:
-    """Has a `generator` answer contexts, and keeps the answers by ``query_id`` at `path`.
-
-    Answers are saved after about every `save_every` prompts, which is all the work that a stopped
-    run can lose.
-    """
+    """Has a `generator` answer contexts, and keeps the answers by ``query_id`` at `path`."""
 
     spark: SparkSession
     path: str
     generator: Generator = field(default_factory=extractive_generator)
     corpus_name: str = CORPUS_NAME
     system_message: str = SYSTEM_MESSAGE
-    save_every: int = 20_000
 
     def contexts(self, questions: DataFrame, hits: DataFrame) -> DataFrame:
         """The questions with their contexts and sources."""
@@ -72,8 +72,8 @@ class Answerer:
 
         count = pending.count()
         log.info("%d prompts go to %s", count, self.generator.name)
-        saves = min(count // self.save_every + 1, MAX_SAVES) if count or is_first_run else 0
-        for save in range(saves):
+        saves = min(int(count // self.generator.save_every) + 1, MAX_SAVES)
+        for save in range(saves if count or is_first_run else 0):
             share = pending.where(F.pmod(F.xxhash64("query_id"), F.lit(saves)) == save)
             table.merge(generate_answers(share, self.generator, fixed_reply).drop(*Prompt._fields))
         stored = table.read()
@@ -118,11 +118,27 @@ def owner_answers(
 def summarize_businesses(
     businesses: DataFrame, evidence: DataFrame, reviews: DataFrame, answerer: Answerer
 ) -> DataFrame:
-    """Have every business summarized from the reviews that `summary_evidence` chose for it."""
-    questions = businesses.select(
-        F.col("business_id").alias("query_id"), "business_id", F.col("name").alias("business_name")
-    ).withColumn("question", render(SUMMARY_QUESTION))
-    places = evidence.select(F.col("business_id").alias("query_id"), "rank", "review_id")
-    chosen = distinct_reviews(reviews).join(materialize(places), "review_id")
+    """Have every business summarized from the reviews that `summary_evidence` chose for it.
+
+    Its ``praised_topics``, ``criticized_topics`` and ``topics_to_improve`` are counted, not
+    generated. They go into the question and are stored beside the answer.
+    """
+    evidence = materialize(evidence).withColumnRenamed("business_id", "query_id")
+    is_praise = F.col("sentiment") == POSITIVE
+    findings = {
+        "praised_topics": is_praise,
+        "criticized_topics": ~is_praise,
+        "topics_to_improve": ~is_praise & F.col("is_weakness"),
+    }
+    topics = evidence.groupBy("query_id").agg(
+        *[list_in_order(F.when(holds, F.col("topic"))).alias(n) for n, holds in findings.items()]
+    )
+    questions = (
+        businesses.selectExpr("business_id AS query_id", "name AS business_name")
+        .join(topics, "query_id", "left")
+        .select("query_id", "business_name", *map(or_empty, findings))
+        .withColumn("question", render(SUMMARY_QUESTION))
+    )
+    chosen = distinct_reviews(reviews).join(evidence["query_id", "rank", "review_id"], "review_id")
     cited = review_documents(chosen, businesses, keep=["query_id", "rank"])
     return answerer.answer(answerer.contexts(questions, as_hit_columns(cited, "query_id", "rank")))

@@ -1,4 +1,4 @@
-"""Training models on earlier reviews, storing them, and judging them on the later ones.
+"""Training models on earlier reviews, storing them, and testing them on the later ones.
 
 Every job takes a new `model_dir`, predicts with the model as read back from there, and stores the
 predictions beside it. No review that it returns was trained on.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from townvoice.functions.matrices import to_matrix
 from townvoice.functions.ratings import SENTIMENTS, sentiment
+from townvoice.functions.vectors import arrow_function
 from townvoice.models.category import suggest_categories
 from townvoice.models.learned_encoder import fit_text_map, learned_encoder
 from townvoice.models.rating_effects import RatingEffects, rated_visits
@@ -97,7 +98,7 @@ def train_personal_model(reviews: DataFrame, model_dir: str, before: date) -> Ev
     return _evaluate(predictions.select(columns), model_dir, **_rating_errors())
 
 
-@F.arrow_udf(DOUBLE)
+@arrow_function(DOUBLE)
 def _agreement(learnt: pa.Array, stored: pa.Array) -> pa.Array:
     return pa.array((to_matrix(learnt) * to_matrix(stored)).sum(axis=1))
 

@@ -1,5 +1,7 @@
 """Building, refreshing, verifying and opening the vector stores."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,11 @@ def build_vector_store(
     `max_records` above 0 encodes only the documents with the smallest ids, for a trial.
     """
     part_bytes = part_bytes or PART_BYTES_PER_CORE * task_slots(gold.spark)
-    parts = [gold.read()] if max_records else gold.read_in_parts(part_bytes)
-    build_id = fingerprint(gold.current_folders(), encoder.name, max_records, part_bytes)
+    parts, content = gold.read_in_parts(part_bytes)
+    if max_records:
+        parts = [reduce(DataFrame.union, parts)]
     encoded = [build_vector_table(part, encoder, max_records) for part in parts]
-    store.replace_in_parts(encoded, build_id)
+    store.replace_in_parts(encoded, fingerprint(content, encoder.name, max_records))
     return report_rows(store)
 
 

@@ -31,7 +31,7 @@ def suggest_categories(businesses: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each listing that has a vector, with its own ``label`` and the ``suggested`` category.
 
     The model picks the category whose mean vector points most nearly the same way. Taking a
-    business out of its category's mean is one subtraction, so each is judged by a model that never
+    business out of its category's mean is one subtraction, so each is placed by a model that never
     saw its label, at the cost of training one.
     """
     labelled = businesses.select("business_id", non_empty(primary_category()).alias("label"))

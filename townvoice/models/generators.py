@@ -1,6 +1,7 @@
 """Generators, which answer a prompt with text."""
 
 import json
+import math
 import os
 import re
 from collections.abc import Callable
@@ -31,6 +32,7 @@ class Generator:
     `max_tasks` tasks run, each with `concurrency` calls at a time, which bounds the load on a
     service. A call that raises is made `attempts` times in all, with pauses that double from
     `first_pause` seconds. A `PermissionError` stops the job, as no later call would fare better.
+    Jobs store what they have after about every `save_every` prompts.
     """
 
     name: str
@@ -39,13 +41,14 @@ class Generator:
     concurrency: int = 1
     attempts: int = 3
     first_pause: float = 1.0
+    save_every: float = 20_000
 
 
 _MIN_WORDS_PER_SOURCE = 20
 _MESSAGE = re.compile(r"USER QUESTION:\n(.*?)\n\nRETRIEVED [^\n]* INFORMATION:\n(.*)", re.DOTALL)
 _HEADING = re.compile(r"(?:\A|─\n\n)((?:REVIEW|BUSINESS PROFILE) \d+)\n")
 _NAME_OR_RATING = re.compile(r"^(?:Business|Name|Rating): (.*)", re.MULTILINE)
-_SENTENCE = re.compile(r"[^\s─][^.!?\n]*[.!?]*")
+_SENTENCE = re.compile(r"[^\s─].*?(?:[.!?](?=\s)|$)", re.MULTILINE)
 
 
 def _word_set(text: str) -> set[str]:
@@ -71,9 +74,9 @@ def _quote_evidence(prompt: Prompt) -> str:
 def extractive_generator() -> Generator:
     """The offline default: lists, for each source, its sentence that is closest to the question.
 
-    It is deterministic and writes no words of its own.
+    It is deterministic, writes no words of its own, and is too cheap for its work to need saving.
     """
-    return Generator("extractive", lambda: _quote_evidence, attempts=1)
+    return Generator("extractive", lambda: _quote_evidence, attempts=1, save_every=math.inf)
 
 
 def hosted_generator(

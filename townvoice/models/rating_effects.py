@@ -33,12 +33,12 @@ def _joiner(pairs: DataFrame, side: str, tasks: int) -> Iterator[Callable[[DataF
     (other,) = set(_SIDES) - {side}
     salting = Salting.measure(pairs, [side], other)
     with cached(salting.place(pairs, tasks)) as placed:
-        yield lambda effects: salting.join(placed, effects.hint("shuffle_hash"))
+        yield lambda effects: salting.join(placed, effects[side, "effect"].hint("shuffle_hash"))
 
 
 @dataclass(frozen=True)
 class RatingEffects:
-    """The `mean` stars, and the ``effect`` of each business and each user."""
+    """The `mean` stars, and each business's and user's ``effect`` beside their plain figures."""
 
     mean: float
     businesses: DataFrame
@@ -62,8 +62,11 @@ class RatingEffects:
 
         def solve(side: str, pairs_with_other_effect: DataFrame) -> DataFrame:
             surplus = F.sum(F.col("stars") - F.col("n") * (mean + F.col("effect")))
-            effect = (surplus / (F.sum("n") + damping)).alias("effect")
-            return pairs_with_other_effect.groupBy(side).agg(effect)
+            return pairs_with_other_effect.groupBy(side).agg(
+                F.sum("n").alias("rated_reviews"),
+                (F.sum("stars") / F.sum("n")).alias("avg_stars"),
+                (surplus / (F.sum("n") + damping)).alias("effect"),
+            )
 
         businesses = solve("business_id", pairs.withColumn("effect", F.lit(0.0)))
         with (
@@ -97,7 +100,8 @@ class RatingEffects:
         """Add ``predicted_stars``. A business or user that the model never saw has no effect."""
         rows = visits
         for side, effects in zip(_SIDES, (self.businesses, self.users), strict=True):
-            rows = lookup_join(rows, effects.toDF(side, f"{side}_effect"), [side], "review_id")
+            named = effects.select(side, F.col("effect").alias(f"{side}_effect"))
+            rows = lookup_join(rows, named, [side], "review_id")
         stars = sum((F.zeroifnull(f"{side}_effect") for side in _SIDES), F.lit(self.mean))
         predicted = clip(stars, MIN_STARS, MAX_STARS).alias("predicted_stars")
         return rows.select(*visits.columns, predicted)
@@ -105,10 +109,6 @@ class RatingEffects:
 
 def adjusted_ratings(reviews: DataFrame) -> DataFrame:
     """Each business's plain mean, and its ``adjusted_stars`` with only average customers."""
-    visits = rated_visits(reviews)
-    model = RatingEffects.fit(visits)
-    plain = visits.groupBy("business_id").agg(
-        F.count("*").alias("rated_reviews"), F.avg("stars").alias("avg_stars")
-    )
-    adjusted = (model.mean + F.col("effect")).alias("adjusted_stars")
-    return plain.join(model.businesses, "business_id").select(*plain.columns, adjusted)
+    model = RatingEffects.fit(rated_visits(reviews))
+    adjusted = model.businesses.withColumn("adjusted_stars", model.mean + F.col("effect"))
+    return adjusted.drop("effect")

@@ -1,4 +1,4 @@
-"""Judging a review's sentiment by its words, with multinomial naive Bayes."""
+"""Telling a review's sentiment from its words, with multinomial naive Bayes."""
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -34,6 +34,6 @@ def fit_sentiment_model(labelled: DataFrame) -> NaiveBayesModel:
 
 def predict_sentiment(texts: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """Add ``predicted``, the likeliest sentiment of each ``text``."""
-    judged = model.transform(_with_features(texts, model.numFeatures))
+    scored = model.transform(_with_features(texts, model.numFeatures))
     predicted = F.get(F.lit(list(SENTIMENTS)), F.col("prediction").cast("int"))
-    return judged.select(*texts.columns, predicted.alias("predicted"))
+    return scored.select(*texts.columns, predicted.alias("predicted"))

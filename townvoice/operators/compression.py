@@ -5,18 +5,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, FloatType, StructField, StructType
 
 from townvoice.functions.matrices import inner_products, to_matrix, to_packed
 from townvoice.functions.shortlists import ScoreBlock
+from townvoice.functions.vectors import arrow_function
 from townvoice.operators.similarity import knn_join, whole_batch
 
 _COMPRESSED = StructType([StructField("codes", BinaryType()), StructField("step", FloatType())])
 _LARGEST_CODE = 127
 
 
-@F.arrow_udf(_COMPRESSED)
+@arrow_function(_COMPRESSED)
 def _quantize(embeddings: pa.Array) -> pa.Array:
     vectors = to_matrix(embeddings)
     steps = np.abs(vectors).max(axis=1) / _LARGEST_CODE

@@ -18,7 +18,7 @@ _UNKNOWN_SIZE = 2**63 - 1
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks can run at once. A cluster that may grow is judged by its shuffle width."""
+    """How many tasks can run at once. For a cluster that may grow, its shuffle width tells."""
     cores = spark.sparkContext.defaultParallelism
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
         return cores

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townvoice.models.generators import Complete, Generator, Prompt
+from townvoice.operators.distribution import spread
 
 _OUTCOME = pa.struct([("answer", pa.string()), ("error", pa.string())])
 
@@ -52,8 +53,7 @@ def generate_answers(
 
     fixed = F.col(fixed_reply) if fixed_reply else F.lit(None)
     outcome = generate.asNondeterministic()(F.when(fixed.isNull(), F.struct(*Prompt._fields)))
-    if generator.max_tasks:
-        prompts = prompts.repartition(generator.max_tasks)
-    return prompts.withColumn("outcome", outcome).select(
+    dealt = prompts.repartition(generator.max_tasks) if generator.max_tasks else spread(prompts)
+    return dealt.withColumn("outcome", outcome).select(
         *prompts.columns, F.coalesce(fixed, "outcome.answer").alias("answer"), "outcome.error"
     )

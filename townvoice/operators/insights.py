@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from townvoice.functions.listings import primary_category
 from townvoice.functions.matrices import to_matrix
 from townvoice.functions.ratings import NEGATIVE, NEUTRAL, POSITIVE, percent, sentiment
-from townvoice.functions.vectors import is_zero, pack
+from townvoice.functions.vectors import arrow_function, is_zero, pack
 from townvoice.operators.distribution import Salting, lookup_join, spread, task_count
 from townvoice.operators.documents import distinct_reviews
 from townvoice.operators.kpis import add_tallies, business_tallies, tally_reviews
@@ -79,20 +79,28 @@ def summary_evidence(
 ) -> DataFrame:
     """The reviews that a summary of each business should rest on, praise first, with a ``rank``.
 
-    For its most praised and its most criticized topics, it takes the review closest to the topic.
+    For each ``topic`` among its most praised and its most criticized, it takes the review closest
+    to the topic. ``is_weakness`` tells whether the topic draws no more praise than complaints.
     """
     opinions = review_topics(topics, vectors, reviews).where(F.col("sentiment") != NEUTRAL)
     themes = opinions.groupBy("business_id", "sentiment", "topic_id").agg(
         F.count("*").alias("mentions"),
         F.min_by("review_id", F.struct(-F.col("score"), "review_id")).alias("review_id"),
     )
+    signed = F.when(F.col("sentiment") == POSITIVE, 1).otherwise(-1) * F.col("mentions")
+    balance = F.sum(signed).over(Window.partitionBy("business_id", "topic_id"))
+    weighed = themes.repartition("business_id").withColumn("is_weakness", balance <= 0)
     most_mentioned = [F.desc("mentions"), "topic_id"]
-    main = top_n(themes, ["business_id", "sentiment"], most_mentioned, per_sentiment)
+    main = top_n(weighed, ["business_id", "sentiment"], most_mentioned, per_sentiment)
     page = Window.partitionBy("business_id").orderBy(F.col("sentiment") != POSITIVE, "rank")
-    return main.select("business_id", "review_id", F.row_number().over(page).alias("rank"))
+    return (
+        main.withColumn("rank", F.row_number().over(page))
+        .join(topics, "topic_id")
+        .select("business_id", "rank", "review_id", "sentiment", "topic", "is_weakness")
+    )
 
 
-@F.arrow_udf(DOUBLE)
+@arrow_function(DOUBLE)
 def _times_total(vectors: pa.Array, totals: pa.Array) -> pa.Array:
     return pa.array((to_matrix(vectors) * to_matrix(totals, np.float64)).sum(axis=1))
 

@@ -20,12 +20,14 @@ def top_n(
     *,
     rank: str = "rank",
     ties_share_rank: bool = False,
+    already_cut: bool = False,
 ) -> DataFrame:
     """Keep the first `n` rows of each group in `order`, numbered from 1 in the column `rank`.
 
     Spark applies the limit in every task before it shuffles, so a group's final task gets at most
     `n` rows from each. On a cluster so wide that even those would outlast the rest of the stage,
-    the tasks' winners first meet in several smaller heats.
+    the tasks' winners first meet in several smaller heats. So do all rows if `n` is too large for
+    Spark's early limit, unless the tasks have `already_cut` them.
     """
     number = F.dense_rank() if ties_share_rank else F.row_number()
 
@@ -34,7 +36,9 @@ def top_n(
         return candidates.withColumn(rank, place).where(F.col(rank) <= n)
 
     slots = task_slots(rows.sparkSession)
-    heats = min(slots, math.ceil(n * slots / ROWS_PER_TASK))
+    early_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    is_cut_early = already_cut or n <= early_limit
+    heats = min(slots, math.ceil(n * slots / ROWS_PER_TASK)) if is_cut_early else slots
     if heats > 1:
         entered = rows.withColumn("_heat", F.spark_partition_id() % heats)
         rows = cut(entered, *keys, "_heat").drop("_heat")

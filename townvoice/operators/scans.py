@@ -37,6 +37,8 @@ MAX_BLOCK_ROWS = 32_768
 ENOUGH_BLOCKS = 6
 MAX_SPLIT_GROUPS = 200_000
 
+# Tiles differ in size; more tasks than cores let those that finish early take on further ones.
+_TILE_WAVES = 3
 _BATCH_ROWS = 4096
 _SIDES = ("asked", "offered")
 
@@ -111,7 +113,7 @@ def scan_in_tiles(
     asking, offering = as_side(questions, "asked"), as_side(corpus, "offered")
     sides = asking.unionByName(offering, allowMissingColumns=True)
     # A fixed count, since adaptive execution would size tasks by their bytes and not their work.
-    tasks = max(task_count(questions), task_count(corpus))
+    tasks = _TILE_WAVES * max(task_count(questions), task_count(corpus))
     return (
         _with_block_counts(sides, is_one_group=not within)
         .withColumn("row", blocks_to_join("asked"))

@@ -148,7 +148,8 @@ def knn_join(
     if part:
         winners = top_n(winners, ["query_id", id_column], [F.desc("score"), part], 1)
 
-    ranked = top_n(winners, ["query_id"], [F.desc("score"), id_column], n, ties_share_rank=True)
+    best_first = [F.desc("score"), id_column]
+    ranked = top_n(winners, ["query_id"], best_first, n, ties_share_rank=True, already_cut=True)
     return ranked.where("rank <= depth").select("query_id", "rank", *kept, "score").distinct()
 
 

@@ -45,8 +45,9 @@ def slice_corpus(documents: DataFrame, max_records: int = 0, offset: int = 0) ->
     if not touched:
         return documents.limit(0).withColumn("position", F.lit(0).cast("long"))
 
-    shifts = ", ".join(f"{each.range}, {start - each.first_serial}L" for each, start in touched)
-    position = (F.col("serial") + F.expr(f"map({shifts})")[F.col("range")]).alias("position")
+    shifts = {each.range: start - each.first_serial for each, start in touched}
+    by_range = ", ".join(str(shifts.get(number, "null")) for number in range(max(shifts) + 1))
+    position = F.expr(f"serial + get(array({by_range}), range)").alias("position")
     wanted = sorted_ids.select("document_id", position).where(position.between(offset, end - 1))
     is_nearby = F.col("document_id").between(touched[0][0].first_id, touched[-1][0].last_id)
     nearby = documents.where(is_nearby).dropDuplicates(["document_id"])

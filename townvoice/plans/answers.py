@@ -92,14 +92,21 @@ def owner_evidence_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_review_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every business, an account of its praise and complaints, and the reviews behind it."""
+    """For every business, an account of its praise, complaints and weak points, with sources."""
     data = Inputs(spark, data_dir)
     evidence = summary_evidence(data["standing_questions"], data["review_vectors"], data["reviews"])
     summaries = answers.summarize_businesses(
         data["businesses"], evidence, data["reviews"], _answerer(data)
     )
-    summary = F.col("answer").alias("summary")
-    return summaries.select("business_id", "business_name", "source_ids", summary)
+    return summaries.select(
+        F.col("query_id").alias("business_id"),
+        "business_name",
+        "praised_topics",
+        "criticized_topics",
+        "topics_to_improve",
+        "source_ids",
+        F.col("answer").alias("summary"),
+    )
 
 
 def raw_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:

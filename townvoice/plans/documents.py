@@ -32,7 +32,7 @@ def ingest_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What would become of every line of a delivery, to judge it before it is loaded."""
+    """What would become of every line of a delivery, to assess it before it is loaded."""
     lines = Inputs(spark, data_dir)["dump_lines"]
     return audit.per_corpus({c: line_outcomes(parse_dump(lines, c), c) for c in CORPORA})
 

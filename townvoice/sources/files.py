@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 PARQUET_FILES = "*.parquet"
-VISIBLE = "[!._]*"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,22 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _entries(spark: SparkSession, folder: str, pattern: str):
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-
-
 def names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a glob pattern. An absent folder has none."""
-    return (entry.getPath().getName() for entry in _entries(spark, folder, pattern))
-
-
-def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The size in bytes of each file in a folder that matches a glob pattern, by its path."""
-    entries = _entries(spark, folder, pattern)
-    return {entry.getPath().toString(): entry.getLen() for entry in entries}
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        for entry in file_system.listStatus(location, matching):
+            yield entry.getPath().getName()
 
 
 def discard_own_folder(spark: SparkSession, folder: str) -> None:

@@ -60,9 +60,10 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     The path may also hold a `Table`, such as an ingested delivery. An empty folder gives no rows.
     """
-    if files.exists(spark, path) and not any(files.names(spark, path, files.VISIBLE)):
+    table = Table(spark, path)
+    if files.exists(spark, path) and not table.is_started():
         return spark.createDataFrame([], schema)
-    return conform(Table(spark, path).read(), schema, path)
+    return conform(table.read(), schema, path)
 
 
 def table_path(data_dir: str, name: str) -> str:

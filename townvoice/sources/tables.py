@@ -3,9 +3,9 @@
 Overwriting a folder loses the old rows if the job dies. So each write goes to a new numbered
 subfolder, and counts only once Spark has put its ``_SUCCESS`` marker there::
 
-    00000001-full-<id>      all rows
-    00000002-changes-<id>   rows that replace or delete earlier ones with the same key
-    00000003-folded-<id>    all changes since the last full version, in one place
+    _versions/00000001-full-<id>      all rows
+    _versions/00000002-changes-<id>   rows that replace or delete earlier ones with the same key
+    _versions/00000003-folded-<id>    all changes since the last full version, in one place
 
 A table has one writer at a time. Old versions are never removed, because a query may still be
 reading them; `Table.superseded` lists them for a retention job.
@@ -16,16 +16,19 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townvoice.sources import files
+from townvoice.sources.files import PARQUET_FILES
 
 DELETED = "_deleted"
 MAX_CHANGE_VERSIONS = 16
 
+_VERSIONS = "_versions"
 _FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 _VERSION_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{_FULL}|{_CHANGES}|{_FOLDED})-(?P<id>\w+)")
 
@@ -60,24 +63,38 @@ class Table:
         base, changes = self.current_folders()
         return bool(base or changes)
 
+    def is_started(self) -> bool:
+        """Whether anything is stored here, or a first write is under way or was killed."""
+        return bool(self._versions()) or self.exists()
+
     def read(self, with_deleted: bool = False) -> DataFrame:
         """The current rows; `with_deleted` adds the rows that record deletions."""
         base, changes = self.current_folders()
-        return _union(self._resolve([base] if base else [], changes, with_deleted))
+        return _union(self._resolve([self._scan(*base)] if base else [], changes, with_deleted))
+
+    def read_in_parts(self, part_bytes: int) -> tuple[list[DataFrame], str]:
+        """The current rows in disjoint parts that each read about `part_bytes` of files.
 
-    def read_in_parts(self, part_bytes: int) -> list[DataFrame]:
-        """The current rows in disjoint parts that each read about `part_bytes` of files."""
+        Also returns a fingerprint that stays the same only as long as the parts do.
+        """
         base, changes = self.current_folders()
-        parts: dict[int, list[str]] = {}
+        stored = self._data_files(base) if base else []
+        groups: dict[int, list[str]] = {}
         seen = 0
-        for folder in base:
-            for path, size in sorted(files.sizes(self.spark, folder, files.PARQUET_FILES).items()):
-                parts.setdefault(seen // part_bytes, []).append(path)
-                seen += size
-        frames = self._resolve(list(parts.values()), changes, with_deleted=False)
-        # Changes may have brought columns that the full version lacks.
-        all_columns = _union([frames[0], frames[-1]]).limit(0)
-        return [_union([all_columns, frame]) for frame in frames] if changes else frames
+        for path, size, _ in stored:
+            groups.setdefault(seen // part_bytes, []).append(path)
+            seen += size
+        root = {"basePath": self.path} if base == [self.path] else {}
+        if len(groups) > 1:
+            base_parts = [self._scan(*paths, **root) for paths in groups.values()]
+        else:
+            base_parts = [self._scan(*base)] if base else []
+        parts = self._resolve(base_parts, changes, with_deleted=False)
+        if changes:
+            # Changes may have brought columns that the full version lacks.
+            all_columns = _union([parts[0], parts[-1]]).limit(0)
+            parts = [_union([all_columns, part]) for part in parts]
+        return parts, fingerprint(base, stored, changes, part_bytes)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They may be computed from the table itself."""
@@ -139,16 +156,14 @@ class Table:
                 return [folder, *self._complete_parts(folder)], changes
             changes.insert(0, folder)
             folded = version["kind"] == _FOLDED
-        visible = files.names(self.spark, self.path, files.VISIBLE)
-        has_plain_files = not all(map(_VERSION_NAME.fullmatch, visible))
+        has_plain_files = any(files.names(self.spark, self.path, "[!._]*"))
         return [self.path] if has_plain_files else [], changes
 
     def _resolve(
-        self, base_parts: list[list[str]], changes: list[str], with_deleted: bool
+        self, frames: list[DataFrame], changes: list[str], with_deleted: bool
     ) -> list[DataFrame]:
-        if not base_parts and not changes:
+        if not frames and not changes:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        frames = [self._scan(*paths) for paths in base_parts]
         if changes:
             latest = self._latest(changes)
             untouched = [f.join(latest, list(self.key), "left_anti")[f.columns] for f in frames]
@@ -168,19 +183,28 @@ class Table:
         numbered = _union(stamped).withColumn("_place", F.row_number().over(newest_first))
         return numbered.where(F.col("_place") == 1).drop("_age", "_place")
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.option("pathGlobFilter", files.PARQUET_FILES).parquet(*paths)
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.options(pathGlobFilter=PARQUET_FILES, **options).parquet(*paths)
+
+    def _data_files(self, folders: list[str]) -> list[tuple[str, int, int]]:
+        """The path, size and time of change of every file that has rows; only footers are read."""
+        described = self._scan(*folders).selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_size",
+            "unix_millis(_metadata.file_modification_time)",
+        )
+        return sorted((unquote(uri), *facts) for uri, *facts in described.distinct().collect())
 
     def _versions(self) -> list[re.Match]:
-        matches = map(_VERSION_NAME.fullmatch, sorted(files.names(self.spark, self.path, "[0-9]*")))
-        return [match for match in matches if match]
+        names = sorted(files.names(self.spark, f"{self.path}/{_VERSIONS}", "*"))
+        return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
 
     def _folder(self, version: re.Match) -> str:
-        return f"{self.path}/{version.string}"
+        return f"{self.path}/{_VERSIONS}/{version.string}"
 
     def _next_version(self, kind: str) -> str:
         number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        return f"{self.path}/{number:08d}-{kind}-"
+        return f"{self.path}/{_VERSIONS}/{number:08d}-{kind}-"
 
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/_SUCCESS")

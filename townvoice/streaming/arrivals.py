@@ -79,3 +79,14 @@ class Schedule:
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
         with _state_defaults(stream.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = queries
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
