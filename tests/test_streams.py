@@ -14,7 +14,7 @@ from townvoice.plans.inputs import Inputs
 from townvoice.schemas import TABLES
 from townvoice.sources.tables import Table
 from townvoice.streaming import dashboard, documents, search
-from townvoice.streaming.arrivals import Schedule, read_arrivals
+from townvoice.streaming.arrivals import Schedule, await_all, read_arrivals
 
 
 @dataclass(frozen=True)
@@ -90,3 +90,15 @@ def test_a_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, name):
     assert len(table.merges) == 4
     expected = connect(odd_dir).sql(getattr(streams_sql, f"STREAM_{name}")).to_arrow_table()
     assert differences(table.read().select(expected.column_names).toArrow(), expected) == ""
+
+
+def test_a_failing_stream_stops_those_that_would_run_forever(spark, odd_dir, tmp_path):
+    def break_down(_) -> None:
+        raise RuntimeError("power cut")
+
+    reviews = Inputs(spark, odd_dir).stream("reviews")
+    sound = Schedule(f"{tmp_path}/sound", "1 second").start(reviews, lambda batch: batch.count())
+    failing = Schedule(f"{tmp_path}/failing", "1 second").start(reviews, break_down)
+    with pytest.raises(Exception, match="power cut"):
+        await_all(sound, failing)
+    assert not sound.isActive
