@@ -140,7 +140,8 @@ def _terminal_counts(pre_tokens: pa.Array, vocabulary: UnigramVocabulary) -> np.
     return counts
 
 
-def _count(texts: pa.Array, vocabulary: UnigramVocabulary) -> pa.Array:
+def token_counts(texts: pa.Array, vocabulary: UnigramVocabulary) -> pa.Array:
+    """The tokens in each of some texts, from one trie of all their distinct pre-tokens."""
     texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
     data, text_bounds = arrays.from_binary(spaced)
@@ -168,5 +169,5 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     of text at a time, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    tokens = map_texts(lambda texts: _count(texts, shared.value), "long", _TRIE_TEXT_BYTES)
+    tokens = map_texts(lambda texts: token_counts(texts, shared.value), "long", _TRIE_TEXT_BYTES)
     return spread(docs).withColumn("n_tokens", tokens)
