@@ -50,6 +50,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark would compute the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def matrix(table: pa.Table, column: str = "embedding") -> np.ndarray:
     """A vector column as a matrix of doubles."""
     return np.array(table[column].to_pylist(), dtype=np.float64)

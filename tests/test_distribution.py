@@ -1,15 +1,22 @@
 """Hot keys are split, and splitting changes no result."""
 
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 from townvoice.operators import ranking, sums
 from townvoice.operators.components import connected_components
-from townvoice.operators.distribution import MAX_BROADCAST_ROWS, broadcast_if_few, lookup_join
+from townvoice.operators.distribution import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    lookup_join,
+)
+from townvoice.operators.feedback import feedback_log
 from townvoice.operators.ranking import top_n
 from townvoice.operators.slicing import slice_corpus
 
@@ -46,6 +53,30 @@ def test_groups_are_cut_before_the_shuffle_and_heats_change_nothing(skewed, monk
     assert tuples(top_n(skewed, ["key"], [F.desc("id")], 4)) == tuples(direct)
 
 
+def test_many_splits_on_few_cores_swamp_no_task_of_the_feedback_log(
+    spark, configure, monkeypatch, tmp_path
+):
+    rows = spark.range(0, 6000, 1, 60).selectExpr(
+        "string(id) AS review_id",
+        "'busiest' AS business_id",
+        "date_add(date'2020-01-01', int(id % 999)) AS review_date",
+        "sha2(string(id), 512) AS text",
+    )
+    rows.write.parquet(f"{tmp_path}/reviews")
+    expected = tuples(feedback_log(rows, n=10), "rank", "review_id", "text")
+    configure({"spark.sql.files.maxPartitionBytes": "12k"})
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 50)
+    reviews = spark.read.parquet(f"{tmp_path}/reviews")
+
+    widths = [reviews.rdd.getNumPartitions(), *ranking.heat_counts(reviews, 10), 1]
+    assert widths[0] >= 60 and len(widths) == 4
+    assert all(10 * min(senders, 60) / heats <= 50 for senders, heats in pairwise(widths))
+    log = feedback_log(reviews, n=10)
+    assert tuples(log, "rank", "review_id", "text") == expected
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(log))
+    assert len(scans) == 2 and not any("text" in scan and "date" in scan for scan in scans)
+
+
 def test_slices_cover_the_corpus_even_if_most_of_it_is_one_document(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids = [f"d{n}" for n in range(50)] + ["d25"] * 80 + ["d😀", "d！"]

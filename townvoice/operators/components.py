@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townvoice.functions.matrices import dense_ranks
-from townvoice.operators.distribution import task_slots
+from townvoice.operators.distribution import lookup_join, task_slots
 from townvoice.sources.workspace import materialize
 
 EDGES_PER_TASK = 250_000
@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     A region with at most `edges_per_task` edges is solved by one task in the first step. A larger
     one is dealt to many, each merges the nodes that its share connects, and the shrunken graph goes
     into the next step. Merging towards random names makes the number of steps logarithmic even for
-    a long chain (Bögeholz, Brand and Todor, 2020).
+    a long chain (Bögeholz, Brand and Todor, 2020). A giant component or a hub is a hot key in the
+    joins of each step, and is salted there. `edges` is read several times, so it should be stored.
     """
     ends = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     labels = ends.withColumn("component", _random_name("node", 0))
@@ -57,24 +58,30 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         total, large = sizes.agg(F.sum("count"), F.collect_list(oversized)).first()
         place = F.when(region.isin(large), F.xxhash64("source", "target")).otherwise(region)
         tasks = max(task_slots(edges.sparkSession), math.ceil((total or 0) / edges_per_task))
+        fits_one_task = (total or 0) <= edges_per_task
         merges = (
-            edges.repartition(tasks, place)
+            (edges.coalesce(1) if fits_one_task else edges.repartition(tasks, place))
             .select("source", "target")
             .mapInArrow(_least_reachable, "node string, least string")
             .groupBy(F.col("node").alias("old"))
             .agg(_random_name(F.min("least"), step).alias("new"))
         )
+        if not large and step == 1:
+            # Every node is still a component of its own, so no key of this join can be hot.
+            named = labels.join(merges, F.col("component") == F.col("old"))
+            return named.select("node", F.col("new").alias("component"))
         if not large:
-            return _rename(labels, "component", merges)
+            return _rename(labels, "component", "node", merges)
         merges = materialize(merges)
-        labels = materialize(_rename(labels, "component", merges))
-        shrunk = _rename(_rename(edges, "source", merges), "target", merges)
+        labels = materialize(_rename(labels, "component", "node", merges))
+        half_renamed = materialize(_rename(edges, "source", "target", merges))
+        shrunk = _rename(half_renamed, "target", "source", merges)
         undirected = shrunk.where(F.col("source") != F.col("target")).withColumns(
             {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
         )
         edges = materialize(undirected.distinct())
 
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    matched = rows.join(merges.withColumnRenamed("old", column), column, "left")
+def _rename(rows: DataFrame, column: str, scatter_by: str, merges: DataFrame) -> DataFrame:
+    matched = lookup_join(rows, merges.withColumnRenamed("old", column), [column], scatter_by)
     return matched.withColumn(column, F.coalesce("new", column)).select(rows.columns)

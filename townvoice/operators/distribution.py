@@ -25,7 +25,7 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a result's size. It needs no job, and is high after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -49,8 +49,27 @@ def task_count(rows: DataFrame) -> int:
     return max(task_slots(rows.sparkSession), _input_splits(rows, _TASK_BYTES))
 
 
+def reading_tasks(rows: DataFrame) -> int:
+    """About how many tasks read the tables behind `rows`."""
+    split_bytes = _sql_settings(rows.sparkSession).filesMaxPartitionBytes()
+    return max(task_slots(rows.sparkSession), _input_splits(rows, split_bytes))
+
+
+def _sql_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
+
+
+def is_quick_to_read(rows: DataFrame) -> bool:
+    """Whether one short wave of tasks reads all tables behind `rows`, so a further job saves nothing.
+
+    Turning broadcasts off turns off the shortcuts that depend on this, too.
+    """
+    spark = rows.sparkSession
+    return _broadcast_limit(spark) >= 0 and _input_splits(rows, _TASK_BYTES) < task_slots(spark)
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
@@ -68,11 +87,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if _input_splits(rows, _SMALLEST_SPLIT_BYTES) >= cores else rows.repartition(cores)
 
 
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Combine a large table's splits, without a shuffle, for work whose output is per task."""
+def long_task_count(rows: DataFrame) -> int:
+    """A few waves of tasks, or as many as it takes to keep each one's input bounded."""
     tasks = task_count(rows)
     few_waves = 4 * task_slots(rows.sparkSession)
-    return rows.coalesce(max(min(tasks, few_waves), tasks * _TASK_BYTES // _LONG_TASK_BYTES))
+    return max(min(tasks, few_waves), tasks * _TASK_BYTES // _LONG_TASK_BYTES)
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Combine a large table's splits, without a shuffle, for work whose output is per task."""
+    return rows.coalesce(long_task_count(rows))
 
 
 @dataclass(frozen=True)
@@ -150,7 +174,7 @@ def lookup_join(
     A lookup table within Spark's broadcast threshold is broadcast. A larger one is shuffled, and
     the rows of hot keys are then split by their `scatter_by` column.
     """
-    if _estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+    if estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salting = Salting.measure(rows, keys, scatter_by)
     return salting.join(salting.scatter(rows), lookup, how)

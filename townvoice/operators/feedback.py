@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townvoice.functions.ratings import NEUTRAL, POSITIVE
-from townvoice.operators.ranking import top_n
+from townvoice.operators.ranking import heat_counts, top_n
 
 RECENT_PER_SENTIMENT = 6
 LOG_LENGTH = 100
 
 
 def latest_reviews(reviews: DataFrame, *keys: str, n: int = 3) -> DataFrame:
-    """The `n` newest reviews per group with their ``rank``; undated ones last, ties by id."""
+    """The `n` newest reviews per group with their ``rank``; undated ones last, ties by id.
+
+    If the table is so large that ranking takes several shuffles, texts are fetched afterwards.
+    """
     newest_first = [F.desc_nulls_last("review_date"), "review_id"]
-    return top_n(reviews.dropna(subset=keys), keys, newest_first, n)
+    grouped = reviews.dropna(subset=keys)
+    texts = [name for name in ("text", "document_text") if name in reviews.columns]
+    if not (texts and heat_counts(reviews, n)):
+        return top_n(grouped, keys, newest_first, n)
+    wording = reviews.select("review_id", *texts).dropDuplicates(["review_id"])
+    return top_n(grouped.drop(*texts), keys, newest_first, n).join(wording, "review_id", "left")
 
 
 def feedback_log(reviews: DataFrame, key: str = "business_id", n: int = LOG_LENGTH) -> DataFrame:

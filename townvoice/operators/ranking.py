@@ -6,12 +6,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townvoice.operators.distribution import task_slots
+from townvoice.operators.distribution import reading_tasks
 
 # About as many rows as one task reads from its file split.
 ROWS_PER_TASK = 100_000
 
 
+def heat_counts(rows: DataFrame, n: int, cut_by_tasks: int | None = None) -> list[int]:
+    """How many heats each level of a `top_n` has; none if one task can take all winners."""
+    senders = cut_by_tasks or reading_tasks(rows)
+    senders_per_heat = max(2, ROWS_PER_TASK // max(n, 1))
+    early_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    counts = [] if cut_by_tasks or n <= early_limit else [senders]
+    while (senders := math.ceil(senders / senders_per_heat)) > 1:
+        counts.append(senders)
+    return counts
+
+
 def top_n(
     rows: DataFrame,
     keys: Sequence[str],
@@ -20,14 +31,14 @@ def top_n(
     *,
     rank: str = "rank",
     ties_share_rank: bool = False,
-    already_cut: bool = False,
+    cut_by_tasks: int | None = None,
 ) -> DataFrame:
     """Keep the first `n` rows of each group in `order`, numbered from 1 in the column `rank`.
 
     Spark applies the limit in every task before it shuffles, so a group's final task gets at most
-    `n` rows from each. On a cluster so wide that even those would outlast the rest of the stage,
-    the tasks' winners first meet in several smaller heats. So do all rows if `n` is too large for
-    Spark's early limit, unless the tasks have `already_cut` them.
+    `n` rows from each. If the input has so many splits that even those are over `ROWS_PER_TASK`,
+    the winners first meet in a tree of heats. So do all rows if `n` is too large for Spark's early
+    limit, unless `cut_by_tasks` tells how many tasks have already cut them.
     """
     number = F.dense_rank() if ties_share_rank else F.row_number()
 
@@ -35,14 +46,10 @@ def top_n(
         place = number.over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= n)
 
-    slots = task_slots(rows.sparkSession)
-    early_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    is_cut_early = already_cut or n <= early_limit
-    heats = min(slots, math.ceil(n * slots / ROWS_PER_TASK)) if is_cut_early else slots
-    if heats > 1:
-        entered = rows.withColumn("_heat", F.spark_partition_id() % heats)
-        rows = cut(entered, *keys, "_heat").drop("_heat")
-    return cut(rows, *keys)
+    levels, place = heat_counts(rows, n, cut_by_tasks), F.spark_partition_id()
+    for heats in levels:
+        rows, place = cut(rows.withColumn("_heat", place % heats), *keys, "_heat"), F.col("_heat")
+    return cut(rows.drop("_heat") if levels else rows, *keys)
 
 
 def list_in_order(value: Column | str, rank: str = "rank") -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from townvoice.functions.matrices import in_blocks, inner_products, to_matrix
 from townvoice.functions.shortlists import EXCLUDED, ScoreBlock, Shortlists
+from townvoice.operators.distribution import long_task_count
 from townvoice.operators.ranking import top_n
 from townvoice.operators.scans import scan, scan_in_tiles
 from townvoice.schemas import DOUBLE, LONG
@@ -149,7 +150,8 @@ def knn_join(
         winners = top_n(winners, ["query_id", id_column], [F.desc("score"), part], 1)
 
     best_first = [F.desc("score"), id_column]
-    ranked = top_n(winners, ["query_id"], best_first, n, ties_share_rank=True, already_cut=True)
+    tasks = long_task_count(vectors)
+    ranked = top_n(winners, ["query_id"], best_first, n, ties_share_rank=True, cut_by_tasks=tasks)
     return ranked.where("rank <= depth").select("query_id", "rank", *kept, "score").distinct()
 
 
