@@ -229,6 +229,7 @@ def bm25_top_k(
         .sortWithinPartitions("task", "kind", "cluster", size.desc())
         .mapInArrow(search.__call__, _HITS)
     )
-    best = top_n(local_hits, ["query_id", "version"], [F.desc("score"), "doc_id"], k, already_cut=True)
+    best_first = [F.desc("score"), "doc_id"]
+    best = top_n(local_hits, ["query_id", "version"], best_first, k, cut_by_tasks=shards)
     doc_id = F.nullif(F.col("doc_id"), F.lit(LAST_ID)).alias("doc_id")
     return best.select("query_id", "rank", doc_id, "score")
