@@ -13,6 +13,7 @@ from townvoice.operators import ranking, sums
 from townvoice.operators.components import connected_components
 from townvoice.operators.distribution import (
     MAX_BROADCAST_ROWS,
+    Salting,
     broadcast_if_few,
     lookup_join,
 )
@@ -40,6 +41,13 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(
     assert shares.agg(F.max("count")).first()[0] < 1500
 
 
+def test_a_key_is_hot_against_the_width_of_the_shuffle_and_salted_by_its_size(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "100"})
+    key = "CASE WHEN id < 200 THEN -1 WHEN id < 3000 THEN -2 ELSE id END AS key"
+    salting = Salting.measure(spark.range(10_000).selectExpr("id", key), ["key"], "id")
+    assert {salts: len(keys) for salts, keys in salting.hot_hashes.items()} == {8: 1, 128: 1}
+
+
 def test_rows_are_broadcast_only_within_the_bound(skewed):
     assert broadcast_if_few(skewed, MAX_BROADCAST_ROWS) is not skewed
     assert broadcast_if_few(skewed, MAX_BROADCAST_ROWS + 1) is skewed

@@ -1,8 +1,9 @@
 """Deciding where rows go: size-checked broadcasts, salted joins and task counts."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 _SALT = "_salt"
+_MIN_HOT_ROWS = 32
 # Spark makes no file split smaller than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _TASK_BYTES = 32 << 20
@@ -64,7 +66,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def is_quick_to_read(rows: DataFrame) -> bool:
-    """Whether one short wave of tasks reads all tables behind `rows`, so a further job saves nothing.
+    """Whether one short wave of tasks reads all tables behind `rows`.
 
     Turning broadcasts off turns off the shortcuts that depend on this, too.
     """
@@ -105,19 +107,20 @@ class Salting:
 
     A row's salt follows from its value in the column `by`, and not from chance, so a task that is
     run again sends each row to the same place. If copies of one row are too many for a task, the
-    number of their input partition tells them apart.
+    number of their input partition tells them apart. `hot_hashes` lists the hashes of the hot keys
+    under the number of salts that each gets.
     """
 
     keys: tuple[str, ...]
     by: str
-    hot_hashes: tuple[int, ...] = ()
-    salts: int = 1
+    hot_hashes: Mapping[int, Sequence[int]] = field(default_factory=dict)
     has_many_copies: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], by: str) -> "Salting":
         """Find the keys, null included, with more than half of one task's fair share of rows."""
-        shares = 2 * task_slots(rows.sparkSession)
+        spark = rows.sparkSession
+        shares = 2 * max(task_slots(spark), _sql_settings(spark).numShufflePartitions())
         # Distinct rows fill these buckets evenly, so only copies can make one of them hot.
         bucket = F.pmod(F.xxhash64(*keys, by), F.lit(16 * shares)).alias("bucket")
         largest = (
@@ -127,17 +130,14 @@ class Salting:
             .orderBy(F.desc("size"))
             .take(2 * shares + 1)
         )
-        hot = [group for group in largest if group.size * shares > largest[0].size]
-        hot_keys = [group for group in hot if group.key is not None]
-        if not hot_keys:
-            return cls(tuple(keys), by)
-        return cls(
-            tuple(keys),
-            by,
-            hot_hashes=tuple(group.key for group in hot_keys),
-            salts=math.ceil(2 * shares * hot_keys[0].size / largest[0].size),
-            has_many_copies=any(group.bucket is not None for group in hot),
-        )
+        total = largest[0].size if largest else 0
+        hot = [group for group in largest if group.size > max(total / shares, _MIN_HOT_ROWS)]
+        hot_hashes = defaultdict(list)
+        for group in hot:
+            if group.key is not None:
+                salts = 2 ** math.ceil(math.log2(2 * shares * group.size / total))
+                hot_hashes[salts].append(group.key)
+        return cls(tuple(keys), by, hot_hashes, any(group.bucket is not None for group in hot))
 
     @property
     def join_keys(self) -> list[str]:
@@ -163,7 +163,9 @@ class Salting:
         return scattered.join(lookup, self.join_keys, how).drop(_SALT)
 
     def _salt_count(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hot_hashes), self.salts).otherwise(1)
+        key = F.xxhash64(*self.keys)
+        counts = (F.when(key.isin(*hashes), salts) for salts, hashes in self.hot_hashes.items())
+        return F.coalesce(*counts, F.lit(1))
 
 
 def lookup_join(
