@@ -1,6 +1,7 @@
 """Estimates stay within their stated error of the exact results."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.support import connect, matrix, tuples
 from townvoice.jobs.indexes import read_cell_index, write_cell_index
-from townvoice.operators.cell_index import Effort, search_cells
+from townvoice.operators import cell_index
+from townvoice.operators.cell_index import Effort, plan_visits, search_cells
 from townvoice.operators.compression import compress_vectors
 from townvoice.operators.kpis import customer_reach
-from townvoice.operators.similarity import knn_join
+from townvoice.operators.similarity import Conditions, knn_join
 from townvoice.plans import approximate, dashboard, documents, search_sql
 from townvoice.plans.documents_sql import ALL_DOCUMENTS
 from townvoice.plans.inputs import Inputs
+from townvoice.sources.workspace import materialize
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -92,6 +95,38 @@ def test_an_index_is_exact_at_full_effort_and_fills_lists_at_none(
     assert search_cells(questions, index, 30, effort=Effort(0.0, 0)).count() == len(exact)
 
 
+def test_cells_stay_small_with_few_regions_and_a_crowd_of_equal_vectors(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    for name, value in {"MAX_CELLS": 2, "BLOCK_ROWS": 700, "MAX_MEAN_CELL_ROWS": 10}.items():
+        monkeypatch.setattr(cell_index, name, value)
+    data = Inputs(spark, sample_dir)
+    questions, vectors = data.question_vectors(), data.review_vectors()
+    crowd = vectors.limit(1).selectExpr("explode(sequence(1, 1200)) AS n", "embedding")
+    vectors = materialize(vectors.union(crowd.selectExpr("string(n)", "embedding")))
+    write_cell_index(vectors, str(tmp_path))
+    index = read_cell_index(spark, str(tmp_path))
+    assert tuple(index.cells.agg(F.max("size"), F.sum("size")).first()) == (20, vectors.count())
+
+    exact = knn_join(questions, vectors, 10)
+    tenth_best = dict(tuples(exact.where("rank = 10"), "query_id", "score"))
+    found = tuples(search_cells(questions, index, 10), "query_id", "score")
+    assert np.mean([score >= tenth_best[question] for question, score in found]) >= 0.9
+
+
+def test_ten_times_the_vectors_cost_under_three_times_the_rows(spark, data_root, tmp_path):
+    scored = []
+    for name in ("sf0.01", "sf0.1"):
+        data = Inputs(spark, str(data_root / name))
+        write_cell_index(data.review_vectors(), f"{tmp_path}/{name}")
+        index = replace(read_cell_index(spark, f"{tmp_path}/{name}"), entries=None)
+        questions = data.question_vectors().withColumn("depth", F.lit(10))
+        visited = plan_visits(questions, index, Conditions(), Effort()).join(index.cells, "cell")
+        (rows,) = visited.agg(F.sum("size")).first()
+        scored.append(rows / questions.count() + index.cells.count())
+    assert scored[1] < 3 * scored[0]
+
+
 def test_a_compressed_vector_takes_one_byte_per_value(spark, odd_dir):
     compressed = compress_vectors(Inputs(spark, odd_dir).review_vectors())
     assert compressed.dtypes == [("review_id", "string"), ("codes", "binary"), ("step", "float")]

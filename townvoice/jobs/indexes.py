@@ -1,15 +1,17 @@
 """Storing and loading the clusterings and cell indexes that are derived from vectors."""
 
+import math
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.functions.vectors import is_zero
-from townvoice.operators.cell_index import CellIndex, build_cell_index
+from townvoice.operators.cell_index import CellIndex, describe_cells, file_vectors
 from townvoice.operators.clustering import (
     assign_cells,
     cached_points,
     centres_frame,
-    centres_matrix,
     first_vectors,
     kmeans,
 )
@@ -38,23 +40,29 @@ def write_vector_cells(
     return sized.select(id_column, "cell", "cell_size", "similarity")
 
 
-def write_cell_index(vectors: DataFrame, path: str) -> None:
-    """Build a cell index and store it with the entries of each cell side by side.
+def _index_tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
+    # A search skips whole row groups, so each should hold only a few cells.
+    small_groups = {"parquet.block.size": str(2 << 20)}
+    return Table(spark, f"{folder}/entries", options=small_groups), Table(spark, f"{folder}/cells")
+
+
+def write_cell_index(vectors: DataFrame, folder: str) -> None:
+    """File all vectors under cells, and store the tables ``entries`` and ``cells`` in `folder`.
 
-    Centres and entries share one table, so a search never sees those of two different builds.
+    Both carry the name of this build, so a search never mixes those of two builds.
     """
-    spark = vectors.sparkSession
+    entries, cells = _index_tables(vectors.sparkSession, folder)
     with cached_points(vectors) as points:
-        index = build_cell_index(points)
-        # Unlike a repartition, a rebalance splits a cell that is too large for one task.
-        entries = index.entries.hint("rebalance", F.col("cell")).sortWithinPartitions("cell")
-        centres = centres_frame(spark, index.centres)
-        Table(spark, path).replace(entries.unionByName(centres, allowMissingColumns=True))
-
-
-def read_cell_index(spark: SparkSession, path: str) -> CellIndex:
-    """The index that `write_cell_index` stored at `path`."""
-    rows = Table(spark, path).read()
-    is_entry = F.isnotnull(rows.columns[0])
-    centres = centres_matrix(rows.where(~is_entry).select("cell", "centre"))
-    return CellIndex(centres, rows.where(is_entry).drop("centre"))
+        build = {"build": uuid4().hex, "size": points.count()}
+        _, _, filed = file_vectors(points, regions=math.ceil(math.sqrt(build["size"]) / 8))
+        entries.replace(filed.withMetadata("cell", build))
+    cells.replace(describe_cells(entries.read()).withMetadata("cell", build))
+
+
+def read_cell_index(spark: SparkSession, folder: str) -> CellIndex:
+    """The index that `write_cell_index` stored in `folder`."""
+    entries, cells = (table.read() for table in _index_tables(spark, folder))
+    build = entries.schema["cell"].metadata
+    if build != cells.schema["cell"].metadata:
+        raise ValueError(f"the last build of the index in {folder} did not finish")
+    return CellIndex(entries.drop("region", "centre"), cells, build["size"])

@@ -44,7 +44,6 @@ class Generator:
     save_every: float = 20_000
 
 
-_MIN_WORDS_PER_SOURCE = 20
 _MESSAGE = re.compile(r"USER QUESTION:\n(.*?)\n\nRETRIEVED [^\n]* INFORMATION:\n(.*)", re.DOTALL)
 _HEADING = re.compile(r"(?:\A|─\n\n)((?:REVIEW|BUSINESS PROFILE) \d+)\n")
 _NAME_OR_RATING = re.compile(r"^(?:Business|Name|Rating): (.*)", re.MULTILINE)
@@ -55,6 +54,15 @@ def _word_set(text: str) -> set[str]:
     return set(re.findall(r"\w{4,}", text.lower()))
 
 
+def _within_budget(lines: list[str], budget: int) -> list[str]:
+    """Cut the longest lines until all have `budget` words together."""
+    words = [line.split(" ") for line in lines]
+    for done, line in enumerate(sorted(words, key=len)):
+        del line[math.ceil(budget / (len(words) - done)) :]
+        budget -= len(line)
+    return [" ".join(line) for line in words if line]
+
+
 def _quote_evidence(prompt: Prompt) -> str:
     question, context = _MESSAGE.match(prompt.user_message).groups()
     asked = _word_set(question)
@@ -66,9 +74,7 @@ def _quote_evidence(prompt: Prompt) -> str:
         sentences = _SENTENCE.findall(document.split("\nContent:", 1)[-1])
         best = max(sentences, key=lambda text: len(asked & _word_set(text)), default="")
         lines.append(f"- {heading} ({source}): {best}")
-    lines = lines[: max(prompt.max_tokens // _MIN_WORDS_PER_SOURCE, 1)] or [context]
-    words_per_line = prompt.max_tokens // len(lines)
-    return "\n".join(" ".join(line.split(" ")[:words_per_line]) for line in lines)
+    return "\n".join(_within_budget(lines or [context], prompt.max_tokens))
 
 
 def extractive_generator() -> Generator:

@@ -1,5 +1,9 @@
 """Approximate search: vectors are filed under k-means cells, and a question visits only a few.
 
+There are two levels of centres. Those of the regions are learnt from all vectors together, and are
+few enough to broadcast. Each region is then cut into cells of bounded size by tasks of its own.
+The cells' centres are a table like any other, so their number has no limit.
+
 Cells are visited in the order of their centres' scores until they hold enough candidates. Since
 "enough" counts only the vectors that pass a question's filters, narrow filters are searched in full
 and every list is filled. Scores are always the true ones.
@@ -8,15 +12,16 @@ and every list is filled. Scores are always the true ones.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from townvoice.functions.matrices import in_blocks, inner_products, to_matrix
+from townvoice.functions.matrices import in_blocks, inner_products, to_matrix, to_packed
 from townvoice.functions.vectors import is_zero
 from townvoice.operators.clustering import (
     MAX_CELLS,
@@ -24,108 +29,171 @@ from townvoice.operators.clustering import (
     cached_points,
     first_vectors,
     kmeans,
+    local_kmeans,
 )
+from townvoice.operators.distribution import task_count
 from townvoice.operators.scans import scan
 from townvoice.operators.similarity import (
-    SCORE,
     Conditions,
     InnerProduct,
     fields_of,
     knn_join,
     neighbor_join,
-    whole_batch,
 )
-from townvoice.schemas import LONG
 from townvoice.sources.workspace import materialize
 
 TRAINING_PASSES = 2
-TRAINING_VECTORS_PER_CELL = 256
+LOCAL_PASSES = 4
+# No cell has more than twice as many vectors.
+MAX_MEAN_CELL_ROWS = 1024
+# A larger region is dealt to several tasks, each of which makes cells of its share.
+BLOCK_ROWS = 32_768
+
+_ROUTES = "cell long, score double, passing long, wanted long"
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """`entries` are vectors with their id first, their ``cell`` and any columns to filter on."""
+    """`entries` are vectors with their id first, their ``cell`` and any columns to filter on.
+
+    `cells` is what `describe_cells` said of them when they were filed, and `size` is their number.
+    """
 
-    centres: np.ndarray
     entries: DataFrame
+    cells: DataFrame
+    size: int
 
 
 @dataclass(frozen=True)
 class Effort:
     """How many candidates a question scores at least: more gives higher recall and more work.
 
-    It is a `share` of the vectors that pass its filters, or `per_cell` times the index's number of
-    cells if that is more, which it is for small corpora.
+    It is `per_root` times the cube root of the index's size, or a `share` of it if that is more.
     """
 
-    share: float = 0.03
-    per_cell: int = 8
+    share: float = 0.0
+    per_root: float = 100
 
+    def candidates(self, size: int) -> int:
+        """The number for an index of `size` vectors."""
+        return math.ceil(max(self.share * size, self.per_root * math.cbrt(size)))
 
-def build_cell_index(points: DataFrame, fineness: float = 2.0) -> CellIndex:
-    """File each of ``n`` `cached_points` under one of ``fineness * sqrt(n)`` cells.
 
-    The centres are learnt from as many of them as it takes to place them well.
-    """
-    count = points.count()
-    cells = min(MAX_CELLS, math.ceil(fineness * math.sqrt(count)))
-    enough = cells * TRAINING_VECTORS_PER_CELL
-    training = points.sample(enough / count, seed=0) if count > enough else points
-    seeds = first_vectors(training, F.xxhash64(points.columns[0]), cells).astype(np.float32)
-    centres = kmeans(training, seeds, TRAINING_PASSES)
-    return CellIndex(centres, assign_cells(points, centres).drop("similarity"))
+def _cell_rows(size: int) -> int:
+    return min(MAX_MEAN_CELL_ROWS, max(1, round(2 * math.cbrt(size))))
 
 
-def _plan_visits(
-    questions: DataFrame, index: CellIndex, conditions: Conditions, effort: Effort
-) -> DataFrame:
-    """The ``cells`` that each question should visit, found without reading any stored vector."""
-    centres = questions.sparkSession.sparkContext.broadcast(index.centres)
-    counted = [StructField("cell", IntegerType()), SCORE, StructField("passing", LONG)]
-    schema = StructType([*fields_of(questions, "query_id"), *counted])
-
-    def count_passing(asked: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for unordered in batches:
-            batch = unordered.sort_by("cell")
-            cells, starts = np.unique(batch["cell"], return_index=True)
-            passing, embeddings = conditions.mask(asked, batch), to_matrix(asked["embedding"])
-            for askers, rows in whole_batch(asked, batch):
-                weights = passing(askers, rows) * batch["count"].to_numpy()
-                counts = np.add.reduceat(weights, starts, axis=1)
-                scores = inner_products(embeddings[askers], centres.value[cells])
-                i, j = np.nonzero(counts)
-                found = [asked["query_id"].take(askers[i]), cells[j], scores[i, j], counts[i, j]]
-                yield pa.table(found, names=schema.names)
-
-    kinds = index.entries.groupBy("cell", *conditions.equal, *conditions.at_least).count()
-    per_cell = (
-        scan(questions, kinds.sortWithinPartitions("cell"), count_passing, schema)
-        .groupBy("query_id", "cell")
-        .agg(F.max("score").alias("score"), F.sum("passing").alias("passing"))
+def _split_block(block: pa.Table, cell_rows: int) -> pa.Table:
+    """Add each row's ``cell``, and on the first row of a cell its ``centre``."""
+    block = block.sort_by("draw")
+    points = to_matrix(block["embedding"]).astype(np.float32)
+    centres, nearest = local_kmeans(points, math.ceil(len(points) / cell_rows), LOCAL_PASSES)
+    order = np.argsort(nearest, kind="stable")
+    nearest = nearest[order]
+    # K-means can't part equal vectors, so a crowd of them becomes several cells with one centre.
+    is_first = (np.arange(len(order)) - np.searchsorted(nearest, nearest)) % (2 * cell_rows) == 0
+    numbers = block["block"][0].as_py() << 24 | np.cumsum(is_first)
+    centre = to_packed(centres).take(pa.array(nearest, mask=~is_first))
+    filed = block.take(order).drop_columns(["draw", "block"])
+    return filed.append_column("cell", pa.array(numbers)).append_column("centre", centre)
+
+
+def file_vectors(points: DataFrame, regions: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """Cluster all `cached_points`: the regions' centres, their sizes, and the filed points.
+
+    Each point gets its ``region`` and ``cell``, and one point of each cell also its ``centre``.
+    The points of a cell stay side by side.
+    """
+    draw = F.xxhash64(points.columns[0])
+    seeds = first_vectors(points, draw, min(regions, MAX_CELLS)).astype(np.float32)
+    centres = kmeans(points, seeds, TRAINING_PASSES)
+    located = assign_cells(points, centres).drop("similarity").withColumnRenamed("cell", "region")
+    sizes = np.zeros(len(centres), np.int64)
+    for region, size in located.groupBy("region").count().collect():
+        sizes[region] = size
+
+    blocks = np.maximum(-(-sizes // BLOCK_ROWS), 1)
+    first, count = (
+        F.expr(f"get(cast(array({', '.join(map(str, values))}) AS array<long>), region)")
+        for values in (np.cumsum(blocks) - blocks, blocks)
     )
-    all_cells = Window.partitionBy("query_id")
-    better = all_cells.orderBy(F.desc("score"), "cell").rowsBetween(Window.unboundedPreceding, -1)
-    wanted = F.greatest(
-        F.sum("passing").over(all_cells) * effort.share,
-        F.greatest("depth", F.lit(len(index.centres))) * effort.per_cell,
-        "depth",
+    schema = StructType([*located.schema, *StructType.fromDDL("cell long, centre binary")])
+    cell_rows = _cell_rows(sizes.sum())
+    filed = (
+        located.withColumns({"draw": draw, "block": first + F.pmod(draw, count)})
+        .repartition(task_count(points), "block")
+        .groupBy("block")
+        .applyInArrow(lambda block: _split_block(block, cell_rows), schema)
     )
-    return (
-        per_cell.join(questions.select("query_id", "depth"), "query_id")
-        .withColumn("visited", F.zeroifnull(F.sum("passing").over(better)) < wanted)
-        .where("visited")
-        .groupBy("query_id")
-        .agg(F.collect_list("cell").alias("cells"))
+    return centres, sizes, filed
+
+
+def describe_cells(filed: DataFrame) -> DataFrame:
+    """One row per ``cell`` of filed vectors: its ``region``, ``centre``, ``size`` and ``kinds``.
+
+    A kind is a combination of values in the columns to filter on, with its ``count``.
+    """
+    filters = filed.drop("embedding", "region", "cell", "centre").columns[1:]
+    kinds = filed.groupBy("cell", "region", *filters).agg(
+        F.count("*").alias("count"), F.max("centre").alias("centre")
+    )
+    return kinds.groupBy("cell", "region").agg(
+        F.max("centre").alias("centre"),
+        F.sum("count").alias("size"),
+        F.collect_list(F.struct(*filters, "count")).alias("kinds"),
     )
 
 
+def _offer_cells(
+    conditions: Conditions, asked: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    """Of each stretch of cells, those that a question would visit if there were no others."""
+    embeddings, wanted = to_matrix(asked["embedding"]), asked["wanted"].to_numpy()
+    for batch in batches:
+        kinds = pa.RecordBatch.from_struct_array(batch["kinds"].flatten())
+        starts = batch["kinds"].offsets.to_numpy()[:-1] - batch["kinds"].offsets[0].as_py()
+        passes, centres = conditions.mask(asked, kinds), to_matrix(batch["centre"])
+        rows, counts = np.arange(len(kinds)), kinds["count"].to_numpy().astype(np.int32)
+        step = max(1, (1 << 22) // len(kinds))
+        for askers in np.split(np.arange(len(asked)), range(step, len(asked), step)):
+            passing = np.add.reduceat(passes(askers, rows) * counts, starts, axis=1)
+            scores = inner_products(embeddings[askers], centres)
+            order = np.lexsort([np.broadcast_to(batch["cell"], scores.shape), -scores])
+            in_order = np.take_along_axis(passing, order, axis=1)
+            before = in_order.cumsum(axis=1) - in_order
+            i, places = np.nonzero((before < wanted[askers, None]) & (in_order > 0))
+            j = order[i, places]
+            found = [batch["cell"].take(j), scores[i, j], passing[i, j], wanted[askers[i]]]
+            names = ["query_id", "cell", "score", "passing", "wanted"]
+            yield pa.table([asked["query_id"].take(askers[i]), *found], names)
+
+
+def _until_enough(offers: DataFrame) -> DataFrame:
+    """Each question's best offered cells, until as many are ``passing`` as ``wanted``."""
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "cell")
+    before = F.sum("passing").over(best_first) - F.col("passing")
+    return offers.withColumn("before", before).where("before < wanted").select("query_id", "cell")
+
+
+def plan_visits(
+    questions: DataFrame, index: CellIndex, conditions: Conditions, effort: Effort
+) -> DataFrame:
+    """Each ``cell`` that a question with a ``depth`` should visit. No entry is read."""
+    wanted = F.greatest("depth", F.lit(effort.candidates(index.size))).cast("long")
+    schema = StructType([*fields_of(questions, "query_id"), *StructType.fromDDL(_ROUTES)])
+    asking, cells = questions.withColumn("wanted", wanted), index.cells["cell", "centre", "kinds"]
+    return _until_enough(scan(asking, cells, partial(_offer_cells, conditions), schema))
+
+
 def _by_visited_cell(
     questions: pa.Table, batch: pa.RecordBatch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pair the rows of each cell in the batch with the questions that visit it."""
     cells, visits = batch["cell"].to_numpy(), questions["cells"].combine_chunks()
     visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
-    for cell in np.intersect1d(cells, visited):
+    is_near = np.isin(visited, cells)
+    visitors, visited = visitors[is_near], visited[is_near]
+    for cell in np.unique(visited):
         yield visitors[visited == cell], np.flatnonzero(cells == cell)
 
 
@@ -139,39 +207,46 @@ def search_cells(
     """Like `knn_join`, and with as many rows, but scoring only each question's promising cells."""
     if "depth" not in questions.columns:
         questions = questions.withColumn("depth", F.lit(n))
-    visits = _plan_visits(questions, index, conditions or Conditions(), effort or Effort())
-    routed = materialize(questions.join(visits, "query_id"))
+    visits = plan_visits(questions, index, conditions or Conditions(), effort or Effort())
+    routes = visits.groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
+    routed = materialize(questions.join(routes, "query_id"))
     needed = routed.select(F.explode("cells").alias("cell")).agg(F.collect_set("cell")).first()[0]
     # A literal list reaches the Parquet reader, which then skips the row groups of other cells.
-    entries = index.entries.where(f"cell in ({', '.join(map(str, [-1, *needed]))})")
+    entries = index.entries.where(f"cell in ({', '.join(f'{cell}L' for cell in [-1, *needed])})")
     scorer = InnerProduct(conditions=conditions, pairing=_by_visited_cell)
     return knn_join(routed, entries, n, scorer=scorer)
 
 
-def approximate_neighbors(vectors: DataFrame, n: int = 10, visits: int = 6) -> DataFrame:
+def approximate_neighbors(vectors: DataFrame, n: int = 10, visits: int = 8) -> DataFrame:
     """For every vector that is not all zeros, `n` near others, without comparing all pairs.
 
-    Each vector is sent to its most promising cells, as many as hold `visits` times the mean cell
-    size, and meets their members there. Cells are coarse, since every visit shuffles the vector.
+    A vector goes to its most promising regions, picks the most promising cells there, and meets
+    their members. At either level, it visits as many as hold `visits` times the mean size.
     """
-    with cached_points(vectors.where(~is_zero())) as points:
-        index = build_cell_index(points, fineness=0.75)
-        members = materialize(index.entries)
-    sizes = np.zeros(len(index.centres), np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
-    wanted = max(n + 1, visits * sizes.sum() / max(len(sizes), 1))
-    centres = vectors.sparkSession.sparkContext.broadcast(index.centres)
+    id_column = vectors.columns[0]
+    with cached_points(vectors.where(~is_zero()).select(id_column, "embedding")) as points:
+        count = points.count()
+        centres, sizes, filed = file_vectors(points, math.ceil(math.sqrt(count) / 2))
+        members = materialize(filed)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    in_regions = max(n + 1, visits * count / max(len(sizes), 1))
 
     def route(points: np.ndarray) -> Iterator[np.ndarray]:
-        for order in np.argsort(-inner_products(points, centres.value), kind="stable"):
-            visited = order[: np.searchsorted(sizes[order].cumsum(), wanted) + 1]
+        for order in np.argsort(-inner_products(points, shared.value), kind="stable"):
+            visited = order[: np.searchsorted(sizes[order].cumsum(), in_regions) + 1]
             yield visited[sizes[visited] > 0].astype(np.int32)
 
     @F.arrow_udf("array<int>")
-    def cells_to_visit(embeddings: pa.Array) -> pa.Array:
+    def regions_to_visit(embeddings: pa.Array) -> pa.Array:
         blocks = in_blocks(to_matrix(embeddings))
-        return pa.array([cells for block in blocks for cells in route(block)])
-
-    visitors = members.withColumn("cell", F.explode(cells_to_visit("embedding")))
-    return neighbor_join(visitors, members, n, within=["cell"])
+        return pa.array([regions for block in blocks for regions in route(block)])
+
+    asking = members.select(F.col(id_column).alias("query_id"), "embedding")
+    travellers = asking.withColumn("region", F.explode(regions_to_visit("embedding")))
+    columns = ["cell", "region", "centre AS embedding", "size AS passing"]
+    cells, most = describe_cells(members).selectExpr(columns), max(n + 1, 3 * visits)
+    offers = knn_join(travellers, cells, most, within=["region"], carry=["passing"])
+    wanted = F.lit(max(n + 1, visits * _cell_rows(count)))
+    routes = materialize(_until_enough(offers.withColumn("wanted", wanted)))
+    visitors = asking.join(routes, "query_id").withColumnRenamed("query_id", id_column)
+    return neighbor_join(visitors, members[id_column, "embedding", "cell"], n, within=["cell"])

@@ -44,24 +44,39 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(block @ centres.T - offsets).argmax(axis=1) for block in blocks])
 
 
+def _sums_and_counts(members: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the sum of the members nearest to it, followed by their number."""
+    cells = _nearest(members, centres)
+    order = np.argsort(cells)
+    used, starts, counts = np.unique(cells[order], return_index=True, return_counts=True)
+    totals = np.zeros((len(centres), centres.shape[1] + 1))
+    totals[used, :-1] = [run.sum(axis=0) for run in np.split(members[order], starts[1:])]
+    totals[used, -1] = counts
+    return totals
+
+
+def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    sums, counts = totals[:, :-1], totals[:, -1:]
+    return np.where(counts > 0, sums / np.maximum(counts, 1), centres).astype(centres.dtype)
+
+
 def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     shared = points.sparkSession.sparkContext.broadcast(centres)
-    shape = (len(centres), centres.shape[1] + 1)
-
-    def sums_and_counts(batch: pa.RecordBatch) -> np.ndarray:
-        members = to_matrix(batch["embedding"])
-        cells = _nearest(members, shared.value)
-        order = np.argsort(cells)
-        used, starts, counts = np.unique(cells[order], return_index=True, return_counts=True)
-        totals = np.zeros(shape)
-        totals[used, :-1] = [run.sum(axis=0) for run in np.split(members[order], starts[1:])]
-        totals[used, -1] = counts
-        return totals
-
-    totals = sum_arrays(points.select("embedding"), sums_and_counts, shape)
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        return _sums_and_counts(to_matrix(batch["embedding"]), shared.value)
+
+    totals = sum_arrays(points.select("embedding"), measure, (len(centres), centres.shape[1] + 1))
     shared.unpersist()
-    sums, counts = totals[:, :-1], totals[:, -1:]
-    return np.where(counts > 0, sums / np.maximum(counts, 1), centres).astype(centres.dtype)
+    return _means(totals, centres)
+
+
+def local_kmeans(points: np.ndarray, count: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """In one task: `count` centres, starting from the first points, and each point's nearest."""
+    centres = points[:count]
+    for _ in range(passes):
+        centres = _means(_sums_and_counts(points, centres), centres)
+    return centres, _nearest(points, centres)
 
 
 def kmeans(points: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
@@ -91,8 +106,3 @@ def centres_frame(spark: SparkSession, centres: np.ndarray) -> DataFrame:
     """Centres as rows of ``cell`` and ``centre``, to be stored."""
     cells = np.arange(len(centres), dtype=np.int32)
     return spark.createDataFrame(pa.table({"cell": cells, "centre": to_lists(centres)})).coalesce(1)
-
-
-def centres_matrix(stored: DataFrame) -> np.ndarray:
-    """The centres in a `centres_frame`."""
-    return first_vectors(stored.withColumnRenamed("centre", "embedding"), "cell", MAX_CELLS)

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from townvoice.operators.distribution import in_long_tasks, task_count
+from townvoice.operators.distribution import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    estimated_bytes,
+    in_long_tasks,
+    lookup_join,
+    task_count,
+)
+from townvoice.sources.workspace import materialize
 
 Kernel = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.Table]]
 
@@ -35,11 +43,12 @@ MIN_QUESTIONS_PER_CALL = 32
 MIN_BLOCK_ROWS = 1024
 MAX_BLOCK_ROWS = 32_768
 ENOUGH_BLOCKS = 6
-MAX_SPLIT_GROUPS = 200_000
 
 # Tiles differ in size; more tasks than cores let those that finish early take on further ones.
 _TILE_WAVES = 3
 _BATCH_ROWS = 4096
+# How much larger rows may well be in memory than in their files.
+_COMPRESSION = 32
 _SIDES = ("asked", "offered")
 
 
@@ -52,6 +61,19 @@ def _per_call(questions: pa.Table) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([0, *starts.tolist(), len(held)])]
 
 
+def _fetch_if_light(rows: DataFrame, count: int) -> pa.Table | None:
+    """The first rows, unless they are too heavy to broadcast. If in doubt, a task weighs them."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"bytes": [sum(batch.nbytes for batch in batches)]})
+
+    if estimated_bytes(rows) * _COMPRESSION > MAX_BROADCAST_BYTES:
+        weights = rows.limit(count).mapInArrow(weigh, "bytes long").collect()
+        if sum(weight for (weight,) in weights) > MAX_BROADCAST_BYTES:
+            return None
+    return rows.limit(count).toArrow()
+
+
 def scan(questions: DataFrame, corpus: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     """Run `kernel` so that every question meets every corpus row. Each side's id comes first.
 
@@ -60,8 +82,8 @@ def scan(questions: DataFrame, corpus: DataFrame, kernel: Kernel, schema: Struct
     """
     spark = questions.sparkSession
     limit = int(spark.conf.get(BROADCAST_QUESTIONS_SETTING, str(MAX_BROADCAST_QUESTIONS)))
-    head = questions.limit(limit + 1).toArrow()
-    if head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:
+    head = _fetch_if_light(questions, limit + 1)
+    if head is None or head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:
         return scan_in_tiles(questions, corpus, kernel, schema)
 
     shared = spark.sparkContext.broadcast(head.combine_chunks())
@@ -153,6 +175,7 @@ def _with_block_counts(sides: DataFrame, is_one_group: bool) -> DataFrame:
         measured = sides.agg(*counts).first().asDict()
         return sides.withColumns({name: F.lit(blocks) for name, blocks in measured.items()})
     tiles = F.col("asked_blocks") * F.col("offered_blocks")
-    split = sides.groupBy("group").agg(*counts).where(tiles > 1)
-    largest = split.orderBy(tiles.desc(), "group").limit(MAX_SPLIT_GROUPS)
-    return sides.join(F.broadcast(largest), "group", "left")
+    split = materialize(sides.groupBy("group").agg(*counts).where(tiles > 1))
+    if (count := split.count()) > MAX_BROADCAST_ROWS:
+        return lookup_join(sides, split, ["group"], "id_hash")
+    return sides.join(broadcast_if_few(split, count), "group", "left")
