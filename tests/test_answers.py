@@ -59,6 +59,15 @@ def test_only_failed_and_changed_prompts_are_sent_again(spark, journal, tmp_path
     assert journal.take() == []
 
 
+def test_a_reused_answer_cites_the_sources_of_this_run(spark, journal, tmp_path):
+    answerer = Answerer(spark, f"{tmp_path}/answers", echo_generator(journal))
+    for source in ("doc_rev_r1", "doc_rev_r9"):
+        contexts = contexts_of(spark, "a").selectExpr("*", f"array('{source}') AS source_ids")
+        for answers_found in (answerer.answer(contexts), spark.read.parquet(answerer.path)):
+            assert tuples(answers_found, "source_ids", "answer") == [([source], "a at 0.3 in 800")]
+    assert journal.take() == ["a"]
+
+
 def test_a_stopped_run_keeps_the_answers_that_it_had_saved(spark, journal, tmp_path):
     path, contexts = f"{tmp_path}/answers", contexts_of(spark, *"abc", "bad", *"defgh")
     refused = Answerer(spark, path, replace(echo_generator(journal, PermissionError), save_every=3))
@@ -87,6 +96,16 @@ def test_the_offline_generator_quotes_the_closest_sentence_of_each_source():
     assert complete(Prompt("", opening + "Nothing was found.", 0.3, 2)) == "Nothing was"
 
 
+def test_the_offline_generator_shares_its_budget_among_all_sources():
+    texts = ["Fine.", "Far too " + "very " * 500 + "long."] * 30
+    blocks = [f"REVIEW {n}\nBusiness: Inn\n\nReview:\nContent: {t}" for n, t in enumerate(texts)]
+    context = BLOCK_SEPARATOR.join(blocks)
+    message = f"USER QUESTION:\n?\n\nRETRIEVED DIRECTORY INFORMATION:\n{context}"
+    answer = extractive_generator().load()(Prompt("", message, 0.3, 800))
+    assert [line.split()[2] for line in answer.split("\n")] == [str(n) for n in range(60)]
+    assert len(answer.split()) == 800 and answer.count("Fine.") == 30
+
+
 def test_a_hosted_model_gets_both_messages_and_the_key(monkeypatch):
     sent = []
 

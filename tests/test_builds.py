@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Journal, frame, recording_encoder, tuples
+from townvoice.jobs import vectors
 from townvoice.jobs.changes import apply_changes, fan_out_listing_changes, upsert_review_documents
-from townvoice.jobs.gold import build_gold_layer
+from townvoice.jobs.gold import build_gold_layer, open_directory
 from townvoice.jobs.ingest import validate_raw_tables
 from townvoice.jobs.search import text_search
 from townvoice.jobs.vectors import (
@@ -23,10 +25,14 @@ from townvoice.jobs.vectors import (
 from townvoice.models.encoders import word_encoder
 from townvoice.operators.documents import business_documents, review_documents
 from townvoice.operators.embedding import build_vector_table, merge_vector_tables
+from townvoice.operators.kpis import business_dashboard
 from townvoice.plans.inputs import LOAD_TIME
+from townvoice.schemas import REVIEWS
 from townvoice.sources.raw import SchemaError
 from townvoice.sources.stores import change_quarantine, gold_table, vector_store
 from townvoice.sources.tables import Table
+from townvoice.streaming.arrivals import Schedule, await_all, read_arrivals
+from townvoice.streaming.documents import stream_review_documents, stream_review_vectors
 
 TEXTS = {"r1": "apple", "r2": "berry", "r3": "cherry", "r4": "damson"}
 
@@ -109,13 +115,44 @@ def test_a_stopped_build_keeps_the_old_store_and_goes_on_where_it_was(gold, stor
     assert build_vector_store(gold, store, recording_encoder(journal), part_bytes=1) == 4
     assert encoded_words(journal) == ["cherry", "damson"]
     assert tuples(store.read()) == tuples(build_vector_table(gold.read(), word_encoder()))
-    folders = [path for path in Path(store.path, "_versions").rglob("*") if path.is_dir()]
-    assert all((folder / "_SUCCESS").exists() for folder in folders)
+    assert not list(Path(store.path, "_work", "pending").iterdir())
+    assert not list(Path(store.path).rglob("_temporary"))
 
     build_vector_store(gold, store, recording_encoder(journal), part_bytes=1)
     assert journal.take() == []
 
 
+def test_a_build_resumes_on_a_cluster_of_another_size(gold, store, journal, monkeypatch):
+    monkeypatch.setattr(vectors, "MIN_PART_BYTES", 1)
+    with pytest.raises(Exception, match="broke down"):
+        build_vector_store(gold, store, recording_encoder(journal, fail_on="damson"))
+    monkeypatch.setattr(type(gold.spark.sparkContext), "defaultParallelism", 3)
+    for _ in range(2):
+        assert build_vector_store(gold, store, recording_encoder(journal)) == 4
+    assert encoded_words(journal) == list(TEXTS.values())
+
+
+def test_what_a_killed_build_left_is_handed_to_the_retention_job(gold, store):
+    Path(store.path, "_work", "pending", "killed", "_temporary").mkdir(parents=True)
+    build_vector_store(gold, store, word_encoder())
+    (leftover,) = Path(store.path).rglob("_temporary")
+    assert any(leftover.is_relative_to(folder) for folder in store.superseded())
+
+
+def test_a_search_encodes_only_its_questions_and_reads_only_the_texts_of_hits(
+    spark, gold, store, journal, no_shortcuts, tmp_path
+):
+    build_vector_store(gold, store, recording_encoder(journal), part_bytes=1)
+    assert encoded_words(journal) == list(TEXTS.values())
+    questions = spark.range(20).selectExpr("id AS query_id", "'cherry' AS question")
+    hits = text_search(spark, questions, str(tmp_path), recording_encoder(journal), top_k=1)
+    for file in Path(store.path).glob("*.parquet"):
+        if pq.read_table(file)["review_id"].to_pylist() != ["r3"]:
+            file.write_text("made up to be unreadable")
+    assert [text.split()[-1] for (text,) in tuples(hits, "document_text")] == ["cherry"] * 20
+    assert journal.take() == ["cherry"] * 20
+
+
 @pytest.mark.parametrize(
     ("damage", "complaint"),
     [
@@ -214,6 +251,45 @@ def test_a_refresh_encodes_only_new_texts_and_ends_like_a_fresh_build(
     fresh = build_vector_table(gold.read(), word_encoder())
     assert tuples(store.read(), *fresh.columns) == tuples(fresh)
 
-    versions = store.current_folders()
+    stored_files = set(Path(store.path).rglob("*"))
+    assert refresh_vector_store(gold, store, recording_encoder(journal)).isEmpty()
+    gold.replace(gold.read().withColumn("last_updated", F.current_timestamp()))
     assert refresh_vector_store(gold, store, recording_encoder(journal)).isEmpty()
-    assert store.current_folders() == versions
+    assert set(Path(store.path).rglob("*")) == stored_files
+
+
+def test_streams_neither_revive_deleted_reviews_nor_undo_edits(
+    spark, gold, store, businesses, tmp_path
+):
+    feed = [
+        change(1, 1, "delete", review_id="r1"),
+        change(2, 1, "upsert", review_id="r2", text="edited"),
+    ]
+    upsert_review_documents(gold, frame(spark, "review_changes", feed), businesses)
+    build_vector_store(gold, store, word_encoder())
+    inbox = [{"review_id": key, "text": text} for key, text in {**TEXTS, "r5": "elder"}.items()]
+    frame(spark, "reviews", inbox).write.parquet(f"{tmp_path}/inbox")
+    inputs = read_arrivals(spark, f"{tmp_path}/inbox", REVIEWS), businesses
+    await_all(
+        stream_review_documents(*inputs, gold, Schedule(f"{tmp_path}/one")),
+        stream_review_vectors(*inputs, store, word_encoder(), Schedule(f"{tmp_path}/other")),
+    )
+    for table in (gold, store):
+        texts = tuples(spark.read.parquet(table.path), "review_id", "document_text")
+        assert [text.split()[-1] for _, text in texts] == ["edited", "cherry", "damson", "elder"]
+
+
+def test_the_dashboard_shows_renames_closures_and_deletions(spark, gold, businesses, tmp_path):
+    listed = business_documents(businesses.withColumn("is_open", F.lit(1).cast("long")))
+    gold_table(spark, str(tmp_path), "business").replace(listed)
+
+    def page() -> list[tuple]:
+        pages = business_dashboard(*open_directory(spark, str(tmp_path)))
+        return tuples(pages, "business_name", "is_open", "total_reviews")
+
+    assert page() == [("Orchard", True, 4)]
+    renamed = change(1, 1, "upsert", business_id="b", name="Grove", is_open=0)
+    deleted = change(2, 1, "delete", review_id="r1")
+    feeds = frame(spark, "business_changes", [renamed]), frame(spark, "review_changes", [deleted])
+    apply_changes(str(tmp_path), *feeds)
+    assert page() == [("Grove", False, 3)]

@@ -20,6 +20,10 @@ def test_the_commands_build_on_each_other(spark, odd_dir, tmp_path, capsys):
     main(["--output", hits, "search", stores, *question])
     assert [hit.rating >= 2 for hit in Table(spark, hits).read().collect()] == [True, True]
 
+    main(["--output", f"{tmp_path}/found", "find", gold, "%"])
+    main(["--output", f"{tmp_path}/pages", "dashboard", gold])
+    assert [spark.read.parquet(f"{tmp_path}/{n}").count() for n in ("found", "pages")] == [49, 49]
+
     capsys.readouterr()
     main(["ask", stores, f"{tmp_path}/answers", *question])
     answered = capsys.readouterr().out

@@ -1,14 +1,17 @@
 """Trained models: who is held out, what predictions depend on, and how good they are."""
 
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tests.support import connect, frame, matrix, tuples
+from townvoice.jobs import training
 from townvoice.models.category import suggest_categories
 from townvoice.models.themes import ThemeModel, complaint_words
 from townvoice.plans import learning
+from townvoice.plans.inputs import Inputs
 from townvoice.sources.workspace import materialize
 
 EARLY = "date < DATE '2023-01-01'"
@@ -86,6 +89,37 @@ def test_vectors_from_text(spark, case):
     assert gain >= 0.15 or not learnable
 
 
+def test_held_out_quality_is_stored_beside_every_model(spark, sample_dir, tmp_path):
+    data, before = Inputs(spark, sample_dir), learning.HELD_OUT_FROM
+    reviews, vectors = data["reviews"], data["review_vectors"]
+    listings = data["businesses"], data["business_vectors"]
+
+    def rmse(rows):
+        return ((rows.predicted_stars - rows.stars) ** 2).mean() ** 0.5
+
+    def positive_recall(rows):
+        return (rows.predicted[rows.label == "positive"] == "positive").mean()
+
+    def mean_agreement(rows):
+        return np.mean([np.dot(*pair) for pair in rows.dropna()[["embedding", "stored"]].to_numpy()])
+
+    def accuracy(rows):
+        return (rows.suggested == rows.label)[rows.label.notna()].mean()
+
+    jobs = [
+        (partial(training.train_sentiment_model, reviews, before=before), positive_recall),
+        (partial(training.train_star_model, reviews, vectors, before=before), rmse),
+        (partial(training.train_personal_model, reviews, before=before), rmse),
+        (partial(training.train_text_encoder, reviews, vectors, before=before), mean_agreement),
+        (partial(training.train_category_model, *listings), accuracy),
+    ]
+    for number, (train, measure) in enumerate(jobs):
+        evaluation = train(f"{tmp_path}/{number}")
+        assert training.stored_quality(spark, f"{tmp_path}/{number}") == evaluation.quality
+        expected = measure(evaluation.predictions.toPandas())
+        assert evaluation.quality[measure.__name__] == pytest.approx(expected, abs=1e-5)
+
+
 def test_categories_from_vectors(spark, data_root):
     rows = learning.business_category_model(spark, str(data_root / "sf0.1")).collect()
     assert all(row.suggested for row in rows)
@@ -119,10 +153,22 @@ def test_planted_themes_are_found(spark):
     leading = {mix.business_id: mix for mix in mixes if mix.share > 0.8}
     for name, vocabulary in vocabularies.items():
         assert set(leading[name].theme_words) <= set(vocabulary)
-        assert leading[name].complaints == 150
+    assert (leading["parking"].complaints, leading["noise"].complaints) == (150, 151)
+
+
+def test_no_telling_word_is_left_out_of_a_large_vocabulary(spark):
+    words = "transform(sequence(1, 40), n -> concat('word', id % 150, 'x', n)) AS words"
+    assert len(ThemeModel.fit(spark.range(450).selectExpr(words), themes=2).features) > 5900
 
 
-def test_theme_shares_add_up_for_every_business(spark, sample_dir):
-    mixes = learning.complaint_topic_model(spark, sample_dir)
-    totals = tuples(mixes.groupBy("business_id").sum("share"))
-    assert totals and all(total == pytest.approx(1) for _, total in totals)
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_theme_shares_add_up_over_every_complaint_of_every_business(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    mixes = learning.complaint_topic_model(spark, data_dir)
+    totals = tuples(mixes.groupBy("business_id", "complaints").sum("share"))
+    assert all(total == pytest.approx(1) for *_, total in totals)
+    complaints = connect(data_dir).sql(
+        """SELECT business_id, count(DISTINCT review_id) FROM reviews
+        WHERE (stars >= 4 OR stars = 3) IS NOT TRUE GROUP BY ALL"""
+    )
+    assert {row[:2] for row in totals} == set(complaints.fetchall())

@@ -1,5 +1,7 @@
 """The sentence model adapter, with a made-up ONNX model that looks tokens up in a table."""
 
+import shutil
+
 import numpy as np
 import pytest
 
@@ -56,11 +58,22 @@ def test_all_of_a_long_text_counts_and_padding_does_not(model_dir):
     assert np.allclose(vectors, token_counts @ TOKEN_VECTORS, atol=1e-3)
 
 
+def test_an_encoder_is_named_after_its_content_and_not_its_folder(model_dir, tmp_path):
+    copy = shutil.copytree(model_dir, tmp_path / "elsewhere" / "lookup")
+    name = sentence_encoder(model_dir).name
+    assert sentence_encoder(str(copy)).name == name
+    assert sentence_encoder(model_dir, max_tokens=4).name != name
+    weights = (copy / "model.onnx").read_bytes()
+    upgraded = weights.replace(TOKEN_VECTORS.tobytes(), TOKEN_VECTORS[::-1].tobytes())
+    (copy / "model.onnx").write_bytes(upgraded)
+    assert sentence_encoder(str(copy)).name != name
+
+
 @pytest.mark.parametrize("has_model", [True, False])
 def test_the_store_says_which_encoder_built_it(spark, odd_dir, model_dir, configure, has_model):
     configure({SENTENCE_MODEL: model_dir} if has_model else {})
     store = sentence_model_vector_store(spark, odd_dir).toArrow()
     (name,) = store["encoder"].unique().to_pylist()
-    assert name.startswith("sentence-model-lookup" if has_model else "learned-")
+    assert name.startswith(sentence_encoder(model_dir).name if has_model else "learned-")
     assert matrix(store).shape == (49 + 954, 384)
     assert np.allclose(np.linalg.norm(matrix(store), axis=1), 1)

@@ -19,14 +19,21 @@ from townvoice.streaming.arrivals import Schedule, await_all, read_arrivals
 
 @dataclass(frozen=True)
 class CrashingTable(Table):
-    """Fails after its second merge: the rows are stored, but the stream doesn't learn of it."""
+    """Fails after its second batch: the rows are stored, but the stream doesn't learn of it."""
 
-    merges: list = field(default_factory=list)
+    batches: list = field(default_factory=list)
 
-    def merge(self, rows) -> None:
-        super().merge(rows)
-        self.merges.append(rows)
-        if len(self.merges) == 2:
+    def merge(self, rows, publish=True) -> None:
+        super().merge(rows, publish)
+        self._note(rows)
+
+    def append(self, rows, batch=None) -> None:
+        super().append(rows, batch)
+        self._note(rows)
+
+    def _note(self, rows) -> None:
+        self.batches.append(rows)
+        if len(self.batches) == 2:
             raise RuntimeError("power cut")
 
 
@@ -87,7 +94,7 @@ def test_a_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, name):
         start(data, stream, table, schedule).awaitTermination()
     start(data, stream, table, schedule).awaitTermination()
 
-    assert len(table.merges) == 4
+    assert len(table.batches) == 4
     expected = connect(odd_dir).sql(getattr(streams_sql, f"STREAM_{name}")).to_arrow_table()
     assert differences(table.read().select(expected.column_names).toArrow(), expected) == ""
 

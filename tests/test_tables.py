@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 from townvoice.schemas import REVIEWS
-from townvoice.sources import tables
-from townvoice.sources.raw import SchemaError, conform
+from townvoice.sources import files, tables
+from townvoice.sources.raw import SchemaError, conform, read_layer
 from townvoice.sources.tables import DELETED, Table
 from townvoice.sources.workspace import new_folder, shared_folder
 
@@ -29,63 +30,105 @@ def content(table: Table) -> dict:
     return dict(tuples(table.read()))
 
 
+def plain_content(table: Table) -> dict:
+    """What readers that know nothing of this library find in the table's folder."""
+    found = tuples(table.spark.read.parquet(table.path))
+    assert sorted(zip(*pq.read_table(table.path).to_pydict().values(), strict=True)) == found
+    assert len(dict(found)) == len(found)
+    return dict(found)
+
+
 def test_an_absent_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
-def test_a_table_can_be_replaced_from_itself(spark, table):
+def test_a_table_can_be_replaced_from_itself_and_keeps_the_old_files(spark, table):
     table.replace(rows(spark, a=1))
-    before = table.read()
-    table.replace(before.withColumn("value", F.col("value") + 1))
-    assert content(table) == {"a": 2}
-    assert tuples(before) == [("a", 1)]
-    assert len(table.superseded()) == 1
+    table.replace(table.read().withColumn("value", F.col("value") + 1))
+    assert content(table) == plain_content(table) == {"a": 2}
+    (retired,) = table.superseded()
+    assert tuples(spark.read.parquet(retired)) == [("a", 1)]
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.merge])
+@pytest.mark.parametrize("write", [Table.replace, Table.merge, Table.append])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     table.replace(rows(spark, a=1))
+    before = set(Path(table.path).rglob("*"))
     with pytest.raises(Exception, match="power cut"):
         write(table, table.read().withColumn("value", F.raise_error("power cut").cast("int")))
     assert content(table) == {"a": 1}
-    assert len(list(Path(table.path, "_versions").iterdir())) == 1
+    assert set(Path(table.path).rglob("*")) == before
 
 
-def test_a_version_without_its_marker_is_ignored(spark, table):
+def test_a_killed_write_is_ignored(spark, table):
     table.replace(rows(spark, a=1))
-    killed = Path(table.path, "_versions", "00000002-full-killed")
-    rows(spark, a=2).write.parquet(str(killed))
-    (killed / "_SUCCESS").unlink()
+    rows(spark, a=2).write.parquet(f"{table.path}/_work/pending/killed")
     table.merge(rows(spark, b=3))
-    assert content(table) == {"a": 1, "b": 3}
+    assert content(table) == plain_content(table) == {"a": 1, "b": 3}
 
 
-def test_later_merges_win_before_and_after_folding_and_compacting(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_VERSIONS", 2)
-    table.replace(rows(spark, a=1, b=1, c=1))
-    table.merge(rows(spark, a=2, b=None))
-    table.merge(rows(spark, a=None, d=3))
-    assert content(table) == {"c": 1, "d": 3}
-    table.merge(rows(spark, a=4))
-    table.merge(rows(spark, d=5))
-    assert len(table.current_folders()[1]) == 2
-    assert content(table) == {"a": 4, "c": 1, "d": 5}
-    table.compact()
-    assert content(table) == {"a": 4, "c": 1, "d": 5}
-    assert ("b", None, True) in tuples(table.read(with_deleted=True))
-    assert len(table.superseded()) == 6
+def test_a_write_that_dies_among_its_moves_is_finished_by_a_reader(spark, table, monkeypatch):
+    def move(session, source, target):
+        if "retired" in target:
+            raise KeyboardInterrupt
+        real_move(session, source, target)
+
+    table.replace(rows(spark, a=1, b=1))
+    real_move = files.move
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "move", move)
+        table.replace(rows(spark, a=2))
+    assert tuples(table.read()) == [("a", 2)]
+    assert not list(Path(table.path, "_work", "pending").iterdir())
 
 
-def test_plain_files_serve_as_the_first_version(spark, table):
+@pytest.mark.parametrize("publish", [True, False])
+def test_later_merges_win_whether_they_wait_or_not(spark, table, monkeypatch, publish):
+    monkeypatch.setattr(tables, "PUBLISH_SHARE", 100)
+    table.replace(rows(spark, a=1, b=1, c=1))
+    table.merge(rows(spark, a=2, b=None), publish)
+    table.merge(rows(spark, a=None, d=3), publish)
+    assert content(table) == {"c": 1, "d": 3}
+    table.merge(rows(spark, a=4), publish)
+    table.merge(rows(spark, d=5), publish)
+    expected = {"a": 4, "c": 1, "d": 5}
+    assert content(table) == expected
+    assert plain_content(table) == (expected if publish else {"a": 1, "b": 1, "c": 1})
+    for tidy in (table.publish, table.compact):
+        tidy()
+        assert content(table) == plain_content(table) == expected
+        assert tuples(table.read(with_deleted=True).where(DELETED)) == [("b", None, True)]
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
+    table.append(rows(spark, a=1).drop(DELETED))
+    untouched = set(Path(table.path).glob("*.parquet"))
+    table.append(rows(spark, b=1, c=1).drop(DELETED))
+    table.merge(rows(spark, b=2))
+    assert untouched < set(Path(table.path).glob("*.parquet"))
+    table.merge(rows(spark, c=3).withColumn("note", F.lit("new")))
+    with_note = [("a", 1, None), ("b", 2, None), ("c", 3, "new")]
+    assert tuples(spark.read.parquet(table.path)) == with_note
+
+
+def test_fifty_appends_write_each_row_once_and_are_read_without_a_shuffle(spark, table):
+    for batch in [*range(50), 49]:
+        numbers = spark.range(10 * batch, 10 * batch + 10, 1, 1)
+        table.append(numbers.selectExpr("string(id) AS key"), batch=str(batch))
+    written = sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
+    assert written == table.read().count() == 500
+    assert "Exchange" not in physical_plan(table.read())
+
+
+def test_files_of_other_systems_are_read_but_never_written_over(spark, table):
     rows(spark, a=1, b=1).select("value", "key").write.partitionBy("key").parquet(table.path)
-    table.merge(rows(spark, b=2).withColumn("note", F.lit("new")))
-    expected = [(1, "a", None), (2, "b", "new")]
-    assert tuples(table.read()) == expected
+    for write in (table.replace, table.merge):
+        with pytest.raises(FileExistsError):
+            write(rows(spark, b=2))
     parts, _ = table.read_in_parts(part_bytes=1)
-    assert len(parts) == 3
-    assert sorted(row for part in parts for row in tuples(part)) == expected
+    assert [tuples(part) for part in parts] == [[(1, "a")], [(1, "b")]]
 
 
 def test_the_fingerprint_follows_plain_files_that_others_change(spark, table):
@@ -107,6 +150,29 @@ def test_every_missing_or_mistyped_column_is_named(spark):
         conform(broken, REVIEWS, "reviews")
 
 
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        (lambda rows: rows.drop("stars"), "column stars is missing"),
+        (lambda rows: rows.drop("text", "date"), "date is missing; column text is missing"),
+        (lambda rows: rows.withColumn("stars", F.lit("five")), "different types"),
+    ],
+)
+def test_every_file_of_a_layer_is_checked(spark, tmp_path, change, complaint):
+    sound = frame(spark, "reviews", [{"review_id": "r", "text": "\U0010ffff"}])
+    for name in ("a", "c"):
+        pq.write_table(sound.toArrow(), tmp_path / f"{name}.parquet")
+    assert read_layer(spark, str(tmp_path), REVIEWS).count() == 2
+    pq.write_table(change(sound).toArrow(), tmp_path / "b.parquet")
+    with pytest.raises(SchemaError, match=complaint):
+        read_layer(spark, str(tmp_path), REVIEWS)
+
+
+def test_a_layer_with_only_other_files_is_empty(spark, tmp_path):
+    (tmp_path / "README.txt").write_text("nothing was delivered today")
+    assert read_layer(spark, str(tmp_path), REVIEWS).isEmpty()
+
+
 def test_compatible_columns_are_converted_and_others_dropped(spark):
     loose = frame(spark, "reviews", []).withColumns({"stars": F.lit(4), "votes": F.lit(1)})
     assert conform(loose, REVIEWS, "reviews").dtypes == frame(spark, "reviews", []).dtypes

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from townvoice.jobs.answers import Answerer, answer_questions
 from townvoice.jobs.changes import apply_changes
 from townvoice.jobs.end_to_end import raw_to_answers
-from townvoice.jobs.gold import build_gold_layer, report_rows, write_chunks
+from townvoice.jobs.gold import build_gold_layer, open_directory, report_rows, write_chunks
 from townvoice.jobs.ingest import ingest_dump, validate_raw_tables
 from townvoice.jobs.search import as_requests, text_search
 from townvoice.jobs.vectors import (
@@ -20,6 +20,8 @@ from townvoice.jobs.vectors import (
     verify_vector_store,
 )
 from townvoice.models.encoders import Encoder, word_encoder
+from townvoice.operators.directory import search_businesses
+from townvoice.operators.kpis import business_dashboard
 from townvoice.operators.search_variants import list_hits
 from townvoice.schemas import CORPORA, RAW_TABLE, REVIEW, REVIEWS, SEARCH_OPTIONS, TABLES
 from townvoice.session import build_session
@@ -128,6 +130,19 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def find(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the businesses in the gold tables whose name, city or category matches a term."""
+    businesses, _ = open_directory(spark, args.gold_dir)
+    terms = spark.createDataFrame([(0, args.term)], TABLES["lookup_terms"])
+    return search_businesses(businesses, terms).drop("term_id").orderBy("rank")
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the profile and headline figures of the businesses in the gold tables."""
+    pages = business_dashboard(*open_directory(spark, args.gold_dir))
+    return pages.where(pages.business_id == args.business_id) if args.business_id else pages
+
+
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the documents that match questions."""
     hits = text_search(spark, _requests(spark, args), args.store_dir, _encoder(spark))
@@ -189,6 +204,8 @@ def _parser() -> ArgumentParser:
     command(follow, "businesses", "reviews", "gold_dir", "store_dir", "checkpoint").add_argument(
         "--interval", help='like "1 minute"; without it, stop after the files that are there'
     )
+    command(find, "gold_dir").add_argument("term", help="any part of a name, city or category")
+    command(dashboard, "gold_dir").add_argument("--business-id", help="without it, all of them")
     for asking in (
         command(search, "store_dir"),
         command(ask, "store_dir", "answers"),

@@ -1,8 +1,8 @@
 """Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks.
 
 A vector column is either ``array<float>`` or *packed*: one ``binary`` value with the raw numbers.
-Spark moves a packed vector with one copy instead of one call per element, so vectors that stay
-inside a job are packed, and those that users see are arrays.
+Spark moves a packed vector with one copy instead of one call per element, so vectors are packed
+inside jobs and in stores, and are arrays in results.
 """
 
 import string
@@ -25,13 +25,22 @@ _SCORE_GRID = 2.0**36
 _BLOCK_ROWS = 256
 
 
+def joined_bytes(column: ArrowColumn) -> pa.Buffer:
+    """All values of a binary column without nulls, end to end."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return data[int(bounds[0]) : int(bounds[-1])]
+
+
 def to_matrix(column: ArrowColumn, packed_as: DTypeLike = np.float32) -> np.ndarray:
     """A non-empty vector column as a matrix of doubles, one row per vector."""
     if column.null_count:
         raise ValueError("a vector is null")
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
         lengths = pc.binary_length(column)
-        values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), packed_as)
+        values = np.frombuffer(joined_bytes(column), packed_as)
     else:
         lengths = pc.list_value_length(column)
         values = pc.list_flatten(column).to_numpy(zero_copy_only=False)

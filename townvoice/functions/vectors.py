@@ -47,3 +47,13 @@ def unit_vector(vectors: pa.Array) -> pa.Array:
 def pack(vectors: pa.Array) -> pa.Array:
     """The same 32-bit floats in packed form."""
     return to_packed(to_matrix(vectors).astype(np.float32))
+
+
+@arrow_function(VECTOR)
+def unpack(vectors: pa.Array) -> pa.Array:
+    """The same 32-bit floats as an array. Null stays null."""
+    if vectors.null_count == len(vectors):
+        return pa.nulls(len(vectors), pa.list_(pa.float32()))
+    is_null = vectors.is_null().to_numpy(zero_copy_only=False)
+    arrays = to_lists(to_matrix(vectors.drop_null()).astype(np.float32))
+    return arrays.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))

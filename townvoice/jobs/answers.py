@@ -1,9 +1,10 @@
 """Answering questions from retrieved evidence, and keeping the answers with their sources."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.functions.ratings import POSITIVE
@@ -13,18 +14,18 @@ from townvoice.models.generators import Generator, Prompt, extractive_generator
 from townvoice.operators.context import CORPUS_NAME, SYSTEM_MESSAGE, build_context, build_prompts
 from townvoice.operators.conversations import consumer_requests, owner_requests
 from townvoice.operators.corpora import Corpora
+from townvoice.operators.distribution import broadcast_if_few
 from townvoice.operators.documents import distinct_reviews, review_documents
 from townvoice.operators.generation import generate_answers
 from townvoice.operators.ranking import list_in_order, or_empty
 from townvoice.operators.search import as_hit_columns, semantic_search
 from townvoice.schemas import REVIEW
+from townvoice.sources import files
 from townvoice.sources.tables import Table
-from townvoice.sources.workspace import materialize
+from townvoice.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-# Every save reads the pending prompts again, so a very long run saves less often.
-MAX_SAVES = 100
 OWNER_QUOTES = 4
 OWNER_QUOTE_WIDTH = 240
 
@@ -59,27 +60,56 @@ class Answerer:
         """The stored rows of these contexts, each with its ``answer`` or else an ``error``.
 
         A prompt that this generator has already answered is not sent again; one that failed is.
-        See `generate_answers` for `fixed_reply`.
+        Only the answer is reused: the sources stored beside it are always those of this call. See
+        `generate_answers` for `fixed_reply`.
         """
         table = Table(self.spark, self.path, ("query_id",))
         prompts = build_prompts(materialize(contexts), self.system_message, self.corpus_name)
-        identity = F.to_json(F.struct(F.lit(self.generator.name), *Prompt._fields))
-        pending = prompts = prompts.withColumn("prompt_hash", F.sha2(identity, 256))
+        pending = prompts = prompts.withColumns(
+            {
+                "prompt_hash": _digest(F.lit(self.generator.name), *Prompt._fields),
+                "context_hash": _digest(*contexts.columns),
+            }
+        )
         is_first_run = not table.exists()
         if not is_first_run:
+            same_prompt = ["query_id", "prompt_hash"]
             answered = table.read().where(F.isnotnull("answer"))
-            pending = materialize(prompts.join(answered, ["query_id", "prompt_hash"], "left_anti"))
+            pending = materialize(prompts.join(answered, same_prompt, "left_anti"))
+            earlier = answered.selectExpr(*same_prompt, "answer", "error", "context_hash AS stored")
+            reused = prompts.drop(*Prompt._fields).join(earlier, same_prompt)
+            outdated = materialize(reused.where("context_hash <> stored").drop("stored"))
+            if not outdated.isEmpty():
+                table.merge(outdated, publish=False)
 
         count = pending.count()
         log.info("%d prompts go to %s", count, self.generator.name)
-        saves = min(int(count // self.generator.save_every) + 1, MAX_SAVES)
-        for save in range(saves if count or is_first_run else 0):
-            share = pending.where(F.pmod(F.xxhash64("query_id"), F.lit(saves)) == save)
-            table.merge(generate_answers(share, self.generator, fixed_reply).drop(*Prompt._fields))
+        if count or is_first_run:
+            for share in _in_shares(pending, int(count // self.generator.save_every) + 1):
+                answers = generate_answers(share, self.generator, fixed_reply)
+                table.merge(answers.drop(*Prompt._fields), publish=False)
+        table.publish()
         stored = table.read()
         return stored if is_first_run else stored.join(prompts, "query_id", "left_semi")
 
 
+def _digest(*values: Column | str) -> Column:
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
+def _in_shares(prompts: DataFrame, shares: int) -> Iterator[DataFrame]:
+    """The prompts in about equal shares, each of which is read without the others."""
+    if shares <= 1:
+        yield prompts
+        return
+    spark = prompts.sparkSession
+    folder = new_folder(spark, "prompts")
+    dealt = prompts.withColumn("share", F.pmod(F.xxhash64("query_id"), F.lit(shares)))
+    dealt.repartition("share").write.partitionBy("share").parquet(folder)
+    for name in sorted(files.names(spark, folder, "share=*")):
+        yield spark.read.schema(prompts.schema).parquet(f"{folder}/{name}")
+
+
 def answer_questions(
     questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
 ) -> DataFrame:
@@ -139,6 +169,8 @@ def summarize_businesses(
         .select("query_id", "business_name", *map(or_empty, findings))
         .withColumn("question", render(SUMMARY_QUESTION))
     )
-    chosen = distinct_reviews(reviews).join(evidence["query_id", "rank", "review_id"], "review_id")
+    ids = broadcast_if_few(evidence.select("review_id"), evidence.count())
+    quoted = distinct_reviews(reviews.join(ids, "review_id", "left_semi"))
+    chosen = quoted.join(evidence["query_id", "rank", "review_id"], "review_id")
     cited = review_documents(chosen, businesses, keep=["query_id", "rank"])
     return answerer.answer(answerer.contexts(questions, as_hit_columns(cited, "query_id", "rank")))

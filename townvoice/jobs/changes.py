@@ -15,7 +15,7 @@ from townvoice.operators.changes import (
     unapplied_changes,
     winning_changes,
 )
-from townvoice.operators.documents import business_documents, review_documents
+from townvoice.operators.documents import as_listings, business_documents, review_documents
 from townvoice.schemas import BUSINESS, REVIEW
 from townvoice.sources.stores import change_quarantine, gold_table
 from townvoice.sources.tables import DELETED, Table
@@ -29,17 +29,20 @@ def merge_changes(
     changes: DataFrame,
     id_column: str,
     to_stored_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    publish: bool = True,
 ) -> None:
     """Apply each id's latest valid change to `table`, and quarantine the invalid ones beside it.
 
     Stored rows and deletions remember the change that made them. So a change that comes again, or
-    comes after a newer one in a later feed, neither overrides a row nor revives one.
+    comes after a newer one in a later feed, neither overrides a row nor revives one. See
+    `Table.merge` for `publish`.
     """
-    change_quarantine(table).merge(invalid_changes(changes, id_column))
+    change_quarantine(table).merge(invalid_changes(changes, id_column), publish)
     winners = winning_changes(changes, id_column)
     if table.exists():
         winners = unapplied_changes(winners, table.read(with_deleted=True), id_column)
-    table.merge(to_stored_rows(winners.withColumn(DELETED, F.col("op") == DELETE).drop("op")))
+    marked = winners.withColumn(DELETED, F.col("op") == DELETE).drop("op")
+    table.merge(to_stored_rows(marked), publish)
 
 
 def upsert_business_documents(
@@ -69,10 +72,6 @@ def fan_out_listing_changes(gold_reviews: Table, business_changes: DataFrame) ->
     return rewritten
 
 
-def _as_listings(documents: DataFrame) -> DataFrame:
-    return documents.withColumnsRenamed({"business_name": "name", "primary_category": "categories"})
-
-
 def apply_changes(
     gold_dir: str,
     business_changes: DataFrame,
@@ -87,9 +86,9 @@ def apply_changes(
     spark = business_changes.sparkSession
     businesses, reviews = gold_table(spark, gold_dir, BUSINESS), gold_table(spark, gold_dir, REVIEW)
     upsert_business_documents(businesses, business_changes, as_of)
-    upsert_review_documents(reviews, review_changes, _as_listings(businesses.read()), as_of)
+    upsert_review_documents(reviews, review_changes, as_listings(businesses.read()), as_of)
     touched = businesses.read(with_deleted=True).join(
         business_changes.select("business_id").distinct(), "business_id"
     )
     op = F.when(F.col(DELETED), DELETE).otherwise(UPSERT)
-    fan_out_listing_changes(reviews, _as_listings(touched).withColumn("op", op))
+    fan_out_listing_changes(reviews, as_listings(touched).withColumn("op", op))

@@ -1,7 +1,7 @@
 """Training models on earlier reviews, storing them, and testing them on the later ones.
 
 Every job takes a new `model_dir`, predicts with the model as read back from there, and stores the
-predictions beside it. No review that it returns was trained on.
+predictions and their quality beside it. No review that it returns was trained on.
 """
 
 import logging
@@ -10,7 +10,7 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.ml.classification import NaiveBayesModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.functions.matrices import to_matrix
@@ -48,9 +48,16 @@ def _evaluate(predictions: DataFrame, model_dir: str, **measures: Column) -> Eva
     table = Table(predictions.sparkSession, f"{model_dir}/held_out")
     table.replace(predictions)
     stored = table.read()
-    quality = stored.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
-    log.info("held-out quality of %s: %s", model_dir, quality.asDict())
-    return Evaluation(stored, quality.asDict())
+    measured = stored.agg(*[measure.alias(name) for name, measure in measures.items()])
+    Table(table.spark, f"{model_dir}/quality").replace(measured)
+    quality = stored_quality(table.spark, model_dir)
+    log.info("held-out quality of %s: %s", model_dir, quality)
+    return Evaluation(stored, quality)
+
+
+def stored_quality(spark: SparkSession, model_dir: str) -> dict[str, float | None]:
+    """The measures on held-out rows that were stored beside a model when it was trained."""
+    return Table(spark, f"{model_dir}/quality").read().first().asDict()
 
 
 def _rating_errors() -> dict[str, Column]:

@@ -5,24 +5,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townvoice.functions.vectors import pack
 from townvoice.jobs.gold import report_rows
 from townvoice.models.encoders import Encoder
 from townvoice.operators.audit import vector_audit
+from townvoice.operators.changes import CHANGE_STAMP
 from townvoice.operators.corpora import Corpora, Corpus
-from townvoice.operators.distribution import broadcast_if_few, task_slots
+from townvoice.operators.distribution import broadcast_if_few, estimated_bytes
 from townvoice.operators.embedding import (
     build_vector_table,
     embed_documents,
     require_encoder,
     vector_metadata,
+    with_arrays,
 )
 from townvoice.schemas import CORPORA
 from townvoice.sources.stores import gold_table, vector_store
-from townvoice.sources.tables import DELETED, Table, fingerprint
+from townvoice.sources.tables import DELETED, FILE, Table, fingerprint
 from townvoice.sources.workspace import materialize
 
-# The gold files that each core encodes between two points from which a build can resume.
-PART_BYTES_PER_CORE = 512 << 20
+# A build can resume after each part. Parts follow from the input alone, never from the cluster.
+BUILD_PARTS = 64
+MIN_PART_BYTES = 256 << 20
 
 
 class StoreError(RuntimeError):
@@ -39,14 +43,18 @@ def build_vector_store(
     """Encode a gold table into `store`, and report the number of vectors stored.
 
     The gold files are encoded `part_bytes` at a time. After a stop, the same call goes on with the
-    first unfinished part, and until the last is done searches see the previous store. A
-    `max_records` above 0 encodes only the documents with the smallest ids, for a trial.
+    first unfinished part, on any number of cores, and until the last is done searches see the
+    previous store. A `max_records` above 0 encodes only the documents with the smallest ids, for a
+    trial. The store also learns which documents were deleted, so that no stream adds them again.
     """
-    part_bytes = part_bytes or PART_BYTES_PER_CORE * task_slots(gold.spark)
+    gold.publish()
+    part_bytes = part_bytes or max(MIN_PART_BYTES, estimated_bytes(gold.read()) // BUILD_PARTS)
     parts, content = gold.read_in_parts(part_bytes)
     if max_records:
         parts = [reduce(DataFrame.union, parts)]
     encoded = [build_vector_table(part, encoder, max_records) for part in parts]
+    if deletions := gold.deletions():
+        encoded.append(deletions)
     store.replace_in_parts(encoded, fingerprint(content, encoder.name, max_records))
     return report_rows(store)
 
@@ -66,7 +74,7 @@ def build_vector_stores(
 def verify_vector_store(gold: Table, store: Table, encoder: Encoder) -> None:
     """Raise a `StoreError` unless each gold row has one vector of the right size and length."""
     documents = gold.read()
-    audit = vector_audit(store.read(), documents).first()
+    audit = vector_audit(with_arrays(store.read()), documents).first()
     checks = {
         "the number of vectors": audit.vector_count == documents.count(),
         "the documents that have one": audit.matched_count == audit.document_count,
@@ -80,10 +88,14 @@ def verify_vector_store(gold: Table, store: Table, encoder: Encoder) -> None:
 
 
 def _plan_refresh(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``action`` that each differing document needs, found by shuffling only digests."""
+    """The ``action`` that each differing document needs, found by shuffling only digests.
+
+    A new load time alone is no difference, and neither is the number of the change behind a row.
+    """
+    described = documents.drop("document_text", "last_updated", *CHANGE_STAMP).columns
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
-        shared = [name for name in documents.drop("document_text").columns if name in rows.columns]
+        shared = [name for name in described if name in rows.columns]
         digest = F.struct(
             F.md5(F.ifnull("document_text", F.lit(""))).alias("text"),
             F.md5(F.to_json(F.struct(*shared))).alias("metadata"),
@@ -137,7 +149,7 @@ def open_stores(spark: SparkSession, store_dir: str, encoder: Encoder | None = N
         store = vector_store(spark, store_dir, corpus)
         if not store.exists():
             return None
-        rows = store.read()
+        rows = store.read(with_file=True)
         if encoder:
             require_encoder(rows, encoder)
         return Corpus.from_store(corpus, rows)
@@ -151,4 +163,5 @@ def import_vectors(corpus: Corpus, store: Table) -> None:
     A vector without a document is kept too, so the store ranks exactly as the original index does.
     """
     documents = vector_metadata(corpus.documents()).dropDuplicates(["document_id"])
-    store.replace(documents.join(corpus.vectors, "document_id", "right"))
+    vectors = corpus.vectors.withColumn("embedding", pack("embedding"))
+    store.replace(documents.drop(FILE).join(vectors, "document_id", "right"))

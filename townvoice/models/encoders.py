@@ -56,12 +56,26 @@ def word_encoder(dimension: int = DIMENSION, count_repeats: bool = True) -> Enco
     return Encoder(name, dimension, load, batch_size=1024)
 
 
-def sentence_encoder(folder: str, dimension: int = DIMENSION, max_tokens: int = 256) -> Encoder:
+def model_digest(folder: str) -> str:
+    """A short digest of the weights and the tokenizer in a sentence model's folder."""
+    digest = hashlib.sha256()
+    for name in ("model.onnx", "tokenizer.json"):
+        with Path(folder, name).open("rb") as file:
+            digest.update(hashlib.file_digest(file, "sha256").digest())
+    return digest.hexdigest()[:16]
+
+
+def sentence_encoder(
+    folder: str, dimension: int = DIMENSION, max_tokens: int = 256, digest: str | None = None
+) -> Encoder:
     """A pretrained sentence model in ONNX form, with the mean over its token vectors.
 
     `folder` must exist on every executor (``spark-submit --archives`` can ship it) and hold
     ``model.onnx`` and ``tokenizer.json``. A text beyond the model's `max_tokens` is encoded window
     by window, so all of it counts. Needs the ``onnxruntime`` and ``tokenizers`` packages.
+
+    The encoder is named after the files' content, so another model in the same folder never passes
+    for this one. Give their `model_digest` as `digest` if only the executors have the folder.
     """
     windows_per_call = 32
 
@@ -101,4 +115,5 @@ def sentence_encoder(folder: str, dimension: int = DIMENSION, max_tokens: int =
 
         return encode
 
-    return Encoder(f"sentence-model-{Path(folder).name}", dimension, load, batch_size=1024)
+    name = f"sentence-model-{digest or model_digest(folder)}-{max_tokens}"
+    return Encoder(name, dimension, load, batch_size=1024)

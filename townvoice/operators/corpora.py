@@ -1,15 +1,15 @@
 """What searches run against: documents together with their vectors."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townvoice.models.encoders import Encoder
-from townvoice.operators.distribution import spread
-from townvoice.operators.embedding import embed_questions, embedding_of
+from townvoice.operators.embedding import embed_questions
 from townvoice.operators.filters import FILTERS, offered_value
+from townvoice.sources.tables import FILE
 from townvoice.sources.workspace import materialize
 
 # 32-bit unit vectors resolve scores no finer, so closer scores of encoded texts count as ties.
@@ -28,7 +28,7 @@ class Corpus:
 
     `rows` are gold documents, or rows that `describe` turns into them; a search then describes only
     the rows it has found. Rows have a ``document_id``, and reviews also ``business_id``, ``stars``
-    and ``sentiment``.
+    and ``sentiment``. If they name their `FILE`, texts are fetched only from the files with hits.
 
     Vectors have a ``document_id`` and an ``embedding``. If they come from a separate index, either
     side may have ids that the other lacks. If every document carries its own vector, `embedded`
@@ -50,20 +50,16 @@ class Corpus:
         vectors = store.select("document_id", "embedding")
         return cls(kind, embedded.drop("embedding"), vectors, embedded=embedded)
 
-    @classmethod
-    def from_text(
-        cls, kind: str, rows: DataFrame, encoder: Encoder, describe: Describe = _as_they_are
-    ) -> "Corpus":
-        """A corpus that is encoded while it is searched, for documents without a store."""
-        embedding = embedding_of("document_text", encoder, packed=True)
-        embedded = describe(spread(rows)).select("*", embedding)
-        return cls(kind, rows, embedded.select("document_id", "embedding"), describe, embedded)
-
     def documents(self, among: DataFrame | None = None) -> DataFrame:
         """All gold documents, or those whose ``document_id`` is `among` some rows."""
         chosen = self.rows if among is None else self.rows.join(among, "document_id", "left_semi")
         return self.describe(chosen)
 
+    def in_files(self, names: list[str]) -> "Corpus":
+        """The same corpus with only the rows of some files; Spark then opens no other."""
+        is_wanted = F.col(FILE).isin(names) if FILE in self.rows.columns else F.lit(True)
+        return replace(self, rows=self.rows.where(is_wanted))
+
     def having_vectors(self, rows: DataFrame) -> DataFrame:
         """Those of some of this corpus's rows that have a vector."""
         if self.embedded is not None:

@@ -160,10 +160,26 @@ def review_documents(
     )
 
 
+def as_listings(documents: DataFrame) -> DataFrame:
+    """Gold business documents under the column names of raw listings, which reports expect."""
+    listings = documents.withColumnsRenamed({"business_name": "name", "business_rating": "stars"})
+    categories = F.array_join("category_list", ",")
+    return listings.withColumn("categories", categories).drop("primary_category", "category_list")
+
+
+def as_reviews(documents: DataFrame) -> DataFrame:
+    """The raw reviews that gold review documents were made of."""
+    date = F.col("review_date").alias("date")
+    return documents.select("review_id", "business_id", "user_id", date, "stars", _own_words())
+
+
+def _own_words() -> Column:
+    return F.right("document_text", F.col("review_length").cast("int")).alias("text")
+
+
 def rewrite_review_text(documents: DataFrame) -> DataFrame:
     """Render review documents again after their metadata changed, without the raw reviews."""
-    own_words = F.right("document_text", F.col("review_length").cast("int"))
-    return review_text(documents.withColumn("text", own_words)).drop("text")
+    return review_text(documents.select("*", _own_words())).drop("text")
 
 
 def rating_of(documents: DataFrame) -> Column:

@@ -1,7 +1,7 @@
 """Turning gold documents and questions into unit vectors."""
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType
 
 from townvoice.functions.matrices import to_lists, to_packed, unit_rows
 from townvoice.functions.text import utc_text
-from townvoice.functions.vectors import norm, unit_vector
+from townvoice.functions.vectors import norm, unit_vector, unpack
 from townvoice.models.encoders import Encoder
 from townvoice.operators.distribution import spread, task_slots
 from townvoice.operators.slicing import slice_corpus
@@ -47,8 +47,14 @@ def require_encoder(store: DataFrame, encoder: Encoder) -> None:
 
 
 def embed_documents(documents: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add the ``embedding`` of each ``document_text``."""
-    return documents.select("*", embedding_of("document_text", encoder))
+    """Add the ``embedding`` of each ``document_text``, packed as stores keep it."""
+    return documents.select("*", embedding_of("document_text", encoder, packed=True))
+
+
+def with_arrays(vectors: DataFrame) -> DataFrame:
+    """The rows with each ``embedding`` as an array of floats, whether it was packed or not."""
+    is_packed = vectors.schema["embedding"].dataType == BinaryType()
+    return vectors.withColumn("embedding", unpack("embedding")) if is_packed else vectors
 
 
 def embed_questions(questions: DataFrame, encoder: Encoder) -> DataFrame:
@@ -83,7 +89,8 @@ def normalize_vectors(vectors: DataFrame) -> DataFrame:
 
 def merge_vector_tables(*tables: DataFrame) -> DataFrame:
     """All rows of separately built vector tables. Reading fails if any two differ in dimension."""
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    merged = reduce(union, map(with_arrays, tables))
     first = merged.select(F.size("embedding")).first()
     if first is None:
         return merged

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townvoice.operators.corpora import Corpora, Corpus
-from townvoice.operators.distribution import broadcast_if_few
+from townvoice.operators.distribution import broadcast_if_few, is_quick_to_read
 from townvoice.operators.documents import rating_of
 from townvoice.operators.filters import (
     BOTH_CORPORA,
@@ -26,6 +26,7 @@ from townvoice.operators.filters import (
 from townvoice.operators.ranking import top_n
 from townvoice.operators.similarity import InnerProduct, knn_join
 from townvoice.schemas import BUSINESS, REVIEW
+from townvoice.sources.tables import FILE
 from townvoice.sources.workspace import materialize
 
 BACKFILL_SCORE = 0.5
@@ -141,8 +142,10 @@ def as_hit_columns(documents: DataFrame, *leading: str) -> DataFrame:
 
 
 def attach_metadata(candidates: DataFrame, corpus: Corpus) -> DataFrame:
-    """Add each candidate's `DOCUMENT_COLUMNS`, dropping candidates that have no document here."""
-    return as_hit_columns(corpus.documents(among=candidates)).join(candidates, "document_id")
+    """Add each candidate's `DOCUMENT_COLUMNS` and `FILE`. Those without a document here go."""
+    documents = corpus.documents(among=candidates)
+    file = FILE if FILE in documents.columns else f"string(null) AS {FILE}"
+    return as_hit_columns(documents, file).join(candidates, "document_id")
 
 
 def filter_candidates(batch: SearchBatch, candidates: DataFrame, corpus: Corpus) -> DataFrame:
@@ -150,7 +153,7 @@ def filter_candidates(batch: SearchBatch, candidates: DataFrame, corpus: Corpus)
     found = batch.with_request(attach_metadata(candidates, corpus))
     passes = passes_all(found, F.col("request"), FILTERS[corpus.kind])
     return found.where(F.col("backfilled") | passes).selectExpr(
-        "query_id", "request.top_k", "score", "backfilled", *DOCUMENT_COLUMNS
+        "query_id", "request.top_k", "score", "backfilled", *DOCUMENT_COLUMNS, FILE
     )
 
 
@@ -181,10 +184,21 @@ def rank_hits(hits: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(admission))
         .where("rank <= top_k")
         .withColumn("rank", F.row_number().over(ranking))
-        .selectExpr("query_id", "rank", "score", "backfilled", *DOCUMENT_COLUMNS)
+        .select("query_id", "rank", *hits.drop("query_id", "top_k").columns)
     )
 
 
+def _with_texts(batch: SearchBatch, ranked: DataFrame, corpora: Corpora) -> DataFrame:
+    """Fill in the ``document_text`` of final hits, reading only the files that hold them."""
+    ranked = materialize(ranked)
+    names = [name for (name,) in ranked.select(FILE).distinct().collect()]
+    ids = batch.small(ranked.select("document_id"))
+    holders = corpora if None in names else [corpus.in_files(names) for corpus in corpora]
+    texts = merge_hits(c.documents(among=ids)["document_id", "document_text"] for c in holders)
+    filled = ranked.drop("document_text").join(texts.dropDuplicates(["document_id"]), "document_id")
+    return filled.select(ranked.columns)
+
+
 def semantic_search(
     requests: DataFrame,
     corpora: Corpora,
@@ -199,7 +213,8 @@ def semantic_search(
     encoder) and any of `townvoice.schemas.SEARCH_OPTIONS`. `doc_type` and `top_k` apply where a
     request leaves them out. No request's hits depend on the other requests.
 
-    The vectors are scanned once, during this call; reading the result only looks up documents.
+    The vectors are scanned once, during this call. In large corpora, candidates are then filtered
+    and ranked on their narrow columns, and texts are read for the final hits only.
     """
     if not any(corpora):
         return no_hits(requests)
@@ -209,4 +224,8 @@ def semantic_search(
     if corpora.reviews and batch.names_businesses:
         sources.append(backfill_business(batch, corpora.reviews))
     candidates = batch.small(materialize(merge_hits(sources)))
-    return rank_hits(merge_hits(filter_candidates(batch, candidates, corpus) for corpus in corpora))
+    hits = merge_hits(filter_candidates(batch, candidates, corpus) for corpus in corpora)
+    if all(is_quick_to_read(corpus.rows) for corpus in corpora):
+        return rank_hits(hits.drop(FILE))
+    textless = hits.withColumn("document_text", F.lit(None).cast("string"))
+    return _with_texts(batch, rank_hits(textless), corpora).drop(FILE)

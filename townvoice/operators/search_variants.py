@@ -15,7 +15,7 @@ from townvoice.operators.chunking import chunk_documents
 from townvoice.operators.corpora import ENCODED_SCORE_DECIMALS, Corpora, Corpus
 from townvoice.operators.distribution import spread
 from townvoice.operators.documents import rating_of
-from townvoice.operators.embedding import embedding_of
+from townvoice.operators.embedding import embedding_of, require_encoder
 from townvoice.operators.ranking import list_in_order
 from townvoice.operators.search import Overfetch, semantic_search
 from townvoice.operators.similarity import SCORE, InnerProduct, fields_of, knn_join
@@ -78,19 +78,25 @@ def compact_search(requests: DataFrame, corpora: Corpora) -> DataFrame:
     )
 
 
+def passage_vectors(documents: DataFrame, encoder: Encoder) -> DataFrame:
+    """The rows of a passage store: each passage of each document with its packed ``embedding``."""
+    passages = chunk_documents(spread(documents.select("document_id", "document_text")))
+    embedding = embedding_of("chunk_text", encoder, packed=True)
+    return passages.select("document_id", "chunk_number", "chunk_text", embedding)
+
+
 def chunk_search(
-    requests: DataFrame, documents: DataFrame, encoder: Encoder, n: int = 5
+    requests: DataFrame, passages: DataFrame, encoder: Encoder, n: int = 5
 ) -> DataFrame:
-    """The `n` documents with the best passage for each question, and that passage.
+    """The `n` documents with the best of the stored `passages` for each question, and that passage.
 
     A match deep inside a long review would drown in the vector of the whole text.
     """
+    require_encoder(passages, encoder)
     questions = requests.select("query_id", embedding_of("question", encoder))
-    embedding = embedding_of("chunk_text", encoder, packed=True)
-    passages = chunk_documents(spread(documents.select("document_id", "document_text")))
     best = knn_join(
         questions,
-        passages.select("*", embedding),
+        passages,
         n,
         scorer=InnerProduct(ENCODED_SCORE_DECIMALS),
         part="chunk_number",

@@ -20,7 +20,8 @@ from townvoice.settings import configured_generator
 
 
 def _answerer(data: Inputs) -> answers.Answerer:
-    return answers.Answerer(data.spark, data.work_dir, configured_generator(data.spark))
+    path = f"{data.work_dir}/answers"
+    return answers.Answerer(data.spark, path, configured_generator(data.spark))
 
 
 def _contexts(data: Inputs) -> DataFrame:

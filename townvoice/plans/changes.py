@@ -9,9 +9,14 @@ from townvoice.jobs.changes import (
     upsert_business_documents,
     upsert_review_documents,
 )
+from townvoice.jobs.gold import open_directory
 from townvoice.jobs.vectors import build_vector_store, refresh_vector_store
 from townvoice.models.encoders import word_encoder
 from townvoice.operators.changes import CHANGE_STAMP
+from townvoice.operators.directory import search_businesses
+from townvoice.operators.documents import as_listings
+from townvoice.operators.embedding import with_arrays
+from townvoice.operators.kpis import business_dashboard
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import BUSINESS, REVIEW
 from townvoice.sources.stores import gold_table, vector_store
@@ -76,15 +81,32 @@ def listing_change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gold_layer_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold review table after both feeds: changed reviews under their changed listings."""
-    data = Inputs(spark, data_dir)
+def _updated_gold(data: Inputs) -> str:
     data.stored_documents(BUSINESS)
-    gold = _distinct_review_documents(data)
+    _distinct_review_documents(data)
     apply_changes(data.work_dir, data["business_changes"], data["review_changes"], LOAD_TIME)
+    return data.work_dir
+
+
+def gold_layer_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold review table after both feeds: changed reviews under their changed listings."""
+    gold = gold_table(spark, _updated_gold(Inputs(spark, data_dir)), REVIEW)
     return gold.read().drop(*CHANGE_STAMP)
 
 
+def updated_business_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business's profile and figures, from the gold tables after both feeds."""
+    return business_dashboard(*open_directory(spark, _updated_gold(Inputs(spark, data_dir))))
+
+
+def updated_business_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selector's matches for every term, from the gold business table after its feed."""
+    data = Inputs(spark, data_dir)
+    gold = data.stored_documents(BUSINESS)
+    upsert_business_documents(gold, data["business_changes"], LOAD_TIME)
+    return search_businesses(as_listings(gold.read()), data["lookup_terms"])
+
+
 def vector_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review vectors that the change feed made the store insert, update or delete."""
     data, encoder = Inputs(spark, data_dir), word_encoder()
@@ -92,4 +114,4 @@ def vector_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     build_vector_store(gold, store, encoder)
     upsert_review_documents(gold, data["review_changes"], data["businesses"], LOAD_TIME)
     work = refresh_vector_store(gold, store, encoder).where(F.col("action") != "relabel")
-    return work.select("document_id", "action", "embedding")
+    return with_arrays(work.select("document_id", "action", "embedding"))

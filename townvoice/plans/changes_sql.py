@@ -1,5 +1,6 @@
 """The results of `townvoice.plans.changes` in DuckDB SQL, which builds everything afresh."""
 
+from townvoice.plans.dashboard_sql import BUSINESS_DASHBOARD, BUSINESS_SEARCH
 from townvoice.plans.documents_sql import (
     GOLD_REVIEW_DOCUMENTS,
     business_documents_of,
@@ -45,6 +46,13 @@ LISTING_CHANGE_FANOUT = f"""
 
 GOLD_LAYER_UPDATE = review_documents_of(f"({CHANGED_REVIEWS})", f"({CHANGED_BUSINESSES})")
 
+_AFTER_BOTH_FEEDS = f"""
+    WITH changed_businesses AS ({CHANGED_BUSINESSES}), changed_reviews AS ({CHANGED_REVIEWS})
+    FROM (WITH businesses AS (FROM changed_businesses), reviews AS (FROM changed_reviews) FROM"""
+
+UPDATED_BUSINESS_DASHBOARD = f"{_AFTER_BOTH_FEEDS} ({BUSINESS_DASHBOARD}))"
+UPDATED_BUSINESS_SEARCH = f"{_AFTER_BOTH_FEEDS} ({BUSINESS_SEARCH}))"
+
 _CHANGED_TEXTS = f"""
     SELECT DISTINCT document_id, n.document_text,
         CASE WHEN o.document_text IS NULL THEN 'insert' WHEN n.document_text IS NULL THEN 'delete'

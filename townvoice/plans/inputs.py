@@ -6,16 +6,20 @@ from datetime import UTC, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townvoice.functions.listings import document_id
 from townvoice.functions.ratings import sentiment
+from townvoice.jobs.vectors import open_stores
 from townvoice.models.encoders import Encoder
 from townvoice.operators.corpora import Corpora, Corpus
+from townvoice.operators.distribution import spread
 from townvoice.operators.documents import business_documents, review_documents
+from townvoice.operators.embedding import embed_documents, vector_metadata
 from townvoice.schemas import BUSINESS, CORPORA, RAW_TABLE, REVIEW, TABLES
 from townvoice.sources.raw import read_layer, read_table, table_path
-from townvoice.sources.stores import gold_table
-from townvoice.sources.tables import Table
+from townvoice.sources.stores import gold_table, vector_store
+from townvoice.sources.tables import FILE, Table
 from townvoice.sources.workspace import new_folder
 from townvoice.streaming.arrivals import read_arrivals
 
@@ -55,14 +59,16 @@ class Inputs:
 
     def source_rows(self, corpus: str) -> DataFrame:
         """A corpus's raw rows with what a `Corpus` needs to choose among them."""
-        rows = self[RAW_TABLE[corpus]].select("*", document_id(corpus))
+        file = F.col("_metadata.file_name").alias(FILE)
+        rows = self[RAW_TABLE[corpus]].select("*", document_id(corpus), file)
         return rows.withColumn("sentiment", sentiment()) if corpus == REVIEW else rows
 
     def describe(self, corpus: str, rows: DataFrame) -> DataFrame:
         """The gold documents of some of a corpus's raw rows."""
+        keep = [FILE] if FILE in rows.columns else []
         if corpus == BUSINESS:
-            return business_documents(rows, LOAD_TIME)
-        return review_documents(rows, self["businesses"], LOAD_TIME)
+            return business_documents(rows, LOAD_TIME, keep)
+        return review_documents(rows, self["businesses"], LOAD_TIME, keep)
 
     def documents(self, corpus: str) -> DataFrame:
         """A corpus's gold documents, computed from the raw tables."""
@@ -87,13 +93,18 @@ class Inputs:
         """Both corpora with their delivered vectors, for requests that bring an embedding."""
         return Corpora(*map(self.indexed_corpus, CORPORA))
 
+    def built_stores(self, encoder: Encoder, kinds: Sequence[str] = CORPORA) -> str:
+        """A folder of this run with a store for each corpus, its documents encoded once."""
+        folder = f"{self.work_dir}/stores"
+        for corpus in kinds:
+            documents = self.describe(corpus, spread(self[RAW_TABLE[corpus]]))
+            store = vector_store(self.spark, folder, corpus)
+            store.replace(embed_documents(vector_metadata(documents), encoder))
+        return folder
+
     def encoded_corpora(self, encoder: Encoder, kinds: Sequence[str] = CORPORA) -> Corpora:
-        """Corpora as `encoder` encodes them, for requests that bring only a question."""
-        corpora = {
-            c: Corpus.from_text(c, self.source_rows(c), encoder, partial(self.describe, c))
-            for c in kinds
-        }
-        return Corpora(corpora.get(BUSINESS), corpora.get(REVIEW), encoder)
+        """The corpora in `built_stores`, for requests that bring only a question."""
+        return open_stores(self.spark, self.built_stores(encoder, kinds), encoder)
 
     def question_vectors(self) -> DataFrame:
         """The search requests without their options."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from townvoice.jobs import search as store_search
 from townvoice.jobs.vectors import import_vectors, open_stores
 from townvoice.models.encoders import word_encoder
 from townvoice.operators import filtered_search, keywords, search, search_variants
@@ -20,9 +21,10 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's hits with an excerpt, searched from its words instead of its embedding."""
-    data = Inputs(spark, data_dir)
-    hits = search.semantic_search(data["search_requests"], data.encoded_corpora(word_encoder()))
+    """Every request's hits with an excerpt, searched by its words in stores built for it."""
+    data, encoder = Inputs(spark, data_dir), word_encoder()
+    store_dir = data.built_stores(encoder)
+    hits = store_search.text_search(spark, data["search_requests"], store_dir, encoder)
     return search_variants.list_hits(hits)
 
 
@@ -104,9 +106,10 @@ def recommended_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reviews with the best passage for each question, and that passage."""
-    data = Inputs(spark, data_dir)
-    reviews = data.documents(REVIEW)
-    return search_variants.chunk_search(data["search_requests"], reviews, word_encoder())
+    data, encoder = Inputs(spark, data_dir), word_encoder()
+    store = data.output("review_passages")
+    store.replace(search_variants.passage_vectors(data.documents(REVIEW), encoder))
+    return search_variants.chunk_search(data["search_requests"], store.read(), encoder)
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.models.encoders import word_encoder
+from townvoice.operators.embedding import with_arrays
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import REVIEW, REVIEWS
 from townvoice.sources.stores import gold_table, vector_store
@@ -33,7 +34,7 @@ def stream_review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     documents.stream_review_vectors(
         reviews, businesses, store, word_encoder(), _catch_up(data), LOAD_TIME
     ).awaitTermination()
-    return store.read().select("document_id", "business_id", "sentiment", "embedding")
+    return with_arrays(store.read().select("document_id", "business_id", "sentiment", "embedding"))
 
 
 def stream_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Choosing the encoder and the generator through the session's settings."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from townvoice.models.encoders import Encoder, sentence_encoder
+from townvoice.models.encoders import Encoder, model_digest, sentence_encoder
 from townvoice.models.generators import Generator, extractive_generator, hosted_generator
 
 SENTENCE_MODEL = "spark.townvoice.sentenceModel"
@@ -12,9 +15,16 @@ GENERATOR_KEY_VARIABLE = "spark.townvoice.generator.keyVariable"
 
 
 def configured_sentence_model(spark: SparkSession) -> Encoder | None:
-    """The sentence model in the folder that the settings name, if they name one."""
+    """The sentence model in the executors' folder that the settings name, if they name one."""
     folder = spark.conf.get(SENTENCE_MODEL, None)
-    return sentence_encoder(folder) if folder else None
+    if not folder:
+        return None
+
+    def look(_) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"digest": [model_digest(folder)]})
+
+    (digest,) = spark.range(0, 1, 1, 1).mapInArrow(look, "digest string").first()
+    return sentence_encoder(folder, digest=digest)
 
 
 def configured_generator(spark: SparkSession) -> Generator:

@@ -1,4 +1,4 @@
-"""Looking into folders on any file system that Spark can reach."""
+"""Looking into folders and moving files, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
 
@@ -8,7 +8,7 @@ PARQUET_FILES = "*.parquet"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,11 +22,42 @@ def names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a glob pattern. An absent folder has none."""
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
-        matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         for entry in file_system.listStatus(location, matching):
             yield entry.getPath().getName()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a new path, unless it has already gone."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if file_system.exists(origin):
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(origin, destination) and file_system.exists(origin):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a small file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, f"{path}.draft", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def discard_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has itself just created under a new, random name."""
     file_system, location = _locate(spark, folder)

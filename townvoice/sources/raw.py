@@ -1,5 +1,8 @@
 """Reading the Parquet tables that other systems deliver."""
 
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -9,6 +12,7 @@ from pyspark.sql.types import (
     FractionalType,
     IntegralType,
     NumericType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -25,6 +29,20 @@ _CONVERTIBLE = (
     ((DateType, TimestampNTZType), (TimestampType, TimestampNTZType)),
 )
 
+# For each type that a file may store, a value beyond those that real rows hold.
+_BEYOND_ALL_DATA = {
+    "string": "'\U0010ffff'",
+    "double": "1.7e308D",
+    "float": "3.4e38F",
+    "bigint": f"{2**63 - 1}L",
+    "int": f"{2**31 - 1}",
+    "smallint": "32767S",
+    "tinyint": "127Y",
+    "date": "DATE '9999-12-31'",
+    "timestamp": "TIMESTAMP '9999-12-31'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31'",
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column, or stores it with an unusable type."""
@@ -55,15 +73,52 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
+def _unlikely_value(kind: str) -> str:
+    other = "array()" if kind.startswith("array") else "0"
+    return _BEYOND_ALL_DATA.get(kind, f"CAST({other} AS {kind})")
+
+
+def _check_every_file(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Raise a `SchemaError` unless every file at `path` fits `schema`. Tasks read the footers.
+
+    Merging schemas finds conflicting types, but not a column that only some files lack. For those,
+    Spark is given a default beyond all data. A file that has the column is then ruled out by its
+    footer's statistics, and one that shows the default is looked at by itself.
+    """
+    try:
+        options = {"pathGlobFilter": files.PARQUET_FILES}
+        merged = spark.read.options(mergeSchema=True, **options).parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaError(f"{path}: its files store a column with different types") from error
+    conform(merged, schema, path)
+
+    stored = merged.select(schema.names).dtypes
+    defaults = {name: _unlikely_value(kind) for name, kind in stored}
+    fields = [
+        StructField(name, DataType.fromDDL(kind), metadata={"EXISTS_DEFAULT": defaults[name]})
+        for name, kind in stored
+    ]
+    rows = spark.read.options(**options).schema(StructType(fields)).parquet(path)
+    suspects = rows.where(" OR ".join(f"`{name}` = {value}" for name, value in defaults.items()))
+    for (uri,) in suspects.select("_metadata.file_path").distinct().collect():
+        conform(spark.read.parquet(unquote(uri)), schema, unquote(uri))
+
+
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read all Parquet files at `path`, and no other files, checking them against `schema`.
+    """Read all Parquet files at `path`, and no other files, checking each against `schema`.
 
-    The path may also hold a `Table`, such as an ingested delivery. An empty folder gives no rows.
+    The path may also hold a `Table`, such as an ingested delivery. A folder without Parquet files
+    gives no rows.
     """
     table = Table(spark, path)
     if files.exists(spark, path) and not table.is_started():
         return spark.createDataFrame([], schema)
-    return conform(table.read(), schema, path)
+    rows = table.read()
+    if len(rows._jdf.inputFiles()) > 1:
+        _check_every_file(spark, path, schema)
+    return conform(rows, schema, path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,36 +1,46 @@
-"""Parquet tables that can be replaced and merged into without ever being half-written.
+"""Plain Parquet folders that can be replaced, added to and merged into without risking their rows.
 
-Overwriting a folder loses the old rows if the job dies. So each write goes to a new numbered
-subfolder, and counts only once Spark has put its ``_SUCCESS`` marker there::
+Any Parquet reader can open a table's folder. What such readers skip lies in hidden subfolders::
 
-    _versions/00000001-full-<id>      all rows
-    _versions/00000002-changes-<id>   rows that replace or delete earlier ones with the same key
-    _versions/00000003-folded-<id>    all changes since the last full version, in one place
+    *.parquet        the rows
+    _work/deleted    the keys that merges deleted, so that late rows don't revive them
+    _work/changes    merges that a stream has not published yet
+    _work/pending    writes under way
+    _work/retired    files that a write took the place of, kept for a retention job
 
-A table has one writer at a time. Old versions are never removed, because a query may still be
-reading them; `Table.superseded` lists them for a retention job.
+A write is first completed under ``pending``, and then a list of file moves is saved with it. If the
+job dies among those moves, whoever uses the table next finishes them. A table has one writer at a
+time.
 """
 
 import hashlib
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from townvoice.operators.distribution import broadcast_if_few, estimated_bytes
 from townvoice.sources import files
 from townvoice.sources.files import PARQUET_FILES
+from townvoice.sources.workspace import materialize
 
 DELETED = "_deleted"
-MAX_CHANGE_VERSIONS = 16
+FILE = "_file"
 
-_VERSIONS = "_versions"
-_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
-_VERSION_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{_FULL}|{_CHANGES}|{_FOLDED})-(?P<id>\w+)")
+# Waiting changes are published once they have this share of the table's size. However small the
+# merges, rewriting so costs a bounded multiple of what they bring.
+PUBLISH_SHARE = 0.25
+
+_VERSION = "_version"
+_WORK = "_work"
+_DELETED, _CHANGES = f"{_WORK}/deleted", f"{_WORK}/changes"
+_PENDING, _RETIRED = f"{_WORK}/pending", f"{_WORK}/retired"
+_MOVES = "moves.json"
 
 
 def fingerprint(*facts: object) -> str:
@@ -38,67 +48,78 @@ def fingerprint(*facts: object) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def _write(rows: DataFrame, folder: str) -> None:
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.mode("append").parquet(folder)
+def _union(one: DataFrame, other: DataFrame) -> DataFrame:
+    return one.unionByName(other, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class Table:
     """The table stored at `path`. `key` names the columns by which merges find their rows.
 
-    A folder of plain Parquet files is a valid table too, and serves as its first version.
+    `options` go to the Parquet writer. Files that other systems wrote can be read as a table, but
+    are never written over.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether anything but unfinished writes is stored here."""
-        base, changes = self.current_folders()
-        return bool(base or changes)
+        self._finish_moves()
+        return any(self._names(".", f"[!._]{{{PARQUET_FILES},*=*}}"))
 
     def is_started(self) -> bool:
         """Whether anything is stored here, or a first write is under way or was killed."""
-        return bool(self._versions()) or self.exists()
+        return self.exists() or any(self._names(_PENDING, "*"))
 
-    def read(self, with_deleted: bool = False) -> DataFrame:
-        """The current rows; `with_deleted` adds the rows that record deletions."""
-        base, changes = self.current_folders()
-        return _union(self._resolve([self._scan(*base)] if base else [], changes, with_deleted))
+    def read(self, with_deleted: bool = False, with_file: bool = False) -> DataFrame:
+        """The current rows. `with_deleted` adds the records of deletions, `with_file` `FILE`."""
+        if not self.exists():
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        rows = self._scan(".", with_file)
+        if with_deleted and any(self._names(_DELETED)):
+            rows = _union(rows, self._scan(_DELETED, with_file).withColumn(DELETED, F.lit(True)))
+        if any(self._names(_CHANGES)):
+            latest = self._latest_changes(with_file)
+            rows = _union(rows.join(latest, list(self.key), "left_anti")[rows.columns], latest)
+        if DELETED not in rows.columns:
+            return rows.withColumn(DELETED, F.lit(False)) if with_deleted else rows
+        rows = rows.fillna({DELETED: False})
+        return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
     def read_in_parts(self, part_bytes: int) -> tuple[list[DataFrame], str]:
-        """The current rows in disjoint parts that each read about `part_bytes` of files.
+        """The published rows in disjoint parts that each read about `part_bytes` of files.
 
         Also returns a fingerprint that stays the same only as long as the parts do.
         """
-        base, changes = self.current_folders()
-        stored = self._data_files(base) if base else []
+        rows = self._scan(".")
+        described = rows.selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_size",
+            "unix_millis(_metadata.file_modification_time)",
+        )
+        stored = sorted((unquote(uri), *facts) for uri, *facts in described.distinct().collect())
         groups: dict[int, list[str]] = {}
         seen = 0
         for path, size, _ in stored:
             groups.setdefault(seen // part_bytes, []).append(path)
             seen += size
-        root = {"basePath": self.path} if base == [self.path] else {}
-        if len(groups) > 1:
-            base_parts = [self._scan(*paths, **root) for paths in groups.values()]
-        else:
-            base_parts = [self._scan(*base)] if base else []
-        parts = self._resolve(base_parts, changes, with_deleted=False)
-        if changes:
-            # Changes may have brought columns that the full version lacks.
-            all_columns = _union([parts[0], parts[-1]]).limit(0)
-            parts = [_union([all_columns, part]) for part in parts]
-        return parts, fingerprint(base, stored, changes, part_bytes)
+        reader = self.spark.read.schema(rows.schema).option("basePath", self.path)
+        parts = [reader.parquet(*paths) for paths in groups.values()] if len(groups) > 1 else [rows]
+        return parts, fingerprint(stored, list(groups.values()))
+
+    def deletions(self) -> DataFrame | None:
+        """The published deletions as keys that are marked `DELETED`, if there are any."""
+        if not any(self._names(_DELETED)):
+            return None
+        return self._scan(_DELETED)[self._key()].withColumn(DELETED, F.lit(True))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. They may be computed from the table itself."""
-        self._write_new(rows, self._next_version(_FULL))
+        with self._new_write() as (write, moves):
+            moves += self._stage(rows, write) + self._retire(write, self._all_files())
 
     def replace_in_parts(self, parts: Sequence[DataFrame], build_id: str) -> None:
         """Like `replace`, for work too long to repeat: each part is saved as soon as it is done.
@@ -106,117 +127,180 @@ class Table:
         Calling again with the same `build_id` computes only the missing parts. Readers see the
         previous content until all parts are there.
         """
-        versions = self._versions()
-        resumed = bool(versions) and versions[-1]["id"] == build_id
-        folder = self._folder(versions[-1]) if resumed else self._next_version(_FULL) + build_id
-        if self._is_complete(folder):
+        if self.exists() and all(f"/{build_id}-" in name for name in self._all_files()):
             return
-        done = self._complete_parts(folder)
+        self._require_own()
+        folders, new = [], []
         for number, part in enumerate(parts):
-            prefix = f"{folder}/step-{number:06d}-"
-            if not any(path.startswith(prefix) for path in done):
-                self._write_new(part, prefix)
-        _write(parts[0].limit(0), folder)
-
-    def merge(self, rows: DataFrame) -> None:
+            name = f"{build_id}-{number:06d}"
+            tries = (f"{_PENDING}/{found}" for found in self._names(_PENDING, f"{name}-*"))
+            done = next((f for f in tries if any(self._names(f, "_SUCCESS"))), None)
+            if not done:
+                new.append(done := f"{_PENDING}/{name}-{uuid4().hex[:12]}")
+                self._write(part, done)
+            folders.append(done)
+        with self._new_write() as (write, moves):
+            moves += [move for folder in folders for move in self._arrivals(folder)]
+            leftovers = (f"{_PENDING}/{name}" for name in self._names(_PENDING, "*"))
+            moves += self._retire(write, [*self._all_files(), *(set(leftovers) - set(new))])
+        for folder in new:
+            files.discard_own_folder(self.spark, f"{self.path}/{folder}")
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows as they are. Of calls that name the same `batch`, only the first has effect."""
+        name = batch and fingerprint(batch)
+        if self.exists():
+            if name and any(self._names(".", f"{name}-*")):
+                return
+            stored = self._scan(".").limit(0)
+            if unknown := set(rows.columns) - set(stored.columns):
+                raise ValueError(f"{self.path} has no column {', '.join(sorted(unknown))}")
+            rows = _union(stored, rows)
+        with self._new_write(name) as (write, moves):
+            moves += self._stage(rows, write)
+
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """Those rows whose key is neither stored nor was deleted. Only keys are read."""
+        if not self.exists():
+            return rows
+        key, count = self._key(), rows.count()
+        stored = self.read(with_deleted=True)[key]
+        known = stored.join(broadcast_if_few(rows[key], count), key, "left_semi").distinct()
+        return rows.join(broadcast_if_few(materialize(known), count), key, "left_anti")
+
+    def merge(self, rows: DataFrame, publish: bool = True) -> None:
         """Add rows, at most one per key, in place of stored ones with that key.
 
-        A row with true in the optional column `DELETED` removes its key instead. Only the given
-        rows are written, and merging them twice gives the same table, so a failed job can simply
-        merge again.
+        A row with true in the optional column `DELETED` removes its key instead. Merging the same
+        rows twice gives the same table, so a failed job can simply merge again.
+
+        Frequent small merges should turn `publish` off. They then write only their own rows, which
+        `read` sees at once, and plain readers when enough have gathered or `publish` is called.
         """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to merge by")
-        self._write_new(rows, self._next_version(_CHANGES))
-        _, changes = self.current_folders()
-        if len(changes) > MAX_CHANGE_VERSIONS:
-            self._write_new(self._latest(changes), self._next_version(_FOLDED))
+        self._key()
+        if not self.exists():
+            self.replace(rows)
+            return
+        version = F.lit(len(list(self._names(_CHANGES))))
+        with self._new_write() as (write, moves):
+            moves += self._stage(rows.withColumn(_VERSION, version), write, _CHANGES)
+        waiting, stored = (self._scan(folder) for folder in (_CHANGES, "."))
+        if publish or estimated_bytes(waiting) >= PUBLISH_SHARE * estimated_bytes(stored):
+            self.publish()
+
+    def publish(self) -> None:
+        """Bring waiting merges into the plain files, rewriting only those that they affect."""
+        if not (self.exists() and (outdated := self._files(_CHANGES))):
+            return
+        key, stored, changes = self._key(), self._scan("."), self._latest_changes()
+        changed = self._scan(_CHANGES)[key]
+        changed = broadcast_if_few(changed, changed.count())
+        has_new_columns = bool(set(changes.columns) - {*stored.columns, DELETED})
+        rows = _union(stored.limit(0), changes)
+        for folder in (".", _DELETED):
+            if not any(self._names(folder)):
+                continue
+            old = self._scan(folder, with_file=True)
+            if has_new_columns:
+                affected = self._files(folder)
+            else:
+                holders = old.join(changed, key, "left_semi").select(FILE).distinct().collect()
+                affected = [f"{folder}/{name}" for (name,) in holders]
+                old = old.where(F.col(FILE).isin([name for (name,) in holders]))
+            kept = old.drop(FILE).join(changed, key, "left_anti")
+            rows = _union(rows, kept.withColumn(DELETED, F.lit(folder == _DELETED)))
+            outdated += affected
+        with self._new_write() as (write, moves):
+            moves += self._stage(rows, write) + self._retire(write, outdated)
 
     def compact(self) -> None:
-        """Rewrite the table as one version, so that reading it no longer needs a join."""
+        """Rewrite a table that many small writes have left in many small files."""
         self.replace(self.read(with_deleted=True))
 
     def superseded(self) -> list[str]:
-        """The version folders older than the newest finished one that no new query will read."""
-        base, changes = self.current_folders()
-        in_use = {*base, *changes}
-        folders = [self._folder(version) for version in self._versions()]
-        newest = max((n for n, folder in enumerate(folders) if folder in in_use), default=0)
-        return [folder for folder in folders[:newest] if folder not in in_use]
-
-    def current_folders(self) -> tuple[list[str], list[str]]:
-        """The folders of the newest full version, and those of later changes, oldest first."""
-        changes: list[str] = []
-        folded = False
-        for version in reversed(self._versions()):
-            folder = self._folder(version)
-            if (folded and version["kind"] != _FULL) or not self._is_complete(folder):
-                continue
-            if version["kind"] == _FULL:
-                return [folder, *self._complete_parts(folder)], changes
-            changes.insert(0, folder)
-            folded = version["kind"] == _FOLDED
-        has_plain_files = any(files.names(self.spark, self.path, "[!._]*"))
-        return [self.path] if has_plain_files else [], changes
-
-    def _resolve(
-        self, frames: list[DataFrame], changes: list[str], with_deleted: bool
-    ) -> list[DataFrame]:
-        if not frames and not changes:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        if changes:
-            latest = self._latest(changes)
-            untouched = [f.join(latest, list(self.key), "left_anti")[f.columns] for f in frames]
-            frames = [*untouched, latest]
-        if with_deleted:
-            return frames
-        is_live = ~F.col(DELETED).eqNullSafe(True)
-        return [f.where(is_live).drop(DELETED) if DELETED in f.columns else f for f in frames]
-
-    def _latest(self, changes: list[str]) -> DataFrame:
+        """The folders that no new query will read, for a retention job to remove."""
+        return [f"{self.path}/{_RETIRED}/{name}" for name in self._names(_RETIRED, "*")]
+
+    def _key(self) -> list[str]:
         if not self.key:
-            raise ValueError(f"{self.path} has merged changes and can't be read without its key")
-        if len(changes) == 1:
-            return self._scan(changes[0])
-        stamped = [self._scan(path).withColumn("_age", F.lit(-n)) for n, path in enumerate(changes)]
-        newest_first = Window.partitionBy(*self.key).orderBy("_age")
-        numbered = _union(stamped).withColumn("_place", F.row_number().over(newest_first))
-        return numbered.where(F.col("_place") == 1).drop("_age", "_place")
-
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        return self.spark.read.options(pathGlobFilter=PARQUET_FILES, **options).parquet(*paths)
-
-    def _data_files(self, folders: list[str]) -> list[tuple[str, int, int]]:
-        """The path, size and time of change of every file that has rows; only footers are read."""
-        described = self._scan(*folders).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_size",
-            "unix_millis(_metadata.file_modification_time)",
-        )
-        return sorted((unquote(uri), *facts) for uri, *facts in described.distinct().collect())
+            raise ValueError(f"{self.path} has no key to merge by")
+        return list(self.key)
+
+    def _names(self, folder: str, pattern: str = PARQUET_FILES) -> Iterator[str]:
+        return files.names(self.spark, self._at(folder), pattern)
 
-    def _versions(self) -> list[re.Match]:
-        names = sorted(files.names(self.spark, f"{self.path}/{_VERSIONS}", "*"))
-        return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
+    def _at(self, folder: str) -> str:
+        return self.path if folder == "." else f"{self.path}/{folder}"
 
-    def _folder(self, version: re.Match) -> str:
-        return f"{self.path}/{_VERSIONS}/{version.string}"
+    def _files(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._names(folder)]
 
-    def _next_version(self, kind: str) -> str:
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        return f"{self.path}/{_VERSIONS}/{number:08d}-{kind}-"
+    def _all_files(self) -> list[str]:
+        return [name for folder in (".", _DELETED, _CHANGES) for name in self._files(folder)]
 
-    def _is_complete(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{folder}/_SUCCESS")
+    def _scan(self, folder: str, with_file: bool = False) -> DataFrame:
+        reader = self.spark.read.option("pathGlobFilter", PARQUET_FILES)
+        rows = reader.parquet(self._at(folder), mergeSchema=folder == _CHANGES)
+        return rows.withColumn(FILE, F.col("_metadata.file_name")) if with_file else rows
 
-    def _complete_parts(self, folder: str) -> list[str]:
-        parts = sorted(f"{folder}/{name}" for name in files.names(self.spark, folder, "step-*"))
-        return [part for part in parts if self._is_complete(part)]
+    def _latest_changes(self, with_file: bool = False) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(self._key()).orderBy(F.desc(_VERSION)))
+        numbered = self._scan(_CHANGES, with_file).withColumn(_VERSION, place)
+        return numbered.where(F.col(_VERSION) == 1).drop(_VERSION)
 
-    def _write_new(self, rows: DataFrame, prefix: str) -> None:
-        folder = prefix + uuid4().hex
+    def _write(self, rows: DataFrame, folder: str, apart: bool = True) -> None:
+        writer = rows.write
+        if apart and DELETED in rows.columns:
+            writer = rows.fillna({DELETED: False}).write.partitionBy(DELETED)
         try:
-            _write(rows, folder)
-        except Exception:
-            files.discard_own_folder(self.spark, folder)
+            marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            marked.options(**self.options).mode("append").parquet(self._at(folder))
+        except BaseException:
+            files.discard_own_folder(self.spark, self._at(folder))
             raise
+
+    def _stage(self, rows: DataFrame, write: str, target: str = ".") -> list[tuple[str, str]]:
+        folder = f"{_PENDING}/{write}"
+        self._write(rows, folder, apart=target == ".")
+        if all(to.startswith(_DELETED) for _, to in self._arrivals(folder, target)):
+            # A table without rows still needs a file that tells its columns.
+            self._write(rows.drop(DELETED).limit(0), folder)
+        return self._arrivals(folder, target)
+
+    def _arrivals(self, folder: str, target: str = ".") -> list[tuple[str, str]]:
+        targets = {"": target, f"/{DELETED}=false": target, f"/{DELETED}=true": _DELETED}
+        write = folder.removeprefix(f"{_PENDING}/")
+        return [
+            (f"{folder}{side}/{name}", f"{to}/{write}-{name}")
+            for side, to in targets.items()
+            for name in self._names(folder + side)
+        ]
+
+    def _retire(self, write: str, paths: Iterable[str]) -> list[tuple[str, str]]:
+        return [(path, f"{_RETIRED}/{write}/{path}") for path in paths]
+
+    def _require_own(self) -> None:
+        if self.exists() and not files.exists(self.spark, self._at(_WORK)):
+            raise FileExistsError(f"{self.path} holds Parquet files that another system wrote")
+
+    @contextmanager
+    def _new_write(self, name: str | None = None) -> Iterator[tuple[str, list[tuple[str, str]]]]:
+        """A name for a write, and a list for its moves, which are then all made or none of them."""
+        self._require_own()
+        write, moves = f"{name}-{uuid4().hex[:12]}" if name else uuid4().hex, []
+        yield write, moves
+        folder = self._at(f"{_PENDING}/{write}")
+        files.write_text(self.spark, f"{folder}/{_MOVES}", json.dumps(moves))
+        self._make(moves)
+        files.discard_own_folder(self.spark, folder)
+
+    def _make(self, moves: Iterable[Sequence[str]]) -> None:
+        for source, target in moves:
+            files.move(self.spark, self._at(source), self._at(target))
+
+    def _finish_moves(self) -> None:
+        for write in self._names(_PENDING, "*"):
+            folder = f"{_PENDING}/{write}"
+            if any(self._names(folder, _MOVES)):
+                moves = json.loads(files.read_text(self.spark, self._at(f"{folder}/{_MOVES}")))
+                self._make([*moves, *self._retire(write, [folder])])

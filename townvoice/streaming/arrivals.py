@@ -1,9 +1,10 @@
-"""Reading files as they arrive, and merging what each batch yields into a table.
+"""Reading files as they arrive, and storing what each batch yields in a table.
 
-Spark repeats a batch after a failure. Every stream here writes by key, so the repeat replaces the
-rows of the first attempt, and each result is stored exactly once.
+Spark repeats a batch after a failure. Every stream here writes by key or by batch number, so each
+result is stored exactly once.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from townvoice.operators.distribution import task_slots
-from townvoice.sources.files import PARQUET_FILES
+from townvoice.sources.files import PARQUET_FILES, read_text
+from townvoice.sources.tables import Table
 from townvoice.sources.workspace import cached
 
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -70,10 +72,28 @@ class Schedule:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
         """Call `handle` with each batch of new or changed rows, which it may read several times."""
+        return self._start(stream, lambda rows, _: handle(rows))
 
-        def handle_batch(batch: DataFrame, _: int) -> None:
+    def merge(self, stream: DataFrame, table: Table) -> StreamingQuery:
+        """Merge each batch of new or changed rows into `table`."""
+        return self.start(stream, lambda rows: table.merge(rows, publish=False))
+
+    def append(
+        self, stream: DataFrame, results: Callable[[DataFrame], DataFrame], table: Table
+    ) -> StreamingQuery:
+        """Add the `results` of each batch to `table`, without reading or rewriting earlier rows."""
+
+        def add(rows: DataFrame, number: int) -> None:
+            # A query keeps its id for as long as it resumes from the same checkpoint.
+            query = json.loads(read_text(table.spark, f"{self.checkpoint}/metadata"))["id"]
+            table.append(results(rows), batch=f"{query}/{number}")
+
+        return self._start(stream, add)
+
+    def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        def handle_batch(batch: DataFrame, number: int) -> None:
             with cached(batch) as rows:
-                handle(rows)
+                handle(rows, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)

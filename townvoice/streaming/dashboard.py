@@ -29,7 +29,7 @@ def stream_business_kpis(reviews: DataFrame, kpis: Table, schedule: Schedule) ->
         .agg(*tally_reviews(), F.max("date").alias("latest_date"))
     )
     figures = sentiment_shares(tallies).select(*KPI_KEY, *KPI_COLUMNS, "latest_date")
-    return schedule.start(figures, kpis.merge)
+    return schedule.merge(figures, kpis)
 
 
 def stream_complaint_alerts(
@@ -53,7 +53,7 @@ def stream_complaint_alerts(
         percent("neg_cnt", "total_reviews").alias("neg_pct"),
         (2 * F.col("neg_cnt") < F.col("total_reviews")).alias(DELETED),
     )
-    return schedule.start(verdicts, alerts.merge)
+    return schedule.merge(verdicts, alerts)
 
 
 def stream_recent_feedback(reviews: DataFrame, lists: Table, schedule: Schedule) -> StreamingQuery:
@@ -68,6 +68,6 @@ def stream_recent_feedback(reviews: DataFrame, lists: Table, schedule: Schedule)
             touched = batch.select("business_id", "sentiment").distinct()
             listed = lists.read().join(touched, touched.columns, "left_semi")
             candidates = batch.unionByName(listed.drop("rank"))
-        lists.merge(recent_opinions(candidates.distinct()))
+        lists.merge(recent_opinions(candidates.distinct()), publish=False)
 
     return schedule.start(label_sentiment(_ratings(reviews)), update)

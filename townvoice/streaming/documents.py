@@ -2,16 +2,19 @@
 
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from townvoice.functions.listings import document_id
 from townvoice.jobs.changes import merge_changes
 from townvoice.models.encoders import Encoder
-from townvoice.operators.documents import review_documents
+from townvoice.operators.documents import distinct_reviews, review_documents
 from townvoice.operators.embedding import build_vector_table, require_encoder
+from townvoice.schemas import REVIEW
 from townvoice.sources.tables import Table
 from townvoice.streaming.arrivals import Schedule
 
@@ -30,6 +33,11 @@ def first_deliveries(reviews: DataFrame) -> DataFrame:
     return reviews.mapInArrow(_without_near_copies, reviews.schema).dropDuplicates(["review_id"])
 
 
+def _new_to(table: Table, reviews: DataFrame) -> DataFrame:
+    """Each review that a table of documents has never held. The table is all the memory needed."""
+    return table.unknown(distinct_reviews(reviews).select("*", document_id(REVIEW)))
+
+
 def stream_review_documents(
     reviews: DataFrame,
     businesses: DataFrame,
@@ -37,10 +45,12 @@ def stream_review_documents(
     schedule: Schedule,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
-    """Add each arriving review to the gold review table, once."""
-    return schedule.start(
-        first_deliveries(reviews), lambda new: gold.merge(review_documents(new, businesses, as_of))
-    )
+    """Add each arriving review to the gold review table, unless it is there or was deleted."""
+
+    def describe(batch: DataFrame) -> DataFrame:
+        return review_documents(_new_to(gold, batch), businesses, as_of)
+
+    return schedule.append(reviews, describe, gold)
 
 
 def stream_review_vectors(
@@ -51,16 +61,18 @@ def stream_review_vectors(
     schedule: Schedule,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
-    """Encode each arriving review once and add it to a store, where searches find it at once."""
+    """Encode each arriving review that a store has never held, so that searches find it at once."""
     if store.exists():
         require_encoder(store.read(), encoder)
 
-    def add(new: DataFrame) -> None:
-        store.merge(build_vector_table(review_documents(new, businesses, as_of), encoder))
+    def encode(batch: DataFrame) -> DataFrame:
+        documents = review_documents(_new_to(store, batch), businesses, as_of)
+        return build_vector_table(documents, encoder)
 
-    return schedule.start(first_deliveries(reviews), add)
+    return schedule.append(reviews, encode, store)
 
 
 def stream_review_changes(changes: DataFrame, reviews: Table, schedule: Schedule) -> StreamingQuery:
     """Apply edits and deletions, in whatever order they arrive, to a table keyed by review id."""
-    return schedule.start(changes, lambda batch: merge_changes(reviews, batch, "review_id"))
+    apply = partial(merge_changes, reviews, id_column="review_id", publish=False)
+    return schedule.start(changes, apply)

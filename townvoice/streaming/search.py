@@ -1,5 +1,7 @@
 """Streams of chat turns, search requests and newly indexed vectors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,7 @@ def stream_chat_questions(turns: DataFrame, questions: Table, schedule: Schedule
             return
         known = questions.read().join(arrived.select("conv_id").distinct(), "conv_id", "left_semi")
         history = known.select(arrived.columns).union(arrived).distinct()
-        questions.merge(remember_previous_turn(history).subtract(known))
+        questions.merge(remember_previous_turn(history).subtract(known), publish=False)
 
     return schedule.start(turns, update)
 
@@ -40,12 +42,12 @@ def stream_chat_questions(turns: DataFrame, questions: Table, schedule: Schedule
 def stream_search_requests(
     requests: DataFrame, corpora: Corpora, results: Table, schedule: Schedule
 ) -> StreamingQuery:
-    """Serve each batch of requests with one pass over the corpora, logging hits by `RESULT_KEY`."""
+    """Serve each batch of requests with one pass over the corpora, and log their hits."""
 
-    def serve(batch: DataFrame) -> None:
-        results.merge(summarize_hits(batch, semantic_search(batch, corpora)))
+    def serve(batch: DataFrame) -> DataFrame:
+        return summarize_hits(batch, semantic_search(batch, corpora))
 
-    return schedule.start(requests, serve)
+    return schedule.append(requests, serve, results)
 
 
 def stream_saved_search_matches(
@@ -56,7 +58,7 @@ def stream_saved_search_matches(
     min_score: float = 0.75,
     min_score_for_one_business: float = 0.5,
 ) -> StreamingQuery:
-    """Record, by `MATCH_KEY`, every arriving review vector that is close to a saved search.
+    """Record every arriving review vector that is close to a saved search.
 
     A search that names a business matches only its reviews, and is content with a lower score.
     """
@@ -64,7 +66,5 @@ def stream_saved_search_matches(
     searches = prepare_requests(saved_searches).select(
         "query_id", "embedding", "business_id", threshold.alias("min_score")
     )
-    own_business = Conditions(equal=("business_id",))
-    return schedule.start(
-        vectors, lambda batch: matches.merge(threshold_join(searches, batch, own_business))
-    )
+    match = partial(threshold_join, searches, conditions=Conditions(equal=("business_id",)))
+    return schedule.append(vectors, match, matches)
