@@ -8,14 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townvoice.functions.matrices import postings, round_half_up
+from townvoice.functions.matrices import joined_bytes, postings, round_half_up
 from townvoice.functions.shortlists import EXCLUDED, ScoreBlock
 from townvoice.functions.text import words
-from townvoice.operators.distribution import broadcast_if_few, spread
-from townvoice.operators.documents import distinct_reviews
+from townvoice.operators.distribution import MAX_BROADCAST_ROWS, broadcast_if_few, spread
 from townvoice.operators.ranking import top_n
 from townvoice.operators.similarity import knn_join, whole_batch
-from townvoice.operators.word_counts import ALL_WORDS, count_words
+from townvoice.operators.sums import sum_arrays
+from townvoice.sources.workspace import materialize
 
 # The usual BM25 parameters (Robertson and Zaragoza, 2009).
 TERM_SATURATION = 1.2
@@ -26,66 +26,108 @@ SCORE_DECIMALS = 6
 FUSION_OFFSET = 60
 FUSION_DECIMALS = 9
 
-
-def weigh_terms(requests: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per question, its ``terms`` that occur in reviews, and the reviews' ``mean_length``.
-
-    Each term has its ``word`` and its ``idf``. A question without such terms gives no row.
-    """
-    own_and_all = F.array_union(words("question"), F.lit([ALL_WORDS]))
-    asked = requests.select("query_id", F.explode(own_and_all).alias("word"))
-    counts = count_words(spread(distinct_reviews(reviews, "text")))
-    is_total = F.col("word") == ALL_WORDS
-    counted = (
-        asked.join(counts, "word")
-        .groupBy("query_id")
-        .agg(
-            F.collect_list(F.when(~is_total, F.struct("word", "texts"))).alias("seen"),
-            F.max("texts").alias("total"),
-            (F.max("occurrences") / F.max("texts")).alias("mean_length"),
-        )
-    )
-    terms = F.transform(
-        F.sort_array("seen"),
-        lambda term: F.struct(
-            term.word.alias("word"),
-            F.log(1 + (F.col("total") - term.texts + 0.5) / (term.texts + 0.5)).alias("idf"),
-        ),
-    )
-    return counted.where(F.size("seen") > 0).select("query_id", terms.alias("terms"), "mean_length")
-
-
-def _bm25(questions: pa.Table, batch: pa.RecordBatch) -> Iterator[ScoreBlock]:
-    """Score a batch of texts from its postings, so that work follows the words that match."""
-    found = postings(batch["text"].fill_null("").to_pylist())
-    lengths = np.bincount(found.rows, found.counts) / questions["mean_length"][0].as_py()
-    damping = TERM_SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[found.rows])
-    weights = (TERM_SATURATION + 1) * found.counts / (found.counts + damping)
-
-    for asked, rows in whole_batch(questions, batch):
-        terms = questions["terms"].take(asked).combine_chunks()
-        codes = pc.index_in(terms.flatten().field("word"), found.vocabulary).fill_null(-1)
+_PROFILES = "review_id string, length long, found binary"
+_PAIR_BYTES = 8
+
+
+def _profile(vocabulary: pa.Array, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each review's ``length``, and as ``found`` the packed numbers and counts of asked words."""
+    rows, codes, counts, own_words = postings(batch["text"].fill_null("").to_pylist())
+    lengths = np.bincount(rows, counts, len(batch)).astype(np.int64)
+    numbers = pc.index_in(own_words, vocabulary).fill_null(-1).to_numpy()[codes]
+    asked = np.flatnonzero(numbers >= 0)
+    asked = asked[np.argsort(rows[asked] << 32 | numbers[asked])]
+    pairs = np.column_stack([numbers[asked], counts[asked]]).astype(np.int32)
+    bounds = _PAIR_BYTES * np.searchsorted(rows[asked], np.arange(len(batch) + 1))
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(pairs.tobytes())]
+    found = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+    return pa.record_batch({"review_id": batch["review_id"], "length": lengths, "found": found})
+
+
+def _unpacked(profiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, word number and count of everything found in some profiles."""
+    sizes = pc.binary_length(profiles["found"]).to_numpy() // _PAIR_BYTES
+    pairs = np.frombuffer(joined_bytes(profiles["found"]), np.int32).reshape(-1, 2)
+    return np.repeat(np.arange(len(profiles)), sizes), *pairs.T
+
+
+def _bm25(
+    rarity: np.ndarray,
+    mean_length: float,
+    vocabulary: pa.Array,
+    questions: pa.Table,
+    profiles: pa.RecordBatch,
+) -> Iterator[ScoreBlock]:
+    """Score a batch of profiles word by word, so that work follows the words that match."""
+    holders, numbers, counts = _unpacked(profiles)
+    by_word = np.argsort(numbers, kind="stable")
+    holders, numbers, counts = holders[by_word], numbers[by_word], counts[by_word]
+    lengths = profiles["length"].to_numpy()[holders] / mean_length
+    damping = TERM_SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths)
+    weights = rarity[numbers] * ((TERM_SATURATION + 1) * counts / (counts + damping))
+
+    for asked, rows in whole_batch(questions, profiles):
+        asked_words = questions["words"].take(asked).combine_chunks()
+        wanted = pc.index_in(asked_words.flatten(), vocabulary).to_numpy()
         scores = np.zeros((len(asked), len(rows)))
-        for question, idf, start, end in zip(
-            pc.list_parent_indices(terms).to_numpy(),
-            terms.flatten().field("idf").to_numpy(),
-            np.searchsorted(found.codes, codes, "left"),
-            np.searchsorted(found.codes, codes, "right"),
+        for question, start, end in zip(
+            pc.list_parent_indices(asked_words).to_numpy(),
+            np.searchsorted(numbers, wanted, "left"),
+            np.searchsorted(numbers, wanted, "right"),
             strict=True,
         ):
-            scores[question, found.rows[start:end]] += idf * weights[start:end]
+            scores[question, holders[start:end]] += weights[start:end]
         rounded = np.where(scores > 0, round_half_up(scores, SCORE_DECIMALS), EXCLUDED)
         yield ScoreBlock(asked, rows, rounded)
 
 
-def keyword_search(requests: DataFrame, reviews: DataFrame, n: int = 50) -> DataFrame:
+def _search_words(
+    questions: DataFrame, vocabulary: pa.Array, reviews: DataFrame, n: int
+) -> DataFrame:
+    context, size = reviews.sparkSession.sparkContext, len(vocabulary)
+    shared = context.broadcast(vocabulary)
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_profile(shared.value, batch) for batch in batches)
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        holders = np.bincount(_unpacked(batch)[1], minlength=size)
+        return np.append(holders, [len(batch), pc.sum(batch["length"]).as_py()])
+
+    texts = spread(reviews.select("review_id", "text"))
+    profiles = materialize(texts.mapInArrow(profile, _PROFILES).distinct())
+    holders, (total, length) = np.split(sum_arrays(profiles, measure, (size + 2,)), [size])
+    rarity = context.broadcast(np.log(1 + (total - holders + 0.5) / (holders + 0.5)))
+
+    def score(asked: pa.Table, batch: pa.RecordBatch) -> Iterator[ScoreBlock]:
+        return _bm25(rarity.value, length / total, shared.value, asked, batch)
+
+    return knn_join(questions, profiles.where(F.length("found") > 0), n, scorer=score)
+
+
+def keyword_search(
+    requests: DataFrame, reviews: DataFrame, n: int = 50, max_words: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """The `n` best reviews by BM25 among those that share a word with each question.
 
-    No word is ignored, so common ones match nearly every review. Joining questions to reviews by
-    word would shuffle all those matches; here each task scores its texts and keeps its best.
+    Every text is split once, where it lies, into its length and the counts of the asked words.
+    Copies are dropped, words weighed and reviews scored on those narrow rows. The asked words are
+    broadcast; if there are more than `max_words`, each half of the requests is searched by itself.
     """
-    texts = spread(reviews.select("review_id", "text"))
-    return knn_join(weigh_terms(requests, reviews), texts, n, scorer=_bm25)
+
+    def search(questions: DataFrame, halvings: int = 0) -> DataFrame:
+        asked = questions.select(F.explode("words").alias("word")).distinct()
+        vocabulary = asked.limit(max_words + 1).toArrow()
+        if len(vocabulary) > max_words:
+            if questions.count() > 1:
+                half = F.bit_get(F.xxhash64("query_id"), F.lit(halvings))
+                one, other = (search(questions.where(half == bit), halvings + 1) for bit in (0, 1))
+                return one.union(other)
+            vocabulary = asked.toArrow()
+        return _search_words(questions, vocabulary["word"].combine_chunks(), reviews, n)
+
+    own_words = F.sort_array(F.array_distinct(words("question")))
+    return search(requests.select("query_id", own_words.alias("words")))
 
 
 def fuse_rankings(by_vector: DataFrame, by_keyword: DataFrame) -> DataFrame:
