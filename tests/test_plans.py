@@ -8,8 +8,9 @@ from importlib import import_module
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import NO_SHORTCUTS, connect, differences
+from tests.support import NO_SHORTCUTS, connect, differences, physical_plan
 from townvoice import plans
 
 
@@ -39,15 +40,38 @@ CASES = [
 ]
 
 
-def _run(spark, name: str, data_dir: str) -> tuple[str, pa.Table, pa.Table | None]:
-    result = PLANS[name](spark, data_dir)
-    actual = result.toArrow()
-    expected = connect(data_dir).sql(SQL[name]).to_arrow_table() if name in SQL else None
-    return result._jdf.queryExecution().executedPlan().toString(), actual, expected
+def _require_sound_plan(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert forbidden not in plan
+
+
+@pytest.fixture(scope="module")
+def checked_actions(spark) -> Iterator[None]:
+    """Check the plan of everything that is computed, so also of the steps before a write."""
+
+    def checked(action):
+        def run(subject, *arguments, **options):
+            _require_sound_plan(subject._df if isinstance(subject, DataFrameWriter) else subject)
+            return action(subject, *arguments, **options)
+
+        return run
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(frames, name, checked(getattr(frames, name)))
+        patch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet))
+        yield
+
+
+def _run(spark, name: str, data_dir: str) -> tuple[pa.Table, pa.Table | None]:
+    actual = PLANS[name](spark, data_dir).toArrow()
+    return actual, connect(data_dir).sql(SQL[name]).to_arrow_table() if name in SQL else None
 
 
 @pytest.fixture(scope="module")
-def runs(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def runs(spark, request, checked_actions) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time, since one small query leaves most cores idle."""
     items = [item for item in request.session.items if item.module is request.module]
     without_shortcuts = spark.newSession()
@@ -64,9 +88,7 @@ def runs(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 
 @pytest.mark.parametrize(("folder", "name"), CASES)
 def test_plan(runs, folder, name):
-    physical_plan, actual, expected = runs.pop((folder, name)).result()
-    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert forbidden not in physical_plan
+    actual, expected = runs.pop((folder, name)).result()
     assert actual.num_rows > 0 or folder == "empty_dir"
     if "answer" in actual.column_names:
         assert all(text and text == text.strip() for text in actual["answer"].to_pylist())
