@@ -1,6 +1,6 @@
 """From raw documents to shuffled training shards.
 
-Each stage takes ``(spark, docs, sf_dir)``, where `sf_dir` is the data folder with the ``documents``,
+Each stage takes ``(spark, docs, sf_dir)``, where `sf_dir` is the folder with the ``documents``,
 their ``labels`` and the ``benchmark``. All but the last return the columns they were given.
 """
 
