@@ -71,7 +71,8 @@ def test_shifts_skip_nearly_all_of_an_unrelated_text():
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 300])
 def test_results_match_a_plain_search_in_one_part_or_many(spark, no_shortcuts, broadcast_bytes):
     rule = ContaminationRule(broadcast_bytes=broadcast_bytes)
-    found = find_contamination(documents(spark, ROWS), frame(spark, ITEMS, BENCHMARK), rule).collect()
+    benchmark = frame(spark, ITEMS, BENCHMARK)
+    found = find_contamination(documents(spark, ROWS), benchmark, rule).collect()
     results = [(r.doc_id, r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found]
     assert ordered(results) == ordered(plain_search(*row) for row in ROWS)
     by_id = {row.doc_id: row for row in found}

@@ -31,7 +31,8 @@ def drop_plainly(min_documents):
     for doc_id, text in ROWS:
         for line in (text or "").split("\n"):
             holders[key(line)].add(id_order(doc_id))
-    keeper = {k: min(ids) for k, ids in holders.items() if len(k) >= 10 and len(ids) >= min_documents}
+    shared = [k for k, ids in holders.items() if len(k) >= 10 and len(ids) >= min_documents]
+    keeper = {k: min(holders[k]) for k in shared}
     for doc_id, text in ROWS:
         lines, own = (text or "").split("\n"), id_order(doc_id)
         kept = [line for line in lines if keeper.get(key(line), own) == own]

@@ -75,7 +75,11 @@ def test_similarity_follows_its_definition_and_stays_below_its_bound(one, other)
 
 @pytest.mark.parametrize(
     "texts",
-    [("a a a b", "a b b b"), ("a " * 50 + "b c d", "a " * 9 + "e"), (prose(1, 3000), prose(1, 2000))],
+    [
+        ("a a a b", "a b b b"),
+        ("a " * 50 + "b c d", "a " * 9 + "e"),
+        (prose(1, 3000), prose(1, 2000)),
+    ],
 )
 def test_registers_agree_as_often_as_texts_are_similar(texts):
     one, other = Shingles.of(pa.array(texts), 1).signatures(8192)

@@ -11,7 +11,12 @@ from tests.llm.corpus import documents, prose
 from tests.support import frame
 from townvoice.llm import plans
 from townvoice.llm.additive_model import Boosting, fit_additive_model
-from townvoice.llm.quality import drop_low_quality, score_quality, text_features, train_quality_model
+from townvoice.llm.quality import (
+    drop_low_quality,
+    score_quality,
+    text_features,
+    train_quality_model,
+)
 
 LABELS = "doc_id long, quality int"
 # Every third text is made-up junk: one word over and over.

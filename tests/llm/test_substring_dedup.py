@@ -21,7 +21,8 @@ def cut_plainly(rows, size):
         words = blank_words(text)
         later = [at for at, w in enumerate(windows(words, size)) if first[w] < id_order(doc_id)]
         removed = {at + step for at in later for step in range(size)}
-        yield doc_id, [w for at, w in enumerate(words) if at not in removed], len(words), len(removed)
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        yield doc_id, kept, len(words), len(removed)
 
 
 @settings(deadline=None)

@@ -12,7 +12,12 @@ from tokenizers.models import Unigram
 
 from tests.llm.corpus import documents, ordered
 from townvoice.llm import plans
-from townvoice.llm.token_counts import UnigramVocabulary, count_tokens, read_piece_scores, token_counts
+from townvoice.llm.token_counts import (
+    UnigramVocabulary,
+    count_tokens,
+    read_piece_scores,
+    token_counts,
+)
 
 SCORES = {"▁": -2, "a": -3, "b": -3, "▁a": -3.5, "ab": -4, "▁abab": -9, "b▁b": -1, "é": -5}
 

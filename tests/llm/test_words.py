@@ -19,8 +19,8 @@ TEXTS = st.lists(st.none() | st.text("aB9 \n\t.\x00é\xa0😀", max_size=40), ma
 @given(TEXTS)
 def test_words_are_those_of_the_patterns(texts):
     array = pa.array(["skipped", *texts], pa.string())[1:]
-    for words, split in ((Words.of(array), blank_words), (Words.normalized(array), normalized_words)):
-        expected = [split(text) for text in texts]
+    for find, split in ((Words.of, blank_words), (Words.normalized, normalized_words)):
+        words, expected = find(array), [split(text) for text in texts]
         assert words.counts.tolist() == list(map(len, expected))
         assert words.spellings().to_pylist() == [w.encode() for each in expected for w in each]
 

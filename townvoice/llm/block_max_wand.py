@@ -105,7 +105,7 @@ class QueryBatch:
         count, blocks, terms = len(self.scores), index.blocks, self.terms
         cursors = index.seek(terms, 0)
         is_listed = (index.block_at(terms, cursors) < blocks)[self.slots]
-        askers, slots = self.askers[is_listed].astype(np.intp), self.slots[is_listed].astype(np.intp)
+        askers, slots = (each[is_listed].astype(np.intp) for each in (self.askers, self.slots))
         list_maxima, rows = index.list_maxima[cursors][slots], askers * (blocks + 1)
 
         while True:
@@ -122,8 +122,8 @@ class QueryBatch:
             is_live = (pivots == block) & (np.bincount(askers, block_maxima, count) >= thresholds)
             if is_live.any():
                 asked = np.flatnonzero(is_live[askers] & (block_maxima > 0))
-                among_live = (np.cumsum(is_live) - 1)[askers[asked]]
-                self._evaluate(index, block, np.flatnonzero(is_live), among_live, slots[asked], cursors)
+                live, among_live = np.flatnonzero(is_live), (np.cumsum(is_live) - 1)[askers[asked]]
+                self._evaluate(index, block, live, among_live, slots[asked], cursors)
             cursors += is_here
 
     def _evaluate(
@@ -158,7 +158,9 @@ class QueryBatch:
         asks = np.zeros((shape[0], len(sizes)), bool)
         asks[rows, (np.cumsum(is_long) - 1)[slots]] = True
         self.fully_scored += len(hopeful) * shape[1]
-        self._admit(queries[hopeful], ids, scores[hopeful] + asks[hopeful].astype(float) @ long_lists)
+        full_scores = asks[hopeful].astype(float) @ long_lists
+        full_scores += scores[hopeful]
+        self._admit(queries[hopeful], ids, full_scores)
 
     def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         k = self.scores.shape[1]

@@ -80,7 +80,7 @@ class CountMin:
         return cells[firsts] >> self.slice_bits, pack_lists(within, arrays.bounds_of(sizes))
 
     def merge(self, counters: pa.Array) -> pa.Array:
-        """Add up one slice of many sketches, and keep of each the counters whose sum is over one."""
+        """Add up one slice of many sketches, and keep each one's counters that sum to over one."""
         cells, bounds = unpack_lists(counters)
         totals = np.zeros(2**self.slice_bits, np.uint32)
         np.add.at(totals, cells, np.uint32(1))

@@ -72,8 +72,8 @@ def _random_block(blocks: Column) -> Column:
 
 
 def _tile(other_block: Column | str) -> Column:
-    pair = [F.least("block", other_block).alias("low"), F.greatest("block", other_block).alias("high")]
-    return F.struct(*_BUCKET, *pair).alias("tile")
+    low, high = F.least("block", other_block), F.greatest("block", other_block)
+    return F.struct(*_BUCKET, low.alias("low"), high.alias("high")).alias("tile")
 
 
 def _first_tiles(members: DataFrame, block_texts: int) -> DataFrame:

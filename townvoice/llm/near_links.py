@@ -1,7 +1,7 @@
 """Finding the near copies among the texts of one tile, inside a task.
 
 A tile holds a bounded share of one LSH bucket: one block of it, or two. Its rows have a ``node``,
-the ``component`` that the node is already known to be in, a ``block`` and the signature's ``bands``.
+the ``component`` that the node is known to be in, a ``block`` and the signature's ``bands``.
 """
 
 import math
@@ -105,7 +105,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Itera
 
 
 def screen(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the rows that have a likely partner in their tile, so that only their texts are fetched."""
+    """Keep the rows that have a likely partner in their tile; only their texts are needed."""
     for tiles in _whole_tiles(batches, likeness):
         has_partner = np.zeros(len(tiles.rows), bool)
         for tile in tiles:

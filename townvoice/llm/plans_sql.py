@@ -68,7 +68,8 @@ WITH docs AS (
 ),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-        unnest([array_to_string(words[n:n + 49], ' ') FOR n IN range(1, len(words) - 48)]) AS passage
+        unnest([array_to_string(words[n:n + 49], ' ')
+                FOR n IN range(1, len(words) - 48)]) AS passage
     FROM docs
 ),
 later AS (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),

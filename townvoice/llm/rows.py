@@ -64,9 +64,10 @@ def with_prefix_sums(
     tasks = task_count(rows)
     # A struct is never null, so the rows without a group are joined like any other group.
     group = F.struct(F.col(within) if within else F.lit(0))
+    # The input task parts equal rows, and is the same when a lost task runs again.
     ranged = materialize(
-        rows.withColumns({"_group": group, "_serial": F.monotonically_increasing_id()})
-        .repartitionByRange(tasks, "_group", *order, "_serial")
+        rows.withColumns({"_group": group, "_origin": F.spark_partition_id()})
+        .repartitionByRange(tasks, "_group", *order, "_origin")
         .withColumn("_range", F.spark_partition_id())
     )
 
@@ -78,7 +79,7 @@ def with_prefix_sums(
     totals = ranged.groupBy(*place).agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
     by_range = Window.partitionBy("_group").orderBy("_range")
     offsets = totals.select(*place, *(sum_before(n, by_range).alias(f"_{n}") for n in amounts))
-    in_range = Window.partitionBy(*place).orderBy(*order, "_serial")
+    in_range = Window.partitionBy(*place).orderBy(*order)
     local = ranged.repartitionByRange(tasks, "_range").withColumns(
         {name: sum_before(amount, in_range) for name, amount in amounts.items()}
     )

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from townvoice.llm.words import map_texts
 from townvoice.operators.distribution import lookup_join, spread
@@ -63,7 +64,6 @@ class OwnershipRule:
 # What people write where a real value belongs.
 _PLACEHOLDER_WORDS = re.compile("example|sample|dummy|changeme|placeholder|your|xxxx", re.I)
 _MIN_BITS_PER_CHARACTER = 2.5
-_CANDIDATES = "array<struct<start: long, detector: int, end: long, digest: binary, random: boolean>>"
 _CANDIDATE = pa.struct(
     {
         "start": pa.int64(),
@@ -73,6 +73,7 @@ _CANDIDATE = pa.struct(
         "random": pa.bool_(),
     }
 )
+_CANDIDATES = from_arrow_type(pa.list_(_CANDIDATE)).simpleString()
 
 
 def _looks_random(value: str) -> bool:

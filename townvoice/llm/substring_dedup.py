@@ -181,9 +181,9 @@ def _cut_all(rows: DataFrame, total_bytes: int, size: int, sizing: Sizing) -> Da
     parts = max(math.ceil(total_bytes / sizing.part_bytes), 4 * slots)
     width = sizing.counters_per_word * total_bytes / _BYTES_PER_WORD
     sketch = CountMin.with_width(width, sizing.depth, min_slices=2 * slots)
-    part = F.pmod("high", F.lit(parts))
+    dealt = rows.withColumn("part", F.pmod("high", F.lit(parts)))
     # All three passes read this one shuffle.
-    by_part = rows.withColumn("part", part).repartition(math.ceil(parts / 2), "part").groupBy("part")
+    by_part = dealt.repartition(math.ceil(parts / 2), "part").groupBy("part")
 
     def with_documents(messages: DataFrame, function: partial, schema: str) -> DataFrame:
         return by_part.cogroup(messages.groupBy("part")).applyInArrow(function, schema)
@@ -195,7 +195,9 @@ def _cut_all(rows: DataFrame, total_bytes: int, size: int, sizing: Sizing) -> Da
     return with_documents(verdicts, partial(_cut, size), _CUT)
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50, sizing: Sizing = Sizing()) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, window: int = 50, sizing: Sizing = Sizing()
+) -> DataFrame:
     """Each row's ``doc_id``, its remaining ``text``, its ``n_words`` before and ``n_removed``.
 
     A word goes if it lies in a run of `window` words that a document with a smaller id also has.

@@ -119,7 +119,8 @@ def _terminal_counts(pre_tokens: pa.Array, vocabulary: UnigramVocabulary) -> np.
         nodes = arrays.owners_of(sharing)
 
         inherited = match_bounds[parents + 1] - match_bounds[parents]
-        matches, holders = arrays.ranges(match_bounds[parents], inherited), arrays.owners_of(inherited)
+        matches = arrays.ranges(match_bounds[parents], inherited)
+        holders = arrays.owners_of(inherited)
         states, bases = vocabulary.step(states[matches], labels[holders]), bases[matches]
         own_first = arrays.bounds_of(inherited)[:-1]
         forward = np.minimum(
