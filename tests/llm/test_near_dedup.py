@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, id_order, normalized_words, ordered, prose, windows
+from tests.llm.corpus import ascii_lower, blank_words, documents, id_order, ordered, prose, windows
 from townvoice.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from townvoice.llm.prob_minhash import Shingles
 
@@ -18,7 +18,7 @@ SMALL_TEXTS = st.lists(st.sampled_from("abc"), min_size=1, max_size=30).map(" ".
 
 
 def bag(text, size=5):
-    words = normalized_words(text)
+    words = blank_words(ascii_lower(text or ""))
     return Counter(windows(words, min(size, len(words))) if words else [])
 
 
@@ -46,7 +46,7 @@ def corpus():
     texts += [prose(200 + n, 40) for n in range(20)] + [prose(2, 60)] * 80
     texts += [prose(5, 84), prose(5, 104), prose(6, 83), prose(6, 104)]
     texts += [f"{'spam ' * 300}{prose(n, 12)}" for n in (7, 8)]
-    texts += [None, "", "?", "!", "Two words", "two, WORDS!", "two words more"]
+    texts += [None, "", " ", "\n", "Two words", "two\n WORDS", "two, words", "two words more"]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts), (0, texts[0]), (None, prose(2, 60)), (None, "nameless")]
 
@@ -104,7 +104,7 @@ def test_groups_match_all_pairs_with_any_tiles(spark, no_shortcuts, block_texts)
 def test_one_unchanged_row_of_each_group_stays(spark):
     long = prose(9, 100_000)
     rows = [(5, long), (4, edited(long, 1, 500)), (6, f"{long[:200_000]} {prose(8, 60_000)}")]
-    rows += [(1, "same"), (1, "same"), (2, "Same!"), (None, "same"), (None, None), (1, "other")]
+    rows += [(1, "same"), (1, "same"), (2, "Same "), (None, "same"), (None, None), (1, "other")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -156,8 +156,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``group_id``, which is the smallest id there, and ``group_size``.
 
-    Shingles are runs of words, whatever the punctuation and the case of A to Z, and weigh as often
-    as they occur. A text with fewer words than a shingle is one shingle. A text without words is
+    Shingles are runs of blank-separated words, whatever the case of A to Z, and weigh as often as
+    they occur. A text with fewer words than a shingle is one shingle. A text without words is
     grouped only with equal texts, null being empty. ``group_size`` counts rows, and ``group_id`` is
     null if none of them has an id. `block_texts` changes the size of tiles and not the result.
     """

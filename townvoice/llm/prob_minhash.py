@@ -31,10 +31,10 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, size: int) -> "Shingles":
-        """The runs of `size` normalized words. A shorter text is one shingle, if it has words."""
+        """The runs of `size` lower-cased words. A shorter text is one shingle, if it has words."""
         hashes, weights, counts = [], [], []
         for at in piece_slices(texts):
-            words = Words.normalized(texts[at])
+            words = Words.of(texts[at], lower=True)
             firsts, ends = words.windows(size, whole_if_short=True)
             owners = words.owners[firsts]
             shingles = window_hashes(words.hashes(), firsts, ends) >> (64 - _HASH_BITS)
@@ -100,7 +100,8 @@ class Shingles:
             waited = arrays.bounds_of((waits * _TICKS).astype(np.int64))
             ticks = waited[1:] + (clocks - waited[bounds[:-1]])[source]
             times = ticks / weights[source]
-            slots = owners[source] * registers + ((bits & 0xFFFFFF).view(np.int64) * registers >> 24)
+            picked = (bits & 0xFFFFFF).view(np.int64) * registers >> 24
+            slots = owners[source] * registers + picked
             np.minimum.at(earliest, slots, times)
             won = np.flatnonzero(earliest[slots] == times)
             winners[slots[won]] = hashes[source[won]]
