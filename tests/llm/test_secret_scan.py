@@ -49,17 +49,17 @@ def test_odd_rows(spark):
 def test_spans_by_hand(spark, tmp_path):
     expected = {
         f'😀é Token" = "{HEX}"': "assign:13:45,hex:13:45",
-        f"x{ACCESS}9 APIKEY:abcdef {ACCESS[:-1]}": "access:1:22,assign:30:36",
+        f"({ACCESS}9 APIKEY:abcdef {ACCESS[:-1]}": "access:1:22,assign:30:36",
         "secret=token: abcdefgh": "",
         "passwd=12345 ſecret=abcdefgh toKen=abcdefgh password\t=abcdefgh": "",
         f"{'a' * 23} {'a' * 24}": "hex:24:48",
     }
-    rows = [(n, text, "web") for n, text in enumerate([*expected, f"{OPAQUE} {HEX}"])]
+    rows = [(n, text, "web") for n, text in enumerate([*expected, f"{OPAQUE} {HEX} id_{HEX}"])]
     table = frame(spark, "doc_id long, text string, source string", rows)
     table.write.parquet(str(tmp_path / "documents.parquet"))
     *found, with_extra = sorted(plans.secret_findings(spark, str(tmp_path)).collect())
     for row, spans in zip(found, expected.values(), strict=True):
         assert row.spans == spans and row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
         assert row[1:4] == tuple(spans.count(kind) for kind in ("assign", "access", "hex"))
-    assert with_extra.spans == "opaque:0:24,hex:25:57"
-    assert with_extra.base_sha256 == hashlib.sha256(b"hex:25:57").hexdigest()
+    assert with_extra.spans == "opaque:0:24,hex:25:57,opaque:58:93,hex:61:93"
+    assert with_extra.base_sha256 == hashlib.sha256(b"hex:25:57,hex:61:93").hexdigest()

@@ -76,8 +76,9 @@ class UnigramVocabulary:
         return np.where(self.edges[at] == wanted, self.targets[at], 0)
 
     def unknown_prices(self, characters: np.ndarray) -> np.ndarray:
-        """The price of each character if no piece is used for it."""
-        utf8_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], characters, "right")
+        """The price of each character without a piece. A space is spelled as its mark."""
+        spelled = np.where(characters == ord(" "), ord(SPACE_MARK), characters)
+        utf8_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], spelled, "right")
         return self.unknown_cost + 1j * (utf8_bytes if self.byte_fallback else 1)
 
 
