@@ -2,8 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where `sf_dir` is the folder with the ``documents``,
 their ``labels`` and the ``benchmark``. All but the last return the columns they were given.
+
+Run it as ``python corpus_pipeline.py <data folder> <new output folder>``, or with ``spark-submit``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from townvoice.llm.decontamination import drop_contaminated
@@ -11,7 +16,8 @@ from townvoice.llm.mixing import mix_sources
 from townvoice.llm.near_dedup import drop_near_duplicates
 from townvoice.llm.plans import RECIPE, SHARDS, quality_model, read_corpus_table
 from townvoice.llm.quality import drop_low_quality
-from townvoice.llm.sharding import assign_shards
+from townvoice.llm.sharding import assign_shards, write_shards
+from townvoice.session import build_session
 from townvoice.sources.workspace import new_folder
 
 
@@ -61,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
         docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output_dir", help="new folder for the shards")
+    parser.add_argument("--master", help="like local[8]; leave it out under spark-submit")
+    args = parser.parse_args(arguments)
+    write_shards(run(build_session(args.master), args.data_dir), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
