@@ -37,7 +37,7 @@ def test_the_manifest_describes_every_document(spark, sample_dir):
     assert sorted(16 * row.slot + row.shard for row in manifest) == [*range(len(docs))]
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, database, monkeypatch):
+def test_every_pipeline_stage_takes_effect(spark, sample_dir, database, monkeypatch, tmp_path):
     inputs = {}
 
     def watched(name, stage):
@@ -51,7 +51,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, database, m
         return {row[0] for row in database.sql(query).fetchall()}
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
-    result = corpus_pipeline.run(spark, sample_dir).toPandas()
+    corpus_pipeline.main([sample_dir, f"{tmp_path}/shards"])
+    result = spark.read.parquet(f"{tmp_path}/shards").toPandas()
     raw, good, unique, clean, mixed = inputs.values()
     assert all(list(table.columns) == list(raw.columns) for table in inputs.values())
 

@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import documents, prose
 from tests.support import frame
 from townvoice.llm import plans
-from townvoice.llm.additive_model import Boosting, fit_additive_model
+from townvoice.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from townvoice.llm.quality import (
     drop_low_quality,
     score_quality,
@@ -35,6 +35,8 @@ def test_only_pair_terms_can_learn_an_interaction():
     (model, with_pair), (_, without) = fit(1), fit(0)
     assert model.terms[-1].features == (1, 3)
     assert with_pair > 0.95 and without < 0.6
+    restored = AdditiveModel.from_json(model.to_json())
+    assert (restored.probabilities(values) == model.probabilities(values)).all()
 
 
 def test_a_feature_table_follows_a_shape_that_is_not_monotone():

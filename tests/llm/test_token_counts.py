@@ -1,6 +1,7 @@
 """Counts from the shared trie equal those of segmenting each whole text on its own."""
 
 import os
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -40,19 +41,24 @@ def segment(text, scores, byte_fallback=True):
     st.dictionaries(st.text("ab▁é", min_size=1, max_size=5), st.integers(-9, -1), min_size=1),
     st.lists(st.none() | st.text("aab ▁é\n😀", max_size=30), min_size=1, max_size=8),
     st.booleans(),
+    st.integers(1, 4),
 )
-def test_any_vocabulary_with_ties_and_unknown_characters(scores, texts, byte_fallback):
-    counts = token_counts(array(texts, string()), UnigramVocabulary.of(scores, byte_fallback))
+def test_any_vocabulary_with_ties_and_unknown_characters(scores, texts, byte_fallback, few_words):
+    with patch("townvoice.llm.token_counts._FEW_WORDS", few_words):
+        counts = token_counts(array(texts, string()), UnigramVocabulary.of(scores, byte_fallback))
     assert counts.to_pylist() == [segment(text, scores, byte_fallback) for text in texts]
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (None, "abab b😀"), (3, "a"), (3, "a"), (4, "ab" * 3000)]
+    rows = [(1, None), (2, ""), (None, "abab b😀"), (3, "a"), (3, "a"), (4, "ab" * 100_000)]
     rows += [(5, "abab ba é " * 20_000)]
     vocabulary = UnigramVocabulary.of(SCORES)
     found = count_tokens(documents(spark, rows), vocabulary).select("doc_id", "n_tokens").collect()
     assert ordered(found) == ordered((doc_id, segment(text, SCORES)) for doc_id, text in rows)
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
+    # These bytes are made up not to be UTF-8.
+    broken = spark.sql("SELECT string(x'61ff') AS text")
+    assert count_tokens(broken, vocabulary).select("n_tokens").first()[0] == 4
 
 
 def test_counts_agree_with_another_unigram_implementation(spark, sample_dir):

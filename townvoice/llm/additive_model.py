@@ -4,7 +4,8 @@ The log-odds are a sum of lookups: one table per feature, and one for each of a
 Training visits the tables in turn and adds a small step of a shallow tree to each.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from itertools import combinations
 
 import numpy as np
@@ -58,6 +59,20 @@ class AdditiveModel:
             log_odds += term.table.ravel()[term.cells(values)]
         return _logistic(log_odds)
 
+    def to_json(self) -> str:
+        """The model as text, to score other corpora with later or to inspect its tables."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "AdditiveModel":
+        """The model that `to_json` described."""
+        model = json.loads(text)
+        terms = (
+            Term(tuple(t["features"]), tuple(map(np.array, t["edges"])), np.array(t["table"]))
+            for t in model["terms"]
+        )
+        return cls(model["intercept"], tuple(terms))
+
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

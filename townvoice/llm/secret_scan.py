@@ -94,8 +94,7 @@ def _candidates(texts: pa.Array, detectors: tuple[Detector, ...]) -> pa.Array:
         occurs = pc.match_substring_regex(texts, detector.pattern).fill_null(False)
         for row in np.flatnonzero(occurs):
             known = {(start, end) for start, _, end, _, _ in found[row]}
-            text = texts[row].as_buffer().to_pybytes().decode(errors="replace")
-            for match in pattern.finditer(text):
+            for match in pattern.finditer(texts[row].as_py()):
                 value, (start, end) = match[pattern.groups], match.span(pattern.groups)
                 is_noise = detector.speculative and (
                     (start, end) in known or not _mixes_letters_and_digits(value)

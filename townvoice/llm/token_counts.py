@@ -29,6 +29,8 @@ _CODE_POINT_BITS = 21
 # Scores are rounded to multiples of 1/_SCORE_STEPS, which makes their sums and ties exact.
 _SCORE_STEPS = 1 << 20
 _TRIE_TEXT_BYTES = 8 << 20
+# A level of the trie with fewer words than this is not worth the overhead of array operations.
+_FEW_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class UnigramVocabulary:
     first, so the least sum of prices has the best score and, among equals, the fewest tokens.
     """
 
+    moves: dict[int, int]
     edges: np.ndarray
     targets: np.ndarray
     prices: np.ndarray
@@ -67,7 +70,7 @@ class UnigramVocabulary:
         prices[list(costs)] = np.array(list(costs.values())) + 1j
         edges, targets = np.array(sorted(moves.items())).T.copy()
         unknown_cost = max(costs.values()) + UNKNOWN_PENALTY
-        return cls(edges, targets, prices, joinable.ravel(), unknown_cost, byte_fallback)
+        return cls(moves, edges, targets, prices, joinable.ravel(), unknown_cost, byte_fallback)
 
     def step(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The state after one more character, or 0 where no piece goes on that way."""
@@ -81,6 +84,20 @@ class UnigramVocabulary:
         utf8_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], spelled, "right")
         return self.unknown_cost + 1j * (utf8_bytes if self.byte_fallback else 1)
 
+    def finish(self, states: np.ndarray, bases: np.ndarray, characters: np.ndarray) -> int:
+        """The tokens of a word that goes on alone with `characters`, from its open matches."""
+        matches = [(s, base.real, base.imag) for s, base in zip(states.tolist(), bases.tolist())]
+        unknown_prices = self.unknown_prices(characters).tolist()
+        for character, unknown in zip(characters.tolist(), unknown_prices):
+            best, still_open = (matches[0][1] + unknown.real, matches[0][2] + unknown.imag), []
+            for state, cost, tokens in matches:
+                if state := self.moves.get(state << _CODE_POINT_BITS | character):
+                    price = self.prices.item(state)
+                    best = min(best, (cost + price.real, tokens + price.imag))
+                    still_open.append((state, cost, tokens))
+            matches = [(0, *best), *still_open]
+        return int(matches[0][2])
+
 
 def read_piece_scores(model_file: str) -> tuple[dict[str, float], bool]:
     """The scores of a SentencePiece model's ordinary pieces, and whether it falls back on bytes.
@@ -114,7 +131,7 @@ def _terminal_counts(pre_tokens: pa.Array, vocabulary: UnigramVocabulary) -> np.
 
     words, cursors, nodes = np.arange(len(counts)), bounds[:-1], np.zeros(len(counts), np.int64)
     match_bounds, states, bases = np.arange(2), np.zeros(1, np.int64), np.zeros(1, complex)
-    while len(words):
+    while len(words) >= _FEW_WORDS:
         firsts, sharing = arrays.runs(nodes, characters[cursors])
         parents, labels = nodes[firsts], characters[cursors[firsts]]
         nodes = arrays.owners_of(sharing)
@@ -139,6 +156,10 @@ def _terminal_counts(pre_tokens: pa.Array, vocabulary: UnigramVocabulary) -> np.
         goes_on = cursors < bounds[words + 1]
         counts[words[~goes_on]] = forward.imag[nodes[~goes_on]]
         words, cursors, nodes = words[goes_on], cursors[goes_on], nodes[goes_on]
+
+    for word, cursor, node in zip(words, cursors, nodes):
+        own, rest = slice(*match_bounds[node : node + 2]), characters[cursor : bounds[word + 1]]
+        counts[word] = vocabulary.finish(states[own], bases[own], rest)
     return counts
 
 

@@ -33,12 +33,15 @@ def piece_slices(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[sl
 def map_texts(
     function: Callable[[pa.Array], pa.Array], result_type: str, piece_bytes: int = PIECE_BYTES
 ) -> Column:
-    """Apply a function of Arrow arrays to the ``text`` column, a bounded piece at a time."""
+    """Apply a function of Arrow arrays to the ``text`` column, a bounded piece at a time.
+
+    Bytes that are not valid UTF-8 reach it as replacement characters.
+    """
 
     def over_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[at]) for at in piece_slices(texts, piece_bytes)])
 
-    return F.arrow_udf(over_pieces, result_type)(F.col("text").cast("string"))
+    return F.arrow_udf(over_pieces, result_type)(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 @dataclass(frozen=True)
