@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import blank_words, documents, id_order, ordered, prose, windows
+from tests.support import physical_plan
 from townvoice.llm.arrays import bounds_of, scramble
 from townvoice.llm.count_min import CountMin, pack_lists, unpack_lists
 from townvoice.llm.substring_dedup import Sizing, drop_repeated_passages
@@ -67,5 +68,13 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
     assert [row.text for row in found] == ["a b c", " Title\n\nthen\tmore\n", "x ", ""]
 
 
+def test_all_passes_share_one_shuffle_of_the_texts(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    cleaned = drop_repeated_passages(documents(spark, [(n, prose(0, 60)) for n in range(9)]))
+    cleaned.collect()
+    plan = physical_plan(cleaned).partition("Initial Plan")[0]
+    assert (plan.count("ReusedExchange"), plan.count("ENSURE_REQUIREMENTS")) == (2, 4)
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []

@@ -82,7 +82,7 @@ class UnigramVocabulary:
         """The price of each character without a piece. A space is spelled as its mark."""
         spelled = np.where(characters == ord(" "), ord(SPACE_MARK), characters)
         utf8_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], spelled, "right")
-        return self.unknown_cost + 1j * (utf8_bytes if self.byte_fallback else 1)
+        return self.unknown_cost + 1j * np.where(self.byte_fallback, utf8_bytes, 1)
 
     def finish(self, states: np.ndarray, bases: np.ndarray, characters: np.ndarray) -> int:
         """The tokens of a word that goes on alone with `characters`, from its open matches."""
