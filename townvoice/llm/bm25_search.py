@@ -7,6 +7,7 @@ best of the shards' lists are exactly the best overall.
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -14,7 +15,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.llm import arrays
@@ -28,6 +29,7 @@ from townvoice.sources.workspace import materialize
 # The kinds of rows in a task, in the order in which it reads them.
 _TERM, _QUERY, _DOCUMENT = range(3)
 _HITS = "query_id long, version long, doc_id long, score double"
+_TERM_COUNTS = pa.schema({"term": pa.binary(), "texts": pa.int64(), "words": pa.int64()})
 
 _SEGMENT_BYTES = 8 << 20
 _BATCH_BYTES = 3 << 20
@@ -65,6 +67,21 @@ def _postings(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[starts] >> 32, keys[starts] & 0xFFFFFFFF, counts
 
 
+def _known_postings(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """The `_postings` of the terms in `vocabulary`, followed by the length of each whole text."""
+    pieces, lengths = [], []
+    for at in piece_slices(texts):
+        words = Words.normalized(texts[at])
+        pieces.append(words.spellings().dictionary_encode())
+        lengths.append(words.counts)
+    spellings = pa.concat_arrays([piece.dictionary for piece in pieces])
+    numbers = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()
+    starts = arrays.bounds_of([len(piece.dictionary) for piece in pieces])
+    terms = [numbers[start + piece.indices.to_numpy()] for start, piece in zip(starts, pieces)]
+    lengths = np.concatenate(lengths)
+    return *_postings(np.concatenate(terms), arrays.owners_of(lengths)), lengths
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and term, the texts that have it and its occurrences."""
     for batch in batches:
@@ -81,9 +98,6 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed.rename_columns(_TERM_COUNTS.names).to_batches()
 
 
-_TERM_COUNTS = pa.schema({"term": pa.binary(), "texts": pa.int64(), "words": pa.int64()})
-
-
 def _asked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in piece_slices(batch["text"], _BATCH_BYTES):
@@ -121,11 +135,6 @@ class _ShardSearch:
         vocabulary, rarity = pa.array([], pa.large_binary()), np.zeros(0)
         asked: list[tuple[pa.RecordBatch, QueryBatch]] = []
 
-        def postings(texts: pa.Array) -> tuple[np.ndarray, ...]:
-            words = Words.normalized(texts)
-            terms = pc.index_in(words.spellings(), vocabulary).fill_null(-1).to_numpy()
-            return *_postings(terms, words.owners), words.counts
-
         for kind, of_kind in groupby(pieces, lambda piece: piece["kind"][0].as_py()):
             if kind == _TERM:
                 rows = pa.concat_batches([piece.select(["text", "id"]) for piece in of_kind])
@@ -133,25 +142,34 @@ class _ShardSearch:
                 rarity = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
             elif kind == _QUERY:
                 for rows in _cut(of_kind, _BATCH_BYTES, _BATCH_QUERIES):
-                    terms, askers, _, _ = postings(rows["text"])
+                    terms, askers, _, _ = _known_postings(rows["text"], vocabulary)
                     names = rows.select(["id", "version"]).take(np.arange(len(rows)))
                     asked.append((names, QueryBatch(len(rows), askers, terms, self.k)))
             else:
                 for rows in _cut(of_kind, _SEGMENT_BYTES, 64 * self.block_documents):
-                    terms, holders, counts, lengths = postings(rows["text"])
-                    k1, b = self.bm25.k1, self.bm25.b
-                    damping = k1 * (1 - b + b * lengths / self.mean_length)
-                    impacts = rarity[terms] * counts * (k1 + 1) / (counts + damping[holders])
-                    ids = rows["id"].to_numpy()
-                    index = InvertedIndex.build(ids, terms, holders, impacts, self.block_documents)
-                    for _, queries in asked:
-                        queries.search(index)
+                    self._search_segment(rows, vocabulary, rarity, [batch for _, batch in asked])
 
         for names, queries in asked:
             askers, ids, scores = queries.hits()
             columns = [*names.take(askers).columns, ids, scores]
             yield pa.record_batch(columns, ["query_id", "version", "doc_id", "score"])
 
+    def _index(self, rows: pa.RecordBatch, vocabulary: pa.Array, rarity: np.ndarray) -> InvertedIndex:
+        terms, holders, counts, lengths = _known_postings(rows["text"], vocabulary)
+        pa.default_memory_pool().release_unused()
+        k1, b = self.bm25.k1, self.bm25.b
+        damping = k1 * (1 - b + b * lengths / self.mean_length)
+        impacts = rarity[terms] * counts * (k1 + 1) / (counts + damping[holders])
+        ids = rows["id"].to_numpy()
+        return InvertedIndex.build(ids, terms, holders, impacts, self.block_documents)
+
+    def _search_segment(
+        self, rows: pa.RecordBatch, vocabulary: pa.Array, rarity: np.ndarray, asked: list[QueryBatch]
+    ) -> None:
+        index = self._index(rows, vocabulary, rarity)
+        for queries in asked:
+            queries.search(index)
+
 
 def _cut(pieces: Iterator[pa.RecordBatch], size: int, count: int) -> Iterator[pa.RecordBatch]:
     """Runs of at most `count` rows and about `size` bytes of text."""
@@ -161,6 +179,18 @@ def _cut(pieces: Iterator[pa.RecordBatch], size: int, count: int) -> Iterator[pa
                 yield piece[start : min(start + count, at.stop)]
 
 
+@contextmanager
+def _batches_of_one_segment(spark: SparkSession) -> Iterator[None]:
+    """Sorting by length would fill Arrow batches with the longest texts, on both sides of a task."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, _SEGMENT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def bm25_top_k(
     docs: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25(), layout: Layout = Layout()
 ) -> DataFrame:
@@ -229,6 +259,8 @@ def bm25_top_k(
         .sortWithinPartitions("task", "kind", "cluster", size.desc())
         .mapInArrow(search.__call__, _HITS)
     )
+    with _batches_of_one_segment(docs.sparkSession):
+        local_hits = materialize(local_hits)
     best_first = [F.desc("score"), "doc_id"]
     best = top_n(local_hits, ["query_id", "version"], best_first, k, cut_by_tasks=shards)
     doc_id = F.nullif(F.col("doc_id"), F.lit(LAST_ID)).alias("doc_id")
