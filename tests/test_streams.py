@@ -9,6 +9,7 @@ import pytest
 from tests.odd_tables import odd_rows
 from tests.support import arrow_table, connect, differences
 from townvoice.models.encoders import word_encoder
+from townvoice.operators.embedding import with_arrays
 from townvoice.plans import streams_sql
 from townvoice.plans.inputs import Inputs
 from townvoice.schemas import TABLES
@@ -96,7 +97,9 @@ def test_a_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, name):
 
     assert len(table.batches) == 4
     expected = connect(odd_dir).sql(getattr(streams_sql, f"STREAM_{name}")).to_arrow_table()
-    assert differences(table.read().select(expected.column_names).toArrow(), expected) == ""
+    stored = table.read().select(expected.column_names)
+    stored = with_arrays(stored) if "embedding" in stored.columns else stored
+    assert differences(stored.toArrow(), expected) == ""
 
 
 def test_a_failing_stream_stops_those_that_would_run_forever(spark, odd_dir, tmp_path):
