@@ -23,6 +23,9 @@ BLOCK_DOCUMENTS = 512
 _STEPS = 1 << 28
 # About so many cells of a matrix product cost as much as adding one posting to one query's score.
 _CELLS_PER_POSTING = 250
+# These bound the working memory of scoring a block.
+_POSTINGS_AT_ONCE = 1 << 15
+_LISTS_AT_ONCE = 512
 _NO_HIT = np.finfo(float).tiny
 
 
@@ -50,7 +53,7 @@ class InvertedIndex:
     ) -> "InvertedIndex":
         """Index postings that are sorted by term and then by document, a position in `ids`."""
         impacts = np.ceil(impacts * _STEPS) / _STEPS
-        blocks, places = np.divmod(documents, block_size)
+        blocks, places = np.divmod(documents.astype(np.int32), block_size)
         starts, sizes = arrays.runs(terms, blocks)
         block_maxima = np.maximum.reduceat(impacts, starts)
         list_starts, entries = arrays.runs(terms[starts])
@@ -74,12 +77,18 @@ class InvertedIndex:
         """The block that each cursor is in, or `blocks` if its list has ended."""
         return np.minimum(self.entry_keys[cursors] - (terms << 32), self.blocks)
 
-    def postings(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The size of each entry, and all their documents' places in the block and impacts."""
+    def add_up(self, entries: np.ndarray, rows: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Sum the impacts of one block's entries into their `rows`, by document."""
         starts = self.entry_bounds[entries]
         sizes = self.entry_bounds[entries + 1] - starts
-        at = arrays.ranges(starts, sizes)
-        return sizes, self.places[at], self.impacts[at]
+        sums = np.zeros(shape[0] * shape[1])
+        for first, count in zip(*arrays.runs(np.cumsum(sizes) // _POSTINGS_AT_ONCE)):
+            some = slice(first, first + count)
+            at = arrays.ranges(starts[some], sizes[some])
+            cells = np.repeat(rows[some] * shape[1], sizes[some])
+            cells += self.places[at]
+            np.add.at(sums, cells, self.impacts[at])
+        return sums.reshape(shape)
 
 
 class QueryBatch:
@@ -142,25 +151,23 @@ class QueryBatch:
         additions = np.bincount(slots, minlength=len(cursors)) * lengths
         is_long = additions * _CELLS_PER_POSTING > shape[0] * shape[1]
         long = is_long[slots]
-
-        sizes, places, impacts = index.postings(cursors[slots[~long]])
-        places += np.repeat(rows[~long] * shape[1], sizes)
-        scores = np.bincount(places, impacts, shape[0] * shape[1]).reshape(shape)
+        scores = index.add_up(cursors[slots[~long]], rows[~long], shape)
 
         rows, slots = rows[long], slots[long]
         still_possible = np.bincount(rows, index.block_maxima[cursors[slots]], shape[0])
         hopeful = np.flatnonzero(scores.max(axis=1) + still_possible >= self.scores[queries, -1])
         if not len(hopeful):
             return
-        sizes, places, impacts = index.postings(cursors[is_long])
-        long_lists = np.zeros((len(sizes), shape[1]))
-        long_lists[arrays.owners_of(sizes), places] = impacts
-        asks = np.zeros((shape[0], len(sizes)), bool)
+        entries = cursors[is_long]
+        asks = np.zeros((shape[0], len(entries)), bool)
         asks[rows, (np.cumsum(is_long) - 1)[slots]] = True
-        self.fully_scored += len(hopeful) * shape[1]
-        full_scores = asks[hopeful].astype(float) @ long_lists
-        full_scores += scores[hopeful]
-        self._admit(queries[hopeful], ids, full_scores)
+        scores, asks = scores[hopeful], asks[hopeful]
+        for start in range(0, len(entries), _LISTS_AT_ONCE):
+            some = entries[start : start + _LISTS_AT_ONCE]
+            lists = index.add_up(some, np.arange(len(some)), (len(some), shape[1]))
+            scores += asks[:, start : start + len(some)].astype(float) @ lists
+        self.fully_scored += scores.size
+        self._admit(queries[hopeful], ids, scores)
 
     def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         k = self.scores.shape[1]

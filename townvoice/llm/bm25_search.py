@@ -31,9 +31,9 @@ _TERM, _QUERY, _DOCUMENT = range(3)
 _HITS = "query_id long, version long, doc_id long, score double"
 _TERM_COUNTS = pa.schema({"term": pa.binary(), "texts": pa.int64(), "words": pa.int64()})
 
-_SEGMENT_BYTES = 8 << 20
+_SEGMENT_BYTES = 4 << 20
 _BATCH_BYTES = 3 << 20
-_BATCH_QUERIES = 2048
+_BATCH_QUERIES = 1024
 _HIT_BYTES = 16
 
 
@@ -61,7 +61,8 @@ class Layout:
 
 def _postings(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (term, text) pairs in that order, and how often each occurs. -1 is no term."""
-    keys = np.sort(terms.astype(np.int64) << 32 | owners)
+    keys = terms.astype(np.int64) << 32 | owners
+    keys.sort()
     keys = keys[np.searchsorted(keys, 0) :]
     starts, counts = arrays.runs(keys)
     return keys[starts] >> 32, keys[starts] & 0xFFFFFFFF, counts
@@ -74,8 +75,12 @@ def _known_postings(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray,
         words = Words.normalized(texts[at])
         pieces.append(words.spellings().dictionary_encode())
         lengths.append(words.counts)
-    spellings = pa.concat_arrays([piece.dictionary for piece in pieces])
-    numbers = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()
+    own = pa.concat_arrays([piece.dictionary for piece in pieces]).dictionary_encode()
+    # The hash table is built of the texts' own words, which are fewer than the vocabulary's.
+    places = pc.index_in(vocabulary, own.dictionary)
+    numbers = np.full(len(own.dictionary), -1, np.int32)
+    numbers[places.drop_null()] = np.flatnonzero(places.is_valid())
+    numbers = numbers[own.indices]
     starts = arrays.bounds_of([len(piece.dictionary) for piece in pieces])
     terms = [numbers[start + piece.indices.to_numpy()] for start, piece in zip(starts, pieces)]
     lengths = np.concatenate(lengths)
