@@ -11,10 +11,12 @@ passes:
    their largest component. So no bucket is capped, and no link that could change a group is lost.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from townvoice.llm.near_links import Likeness, screen, verify
 from townvoice.llm.rows import LAST_ID, fingerprint, id_order, row_fingerprint, whole_text
@@ -30,125 +32,148 @@ BLOCK_TEXTS = 512
 _PLACE_BYTES = 8 << 10
 # In a smaller bucket, a second try in the first pass would only repeat the first.
 _CROWD = 16
-_BUCKET = ["band", "bucket"]
+_MIN_BLOCK_TEXTS = 32
 
 
 def _text_key() -> Column:
     return fingerprint(whole_text()).alias("text_key")
 
 
-def _signed(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    places = F.ceil(F.octet_length(whole_text()) / _PLACE_BYTES).alias("places")
-    bands = map_texts(likeness.sign, "array<long>", 256 << 10).alias("bands")
-    return materialize(spread(docs).select("doc_id", _text_key(), places, bands))
-
-
-def _memberships(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The buckets that nodes share with others, with each one's ``choice`` by crowd from 1."""
-    entries = nodes.select("node", "places", F.posexplode("bands").alias(*_BUCKET))
-    crowds = entries.groupBy(*_BUCKET).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    # With both sides shuffled for the join alone, adaptive execution splits a crowded bucket.
-    shared = entries.join(materialize(crowds), _BUCKET)
-    of_node = Window.partitionBy("node")
-    ranked = shared.select(
-        "*",
-        F.count("*").over(of_node).alias("shared_bands"),
-        F.row_number().over(of_node.orderBy(F.desc("crowd"), "band")).alias("choice"),
-    )
-    return materialize(ranked.where(F.col("shared_bands") >= likeness.min_bands))
-
-
-def _contenders(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``bands`` and ``text`` of every node that has memberships."""
-    wanted = materialize(nodes.join(members.where(F.col("choice") == 1), "node", "left_semi"))
-    keys = broadcast_if_few(wanted.select("text_key"), wanted.count())
-    texts = docs.select(_text_key(), whole_text().alias("text")).dropDuplicates(["text_key"])
-    fetched = texts.join(keys, "text_key", "left_semi").join(wanted, "text_key")
-    return materialize(fetched.select("node", "bands", "text"))
-
-
-def _random_block(blocks: Column) -> Column:
+def _random_block(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("node", "bucket"), blocks)
 
 
-def _tile(other_block: Column | str) -> Column:
+def _tile(other_block: str) -> Column:
     low, high = F.least("block", other_block), F.greatest("block", other_block)
-    return F.struct(*_BUCKET, low.alias("low"), high.alias("high")).alias("tile")
-
-
-def _first_tiles(members: DataFrame, block_texts: int) -> DataFrame:
-    choice = F.col("choice")
-    chosen = members.where((choice == 1) | (choice == 2) & (F.col("crowd") > _CROWD))
-    sizes = chosen.groupBy(*_BUCKET).agg(F.ceil(F.sum("places") / block_texts).alias("blocks"))
-    placed = chosen.join(materialize(sizes), _BUCKET).withColumn("block", _random_block("blocks"))
-    return placed.select("node", F.col("node").alias("component"), "block", _tile("block"))
-
-
-def _remaining_tiles(members: DataFrame, signatures: DataFrame, block_texts: int) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in its main component."""
-    shares = members.groupBy(*_BUCKET, "component").agg(F.sum("places").alias("places"))
-    buckets = shares.groupBy(*_BUCKET).agg(
-        F.sum("places").alias("total"), F.max(F.struct("places", "component")).alias("main")
-    )
-    mixed = materialize(buckets.where(F.col("main.places") < F.col("total")))
-
-    is_large = F.col("total") > block_texts
-    main_places = F.when(is_large, F.col("main.places")).otherwise(0)
-    main_blocks = F.ceil(main_places / block_texts)
-    other_blocks = F.ceil((F.col("total") - main_places) / block_texts)
-    is_main = is_large & (F.col("component") == F.col("main.component"))
-    block = F.when(is_main, other_blocks + _random_block(main_blocks))
-    blocks_to_meet = F.when(is_main, other_blocks).otherwise(other_blocks + main_blocks)
-    return (
-        members.join(mixed, _BUCKET)
-        .join(signatures, "node")
-        .withColumn("block", block.otherwise(_random_block(other_blocks)))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
-        .select("node", "component", "block", _tile("met"), "bands")
-    )
-
-
-def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's node; a node without links is one of its own."""
-    ends = (F.col(end).cast("string") for end in ("source", "target"))
-    found = connected_components(links.select(F.lit(0).alias("region"), *ends))
-    labels = found.select(F.col("node").cast("long"), "component")
-    own = F.coalesce("component", F.col("node").cast("string"))
-    return materialize(rows.join(labels, "node", "left").withColumn("component", own))
-
-
-def _grouped_texts(
-    docs: DataFrame, signed: DataFrame, likeness: Likeness, block_texts: int
-) -> DataFrame:
-    """Each distinct ``text_key`` with its ``group_size`` and the ``first`` id and text there."""
-    nodes = materialize(
-        signed.groupBy("text_key", "places", "bands")
-        .agg(F.min(id_order()).alias("id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    members = _memberships(nodes, likeness)
-    contenders = _contenders(docs, nodes, members)
-
-    def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition(2 * task_count(docs), "tile").sortWithinPartitions("tile")
-
-    def links_in(tiles: DataFrame, first_band_only: bool) -> DataFrame:
-        with_texts = by_tile(tiles.join(contenders, "node"))
-        kernel = partial(verify, likeness, first_band_only)
-        return materialize(with_texts.mapInArrow(kernel, "source long, target long"))
-
-    links = links_in(_first_tiles(members, block_texts), first_band_only=False)
-    members = _with_components(members.select("node", "places", *_BUCKET), links)
-    tiles = _remaining_tiles(members, contenders.select("node", "bands"), block_texts)
-    likely = by_tile(tiles).mapInArrow(partial(screen, likeness), tiles.drop("bands").schema)
-    links = links.union(links_in(likely, first_band_only=True))
-
-    texts = _with_components(nodes.select("node", "text_key", "id", "copies"), links)
-    groups = texts.groupBy("component").agg(
-        F.min(F.struct("id", "text_key")).alias("first"), F.sum("copies").alias("group_size")
-    )
-    grouped = lookup_join(texts, groups, ["component"], "node")
-    return grouped.select("text_key", "first", "group_size")
+    return F.struct("bucket", low.alias("low"), high.alias("high")).alias("tile")
+
+
+class _Grouping:
+    """The steps of one run, and the stored tables that they share."""
+
+    def __init__(self, docs: DataFrame, likeness: Likeness, block_texts: int):
+        self.likeness, self.tasks = likeness, task_count(docs)
+        places = F.ceil(F.octet_length(whole_text()) / _PLACE_BYTES).alias("places")
+        bands = map_texts(likeness.sign, "array<long>", 256 << 10).alias("bands")
+        self.signed = self._keep(spread(docs).select("doc_id", _text_key(), places, bands))
+        self.nodes = self._keep(
+            self.signed.groupBy("text_key", "places", "bands")
+            .agg(F.min(id_order()).alias("id"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        self.members = self._memberships()
+
+        wanted = self._keep(self.nodes.join(self.members.where("choice = 1"), "node", "left_semi"))
+        count = wanted.count()
+        texts = docs.select(_text_key(), whole_text().alias("text")).dropDuplicates(["text_key"])
+        texts = texts.join(broadcast_if_few(wanted[["text_key"]], count), "text_key", "left_semi")
+        self.signatures = wanted.select("node", "bands")
+        self.contenders = self._keep(texts.join(wanted, "text_key")["node", "bands", "text"])
+
+        # Large blocks are copied to fewer tiles, but none should outweigh a task's fair share.
+        fair_share = count // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.block_texts = min(block_texts, max(_MIN_BLOCK_TEXTS, fair_share))
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        """Store rows. They are far smaller than the documents, so no more tasks need read them."""
+        return materialize(rows).coalesce(self.tasks)
+
+    def _memberships(self) -> DataFrame:
+        """Each node's shared buckets, ranked by ``choice`` from the most crowded, its ``home``."""
+        entries = self.nodes.select("node", "places", F.explode("bands").alias("bucket"))
+        crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+        # With both sides shuffled for the join alone, adaptive execution splits a crowded bucket.
+        shared = entries.join(self._keep(crowds), "bucket")
+        of_node = Window.partitionBy("node")
+        ranked = shared.select(
+            "*",
+            F.count("*").over(of_node).alias("shared_bands"),
+            F.max(F.struct("crowd", "bucket")).over(of_node).alias("home"),
+            F.row_number().over(of_node.orderBy(F.desc("crowd"), "bucket")).alias("choice"),
+        )
+        return self._keep(ranked.where(F.col("shared_bands") >= self.likeness.min_bands))
+
+    def _first_tiles(self) -> DataFrame:
+        choice = F.col("choice")
+        chosen = self.members.where((choice == 1) | (choice == 2) & (F.col("crowd") > _CROWD))
+        blocks = F.ceil(F.sum("places") / self.block_texts).alias("blocks")
+        return (
+            chosen.join(self._keep(chosen.groupBy("bucket").agg(blocks)), "bucket")
+            .withColumn("block", _random_block("blocks"))
+            .select("node", F.col("node").alias("component"), "block", _tile("block"))
+        )
+
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several components, and whether each ``is_main`` there.
+
+        A family fills a bucket in every band. Buckets that agree in their main component and its
+        home are pooled, so that its texts travel once and not once per band.
+        """
+        shares = members.groupBy("bucket", "component").agg(
+            F.sum("places").alias("places"), F.max("home").alias("home")
+        )
+        buckets = shares.groupBy("bucket").agg(
+            F.count("*").alias("components"),
+            F.max(F.struct("places", "component", "home")).alias("main"),
+        )
+        pooled = members.join(self._keep(buckets.where("components > 1")), "bucket").select(
+            F.xxhash64("main.component", "main.home").alias("bucket"),
+            (F.col("component") == F.col("main.component")).alias("is_main"),
+            "node",
+            "component",
+            "places",
+        )
+        return self._keep(pooled.distinct())
+
+    def _remaining_tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles in which any two members of a pool meet, unless both are in its main component."""
+        sizes = members.groupBy("bucket").agg(
+            F.sum("places").alias("total"),
+            F.sum(F.when(F.col("is_main"), F.col("places"))).alias("main"),
+        )
+        is_large = F.col("total") > self.block_texts
+        main_places = F.when(is_large, F.col("main")).otherwise(0)
+        main_blocks = F.ceil(main_places / self.block_texts)
+        other_blocks = F.ceil((F.col("total") - main_places) / self.block_texts)
+        is_apart = is_large & F.col("is_main")
+        block = F.when(is_apart, other_blocks + _random_block(main_blocks))
+        blocks_to_meet = F.when(is_apart, other_blocks).otherwise(other_blocks + main_blocks)
+        return (
+            members.join(self._keep(sizes), "bucket")
+            .join(self.signatures, "node")
+            .withColumn("block", block.otherwise(_random_block(other_blocks)))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+            .select("node", "component", "block", _tile("met"), "bands")
+        )
+
+    def _by_tile(self, rows: DataFrame, kernel: Callable, schema: StructType | str) -> DataFrame:
+        together = rows.repartition(2 * self.tasks, "tile").sortWithinPartitions("tile")
+        return together.mapInArrow(partial(kernel, self.likeness), schema)
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        with_texts = tiles.join(self.contenders, "node")
+        return self._keep(self._by_tile(with_texts, verify, "source long, target long"))
+
+    def _with_components(self, rows: DataFrame, links: DataFrame) -> DataFrame:
+        """Add the ``component`` of each row's node; a node without links is one of its own."""
+        ends = (F.col(end).cast("string") for end in ("source", "target"))
+        found = connected_components(links.select(F.lit(0).alias("region"), *ends))
+        labels = found.select(F.col("node").cast("long"), "component")
+        own = F.coalesce("component", F.col("node").cast("string"))
+        return self._keep(rows.join(labels, "node", "left").withColumn("component", own))
+
+    def texts(self) -> DataFrame:
+        """Each ``text_key`` with its ``group_size`` and the ``first`` id and text there."""
+        links = self._links(self._first_tiles())
+        members = self._with_components(self.members["node", "places", "bucket", "home"], links)
+        tiles = self._remaining_tiles(self._unsettled(members))
+        links = links.union(self._links(self._by_tile(tiles, screen, tiles.drop("bands").schema)))
+
+        texts = self._with_components(self.nodes["node", "text_key", "id", "copies"], links)
+        groups = texts.groupBy("component").agg(
+            F.min(F.struct("id", "text_key")).alias("first"), F.sum("copies").alias("group_size")
+        )
+        return lookup_join(texts, groups, ["component"], "node")["text_key", "first", "group_size"]
 
 
 def near_duplicate_groups(
@@ -159,11 +184,11 @@ def near_duplicate_groups(
     Shingles are runs of blank-separated words, whatever the case of A to Z, and weigh as often as
     they occur. A text with fewer words than a shingle is one shingle. A text without words is
     grouped only with equal texts, null being empty. ``group_size`` counts rows, and ``group_id`` is
-    null if none of them has an id. `block_texts` changes the size of tiles and not the result.
+    null if none of them has an id. `block_texts` bounds the tiles and does not change the result.
     """
-    signed = _signed(docs, likeness)
-    texts = _grouped_texts(docs, signed, likeness, block_texts)
-    return lookup_join(signed.select("doc_id", "text_key"), texts, ["text_key"], "doc_id").select(
+    grouping = _Grouping(docs, likeness, block_texts)
+    rows = grouping.signed.select("doc_id", "text_key")
+    return lookup_join(rows, grouping.texts(), ["text_key"], "doc_id").select(
         "doc_id", F.nullif(F.col("first.id"), F.lit(LAST_ID)).alias("group_id"), "group_size"
     )
 
@@ -172,7 +197,7 @@ def drop_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`: one with the smallest id."""
-    texts = _grouped_texts(docs, _signed(docs, likeness), likeness, block_texts)
+    texts = _Grouping(docs, likeness, block_texts).texts()
     outranked = texts.where(F.col("text_key") != F.col("first.text_key")).select("text_key")
     order = [id_order().alias("id"), row_fingerprint(docs).alias("row_key")]
     rows = docs.select(_text_key(), *order, F.struct("*").alias("row"))

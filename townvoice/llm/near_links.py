@@ -14,11 +14,12 @@ import pyarrow as pa
 from townvoice.llm import arrays
 from townvoice.llm.prob_minhash import Shingles
 
-# Four 16-bit registers are one band, so a band is its own 64-bit bucket key.
+# Four 16-bit registers are one band, so a band is its own 64-bit bucket key. Registers are hashed
+# with their number, so the keys of different bands agree only by chance.
 BAND_REGISTERS = 4
 
 _ROUNDING = 1e-9
-_PAIRS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -62,30 +63,26 @@ class _Tiles:
         self.bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1)
         self.components = rows["component"].dictionary_encode().indices.to_numpy()
         self.blocks = rows["block"].to_numpy()
-        self.band, _, self.low_block, self.high_block = _tile_fields(rows)
+        _, self.low_block, self.high_block = _tile_fields(rows)
 
     def __iter__(self) -> Iterator[slice]:
         for start, size in zip(*arrays.runs(*_tile_fields(self.rows))):
             if size > 1:
                 yield slice(start, start + size)
 
-    def likely_pairs(self, tile: slice, first_band_only: bool) -> np.ndarray:
-        """Which rows of a tile are in different components and have signatures that are close.
-
-        With `first_band_only`, a pair is left to the first band that it shares.
-        """
+    def likely_pairs(self, tile: slice) -> np.ndarray:
+        """Which rows of a tile are in different components, share a band and mostly agree."""
         bands, components, blocks = self.bands[tile], self.components[tile], self.blocks[tile]
         likely = np.triu(components[:, None] != components)
         if self.low_block[tile.start] != self.high_block[tile.start]:
             likely &= blocks[:, None] != blocks
-        earlier = slice(self.band[tile.start] if first_band_only else 0)
         all_ones, all_others = np.nonzero(likely)
         for start in range(0, len(all_ones), _PAIRS_AT_ONCE):
             pairs = tuple(side[start : start + _PAIRS_AT_ONCE] for side in (all_ones, all_others))
             difference = bands[pairs[0]] ^ bands[pairs[1]]
             agreement = np.count_nonzero(difference.view(np.uint16) == 0, axis=1)
             is_close = agreement >= self.likeness.min_agreement
-            likely[pairs] = is_close & difference[:, earlier].all(axis=1)
+            likely[pairs] = is_close & ~difference.all(axis=1)
         return likely
 
 
@@ -109,7 +106,7 @@ def screen(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for tiles in _whole_tiles(batches, likeness):
         has_partner = np.zeros(len(tiles.rows), bool)
         for tile in tiles:
-            likely = tiles.likely_pairs(tile, first_band_only=True)
+            likely = tiles.likely_pairs(tile)
             has_partner[tile] = likely.any(axis=0) | likely.any(axis=1)
         yield tiles.rows.filter(has_partner).drop_columns("bands")
 
@@ -130,9 +127,7 @@ def _spanning_links(
                 partners, is_bounded = partners[bounds >= threshold], True
 
 
-def verify(
-    likeness: Likeness, first_band_only: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the ``text`` of likely pairs, and emit fewer links than each tile has rows.
 
     The links connect exactly what all verified pairs of the tile would.
@@ -140,7 +135,7 @@ def verify(
     for tiles in _whole_tiles(batches, likeness):
         links = []
         for tile in tiles:
-            likely = tiles.likely_pairs(tile, first_band_only)
+            likely = tiles.likely_pairs(tile)
             if likely.any():
                 shingles = Shingles.of(tiles.rows["text"][tile], likeness.shingle_words)
                 threshold = likeness.threshold - _ROUNDING
