@@ -101,7 +101,7 @@ def test_held_out_quality_is_stored_beside_every_model(spark, sample_dir, tmp_pa
         return (rows.predicted[rows.label == "positive"] == "positive").mean()
 
     def mean_agreement(rows):
-        return np.mean([np.dot(*pair) for pair in rows.dropna()[["embedding", "stored"]].to_numpy()])
+        return np.mean([np.dot(row.embedding, row.stored) for row in rows.dropna().itertuples()])
 
     def accuracy(rows):
         return (rows.suggested == rows.label)[rows.label.notna()].mean()

@@ -135,6 +135,9 @@ def refresh_vector_store(gold: Table, store: Table, encoder: Encoder) -> DataFra
     rows = materialize(upserts.unionByName(deleted, allowMissingColumns=True))
     if size:
         store.merge(rows.drop("action"))
+    if (deletions := gold.deletions()) and not (unheard_of := store.unknown(deletions)).isEmpty():
+        # Documents that were deleted before the store ever had them must not be streamed into it.
+        store.merge(unheard_of)
     return rows
 
 
