@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from townvoice.llm import arrays
 from townvoice.llm.block_max_wand import BLOCK_DOCUMENTS, InvertedIndex, QueryBatch
 from townvoice.llm.rows import LAST_ID, id_order, whole_text
-from townvoice.llm.words import Words, piece_slices
+from townvoice.llm.words import PIECE_BYTES, Words, piece_slices
 from townvoice.operators.distribution import spread, task_slots
 from townvoice.operators.ranking import top_n
 from townvoice.sources.workspace import materialize
@@ -29,7 +29,6 @@ from townvoice.sources.workspace import materialize
 # The kinds of rows in a task, in the order in which it reads them.
 _TERM, _QUERY, _DOCUMENT = range(3)
 _HITS = "query_id long, version long, doc_id long, score double"
-_TERM_COUNTS = pa.schema({"term": pa.binary(), "texts": pa.int64(), "words": pa.int64()})
 
 _SEGMENT_BYTES = 4 << 20
 _BATCH_BYTES = 3 << 20
@@ -88,30 +87,24 @@ def _known_postings(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray,
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and term, the texts that have it and its occurrences."""
-    for batch in batches:
-        counted = []
-        for at in piece_slices(batch["text"], _BATCH_BYTES):
-            words = Words.normalized(batch["text"][at])
-            encoded = words.spellings().dictionary_encode()
-            terms = encoded.indices.to_numpy()
-            holders = np.bincount(_postings(terms, words.owners)[0])
-            counts = {"term": encoded.dictionary, "texts": holders, "words": np.bincount(terms)}
-            counted.append(pa.table(counts))
-        grouped = pa.concat_tables(counted).cast(_TERM_COUNTS).group_by("term", use_threads=False)
-        summed = grouped.aggregate([("texts", "sum"), ("words", "sum")])
-        yield from summed.rename_columns(_TERM_COUNTS.names).to_batches()
+    """Per stretch of texts and term, the texts that have it and its occurrences."""
+    for rows in _cut(batches, 2 * PIECE_BYTES):
+        words = Words.normalized(rows["text"])
+        encoded = words.spellings().dictionary_encode()
+        terms = encoded.indices.to_numpy()
+        holders = np.bincount(_postings(terms, words.owners)[0])
+        spelled = encoded.dictionary.cast(pa.binary())
+        yield pa.record_batch({"term": spelled, "texts": holders, "words": np.bincount(terms)})
 
 
 def _asked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in piece_slices(batch["text"], _BATCH_BYTES):
-            words = Words.normalized(batch["text"][at])
-            encoded = words.spellings().dictionary_encode()
-            groups = batch["group"][at].to_numpy()[words.owners]
-            terms, groups, _ = _postings(encoded.indices.to_numpy(), groups)
-            spelled = encoded.dictionary.take(terms).cast(pa.binary())
-            yield pa.record_batch({"term": spelled, "group": groups})
+    for rows in _cut(batches, 2 * PIECE_BYTES):
+        words = Words.normalized(rows["text"])
+        encoded = words.spellings().dictionary_encode()
+        groups = rows["group"].to_numpy()[words.owners]
+        terms, groups, _ = _postings(encoded.indices.to_numpy(), groups)
+        spelled = encoded.dictionary.take(terms).cast(pa.binary())
+        yield pa.record_batch({"term": spelled, "group": groups})
 
 
 @dataclass(frozen=True)
@@ -152,14 +145,19 @@ class _ShardSearch:
                     asked.append((names, QueryBatch(len(rows), askers, terms, self.k)))
             else:
                 for rows in _cut(of_kind, _SEGMENT_BYTES, 64 * self.block_documents):
-                    self._search_segment(rows, vocabulary, rarity, [batch for _, batch in asked])
+                    index = self._index(rows, vocabulary, rarity)
+                    for _, queries in asked:
+                        queries.search(index)
+                    del index
 
         for names, queries in asked:
             askers, ids, scores = queries.hits()
             columns = [*names.take(askers).columns, ids, scores]
             yield pa.record_batch(columns, ["query_id", "version", "doc_id", "score"])
 
-    def _index(self, rows: pa.RecordBatch, vocabulary: pa.Array, rarity: np.ndarray) -> InvertedIndex:
+    def _index(
+        self, rows: pa.RecordBatch, vocabulary: pa.Array, rarity: np.ndarray
+    ) -> InvertedIndex:
         terms, holders, counts, lengths = _known_postings(rows["text"], vocabulary)
         pa.default_memory_pool().release_unused()
         k1, b = self.bm25.k1, self.bm25.b
@@ -168,15 +166,10 @@ class _ShardSearch:
         ids = rows["id"].to_numpy()
         return InvertedIndex.build(ids, terms, holders, impacts, self.block_documents)
 
-    def _search_segment(
-        self, rows: pa.RecordBatch, vocabulary: pa.Array, rarity: np.ndarray, asked: list[QueryBatch]
-    ) -> None:
-        index = self._index(rows, vocabulary, rarity)
-        for queries in asked:
-            queries.search(index)
 
-
-def _cut(pieces: Iterator[pa.RecordBatch], size: int, count: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    pieces: Iterator[pa.RecordBatch], size: int, count: int = 1 << 20
+) -> Iterator[pa.RecordBatch]:
     """Runs of at most `count` rows and about `size` bytes of text."""
     for piece in pieces:
         for at in piece_slices(piece["text"], size):
@@ -186,7 +179,7 @@ def _cut(pieces: Iterator[pa.RecordBatch], size: int, count: int) -> Iterator[pa
 
 @contextmanager
 def _batches_of_one_segment(spark: SparkSession) -> Iterator[None]:
-    """Sorting by length would fill Arrow batches with the longest texts, on both sides of a task."""
+    """Keep Arrow batches of texts small; the JVM and Python each hold a few copies of one."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
     spark.conf.set(setting, _SEGMENT_BYTES)
@@ -201,10 +194,10 @@ def bm25_top_k(
 ) -> DataFrame:
     """The `k` best documents for each of the `queries` (integer ``query_id``, ``text``).
 
-    Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``; ties go to the smaller id. Terms
-    are runs of ASCII letters, digits and non-ASCII characters, whatever the case of A to Z. Each
-    distinct term of a whole query counts once, with the weight ``ln(1 + (N - n + 0.5) / (n + 0.5))``
-    if n of the N rows of `docs` have it.
+    Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``; ties go to the smaller id.
+    Terms are runs of ASCII letters, digits and non-ASCII characters, whatever the case of A to Z.
+    Each distinct term of a whole query counts once. If n of the N rows of `docs` have it, it weighs
+    ``ln(1 + (N - n + 0.5) / (n + 0.5))``.
 
     A hit shares at least one term with its query, so a null or empty text neither finds nor is
     found. A repeated document can be hit once per row, and a repeated query is answered once.
@@ -220,12 +213,13 @@ def bm25_top_k(
         .withColumn("version", F.xxhash64("text"))
         .dropDuplicates(["id", "version"])
     )
-    counted = materialize(
-        spread(corpus.select("text"))
-        .mapInArrow(_count_terms, "term binary, texts long, words long")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"))
-    )
+    with _batches_of_one_segment(docs.sparkSession):
+        counted = materialize(
+            spread(corpus.select("text"))
+            .mapInArrow(_count_terms, "term binary, texts long, words long")
+            .groupBy("term")
+            .agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"))
+        )
     size = F.octet_length("text").cast("long")
     documents, corpus_bytes = corpus.agg(F.count("*"), F.sum(size)).first()
     (query_bytes,) = asking.agg(F.sum(size + k * _HIT_BYTES)).first()
@@ -233,7 +227,7 @@ def bm25_top_k(
     groups = math.ceil((query_bytes or 1) / layout.group_bytes)
     shards = max(
         math.ceil((corpus_bytes or 1) / layout.shard_bytes),
-        math.ceil(task_slots(docs.sparkSession) / groups),
+        math.ceil(2 * task_slots(docs.sparkSession) / groups),
     )
 
     def each(count: int) -> Column:
@@ -249,12 +243,14 @@ def bm25_top_k(
     )
     # With the input task in the hash, even repeats of one row are spread over the shards.
     shard = F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(shards))
+    dealt = corpus.withColumn("shard", shard)
     kinds = [
         terms.withColumns({"kind": F.lit(_TERM), "shard": each(shards)}),
         asking.withColumns({"kind": F.lit(_QUERY), "shard": each(shards)}),
-        corpus.withColumn("shard", shard).withColumns({"kind": F.lit(_DOCUMENT), "group": each(groups)}),
+        dealt.withColumns({"kind": F.lit(_DOCUMENT), "group": each(groups)}),
     ]
-    search = _ShardSearch(k, bm25, layout.block_documents, documents, (words or 1) / (documents or 1))
+    mean_length = (words or 1) / (documents or 1)
+    search = _ShardSearch(k, bm25, layout.block_documents, documents, mean_length)
     local_hits = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
         .withColumn("task", (F.col("group") * shards + F.col("shard")).cast("int"))
