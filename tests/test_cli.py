@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.support import connect
 from townvoice.cli import main
 from townvoice.jobs.vectors import StoreError
+from townvoice.plans.changes_sql import CHANGED_REVIEWS
 from townvoice.sources.stores import vector_store
 from townvoice.sources.tables import Table
 
@@ -51,7 +53,8 @@ def test_a_delivery_is_built_and_then_kept_current(spark, odd_dir, tmp_path):
     main(["follow", f"{raw}/businesses", arriving, gold, stores, f"{tmp_path}/checkpoint"])
     main(["verify-stores", gold, stores])
     stored = {row.review_id for row in vector_store(spark, stores, "review").read().collect()}
-    assert stored >= {"d0", *(f"r{n}" for n in range(900))}
+    live = connect(odd_dir).sql(f"SELECT review_id FROM ({CHANGED_REVIEWS})").fetchall()
+    assert stored == {"d0", "d1", "d2", *(review_id for (review_id,) in live)}
 
 
 def test_plans_run_by_name(spark, odd_dir, capsys):
