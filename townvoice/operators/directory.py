@@ -4,17 +4,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townvoice.functions.listings import primary_category
-from townvoice.functions.ratings import NEGATIVE, POSITIVE
 from townvoice.functions.text import non_empty, strip
-from townvoice.operators.distribution import lookup_join, spread
+from townvoice.operators.distribution import lookup_join, prefilter, spread
 from townvoice.operators.documents import label_sentiment
-from townvoice.operators.feedback import recent_opinions
-from townvoice.operators.kpis import add_tallies, business_tallies, sentiment_shares
-from townvoice.operators.ranking import list_in_order, or_empty, top_n
+from townvoice.operators.feedback import PAGE_LISTS, page_contenders, page_lists
+from townvoice.operators.kpis import (
+    add_tallies,
+    business_dashboard,
+    business_tallies,
+    profile_columns,
+    sentiment_shares,
+)
+from townvoice.operators.ranking import or_empty, top_n
+from townvoice.sources.workspace import materialize
 
 LIST_LENGTH = 300
 
 _SEARCHED_FIELDS = ("business_name", "city", "primary_category")
+_PAGE_PROFILE = ("business_name", "location", "primary_category", "address", "is_open")
+_PAGE_FIGURES = ("total_reviews", "avg_stars", "pos_pct", "neg_pct")
 
 
 def directory_entries(businesses: DataFrame) -> DataFrame:
@@ -122,7 +130,7 @@ def business_profile(prompts: DataFrame, businesses: DataFrame) -> DataFrame:
     A prompt selects by ``business_id``, or without one by exact ``business_name``. Of a chain, the
     location with the smallest id is shown.
     """
-    profile = F.expr("struct(business_id AS profile_id, name AS business_name, address)")
+    profile = F.struct(F.col("business_id").alias("profile_id"), *profile_columns())
     profiles = (
         _selected_businesses(prompts, businesses)
         .join(businesses, "business_id")
@@ -133,40 +141,48 @@ def business_profile(prompts: DataFrame, businesses: DataFrame) -> DataFrame:
     return asked.join(profiles, "selection", "left").select("prompt_id", "selection", "first.*")
 
 
-def selected_business_dashboard(
-    prompts: DataFrame, businesses: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """Each prompt's profile, headline figures and newest praise and complaints.
+def _page_columns() -> list[Column | str]:
+    return [*_PAGE_PROFILE, *_PAGE_FIGURES, *map(or_empty, PAGE_LISTS)]
+
+
+def selected_pages(prompts: DataFrame, businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each prompt's whole page: its `business_profile`, headline figures and `PAGE_LISTS`.
 
     A selection by name pools all locations. Reviews are reduced per business before they meet the
     selections, so choosing the largest business many times multiplies nothing.
     """
-    members = _selected_businesses(prompts, businesses)
-    figures = business_tallies(reviews).join(members, "business_id").groupBy("selection")
-    newest = recent_opinions(label_sentiment(reviews)).join(members, "business_id")
-    praise, complaints = (
-        list_in_order(F.when(F.col("sentiment") == label, F.col("review_id")))
-        for label in (POSITIVE, NEGATIVE)
-    )
-    lists = (
-        recent_opinions(newest, "selection")
-        .groupBy("selection")
-        .agg(praise.alias("praise_ids"), complaints.alias("complaint_ids"))
-    )
+    members = materialize(_selected_businesses(prompts, businesses))
+    theirs = label_sentiment(prefilter(reviews, members.select("business_id"), members.count()))
+    figures = business_tallies(theirs).join(members, "business_id").groupBy("selection")
+    lists = page_lists(page_contenders(theirs).join(members, "business_id"), "selection")
     pages = (
         business_profile(prompts, businesses)
         .join(figures.agg(*add_tallies()), "selection", "left")
         .join(lists, "selection", "left")
     )
-    return sentiment_shares(pages).select(
-        "prompt_id",
-        "profile_id",
-        "business_name",
-        "address",
-        "total_reviews",
-        "avg_stars",
-        "pos_pct",
-        "neg_pct",
-        or_empty("praise_ids"),
-        or_empty("complaint_ids"),
-    )
+    return sentiment_shares(pages).select("prompt_id", "profile_id", *_page_columns())
+
+
+def selected_business_dashboard(
+    prompts: DataFrame, businesses: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """The top of each of the `selected_pages`: name, address, figures, praise and complaints."""
+    pages = selected_pages(prompts, businesses, reviews)
+    return pages.drop("location", "primary_category", "is_open", "archive_ids")
+
+
+def listed_pages(
+    terms: DataFrame, businesses: DataFrame, reviews: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
+    """The entries that `search_businesses` lists for every term, each with its business's page.
+
+    A page is computed once, however many terms list it, and no review's text is read.
+    """
+    entry = ["term_id", "rank", "business_id", "label"]
+    listed = materialize(search_businesses(businesses, terms, n).select(entry))
+    shown = listed.select("business_id").distinct()
+    count = shown.count()
+    theirs = label_sentiment(prefilter(reviews, shown, count))
+    figures = business_dashboard(prefilter(businesses, shown, count), theirs)
+    pages = figures.join(page_lists(theirs), "business_id", "left")
+    return lookup_join(listed, pages, ["business_id"], "term_id").select(*entry, *_page_columns())

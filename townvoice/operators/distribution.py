@@ -74,13 +74,26 @@ def is_quick_to_read(rows: DataFrame) -> bool:
     return _broadcast_limit(spark) >= 0 and _input_splits(rows, _TASK_BYTES) < task_slots(spark)
 
 
+def _are_few(rows: DataFrame, at_most: int) -> bool:
+    return at_most <= MAX_BROADCAST_ROWS and _broadcast_limit(rows.sparkSession) >= 0
+
+
 def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known upper bound `at_most` is small enough.
 
     This spares the other side of a join its shuffle where the optimizer can't see the bound.
     """
-    allowed = at_most <= MAX_BROADCAST_ROWS and _broadcast_limit(rows.sparkSession) >= 0
-    return F.broadcast(rows) if allowed else rows
+    return F.broadcast(rows) if _are_few(rows, at_most) else rows
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """Drop early the rows that a later join with `keys` would drop, if that needs no shuffle.
+
+    With more keys than can be broadcast, all rows stay, to be reduced before they are joined.
+    """
+    if not _are_few(keys, at_most):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:

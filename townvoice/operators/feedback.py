@@ -3,23 +3,33 @@
 They take review documents, or raw reviews after `label_sentiment`. Copies each take a place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townvoice.functions.ratings import NEUTRAL, POSITIVE
-from townvoice.operators.ranking import heat_counts, top_n
+from townvoice.functions.ratings import NEGATIVE, NEUTRAL, POSITIVE
+from townvoice.operators.ranking import heat_counts, list_in_order, top_n
 
 RECENT_PER_SENTIMENT = 6
 LOG_LENGTH = 100
 
+# The lists on a dashboard page, each with its length and the sentiments that it admits.
+PAGE_LISTS = {
+    "praise_ids": (RECENT_PER_SENTIMENT, [POSITIVE]),
+    "complaint_ids": (RECENT_PER_SENTIMENT, [NEGATIVE]),
+    "archive_ids": (LOG_LENGTH, [POSITIVE, NEUTRAL, NEGATIVE]),
+}
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("review_date"), F.col("review_id")]
+
 
 def latest_reviews(reviews: DataFrame, *keys: str, n: int = 3) -> DataFrame:
     """The `n` newest reviews per group with their ``rank``; undated ones last, ties by id.
 
     If the table is so large that ranking takes several shuffles, texts are fetched afterwards.
     """
-    newest_first = [F.desc_nulls_last("review_date"), "review_id"]
-    grouped = reviews.dropna(subset=keys)
+    grouped, newest_first = reviews.dropna(subset=keys), _newest_first()
     texts = [name for name in ("text", "document_text") if name in reviews.columns]
     if not (texts and heat_counts(reviews, n)):
         return top_n(grouped, keys, newest_first, n)
@@ -45,3 +55,21 @@ def recent_praise_and_complaints(
     """`recent_opinions` with their ``position`` on the page, where praise comes first."""
     page = Window.partitionBy(key).orderBy(F.col("sentiment") != POSITIVE, "rank")
     return recent_opinions(reviews, key, n).withColumn("position", F.row_number().over(page))
+
+
+def page_contenders(reviews: DataFrame, key: str = "business_id") -> DataFrame:
+    """The reviews per `key` that can reach any of the `PAGE_LISTS`, without their texts."""
+    narrow = reviews.select(key, "sentiment", "review_date", "review_id")
+    return latest_reviews(narrow, key, "sentiment", n=LOG_LENGTH).drop("rank")
+
+
+def page_lists(reviews: DataFrame, key: str = "business_id") -> DataFrame:
+    """One row per `key` with its `PAGE_LISTS` of review ids, newest first, from one pass."""
+
+    def newest(length: int, sentiments: list[str]) -> Column:
+        admitted = F.when(F.col("sentiment").isin(sentiments), F.col("review_id"))
+        return F.slice(list_in_order(admitted), 1, length)
+
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*_newest_first()))
+    ranked = page_contenders(reviews, key).withColumn("rank", place)
+    return ranked.groupBy(key).agg(*[newest(*rule).alias(n) for n, rule in PAGE_LISTS.items()])

@@ -103,19 +103,22 @@ def customer_reach(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
 
-def business_dashboard(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Every listing's profile with headline figures from its review rows, not its stored ones."""
-    figures = sentiment_shares(businesses.join(business_tallies(reviews), "business_id", "left"))
-    return figures.select(
-        "business_id",
+def profile_columns() -> list[Column]:
+    """What the dashboard shows of a listing itself."""
+    return [
         F.col("name").alias("business_name"),
         F.concat("city", F.lit(", "), "state").alias("location"),
         primary_category(),
-        "address",
+        F.col("address"),
         is_open().alias("is_open"),
-        *KPI_COLUMNS,
-        whole_stars("avg_stars").alias("filled_stars"),
-    )
+    ]
+
+
+def business_dashboard(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every listing's profile with headline figures from its review rows, not its stored ones."""
+    figures = sentiment_shares(businesses.join(business_tallies(reviews), "business_id", "left"))
+    filled_stars = whole_stars("avg_stars").alias("filled_stars")
+    return figures.select("business_id", *profile_columns(), *KPI_COLUMNS, filled_stars)
 
 
 def review_coverage(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
