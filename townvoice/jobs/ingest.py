@@ -18,15 +18,22 @@ from townvoice.sources.tables import Table
 from townvoice.sources.workspace import materialize
 
 
+def sort_lines(lines: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """One entity's last accepted row per id, and its rejected lines with their ``reason``."""
+    parsed = materialize(parse_dump(lines, entity))
+    accepted = parsed.where(F.isnull("reason")).drop("reason", "line")
+    latest = top_n(accepted, [ID_COLUMN[entity]], [F.desc("line_id")], 1).drop("rank")
+    return latest, parsed.where(F.isnotnull("reason")).select("line_id", "reason", "line")
+
+
 def ingest_dump(lines: DataFrame, entity: str, table: Table, quarantine: Table) -> None:
     """Replace `table` by one entity's rows in a delivery; of several for an id, the last one wins.
 
     Rejected lines go to `quarantine` with their reason, so no line is lost without a trace.
     """
-    parsed = materialize(parse_dump(lines, entity))
-    quarantine.replace(parsed.where(F.isnotnull("reason")).select("line_id", "reason", "line"))
-    accepted = parsed.where(F.isnull("reason")).drop("reason", "line")
-    table.replace(top_n(accepted, [ID_COLUMN[entity]], [F.desc("line_id")], 1).drop("rank"))
+    accepted, rejected = sort_lines(lines, entity)
+    quarantine.replace(rejected)
+    table.replace(accepted)
 
 
 def validate_raw_tables(

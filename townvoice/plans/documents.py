@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townvoice.jobs.gold import build_gold_layer, write_chunks, write_documents
 from townvoice.jobs.ingest import ingest_dump, validate_raw_tables
+from townvoice.jobs.publication import publish_delivery, read_published
 from townvoice.operators import audit, documents
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import BUSINESS, CORPORA, RAW_TABLE, REVIEW
@@ -67,6 +68,22 @@ def gold_review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_documents(Inputs(spark, data_dir, checked=True), REVIEW)
 
 
+def delivery_to_published_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that outside readers find once a delivery has joined the published tables."""
+
+    def published(corpus: str) -> DataFrame:
+        rows = read_published(spark, data.work_dir, corpus)
+        listing = ["business_id", "business_name", "city", "state", "primary_category"]
+        rating = documents.rating_of(rows)
+        return rows.select("document_id", "document_type", *listing, rating, "document_text")
+
+    data = Inputs(spark, data_dir)
+    raw = data.path("businesses"), data.path("reviews")
+    build_gold_layer(spark, *raw, data.work_dir, LOAD_TIME)
+    publish_delivery(spark, *raw, data.path("dump_lines"), data.work_dir, LOAD_TIME)
+    return published(BUSINESS).union(published(REVIEW))
+
+
 def business_profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lines that describe each business to encoders and generators."""
     return Inputs(spark, data_dir).documents(BUSINESS).select("business_id", "document_text")
