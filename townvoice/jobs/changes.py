@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townvoice.jobs.vectors import open_stores, refresh_vector_stores
+from townvoice.models.encoders import Encoder
 from townvoice.operators.changes import (
     CHANGE_STAMP,
     DELETE,
@@ -92,3 +94,24 @@ def apply_changes(
     )
     op = F.when(F.col(DELETED), DELETE).otherwise(UPSERT)
     fan_out_listing_changes(reviews, as_listings(touched).withColumn("op", op))
+
+
+def carry_changes_to_stores(
+    gold_dir: str,
+    store_dir: str,
+    business_changes: DataFrame,
+    review_changes: DataFrame,
+    encoder: Encoder,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Apply both feeds to the gold tables and both stores; return the ids that were encoded.
+
+    The stores then hold what a fresh build would give, though only new documents and changed texts
+    were encoded. Those include the reviews of a renamed or removed business. With another encoder
+    than the one that built the stores, nothing is changed.
+    """
+    spark = business_changes.sparkSession
+    open_stores(spark, store_dir, encoder)
+    apply_changes(gold_dir, business_changes, review_changes, as_of)
+    actions = refresh_vector_stores(spark, gold_dir, store_dir, encoder)
+    return actions.where(F.col("action").isin("insert", "update")).select("document_id")

@@ -118,8 +118,10 @@ def refresh_vector_store(gold: Table, store: Table, encoder: Encoder) -> DataFra
     Only an ``insert`` or an ``update`` of the text is encoded. A ``relabel`` keeps its vector under
     new metadata, and a ``delete`` drops it. If nothing differs, nothing is written.
     """
-    documents, stored = vector_metadata(gold.read()), store.read()
+    stored = store.read()
     require_encoder(stored, encoder)
+    # A column that is new to the store would have all its files rewritten.
+    documents = vector_metadata(gold.read()).drop(*set(CHANGE_STAMP).difference(stored.columns))
     plan = materialize(_plan_refresh(documents, stored))
     size = plan.count()
 
@@ -141,6 +143,18 @@ def refresh_vector_store(gold: Table, store: Table, encoder: Encoder) -> DataFra
     return rows
 
 
+def refresh_vector_stores(
+    spark: SparkSession, gold_dir: str, store_dir: str, encoder: Encoder
+) -> DataFrame:
+    """Refresh the store of each corpus, and return the ``action`` taken per ``document_id``."""
+
+    def refresh(corpus: str) -> DataFrame:
+        gold, store = gold_table(spark, gold_dir, corpus), vector_store(spark, store_dir, corpus)
+        return refresh_vector_store(gold, store, encoder).select("document_id", "action")
+
+    return reduce(DataFrame.union, map(refresh, CORPORA))
+
+
 def open_stores(spark: SparkSession, store_dir: str, encoder: Encoder | None = None) -> Corpora:
     """The corpora in a store folder, to be searched with questions that `encoder` encodes.
 
@@ -160,6 +174,22 @@ def open_stores(spark: SparkSession, store_dir: str, encoder: Encoder | None = N
     return Corpora(*map(open_corpus, CORPORA), encoder)
 
 
+def open_indexed_gold(
+    gold_dir: str, business_vectors: DataFrame, review_vectors: DataFrame
+) -> Corpora:
+    """The current gold documents, to be searched through vectors that were made elsewhere.
+
+    Those have a ``document_id`` and an ``embedding``, and may be older than the documents. The
+    vector of a deleted document gives no hit, and a document without a vector is not found.
+    """
+
+    def open_corpus(corpus: str, vectors: DataFrame) -> Corpus:
+        documents = gold_table(vectors.sparkSession, gold_dir, corpus).read(with_file=True)
+        return Corpus(corpus, documents, vectors)
+
+    return Corpora(*map(open_corpus, CORPORA, (business_vectors, review_vectors)))
+
+
 def import_vectors(corpus: Corpus, store: Table) -> None:
     """Replace `store` by a corpus whose vectors were made elsewhere, each with its document.
 

@@ -22,8 +22,8 @@ from townvoice.operators.similarity import SCORE, InnerProduct, fields_of, knn_j
 from townvoice.schemas import DOUBLE
 
 
-def list_hits(hits: DataFrame) -> DataFrame:
-    """Hits as a reader scans them: one line of each document instead of its whole record."""
+def list_hits(hits: DataFrame, *details: str) -> DataFrame:
+    """Hits as a reader scans them: one line of each document, and any columns in `details`."""
     return hits.select(
         "query_id",
         "rank",
@@ -32,6 +32,7 @@ def list_hits(hits: DataFrame) -> DataFrame:
         "document_id",
         "document_type",
         "business_name",
+        *details,
         excerpt("document_text", 200, newline=" | ").alias("excerpt"),
     )
 
