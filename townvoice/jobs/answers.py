@@ -52,6 +52,11 @@ class Answerer:
     corpus_name: str = CORPUS_NAME
     system_message: str = SYSTEM_MESSAGE
 
+    @property
+    def table(self) -> Table:
+        """The stored answers, each with its context and sources."""
+        return Table(self.spark, self.path, ("query_id",))
+
     def contexts(self, questions: DataFrame, hits: DataFrame) -> DataFrame:
         """The questions with their contexts and sources."""
         return build_context(questions, hits, self.corpus_name)
@@ -63,8 +68,40 @@ class Answerer:
         Only the answer is reused: the sources stored beside it are always those of this call. See
         `generate_answers` for `fixed_reply`.
         """
-        table = Table(self.spark, self.path, ("query_id",))
-        prompts = build_prompts(materialize(contexts), self.system_message, self.corpus_name)
+        return self._answer(materialize(contexts), ["query_id", "prompt_hash"], fixed_reply)
+
+    def refresh(self, contexts: DataFrame) -> DataFrame:
+        """Store these contexts in place of earlier ones, and report how each answer has changed.
+
+        An answer stays as long as its question and context do, whichever generator wrote it. Any
+        other is ``regenerated``, as is one that had failed or was never asked for. The stored rows
+        come back with that flag, the ``old_answer``, and in ``dropped_ids`` the earlier sources
+        that they no longer cite.
+        """
+        before, contexts = self.table.read(), materialize(contexts)
+        wording = _digest("question", "context")
+        earlier = materialize(
+            before.join(contexts, "query_id", "left_semi").select(
+                "query_id",
+                wording.alias("old_wording"),
+                F.col("source_ids").alias("old_ids"),
+                F.col("answer").alias("old_answer"),
+            )
+        )
+        stored = self._answer(contexts, ["query_id", "question", "context"])
+        changes = {
+            "dropped_ids": F.array_except(or_empty("old_ids"), "source_ids"),
+            "regenerated": F.isnull("old_answer") | (F.col("old_wording") != wording),
+        }
+        compared = stored.join(earlier, "query_id", "left").withColumns(changes)
+        return compared.drop("old_wording", "old_ids")
+
+    def _answer(
+        self, contexts: DataFrame, reuse_by: list[str], fixed_reply: str | None = None
+    ) -> DataFrame:
+        """Answer materialized contexts, except where a stored answer agrees in `reuse_by`."""
+        table = self.table
+        prompts = build_prompts(contexts, self.system_message, self.corpus_name)
         pending = prompts = prompts.withColumns(
             {
                 "prompt_hash": _digest(F.lit(self.generator.name), *Prompt._fields),
@@ -73,11 +110,11 @@ class Answerer:
         )
         is_first_run = not table.exists()
         if not is_first_run:
-            same_prompt = ["query_id", "prompt_hash"]
             answered = table.read().where(F.isnotnull("answer"))
-            pending = materialize(prompts.join(answered, same_prompt, "left_anti"))
-            earlier = answered.selectExpr(*same_prompt, "answer", "error", "context_hash AS stored")
-            reused = prompts.drop(*Prompt._fields).join(earlier, same_prompt)
+            pending = materialize(prompts.join(answered, reuse_by, "left_anti"))
+            kept = [name for name in ("prompt_hash", "answer", "error") if name not in reuse_by]
+            earlier = answered.selectExpr(*reuse_by, *kept, "context_hash AS stored")
+            reused = prompts.drop(*Prompt._fields, *kept).join(earlier, reuse_by)
             outdated = materialize(reused.where("context_hash <> stored").drop("stored"))
             if not outdated.isEmpty():
                 table.merge(outdated, publish=False)
@@ -110,6 +147,14 @@ def _in_shares(prompts: DataFrame, shares: int) -> Iterator[DataFrame]:
         yield spark.read.schema(prompts.schema).parquet(f"{folder}/{name}")
 
 
+def _search_contexts(
+    questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
+) -> DataFrame:
+    requests = as_requests(answerer.spark, questions, **options)
+    hits = semantic_search(requests, corpora, doc_type=REVIEW)
+    return answerer.contexts(requests.select("query_id", "question"), hits)
+
+
 def answer_questions(
     questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
 ) -> DataFrame:
@@ -117,9 +162,18 @@ def answer_questions(
 
     See `as_requests` for `options`. A request that names no ``doc_type`` is answered from reviews.
     """
-    requests = as_requests(answerer.spark, questions, **options)
-    hits = semantic_search(requests, corpora, doc_type=REVIEW)
-    return answerer.answer(answerer.contexts(requests.select("query_id", "question"), hits))
+    return answerer.answer(_search_contexts(questions, corpora, answerer, **options))
+
+
+def refresh_answers(
+    questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
+) -> DataFrame:
+    """Bring what `answer_questions` stored up to date with changed corpora.
+
+    Every question is searched again, since a change can also let a document in that no earlier
+    answer cited. The generator is called only for changed contexts; see `Answerer.refresh`.
+    """
+    return answerer.refresh(_search_contexts(questions, corpora, answerer, **options))
 
 
 def consumer_answers(chat_turns: DataFrame, corpora: Corpora, answerer: Answerer) -> DataFrame:
