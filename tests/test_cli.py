@@ -25,6 +25,10 @@ def test_the_commands_build_on_each_other(spark, odd_dir, tmp_path, capsys):
     main(["--output", f"{tmp_path}/found", "find", gold, "%"])
     main(["--output", f"{tmp_path}/pages", "dashboard", gold])
     assert [spark.read.parquet(f"{tmp_path}/{n}").count() for n in ("found", "pages")] == [49, 49]
+    main(["--output", f"{tmp_path}/portal", "portal", gold, "%"])
+    main(["--output", f"{tmp_path}/page", "page", gold, "--business-id", "b00"])
+    listed, page = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("portal", "page"))
+    assert listed.where("business_id = 'b00'").first().archive_ids == page.first().archive_ids
 
     capsys.readouterr()
     main(["ask", stores, f"{tmp_path}/answers", *question])
@@ -32,6 +36,8 @@ def test_the_commands_build_on_each_other(spark, odd_dir, tmp_path, capsys):
     assert "REVIEW 2" in answered
     main(["run-all", *raw, str(tmp_path), *question])
     assert capsys.readouterr().out == answered
+    main(["update-answers", stores, f"{tmp_path}/answers", *question])
+    assert "regenerated | false" in capsys.readouterr().out
     questions = ["--questions", f"{odd_dir}/search_requests.parquet"]
     main(["ask", stores, f"{tmp_path}/answers", *questions])
     assert Table(spark, f"{tmp_path}/answers", ("query_id",)).read().count() == 1 + 70
@@ -57,6 +63,12 @@ def test_a_delivery_is_built_and_then_kept_current(spark, odd_dir, tmp_path):
     assert stored == {"d0", "d1", "d2", *(review_id for (review_id,) in live)}
 
 
+def test_a_delivery_is_published_with_the_raw_tables(spark, odd_dir, tmp_path):
+    inputs = [f"{odd_dir}/{name}.parquet" for name in ("businesses", "reviews", "dump_lines")]
+    main(["publish", *inputs, str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/review_documents").count() == 954 + 3
+
+
 def test_plans_run_by_name(spark, odd_dir, capsys):
     main(["plan", odd_dir, "dashboard.review_coverage"])
     assert "954" in capsys.readouterr().out

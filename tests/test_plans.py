@@ -90,8 +90,10 @@ def runs(spark, request, checked_actions) -> Iterator[dict[tuple[str, str], Futu
 def test_plan(runs, folder, name):
     actual, expected = runs.pop((folder, name)).result()
     assert actual.num_rows > 0 or folder == "empty_dir"
-    if "answer" in actual.column_names:
-        assert all(text and text == text.strip() for text in actual["answer"].to_pylist())
-        actual = actual.drop_columns("answer")
+    if "old_answer" in actual.column_names:
+        assert all(r["regenerated"] or r["answer"] == r["old_answer"] for r in actual.to_pylist())
+    for reply in {"answer", "old_answer"}.intersection(actual.column_names):
+        assert all(text and text == text.strip() for text in actual[reply].to_pylist())
+        actual = actual.drop_columns(reply)
     if expected is not None:
         assert differences(actual, expected) == ""

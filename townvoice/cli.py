@@ -7,16 +7,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townvoice.jobs.answers import Answerer, answer_questions
+from townvoice.jobs.answers import Answerer, answer_questions, refresh_answers
 from townvoice.jobs.changes import apply_changes
 from townvoice.jobs.end_to_end import raw_to_answers
 from townvoice.jobs.gold import build_gold_layer, open_directory, report_rows, write_chunks
 from townvoice.jobs.ingest import ingest_dump, validate_raw_tables
+from townvoice.jobs.portal import browse_portal, open_page
+from townvoice.jobs.publication import publish_delivery
 from townvoice.jobs.search import as_requests, text_search
 from townvoice.jobs.vectors import (
     build_vector_stores,
     open_stores,
-    refresh_vector_store,
+    refresh_vector_stores,
     verify_vector_store,
 )
 from townvoice.models.encoders import Encoder, word_encoder
@@ -84,6 +86,11 @@ def build_gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return build_gold_layer(spark, args.businesses, args.reviews, args.gold_dir)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the gold documents of the raw tables together with a delivery of JSON lines."""
+    publish_delivery(spark, args.businesses, args.reviews, args.dump_lines, args.gold_dir)
+
+
 def build_chunks(spark: SparkSession, args: Namespace) -> None:
     """Cut the gold documents into passages."""
     for corpus in CORPORA:
@@ -111,9 +118,7 @@ def update_gold(spark: SparkSession, args: Namespace) -> None:
 
 def update_stores(spark: SparkSession, args: Namespace) -> None:
     """Encode only what has changed in the gold documents."""
-    for corpus in CORPORA:
-        gold = gold_table(spark, args.gold_dir, corpus)
-        refresh_vector_store(gold, vector_store(spark, args.store_dir, corpus), _encoder(spark))
+    refresh_vector_stores(spark, args.gold_dir, args.store_dir, _encoder(spark))
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -143,6 +148,16 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return pages.where(pages.business_id == args.business_id) if args.business_id else pages
 
 
+def portal(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the businesses that match a term, each with its whole dashboard page."""
+    return browse_portal(spark, args.gold_dir, args.term).drop("term_id").orderBy("rank")
+
+
+def page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the whole dashboard page of one business, or of all locations with one name."""
+    return open_page(spark, args.gold_dir, args.business_id, args.business_name)
+
+
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the documents that match questions."""
     hits = text_search(spark, _requests(spark, args), args.store_dir, _encoder(spark))
@@ -156,6 +171,14 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     return answer_questions(_requests(spark, args), corpora, answerer).select(*_ANSWER_COLUMNS)
 
 
+def update_answers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search answered questions again, and answer anew those whose evidence has changed."""
+    corpora = open_stores(spark, args.store_dir, _encoder(spark))
+    answerer = Answerer(spark, args.answers, configured_generator(spark))
+    refreshed = refresh_answers(_requests(spark, args), corpora, answerer)
+    return refreshed.select(*_ANSWER_COLUMNS, "regenerated", "dropped_ids")
+
+
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from raw tables to answers, skipping what an earlier run finished."""
     folders = args.businesses, args.reviews, args.work_dir
@@ -194,6 +217,7 @@ def _parser() -> ArgumentParser:
     command(ingest, "dump_lines", "raw_dir")
     command(validate, "businesses", "reviews", "failures")
     command(build_gold, "businesses", "reviews", "gold_dir")
+    command(publish, "businesses", "reviews", "dump_lines", "gold_dir")
     command(build_chunks, "gold_dir", "chunk_dir")
     command(build_stores, "gold_dir", "store_dir").add_argument(
         "--max-records", type=int, default=0, help="documents per corpus; 0 means all"
@@ -204,11 +228,16 @@ def _parser() -> ArgumentParser:
     command(follow, "businesses", "reviews", "gold_dir", "store_dir", "checkpoint").add_argument(
         "--interval", help='like "1 minute"; without it, stop after the files that are there'
     )
-    command(find, "gold_dir").add_argument("term", help="any part of a name, city or category")
+    for selector in (command(find, "gold_dir"), command(portal, "gold_dir")):
+        selector.add_argument("term", help="any part of a name, city or category")
+    selection = command(page, "gold_dir").add_mutually_exclusive_group(required=True)
+    selection.add_argument("--business-id")
+    selection.add_argument("--business-name", help="the exact name")
     command(dashboard, "gold_dir").add_argument("--business-id", help="without it, all of them")
     for asking in (
         command(search, "store_dir"),
         command(ask, "store_dir", "answers"),
+        command(update_answers, "store_dir", "answers"),
         command(run_all, "businesses", "reviews", "work_dir"),
     ):
         source = asking.add_mutually_exclusive_group(required=True)

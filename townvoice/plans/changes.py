@@ -1,31 +1,44 @@
-"""Bringing stored documents and vectors up to date with the change feeds."""
+"""Bringing stored documents, vectors and answers up to date with the change feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townvoice.jobs.answers import Answerer, answer_questions, refresh_answers
 from townvoice.jobs.changes import (
     apply_changes,
+    carry_changes_to_stores,
     fan_out_listing_changes,
     upsert_business_documents,
     upsert_review_documents,
 )
 from townvoice.jobs.gold import open_directory
-from townvoice.jobs.vectors import build_vector_store, refresh_vector_store
+from townvoice.jobs.portal import browse_portal
+from townvoice.jobs.search import text_search
+from townvoice.jobs.vectors import (
+    build_vector_store,
+    build_vector_stores,
+    open_indexed_gold,
+    refresh_vector_store,
+)
 from townvoice.models.encoders import word_encoder
 from townvoice.operators.changes import CHANGE_STAMP
 from townvoice.operators.directory import search_businesses
-from townvoice.operators.documents import as_listings
+from townvoice.operators.distribution import lookup_join
+from townvoice.operators.documents import as_listings, distinct_reviews
 from townvoice.operators.embedding import with_arrays
 from townvoice.operators.kpis import business_dashboard
+from townvoice.operators.search_variants import list_hits
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import BUSINESS, REVIEW
+from townvoice.settings import configured_generator
 from townvoice.sources.stores import gold_table, vector_store
 from townvoice.sources.tables import Table
+from townvoice.sources.workspace import materialize
 
 
 def _distinct_review_documents(data: Inputs) -> Table:
     gold = gold_table(data.spark, data.work_dir, REVIEW)
-    gold.replace(data.documents(REVIEW).distinct())
+    gold.replace(data.describe(REVIEW, distinct_reviews(data["reviews"])))
     return gold
 
 
@@ -81,13 +94,22 @@ def listing_change_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _updated_gold(data: Inputs) -> str:
+def _feeds(data: Inputs) -> tuple[DataFrame, DataFrame]:
+    return data["business_changes"], data["review_changes"]
+
+
+def _stored_gold(data: Inputs) -> str:
     data.stored_documents(BUSINESS)
     _distinct_review_documents(data)
-    apply_changes(data.work_dir, data["business_changes"], data["review_changes"], LOAD_TIME)
     return data.work_dir
 
 
+def _updated_gold(data: Inputs) -> str:
+    gold_dir = _stored_gold(data)
+    apply_changes(gold_dir, *_feeds(data), LOAD_TIME)
+    return gold_dir
+
+
 def gold_layer_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold review table after both feeds: changed reviews under their changed listings."""
     gold = gold_table(spark, _updated_gold(Inputs(spark, data_dir)), REVIEW)
@@ -107,6 +129,12 @@ def updated_business_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_businesses(as_listings(gold.read()), data["lookup_terms"])
 
 
+def gold_owner_portal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term's selector list with each business's page, from gold tables after both feeds."""
+    data = Inputs(spark, data_dir)
+    return browse_portal(spark, _updated_gold(data), data["lookup_terms"])
+
+
 def vector_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review vectors that the change feed made the store insert, update or delete."""
     data, encoder = Inputs(spark, data_dir), word_encoder()
@@ -115,3 +143,29 @@ def vector_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_review_documents(gold, data["review_changes"], data["businesses"], LOAD_TIME)
     work = refresh_vector_store(gold, store, encoder).where(F.col("action") != "relabel")
     return with_arrays(work.select("document_id", "action", "embedding"))
+
+
+def refreshed_store_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's hits in stores that both feeds have updated, marked if ``reencoded``."""
+    data, encoder = Inputs(spark, data_dir), word_encoder()
+    gold_dir, store_dir = _stored_gold(data), f"{data.work_dir}/stores"
+    build_vector_stores(spark, gold_dir, store_dir, encoder)
+    encoded = carry_changes_to_stores(gold_dir, store_dir, *_feeds(data), encoder, LOAD_TIME)
+    hits = text_search(spark, data["search_requests"], store_dir, encoder)
+    details = ["city", "state", "primary_category", "rating", "price_range", "sentiment"]
+    listed = materialize(list_hits(hits, *details))
+    marks = encoded.withColumn("reencoded", F.lit(True))
+    marked = lookup_join(listed, marks, ["document_id"], "query_id")
+    return marked.select(*listed.columns, F.isnotnull("reencoded").alias("reencoded"))
+
+
+def answer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's stored answer after both feeds, beside the one that it had before."""
+    data = Inputs(spark, data_dir)
+    requests = data["search_requests"]
+    answerer = Answerer(spark, f"{data.work_dir}/answers", configured_generator(spark))
+    answer_questions(requests, data.indexed_corpora(), answerer)
+    corpora = open_indexed_gold(_updated_gold(data), data.vectors(BUSINESS), data.vectors(REVIEW))
+    return refresh_answers(requests, corpora, answerer).select(
+        "query_id", "source_ids", "dropped_ids", "context", "regenerated", "old_answer", "answer"
+    )

@@ -1,11 +1,14 @@
 """The results of `townvoice.plans.changes` in DuckDB SQL, which builds everything afresh."""
 
-from townvoice.plans.dashboard_sql import BUSINESS_DASHBOARD, BUSINESS_SEARCH
+from townvoice.plans.answers_sql import ANSWER_QUESTIONS_EVIDENCE
+from townvoice.plans.dashboard_sql import BUSINESS_DASHBOARD, BUSINESS_SEARCH, NEWEST_FIRST
 from townvoice.plans.documents_sql import (
+    ALL_DOCUMENTS,
     GOLD_REVIEW_DOCUMENTS,
     business_documents_of,
     review_documents_of,
 )
+from townvoice.plans.search_sql import excerpt, text_hits_of
 from townvoice.plans.vectors_sql import word_encoded
 
 
@@ -53,6 +56,21 @@ _AFTER_BOTH_FEEDS = f"""
 UPDATED_BUSINESS_DASHBOARD = f"{_AFTER_BOTH_FEEDS} ({BUSINESS_DASHBOARD}))"
 UPDATED_BUSINESS_SEARCH = f"{_AFTER_BOTH_FEEDS} ({BUSINESS_SEARCH}))"
 
+_PAGE_LISTS = f"""
+    SELECT business_id,
+        (list(review_id {NEWEST_FIRST}) FILTER (sentiment = 'positive'))[:6] AS praise,
+        (list(review_id {NEWEST_FIRST}) FILTER (sentiment = 'negative'))[:6] AS complaints,
+        list(review_id {NEWEST_FIRST})[:100] AS archive
+    FROM ({GOLD_LAYER_UPDATE}) GROUP BY business_id"""
+
+GOLD_OWNER_PORTAL = f"""
+    SELECT term_id, rank, business_id, label, page.business_name, location, page.primary_category,
+        address, is_open, total_reviews, avg_stars, pos_pct, neg_pct,
+        ifnull(praise, []) AS praise_ids, ifnull(complaints, []) AS complaint_ids,
+        ifnull(archive, []) AS archive_ids
+    FROM ({UPDATED_BUSINESS_SEARCH}) JOIN ({UPDATED_BUSINESS_DASHBOARD}) page USING (business_id)
+    LEFT JOIN ({_PAGE_LISTS}) USING (business_id)"""
+
 _CHANGED_TEXTS = f"""
     SELECT DISTINCT document_id, n.document_text,
         CASE WHEN o.document_text IS NULL THEN 'insert' WHEN n.document_text IS NULL THEN 'delete'
@@ -63,3 +81,21 @@ _CHANGED_TEXTS = f"""
 VECTOR_STORE_REFRESH = f"""
     SELECT document_id, action, if(action = 'delete', NULL, embedding) AS embedding
     FROM ({word_encoded(_CHANGED_TEXTS)})"""
+
+_TEXT_HITS = text_hits_of("SELECT * EXCLUDE embedding FROM search_requests")
+
+REFRESHED_STORE_SEARCH = f"""
+    SELECT query_id, rank, score, backfilled, document_id, document_type, business_name, city,
+        state, primary_category, rating, price_range, sentiment, {excerpt(200, " | ")} AS excerpt,
+        document_text IS DISTINCT FROM old_text AS reencoded
+    FROM ({_AFTER_BOTH_FEEDS} ({_TEXT_HITS})))
+    LEFT JOIN (SELECT DISTINCT document_id, document_text AS old_text FROM ({ALL_DOCUMENTS}))
+        USING (document_id)"""
+
+# Without the old and the new answer, whose wording is the generator's.
+ANSWER_REFRESH_EVIDENCE = f"""
+    SELECT query_id, n.source_ids,
+        [id FOR id IN o.source_ids IF NOT list_contains(n.source_ids, id)] AS dropped_ids,
+        n.context, n.context <> o.context AS regenerated
+    FROM ({_AFTER_BOTH_FEEDS} ({ANSWER_QUESTIONS_EVIDENCE}))) n
+    JOIN ({ANSWER_QUESTIONS_EVIDENCE}) o USING (query_id)"""
