@@ -87,6 +87,17 @@ def test_groups_cut_into_many_tiles_give_the_same(
     assert differences(plan(spark, odd_dir).toArrow(), expected) == ""
 
 
+def test_more_split_groups_than_can_be_broadcast_give_the_same(
+    spark, odd_dir, no_shortcuts, monkeypatch
+):
+    monkeypatch.setattr(scans, "MIN_BLOCK_ROWS", 2)
+    monkeypatch.setattr(scans, "MAX_BROADCAST_ROWS", 0)
+    with patch.object(scans, "lookup_join", wraps=scans.lookup_join) as salted_join:
+        actual = insights.similar_businesses(spark, odd_dir).toArrow()
+    expected = connect(odd_dir).sql(insights_sql.SIMILAR_BUSINESSES).to_arrow_table()
+    assert salted_join.called and differences(actual, expected) == ""
+
+
 def sorted_vectors(spark, data_dir: str) -> tuple[list[str], np.ndarray]:
     table = Inputs(spark, data_dir).review_vectors().toArrow().sort_by("review_id")
     return table["review_id"].to_pylist(), matrix(table)
