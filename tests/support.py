@@ -3,7 +3,9 @@
 import json
 import math
 import sys
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,14 +13,16 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from townvoice.models.encoders import Encoder, word_encoder
 from townvoice.operators.scans import BROADCAST_QUESTIONS_SETTING
 from townvoice.schemas import TABLES
+from townvoice.sources.layouts import PUSHED_KEYS_SETTING
 
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -26,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_QUESTIONS_SETTING: "2",
+    PUSHED_KEYS_SETTING: "2",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -55,6 +60,52 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def before_actions(spark: SparkSession, look: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show `look` every DataFrame that is about to be computed or written."""
+
+    def watched(action):
+        def run(subject, *arguments, **options):
+            look(subject._df if isinstance(subject, DataFrameWriter) else subject)
+            return action(subject, *arguments, **options)
+
+        return run
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(frames, name, watched(getattr(frames, name)))
+        patch.setattr(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet))
+        yield
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Counter]:
+    """The most rows that one scan gets from the Parquet reader, by ``table`` and ``table.column``.
+
+    Those are the rows left after files, row groups and pages are skipped, before Spark's filters.
+    """
+    most = Counter()
+
+    def measure(rows: DataFrame) -> None:
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(leaves.apply, range(leaves.size())):
+            if scan.nodeName().startswith("Scan parquet"):
+                (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+                count = scan.metrics().apply("numOutputRows").value()
+                table = scan.relation().location().rootPaths().mkString().rpartition("/")[2]
+                for name in (table, *(f"{table}.{c}" for c in scan.requiredSchema().fieldNames())):
+                    most[name] = max(most[name], count)
+
+    with before_actions(spark, measure):
+        yield most
+
+
+def data_files(table) -> set[str]:
+    """The names of the Parquet files that hold a stored table's rows."""
+    return {file.name for file in Path(table.path).glob("*.parquet")}
+
+
 def matrix(table: pa.Table, column: str = "embedding") -> np.ndarray:
     """A vector column as a matrix of doubles."""
     return np.array(table[column].to_pylist(), dtype=np.float64)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Journal, frame, recording_encoder, tuples
+from tests.support import Journal, data_files, frame, recording_encoder, tuples
 from townvoice.jobs import vectors
 from townvoice.jobs.changes import apply_changes, fan_out_listing_changes, upsert_review_documents
 from townvoice.jobs.gold import build_gold_layer, open_directory
@@ -62,6 +62,10 @@ def journal(tmp_path) -> Journal:
     return Journal(tmp_path / "journal")
 
 
+def work_folder(table: Table, name: str) -> Path:
+    return Path(table.path).with_name(f"_{Path(table.path).name}.work") / name
+
+
 def encoded_words(journal: Journal) -> list[str]:
     return sorted(text.split()[-1] for text in journal.take())
 
@@ -115,8 +119,8 @@ def test_a_stopped_build_keeps_the_old_store_and_goes_on_where_it_was(gold, stor
     assert build_vector_store(gold, store, recording_encoder(journal), part_bytes=1) == 4
     assert encoded_words(journal) == ["cherry", "damson"]
     assert tuples(store.read()) == tuples(build_vector_table(gold.read(), word_encoder()))
-    assert not list(Path(store.path, "_work", "pending").iterdir())
-    assert not list(Path(store.path).rglob("_temporary"))
+    assert not list(work_folder(store, "pending").iterdir())
+    assert not list(Path(store.path).parent.rglob("_temporary"))
 
     build_vector_store(gold, store, recording_encoder(journal), part_bytes=1)
     assert journal.take() == []
@@ -133,9 +137,9 @@ def test_a_build_resumes_on_a_cluster_of_another_size(gold, store, journal, monk
 
 
 def test_what_a_killed_build_left_is_handed_to_the_retention_job(gold, store):
-    Path(store.path, "_work", "pending", "killed", "_temporary").mkdir(parents=True)
+    work_folder(store, "pending/killed/_temporary").mkdir(parents=True)
     build_vector_store(gold, store, word_encoder())
-    (leftover,) = Path(store.path).rglob("_temporary")
+    (leftover,) = Path(store.path).parent.rglob("_temporary")
     assert any(leftover.is_relative_to(folder) for folder in store.superseded())
 
 
@@ -251,11 +255,12 @@ def test_a_refresh_encodes_only_new_texts_and_ends_like_a_fresh_build(
     fresh = build_vector_table(gold.read(), word_encoder())
     assert tuples(store.read(), *fresh.columns) == tuples(fresh)
 
-    stored_files = set(Path(store.path).rglob("*"))
+    stored_files, rows_before = set(Path(store.path).rglob("*")), data_files(store)
     assert refresh_vector_store(gold, store, recording_encoder(journal)).isEmpty()
+    assert set(Path(store.path).rglob("*")) == stored_files
     gold.replace(gold.read().withColumn("last_updated", F.current_timestamp()))
     assert refresh_vector_store(gold, store, recording_encoder(journal)).isEmpty()
-    assert set(Path(store.path).rglob("*")) == stored_files
+    assert data_files(store) == rows_before and store.origin() == gold.version()
 
 
 def test_streams_neither_revive_deleted_reviews_nor_undo_edits(

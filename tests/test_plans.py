@@ -8,9 +8,9 @@ from importlib import import_module
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
-from tests.support import NO_SHORTCUTS, connect, differences, physical_plan
+from tests.support import NO_SHORTCUTS, before_actions, connect, differences, physical_plan
 from townvoice import plans
 
 
@@ -49,19 +49,7 @@ def _require_sound_plan(rows: DataFrame) -> None:
 @pytest.fixture(scope="module")
 def checked_actions(spark) -> Iterator[None]:
     """Check the plan of everything that is computed, so also of the steps before a write."""
-
-    def checked(action):
-        def run(subject, *arguments, **options):
-            _require_sound_plan(subject._df if isinstance(subject, DataFrameWriter) else subject)
-            return action(subject, *arguments, **options)
-
-        return run
-
-    frames = type(spark.range(0))
-    with pytest.MonkeyPatch.context() as patch:
-        for name in ("checkpoint", "collect", "count", "toArrow"):
-            patch.setattr(frames, name, checked(getattr(frames, name)))
-        patch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet))
+    with before_actions(spark, _require_sound_plan):
         yield
 
 

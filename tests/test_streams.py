@@ -24,8 +24,8 @@ class CrashingTable(Table):
 
     batches: list = field(default_factory=list)
 
-    def merge(self, rows, publish=True) -> None:
-        super().merge(rows, publish)
+    def merge(self, rows, origin=None) -> None:
+        super().merge(rows, origin)
         self._note(rows)
 
     def append(self, rows, batch=None) -> None:
@@ -97,7 +97,7 @@ def test_a_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, name):
 
     assert len(table.batches) == 4
     expected = connect(odd_dir).sql(getattr(streams_sql, f"STREAM_{name}")).to_arrow_table()
-    stored = table.read().select(expected.column_names)
+    stored = spark.read.parquet(table.path).select(expected.column_names)
     stored = with_arrays(stored) if "embedding" in stored.columns else stored
     assert differences(stored.toArrow(), expected) == ""
 

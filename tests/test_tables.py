@@ -1,5 +1,6 @@
 """Stored tables, raw readers and the shared folder."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,17 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, physical_plan, tuples
+from tests.support import data_files, frame, physical_plan, rows_read, tuples
 from townvoice.schemas import REVIEWS
-from townvoice.sources import files, tables
+from townvoice.sources import files
+from townvoice.sources.layouts import PUSHED_KEYS_SETTING, Keys, Layout
 from townvoice.sources.raw import SchemaError, conform, read_layer
-from townvoice.sources.tables import DELETED, Table
+from townvoice.sources.tables import DELETED, SIGN, Table
 from townvoice.sources.workspace import new_folder, shared_folder
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, f"{tmp_path}/not/yet there", ("key",))
+    return Table(spark, f"{tmp_path}/not/yet there", ("key",), tracked=("key", "value"))
 
 
 def rows(spark, **values: int | None):
@@ -55,51 +57,176 @@ def test_a_table_can_be_replaced_from_itself_and_keeps_the_old_files(spark, tabl
 @pytest.mark.parametrize("write", [Table.replace, Table.merge, Table.append])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     table.replace(rows(spark, a=1))
-    before = set(Path(table.path).rglob("*"))
+    before = set(Path(table.path).parent.rglob("*"))
     with pytest.raises(Exception, match="power cut"):
         write(table, table.read().withColumn("value", F.raise_error("power cut").cast("int")))
     assert content(table) == {"a": 1}
-    assert set(Path(table.path).rglob("*")) == before
+    assert set(Path(table.path).parent.rglob("*")) == before
 
 
 def test_a_killed_write_is_ignored(spark, table):
     table.replace(rows(spark, a=1))
-    rows(spark, a=2).write.parquet(f"{table.path}/_work/pending/killed")
+    rows(spark, a=2).write.parquet(f"{Path(table.path).parent}/_yet there.work/pending/killed")
     table.merge(rows(spark, b=3))
     assert content(table) == plain_content(table) == {"a": 1, "b": 3}
 
 
-def test_a_write_that_dies_among_its_moves_is_finished_by_a_reader(spark, table, monkeypatch):
+def count_moves(patch, stop_at: int | None = None) -> list[str]:
+    """Note the target of every rename, and stop the job just before the one with this number."""
+    made, real_move = [], files.move
+
     def move(session, source, target):
-        if "retired" in target:
-            raise KeyboardInterrupt
+        if files.exists(session, source):
+            if len(made) == stop_at:
+                raise KeyboardInterrupt
+            made.append(target)
         real_move(session, source, target)
 
-    table.replace(rows(spark, a=1, b=1))
-    real_move = files.move
+    patch.setattr(files, "move", move)
+    return made
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.merge])
+def test_a_stop_at_any_rename_shows_the_old_rows_or_the_new_ones(spark, tmp_path, write):
+    old, new, seen = {"a": 1, "b": 1}, {"a": 2, "c": 2}, []
+    for step in count():
+        table = Table(spark, f"{tmp_path}/{step}/table", ("key",))
+        table.replace(rows(spark, **old).repartitionByRange(2, "key"))
+        try:
+            with pytest.MonkeyPatch.context() as patch:
+                count_moves(patch, stop_at=step)
+                write(table, rows(spark, **new, b=None))
+            break
+        except KeyboardInterrupt:
+            before = set(tmp_path.rglob("*"))
+        seen.append(content(table))
+        assert not Path(table.path).exists() or plain_content(table) == seen[-1]
+        assert set(tmp_path.rglob("*")) == before
+        table.merge(rows(spark, z=3))
+        assert plain_content(table) == {**seen[-1], "z": 3}
+    assert seen == [old] * seen.count(old) + [new] * seen.count(new) and seen[-1] == new
+
+
+def test_a_stopped_append_is_finished_and_not_repeated(spark, table, monkeypatch):
+    table.replace(rows(spark, a=1))
+    batch = rows(spark, b=2, c=2).drop(DELETED).repartitionByRange(2, "key")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(files, "move", move)
-        table.replace(rows(spark, a=2))
-    assert tuples(table.read()) == [("a", 2)]
-    assert not list(Path(table.path, "_work", "pending").iterdir())
-
-
-@pytest.mark.parametrize("publish", [True, False])
-def test_later_merges_win_whether_they_wait_or_not(spark, table, monkeypatch, publish):
-    monkeypatch.setattr(tables, "PUBLISH_SHARE", 100)
-    table.replace(rows(spark, a=1, b=1, c=1))
-    table.merge(rows(spark, a=2, b=None), publish)
-    table.merge(rows(spark, a=None, d=3), publish)
-    assert content(table) == {"c": 1, "d": 3}
-    table.merge(rows(spark, a=4), publish)
-    table.merge(rows(spark, d=5), publish)
-    expected = {"a": 4, "c": 1, "d": 5}
-    assert content(table) == expected
-    assert plain_content(table) == (expected if publish else {"a": 1, "b": 1, "c": 1})
-    for tidy in (table.publish, table.compact):
-        tidy()
-        assert content(table) == plain_content(table) == expected
+        count_moves(patch, stop_at=4)
+        table.append(batch, ("stream", 0))
+    assert len(plain_content(table)) == 2
+    for _ in range(2):
+        table.append(batch, ("stream", 0))
+        assert plain_content(table) == {"a": 1, "b": 2, "c": 2}
+        table.compact()
+
+
+def test_renames_do_not_grow_with_the_number_of_files(spark, table, monkeypatch):
+    table.replace(rows(spark, a=1))
+    made, counts = count_moves(monkeypatch), []
+    for file_count in (2, 40):
+        many = spark.range(0, 400, 1, file_count).selectExpr("string(id) key", "1 value")
+        for write in (table.replace, lambda part: table.replace_in_parts([part], str(file_count))):
+            write(many)
+        table.merge(rows(spark, **{"7": 2}))
+        assert len(data_files(table)) == file_count
+        counts.append(len(made))
+    assert counts[1] == 2 * counts[0]
+
+
+def test_files_of_a_killed_part_do_not_reach_the_table(spark, table):
+    sound = [rows(spark, a=1), rows(spark, b=2)]
+    with pytest.raises(Exception, match="power cut"):
+        table.replace_in_parts([sound[0], sound[1].where("raise_error('power cut')")], "build")
+    draft = f"{Path(table.path).parent}/_yet there.work/pending/build"
+    sound[1].drop(DELETED).write.parquet(draft, "append")
+    table.replace_in_parts(sound, "build")
+    assert plain_content(table) == {"a": 1, "b": 2}
+
+
+def test_later_merges_win_and_any_reader_sees_them_at_once(spark, table):
+    others = {f"other{n}": 0 for n in range(1000)}
+    table.replace(rows(spark, a=1, b=1, c=1, **others))
+    table.merge(rows(spark, a=2, b=None))
+    table.merge(rows(spark, a=None, d=3))
+    assert content(table) == plain_content(table) == {"c": 1, "d": 3, **others}
+    table.merge(rows(spark, a=4))
+    table.merge(rows(spark, d=5))
+    for _ in range(2):
+        assert content(table) == plain_content(table) == {"a": 4, "c": 1, "d": 5, **others}
         assert tuples(table.read(with_deleted=True).where(DELETED)) == [("b", None, True)]
+        table.compact()
+    table.merge(rows(spark, **dict.fromkeys(content(table))))
+    assert plain_content(table) == {}
+
+
+def test_changes_are_known_until_the_table_is_replaced(spark, table):
+    table.replace(rows(spark, a=1, b=1))
+    first = table.version()
+    table.merge(rows(spark, a=2, b=None))
+    second = table.version()
+    table.append(rows(spark, c=3).drop(DELETED))
+    merged = [("a", 1, -1), ("a", 2, 1), ("b", None, 0), ("b", 1, -1)]
+    assert tuples(table.changes_since(first), "key", "value", SIGN) == [*merged, ("c", 3, 1)]
+    assert tuples(table.changes_since(second)) == [("c", 3, 1)]
+    assert table.changes_since(table.version()).isEmpty()
+    Table(spark, table.path, table.key).merge(rows(spark, a=3))
+    assert table.changes_since(second) is None
+    last = table.version()
+    table.compact()
+    assert table.changes_since(last) is table.changes_since(None) is None
+
+
+@pytest.fixture
+def large(spark, tmp_path) -> Table:
+    """64,000 rows in 20 files of 32 row groups."""
+    table = Table(spark, f"{tmp_path}/large", ("key",), Layout(("key",), ("key",), group_rows=100))
+    many = spark.range(64_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    table.replace(table.arrange(many, 64_000))
+    return table
+
+
+def some_rows(spark, count: int):
+    """Scattered rows, of which `large` has all but the first."""
+    return spark.range(-1, 97 * count - 1, 97).selectExpr("md5(string(id)) AS key", "0 AS value")
+
+
+@pytest.mark.parametrize(("keys", "most_rows"), [(10, 150), (150, 2500), (210, 21_000)])
+def test_a_lookup_reads_only_the_pages_or_row_groups_of_its_keys(spark, large, keys, most_rows):
+    with rows_read(spark) as read:
+        assert Keys.of(some_rows(spark, keys).select("key")).select(large.read()).count() == keys - 1
+    assert keys <= read["large"] <= most_rows
+
+
+def test_bloom_filters_skip_row_groups_that_are_in_no_order(spark, large):
+    large.replace(large.read().repartition(4).sortWithinPartitions("value"))
+    with rows_read(spark) as read:
+        assert large.unknown(some_rows(spark, 10)).count() == 1
+    assert read["large"] <= 10 * 100
+
+
+def test_a_small_merge_reads_and_rewrites_only_its_own_files(spark, large):
+    before = data_files(large)
+    with rows_read(spark) as read:
+        large.merge(some_rows(spark, 4))
+    assert len(before) == 20 and len(before - data_files(large)) <= 3
+    assert read["large"] < 64_000 / 4 and large.read().count() == 64_001
+
+
+@pytest.mark.parametrize("limit", ["0", "100"])
+def test_odd_keys_are_found_whether_they_are_pushed_or_joined(spark, table, configure, limit):
+    configure({PUSHED_KEYS_SETTING: limit})
+    odd = ["", "it's", "back\\slash", "${spark.app.name}", "two\nlines", "😀", "！", "%_", "é"]
+    table.replace(rows(spark, **dict.fromkeys([*odd, "other"], 1)))
+    keys = Keys.of(frame(spark, "key string", [(key,) for key in [*odd, None, *odd]]))
+    assert tuples(keys.select(table.read()), "key") == [(key,) for key in sorted(odd)]
+    assert tuples(keys.exclude(table.read())) == [("other", 1)]
+    assert Keys.of(keys.rows.limit(0)).select(table.read()).isEmpty()
+
+
+def test_a_folder_with_other_files_is_not_moved_aside(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("made up, and not a table")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(rows(spark, a=1))
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
@@ -116,7 +243,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
 def test_fifty_appends_write_each_row_once_and_are_read_without_a_shuffle(spark, table):
     for batch in [*range(50), 49]:
         numbers = spark.range(10 * batch, 10 * batch + 10, 1, 1)
-        table.append(numbers.selectExpr("string(id) AS key"), batch=str(batch))
+        table.append(numbers.selectExpr("string(id) AS key", "0 AS value"), batch=("stream", batch))
     written = sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
     assert written == table.read().count() == 500
     assert "Exchange" not in physical_plan(table.read())

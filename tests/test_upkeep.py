@@ -206,3 +206,15 @@ def test_a_publication_equals_a_build_from_the_combined_tables(spark, sample_dir
     actual = documents.delivery_to_published_gold(spark, sample_dir).toArrow()
     expected = database.sql(ALL_DOCUMENTS).to_arrow_table().select(actual.column_names)
     assert differences(actual, expected) == ""
+
+
+def test_a_publication_keeps_what_change_feeds_did(spark, raw, gold_dir, feeds, tmp_path):
+    added = change(2, "upsert", review_id="new", business_id="b", text="quince")
+    apply_changes(gold_dir, feeds[0], feeds[1].union(frame(spark, "review_changes", [added])))
+    delivery = deliver(tmp_path / "lines.parquet", ("business", {"business_id": "b", "name": "Lea"}))
+    for _ in range(2):
+        assert publish_delivery(spark, *raw, delivery, gold_dir) == {"business": 2, "review": 124}
+    published = spark.read.parquet(f"{gold_dir}/review_documents").where("review_id NOT LIKE 'b%'")
+    names = [("a1", "Grove"), ("a3", "Grove"), ("new", "Lea")]
+    assert tuples(published, "review_id", "business_name") == names
+    assert published.where("document_text LIKE 'Review for Lea%quince'").count() == 1

@@ -57,7 +57,9 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 def to_packed(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a packed column of the matrix's type."""
-    return pa.array([row.tobytes() for row in matrix], pa.binary())
+    width = matrix.shape[1] * matrix.itemsize
+    buffers = [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(width), len(matrix), buffers).cast(pa.binary())
 
 
 def in_blocks(rows: np.ndarray) -> list[np.ndarray]:

@@ -25,13 +25,18 @@ class Shortlists:
 
     `labels` name the rows' id column and any others that break ties. Higher scores win, and ties go
     to the smaller labels. An id that is offered several times keeps its best row.
+
+    No row enters below a question's value in `floors`. Those start at `min_scores`, where these
+    are known, and `result` raises them to the last score of each full list.
     """
 
-    def __init__(self, depths: np.ndarray, labels: Sequence[str]):
+    def __init__(
+        self, depths: np.ndarray, labels: Sequence[str], min_scores: np.ndarray | float = np.nan
+    ):
         self._id = labels[0]
         self._tie_order = [(name, "ascending") for name in labels]
         self._depths = depths
-        self._floors = np.where(depths > 0, np.finfo(np.float64).min, np.inf)
+        self.floors = np.where(depths > 0, np.fmax(min_scores, np.finfo(np.float64).min), np.inf)
         self._entries: list[pa.Table] = []
         self._sort_at = MIN_ENTRIES_TO_SORT
 
@@ -44,7 +49,7 @@ class Shortlists:
 
         picks = []
         for questions, rows, scores in blocks:
-            keep = scores >= self._floors[questions, None]
+            keep = scores >= self.floors[questions, None]
             is_crowded = np.count_nonzero(keep, axis=1) > room[questions]
             for count in np.unique(room[questions][is_crowded]):
                 alike = is_crowded & (room[questions] == count)
@@ -73,7 +78,7 @@ class Shortlists:
 
         places = np.arange(1, len(firsts) + 1) - np.searchsorted(questions, questions)
         is_last = places == self._depths[questions]
-        self._floors[questions[is_last]] = scores[is_last]
+        self.floors[questions[is_last]] = scores[is_last]
         return pool.take(firsts[places <= self._depths[questions]])
 
     def _best(

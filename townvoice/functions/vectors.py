@@ -11,10 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
+from townvoice.functions.byte_codes import ByteCodes
 from townvoice.functions.matrices import to_lists, to_matrix, to_packed, unit_rows
-from townvoice.schemas import DOUBLE, VECTOR
+from townvoice.schemas import BYTE_CODES, DOUBLE, VECTOR
+
+STORED_FORMS = StructType([StructField(name, BinaryType()) for name in ("embedding", BYTE_CODES)])
 
 
 def arrow_function(returns: DataType) -> Callable[[Callable], Callable[..., Column]]:
@@ -49,6 +52,19 @@ def pack(vectors: pa.Array) -> pa.Array:
     return to_packed(to_matrix(vectors).astype(np.float32))
 
 
+def to_stored_forms(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as `STORED_FORMS`: packed 32-bit floats, and byte codes of those."""
+    floats = matrix.astype(np.float32)
+    forms = [to_packed(floats), ByteCodes.of(floats).packed()]
+    return pa.StructArray.from_arrays(forms, STORED_FORMS.names)
+
+
+@arrow_function(STORED_FORMS)
+def stored_forms(vectors: pa.Array) -> pa.Array:
+    """A struct of the two forms in which a store keeps a vector."""
+    return to_stored_forms(to_matrix(vectors))
+
+
 @arrow_function(VECTOR)
 def unpack(vectors: pa.Array) -> pa.Array:
     """The same 32-bit floats as an array. Null stays null."""

@@ -117,15 +117,14 @@ class Answerer:
             reused = prompts.drop(*Prompt._fields, *kept).join(earlier, reuse_by)
             outdated = materialize(reused.where("context_hash <> stored").drop("stored"))
             if not outdated.isEmpty():
-                table.merge(outdated, publish=False)
+                table.merge(outdated)
 
         count = pending.count()
         log.info("%d prompts go to %s", count, self.generator.name)
         if count or is_first_run:
             for share in _in_shares(pending, int(count // self.generator.save_every) + 1):
                 answers = generate_answers(share, self.generator, fixed_reply)
-                table.merge(answers.drop(*Prompt._fields), publish=False)
-        table.publish()
+                table.merge(answers.drop(*Prompt._fields))
         stored = table.read()
         return stored if is_first_run else stored.join(prompts, "query_id", "left_semi")
 

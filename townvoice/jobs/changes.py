@@ -19,32 +19,43 @@ from townvoice.operators.changes import (
 )
 from townvoice.operators.documents import as_listings, business_documents, review_documents
 from townvoice.schemas import BUSINESS, REVIEW
+from townvoice.sources.layouts import Keys
 from townvoice.sources.stores import change_quarantine, gold_table
 from townvoice.sources.tables import DELETED, Table
 from townvoice.sources.workspace import materialize
 
-_BOOKKEEPING = (*CHANGE_STAMP, DELETED)
+# What a stored row remembers of the change that made it.
+BOOKKEEPING = (*CHANGE_STAMP, DELETED)
+
+ToStoredRows = Callable[[DataFrame], DataFrame]
+
+
+def _new_rows(
+    table: Table, changes: DataFrame, id_column: str, to_stored_rows: ToStoredRows
+) -> DataFrame:
+    """Quarantine the invalid changes, and make rows to merge of the winners that are news."""
+    change_quarantine(table).merge(invalid_changes(changes, id_column))
+    winners = winning_changes(changes, id_column).withColumn(DELETED, F.col("op") == DELETE)
+    rows = to_stored_rows(winners.drop("op"))
+    if not table.exists():
+        return rows
+    rows, (key,) = materialize(rows), table.key
+    stored = Keys.of(rows.select(key)).select(table.read(with_deleted=True))
+    return unapplied_changes(rows, stored, key)
 
 
 def merge_changes(
     table: Table,
     changes: DataFrame,
     id_column: str,
-    to_stored_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    publish: bool = True,
+    to_stored_rows: ToStoredRows = lambda rows: rows,
 ) -> None:
     """Apply each id's latest valid change to `table`, and quarantine the invalid ones beside it.
 
     Stored rows and deletions remember the change that made them. So a change that comes again, or
-    comes after a newer one in a later feed, neither overrides a row nor revives one. See
-    `Table.merge` for `publish`.
+    comes after a newer one in a later feed, neither overrides a row nor revives one.
     """
-    change_quarantine(table).merge(invalid_changes(changes, id_column), publish)
-    winners = winning_changes(changes, id_column)
-    if table.exists():
-        winners = unapplied_changes(winners, table.read(with_deleted=True), id_column)
-    marked = winners.withColumn(DELETED, F.col("op") == DELETE).drop("op")
-    table.merge(to_stored_rows(marked), publish)
+    table.merge(_new_rows(table, changes, id_column, to_stored_rows))
 
 
 def upsert_business_documents(
@@ -52,7 +63,16 @@ def upsert_business_documents(
 ) -> None:
     """Merge opened, edited and removed listings into the gold business table."""
     merge_changes(
-        gold, changes, "business_id", lambda rows: business_documents(rows, as_of, _BOOKKEEPING)
+        gold, changes, "business_id", lambda rows: business_documents(rows, as_of, BOOKKEEPING)
+    )
+
+
+def _new_review_documents(
+    gold: Table, changes: DataFrame, businesses: DataFrame, as_of: datetime | None
+) -> DataFrame:
+    theirs = Keys.of(changes.select("business_id")).select(businesses)
+    return _new_rows(
+        gold, changes, "review_id", lambda rows: review_documents(rows, theirs, as_of, BOOKKEEPING)
     )
 
 
@@ -60,16 +80,17 @@ def upsert_review_documents(
     gold: Table, changes: DataFrame, businesses: DataFrame, as_of: datetime | None = None
 ) -> None:
     """Merge new, edited and deleted reviews into the gold review table."""
+    gold.merge(_new_review_documents(gold, changes, businesses, as_of))
 
-    def to_documents(reviews: DataFrame) -> DataFrame:
-        return review_documents(reviews, businesses, as_of, _BOOKKEEPING)
 
-    merge_changes(gold, changes, "review_id", to_documents)
+def _relisted(gold_reviews: Table, business_changes: DataFrame) -> DataFrame:
+    theirs = Keys.of(business_changes.select("business_id")).select(gold_reviews.read())
+    return relisted_review_documents(theirs, business_changes)
 
 
 def fan_out_listing_changes(gold_reviews: Table, business_changes: DataFrame) -> DataFrame:
     """Rewrite the stored review documents that changed listings make stale, and return them."""
-    rewritten = materialize(relisted_review_documents(gold_reviews.read(), business_changes))
+    rewritten = materialize(_relisted(gold_reviews, business_changes))
     gold_reviews.merge(rewritten.drop("old_business_name"))
     return rewritten
 
@@ -80,7 +101,7 @@ def apply_changes(
     review_changes: DataFrame,
     as_of: datetime | None = None,
 ) -> None:
-    """Bring both gold tables up to date with both feeds, so that they agree with each other.
+    """Bring both gold tables up to date with both feeds, with one merge into each.
 
     Reviews follow the listings as stored, not as the feed has them, since the feed may hold changes
     that earlier feeds have already overtaken.
@@ -88,12 +109,15 @@ def apply_changes(
     spark = business_changes.sparkSession
     businesses, reviews = gold_table(spark, gold_dir, BUSINESS), gold_table(spark, gold_dir, REVIEW)
     upsert_business_documents(businesses, business_changes, as_of)
-    upsert_review_documents(reviews, review_changes, as_listings(businesses.read()), as_of)
-    touched = businesses.read(with_deleted=True).join(
-        business_changes.select("business_id").distinct(), "business_id"
-    )
+    listings = as_listings(businesses.read(with_deleted=True))
+    touched = Keys.of(business_changes.select("business_id")).select(listings)
     op = F.when(F.col(DELETED), DELETE).otherwise(UPSERT)
-    fan_out_listing_changes(reviews, as_listings(touched).withColumn("op", op))
+    relisted = _relisted(reviews, materialize(touched.withColumn("op", op)))
+
+    listed = listings.where(~F.col(DELETED))
+    edited = materialize(_new_review_documents(reviews, review_changes, listed, as_of))
+    others = Keys.of(edited.select("document_id")).exclude(relisted.drop("old_business_name"))
+    reviews.merge(edited.unionByName(others, allowMissingColumns=True))
 
 
 def carry_changes_to_stores(

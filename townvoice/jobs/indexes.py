@@ -1,13 +1,12 @@
 """Storing and loading the clusterings and cell indexes that are derived from vectors."""
 
-import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.functions.vectors import is_zero
-from townvoice.operators.cell_index import CellIndex, describe_cells, file_vectors
+from townvoice.operators.cell_index import CellIndex, describe_cells, file_vectors, region_count
 from townvoice.operators.clustering import (
     assign_cells,
     cached_points,
@@ -16,6 +15,7 @@ from townvoice.operators.clustering import (
     kmeans,
 )
 from townvoice.operators.distribution import broadcast_if_few
+from townvoice.sources.layouts import Layout
 from townvoice.sources.tables import Table
 
 
@@ -42,8 +42,8 @@ def write_vector_cells(
 
 def _index_tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
     # A search skips whole row groups, so each should hold only a few cells.
-    small_groups = {"parquet.block.size": str(2 << 20)}
-    return Table(spark, f"{folder}/entries", options=small_groups), Table(spark, f"{folder}/cells")
+    by_cell = Layout(("cell",), bulky=("embedding", "centre"), group_rows=1024)
+    return Table(spark, f"{folder}/entries", layout=by_cell), Table(spark, f"{folder}/cells")
 
 
 def write_cell_index(vectors: DataFrame, folder: str) -> None:
@@ -54,7 +54,7 @@ def write_cell_index(vectors: DataFrame, folder: str) -> None:
     entries, cells = _index_tables(vectors.sparkSession, folder)
     with cached_points(vectors) as points:
         build = {"build": uuid4().hex, "size": points.count()}
-        _, _, filed = file_vectors(points, regions=math.ceil(math.sqrt(build["size"]) / 8))
+        _, _, filed = file_vectors(points, region_count(build["size"]))
         entries.replace(filed.withMetadata("cell", build))
     cells.replace(describe_cells(entries.read()).withMetadata("cell", build))
 

@@ -12,14 +12,17 @@ def _one_row(spark: SparkSession, id_column: str, **texts: str | None) -> DataFr
     return spark.range(0, 1, 1, 1).toDF(id_column).withColumns(values)
 
 
+def as_terms(spark: SparkSession, terms: DataFrame | str) -> DataFrame:
+    """One term, or a table with ``term_id`` and ``term``, as such a table."""
+    return _one_row(spark, "term_id", term=terms) if isinstance(terms, str) else terms
+
+
 def browse_portal(spark: SparkSession, gold_dir: str, terms: DataFrame | str = "") -> DataFrame:
     """The selector's list with every listed business's page, for one term or a table of them.
 
     A table has ``term_id`` and ``term``. A blank term lists the most reviewed businesses.
     """
-    if isinstance(terms, str):
-        terms = _one_row(spark, "term_id", term=terms)
-    return listed_pages(terms, *open_directory(spark, gold_dir))
+    return listed_pages(as_terms(spark, terms), *open_directory(spark, gold_dir))
 
 
 def open_pages(spark: SparkSession, gold_dir: str, selections: DataFrame) -> DataFrame:

@@ -8,15 +8,22 @@ the publication folder, beside the gold tables::
     rejected_lines                            every line that was refused, with the reason
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townvoice.jobs.changes import BOOKKEEPING
 from townvoice.jobs.gold import report_rows, write_documents
 from townvoice.jobs.ingest import sort_lines
 from townvoice.operators.distribution import lookup_join
-from townvoice.operators.documents import business_documents, review_documents
+from townvoice.operators.documents import (
+    as_listings,
+    as_reviews,
+    business_documents,
+    review_documents,
+)
 from townvoice.schemas import BUSINESS, CORPORA, ID_COLUMN, RAW_TABLE, REVIEW, TABLES
 from townvoice.sources.files import PARQUET_FILES
 from townvoice.sources.raw import read_layer
@@ -54,6 +61,18 @@ def _overlay(raw: DataFrame, delivered: Table) -> DataFrame:
     return untouched.unionByName(newer.select(raw.columns))
 
 
+def _publish(
+    documents: DataFrame, gold: Table, renew: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> int:
+    """Replace a gold table by documents, but for the rows and deletions that change feeds made."""
+    if gold.exists() and "change_id" in gold.read().columns:
+        changed = gold.read(with_deleted=True).dropna(subset="change_id")
+        ids = changed.select("document_id")
+        untouched = lookup_join(documents, ids, ["document_id"], "document_id", "left_anti")
+        documents = untouched.unionByName(renew(changed), allowMissingColumns=True)
+    return write_documents(documents, gold)
+
+
 def publish_delivery(
     spark: SparkSession,
     business_path: str,
@@ -66,8 +85,9 @@ def publish_delivery(
 
     A delivered row takes the place of all raw and earlier delivered rows with its id, and every
     review is described by the listings that result. The previous publication is replaced under the
-    same paths. All inputs are checked before anything is written, and a call that stopped halfway,
-    or that finished, can be repeated with the same outcome.
+    same paths. What change feeds have edited or deleted there stays so. All inputs are checked
+    before anything is written, and a call that stopped halfway, or that finished, can be repeated
+    with the same outcome.
     """
     as_of = as_of or datetime.now(UTC)
     businesses = read_layer(spark, business_path, TABLES["businesses"])
@@ -75,14 +95,15 @@ def publish_delivery(
     _take_in(read_layer(spark, delivery_path, TABLES["dump_lines"]), delivery_path, gold_dir)
     businesses = _overlay(businesses, _delivered(spark, gold_dir, BUSINESS))
     reviews = _overlay(reviews, _delivered(spark, gold_dir, REVIEW))
-    documents = {
-        BUSINESS: business_documents(businesses, as_of),
-        REVIEW: review_documents(reviews, businesses, as_of),
-    }
-    return {
-        corpus: write_documents(rows, gold_table(spark, gold_dir, corpus))
-        for corpus, rows in documents.items()
-    }
+    gold = {corpus: gold_table(spark, gold_dir, corpus) for corpus in CORPORA}
+    listed = _publish(business_documents(businesses, as_of), gold[BUSINESS])
+    listings = as_listings(gold[BUSINESS].read())
+
+    def relist(changed: DataFrame) -> DataFrame:
+        return review_documents(as_reviews(changed, BOOKKEEPING), listings, as_of, BOOKKEEPING)
+
+    reviewed = _publish(review_documents(reviews, listings, as_of), gold[REVIEW], relist)
+    return {BUSINESS: listed, REVIEW: reviewed}
 
 
 def read_published(spark: SparkSession, gold_dir: str, corpus: str) -> DataFrame:

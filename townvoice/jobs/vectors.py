@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townvoice.functions.vectors import pack
+from townvoice.functions.vectors import STORED_FORMS
+from townvoice.jobs.business_index import read_business_index, update_business_index
 from townvoice.jobs.gold import report_rows
 from townvoice.models.encoders import Encoder
 from townvoice.operators.audit import vector_audit
@@ -18,10 +19,12 @@ from townvoice.operators.embedding import (
     require_encoder,
     vector_metadata,
     with_arrays,
+    with_stored_forms,
 )
 from townvoice.schemas import CORPORA
+from townvoice.sources.layouts import Keys
 from townvoice.sources.stores import gold_table, vector_store
-from townvoice.sources.tables import DELETED, FILE, Table, fingerprint
+from townvoice.sources.tables import DELETED, FILE, Table, fingerprint, with_deletions
 from townvoice.sources.workspace import materialize
 
 # A build can resume after each part. Parts follow from the input alone, never from the cluster.
@@ -33,6 +36,10 @@ class StoreError(RuntimeError):
     """A vector store does not match the documents it was built from."""
 
 
+def _deleted_ids(gold: Table) -> DataFrame:
+    return gold.read(with_deleted=True).where(DELETED).select("document_id")
+
+
 def build_vector_store(
     gold: Table,
     store: Table,
@@ -47,15 +54,15 @@ def build_vector_store(
     previous store. A `max_records` above 0 encodes only the documents with the smallest ids, for a
     trial. The store also learns which documents were deleted, so that no stream adds them again.
     """
-    gold.publish()
+    origin = None if max_records else gold.version()
     part_bytes = part_bytes or max(MIN_PART_BYTES, estimated_bytes(gold.read()) // BUILD_PARTS)
     parts, content = gold.read_in_parts(part_bytes)
     if max_records:
         parts = [reduce(DataFrame.union, parts)]
     encoded = [build_vector_table(part, encoder, max_records) for part in parts]
-    if deletions := gold.deletions():
-        encoded.append(deletions)
-    store.replace_in_parts(encoded, fingerprint(content, encoder.name, max_records))
+    if not (deleted := _deleted_ids(gold)).isEmpty():
+        encoded.append(with_deletions(encoded[0].limit(0), deleted))
+    store.replace_in_parts(encoded, fingerprint(content, origin, encoder.name, max_records), origin)
     return report_rows(store)
 
 
@@ -67,6 +74,7 @@ def build_vector_stores(
     for corpus in CORPORA:
         gold, store = gold_table(spark, gold_dir, corpus), vector_store(spark, store_dir, corpus)
         encoded = build_vector_store(gold, store, encoder, max_records)
+        update_business_index(store)
         report[corpus] = {"found": report_rows(gold), "encoded": encoded}
     return report
 
@@ -115,11 +123,19 @@ def _plan_refresh(documents: DataFrame, stored: DataFrame) -> DataFrame:
 def refresh_vector_store(gold: Table, store: Table, encoder: Encoder) -> DataFrame:
     """Make a store match its gold table again, and return the merged rows with their ``action``.
 
+    Merges and appends note their keys in the gold table, and the store notes how far it has
+    followed them. So only those documents are read and compared, even in another run or after a
+    stop. All are compared only after the gold table was replaced, or a trial build of the store.
+
     Only an ``insert`` or an ``update`` of the text is encoded. A ``relabel`` keeps its vector under
-    new metadata, and a ``delete`` drops it. If nothing differs, nothing is written.
+    new metadata, and a ``delete`` drops it. If nothing differs, no row is written.
     """
-    documents, stored = vector_metadata(gold.read()), store.read()
+    version, changes = gold.version(), gold.changes_since(store.origin())
+    documents, stored, deleted = vector_metadata(gold.read()), store.read(), _deleted_ids(gold)
     require_encoder(stored, encoder)
+    if changes is not None:
+        changed = Keys.of(changes.select("document_id"))
+        documents, stored, deleted = map(changed.select, (documents, stored, deleted))
     plan = materialize(_plan_refresh(documents, stored))
     size = plan.count()
 
@@ -128,16 +144,14 @@ def refresh_vector_store(gold: Table, store: Table, encoder: Encoder) -> DataFra
         return rows.join(ids, "document_id").dropDuplicates(["document_id"])
 
     encoded = embed_documents(marked(documents, "insert", "update"), encoder)
-    kept_vectors = marked(stored, "relabel").select("document_id", "embedding")
+    kept_vectors = marked(stored, "relabel").select("document_id", *STORED_FORMS.names)
     relabelled = marked(documents, "relabel").join(kept_vectors, "document_id")
-    deleted = plan.where(F.col("action") == "delete").withColumn(DELETED, F.lit(True))
-    upserts = encoded.unionByName(relabelled)
-    rows = materialize(upserts.unionByName(deleted, allowMissingColumns=True))
-    if size:
-        store.merge(rows.drop("action"))
-    if (deletions := gold.deletions()) and not (unheard_of := store.unknown(deletions)).isEmpty():
-        # Documents that were deleted before the store ever had them must not be streamed into it.
-        store.merge(unheard_of)
+    dropped = plan.where(F.col("action") == "delete")
+    rows = materialize(with_deletions(encoded.unionByName(relabelled), dropped))
+    # Documents that were deleted before the store ever had them must not be streamed into it.
+    unheard_of = store.unknown(deleted).withColumn(DELETED, F.lit(True))
+    store.merge(rows.drop("action").unionByName(unheard_of, allowMissingColumns=True), version)
+    update_business_index(store)
     return rows
 
 
@@ -167,7 +181,7 @@ def open_stores(spark: SparkSession, store_dir: str, encoder: Encoder | None = N
         rows = store.read(with_file=True)
         if encoder:
             require_encoder(rows, encoder)
-        return Corpus.from_store(corpus, rows)
+        return Corpus.from_store(corpus, rows, read_business_index(store))
 
     return Corpora(*map(open_corpus, CORPORA), encoder)
 
@@ -194,5 +208,6 @@ def import_vectors(corpus: Corpus, store: Table) -> None:
     A vector without a document is kept too, so the store ranks exactly as the original index does.
     """
     documents = vector_metadata(corpus.documents()).dropDuplicates(["document_id"])
-    vectors = corpus.vectors.withColumn("embedding", pack("embedding"))
-    store.replace(documents.drop(FILE).join(vectors, "document_id", "right"))
+    joined = documents.drop(FILE).join(with_stored_forms(corpus.vectors), "document_id", "right")
+    store.replace(store.arrange(joined))
+    update_business_index(store)

@@ -2,7 +2,8 @@
 
 There are two levels of centres. Those of the regions are learnt from all vectors together, and are
 few enough to broadcast. Each region is then cut into cells of bounded size by tasks of its own.
-The cells' centres are a table like any other, so their number has no limit.
+The cells' centres are a table like any other, so their number has no limit, and a question is
+compared with all of them.
 
 Cells are visited in the order of their centres' scores until they hold enough candidates. Since
 "enough" counts only the vectors that pass a question's filters, narrow filters are searched in full
@@ -40,6 +41,7 @@ from townvoice.operators.similarity import (
     knn_join,
     neighbor_join,
 )
+from townvoice.sources.layouts import Keys
 from townvoice.sources.workspace import materialize
 
 TRAINING_PASSES = 2
@@ -48,6 +50,10 @@ LOCAL_PASSES = 4
 MAX_MEAN_CELL_ROWS = 1024
 # A larger region is dealt to several tasks, each of which makes cells of its share.
 BLOCK_ROWS = 32_768
+# A cell that knows its ``spread`` is ranked so many standard deviations above its mean score.
+OPTIMISM = 3.0
+# A cell's number starts with that of its block.
+CELL_BITS = 24
 
 _ROUTES = "cell long, score double, passing long, wanted long"
 
@@ -68,44 +74,62 @@ class CellIndex:
 class Effort:
     """How many candidates a question scores at least: more gives higher recall and more work.
 
-    It is `per_root` times the cube root of the index's size, or a `share` of it if that is more.
+    It is `per_root` times the index's size to the `power`, or a `share` of that size if this is
+    more. A share of 1 gives the exact result.
     """
 
     share: float = 0.0
     per_root: float = 100
+    power: float = 1 / 3
 
     def candidates(self, size: int) -> int:
         """The number for an index of `size` vectors."""
-        return math.ceil(max(self.share * size, self.per_root * math.cbrt(size)))
+        return math.ceil(max(self.share * size, self.per_root * size**self.power))
 
 
 def _cell_rows(size: int) -> int:
     return min(MAX_MEAN_CELL_ROWS, max(1, round(2 * math.cbrt(size))))
 
 
-def _split_block(block: pa.Table, cell_rows: int) -> pa.Table:
-    """Add each row's ``cell``, and on the first row of a cell its ``centre``."""
-    block = block.sort_by("draw")
-    points = to_matrix(block["embedding"]).astype(np.float32)
-    centres, nearest = local_kmeans(points, math.ceil(len(points) / cell_rows), LOCAL_PASSES)
+def region_count(size: int, coarseness: float = 8, at_most: int | None = None) -> int:
+    """The square root of an index's size over `coarseness`, but no more than can be broadcast.
+
+    Regions only decide which vectors are clustered together, and large ones are cut into blocks.
+    """
+    return min(math.ceil(math.sqrt(size) / coarseness), at_most or MAX_CELLS)
+
+
+def cut_into_cells(points: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In one task: the points' order by cell, which of them start a cell, and the cells' centres."""
+    count = math.ceil(len(points) / cell_rows)
+    centres, nearest = local_kmeans(points.astype(np.float32), count, LOCAL_PASSES)
     order = np.argsort(nearest, kind="stable")
     nearest = nearest[order]
     # K-means can't part equal vectors, so a crowd of them becomes several cells with one centre.
     is_first = (np.arange(len(order)) - np.searchsorted(nearest, nearest)) % (2 * cell_rows) == 0
-    numbers = block["block"][0].as_py() << 24 | np.cumsum(is_first)
-    centre = to_packed(centres).take(pa.array(nearest, mask=~is_first))
+    return order, is_first, centres[nearest[is_first]]
+
+
+def _split_block(block: pa.Table, cell_rows: int) -> pa.Table:
+    """Add each row's ``cell``, and on the first row of a cell its ``centre``."""
+    block = block.sort_by("draw")
+    order, is_first, centres = cut_into_cells(to_matrix(block["embedding"]), cell_rows)
+    numbers = block["block"][0].as_py() << CELL_BITS | np.cumsum(is_first)
+    centre = to_packed(centres).take(pa.array(np.cumsum(is_first) - 1, mask=~is_first))
     filed = block.take(order).drop_columns(["draw", "block"])
     return filed.append_column("cell", pa.array(numbers)).append_column("centre", centre)
 
 
-def file_vectors(points: DataFrame, regions: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+def file_vectors(
+    points: DataFrame, regions: int, cell_rows: int | None = None
+) -> tuple[np.ndarray, np.ndarray, DataFrame]:
     """Cluster all `cached_points`: the regions' centres, their sizes, and the filed points.
 
     Each point gets its ``region`` and ``cell``, and one point of each cell also its ``centre``.
-    The points of a cell stay side by side.
+    The points of a cell stay side by side, and are `cell_rows` on average.
     """
     draw = F.xxhash64(points.columns[0])
-    seeds = first_vectors(points, draw, min(regions, MAX_CELLS)).astype(np.float32)
+    seeds = first_vectors(points, draw, regions).astype(np.float32)
     centres = kmeans(points, seeds, TRAINING_PASSES)
     located = assign_cells(points, centres).drop("similarity").withColumnRenamed("cell", "region")
     sizes = np.zeros(len(centres), np.int64)
@@ -118,7 +142,7 @@ def file_vectors(points: DataFrame, regions: int) -> tuple[np.ndarray, np.ndarra
         for values in (np.cumsum(blocks) - blocks, blocks)
     )
     schema = StructType([*located.schema, *StructType.fromDDL("cell long, centre binary")])
-    cell_rows = _cell_rows(sizes.sum())
+    cell_rows = cell_rows or _cell_rows(sizes.sum())
     filed = (
         located.withColumns({"draw": draw, "block": first + F.pmod(draw, count)})
         .repartition(task_count(points), "block")
@@ -153,11 +177,14 @@ def _offer_cells(
         kinds = pa.RecordBatch.from_struct_array(batch["kinds"].flatten())
         starts = batch["kinds"].offsets.to_numpy()[:-1] - batch["kinds"].offsets[0].as_py()
         passes, centres = conditions.mask(asked, kinds), to_matrix(batch["centre"])
+        variances = to_matrix(batch["spread"]) ** 2 if "spread" in batch.column_names else None
         rows, counts = np.arange(len(kinds)), kinds["count"].to_numpy().astype(np.int32)
         step = max(1, (1 << 22) // len(kinds))
         for askers in np.split(np.arange(len(asked)), range(step, len(asked), step)):
             passing = np.add.reduceat(passes(askers, rows) * counts, starts, axis=1)
             scores = inner_products(embeddings[askers], centres)
+            if variances is not None:
+                scores += OPTIMISM * np.sqrt(inner_products(embeddings[askers] ** 2, variances))
             order = np.lexsort([np.broadcast_to(batch["cell"], scores.shape), -scores])
             in_order = np.take_along_axis(passing, order, axis=1)
             before = in_order.cumsum(axis=1) - in_order
@@ -181,7 +208,7 @@ def plan_visits(
     """Each ``cell`` that a question with a ``depth`` should visit. No entry is read."""
     wanted = F.greatest("depth", F.lit(effort.candidates(index.size))).cast("long")
     schema = StructType([*fields_of(questions, "query_id"), *StructType.fromDDL(_ROUTES)])
-    asking, cells = questions.withColumn("wanted", wanted), index.cells["cell", "centre", "kinds"]
+    asking, cells = questions.withColumn("wanted", wanted), index.cells.drop("region", "size")
     return _until_enough(scan(asking, cells, partial(_offer_cells, conditions), schema))
 
 
@@ -203,6 +230,7 @@ def search_cells(
     n: int,
     conditions: Conditions | None = None,
     effort: Effort | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Like `knn_join`, and with as many rows, but scoring only each question's promising cells."""
     if "depth" not in questions.columns:
@@ -210,23 +238,27 @@ def search_cells(
     visits = plan_visits(questions, index, conditions or Conditions(), effort or Effort())
     routes = visits.groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
     routed = materialize(questions.join(routes, "query_id"))
-    needed = routed.select(F.explode("cells").alias("cell")).agg(F.collect_set("cell")).first()[0]
-    # A literal list reaches the Parquet reader, which then skips the row groups of other cells.
-    entries = index.entries.where(f"cell in ({', '.join(f'{cell}L' for cell in [-1, *needed])})")
-    scorer = InnerProduct(conditions=conditions, pairing=_by_visited_cell)
+    entries = Keys.of(routed.select(F.explode("cells").alias("cell"))).select(index.entries)
+    scorer = InnerProduct(decimals, conditions, _by_visited_cell)
     return knn_join(routed, entries, n, scorer=scorer)
 
 
-def approximate_neighbors(vectors: DataFrame, n: int = 10, visits: int = 8) -> DataFrame:
+def approximate_neighbors(
+    vectors: DataFrame, n: int = 10, visits: int = 8, max_regions: int = MAX_CELLS
+) -> DataFrame:
     """For every vector that is not all zeros, `n` near others, without comparing all pairs.
 
     A vector goes to its most promising regions, picks the most promising cells there, and meets
     their members. At either level, it visits as many as hold `visits` times the mean size.
+
+    The regions' centres are broadcast, so there are at most `max_regions`, which the default
+    reaches at 268 million vectors. Beyond that, regions grow, and choosing cells costs more than
+    linear time. No vector is left out at any size, and `neighbor_join` is the exact way.
     """
     id_column = vectors.columns[0]
     with cached_points(vectors.where(~is_zero()).select(id_column, "embedding")) as points:
         count = points.count()
-        centres, sizes, filed = file_vectors(points, math.ceil(math.sqrt(count) / 2))
+        centres, sizes, filed = file_vectors(points, region_count(count, 2, max_regions))
         members = materialize(filed)
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     in_regions = max(n + 1, visits * count / max(len(sizes), 1))

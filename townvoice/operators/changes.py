@@ -14,6 +14,13 @@ DELETE = "delete"
 CHANGE_STAMP = ("changed_at", "change_id")
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """Rows with a `CHANGE_STAMP`, if only an empty one, so that no feed must add it to all files."""
+    if "change_id" in rows.columns:
+        return rows
+    return rows.selectExpr("*", "CAST(null AS timestamp_ntz) changed_at", "bigint(null) change_id")
+
+
 def _problem(id_column: str) -> Column:
     known_op = F.coalesce(F.col("op").isin(UPSERT, DELETE), F.lit(False))
     return F.when(F.isnull(id_column), "missing_id").when(~known_op, "unknown_op")

@@ -2,13 +2,17 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townvoice.models.encoders import Encoder
+from townvoice.operators.documents import rating_of
 from townvoice.operators.embedding import embed_questions
 from townvoice.operators.filters import FILTERS, offered_value
+from townvoice.schemas import BYTE_CODES
+from townvoice.sources.layouts import Keys
 from townvoice.sources.tables import FILE
 from townvoice.sources.workspace import materialize
 
@@ -33,6 +37,9 @@ class Corpus:
     Vectors have a ``document_id`` and an ``embedding``. If they come from a separate index, either
     side may have ids that the other lacks. If every document carries its own vector, `embedded`
     holds both, and searches need no join between them.
+
+    A store also has `coded`, the vectors with their byte codes. `by_business` has the ids, stars
+    and sentiments of the reviews that have a vector, laid out by business.
     """
 
     kind: str
@@ -40,31 +47,42 @@ class Corpus:
     vectors: DataFrame
     describe: Describe = _as_they_are
     embedded: DataFrame | None = None
+    coded: DataFrame | None = None
+    by_business: DataFrame | None = None
 
     @classmethod
-    def from_store(cls, kind: str, store: DataFrame) -> "Corpus":
+    def from_store(
+        cls, kind: str, store: DataFrame, by_business: DataFrame | None = None
+    ) -> "Corpus":
         """The corpus in a vector store, where a vector without a document has only nulls by it."""
         if "review_date" in store.columns:
             store = store.withColumn("review_date", F.col("review_date").cast("date"))
         embedded = store.where(F.isnotnull("document_type"))
         vectors = store.select("document_id", "embedding")
-        return cls(kind, embedded.drop("embedding"), vectors, embedded=embedded)
+        coded = store.select(*vectors.columns, BYTE_CODES) if BYTE_CODES in store.columns else None
+        rows = embedded.drop("embedding", BYTE_CODES)
+        return cls(kind, rows, vectors, embedded=embedded, coded=coded, by_business=by_business)
 
     def documents(self, among: DataFrame | None = None) -> DataFrame:
         """All gold documents, or those whose ``document_id`` is `among` some rows."""
         chosen = self.rows if among is None else self.rows.join(among, "document_id", "left_semi")
         return self.describe(chosen)
 
-    def in_files(self, names: list[str]) -> "Corpus":
-        """The same corpus with only the rows of some files; Spark then opens no other."""
-        is_wanted = F.col(FILE).isin(names) if FILE in self.rows.columns else F.lit(True)
-        return replace(self, rows=self.rows.where(is_wanted))
-
-    def having_vectors(self, rows: DataFrame) -> DataFrame:
-        """Those of some of this corpus's rows that have a vector."""
+    def near(self, *keys: Keys) -> "Corpus":
+        """The same corpus without the rows that a reader can tell to have none of these keys."""
+        usable = (each.pushed for each in keys if set(each.rows.columns) <= set(self.rows.columns))
+        return replace(self, rows=reduce(DataFrame.where, usable, self.rows))
+
+    def indexed_reviews(self, businesses: Keys) -> DataFrame:
+        """The id, rating and sentiment of each review of some businesses that has a vector."""
+        theirs = businesses.select(self.rows if self.by_business is None else self.by_business)
+        described = theirs.select("document_id", "business_id", rating_of(theirs), "sentiment")
+        if self.by_business is not None:
+            return described
+        distinct = described.dropDuplicates(["document_id"])
         if self.embedded is not None:
-            return rows
-        return rows.join(self.vectors.select("document_id"), "document_id", "left_semi")
+            return distinct
+        return distinct.join(self.vectors.select("document_id"), "document_id", "left_semi")
 
     def filterable_vectors(self) -> DataFrame:
         """The vectors that have a document, each with the values that requests filter on."""

@@ -68,43 +68,62 @@ def _as_regex(pattern: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>.*?"), pieces, F.lit(")"))
 
 
+def searched_text() -> Column:
+    """The searched fields of an entry in lower case, parted by what no literal text can span."""
+    return F.concat_ws("%", *map(F.lower, _SEARCHED_FIELDS))
+
+
+def with_regex(patterns: DataFrame) -> DataFrame:
+    """Add the ``regex`` of each ``pattern`` that has wildcards, for `pattern_matches`."""
+    pattern = F.col("pattern")
+    return patterns.withColumn("regex", F.when(pattern.rlike("[%_]"), _as_regex(pattern)))
+
+
+def pattern_matches() -> Column:
+    """Whether the pattern that an entry is joined to occurs in one of its searched fields."""
+    pattern = F.col("pattern")
+    in_name, in_city, in_category = (
+        F.when(F.isnull("regex"), field.contains(pattern)).otherwise(F.regexp_like(field, "regex"))
+        for field in map(F.lower, _SEARCHED_FIELDS)
+    )
+    return in_name | in_city | in_category | (pattern == "")
+
+
 def match_businesses(entries: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each distinct lower-cased ``pattern`` with the entries that have it in a searched field.
 
     ``%`` stands for any run of characters and ``_`` for any one. Patterns meet entries in an
     equi-join on a short piece of literal text, and only those pairs are tested in full.
     """
-    pattern = F.col("pattern")
-    regex = F.when(pattern.rlike("[%_]"), _as_regex(pattern)).alias("regex")
-    anchored = patterns.select("pattern", _anchor(pattern), regex).distinct()
-    fields = [F.lower(name) for name in _SEARCHED_FIELDS]
-    pieces = entries.withColumn("anchor", F.explode(_possible_anchors(F.concat_ws("%", *fields))))
-    in_name, in_city, in_category = (
-        F.when(F.isnull("regex"), field.contains(pattern)).otherwise(F.regexp_like(field, "regex"))
-        for field in fields
-    )
+    anchored = with_regex(patterns.select("pattern", _anchor(F.col("pattern")))).distinct()
+    pieces = entries.withColumn("anchor", F.explode(_possible_anchors(searched_text())))
     candidates = lookup_join(pieces, anchored, ["anchor"], "business_id", "inner")
-    matches = candidates.where(in_name | in_city | in_category | (pattern == ""))
-    return matches.drop("anchor", "regex")
+    return candidates.where(pattern_matches()).drop("anchor", "regex")
 
 
-def _patterns(terms: DataFrame) -> DataFrame:
+def typed_patterns(terms: DataFrame) -> DataFrame:
+    """Each ``term_id`` with its term as a ``pattern``: stripped, in lower case and never null."""
     return terms.select("term_id", F.lower(strip(F.ifnull("term", F.lit("")))).alias("pattern"))
 
 
+def list_matches(typed: DataFrame, matches: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """For each of the `typed_patterns`, the `n` most reviewed of its matching entries."""
+    lists = top_n(matches, ["pattern"], _most_reviewed_first(), n)
+    return typed.join(lists, "pattern").select("term_id", "rank", *matches.drop("pattern").columns)
+
+
 def search_businesses(businesses: DataFrame, terms: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For every ``term_id``, the `n` most reviewed entries that match its ``term``, in any case.
 
     A null or blank term matches all. A term that many people typed is searched once.
     """
-    typed, entries = _patterns(terms), directory_entries(spread(businesses))
-    lists = top_n(match_businesses(entries, typed), ["pattern"], _most_reviewed_first(), n)
-    return typed.join(lists, "pattern").select("term_id", "rank", *entries.columns)
+    typed, entries = typed_patterns(terms), directory_entries(spread(businesses))
+    return list_matches(typed, match_businesses(entries, typed), n)
 
 
 def count_matches(businesses: DataFrame, terms: DataFrame) -> DataFrame:
     """For every ``term_id``, the number of ``matches`` that `search_businesses` chooses from."""
-    typed, entries = _patterns(terms), directory_entries(spread(businesses))
+    typed, entries = typed_patterns(terms), directory_entries(spread(businesses))
     counts = match_businesses(entries, typed).groupBy("pattern").count()
     matches = F.zeroifnull("count").alias("matches")
     return typed.join(counts, "pattern", "left").select("term_id", matches)
@@ -141,7 +160,8 @@ def business_profile(prompts: DataFrame, businesses: DataFrame) -> DataFrame:
     return asked.join(profiles, "selection", "left").select("prompt_id", "selection", "first.*")
 
 
-def _page_columns() -> list[Column | str]:
+def page_columns() -> list[Column | str]:
+    """What a page in the portal shows: profile, figures and lists."""
     return [*_PAGE_PROFILE, *_PAGE_FIGURES, *map(or_empty, PAGE_LISTS)]
 
 
@@ -160,7 +180,7 @@ def selected_pages(prompts: DataFrame, businesses: DataFrame, reviews: DataFrame
         .join(figures.agg(*add_tallies()), "selection", "left")
         .join(lists, "selection", "left")
     )
-    return sentiment_shares(pages).select("prompt_id", "profile_id", *_page_columns())
+    return sentiment_shares(pages).select("prompt_id", "profile_id", *page_columns())
 
 
 def selected_business_dashboard(
@@ -185,4 +205,4 @@ def listed_pages(
     theirs = label_sentiment(prefilter(reviews, shown, count))
     figures = business_dashboard(prefilter(businesses, shown, count), theirs)
     pages = figures.join(page_lists(theirs), "business_id", "left")
-    return lookup_join(listed, pages, ["business_id"], "term_id").select(*entry, *_page_columns())
+    return lookup_join(listed, pages, ["business_id"], "term_id").select(*entry, *page_columns())

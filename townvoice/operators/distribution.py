@@ -96,10 +96,15 @@ def prefilter(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table too small for one file split per core to all cores, ahead of heavy row work."""
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal a table too small for one file split per core to all cores, ahead of heavy row work.
+
+    With an `order`, each core gets a range of it.
+    """
     cores = task_slots(rows.sparkSession)
-    return rows if _input_splits(rows, _SMALLEST_SPLIT_BYTES) >= cores else rows.repartition(cores)
+    if _input_splits(rows, _SMALLEST_SPLIT_BYTES) >= cores:
+        return rows
+    return rows.repartitionByRange(cores, *order) if order else rows.repartition(cores)
 
 
 def long_task_count(rows: DataFrame) -> int:

@@ -167,10 +167,10 @@ def as_listings(documents: DataFrame) -> DataFrame:
     return listings.withColumn("categories", categories).drop("primary_category", "category_list")
 
 
-def as_reviews(documents: DataFrame) -> DataFrame:
-    """The raw reviews that gold review documents were made of."""
-    date = F.col("review_date").alias("date")
-    return documents.select("review_id", "business_id", "user_id", date, "stars", _own_words())
+def as_reviews(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw reviews that gold review documents were made of, and the columns in `keep`."""
+    date, text = F.col("review_date").alias("date"), _own_words()
+    return documents.select("review_id", "business_id", "user_id", date, "stars", text, *keep)
 
 
 def _own_words() -> Column:

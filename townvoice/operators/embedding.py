@@ -1,32 +1,34 @@
 """Turning gold documents and questions into unit vectors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DataType
 
 from townvoice.functions.matrices import to_lists, to_packed, unit_rows
 from townvoice.functions.text import utc_text
-from townvoice.functions.vectors import norm, unit_vector, unpack
+from townvoice.functions.vectors import (
+    STORED_FORMS,
+    norm,
+    stored_forms,
+    to_stored_forms,
+    unit_vector,
+    unpack,
+)
 from townvoice.models.encoders import Encoder
 from townvoice.operators.distribution import spread, task_slots
 from townvoice.operators.slicing import slice_corpus
-from townvoice.schemas import VECTOR
+from townvoice.schemas import BYTE_CODES, VECTOR
 
 
-def embedding_of(text: str, encoder: Encoder, packed: bool = False) -> Column:
-    """The column ``embedding``: a whole text as 32-bit floats of length 1, or all zeros.
-
-    Null counts as the empty text. The column's metadata names the encoder and is stored with it,
-    so that a store is never searched with the vectors of another encoder.
-    """
-    to_column = to_packed if packed else to_lists
-
-    @F.arrow_udf(BinaryType() if packed else VECTOR)
+def _encoded(
+    text: str, encoder: Encoder, kind: DataType, to_column: Callable[[np.ndarray], pa.Array]
+) -> Column:
+    @F.arrow_udf(kind)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, step = encoder.load(), encoder.batch_size
         for batch in batches:
@@ -36,7 +38,17 @@ def embedding_of(text: str, encoder: Encoder, packed: bool = False) -> Column:
                 raise ValueError(f"{encoder.name} gave {vectors.shape} for {len(texts)} texts")
             yield to_column(unit_rows(vectors).astype(np.float32))
 
-    return encode_texts(text).alias("embedding", metadata={"encoder": encoder.name})
+    return encode_texts(text)
+
+
+def embedding_of(text: str, encoder: Encoder, packed: bool = False) -> Column:
+    """The column ``embedding``: a whole text as 32-bit floats of length 1, or all zeros.
+
+    Null counts as the empty text. The column's metadata names the encoder and is stored with it,
+    so that a store is never searched with the vectors of another encoder.
+    """
+    form = (BinaryType(), to_packed) if packed else (VECTOR, to_lists)
+    return _encoded(text, encoder, *form).alias("embedding", metadata={"encoder": encoder.name})
 
 
 def require_encoder(store: DataFrame, encoder: Encoder) -> None:
@@ -47,8 +59,17 @@ def require_encoder(store: DataFrame, encoder: Encoder) -> None:
 
 
 def embed_documents(documents: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add the ``embedding`` of each ``document_text``, packed as stores keep it."""
-    return documents.select("*", embedding_of("document_text", encoder, packed=True))
+    """Add the ``embedding`` of each ``document_text`` and its byte codes, as stores keep them."""
+    forms = _encoded("document_text", encoder, STORED_FORMS, to_stored_forms)
+    embedding = F.col("forms.embedding").alias("embedding", metadata={"encoder": encoder.name})
+    encoded = documents.withColumn("forms", forms)
+    return encoded.select(*documents.columns, embedding, f"forms.{BYTE_CODES}")
+
+
+def with_stored_forms(vectors: DataFrame) -> DataFrame:
+    """The rows with each ``embedding`` packed and its byte codes added, as stores keep them."""
+    others = vectors.drop(*STORED_FORMS.names).columns
+    return vectors.withColumn("forms", stored_forms("embedding")).select(*others, "forms.*")
 
 
 def with_arrays(vectors: DataFrame) -> DataFrame:
@@ -72,14 +93,17 @@ def vector_metadata(documents: DataFrame) -> DataFrame:
 
 
 def build_vector_table(documents: DataFrame, encoder: Encoder, max_records: int = 0) -> DataFrame:
-    """The rows of a vector store. A `max_records` above 0 keeps that many, for a trial build."""
+    """The rows of a vector store. A `max_records` above 0 keeps that many, for a trial build.
+
+    Documents that lie in ranges of their ids stay so, and the vectors are never shuffled.
+    """
     if max_records:
         # Few rows end up in few tasks, however long the encoder takes over each of them.
         tasks = task_slots(documents.sparkSession)
-        chosen = slice_corpus(documents, max_records).repartition(tasks)
+        chosen = slice_corpus(documents, max_records).repartitionByRange(tasks, "position")
     else:
-        chosen = spread(documents)
-    return embed_documents(vector_metadata(chosen), encoder)
+        chosen = spread(documents, "document_id")
+    return embed_documents(vector_metadata(chosen.sortWithinPartitions("document_id")), encoder)
 
 
 def normalize_vectors(vectors: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ PAGE_LISTS = {
 }
 
 
-def _newest_first() -> list[Column]:
+def newest_first() -> list[Column]:
+    """The order of every list: undated reviews last, and ties by id."""
     return [F.desc_nulls_last("review_date"), F.col("review_id")]
 
 
@@ -29,12 +30,12 @@ def latest_reviews(reviews: DataFrame, *keys: str, n: int = 3) -> DataFrame:
 
     If the table is so large that ranking takes several shuffles, texts are fetched afterwards.
     """
-    grouped, newest_first = reviews.dropna(subset=keys), _newest_first()
+    grouped, order = reviews.dropna(subset=keys), newest_first()
     texts = [name for name in ("text", "document_text") if name in reviews.columns]
     if not (texts and heat_counts(reviews, n)):
-        return top_n(grouped, keys, newest_first, n)
+        return top_n(grouped, keys, order, n)
     wording = reviews.select("review_id", *texts).dropDuplicates(["review_id"])
-    return top_n(grouped.drop(*texts), keys, newest_first, n).join(wording, "review_id", "left")
+    return top_n(grouped.drop(*texts), keys, order, n).join(wording, "review_id", "left")
 
 
 def feedback_log(reviews: DataFrame, key: str = "business_id", n: int = LOG_LENGTH) -> DataFrame:
@@ -70,6 +71,6 @@ def page_lists(reviews: DataFrame, key: str = "business_id") -> DataFrame:
         admitted = F.when(F.col("sentiment").isin(sentiments), F.col("review_id"))
         return F.slice(list_in_order(admitted), 1, length)
 
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*_newest_first()))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*newest_first()))
     ranked = page_contenders(reviews, key).withColumn("rank", place)
     return ranked.groupBy(key).agg(*[newest(*rule).alias(n) for n, rule in PAGE_LISTS.items()])

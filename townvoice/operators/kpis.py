@@ -36,6 +36,11 @@ def add_tallies() -> list[Column]:
     return [F.sum(name).alias(name) for name in _TALLIES]
 
 
+def negated_tallies() -> list[Column]:
+    """Tallies that take their reviews out again when `add_tallies` pools them with others."""
+    return [(-F.col(name)).alias(name) for name in _TALLIES]
+
+
 def mean_stars() -> Column:
     """The mean of the stars behind some tallies; null if there are none."""
     return F.try_divide("star_sum", "rated").alias("avg_stars")

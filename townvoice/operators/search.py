@@ -23,9 +23,11 @@ from townvoice.operators.filters import (
     prepare_requests,
     searches,
 )
+from townvoice.operators.pruning import prune_vectors, rescore
 from townvoice.operators.ranking import top_n
 from townvoice.operators.similarity import InnerProduct, knn_join
 from townvoice.schemas import BUSINESS, REVIEW
+from townvoice.sources.layouts import Keys
 from townvoice.sources.tables import FILE
 from townvoice.sources.workspace import materialize
 
@@ -100,12 +102,30 @@ class SearchBatch:
         return rows.join(self.small(self.requests.select(on, request)), on)
 
 
+def _hopeless_requests(batch: SearchBatch, reviews: Corpus, survivors: DataFrame) -> Keys:
+    """The requests about one business whose reviews have all been ruled out by their bounds."""
+    scoped = batch.requests.select("query_id", "business_id").dropna()
+    theirs = reviews.indexed_reviews(Keys.of(scoped.select("business_id")))
+    near = survivors.join(theirs, "document_id").selectExpr("business_id AS own", "query_id AS asker")
+    is_hope = F.expr("business_id = own AND ifnull(query_id = asker, true)")
+    return Keys.of(scoped.join(near.distinct(), is_hope, "left_anti").select("query_id"))
+
+
 def nearest_candidates(batch: SearchBatch, corpus: Corpus) -> DataFrame:
-    """The over-fetched nearest vectors of the requests that search this corpus."""
+    """The over-fetched nearest vectors of the requests that search this corpus.
+
+    In a large store, a request gets none if it is already clear that none would pass its filters.
+    """
     depth = batch.overfetch.depth(corpus.kind).alias("depth")
     questions = batch.requests.where(searches(corpus.kind)).select("query_id", "embedding", depth)
-    scorer = InnerProduct(batch.decimals)
-    nearest = knn_join(questions, corpus.vectors, batch.max_depth, scorer=scorer)
+    if corpus.coded is None or is_quick_to_read(corpus.vectors):
+        scorer = InnerProduct(batch.decimals)
+        nearest = knn_join(questions, corpus.vectors, batch.max_depth, scorer=scorer)
+    else:
+        pruned = prune_vectors(questions, corpus.coded, batch.max_depth, batch.decimals)
+        if batch.names_businesses and corpus.by_business is not None:
+            pruned = map(_hopeless_requests(batch, corpus, pruned[1]).exclude, pruned)
+        nearest = rescore(*pruned, corpus.coded, batch.max_depth, batch.decimals)
     return nearest.selectExpr("query_id", "document_id", "score", "false AS backfilled")
 
 
@@ -116,9 +136,7 @@ def backfill_business(batch: SearchBatch, reviews: Corpus) -> DataFrame:
     That many always suffice, since each one that turns out to be a real hit fills a place itself.
     """
     batch = replace(batch, requests=batch.requests.where(searches(REVIEW)))
-    theirs = reviews.rows.join(batch.small(batch.requests), "business_id", "left_semi")
-    described = theirs.select("document_id", "business_id", rating_of(theirs), "sentiment")
-    indexed = reviews.having_vectors(described.dropDuplicates(["document_id"]))
+    indexed = reviews.indexed_reviews(Keys.of(batch.requests.select("business_id")))
     # Filters can't tell alike reviews apart, so a business shrinks before it meets its requests.
     alike = ["business_id", "rating", "sentiment"]
     leading = top_n(indexed, alike, ["document_id"], batch.max_top_k)
@@ -189,11 +207,10 @@ def rank_hits(hits: DataFrame) -> DataFrame:
 
 
 def _with_texts(batch: SearchBatch, ranked: DataFrame, corpora: Corpora) -> DataFrame:
-    """Fill in the ``document_text`` of final hits, reading only the files that hold them."""
+    """Fill in the ``document_text`` of final hits, reading only the row groups that hold them."""
     ranked = materialize(ranked)
-    names = [name for (name,) in ranked.select(FILE).distinct().collect()]
-    ids = batch.small(ranked.select("document_id"))
-    holders = corpora if None in names else [corpus.in_files(names) for corpus in corpora]
+    places = [Keys.of(ranked.select(name)) for name in ("document_id", FILE)]
+    ids, holders = batch.small(places[0].rows), [corpus.near(*places) for corpus in corpora]
     texts = merge_hits(c.documents(among=ids)["document_id", "document_text"] for c in holders)
     filled = ranked.drop("document_text").join(texts.dropDuplicates(["document_id"]), "document_id")
     return filled.select(ranked.columns)
@@ -213,8 +230,9 @@ def semantic_search(
     encoder) and any of `townvoice.schemas.SEARCH_OPTIONS`. `doc_type` and `top_k` apply where a
     request leaves them out. No request's hits depend on the other requests.
 
-    The vectors are scanned once, during this call. In large corpora, candidates are then filtered
-    and ranked on their narrow columns, and texts are read for the final hits only.
+    The vectors, or in a large store their byte codes, are scanned once, during this call. In large
+    corpora, candidates are then looked up by id, filtered and ranked on their narrow columns, and
+    texts are read for the final hits only.
     """
     if not any(corpora):
         return no_hits(requests)
@@ -224,8 +242,13 @@ def semantic_search(
     if corpora.reviews and batch.names_businesses:
         sources.append(backfill_business(batch, corpora.reviews))
     candidates = batch.small(materialize(merge_hits(sources)))
-    hits = merge_hits(filter_candidates(batch, candidates, corpus) for corpus in corpora)
+
+    def hits_in(holders: Iterable[Corpus]) -> DataFrame:
+        return merge_hits(filter_candidates(batch, candidates, corpus) for corpus in holders)
+
     if all(is_quick_to_read(corpus.rows) for corpus in corpora):
-        return rank_hits(hits.drop(FILE))
+        return rank_hits(hits_in(corpora).drop(FILE))
+    ids = Keys.of(candidates.select("document_id"))
+    hits = hits_in(corpus.near(ids) for corpus in corpora)
     textless = hits.withColumn("document_text", F.lit(None).cast("string"))
     return _with_texts(batch, rank_hits(textless), corpora).drop(FILE)

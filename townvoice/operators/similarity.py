@@ -104,6 +104,12 @@ def fields_of(rows: DataFrame, *names: str) -> list[StructField]:
     return [StructField(name, rows.schema[name].dataType) for name in names]
 
 
+def with_depth(questions: DataFrame, n: int) -> DataFrame:
+    """Give questions a ``depth`` of `n`, unless they have a lower one."""
+    depth = F.least("depth", F.lit(n)) if "depth" in questions.columns else F.lit(n)
+    return questions.withColumn("depth", depth.cast(LONG))
+
+
 def knn_join(
     questions: DataFrame,
     vectors: DataFrame,
@@ -117,9 +123,10 @@ def knn_join(
     """The exact `n` best ids for every question: ``query_id``, ``rank``, the id and ``score``.
 
     Ties go to the smaller id, and copies of a vector count once. A ``depth`` column in `questions`
-    lowers `n` for single questions. With `within`, a question sees only the vectors that equal it
-    in those columns. With `part`, an id has several vectors told apart by that column: its best
-    one counts. That column and the vectors' `carry` columns are returned too.
+    lowers `n` for single questions, and nothing below a question's ``floor`` is returned. With
+    `within`, a question sees only the vectors that equal it in those columns. With `part`, an id
+    has several vectors told apart by that column: its best one counts. That column and the vectors'
+    `carry` columns are returned too.
 
     Each task keeps its own best rows per question, so only those are ever shuffled.
     """
@@ -127,11 +134,11 @@ def knn_join(
     id_column = vectors.columns[0]
     labels = [id_column, part] if part else [id_column]
     kept = [*labels, *carry]
-    depth = F.least("depth", F.lit(n)) if "depth" in questions.columns else F.lit(n)
-    questions = questions.withColumn("depth", depth.cast(LONG))
+    questions = with_depth(questions, n)
 
     def keep_best(asked: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        shortlists = Shortlists(asked["depth"].to_numpy(), labels)
+        floors = asked["floor"].to_numpy() if "floor" in asked.column_names else np.nan
+        shortlists = Shortlists(asked["depth"].to_numpy(), labels, floors)
         for batch in batches:
             shortlists.offer(pa.table(batch.select(kept)), score_blocks(asked, batch))
         best = shortlists.result()

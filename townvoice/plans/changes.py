@@ -38,7 +38,7 @@ from townvoice.sources.workspace import materialize
 
 def _distinct_review_documents(data: Inputs) -> Table:
     gold = gold_table(data.spark, data.work_dir, REVIEW)
-    gold.replace(data.describe(REVIEW, distinct_reviews(data["reviews"])))
+    gold.replace(gold.arrange(data.describe(REVIEW, distinct_reviews(data["reviews"]))))
     return gold
 
 

@@ -56,7 +56,7 @@ _AFTER_BOTH_FEEDS = f"""
 UPDATED_BUSINESS_DASHBOARD = f"{_AFTER_BOTH_FEEDS} ({BUSINESS_DASHBOARD}))"
 UPDATED_BUSINESS_SEARCH = f"{_AFTER_BOTH_FEEDS} ({BUSINESS_SEARCH}))"
 
-_PAGE_LISTS = f"""
+UPDATED_PAGE_LISTS = f"""
     SELECT business_id,
         (list(review_id {NEWEST_FIRST}) FILTER (sentiment = 'positive'))[:6] AS praise,
         (list(review_id {NEWEST_FIRST}) FILTER (sentiment = 'negative'))[:6] AS complaints,
@@ -69,7 +69,7 @@ GOLD_OWNER_PORTAL = f"""
         ifnull(praise, []) AS praise_ids, ifnull(complaints, []) AS complaint_ids,
         ifnull(archive, []) AS archive_ids
     FROM ({UPDATED_BUSINESS_SEARCH}) JOIN ({UPDATED_BUSINESS_DASHBOARD}) page USING (business_id)
-    LEFT JOIN ({_PAGE_LISTS}) USING (business_id)"""
+    LEFT JOIN ({UPDATED_PAGE_LISTS}) USING (business_id)"""
 
 _CHANGED_TEXTS = f"""
     SELECT DISTINCT document_id, n.document_text,

@@ -13,7 +13,6 @@ from townvoice.functions.ratings import sentiment
 from townvoice.jobs.vectors import open_stores
 from townvoice.models.encoders import Encoder
 from townvoice.operators.corpora import Corpora, Corpus
-from townvoice.operators.distribution import spread
 from townvoice.operators.documents import business_documents, review_documents
 from townvoice.operators.embedding import embed_documents, vector_metadata
 from townvoice.schemas import BUSINESS, CORPORA, RAW_TABLE, REVIEW, TABLES
@@ -77,7 +76,7 @@ class Inputs:
     def stored_documents(self, corpus: str) -> Table:
         """A corpus's gold table, written to this run's folder."""
         table = gold_table(self.spark, self.work_dir, corpus)
-        table.replace(self.documents(corpus))
+        table.replace(table.arrange(self.documents(corpus)))
         return table
 
     def vectors(self, corpus: str) -> DataFrame:
@@ -97,8 +96,8 @@ class Inputs:
         """A folder of this run with a store for each corpus, its documents encoded once."""
         folder = f"{self.work_dir}/stores"
         for corpus in kinds:
-            documents = self.describe(corpus, spread(self[RAW_TABLE[corpus]]))
             store = vector_store(self.spark, folder, corpus)
+            documents = store.arrange(self.documents(corpus))
             store.replace(embed_documents(vector_metadata(documents), encoder))
         return folder
 

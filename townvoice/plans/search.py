@@ -1,5 +1,7 @@
 """Exact searches for the folder's search requests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from townvoice.jobs import search as store_search
@@ -7,11 +9,14 @@ from townvoice.jobs.vectors import import_vectors, open_stores
 from townvoice.models.encoders import word_encoder
 from townvoice.operators import filtered_search, keywords, search, search_variants
 from townvoice.operators.audit import per_corpus
+from townvoice.operators.embedding import with_stored_forms
 from townvoice.operators.filters import count_admitted, count_admitted_per_filter, prepare_requests
+from townvoice.operators.pruning import pruned_knn_join
 from townvoice.operators.similarity import knn_join
 from townvoice.plans.inputs import Inputs
 from townvoice.schemas import BUSINESS, CORPORA, REVIEW
-from townvoice.sources.stores import vector_store
+from townvoice.sources.stores import DOCUMENT_LAYOUT, vector_store
+from townvoice.sources.tables import Table
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,20 +39,26 @@ def compact_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_variants.compact_search(data["search_requests"], data.indexed_corpora())
 
 
-def _hits_in_one_store(data: Inputs, corpus: str) -> DataFrame:
-    import_vectors(data.indexed_corpus(corpus), vector_store(data.spark, data.work_dir, corpus))
+def _hits_in_stores(data: Inputs, *corpora: str) -> DataFrame:
+    for corpus in corpora:
+        import_vectors(data.indexed_corpus(corpus), vector_store(data.spark, data.work_dir, corpus))
     return search.semantic_search(data["search_requests"], open_stores(data.spark, data.work_dir))
 
 
 def search_with_missing_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits in a store folder in which only the businesses have been stored so far."""
-    hits = _hits_in_one_store(Inputs(spark, data_dir), BUSINESS)
+    hits = _hits_in_stores(Inputs(spark, data_dir), BUSINESS)
     return hits.select("query_id", "rank", "score", "document_id", "business_name")
 
 
 def retrieve_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review hits, backfill included, in a store made of the delivered review vectors."""
-    return _hits_in_one_store(Inputs(spark, data_dir), REVIEW).drop("price_range")
+    return _hits_in_stores(Inputs(spark, data_dir), REVIEW).drop("price_range")
+
+
+def stored_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of `semantic_search`, once the delivered vectors are stored for repeated search."""
+    return _hits_in_stores(Inputs(spark, data_dir), *CORPORA)
 
 
 def nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +67,15 @@ def nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_join(data.question_vectors(), data.review_vectors(), 50)
 
 
+def pruned_nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `nearest_reviews`, from a stored copy of which mostly byte codes are read."""
+    data, key = Inputs(spark, data_dir), ("review_id",)
+    layout = replace(DOCUMENT_LAYOUT, order=key, probed=key)
+    store = Table(spark, f"{data.work_dir}/coded_review_vectors", key, layout)
+    store.replace(with_stored_forms(store.arrange(data.review_vectors())))
+    return pruned_knn_join(data.question_vectors(), store.read(), 50)
+
+
 def request_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents of each corpus a request admits, to explain thin results."""
     data = Inputs(spark, data_dir)

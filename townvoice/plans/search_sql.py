@@ -85,6 +85,7 @@ def excerpt(width: int, newline: str = " ") -> str:
 
 
 SEMANTIC_SEARCH = hits_of("FROM search_requests")
+STORED_SEMANTIC_SEARCH = SEMANTIC_SEARCH
 
 TEXT_SEARCH = f"""
     SELECT query_id, rank, score, backfilled, document_id, document_type, business_name,
@@ -117,6 +118,7 @@ _REVIEW_SCORES = f"""
 RANKED_REVIEWS = f"""
     SELECT query_id, {_BEST_REVIEW_FIRST} AS rank, review_id, score FROM ({_REVIEW_SCORES})"""
 NEAREST_REVIEWS = f"SELECT * FROM ({RANKED_REVIEWS}) WHERE rank <= 50"
+PRUNED_NEAREST_REVIEWS = NEAREST_REVIEWS
 
 _ADMITTED = f"""
     SELECT query_id, document_id, document_type

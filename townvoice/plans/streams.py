@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townvoice.jobs.owner_pages import OwnerPages
 from townvoice.models.encoders import word_encoder
+from townvoice.operators.changes import unchanged
 from townvoice.operators.embedding import with_arrays
+from townvoice.operators.ranking import or_empty
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import REVIEW, REVIEWS
 from townvoice.sources.stores import gold_table, vector_store
@@ -41,7 +44,7 @@ def stream_review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews after the stream of changes, each with the change that made it."""
     data = Inputs(spark, data_dir)
     reviews = data.output("reviews", ("review_id",))
-    reviews.replace(data["reviews"].distinct().withColumn("change_id", F.lit(None).cast("long")))
+    reviews.replace(reviews.arrange(unchanged(data["reviews"].distinct())))
     changes = data.stream("review_changes")
     documents.stream_review_changes(changes, reviews, _catch_up(data)).awaitTermination()
     return reviews.read().select(*REVIEWS.names, "change_id")
@@ -71,6 +74,19 @@ def stream_complaint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read()
 
 
+def stream_owner_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored page after the streams of both feeds, with the terms that list its business."""
+    data = Inputs(spark, data_dir)
+    stored = OwnerPages(spark, data.work_dir)
+    stored.build(data["businesses"], data["reviews"])
+    feeds = data.stream("business_changes"), data.stream("review_changes")
+    dashboard.stream_owner_pages(*feeds, stored, _catch_up(data)).awaitTermination()
+    term_ids = F.sort_array(F.collect_list("term_id")).alias("term_ids")
+    pages, listed = stored.pages.read(), stored.find(data["lookup_terms"])
+    with_terms = pages.join(listed.groupBy("business_id").agg(term_ids), "business_id", "left")
+    return with_terms.select(*pages.columns, or_empty("term_ids"))
+
+
 def stream_chat_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search question of every user turn in the stream of chats."""
     data = Inputs(spark, data_dir)

@@ -1,7 +1,12 @@
 """The tables that `townvoice.plans.streams` ends up with, as batch queries in DuckDB SQL."""
 
 from townvoice.plans.answers_sql import CHAT_QUESTIONS
-from townvoice.plans.changes_sql import CHANGED_REVIEWS
+from townvoice.plans.changes_sql import (
+    CHANGED_REVIEWS,
+    UPDATED_BUSINESS_DASHBOARD,
+    UPDATED_BUSINESS_SEARCH,
+    UPDATED_PAGE_LISTS,
+)
 from townvoice.plans.dashboard_sql import HEADLINE_FIGURES, NEWEST_FIRST
 from townvoice.plans.documents_sql import DISTINCT_REVIEWS, GOLD_REVIEW_DOCUMENTS
 from townvoice.plans.search_sql import SEMANTIC_SEARCH
@@ -34,6 +39,15 @@ STREAM_COMPLAINT_ALERTS = f"""
     FROM ({DISTINCT_REVIEWS}) WHERE business_id IS NOT NULL AND date IS NOT NULL
     GROUP BY business_id, week_start HAVING neg_cnt >= 3 AND neg_pct >= 50"""
 
+STREAM_OWNER_PAGES = f"""
+    SELECT page.* EXCLUDE filled_stars, ifnull(praise, []) AS praise_ids,
+        ifnull(complaints, []) AS complaint_ids, ifnull(archive, []) AS archive_ids,
+        ifnull(terms, []) AS term_ids
+    FROM ({UPDATED_BUSINESS_DASHBOARD}) page LEFT JOIN ({UPDATED_PAGE_LISTS}) USING (business_id)
+    LEFT JOIN (
+        SELECT business_id, list(term_id ORDER BY term_id) AS terms
+        FROM ({UPDATED_BUSINESS_SEARCH}) GROUP BY business_id) USING (business_id)"""
+
 STREAM_CHAT_QUESTIONS = f"SELECT conv_id, turn, previous_turn, question FROM ({CHAT_QUESTIONS})"
 
 STREAM_SEARCH_REQUESTS = f"""

@@ -23,6 +23,9 @@ DOCUMENT_PREFIX = {BUSINESS: "doc_biz_", REVIEW: "doc_rev_"}
 RAW_TABLE = {BUSINESS: "businesses", REVIEW: "reviews"}
 ID_COLUMN = {BUSINESS: "business_id", REVIEW: "review_id"}
 
+# The column in which a store keeps each vector a second time, at one byte per value.
+BYTE_CODES = "byte_codes"
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 HOURS_COLUMNS = {day: f"hours_{day.lower()}" for day in WEEKDAYS}
 

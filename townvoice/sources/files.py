@@ -1,7 +1,5 @@
 """Looking into folders and moving files, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 PARQUET_FILES = "*.parquet"
@@ -18,13 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern. An absent folder has none."""
     file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        for entry in file_system.listStatus(location, matching):
-            yield entry.getPath().getName()
+    if not file_system.exists(location):
+        return []
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = file_system.listStatus(location, matching)
+    # As one text, they cross from the JVM in one call instead of three for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -113,7 +113,7 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     gives no rows.
     """
     table = Table(spark, path)
-    if files.exists(spark, path) and not table.is_started():
+    if files.exists(spark, path) and not table.exists():
         return spark.createDataFrame([], schema)
     rows = table.read()
     if len(rows._jdf.inputFiles()) > 1:

@@ -2,14 +2,29 @@
 
 from pyspark.sql import SparkSession
 
+from townvoice.schemas import BYTE_CODES
+from townvoice.sources.layouts import Layout
 from townvoice.sources.tables import Table
 
+# Documents are fetched by id, and the reviews of a changed listing by their business.
+DOCUMENT_LAYOUT = Layout(
+    order=("document_id",),
+    probed=("document_id", "business_id"),
+    bulky=("document_text", "embedding", BYTE_CODES),
+    group_rows=4096,
+)
+BUSINESS_INDEX_LAYOUT = Layout(order=("business_id", "document_id"), probed=("business_id",))
+
 _DOCUMENT_KEY = ("document_id",)
 
 
+def _documents(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, _DOCUMENT_KEY, DOCUMENT_LAYOUT, tracked=DOCUMENT_LAYOUT.probed)
+
+
 def gold_table(spark: SparkSession, gold_dir: str, corpus: str) -> Table:
     """The gold documents of a corpus."""
-    return Table(spark, f"{gold_dir}/{corpus}_documents", _DOCUMENT_KEY)
+    return _documents(spark, f"{gold_dir}/{corpus}_documents")
 
 
 def chunk_table(spark: SparkSession, chunk_dir: str, corpus: str) -> Table:
@@ -18,8 +33,14 @@ def chunk_table(spark: SparkSession, chunk_dir: str, corpus: str) -> Table:
 
 
 def vector_store(spark: SparkSession, store_dir: str, corpus: str) -> Table:
-    """A corpus's documents with their ``embedding``."""
-    return Table(spark, f"{store_dir}/{corpus}_vectors", _DOCUMENT_KEY)
+    """A corpus's documents with their ``embedding`` and its `BYTE_CODES`."""
+    return _documents(spark, f"{store_dir}/{corpus}_vectors")
+
+
+def business_index(store: Table) -> Table:
+    """The ids of a review store's documents by business, kept beside it."""
+    path, layout = f"{store.path}_by_business", BUSINESS_INDEX_LAYOUT
+    return Table(store.spark, path, layout.order, layout, keeps_deletions=False)
 
 
 def change_quarantine(table: Table) -> Table:

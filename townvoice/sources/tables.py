@@ -1,46 +1,36 @@
 """Plain Parquet folders that can be replaced, added to and merged into without risking their rows.
 
-Any Parquet reader can open a table's folder. What such readers skip lies in hidden subfolders::
+Any Parquet reader finds all current rows in a table's folder, and skips its hidden ``_table``::
 
-    *.parquet        the rows
-    _work/deleted    the keys that merges deleted, so that late rows don't revive them
-    _work/changes    merges that a stream has not published yet
-    _work/pending    writes under way
-    _work/retired    files that a write took the place of, kept for a retention job
-
-A write is first completed under ``pending``, and then a list of file moves is saved with it. If the
-job dies among those moves, whoever uses the table next finishes them. A table has one writer at a
-time.
+    _table/deleted   the keys that merges deleted, so that late rows don't revive them
+    _table/changes   what merges and appends changed, for the tables derived from this one
+    _table/state     the columns, the version, and the last batch of each stream
 """
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from posixpath import basename, join
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from townvoice.operators.distribution import broadcast_if_few, estimated_bytes
 from townvoice.sources import files
 from townvoice.sources.files import PARQUET_FILES
+from townvoice.sources.layouts import Keys, Layout, is_among
+from townvoice.sources.swaps import SwappedFolder
 from townvoice.sources.workspace import materialize
 
 DELETED = "_deleted"
 FILE = "_file"
+SIGN = "_sign"
 
-# Waiting changes are published once they have this share of the table's size. However small the
-# merges, rewriting so costs a bounded multiple of what they bring.
-PUBLISH_SHARE = 0.25
-
-_VERSION = "_version"
-_WORK = "_work"
-_DELETED, _CHANGES = f"{_WORK}/deleted", f"{_WORK}/changes"
-_PENDING, _RETIRED = f"{_WORK}/pending", f"{_WORK}/retired"
-_MOVES = "moves.json"
+_DELETED, _CHANGES, _STATE = "_table/deleted", "_table/changes", "_table/state"
 
 
 def fingerprint(*facts: object) -> str:
@@ -48,259 +38,255 @@ def fingerprint(*facts: object) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:32]
 
 
-def _union(one: DataFrame, other: DataFrame) -> DataFrame:
-    return one.unionByName(other, allowMissingColumns=True)
+def with_deletions(rows: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Rows together with others, or just their keys, that are marked as `DELETED`."""
+    marked = deleted.withColumn(DELETED, F.lit(True))
+    return rows.withColumn(DELETED, F.lit(False)).unionByName(marked, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class Table:
     """The table stored at `path`. `key` names the columns by which merges find their rows.
 
-    `options` go to the Parquet writer. Files that other systems wrote can be read as a table, but
-    are never written over.
+    The `layout` defaults to ranges of the key. Changes are noted in the `tracked` columns. Files
+    that other systems wrote can be read as a table, but are never written over.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout | None = None
+    tracked: tuple[str, ...] = ()
+    keeps_deletions: bool = True
 
     def exists(self) -> bool:
         """Whether anything but unfinished writes is stored here."""
-        self._finish_moves()
-        return any(self._names(".", f"[!._]{{{PARQUET_FILES},*=*}}"))
-
-    def is_started(self) -> bool:
-        """Whether anything is stored here, or a first write is under way or was killed."""
-        return self.exists() or any(self._names(_PENDING, "*"))
+        return any(self._folder.find("", f"[!._]{{{PARQUET_FILES},*=*}}"))
 
     def read(self, with_deleted: bool = False, with_file: bool = False) -> DataFrame:
         """The current rows. `with_deleted` adds the records of deletions, `with_file` `FILE`."""
         if not self.exists():
             raise FileNotFoundError(f"no finished table at {self.path}")
-        rows = self._scan(".", with_file)
-        if with_deleted and any(self._names(_DELETED)):
-            rows = _union(rows, self._scan(_DELETED, with_file).withColumn(DELETED, F.lit(True)))
-        if any(self._names(_CHANGES)):
-            latest = self._latest_changes(with_file)
-            rows = _union(rows.join(latest, list(self.key), "left_anti")[rows.columns], latest)
-        if DELETED not in rows.columns:
-            return rows.withColumn(DELETED, F.lit(False)) if with_deleted else rows
-        rows = rows.fillna({DELETED: False})
-        return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
+        rows = self._scan().selectExpr("*", *[f"_metadata.file_name AS {FILE}"] * with_file)
+        return with_deletions(rows, self._scan(_DELETED)) if with_deleted else rows
 
     def read_in_parts(self, part_bytes: int) -> tuple[list[DataFrame], str]:
-        """The published rows in disjoint parts that each read about `part_bytes` of files.
-
-        Also returns a fingerprint that stays the same only as long as the parts do.
-        """
-        rows = self._scan(".")
-        described = rows.selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_size",
-            "unix_millis(_metadata.file_modification_time)",
-        )
-        stored = sorted((unquote(uri), *facts) for uri, *facts in described.distinct().collect())
+        """The rows in parts of about `part_bytes`, and a fingerprint that changes with them."""
+        rows = self._scan()
+        facts = "file_path", "file_size", "file_modification_time"
+        described = rows.select(*(f"_metadata.{name}" for name in facts)).distinct().toArrow()
+        stored = sorted(zip(*described.to_pydict().values(), strict=True))
         groups: dict[int, list[str]] = {}
         seen = 0
-        for path, size, _ in stored:
-            groups.setdefault(seen // part_bytes, []).append(path)
+        for uri, size, _ in stored:
+            groups.setdefault(seen // part_bytes, []).append(unquote(uri))
             seen += size
         reader = self.spark.read.schema(rows.schema).option("basePath", self.path)
         parts = [reader.parquet(*paths) for paths in groups.values()] if len(groups) > 1 else [rows]
-        return parts, fingerprint(stored, list(groups.values()))
+        return parts, fingerprint([(*file, time.timestamp()) for *file, time in stored], groups)
 
-    def deletions(self) -> DataFrame | None:
-        """The published deletions as keys that are marked `DELETED`, if there are any."""
-        if not any(self._names(_DELETED)):
-            return None
-        return self._scan(_DELETED)[self._key()].withColumn(DELETED, F.lit(True))
+    def arrange(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        """Rows in this table's order, as `Layout.arrange` gives them."""
+        return self._layout.arrange(rows, count) if self._layout.order else rows
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content. They may be computed from the table itself."""
-        with self._new_write() as (write, moves):
-            moves += self._stage(rows, write) + self._retire(write, self._all_files())
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """Those rows whose key is neither stored nor was deleted."""
+        if not self.exists():
+            return rows
+        known = Keys.of(rows[self._key()]).select(self.read(with_deleted=True))
+        return Keys.of(known[self._key()]).exclude(rows)
+
+    def version(self) -> str | None:
+        """A name for the current content; None if this library did not write it."""
+        state = self._state()
+        return f"{state['lineage']}/{state['number']}" if state else None
 
-    def replace_in_parts(self, parts: Sequence[DataFrame], build_id: str) -> None:
-        """Like `replace`, for work too long to repeat: each part is saved as soon as it is done.
+    def origin(self) -> str | None:
+        """The version of its source that this table reflects, as its last writer gave it."""
+        return self._state().get("origin")
 
-        Calling again with the same `build_id` computes only the missing parts. Readers see the
-        previous content until all parts are there.
+    def changes_since(self, version: str | None) -> DataFrame | None:
+        """The `tracked` columns of what changed; None if unknown, as after a `replace`.
+
+        `SIGN` is 1 for a row that came, -1 for one that went, and 0 for a request to delete.
         """
-        if self.exists() and all(f"/{build_id}-" in name for name in self._all_files()):
+        state, (lineage, _, number) = self._state(), (version or "").partition("/")
+        if lineage != state.get("lineage"):
+            return None
+        noted = self.read().selectExpr(*self.tracked, f"0 AS {SIGN}", "0L AS number")
+        is_new = F.col("number").between(int(number) + 1, state["number"])
+        return self._scan(_CHANGES, noted.schema).where(is_new).drop("number")
+
+    def recover(self) -> None:
+        """Settle a write that was stopped. Every writer does this first, and no reader does."""
+        self._folder.recover()
+        if not self._state() and any(files.names(self.spark, self.path, "*")):
+            raise FileExistsError(f"{self.path} holds files that another system wrote")
+
+    def replace(self, rows: DataFrame, origin: str | None = None) -> None:
+        """Make `rows`, as they are partitioned, the whole content. They may come from the table."""
+        with self._draft() as draft:
+            self._save_state(draft, self._write_rows(rows, draft), origin=origin)
+        self._folder.swap(draft)
+
+    def replace_in_parts(
+        self, parts: Sequence[DataFrame], build: str, origin: str | None = None
+    ) -> None:
+        """Like `replace`, but called again with the same `build`, only missing parts are done."""
+        self.recover()
+        if self._state().get("build") == build:
             return
-        self._require_own()
-        folders, new = [], []
+        spark, folder, finished = self.spark, self._folder, {"_table", "_parts"}
+        draft = folder.work("pending", build)
         for number, part in enumerate(parts):
-            name = f"{build_id}-{number:06d}"
-            tries = (f"{_PENDING}/{found}" for found in self._names(_PENDING, f"{name}-*"))
-            done = next((f for f in tries if any(self._names(f, "_SUCCESS"))), None)
-            if not done:
-                new.append(done := f"{_PENDING}/{name}-{uuid4().hex[:12]}")
-                self._write(part, done)
-            folders.append(done)
-        with self._new_write() as (write, moves):
-            moves += [move for folder in folders for move in self._arrivals(folder)]
-            leftovers = (f"{_PENDING}/{name}" for name in self._names(_PENDING, "*"))
-            moves += self._retire(write, [*self._all_files(), *(set(leftovers) - set(new))])
-        for folder in new:
-            files.discard_own_folder(self.spark, f"{self.path}/{folder}")
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows as they are. Of calls that name the same `batch`, only the first has effect."""
-        name = batch and fingerprint(batch)
-        if self.exists():
-            if name and any(self._names(".", f"{name}-*")):
-                return
-            stored = self._scan(".").limit(0)
-            if unknown := set(rows.columns) - set(stored.columns):
-                raise ValueError(f"{self.path} has no column {', '.join(sorted(unknown))}")
-            rows = _union(stored, rows)
-        with self._new_write(name) as (write, moves):
-            moves += self._stage(rows, write)
-
-    def unknown(self, rows: DataFrame) -> DataFrame:
-        """Those rows whose key is neither stored nor was deleted. Only keys are read."""
-        if not self.exists():
-            return rows
-        key, count = self._key(), rows.count()
-        stored = self.read(with_deleted=True)[key]
-        known = stored.join(broadcast_if_few(rows[key], count), key, "left_semi").distinct()
-        return rows.join(broadcast_if_few(materialize(known), count), key, "left_anti")
-
-    def merge(self, rows: DataFrame, publish: bool = True) -> None:
-        """Add rows, at most one per key, in place of stored ones with that key.
+            receipt = join(draft, "_parts", f"{number}.json")
+            if not files.exists(spark, receipt):
+                for stray in set(files.names(spark, draft, "*")) - finished:
+                    folder.retire(join(draft, stray))
+                self._write_rows(part, draft)
+                added = set(files.names(spark, draft, PARQUET_FILES)) - finished
+                files.write_text(spark, receipt, json.dumps([*added, "_SUCCESS"]))
+            finished.update(json.loads(files.read_text(spark, receipt)))
+        self._save_state(draft, parts[0].drop(DELETED).schema, origin=origin, build=build)
+        folder.swap(draft)
+        for leftover in files.names(spark, folder.work("pending"), "*"):
+            folder.retire(folder.work("pending", leftover))
+
+    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
+        """Add rows as they are, unless they are a `batch` (stream, number) that was added."""
+        self.recover()
+        batches = self._state().get("batches", {})
+        if batch and batch[1] <= batches.get(batch[0], -1):
+            return
+        facts = {"origin": self.origin(), "batches": batches | dict([batch] if batch else [])}
+        is_first = not self.exists()
+        stored = (rows if is_first else self._scan()).limit(0)
+        if unknown := set(rows.columns) - set(stored.columns):
+            raise ValueError(f"{self.path} has no column {', '.join(sorted(unknown))}")
+        with self._draft() as draft:
+            schema = self._write_rows(stored.unionByName(rows, allowMissingColumns=True), draft)
+            added = self.spark.read.schema(schema).parquet(draft).withColumn(SIGN, F.lit(1))
+            outdated = self._save_state(draft, schema, None if is_first else added, **facts)
+        if is_first:
+            self._folder.swap(draft)
+        else:
+            self._folder.exchange(draft, outdated)
+
+    def merge(self, rows: DataFrame, origin: str | None = None) -> None:
+        """Add rows, at most one per key, rewriting only the files that hold those keys.
 
         A row with true in the optional column `DELETED` removes its key instead. Merging the same
         rows twice gives the same table, so a failed job can simply merge again.
-
-        Frequent small merges should turn `publish` off. They then write only their own rows, which
-        `read` sees at once, and plain readers when enough have gathered or `publish` is called.
         """
-        self._key()
+        key, is_deleted = self._key(), F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        rows = materialize(rows.withColumn(DELETED, is_deleted.eqNullSafe(True)))
+        self.recover()
         if not self.exists():
-            self.replace(rows)
+            self.replace(self.arrange(rows, rows.count()), origin)
             return
-        version = F.lit(len(list(self._names(_CHANGES))))
-        with self._new_write() as (write, moves):
-            moves += self._stage(rows.withColumn(_VERSION, version), write, _CHANGES)
-        waiting, stored = (self._scan(folder) for folder in (_CHANGES, "."))
-        if publish or estimated_bytes(waiting) >= PUBLISH_SHARE * estimated_bytes(stored):
-            self.publish()
-
-    def publish(self) -> None:
-        """Bring waiting merges into the plain files, rewriting only those that they affect."""
-        if not (self.exists() and (outdated := self._files(_CHANGES))):
+        keys, stored = Keys.of(rows[key]), self._scan()
+        rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        is_reshaped = rows.drop(DELETED).dtypes != stored.dtypes
+        if not (keys.count or is_reshaped or origin not in (None, self.origin())):
             return
-        key, stored, changes = self._key(), self._scan("."), self._latest_changes()
-        changed = self._scan(_CHANGES)[key]
-        changed = broadcast_if_few(changed, changed.count())
-        has_new_columns = bool(set(changes.columns) - {*stored.columns, DELETED})
-        rows = _union(stored.limit(0), changes)
-        for folder in (".", _DELETED):
-            if not any(self._names(folder)):
-                continue
-            old = self._scan(folder, with_file=True)
-            if has_new_columns:
-                affected = self._files(folder)
-            else:
-                holders = old.join(changed, key, "left_semi").select(FILE).distinct().collect()
-                affected = [f"{folder}/{name}" for (name,) in holders]
-                old = old.where(F.col(FILE).isin([name for (name,) in holders]))
-            kept = old.drop(FILE).join(changed, key, "left_anti")
-            rows = _union(rows, kept.withColumn(DELETED, F.lit(folder == _DELETED)))
-            outdated += affected
-        with self._new_write() as (write, moves):
-            moves += self._stage(rows, write) + self._retire(write, outdated)
+
+        with self._draft() as draft:
+            live, deleted = (rows.where(side).drop(DELETED) for side in (f"NOT {DELETED}", DELETED))
+            outdated = self._rewrite(draft, "", keys, live, is_reshaped)
+            if self.keeps_deletions:
+                outdated += self._rewrite(draft, _DELETED, keys, deleted)
+            changes = rows.selectExpr(*self.tracked, f"int(NOT {DELETED}) AS {SIGN}")
+            changes = changes.union(keys.select(stored).selectExpr(*self.tracked, "-1"))
+            outdated += self._save_state(draft, live.schema, changes, origin=origin)
+        self._folder.exchange(draft, outdated)
 
     def compact(self) -> None:
-        """Rewrite a table that many small writes have left in many small files."""
-        self.replace(self.read(with_deleted=True))
+        """Rewrite a table that many small writes have left in many files, and forget its changes."""
+        self.replace(self.arrange(self.read(with_deleted=True)), self.origin())
 
     def superseded(self) -> list[str]:
         """The folders that no new query will read, for a retention job to remove."""
-        return [f"{self.path}/{_RETIRED}/{name}" for name in self._names(_RETIRED, "*")]
+        retired = self._folder.work("retired")
+        return [join(retired, name) for name in files.names(self.spark, retired, "*")]
+
+    @property
+    def _folder(self) -> SwappedFolder:
+        return SwappedFolder(self.spark, self.path, (_DELETED, _CHANGES, _STATE))
+
+    @property
+    def _layout(self) -> Layout:
+        return self.layout or Layout(self.key, probed=self.key[:1])
 
     def _key(self) -> list[str]:
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge by")
         return list(self.key)
 
-    def _names(self, folder: str, pattern: str = PARQUET_FILES) -> Iterator[str]:
-        return files.names(self.spark, self._at(folder), pattern)
+    def _state(self) -> dict:
+        latest = max(self._folder.find(_STATE, "*.json"), key=basename, default=None)
+        return json.loads(files.read_text(self.spark, latest)) if latest else {}
 
-    def _at(self, folder: str) -> str:
-        return self.path if folder == "." else f"{self.path}/{folder}"
-
-    def _files(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._names(folder)]
-
-    def _all_files(self) -> list[str]:
-        return [name for folder in (".", _DELETED, _CHANGES) for name in self._files(folder)]
-
-    def _scan(self, folder: str, with_file: bool = False) -> DataFrame:
+    def _scan(self, subfolder: str = "", schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.option("pathGlobFilter", PARQUET_FILES)
-        rows = reader.parquet(self._at(folder), mergeSchema=folder == _CHANGES)
-        return rows.withColumn(FILE, F.col("_metadata.file_name")) if with_file else rows
-
-    def _latest_changes(self, with_file: bool = False) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(self._key()).orderBy(F.desc(_VERSION)))
-        numbered = self._scan(_CHANGES, with_file).withColumn(_VERSION, place)
-        return numbered.where(F.col(_VERSION) == 1).drop(_VERSION)
-
-    def _write(self, rows: DataFrame, folder: str, apart: bool = True) -> None:
-        writer = rows.write
-        if apart and DELETED in rows.columns:
-            writer = rows.fillna({DELETED: False}).write.partitionBy(DELETED)
+        if state := self._state():
+            reader = reader.schema(schema or StructType.fromJson(state["schema"]))
+        elif subfolder:
+            reader = reader.schema(self._scan().schema)
+        paths = [join(self.path, subfolder).rstrip("/")]
+        if not files.exists(self.spark, paths[0]):
+            paths = self._folder.find(subfolder, PARQUET_FILES)
+        return reader.parquet(*paths)
+
+    @contextmanager
+    def _draft(self) -> Iterator[str]:
+        self.recover()
+        draft = self._folder.work("pending", uuid4().hex)
         try:
-            marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            marked.options(**self.options).mode("append").parquet(self._at(folder))
+            yield draft
         except BaseException:
-            files.discard_own_folder(self.spark, self._at(folder))
+            files.discard_own_folder(self.spark, draft)
             raise
 
-    def _stage(self, rows: DataFrame, write: str, target: str = ".") -> list[tuple[str, str]]:
-        folder = f"{_PENDING}/{write}"
-        self._write(rows, folder, apart=target == ".")
-        if all(to.startswith(_DELETED) for _, to in self._arrivals(folder, target)):
-            # A table without rows still needs a file that tells its columns.
-            self._write(rows.drop(DELETED).limit(0), folder)
-        return self._arrivals(folder, target)
-
-    def _arrivals(self, folder: str, target: str = ".") -> list[tuple[str, str]]:
-        targets = {"": target, f"/{DELETED}=false": target, f"/{DELETED}=true": _DELETED}
-        write = folder.removeprefix(f"{_PENDING}/")
-        return [
-            (f"{folder}{side}/{name}", f"{to}/{write}-{name}")
-            for side, to in targets.items()
-            for name in self._names(folder + side)
-        ]
-
-    def _retire(self, write: str, paths: Iterable[str]) -> list[tuple[str, str]]:
-        return [(path, f"{_RETIRED}/{write}/{path}") for path in paths]
-
-    def _require_own(self) -> None:
-        if self.exists() and not files.exists(self.spark, self._at(_WORK)):
-            raise FileExistsError(f"{self.path} holds Parquet files that another system wrote")
-
-    @contextmanager
-    def _new_write(self, name: str | None = None) -> Iterator[tuple[str, list[tuple[str, str]]]]:
-        """A name for a write, and a list for its moves, which are then all made or none of them."""
-        self._require_own()
-        write, moves = f"{name}-{uuid4().hex[:12]}" if name else uuid4().hex, []
-        yield write, moves
-        folder = self._at(f"{_PENDING}/{write}")
-        files.write_text(self.spark, f"{folder}/{_MOVES}", json.dumps(moves))
-        self._make(moves)
-        files.discard_own_folder(self.spark, folder)
-
-    def _make(self, moves: Iterable[Sequence[str]]) -> None:
-        for source, target in moves:
-            files.move(self.spark, self._at(source), self._at(target))
-
-    def _finish_moves(self) -> None:
-        for write in self._names(_PENDING, "*"):
-            folder = f"{_PENDING}/{write}"
-            if any(self._names(folder, _MOVES)):
-                moves = json.loads(files.read_text(self.spark, self._at(f"{folder}/{_MOVES}")))
-                self._make([*moves, *self._retire(write, [folder])])
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        options = self._layout.options if self._layout.order else {}
+        rows.write.options(**options).parquet(folder, "append")
+
+    def _write_rows(self, rows: DataFrame, draft: str) -> StructType:
+        """Write live rows and deletions apart. Even without rows, a file tells the columns."""
+        if DELETED in rows.columns:
+            is_deleted = F.col(DELETED).eqNullSafe(True)
+            deleted, rows = (rows.where(side).drop(DELETED) for side in (is_deleted, ~is_deleted))
+            if self.keeps_deletions and not deleted.isEmpty():
+                self._write(deleted, join(draft, _DELETED))
+        self._write(rows, draft)
+        return rows.schema
+
+    def _rewrite(
+        self, draft: str, subfolder: str, keys: Keys, new: DataFrame, all_files: bool = False
+    ) -> list[str]:
+        """Draft the files that hold `keys` with `new` rows in place of theirs, and name them."""
+        holders = files.names(self.spark, join(self.path, subfolder), PARQUET_FILES)
+        if holders:
+            old = self._scan(subfolder).withColumn(FILE, F.col("_metadata.file_name"))
+            if not all_files:
+                holders = [name for (name,) in keys.select(old)[[FILE]].distinct().collect()]
+            kept = keys.exclude(old.where(is_among(FILE, holders))).drop(FILE)
+            new = new.unionByName(kept, allowMissingColumns=True)
+        if (count := new.count()) or holders:
+            self._write(self.arrange(new, count), join(draft, subfolder))
+        return [join(subfolder, name) for name in holders]
+
+    def _save_state(
+        self, draft: str, schema: StructType, changes: DataFrame | None = None, **facts: object
+    ) -> list[str]:
+        """Give a draft the next version, and return the files of earlier ones."""
+        state = {"number": -1, "batches": {}, **self._state(), "build": None, **facts}
+        state |= {"number": state["number"] + 1, "schema": schema.jsonValue()}
+        if changes is not None and self.tracked:
+            noted = changes.selectExpr(*self.tracked, SIGN, f"{state['number']}L AS number")
+            noted.hint("rebalance").write.parquet(join(draft, _CHANGES))
+        else:
+            state["lineage"] = uuid4().hex
+        name = f"{state['number']:012d}-{uuid4().hex}.json"
+        files.write_text(self.spark, join(draft, _STATE, name), json.dumps(state))
+        return [join(_STATE, basename(path)) for path in self._folder.find(_STATE, "*.json")]

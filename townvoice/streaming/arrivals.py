@@ -76,17 +76,22 @@ class Schedule:
 
     def merge(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Merge each batch of new or changed rows into `table`."""
-        return self.start(stream, lambda rows: table.merge(rows, publish=False))
+        return self.start(stream, table.merge)
 
     def append(
-        self, stream: DataFrame, results: Callable[[DataFrame], DataFrame], table: Table
+        self,
+        stream: DataFrame,
+        results: Callable[[DataFrame], DataFrame],
+        table: Table,
+        afterwards: Callable[[Table], None] = lambda _: None,
     ) -> StreamingQuery:
         """Add the `results` of each batch to `table`, without reading or rewriting earlier rows."""
 
         def add(rows: DataFrame, number: int) -> None:
             # A query keeps its id for as long as it resumes from the same checkpoint.
             query = json.loads(read_text(table.spark, f"{self.checkpoint}/metadata"))["id"]
-            table.append(results(rows), batch=f"{query}/{number}")
+            table.append(results(rows), batch=(query, number))
+            afterwards(table)
 
         return self._start(stream, add)
 

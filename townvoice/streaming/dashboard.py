@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from townvoice.functions.ratings import percent
+from townvoice.jobs.owner_pages import OwnerPages
 from townvoice.operators.documents import label_sentiment
 from townvoice.operators.feedback import recent_opinions
 from townvoice.operators.kpis import KPI_COLUMNS, sentiment_shares, tally_reviews
+from townvoice.sources.layouts import Keys
 from townvoice.sources.tables import DELETED, Table
 from townvoice.streaming.arrivals import Schedule
 from townvoice.streaming.documents import first_deliveries
@@ -65,9 +67,24 @@ def stream_recent_feedback(reviews: DataFrame, lists: Table, schedule: Schedule)
     def update(batch: DataFrame) -> None:
         candidates = batch
         if lists.exists():
-            touched = batch.select("business_id", "sentiment").distinct()
-            listed = lists.read().join(touched, touched.columns, "left_semi")
+            listed = Keys.of(batch.select("business_id", "sentiment")).select(lists.read())
             candidates = batch.unionByName(listed.drop("rank"))
-        lists.merge(recent_opinions(candidates.distinct()), publish=False)
+        lists.merge(recent_opinions(candidates.distinct()))
 
     return schedule.start(label_sentiment(_ratings(reviews)), update)
+
+
+def stream_owner_pages(
+    business_changes: DataFrame, review_changes: DataFrame, pages: OwnerPages, schedule: Schedule
+) -> StreamingQuery:
+    """Keep built pages and their selector current as the changes of both feeds arrive.
+
+    The feeds form one stream, so that each table has a single writer.
+    """
+    feeds = {"listing": business_changes, "review": review_changes}
+    one, other = (feed.select(F.struct("*").alias(name)) for name, feed in feeds.items())
+
+    def update(batch: DataFrame) -> None:
+        pages.apply_changes(*(batch.dropna(subset=name).select(f"{name}.*") for name in feeds))
+
+    return schedule.start(one.unionByName(other, allowMissingColumns=True), update)

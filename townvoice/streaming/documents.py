@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from townvoice.functions.listings import document_id
+from townvoice.jobs.business_index import update_business_index
 from townvoice.jobs.changes import merge_changes
 from townvoice.models.encoders import Encoder
 from townvoice.operators.documents import distinct_reviews, review_documents
@@ -69,10 +70,10 @@ def stream_review_vectors(
         documents = review_documents(_new_to(store, batch), businesses, as_of)
         return build_vector_table(documents, encoder)
 
-    return schedule.append(reviews, encode, store)
+    return schedule.append(reviews, encode, store, afterwards=update_business_index)
 
 
 def stream_review_changes(changes: DataFrame, reviews: Table, schedule: Schedule) -> StreamingQuery:
     """Apply edits and deletions, in whatever order they arrive, to a table keyed by review id."""
-    apply = partial(merge_changes, reviews, id_column="review_id", publish=False)
+    apply = partial(merge_changes, reviews, id_column="review_id")
     return schedule.start(changes, apply)

@@ -12,6 +12,7 @@ from townvoice.operators.filters import prepare_requests
 from townvoice.operators.search import semantic_search
 from townvoice.operators.search_variants import summarize_hits
 from townvoice.operators.similarity import Conditions, threshold_join
+from townvoice.sources.layouts import Keys
 from townvoice.sources.tables import Table
 from townvoice.streaming.arrivals import Schedule
 
@@ -32,9 +33,9 @@ def stream_chat_questions(turns: DataFrame, questions: Table, schedule: Schedule
         if not questions.exists():
             questions.merge(remember_previous_turn(arrived))
             return
-        known = questions.read().join(arrived.select("conv_id").distinct(), "conv_id", "left_semi")
+        known = Keys.of(arrived.select("conv_id")).select(questions.read())
         history = known.select(arrived.columns).union(arrived).distinct()
-        questions.merge(remember_previous_turn(history).subtract(known), publish=False)
+        questions.merge(remember_previous_turn(history).subtract(known))
 
     return schedule.start(turns, update)
 
