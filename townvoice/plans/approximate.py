@@ -1,12 +1,25 @@
 """Searches that give up a little recall to do much less work or keep a much smaller store."""
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townvoice.jobs.indexes import read_cell_index, write_cell_index
+from townvoice.jobs.review_index import ReviewIndex
+from townvoice.models.encoders import word_encoder
 from townvoice.operators import filtered_search
 from townvoice.operators.cell_index import CellIndex, approximate_neighbors, search_cells
 from townvoice.operators.compression import compress_vectors, search_compressed
-from townvoice.plans.inputs import Inputs
+from townvoice.operators.documents import distinct_reviews
+from townvoice.operators.slicing import slice_corpus
+from townvoice.plans.inputs import LOAD_TIME, Inputs
+from townvoice.schemas import REVIEW
+from townvoice.sources.stores import gold_table
+
+INDEX_RANGES = 4
 
 
 def _stored_index(vectors: DataFrame, path: str) -> CellIndex:
@@ -32,6 +45,34 @@ def approximate_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame
     return hits.select("query_id", "rank", "document_id", "score")
 
 
+def review_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten near-best documents per question, from an index that was combined and then updated.
+
+    Four ranges of the reviews are indexed side by side, as separate jobs would. Their indexes are
+    combined, and both change feeds are carried into the result.
+    """
+    data, encoder = Inputs(spark, data_dir), word_encoder()
+    gold = gold_table(spark, data.work_dir, REVIEW)
+    gold.replace(gold.arrange(data.describe(REVIEW, distinct_reviews(data["reviews"]))))
+    size = max(math.ceil(gold.read().count() / INDEX_RANGES), 1)
+
+    @inheritable_thread_target(spark)
+    def index_range(number: int) -> ReviewIndex:
+        part = ReviewIndex(spark, f"{data.work_dir}/range-{number}", encoder)
+        part.build(slice_corpus(gold.read(), size, number * size).drop("position"))
+        return part
+
+    with ThreadPoolExecutor(INDEX_RANGES) as pool:
+        parts = list(pool.map(index_range, range(INDEX_RANGES)))
+    index = ReviewIndex(spark, f"{data.work_dir}/index", encoder)
+    index.combine(parts, data["businesses"], LOAD_TIME)
+    index.apply_changes(data["business_changes"], data["review_changes"], LOAD_TIME)
+    count = F.lit(index.size()).cast("long").alias("indexed_count")
+    return index.search(data["search_requests"]).select(
+        "query_id", "rank", "document_id", "score", "business_name", "document_text", count
+    )
+
+
 def compressed_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten reviews per request, from a stored copy of the vectors at a quarter of their size."""
     data = Inputs(spark, data_dir)
