@@ -73,7 +73,7 @@ def before_actions(spark: SparkSession, look: Callable[[DataFrame], None]) -> It
 
     frames = type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("checkpoint", "collect", "count", "toArrow"):
+        for name in ("checkpoint", "collect", "count", "persist", "toArrow"):
             patch.setattr(frames, name, watched(getattr(frames, name)))
         patch.setattr(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet))
         yield

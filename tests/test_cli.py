@@ -1,5 +1,7 @@
 """The command line, from raw tables to an answer."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import connect
@@ -69,6 +71,24 @@ def test_a_delivery_is_published_with_the_raw_tables(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/review_documents").count() == 954 + 3
 
 
+def test_stored_pages_and_an_index_serve_single_requests(spark, odd_dir, tmp_path, capsys):
+    raw = [f"{odd_dir}/businesses.parquet", f"{odd_dir}/reviews.parquet"]
+    gold, pages, part, index, quiet = (f"{tmp_path}/{name}" for name in "abcde")
+    Path(quiet).mkdir()
+    main(["build-pages", *raw, pages])
+    main(["follow-pages", quiet, quiet, pages, f"{tmp_path}/checkpoint"])
+    for wanted in (["--business-id", "b00"], ["--term", "palace"]):
+        main(["look-up", pages, *wanted])
+        assert "archive_ids" in capsys.readouterr().out
+
+    main(["build-gold", *raw, gold])
+    main(["build-index", gold, part, "--offset", "893"])
+    main(["combine-indexes", raw[0], index, part])
+    main(["update-index", quiet, quiet, index])
+    main(["search-index", index, "--question", "slow staff"])
+    assert capsys.readouterr().out.count("doc_rev_") == 7
+
+
 def test_plans_run_by_name(spark, odd_dir, capsys):
     main(["plan", odd_dir, "dashboard.review_coverage"])
     assert "954" in capsys.readouterr().out

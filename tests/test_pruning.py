@@ -1,5 +1,6 @@
 """Pruning by byte codes changes no row, and a store is read only where it has to be."""
 
+import shutil
 from dataclasses import replace
 from datetime import datetime
 
@@ -34,6 +35,7 @@ from townvoice.streaming.arrivals import Schedule, read_arrivals
 from townvoice.streaming.documents import stream_review_vectors
 
 REVIEW_COUNT = 16_000
+WORDS = word_encoder()
 FLOATS = st.floats(width=32, allow_nan=False, allow_infinity=False)
 
 
@@ -44,9 +46,11 @@ def test_the_bound_holds_for_any_finite_floats(vectors):
     coded = ByteCodes.unpack(ByteCodes.of(vectors).packed()[1:])
     # The worst question points along what the codes lost.
     lost = vectors[1:] - coded.codes * coded.steps[:, None]
-    directions = unit_rows(np.vstack([vectors, lost]))
+    directions = unit_rows(np.vstack([vectors, lost, np.eye(1, vectors.shape[1])]))
     excess = coded.upper_bounds(directions) - vectors[1:] @ directions.T
     assert ((0 <= excess) & (excess <= 2 * coded.errors[:, None])).all()
+    tighter = coded.pair_errors(np.arange(5)[:, None], abs(directions).sum(axis=1))
+    assert (abs(excess - coded.errors[:, None]) <= tighter).all()
 
 
 def brute_force(asked: np.ndarray, stored: list[tuple], depths: list[int], decimals) -> list[tuple]:
@@ -118,31 +122,58 @@ def made_up_reviews(spark, start: int, end: int):
     )
 
 
-@pytest.fixture
-def folder(spark, tmp_path, monkeypatch) -> str:
-    """Gold tables and stores with many small row groups, which are searched as large ones are."""
+def shrink_row_groups(patch) -> None:
     for name, rows in {"DOCUMENT_LAYOUT": 32, "BUSINESS_INDEX_LAYOUT": 100}.items():
-        monkeypatch.setattr(stores, name, replace(getattr(stores, name), group_rows=rows))
-    monkeypatch.setattr(search, "is_quick_to_read", lambda _: False)
+        patch.setattr(stores, name, replace(getattr(stores, name), group_rows=rows))
+
+
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory) -> str:
+    path = str(tmp_path_factory.mktemp("built"))
     listings = frame(spark, "businesses", [{"business_id": f"b{n}"} for n in range(800)])
     reviews = review_documents(made_up_reviews(spark, 0, REVIEW_COUNT), listings, LOAD_TIME)
-    for corpus, documents in {"business": business_documents(listings), "review": reviews}.items():
-        gold = gold_table(spark, str(tmp_path), corpus)
-        gold.replace(gold.arrange(unchanged(documents), documents.count()))
-    build_vector_stores(spark, str(tmp_path), str(tmp_path), word_encoder())
-    return str(tmp_path)
+    with pytest.MonkeyPatch.context() as patch:
+        shrink_row_groups(patch)
+        for corpus, rows in {"business": business_documents(listings), "review": reviews}.items():
+            gold = gold_table(spark, path, corpus)
+            gold.replace(gold.arrange(unchanged(rows), rows.count()))
+        build_vector_stores(spark, path, path, WORDS)
+    return path
+
+
+@pytest.fixture
+def folder(built, tmp_path, monkeypatch) -> str:
+    """Gold tables and stores with many small row groups, which are searched as large ones are."""
+    shrink_row_groups(monkeypatch)
+    monkeypatch.setattr(search, "is_quick_to_read", lambda _: False)
+    return str(shutil.copytree(built, tmp_path / "copy"))
 
 
 def test_a_question_reads_all_codes_and_little_else(spark, folder, monkeypatch):
     with rows_read(spark) as read:
-        hits = tuples(text_search(spark, "w1 w2 w3", folder, word_encoder(), doc_type="review"))
+        hits = tuples(text_search(spark, "w1 w2 w3", folder, WORDS, doc_type="review"))
     assert read["review_vectors.byte_codes"] == REVIEW_COUNT
     for column in ("embedding", "city"):
         assert 50 <= read[f"review_vectors.{column}"] < REVIEW_COUNT / 10
     assert 5 <= read["review_vectors.document_text"] <= 5 * 32
 
     monkeypatch.setattr(search, "is_quick_to_read", lambda _: True)
-    assert hits == tuples(text_search(spark, "w1 w2 w3", folder, word_encoder(), doc_type="review"))
+    assert hits == tuples(text_search(spark, "w1 w2 w3", folder, WORDS, doc_type="review"))
+
+
+def test_requests_about_one_business_keep_their_hits_when_others_are_hopeless(
+    spark, folder, monkeypatch
+):
+    (own,) = made_up_reviews(spark, 7, 8).collect()
+    asked = [
+        {"query_id": n, "question": own.text, "business_id": f"b{n}", "top_k": 2} for n in range(9)
+    ]
+    requests, corpora = frame(spark, "search_requests", asked), open_stores(spark, folder, WORDS)
+    options = {"doc_type": "review", "overfetch": search.Overfetch(reviews_of_one_business=20)}
+    hits = search.semantic_search(requests, corpora, **options).collect()
+    assert 1 <= sum(not hit.backfilled for hit in hits) < 9 and len(hits) == 18
+    monkeypatch.setattr(search, "is_quick_to_read", lambda _: True)
+    assert sorted(hits) == tuples(search.semantic_search(requests, corpora, **options))
 
 
 def test_backfill_reads_only_the_business_that_was_asked_about(spark, folder):
@@ -187,7 +218,7 @@ def test_ten_changes_cost_ten_documents(spark, folder, tmp_path, monkeypatch):
         assert refresh_vector_store(gold, store, recording_encoder(journal)).count() == 10
     assert digested == [8, 8] and len(journal.take()) == 5
     assert read["review_documents"] <= 10 * 32
-    fresh = build_vector_table(gold.read(), word_encoder())
+    fresh = build_vector_table(gold.read(), WORDS)
     assert tuples(store.read(), *fresh.columns) == tuples(fresh)
     assert_index_matches(store)
 
@@ -198,7 +229,7 @@ def test_a_stream_batch_of_ten_reads_ten_row_groups_and_rewrites_nothing(spark,
     arriving, schedule = read_arrivals(spark, f"{tmp_path}/inbox", REVIEWS), f"{tmp_path}/resume"
     before = data_files(store) | data_files(business_index(store))
     with rows_read(spark) as read:
-        query = stream_review_vectors(arriving, listings, store, word_encoder(), Schedule(schedule))
+        query = stream_review_vectors(arriving, listings, store, WORDS, Schedule(schedule))
         query.awaitTermination()
     assert 5 <= read["review_vectors"] <= 10 * 32
     assert before < data_files(store) | data_files(business_index(store))

@@ -12,8 +12,10 @@ from townvoice.jobs.changes import apply_changes
 from townvoice.jobs.end_to_end import raw_to_answers
 from townvoice.jobs.gold import build_gold_layer, open_directory, report_rows, write_chunks
 from townvoice.jobs.ingest import ingest_dump, validate_raw_tables
+from townvoice.jobs.owner_pages import OwnerPages
 from townvoice.jobs.portal import browse_portal, open_page
 from townvoice.jobs.publication import publish_delivery
+from townvoice.jobs.review_index import ReviewIndex
 from townvoice.jobs.search import as_requests, text_search
 from townvoice.jobs.vectors import (
     build_vector_stores,
@@ -25,6 +27,7 @@ from townvoice.models.encoders import Encoder, word_encoder
 from townvoice.operators.directory import search_businesses
 from townvoice.operators.kpis import business_dashboard
 from townvoice.operators.search_variants import list_hits
+from townvoice.operators.slicing import slice_corpus
 from townvoice.schemas import CORPORA, RAW_TABLE, REVIEW, REVIEWS, SEARCH_OPTIONS, TABLES
 from townvoice.session import build_session
 from townvoice.settings import configured_generator, configured_sentence_model
@@ -32,6 +35,7 @@ from townvoice.sources.raw import read_layer
 from townvoice.sources.stores import gold_table, vector_store
 from townvoice.sources.tables import Table
 from townvoice.streaming.arrivals import Schedule, await_all, read_arrivals
+from townvoice.streaming.dashboard import stream_owner_pages
 from townvoice.streaming.documents import stream_review_documents, stream_review_vectors
 
 _ARGUMENT_HELP = {
@@ -46,10 +50,13 @@ _ARGUMENT_HELP = {
     "gold_dir": "folder of the gold tables",
     "chunk_dir": "folder of the chunk tables",
     "store_dir": "folder of the vector stores",
+    "index_dir": "folder of an approximate review index",
+    "pages_dir": "folder of the stored pages and their selector",
     "answers": "table in which answers are kept",
     "work_dir": "folder for everything that the run builds",
     "data_dir": "folder with the input tables as <name>.parquet",
 }
+_FEEDS = ("business_changes", "review_changes")
 _ANSWER_COLUMNS = ("question", "answer", "source_ids", "error")
 
 
@@ -112,8 +119,7 @@ def verify_stores(spark: SparkSession, args: Namespace) -> None:
 
 def update_gold(spark: SparkSession, args: Namespace) -> None:
     """Merge change feeds into the gold documents."""
-    feeds = _input(spark, args, "business_changes"), _input(spark, args, "review_changes")
-    apply_changes(args.gold_dir, *feeds)
+    apply_changes(args.gold_dir, *(_input(spark, args, feed) for feed in _FEEDS))
 
 
 def update_stores(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +164,57 @@ def page(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_page(spark, args.gold_dir, args.business_id, args.business_name)
 
 
+def build_pages(spark: SparkSession, args: Namespace) -> None:
+    """Store every business's page, and the selector's postings."""
+    raw = _input(spark, args, "businesses"), _input(spark, args, "reviews")
+    OwnerPages(spark, args.pages_dir).build(*raw)
+
+
+def follow_pages(spark: SparkSession, args: Namespace) -> None:
+    """Keep stored pages and their selector current as change files arrive."""
+    feeds = (read_arrivals(spark, getattr(args, feed), TABLES[feed]) for feed in _FEEDS)
+    schedule = Schedule(args.checkpoint, args.interval)
+    await_all(stream_owner_pages(*feeds, OwnerPages(spark, args.pages_dir), schedule))
+
+
+def look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one stored page, or those of the businesses that match a term, without a scan."""
+    pages = OwnerPages(spark, args.pages_dir)
+    if args.term is None:
+        return pages.page(args.business_id)
+    return pages.browse(args.term).drop("term_id").orderBy("rank")
+
+
+def _index(spark: SparkSession, folder: str) -> ReviewIndex:
+    return ReviewIndex(spark, folder, _encoder(spark))
+
+
+def build_index(spark: SparkSession, args: Namespace) -> None:
+    """Encode and index the gold reviews, or one range of them."""
+    documents = gold_table(spark, args.gold_dir, REVIEW).read()
+    if args.max_records or args.offset:
+        distinct = documents.dropDuplicates(["document_id"])
+        documents = slice_corpus(distinct, args.max_records, args.offset).drop("position")
+    _index(spark, args.index_dir).build(documents)
+
+
+def combine_indexes(spark: SparkSession, args: Namespace) -> None:
+    """Make one index of several, without encoding anything again."""
+    parts = [_index(spark, folder) for folder in args.parts]
+    _index(spark, args.index_dir).combine(parts, _input(spark, args, "businesses"))
+
+
+def update_index(spark: SparkSession, args: Namespace) -> None:
+    """Carry change feeds into a combined index."""
+    _index(spark, args.index_dir).apply_changes(*(_input(spark, args, feed) for feed in _FEEDS))
+
+
+def search_index(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List ten near-best reviews per question, reading only a part of an index."""
+    questions = Table(spark, args.questions).read() if args.questions else args.question
+    return _index(spark, args.index_dir).search(questions)
+
+
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the documents that match questions."""
     hits = text_search(spark, _requests(spark, args), args.store_dir, _encoder(spark))
@@ -214,6 +271,11 @@ def _parser() -> ArgumentParser:
             added.add_argument(path, help=_ARGUMENT_HELP[path])
         return added
 
+    def take_questions(asking: ArgumentParser) -> None:
+        source = asking.add_mutually_exclusive_group(required=True)
+        source.add_argument("--question", help="one question")
+        source.add_argument("--questions", help="Parquet with query_id, question and any options")
+
     command(ingest, "dump_lines", "raw_dir")
     command(validate, "businesses", "reviews", "failures")
     command(build_gold, "businesses", "reviews", "gold_dir")
@@ -225,9 +287,24 @@ def _parser() -> ArgumentParser:
     command(verify_stores, "gold_dir", "store_dir")
     command(update_gold, "business_changes", "review_changes", "gold_dir")
     command(update_stores, "gold_dir", "store_dir")
-    command(follow, "businesses", "reviews", "gold_dir", "store_dir", "checkpoint").add_argument(
-        "--interval", help='like "1 minute"; without it, stop after the files that are there'
+    for following in (
+        command(follow, "businesses", "reviews", "gold_dir", "store_dir", "checkpoint"),
+        command(follow_pages, *_FEEDS, "pages_dir", "checkpoint"),
+    ):
+        following.add_argument(
+            "--interval", help='like "1 minute"; without it, stop after the files that are there'
+        )
+    command(build_pages, "businesses", "reviews", "pages_dir")
+    wanted = command(look_up, "pages_dir").add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--business-id")
+    wanted.add_argument("--term", help="any part of a name, city or category")
+    indexing = command(build_index, "gold_dir", "index_dir")
+    indexing.add_argument("--offset", type=int, default=0, help="documents to skip, by id")
+    indexing.add_argument("--max-records", type=int, default=0, help="0 means all")
+    command(combine_indexes, "businesses", "index_dir").add_argument(
+        "parts", nargs="+", help="the folders of the indexes to combine"
     )
+    command(update_index, *_FEEDS, "index_dir")
     for selector in (command(find, "gold_dir"), command(portal, "gold_dir")):
         selector.add_argument("term", help="any part of a name, city or category")
     selection = command(page, "gold_dir").add_mutually_exclusive_group(required=True)
@@ -240,11 +317,10 @@ def _parser() -> ArgumentParser:
         command(update_answers, "store_dir", "answers"),
         command(run_all, "businesses", "reviews", "work_dir"),
     ):
-        source = asking.add_mutually_exclusive_group(required=True)
-        source.add_argument("--question", help="one question")
-        source.add_argument("--questions", help="Parquet with query_id, question and any options")
+        take_questions(asking)
         for option in SEARCH_OPTIONS.names:
             asking.add_argument(f"--{option.replace('_', '-')}")
+    take_questions(command(search_index, "index_dir"))
     command(plan, "data_dir").add_argument(
         "name", type=_find_plan, help="like dashboard.business_dashboard"
     )

@@ -8,6 +8,9 @@ The product with the codes is taken in 32-bit floats. In any order of summation,
 ``(d + 1) * 2**-24 * |q| * |step * codes|`` to first order (Higham, 2002, section 3.1). Twice as much
 is allowed for, which also covers the higher orders and the rounding of the exact score in doubles.
 Both parts together are a vector's ``error``, so a score is within ``|q| * error`` of its estimate.
+
+No single value is off by more than half a step. For a question with few values that are not zero,
+that gives a second and tighter bound.
 """
 
 from typing import NamedTuple
@@ -65,3 +68,8 @@ class ByteCodes(NamedTuple):
         bounds = products * self.steps[:, None]
         bounds += self.errors[:, None]
         return bounds
+
+    def pair_errors(self, rows: np.ndarray, absolute_sums: np.ndarray) -> np.ndarray:
+        """How far estimates can be off, for rows and the 1-norms of their questions of length 1."""
+        rounding = _LARGEST_CODE * (self.codes.shape[1] + 1) * 2.0**-23
+        return np.minimum(self.errors[rows], absolute_sums * self.steps[rows] * (0.5 + rounding))

@@ -25,6 +25,7 @@ class Contenders:
     def __init__(self, embeddings: np.ndarray, depths: np.ndarray, margin: float):
         self._lengths = np.linalg.norm(embeddings, axis=1)
         self._directions = unit_rows(embeddings).astype(np.float32)
+        self._absolute_sums = np.abs(unit_rows(embeddings)).sum(axis=1)
         self._depths, self._margin = depths, margin
         self.floors = np.where(depths > 0, -np.inf, np.inf)
         self._pairs: list[pa.Table] = []
@@ -45,9 +46,11 @@ class Contenders:
             np.divide(self.floors - self._margin, self._lengths, reach, where=self._lengths > 0)
             uppers = some.upper_bounds(self._directions)
             rows, questions = np.divmod(np.flatnonzero(uppers >= reach), len(reach))
-            upper, lengths = uppers[rows, questions], self._lengths[questions]
-            lower = upper - 2 * some.errors[rows]
-            self._add(ids, start + rows, questions, lower * lengths, upper * lengths)
+            estimates = uppers[rows, questions] - some.errors[rows]
+            errors = some.pair_errors(rows, self._absolute_sums[questions])
+            bounds = np.array([estimates - errors, estimates + errors]) * self._lengths[questions]
+            is_close = bounds[1] >= self.floors[questions] - self._margin
+            self._add(ids, start + rows[is_close], questions[is_close], *bounds[:, is_close])
         if len(self._blank):
             last = self._last_blank_id
             rows = np.arange(len(ids)) if last is None else np.flatnonzero(pc.less(ids, last))

@@ -158,19 +158,20 @@ class ReviewIndex:
         version, changes = gold.version(), gold.changes_since(entries.origin())
         documents, stored, cells = gold.read(), entries.read(), self.cells.read()
         require_encoder(stored, self.encoder)
-        sides = documents.select("document_id", _digest().alias("new")), stored.drop("embedding")
+        new, old = documents.select("document_id", _digest().alias("new")), stored.drop("embedding")
         if changes is not None:
-            sides = map(Keys.of(changes.select("document_id")).select, sides)
-        new, old = sides
-        stale = materialize(new.distinct().join(old, "document_id", "full").where("!(new <=> digest)"))
+            new, old = map(Keys.of(changes.select("document_id")).select, (new, old))
+        compared = new.distinct().join(old, "document_id", "full")
+        stale = materialize(compared.where("new IS DISTINCT FROM digest"))
         outdated = Keys.of(stale.select("document_id"))
         encoded = self._encode(spread(outdated.select(documents).dropDuplicates(["document_id"])))
         filed = materialize(file_under_centres(encoded, self.blocks.read(), cells))
 
-        grown = Keys.of(filed.select("cell")).select(cells).select("cell", "size")
         moves = filed.selectExpr("cell", "1").union(stale.selectExpr("cell", "-1").dropna())
-        target = cell_rows(cells.select("size").union(moves.drop("cell")).groupBy().sum().first()[0] or 0)
-        sizes = grown.union(moves).groupBy("cell").agg(F.sum("size").alias("size"))
+        counts = cells.select("cell", "size").union(moves)
+        target = cell_rows(counts.agg(F.sum("size")).first()[0] or 0)
+        grown = counts.join(filed.select("cell").distinct(), "cell", "left_semi")
+        sizes = grown.groupBy("cell").agg(F.sum("size").alias("size"))
         sizes = materialize(sizes.where(F.col("size") > 2 * target))
         if (full := Keys.of(sizes.select("cell"))).count:
             members = full.select(outdated.exclude(stored).unionByName(filed))

@@ -89,7 +89,7 @@ def file_under_centres(vectors: DataFrame, blocks: DataFrame, cells: DataFrame)
         asking = rows.select(F.col(id_column).alias("query_id"), "embedding", *within)
         offered = centres.select(name, F.col("centre").alias("embedding"), *within)
         nearest = knn_join(asking, offered, 1, scorer=_closeness, within=within)
-        return rows.join(nearest.select(F.col("query_id").alias(id_column), name), id_column, "left")
+        return rows.join(nearest["query_id", name].toDF(id_column, name), id_column, "left")
 
     located = materialize(with_nearest(vectors, blocks, "block").fillna({"block": 0}))
     near = cells.join(located.select("block").distinct(), "block", "left_semi")

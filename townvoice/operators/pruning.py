@@ -7,6 +7,7 @@ ordinary `knn_join` ranks those. So scores and ties are the same as without prun
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -24,7 +25,7 @@ from townvoice.operators.scans import scan
 from townvoice.operators.similarity import InnerProduct, fields_of, knn_join, with_depth
 from townvoice.schemas import BYTE_CODES
 from townvoice.sources.layouts import Keys
-from townvoice.sources.workspace import materialize
+from townvoice.sources.workspace import cached, materialize
 
 # A task that can't rule out this many pairs beyond its leaders, as in a flood of equal vectors,
 # gives up on them and passes on just their ids.
@@ -81,7 +82,7 @@ def prune_vectors(
 
     def scanned(asking: DataFrame, sharing: int) -> DataFrame:
         kernel = partial(_bound_scores, names=schema.names, margin=margin, tasks=sharing)
-        return materialize(scan(asking, coded, kernel, schema))
+        return scan(asking, coded, kernel, schema)
 
     def floors_of(reports: DataFrame) -> DataFrame:
         leaders, order = reports.dropna(subset="lower"), [F.desc("lower"), "id"]
@@ -92,17 +93,18 @@ def prune_vectors(
         per_question = ends.groupBy("query_id")
         return materialize(per_question.agg(floor.alias("floor"), is_unsure.alias("is_unsure")))
 
-    reports = scanned(questions, tasks)
-    floors = floors_of(reports)
-    count, unsure = floors.agg(F.count("*"), F.count_if("is_unsure")).first()
-    if unsure:
-        again = questions.join(floors.where("is_unsure"), "query_id", "left_semi")
-        reports = reports.union(scanned(again, 1))
+    with ExitStack() as kept:
+        reports = kept.enter_context(cached(scanned(questions, tasks)))
         floors = floors_of(reports)
-    floors = broadcast_if_few(floors.drop("is_unsure"), count)
-    is_ruled_out = (F.col("upper") < F.col("floor")).eqNullSafe(True)
-    survivors = reports.dropna(subset="id").join(floors, "query_id", "left").where(~is_ruled_out)
-    pairs = survivors.select("query_id", F.col("id").alias(id_column))
+        count, unsure = floors.agg(F.count("*"), F.count_if("is_unsure")).first()
+        if unsure:
+            again = questions.join(floors.where("is_unsure"), "query_id", "left_semi")
+            reports = reports.union(kept.enter_context(cached(scanned(again, 1))))
+            floors = floors_of(reports)
+        floors = broadcast_if_few(floors.drop("is_unsure"), count)
+        is_ruled_out = (F.col("upper") < F.col("floor")).eqNullSafe(True)
+        left = reports.dropna(subset="id").join(floors, "query_id", "left").where(~is_ruled_out)
+        pairs = materialize(left.select("query_id", F.col("id").alias(id_column)).distinct())
     return questions.join(floors, "query_id", "left"), pairs
 
 

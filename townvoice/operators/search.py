@@ -106,7 +106,7 @@ def _hopeless_requests(batch: SearchBatch, reviews: Corpus, survivors: DataFrame
     """The requests about one business whose reviews have all been ruled out by their bounds."""
     scoped = batch.requests.select("query_id", "business_id").dropna()
     theirs = reviews.indexed_reviews(Keys.of(scoped.select("business_id")))
-    near = survivors.join(theirs, "document_id").selectExpr("business_id AS own", "query_id AS asker")
+    near = survivors.join(theirs, "document_id")["business_id", "query_id"].toDF("own", "asker")
     is_hope = F.expr("business_id = own AND ifnull(query_id = asker, true)")
     return Keys.of(scoped.join(near.distinct(), is_hope, "left_anti").select("query_id"))
 
@@ -206,14 +206,15 @@ def rank_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def _with_texts(batch: SearchBatch, ranked: DataFrame, corpora: Corpora) -> DataFrame:
-    """Fill in the ``document_text`` of final hits, reading only the row groups that hold them."""
-    ranked = materialize(ranked)
+def _with_details(batch: SearchBatch, ranked: DataFrame, corpora: Corpora) -> DataFrame:
+    """Fetch the `DOCUMENT_COLUMNS` of final hits anew, so that ranking needs only what it tests."""
+    leading = ["query_id", "rank", "score", "backfilled"]
+    ranked = materialize(ranked.select(*leading, "document_id", FILE))
     places = [Keys.of(ranked.select(name)) for name in ("document_id", FILE)]
     ids, holders = batch.small(places[0].rows), [corpus.near(*places) for corpus in corpora]
-    texts = merge_hits(c.documents(among=ids)["document_id", "document_text"] for c in holders)
-    filled = ranked.drop("document_text").join(texts.dropDuplicates(["document_id"]), "document_id")
-    return filled.select(ranked.columns)
+    details = merge_hits(as_hit_columns(corpus.documents(among=ids)) for corpus in holders)
+    filled = ranked.join(details.dropDuplicates(["document_id"]), "document_id")
+    return filled.select(*leading, *DOCUMENT_COLUMNS)
 
 
 def semantic_search(
@@ -231,8 +232,8 @@ def semantic_search(
     request leaves them out. No request's hits depend on the other requests.
 
     The vectors, or in a large store their byte codes, are scanned once, during this call. In large
-    corpora, candidates are then looked up by id, filtered and ranked on their narrow columns, and
-    texts are read for the final hits only.
+    corpora, candidates are then looked up by id for the columns that filters test, and all other
+    columns are read for the final hits only.
     """
     if not any(corpora):
         return no_hits(requests)
@@ -249,6 +250,4 @@ def semantic_search(
     if all(is_quick_to_read(corpus.rows) for corpus in corpora):
         return rank_hits(hits_in(corpora).drop(FILE))
     ids = Keys.of(candidates.select("document_id"))
-    hits = hits_in(corpus.near(ids) for corpus in corpora)
-    textless = hits.withColumn("document_text", F.lit(None).cast("string"))
-    return _with_texts(batch, rank_hits(textless), corpora).drop(FILE)
+    return _with_details(batch, rank_hits(hits_in(corpus.near(ids) for corpus in corpora)), corpora)

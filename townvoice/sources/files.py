@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, below which some file systems refuse to look."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern. An absent folder has none."""
     file_system, location = _locate(spark, folder)

@@ -86,7 +86,8 @@ class Layout:
 def _literal(value: str | int) -> str:
     if isinstance(value, int):
         return str(value)
-    return f"'{value}'" if re.fullmatch(r"[\w .-]*", value) else f"string(X'{value.encode().hex()}')"
+    is_plain = re.fullmatch(r"[\w .+/-]*", value)
+    return f"'{value}'" if is_plain else f"string(X'{value.encode().hex()}')"
 
 
 def is_among(column: str, values: Iterable[str | int | None]) -> Column:

@@ -42,6 +42,8 @@ class SwappedFolder:
         if self.is_away():
             homes = [self.work("next"), self.work("open")]
             outdated = set(self._exchange().get("outdated", ()))
+        elif subfolder and files.is_file(self.spark, self.path):
+            return
         for home in homes:
             for name in files.names(self.spark, join(home, subfolder), pattern):
                 if join(subfolder, name) not in outdated:
@@ -79,7 +81,7 @@ class SwappedFolder:
         return json.loads(files.read_text(self.spark, path)) if self._has(path) else {}
 
     def _finish(self) -> None:
-        """Make the remaining moves. Each is skipped if its source has gone, so all can be redone."""
+        """Make the remaining moves. One whose source has gone is skipped, so all can be redone."""
         spark, draft, plan = self.spark, self.work("next"), self._exchange()
         if not plan:
             self.retire(self.path)

@@ -111,7 +111,7 @@ class Table:
         `SIGN` is 1 for a row that came, -1 for one that went, and 0 for a request to delete.
         """
         state, (lineage, _, number) = self._state(), (version or "").partition("/")
-        if lineage != state.get("lineage"):
+        if not self.tracked or lineage != state.get("lineage"):
             return None
         noted = self.read().selectExpr(*self.tracked, f"0 AS {SIGN}", "0L AS number")
         is_new = F.col("number").between(int(number) + 1, state["number"])
@@ -136,10 +136,10 @@ class Table:
         self.recover()
         if self._state().get("build") == build:
             return
-        spark, folder, finished = self.spark, self._folder, {"_table", "_parts"}
+        spark, folder, finished = self.spark, self._folder, {"_table"}
         draft = folder.work("pending", build)
         for number, part in enumerate(parts):
-            receipt = join(draft, "_parts", f"{number}.json")
+            receipt = join(draft, "_table", "parts", f"{number}.json")
             if not files.exists(spark, receipt):
                 for stray in set(files.names(spark, draft, "*")) - finished:
                     folder.retire(join(draft, stray))
@@ -201,7 +201,7 @@ class Table:
         self._folder.exchange(draft, outdated)
 
     def compact(self) -> None:
-        """Rewrite a table that many small writes have left in many files, and forget its changes."""
+        """Rewrite a table that small writes have left in many files, and forget its changes."""
         self.replace(self.arrange(self.read(with_deleted=True)), self.origin())
 
     def superseded(self) -> list[str]:
