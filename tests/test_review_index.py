@@ -118,7 +118,8 @@ def test_the_life_of_an_index(spark, tmp_path, monkeypatch):
 
 def test_vectors_start_new_cells_where_there_are_none(spark, no_shortcuts):
     vectors = frame(spark, "id string, embedding array<float>", [("a", [1.0]), ("b", [9.0])])
-    entries = frame(spark, "cell long, embedding array<float>", [(1, [0.0]), (1 << 24, [10.0])] * 40)
+    stored = [(1, [0.0]), (1 << 24, [10.0])] * 40
+    entries = frame(spark, "cell long, embedding array<float>", stored)
     cells = cell_upkeep.summarize_cells(entries).checkpoint()
     assert tuples(cells, "cell", "size", "block") == [(1, 40, 0), (1 << 24, 40, 1)]
     blocks = cell_upkeep.summarize_blocks(cells).checkpoint()

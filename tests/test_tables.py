@@ -193,8 +193,8 @@ def some_rows(spark, count: int):
 @pytest.mark.parametrize(("keys", "most_rows"), [(10, 150), (150, 2500), (210, 21_000)])
 def test_a_lookup_reads_only_the_pages_or_row_groups_of_its_keys(spark, large, keys, most_rows):
     with rows_read(spark) as read:
-        assert Keys.of(some_rows(spark, keys).select("key")).select(large.read()).count() == keys - 1
-    assert keys <= read["large"] <= most_rows
+        found = Keys.of(some_rows(spark, keys).select("key")).select(large.read()).count()
+    assert found == keys - 1 and keys <= read["large"] <= most_rows
 
 
 def test_bloom_filters_skip_row_groups_that_are_in_no_order(spark, large):

@@ -211,7 +211,7 @@ def test_a_publication_equals_a_build_from_the_combined_tables(spark, sample_dir
 def test_a_publication_keeps_what_change_feeds_did(spark, raw, gold_dir, feeds, tmp_path):
     added = change(2, "upsert", review_id="new", business_id="b", text="quince")
     apply_changes(gold_dir, feeds[0], feeds[1].union(frame(spark, "review_changes", [added])))
-    delivery = deliver(tmp_path / "lines.parquet", ("business", {"business_id": "b", "name": "Lea"}))
+    delivery = deliver(tmp_path / "new.parquet", ("business", {"business_id": "b", "name": "Lea"}))
     for _ in range(2):
         assert publish_delivery(spark, *raw, delivery, gold_dir) == {"business": 2, "review": 124}
     published = spark.read.parquet(f"{gold_dir}/review_documents").where("review_id NOT LIKE 'b%'")

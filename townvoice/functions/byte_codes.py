@@ -5,7 +5,7 @@ A vector ``x`` is kept as ``step * codes``. For a question ``q``, Cauchy-Schwarz
     |q . x - step * (q . codes)|  <=  |q| * |x - step * codes|
 
 The product with the codes is taken in 32-bit floats. In any order of summation, that adds at most
-``(d + 1) * 2**-24 * |q| * |step * codes|`` to first order (Higham, 2002, section 3.1). Twice as much
+``(d + 1) * 2**-24 * |q| * |step * codes|`` to first order (Higham, 2002, section 3.1). Twice that
 is allowed for, which also covers the higher orders and the rounding of the exact score in doubles.
 Both parts together are a vector's ``error``, so a score is within ``|q| * error`` of its estimate.
 

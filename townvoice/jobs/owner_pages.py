@@ -135,7 +135,7 @@ class OwnerPages:
     def find(self, terms: DataFrame | str) -> DataFrame:
         """The selector's list for one term, or for a table with ``term_id`` and ``term``.
 
-        While the postings are behind the listings, as after a stopped job, the listings are scanned.
+        While the postings are behind, as after a stopped job, the listings are scanned instead.
         """
         terms, listings = as_terms(self.spark, terms), self.listings.read()
         if not (is_current(self.postings, self.listings) and self.trigram_counts.exists()):

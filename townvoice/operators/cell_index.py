@@ -100,7 +100,7 @@ def region_count(size: int, coarseness: float = 8, at_most: int | None = None) -
 
 
 def cut_into_cells(points: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """In one task: the points' order by cell, which of them start a cell, and the cells' centres."""
+    """In one task: the points' order by cell, which of them start a cell, and its centre."""
     count = math.ceil(len(points) / cell_rows)
     centres, nearest = local_kmeans(points.astype(np.float32), count, LOCAL_PASSES)
     order = np.argsort(nearest, kind="stable")

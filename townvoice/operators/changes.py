@@ -15,7 +15,7 @@ CHANGE_STAMP = ("changed_at", "change_id")
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
-    """Rows with a `CHANGE_STAMP`, if only an empty one, so that no feed must add it to all files."""
+    """Rows with a `CHANGE_STAMP`, if only an empty one, so that no feed has to add it."""
     if "change_id" in rows.columns:
         return rows
     return rows.selectExpr("*", "CAST(null AS timestamp_ntz) changed_at", "bigint(null) change_id")

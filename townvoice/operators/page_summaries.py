@@ -1,7 +1,7 @@
 """What a dashboard page needs of a business's reviews, in a form that changes can revise.
 
-A *summary* has the tallies of one ``business_id``, listed or not, and in ``newest`` the reviews that
-can reach one of its lists. An edit or a deletion takes the old values out of the tallies. The
+A *summary* has the tallies of one ``business_id``, listed or not, and in ``newest`` the reviews
+that can reach one of its lists. An edit or a deletion takes the old values out of the tallies. The
 stored reviews are read only if one of the newest goes while older ones wait behind it.
 """
 
