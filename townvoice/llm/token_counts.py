@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from townvoice.llm import arrays
 from townvoice.llm.words import map_texts
@@ -104,7 +103,11 @@ def read_piece_scores(model_file: str) -> tuple[dict[str, float], bool]:
 
     A unigram model's scores are used as they are. A BPE model stores whole merge ranks in their
     place; its pieces get the log-probabilities that Zipf's law gives to their order.
+
+    Needs the ``sentencepiece`` package.
     """
+    from sentencepiece import SentencePieceProcessor
+
     model = SentencePieceProcessor(model_file=os.fspath(model_file))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ids = [n for n in range(len(model)) if not any(test(n) for test in special)]
