@@ -47,7 +47,9 @@ def plain_search(doc_id, text):
                 hit.update(range(start, start + size))
                 ids.add(item_id)
     listed = sorted(map(str, ids - {None}))
-    return doc_id, len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)
+    edges = sorted(hit ^ {place + 1 for place in hit})
+    spans, contaminated = [*zip(edges[::2], edges[1::2])], bool(hit) and 20 * len(hit) >= len(words)
+    return doc_id, len(words), spans, len(hit), listed, contaminated
 
 
 @settings(deadline=None)
@@ -73,7 +75,7 @@ def test_results_match_a_plain_search_in_one_part_or_many(spark, no_shortcuts, b
     rule = ContaminationRule(broadcast_bytes=broadcast_bytes)
     benchmark = frame(spark, ITEMS, BENCHMARK)
     found = find_contamination(documents(spark, ROWS), benchmark, rule).collect()
-    results = [(r.doc_id, r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found]
+    results = [(*row[:2], [*map(tuple, row.hit_spans)], *row[3:]) for row in found]
     assert ordered(results) == ordered(plain_search(*row) for row in ROWS)
     by_id = {row.doc_id: row for row in found}
     assert (by_id[2].contaminated, by_id[3].contaminated) == (True, False)

@@ -96,8 +96,24 @@ def _bounded_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         yield placed.where(F.col("offset").between(start, start + part_bytes - 1)).toArrow()
 
 
+def _merge_spans(rows: DataFrame) -> DataFrame:
+    """Join the ``hit_spans`` that touch. With starts and ends each sorted, the gaps are in view."""
+    starts, ends = F.col("starts"), F.col("ends")
+
+    def gap_before(place: Column) -> Column:
+        return F.ifnull(F.get(starts, place) > F.get(ends, place - 1), F.lit(True))
+
+    merged = F.zip_with(
+        F.filter(starts, lambda _, place: gap_before(place)),
+        F.filter(ends, lambda _, place: gap_before(place + 1)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    edges = {f"{edge}s": F.sort_array(f"hit_spans.{edge}") for edge in ("start", "end")}
+    return rows.withColumns(edges).withColumn("hit_spans", merged).drop(*edges)
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """Each ``row`` of `docs` with the fields of `_MATCHES`. Spans and ids may still repeat."""
+    """Each ``row`` of `docs` with the fields of `_MATCHES`. Item ids may still repeat."""
 
     def search_for(items: pa.Table) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(_ItemSearch(items, rule.window))
@@ -111,8 +127,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) ->
         return rows
 
     def texts_with_hits(search: Column) -> DataFrame:
-        found = materialize(spread(docs).select(text_key, search)).select("text_key", "found.*")
-        return found.where(F.size("hit_spans") > 0).dropDuplicates(["text_key"])
+        # Spark would move a plain filter below the search, and then search every text twice.
+        if_hit = F.filter(F.array(search), lambda found: F.size(found["hit_spans"]) > 0)
+        found = materialize(spread(docs).select(text_key, F.inline(if_hit)))
+        return found.dropDuplicates(["text_key"])
 
     lists = ("hit_spans", "item_ids")
     more = (
@@ -120,9 +138,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) ->
         .groupBy("text_key")
         .agg(*(F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in lists))
     )
-    return lookup_join(rows, more, ["text_key"], "doc_id").withColumns(
-        {name: F.concat(name, F.coalesce(f"more_{name}", F.array())) for name in lists}
-    )
+    joined = {name: F.concat(name, F.coalesce(f"more_{name}", F.array())) for name in lists}
+    return _merge_spans(lookup_join(rows, more, ["text_key"], "doc_id").withColumns(joined))
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
@@ -152,7 +169,7 @@ def find_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, whatever the case of A to Z.
 
     The documents are searched where they lie, with `WuManber`. A benchmark too large to broadcast
-    is searched for part by part, and spans from different parts may then overlap.
+    is searched for part by part, with the same result.
 
     A null text has no words, in either table. Items with the same id are listed once. An item
     without an id marks words but is not listed.
