@@ -4,6 +4,8 @@ Every credential here is made up for the test.
 """
 
 import hashlib
+import re
+from collections import defaultdict
 
 from tests.llm.corpus import documents, ordered, prose
 from tests.support import frame
@@ -63,3 +65,33 @@ def test_spans_by_hand(spark, tmp_path):
         assert row[1:4] == tuple(spans.count(kind) for kind in ("assign", "access", "hex"))
     assert with_extra.spans == "opaque:0:24,hex:25:57,opaque:58:93,hex:61:93"
     assert with_extra.base_sha256 == hashlib.sha256(b"hex:25:57,hex:61:93").hexdigest()
+
+
+def test_neither_a_key_all_over_one_source_nor_a_path_is_live(spark, tmp_path):
+    path = "2021/a7k2m9x4r6v8-b3n5q1"
+    rows = [(n, ACCESS, "web") for n in range(500)] + [(500, HEX, "web")]
+    rows += [(501, f"https://blog.test/{path} /srv/{path}", "web")]
+    table = frame(spark, "doc_id long, text string, source string", rows)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(plans.secret_findings(spark, str(tmp_path)).collect())
+    assert [row.verdicts for row in found] == ["example"] * 500 + ["live", ""]
+    assert found[0].spans == "access:0:20"
+
+
+def test_the_sample_against_plain_patterns_and_counts(spark, sample_dir):
+    names = "(?i:password|passwd|secret|token|api_?key)"
+    patterns = {
+        "assign": (names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    docs, spans, holders = plans.read_corpus_table(spark, sample_dir), [], defaultdict(set)
+    for doc in docs.collect():
+        for kind, (pattern, least) in patterns.items():
+            for match in re.finditer(pattern, doc.text, re.ASCII):
+                if len(match[1]) >= least:
+                    spans.append(((doc.doc_id, *match.span(1), kind), holders[match[1]]))
+                    holders[match[1]].add((doc.source, doc.doc_id))
+    scanned = scan_secrets(docs, "source", "doc_id").collect()
+    found = [(row.doc_id, *f[:5]) for row in scanned for f in row.findings if f.kind in patterns]
+    assert found and ordered(found) == ordered((*at, len(dict(by)), len(by)) for at, by in spans)

@@ -30,7 +30,8 @@ class Detector:
 
     Matches are taken from the left without overlap, and those with a candidate shorter than
     `min_length` are then dropped. A `speculative` pattern matches too much to be trusted alone: its
-    candidates must mix letters and digits, and are reported only if they turn out to be live.
+    candidates must mix letters and digits and not be paths, and are reported only if they turn out
+    to be live.
     """
 
     kind: str
@@ -54,11 +55,16 @@ DETECTORS = (
 
 @dataclass(frozen=True)
 class OwnershipRule:
-    """A candidate is an example from so many owners or repositories on, and live up to so few."""
+    """A candidate is an example from so many owners or repositories on, and live up to so few.
+
+    Set `live_repositories` where an owner stands for many people, as a whole web source does. A
+    value in more repositories than that is then not live, whoever owns them.
+    """
 
     example_owners: int = 3
     example_repositories: int = 20
     live_owners: int = 1
+    live_repositories: float = math.inf
 
 
 # What people write where a real value belongs.
@@ -86,6 +92,12 @@ def _mixes_letters_and_digits(value: str) -> bool:
     return len(re.findall("[A-Za-z][0-9]|[0-9][A-Za-z]", value)) >= 3
 
 
+def _is_path(match: re.Match) -> bool:
+    """Whether a match with slashes starts with one, or goes on from a dot as after a host name."""
+    follows_dot = match.string.endswith(".", 0, match.start())
+    return "/" in match[0] and (match[0].startswith("/") or follows_dot)
+
+
 def _candidates(texts: pa.Array, detectors: tuple[Detector, ...]) -> pa.Array:
     """RE2 picks the few texts in which a pattern occurs; only those are searched for positions."""
     found = [[] for _ in range(len(texts))]
@@ -97,7 +109,7 @@ def _candidates(texts: pa.Array, detectors: tuple[Detector, ...]) -> pa.Array:
             for match in pattern.finditer(texts[row].as_py()):
                 value, (start, end) = match[pattern.groups], match.span(pattern.groups)
                 is_noise = detector.speculative and (
-                    (start, end) in known or not _mixes_letters_and_digits(value)
+                    (start, end) in known or _is_path(match) or not _mixes_letters_and_digits(value)
                 )
                 if len(value) >= detector.min_length and not is_noise:
                     digest = hashlib.sha256(value.encode()).digest()
@@ -118,7 +130,7 @@ def scan_secrets(
     distinct ``owners`` and ``repositories`` that hold its value anywhere in `docs`, and a
     ``verdict``:
 
-    - ``live``: it looks random and belongs to one owner, in however many repositories;
+    - ``live``: it looks random and belongs to one owner, by default in any number of repositories;
     - ``placeholder``: it belongs to one owner but does not look random;
     - ``example``: it is widely copied;
     - ``shared``: a few owners have it.
@@ -147,8 +159,9 @@ def scan_secrets(
     )
     owners, repositories = F.col("owners"), F.col("repositories")
     is_widespread = (owners >= rule.example_owners) | (repositories >= rule.example_repositories)
+    is_specific = (owners <= rule.live_owners) & (repositories <= rule.live_repositories)
     verdict = (
-        F.when(owners <= rule.live_owners, F.when(F.col("random"), LIVE).otherwise(PLACEHOLDER))
+        F.when(is_specific, F.when(F.col("random"), LIVE).otherwise(PLACEHOLDER))
         .when(is_widespread, EXAMPLE)
         .otherwise(SHARED)
     )
