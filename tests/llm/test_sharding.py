@@ -20,6 +20,26 @@ def test_every_size_is_permuted_and_can_be_undone(size, seed):
     assert permutation.backward(positions).tolist() == numbers.tolist()
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    """Eight Feistel steps on Python integers, repeated until the result is in range."""
+
+    def mixed(value: int) -> int:
+        value %= 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    half = 2
+    while half * half < size:
+        half *= 2
+    left, right = divmod(number, half)
+    for step in range(1, 9):
+        key = mixed(mixed(seed) + step * 0x9E3779B97F4A7C15)
+        left, right = right, left ^ mixed(right ^ key) % half
+    number = right * half + left
+    return number if number < size else plain_position(number, size, seed)
+
+
 def test_neighbours_part_and_seeds_differ_even_among_trillions():
     numbers = np.arange(20_000)
     first, second = (FeistelPermutation(3 * 10**12, seed).forward(numbers) for seed in (0, 1))
@@ -39,7 +59,7 @@ def test_places_follow_from_row_numbers_and_not_from_partitions(spark, no_shortc
     assert ordered(row[:2] for row in found) == ordered(rows)
     assert sorted(row[2:] for row in found) == [divmod(n, 7) for n in range(len(rows))]
 
-    positions = FeistelPermutation(len(rows), 3).forward(np.arange(60))
+    positions = [plain_position(number, len(rows), 3) for number in range(60)]
     places = {row.doc_id: row[2:] for row in found}
     assert [places[3 * n] for n in range(60)] == [divmod(position, 7) for position in positions]
     again = assign_shards(documents(spark, rows[::-1]).repartition(5), 7, seed=3)
@@ -53,5 +73,14 @@ def test_files_hold_their_slots_in_order(spark, tmp_path):
     assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(25)]
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_shards_keep_clashing_columns_and_can_be_read_without_rows(spark, tmp_path, count):
+    rows = [(n, "text", "mine", "old", "old") for n in range(count)]
+    docs = frame(spark, f"{DOCS}, block string, shard string, slot string", rows)
+    write_shards(assign_shards(docs, 1), f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards").select("block", "shard", "slot")
+    assert ordered(written.collect()) == [("mine", 0, slot) for slot in range(count)]
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from townvoice.llm.arrays import random_keys, scramble
 from townvoice.llm.rows import fetch_rows, id_order, row_fingerprint, with_prefix_sums
+from townvoice.sources import files
 from townvoice.sources.workspace import materialize
 
 
@@ -86,8 +87,14 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     """Write the result of `assign_shards` to a new folder, as ``shard=<s>/block=<b>`` files.
 
     Block `b` holds the slots from ``b * rows_per_file`` on, in order. Blocks are written
-    independently, so no shard passes through a single task.
+    independently, so no shard passes through a single task. If the rows have a ``block`` of their
+    own, the folders are named ``block_``. A table without rows gives one file with its columns.
     """
-    blocks = sharded.withColumn("block", F.expr(f"slot div {rows_per_file:d}"))
-    in_order = blocks.repartition("shard", "block").sortWithinPartitions("shard", "block", "slot")
-    in_order.write.partitionBy("shard", "block").parquet(path)
+    block = "block"
+    while block in map(str.lower, sharded.columns):
+        block += "_"
+    blocks = sharded.withColumn(block, F.expr(f"slot div {rows_per_file:d}"))
+    in_order = blocks.repartition("shard", block).sortWithinPartitions("shard", block, "slot")
+    in_order.write.partitionBy("shard", block).parquet(path)
+    if not files.names(sharded.sparkSession, path, "shard=*"):
+        blocks.limit(0).write.parquet(path, "append")
