@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where `sf_dir` is the folder with the ``documents``,
 their ``labels`` and the ``benchmark``. All but the last return the columns they were given.
+In every stage a null text is an empty one, a long text counts whole, further columns may have any
+name, and no rows give no rows.
 
 Run it as ``python corpus_pipeline.py <data folder> <new output folder>``, or with ``spark-submit``.
 """
@@ -18,31 +20,48 @@ from townvoice.llm.plans import RECIPE, SHARDS, quality_model, read_corpus_table
 from townvoice.llm.quality import drop_low_quality
 from townvoice.llm.sharding import assign_shards, write_shards
 from townvoice.session import build_session
+from townvoice.sources.tables import Table
 from townvoice.sources.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the labels rejects."""
+    """Drop the documents that a classifier trained on the labels rejects.
+
+    Only the text is judged, so equal texts stay or go together. Without labelled rows, all stay.
+    """
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies: the smallest id, null last.
+
+    A repeated row is a copy like any other, and so stays at most once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which benchmark passages make up a twentieth of the words."""
+    """Drop the documents in which benchmark passages make up a twentieth of the words.
+
+    A text without words is clean. Each row is judged by itself, whatever its id.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share of the words."""
+    """Leave out or repeat documents until every source has its share of the words.
+
+    Null is a source like any other. Repeated rows are drawn one by one, and equal sizes by id.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its ``shard`` and ``slot`` in the training order."""
+    """Give every row, repeats included, its ``shard`` and ``slot`` in the training order.
+
+    Rows with equal or null ids are told apart by their content. Earlier columns of these two
+    names are replaced.
+    """
     return assign_shards(docs, SHARDS)
 
 
@@ -55,17 +74,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    Each stage's result is written to the shared work folder as Parquet, and the next stage reads it
-    from there. So a lost executor never repeats more than part of one stage.
+    Each stage's result is written to `work_dir` as Parquet, and the next stage reads it from there.
+    So a lost executor never repeats more than part of one stage. By default that is a new shared
+    folder. Give the same one again to skip the stages that a stopped run on the same data finished.
     """
-    work_dir = new_folder(spark, "corpus")
+    work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
-        docs = spark.read.parquet(f"{work_dir}/{name}")
+        result = Table(spark, f"{work_dir}/{name}")
+        if not result.exists():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
@@ -75,8 +97,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output_dir", help="new folder for the shards")
     parser.add_argument("--master", help="like local[8]; leave it out under spark-submit")
+    parser.add_argument("--work-dir", help="shared folder from which a stopped run goes on")
     args = parser.parse_args(arguments)
-    write_shards(run(build_session(args.master), args.data_dir), args.output_dir)
+    write_shards(run(build_session(args.master), args.data_dir, args.work_dir), args.output_dir)
 
 
 if __name__ == "__main__":
