@@ -74,7 +74,7 @@ def plain_fold(leaf: str, path: list[tuple[str, str]]) -> str:
 def test_any_superblock_gives_the_plain_tree(spark, no_shortcuts, shape):
     clashing = dict.fromkeys(["leaf", "root", "proof", "tree", "place", "digest"], F.lit(1))
     manifest = build_manifest(documents(spark, ROWS, COLUMNS).withColumns(clashing), shape=shape)
-    found = manifest.select("doc_id", "leaf", "subroot", "root", proof_siblings(), "proof").collect()
+    found = manifest["doc_id", "leaf", "subroot", "root", proof_siblings(), "proof"].collect()
     assert ordered(row[:5] for row in found) == ordered(
         (row[0], *digests, "".join(map("".join, path)))
         for row, *digests, path in plain_manifest(ROWS, shape.arity)

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
 
 from tests.llm.corpus import blank_words, documents, prose
+from townvoice.llm import plans
 from townvoice.llm.mixing import Recipe, mix_sources, plan_mix
 
 SOURCED = "doc_id long, text string, source string"
@@ -72,3 +73,18 @@ def test_an_empty_table_and_a_bad_recipe(spark):
     assert mix_sources(documents(spark, [], SOURCED), RECIPE).collect() == []
     with pytest.raises(ValueError):
         Recipe((1, -1))
+
+
+def test_the_report_is_one_systematic_walk_through_each_source(spark, sample_dir):
+    by_source = defaultdict(list)
+    for row in plans.source_mix(spark, sample_dir).collect():
+        by_source[row.source].append(row)
+        assert row.taken == row.copies * row.size
+    sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
+    for source, target in reshared_targets(sizes).items():
+        rows = sorted(by_source[source], key=lambda row: (-row.size, row.doc_id))
+        expected = [number * target / sizes[source] for number in range(len(rows) + 1)]
+        taken = [*accumulate((row.copies for row in rows), initial=0)]
+        # The least offset that gives enough copies at every step must not give too many at any.
+        offset = max(count - due for count, due in zip(taken, expected)) + 1e-7
+        assert [int(due + offset) for due in expected] == taken

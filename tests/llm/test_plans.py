@@ -6,9 +6,11 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.support import differences
+from tests.llm.corpus import CLASHING_NAMES, documents, ordered, prose
+from tests.support import differences, frame
 from townvoice.llm import plans, plans_sql
 
 
@@ -37,6 +39,51 @@ def test_the_manifest_describes_every_document(spark, sample_dir):
     assert sorted(16 * row.slot + row.shard for row in manifest) == [*range(len(docs))]
 
 
+def test_equal_texts_share_a_class_that_their_least_id_names(spark, sample_dir, database):
+    classes = {row.doc_id: row[1:] for row in plans.duplicate_groups(spark, sample_dir).collect()}
+    sizes = Counter(name for name, _ in classes.values())
+    assert all(name <= key and size == sizes[name] for key, (name, size) in classes.items())
+    copies = database.sql("SELECT list(doc_id) FROM documents GROUP BY text").fetchall()
+    assert all(len({classes[key] for key in ids}) == 1 for (ids,) in copies)
+    assert 0.8 * len(copies) < len(sizes) < len(copies)
+
+
+ODD_DOCUMENTS = [
+    *[(n, prose(n, 40), "web") for n in range(4)],
+    *[(5, prose(5, 40), "web")] * 3,
+    (None, prose(0, 40), "web"),
+    (None, prose(6, 40), None),
+    (7, None, "web"),
+    (8, "", "web"),
+    (9, prose(9, 50_000), "web"),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []])
+def test_odd_documents_pass_every_stage_even_after_a_stop(spark, tmp_path, monkeypatch, rows):
+    outputs = dict.fromkeys(["score", "n_words", "contaminated", "shard", "slot"], F.lit("extra"))
+    docs = documents(spark, rows, "doc_id long, text string, source string").withColumns(outputs)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    items = frame(spark, "item_id long, text string", [(1, prose(3, 20)), (None, None)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    stages, folders = corpus_pipeline.STAGES, (str(tmp_path), f"{tmp_path}/work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3])
+    clean = corpus_pipeline.run(spark, *folders)
+    kept = Counter(row.doc_id for row in clean.collect())
+    assert clean.columns == docs.columns
+    assert kept == Counter([0, 1, 2, 5, None, 7, 9] if rows else [])
+
+    finished = [(name, None) for name, _ in stages[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + stages[3:])
+    result = corpus_pipeline.run(spark, *folders).collect()
+    assert kept <= Counter(row.doc_id for row in result) <= kept + kept
+    places = ordered((row.slot, row.shard) for row in result)
+    assert places == ordered(divmod(n, 16) for n in range(len(result)))
+    assert all(row[name] == "extra" for row in result for name in [*CLASHING_NAMES, "score"])
+
+
 def test_every_pipeline_stage_takes_effect(spark, sample_dir, database, monkeypatch, tmp_path):
     inputs = {}
 

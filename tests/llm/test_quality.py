@@ -1,6 +1,8 @@
 """The additive model and the quality classifier, judged on rows they were not trained on."""
 
+import math
 import zlib
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,40 @@ ROWS = [(n, prose(n, 30 + n) if n % 3 else "SPAM!! " * (30 + n)) for n in range(
 MARKS = [(n, int(n % 3 > 0)) for n in range(60)]
 
 
+def plain_tree(rows: list[tuple], depth: int) -> dict[float, float]:
+    """The leaf of every value, for rows of value, residual and curvature, by trying every cut."""
+
+    def sums(some: list[tuple]) -> tuple[float, float]:
+        return sum(row[1] for row in some), sum(row[2] for row in some) + 1
+
+    if not (depth and rows):
+        return {row[0]: sums(rows)[0] / sums(rows)[1] for row in rows}
+    cuts = sorted({row[0] for row in rows})
+    splits = [([r for r in rows if r[0] <= cut], [r for r in rows if r[0] > cut]) for cut in cuts]
+    low, high = max(splits, key=lambda sides: sum(g * g / h for g, h in map(sums, sides)))
+    return plain_tree(low, depth - 1) | plain_tree(high, depth - 1)
+
+
+def test_boosting_and_scoring_match_plain_loops():
+    chance = np.random.default_rng(1)
+    values = chance.integers(6, size=(120, 3)).astype(float)
+    labels = (values[:, 0] * values[:, 1] + 4 * chance.normal(size=120) > 6).astype(float)
+    log_odds = [math.log((sum(labels) + 1) / (120 - sum(labels) + 1))] * 120
+    for column in [*values.T] * 3:
+        chances = [1 / (1 + math.exp(-odds)) for odds in log_odds]
+        tree = plain_tree([(v, y - p, p * (1 - p)) for v, y, p in zip(column, labels, chances)], 2)
+        log_odds = [odds + 0.05 * tree[value] for odds, value in zip(log_odds, column)]
+    model = fit_additive_model(values, labels, Boosting(pairs=0, cycles=3))
+    assert np.allclose(model.probabilities(values), 1 / (1 + np.exp(-np.array(log_odds))))
+
+    model = fit_additive_model(values, labels, Boosting(cycles=3))
+    for row, found in zip(values + 0.5, model.probabilities(values + 0.5)):
+        odds = model.intercept
+        for term in model.terms:
+            odds += term.table[*map(bisect_left, term.edges, row[[*term.features]])]
+        assert found == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
 def test_only_pair_terms_can_learn_an_interaction():
     values = np.random.default_rng(0).normal(size=(4000, 4))
     labels = ((values[:, 1] > 0) != (values[:, 3] > 0)).astype(float)

@@ -118,7 +118,7 @@ def best_fit(histogram: np.ndarray) -> list[Pattern]:
 
 
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that together hold exactly the pieces of the histogram: fitted ones, then the rest."""
+    """Patterns that hold exactly the pieces of the histogram: fitted ones, then the rest."""
     patterns = exact_patterns(histogram)
     fitted, residual = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
     return fitted + best_fit(residual)

@@ -26,8 +26,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
     the document with the smallest of them, as often as it occurs there.
 
     A null or empty text is one empty line. Rows with the same id, null included, count as one
-    document, so repeating a row costs it no lines. Only 128-bit hashes of lines are shuffled, and
-    the occurrences of a very common line are split among tasks.
+    document, so repeating a row costs it no lines. Lines are grouped as 128-bit hashes, and
+    the occurrences of a very common one are split among tasks. Each text is shuffled at most once,
+    to meet the positions that it loses.
     """
     lines = F.split(whole_text(), "\n")
     document = {"id": id_order(), "version": F.xxhash64(whole_text())}

@@ -8,7 +8,8 @@ passes:
 1. Each node is compared within one block of its most crowded bucket, or two. That connects almost
    all of even a huge family, at a cost linear in its size.
 2. Buckets that still hold several components are searched completely, but for the pairs inside
-   their largest component. So no bucket is capped, and no link that could change a group is lost.
+   their largest component. So no bucket is capped. A link is lost only if its texts share fewer
+   than ``min_bands`` bands.
 """
 
 from collections.abc import Callable

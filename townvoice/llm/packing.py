@@ -132,13 +132,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     The offsets tell where attention must not cross. Sequences are not padded.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order)
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
-    )
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    sequences = packed.groupBy("sequence_id").agg(in_order)
+    joined = sequences.select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return joined.toDF("sequence_id", "ids", "doc_ids", "offsets")

@@ -27,7 +27,8 @@ def _parted(words: Words) -> Words:
     marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
     before = data[marks - 1] | 0x20
     cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
-    starts, ends = (np.sort(np.append(at, cuts), kind="stable") for at in (words.starts, words.ends))
+    edges = words.starts, words.ends
+    starts, ends = (np.sort(np.append(places, cuts), kind="stable") for places in edges)
     return replace(words, starts=starts, ends=ends)
 
 
