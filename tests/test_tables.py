@@ -241,9 +241,10 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
 
 
 def test_fifty_appends_write_each_row_once_and_are_read_without_a_shuffle(spark, table):
+    table = Table(spark, table.path, table.key)
     for batch in [*range(50), 49]:
         numbers = spark.range(10 * batch, 10 * batch + 10, 1, 1)
-        table.append(numbers.selectExpr("string(id) AS key", "0 AS value"), batch=("stream", batch))
+        table.append(numbers.selectExpr("string(id) AS key"), batch=("stream", batch))
     written = sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
     assert written == table.read().count() == 500
     assert "Exchange" not in physical_plan(table.read())

@@ -170,9 +170,9 @@ class ReviewIndex:
         moves = filed.selectExpr("cell", "1").union(stale.selectExpr("cell", "-1").dropna())
         counts = cells.select("cell", "size").union(moves)
         target = cell_rows(counts.agg(F.sum("size")).first()[0] or 0)
-        grown = counts.join(filed.select("cell").distinct(), "cell", "left_semi")
-        sizes = grown.groupBy("cell").agg(F.sum("size").alias("size"))
-        sizes = materialize(sizes.where(F.col("size") > 2 * target))
+        sizes = counts.groupBy("cell").agg(F.sum("size").alias("size"))
+        grown = filed.select("cell").distinct()
+        sizes = materialize(sizes.where(F.col("size") > 2 * target).join(grown, "cell"))
         if (full := Keys.of(sizes.select("cell"))).count:
             members = full.select(outdated.exclude(stored).unionByName(filed))
             filed = full.exclude(filed).unionByName(split_cells(members, sizes, target))

@@ -32,6 +32,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _input_tables(rows: DataFrame) -> list:
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [tables.apply(n) for n in range(tables.size())]
+
+
 def _input_splits(rows: DataFrame, split_bytes: int) -> int:
     """Into how many pieces of `split_bytes` the tables behind a result divide."""
 
@@ -42,8 +47,14 @@ def _input_splits(rows: DataFrame, split_bytes: int) -> int:
         size = int(table.stats().sizeInBytes())
         return size // split_bytes if size < _UNKNOWN_SIZE else 0
 
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(splits(tables.apply(n)) for n in range(tables.size()))
+    return sum(map(splits, _input_tables(rows)))
+
+
+def is_one_split(rows: DataFrame) -> bool:
+    """Whether the tables behind `rows` are known to be so small that one task reads them anyway."""
+    tables = _input_tables(rows)
+    size = sum(int(table.stats().sizeInBytes()) for table in tables)
+    return size < _SMALLEST_SPLIT_BYTES and all(t.nodeName() != "LogicalRDD" for t in tables)
 
 
 def task_count(rows: DataFrame) -> int:

@@ -106,9 +106,10 @@ def _hopeless_requests(batch: SearchBatch, reviews: Corpus, survivors: DataFrame
     """The requests about one business whose reviews have all been ruled out by their bounds."""
     scoped = batch.requests.select("query_id", "business_id").dropna()
     theirs = reviews.indexed_reviews(Keys.of(scoped.select("business_id")))
-    near = survivors.join(theirs, "document_id")["business_id", "query_id"].toDF("own", "asker")
-    is_hope = F.expr("business_id = own AND ifnull(query_id = asker, true)")
-    return Keys.of(scoped.join(near.distinct(), is_hope, "left_anti").select("query_id"))
+    near = survivors.join(theirs, "document_id").select(scoped.columns).distinct()
+    unmatched = scoped.join(near, scoped.columns, "left_anti")
+    near_for_all = near.where(F.isnull("query_id")).select("business_id")
+    return Keys.of(unmatched.join(near_for_all, "business_id", "left_anti").select("query_id"))
 
 
 def nearest_candidates(batch: SearchBatch, corpus: Corpus) -> DataFrame:

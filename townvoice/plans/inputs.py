@@ -14,7 +14,7 @@ from townvoice.jobs.vectors import open_stores
 from townvoice.models.encoders import Encoder
 from townvoice.operators.corpora import Corpora, Corpus
 from townvoice.operators.documents import business_documents, review_documents
-from townvoice.operators.embedding import embed_documents, vector_metadata
+from townvoice.operators.embedding import build_vector_table
 from townvoice.schemas import BUSINESS, CORPORA, RAW_TABLE, REVIEW, TABLES
 from townvoice.sources.raw import read_layer, read_table, table_path
 from townvoice.sources.stores import gold_table, vector_store
@@ -97,8 +97,7 @@ class Inputs:
         folder = f"{self.work_dir}/stores"
         for corpus in kinds:
             store = vector_store(self.spark, folder, corpus)
-            documents = store.arrange(self.documents(corpus))
-            store.replace(embed_documents(vector_metadata(documents), encoder))
+            store.replace(build_vector_table(store.arrange(self.documents(corpus)), encoder))
         return folder
 
     def encoded_corpora(self, encoder: Encoder, kinds: Sequence[str] = CORPORA) -> Corpora:

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townvoice.operators.distribution import broadcast_if_few, task_count, task_slots
+from townvoice.operators.distribution import broadcast_if_few, is_one_split, task_count, task_slots
 from townvoice.sources.workspace import materialize
 
 PUSHED_KEYS_SETTING = "spark.townvoice.maxPushedKeys"
@@ -72,10 +72,15 @@ class Layout:
 
         Spark samples the rows first, so arrange them before any expensive column is added.
         """
-        if count is None:
+        if count is not None:
+            files = [self.file_count(count)]
+        elif is_one_split(rows):
+            files = [1]
+        else:
+            # Without a number, adaptive execution joins ranges that turn out small.
             tasks = task_count(rows)
             files = [tasks] if tasks > task_slots(rows.sparkSession) else []
-        elif (files := [self.file_count(count)]) == [1]:
+        if files == [1]:
             return rows.coalesce(1).sortWithinPartitions(*self.order)
         # With the input task as the last sort key, the copies of one row can span ranges.
         placed = rows.withColumn("_origin", F.spark_partition_id())
