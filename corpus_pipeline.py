@@ -10,6 +10,7 @@ Run it as ``python corpus_pipeline.py <data folder> <new output folder>``, or wi
 
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from townvoice.llm.plans import RECIPE, SHARDS, quality_model, read_corpus_table
 from townvoice.llm.quality import drop_low_quality
 from townvoice.llm.sharding import assign_shards, write_shards
 from townvoice.session import build_session
-from townvoice.sources.tables import Table
+from townvoice.sources import files
 from townvoice.sources.workspace import new_folder
 
 
@@ -84,10 +85,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        result = Table(spark, f"{work_dir}/{name}")
-        if not result.exists():
-            result.replace(stage(spark, docs, sf_dir))
-        docs = result.read()
+        tries = (f"{work_dir}/{found}" for found in files.names(spark, work_dir, f"{name}-*"))
+        result = next((path for path in tries if files.exists(spark, f"{path}/_SUCCESS")), None)
+        if not result:
+            result = f"{work_dir}/{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
