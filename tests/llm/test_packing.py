@@ -18,7 +18,7 @@ from townvoice.llm.length_patterns import best_fit, exact_patterns, fit_repeats,
 from townvoice.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from townvoice.llm.token_ids import TextTokenizer
 
-FRAGMENTS = [*"aJ.,'s9 \n\v\x1c\xa0 ̸́̌=ΣİÉ😀", "<|endoftext|>", "w" * 50]
+FRAGMENTS = [*"aJ.,'s9 \n\v\x1c\xa0\u2003\u0301\u030c\u0338=ΣİÉ😀", "<|endoftext|>", "w" * 50]
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,6 @@ import string
 from collections.abc import Iterator
 from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
