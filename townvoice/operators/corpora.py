@@ -13,7 +13,6 @@ from townvoice.operators.embedding import embed_questions
 from townvoice.operators.filters import FILTERS, offered_value
 from townvoice.schemas import BYTE_CODES
 from townvoice.sources.layouts import Keys
-from townvoice.sources.tables import FILE
 from townvoice.sources.workspace import materialize
 
 # 32-bit unit vectors resolve scores no finer, so closer scores of encoded texts count as ties.
