@@ -1,12 +1,19 @@
 """Storing and loading the clusterings and cell indexes that are derived from vectors."""
 
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.functions.vectors import is_zero
-from townvoice.operators.cell_index import CellIndex, describe_cells, file_vectors, region_count
+from townvoice.operators.cell_index import (
+    CellIndex,
+    Effort,
+    describe_cells,
+    file_vectors,
+    region_count,
+)
 from townvoice.operators.clustering import (
     assign_cells,
     cached_points,
@@ -15,8 +22,10 @@ from townvoice.operators.clustering import (
     kmeans,
 )
 from townvoice.operators.distribution import broadcast_if_few
+from townvoice.operators.recall import TARGET_RECALL, tune_effort
 from townvoice.sources.layouts import Layout
 from townvoice.sources.tables import Table
+from townvoice.sources.workspace import materialize
 
 
 def write_vector_cells(
@@ -46,17 +55,29 @@ def _index_tables(spark: SparkSession, folder: str) -> tuple[Table, Table]:
     return Table(spark, f"{folder}/entries", layout=by_cell), Table(spark, f"{folder}/cells")
 
 
-def write_cell_index(vectors: DataFrame, folder: str) -> None:
+def write_cell_index(
+    vectors: DataFrame,
+    folder: str,
+    typical_questions: DataFrame | None = None,
+    recall: float = TARGET_RECALL,
+) -> None:
     """File all vectors under cells, and store the tables ``entries`` and ``cells`` in `folder`.
 
-    Both carry the name of this build, so a search never mixes those of two builds.
+    Both carry the name of this build, so a search never mixes those of two builds. With
+    `typical_questions`, the index also keeps the effort that `tune_effort` finds for `recall`.
     """
     entries, cells = _index_tables(vectors.sparkSession, folder)
     with cached_points(vectors) as points:
         build = {"build": uuid4().hex, "size": points.count()}
         _, _, filed = file_vectors(points, region_count(build["size"]))
         entries.replace(filed.withMetadata("cell", build))
-    cells.replace(describe_cells(entries.read()).withMetadata("cell", build))
+    described = describe_cells(entries.read())
+    if typical_questions is not None:
+        described = materialize(described)
+        index = CellIndex(entries.read().drop("region", "centre"), described, build["size"])
+        effort = tune_effort(typical_questions, index, recall=recall)
+        described = described.withMetadata("size", asdict(effort))
+    cells.replace(described.withMetadata("cell", build))
 
 
 def read_cell_index(spark: SparkSession, folder: str) -> CellIndex:
@@ -65,4 +86,5 @@ def read_cell_index(spark: SparkSession, folder: str) -> CellIndex:
     build = entries.schema["cell"].metadata
     if build != cells.schema["cell"].metadata:
         raise ValueError(f"the last build of the index in {folder} did not finish")
-    return CellIndex(entries.drop("region", "centre"), cells, build["size"])
+    effort = Effort(**cells.schema["size"].metadata)
+    return CellIndex(entries.drop("region", "centre"), cells, build["size"], effort)

@@ -11,13 +11,14 @@ and every list is filled. Scores are always the true ones.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,22 +55,12 @@ BLOCK_ROWS = 32_768
 OPTIMISM = 3.0
 # A cell's number starts with that of its block.
 CELL_BITS = 24
+# The recall of neighbours is measured on so many vectors.
+NEIGHBOR_PROBES = 256
 
 _ROUTES = "cell long, score double, passing long, wanted long"
 
 
-@dataclass(frozen=True)
-class CellIndex:
-    """`entries` are vectors with their id first, their ``cell`` and any columns to filter on.
-
-    `cells` is what `describe_cells` said of them when they were filed, and `size` is their number.
-    """
-
-    entries: DataFrame
-    cells: DataFrame
-    size: int
-
-
 @dataclass(frozen=True)
 class Effort:
     """How many candidates a question scores at least: more gives higher recall and more work.
@@ -87,6 +78,20 @@ class Effort:
         return math.ceil(max(self.share * size, self.per_root * size**self.power))
 
 
+@dataclass(frozen=True)
+class CellIndex:
+    """`entries` are vectors with their id first, their ``cell`` and any columns to filter on.
+
+    `cells` is what `describe_cells` said of them when they were filed, and `size` is their number.
+    `effort` is for the searches that name none.
+    """
+
+    entries: DataFrame
+    cells: DataFrame
+    size: int
+    effort: Effort = Effort()
+
+
 def _cell_rows(size: int) -> int:
     return min(MAX_MEAN_CELL_ROWS, max(1, round(2 * math.cbrt(size))))
 
@@ -168,11 +173,11 @@ def describe_cells(filed: DataFrame) -> DataFrame:
     )
 
 
-def _offer_cells(
+def rate_cells(
     conditions: Conditions, asked: pa.Table, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.Table]:
-    """Of each stretch of cells, those that a question would visit if there were no others."""
-    embeddings, wanted = to_matrix(asked["embedding"]), asked["wanted"].to_numpy()
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some cells and questions at a time, with each pair's score and its vectors that pass."""
+    embeddings = to_matrix(asked["embedding"])
     for batch in batches:
         kinds = pa.RecordBatch.from_struct_array(batch["kinds"].flatten())
         starts = batch["kinds"].offsets.to_numpy()[:-1] - batch["kinds"].offsets[0].as_py()
@@ -185,14 +190,23 @@ def _offer_cells(
             scores = inner_products(embeddings[askers], centres)
             if variances is not None:
                 scores += OPTIMISM * np.sqrt(inner_products(embeddings[askers] ** 2, variances))
-            order = np.lexsort([np.broadcast_to(batch["cell"], scores.shape), -scores])
-            in_order = np.take_along_axis(passing, order, axis=1)
-            before = in_order.cumsum(axis=1) - in_order
-            i, places = np.nonzero((before < wanted[askers, None]) & (in_order > 0))
-            j = order[i, places]
-            found = [batch["cell"].take(j), scores[i, j], passing[i, j], wanted[askers[i]]]
-            names = ["query_id", "cell", "score", "passing", "wanted"]
-            yield pa.table([asked["query_id"].take(askers[i]), *found], names)
+            yield batch["cell"].to_numpy(), askers, scores, passing
+
+
+def _offer_cells(
+    conditions: Conditions, asked: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.Table]:
+    """Of each stretch of cells, those that a question would visit if there were no others."""
+    wanted = asked["wanted"].to_numpy()
+    for cells, askers, scores, passing in rate_cells(conditions, asked, batches):
+        order = np.lexsort([np.broadcast_to(cells, scores.shape), -scores])
+        in_order = np.take_along_axis(passing, order, axis=1)
+        before = in_order.cumsum(axis=1) - in_order
+        i, places = np.nonzero((before < wanted[askers, None]) & (in_order > 0))
+        j = order[i, places]
+        found = [cells[j], scores[i, j], passing[i, j], wanted[askers[i]]]
+        names = ["query_id", "cell", "score", "passing", "wanted"]
+        yield pa.table([asked["query_id"].take(askers[i]), *found], names)
 
 
 def _until_enough(offers: DataFrame) -> DataFrame:
@@ -235,7 +249,7 @@ def search_cells(
     """Like `knn_join`, and with as many rows, but scoring only each question's promising cells."""
     if "depth" not in questions.columns:
         questions = questions.withColumn("depth", F.lit(n))
-    visits = plan_visits(questions, index, conditions or Conditions(), effort or Effort())
+    visits = plan_visits(questions, index, conditions or Conditions(), effort or index.effort)
     routes = visits.groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
     routed = materialize(questions.join(routes, "query_id"))
     entries = Keys.of(routed.select(F.explode("cells").alias("cell"))).select(index.entries)
@@ -243,28 +257,15 @@ def search_cells(
     return knn_join(routed, entries, n, scorer=scorer)
 
 
-def approximate_neighbors(
-    vectors: DataFrame, n: int = 10, visits: int = 8, max_regions: int = MAX_CELLS
+def _neighbor_routes(
+    centres: Broadcast, sizes: np.ndarray, cells: DataFrame, n: int, asking: DataFrame, visits: int
 ) -> DataFrame:
-    """For every vector that is not all zeros, `n` near others, without comparing all pairs.
-
-    A vector goes to its most promising regions, picks the most promising cells there, and meets
-    their members. At either level, it visits as many as hold `visits` times the mean size.
-
-    The regions' centres are broadcast, so there are at most `max_regions`, which the default
-    reaches at 268 million vectors. Beyond that, regions grow, and choosing cells costs more than
-    linear time. No vector is left out at any size, and `neighbor_join` is the exact way.
-    """
-    id_column = vectors.columns[0]
-    with cached_points(vectors.where(~is_zero()).select(id_column, "embedding")) as points:
-        count = points.count()
-        centres, sizes, filed = file_vectors(points, region_count(count, 2, max_regions))
-        members = materialize(filed)
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    """Each ``cell`` that an asking vector visits, given the regions' `centres` and `sizes`."""
+    count = int(sizes.sum())
     in_regions = max(n + 1, visits * count / max(len(sizes), 1))
 
     def route(points: np.ndarray) -> Iterator[np.ndarray]:
-        for order in np.argsort(-inner_products(points, shared.value), kind="stable"):
+        for order in np.argsort(-inner_products(points, centres.value), kind="stable"):
             visited = order[: np.searchsorted(sizes[order].cumsum(), in_regions) + 1]
             yield visited[sizes[visited] > 0].astype(np.int32)
 
@@ -273,12 +274,65 @@ def approximate_neighbors(
         blocks = in_blocks(to_matrix(embeddings))
         return pa.array([regions for block in blocks for regions in route(block)])
 
-    asking = members.select(F.col(id_column).alias("query_id"), "embedding")
     travellers = asking.withColumn("region", F.explode(regions_to_visit("embedding")))
-    columns = ["cell", "region", "centre AS embedding", "size AS passing"]
-    cells, most = describe_cells(members).selectExpr(columns), max(n + 1, 3 * visits)
+    most = max(n + 1, 3 * visits)
     offers = knn_join(travellers, cells, most, within=["region"], carry=["passing"])
     wanted = F.lit(max(n + 1, visits * _cell_rows(count)))
-    routes = materialize(_until_enough(offers.withColumn("wanted", wanted)))
-    visitors = asking.join(routes, "query_id").withColumnRenamed("query_id", id_column)
-    return neighbor_join(visitors, members[id_column, "embedding", "cell"], n, within=["cell"])
+    return _until_enough(offers.withColumn("wanted", wanted))
+
+
+def _enough_visits(
+    routes: Callable[[DataFrame, int], DataFrame],
+    members: DataFrame,
+    n: int,
+    visits: int,
+    recall: float,
+) -> int:
+    """Double `visits` until the routes of some probes lead to enough of their true neighbours."""
+    id_column = members.columns[0]
+    drawn = members.orderBy(F.xxhash64(F.lit("probe"), id_column)).limit(NEIGHBOR_PROBES)
+    probes = materialize(drawn.select(F.col(id_column).alias("query_id"), "embedding"))
+    others = InnerProduct(conditions=Conditions(different=(id_column,)))
+    named = probes.withColumn(id_column, F.col("query_id"))
+    exact = materialize(knn_join(named, members, n, scorer=others, carry=["cell"]))
+    wanted = recall * exact.count()
+    while exact.join(routes(probes, visits), ["query_id", "cell"], "left_semi").count() < wanted:
+        visits *= 2
+    return visits
+
+
+def approximate_neighbors(
+    vectors: DataFrame,
+    n: int = 10,
+    visits: int = 8,
+    max_regions: int = MAX_CELLS,
+    recall: float = 0.9,
+) -> DataFrame:
+    """For every vector that is not all zeros, `n` near others, without comparing all pairs.
+
+    A vector goes to its most promising regions, picks the most promising cells there, and meets
+    their members. At either level, it visits as many as hold `visits` times the mean size. That
+    number is doubled until `NEIGHBOR_PROBES` vectors, which are also searched exactly, reach
+    `recall`. So vectors that cluster badly cost time and not quality; a recall of 0 skips this.
+
+    The regions' centres are broadcast, so there are at most `max_regions`, which the default
+    reaches at 268 million vectors. Beyond that, regions grow, and choosing cells costs more than
+    linear time. No vector is left out at any size, and `neighbor_join` is the exact way.
+    """
+    if visits < 1 or not 0 <= recall <= 1:
+        raise ValueError("it takes at least one visit, and a recall between 0 and 1")
+    id_column = vectors.columns[0]
+    with cached_points(vectors.where(~is_zero()).select(id_column, "embedding")) as points:
+        centres, sizes, filed = file_vectors(points, region_count(points.count(), 2, max_regions))
+        filed = materialize(filed)
+    columns = ["cell", "region", "centre AS embedding", "size AS passing"]
+    cells = materialize(describe_cells(filed).selectExpr(columns))
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    routes = partial(_neighbor_routes, shared, sizes, cells, n)
+
+    members = filed.select(id_column, "embedding", "cell")
+    if recall:
+        visits = _enough_visits(routes, members, n, visits, recall)
+    asking = members.select(F.col(id_column).alias("query_id"), "embedding")
+    visitors = asking.join(materialize(routes(asking, visits)), "query_id")
+    return neighbor_join(visitors.withColumnRenamed("query_id", id_column), members, n, ["cell"])

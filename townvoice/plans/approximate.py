@@ -14,6 +14,7 @@ from townvoice.operators import filtered_search
 from townvoice.operators.cell_index import CellIndex, approximate_neighbors, search_cells
 from townvoice.operators.compression import compress_vectors, search_compressed
 from townvoice.operators.documents import distinct_reviews
+from townvoice.operators.recall import recall_curve
 from townvoice.operators.slicing import slice_corpus
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import REVIEW
@@ -22,23 +23,31 @@ from townvoice.sources.stores import gold_table
 INDEX_RANGES = 4
 
 
-def _stored_index(vectors: DataFrame, path: str) -> CellIndex:
-    write_cell_index(vectors, path)
-    return read_cell_index(vectors.sparkSession, path)
+def _stored_index(data: Inputs, vectors: DataFrame, corpus: str) -> CellIndex:
+    """An index whose effort is tuned on a bounded sample of the folder's requests."""
+    path = f"{data.work_dir}/{corpus}"
+    write_cell_index(vectors, path, data.question_vectors())
+    return read_cell_index(data.spark, path)
 
 
 def approximate_review_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near-best reviews per request, from a stored cell index."""
     data = Inputs(spark, data_dir)
-    index = _stored_index(data.review_vectors(), data.work_dir)
+    index = _stored_index(data, data.review_vectors(), REVIEW)
     return search_cells(data.question_vectors(), index, 10)
 
 
+def index_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of all requests' ten best reviews the cell index finds, by the vectors it scores."""
+    data = Inputs(spark, data_dir)
+    return recall_curve(data.question_vectors(), _stored_index(data, data.review_vectors(), REVIEW))
+
+
 def approximate_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full list of near-best documents that pass each request's filters, from stored indexes."""
     data = Inputs(spark, data_dir)
     indexes = {
-        corpus.kind: _stored_index(corpus.filterable_vectors(), f"{data.work_dir}/{corpus.kind}")
+        corpus.kind: _stored_index(data, corpus.filterable_vectors(), corpus.kind)
         for corpus in data.indexed_corpora()
     }
     hits = filtered_search.approximate_filtered_search(data["search_requests"], indexes)
