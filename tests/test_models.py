@@ -9,7 +9,7 @@ import pytest
 from tests.support import connect, frame, matrix, tuples
 from townvoice.jobs import training
 from townvoice.models.category import suggest_categories
-from townvoice.models.themes import ThemeModel, complaint_words
+from townvoice.models.themes import ThemeModel, complaint_words, learn_complaint_themes
 from townvoice.plans import learning
 from townvoice.plans.inputs import Inputs
 from townvoice.sources.workspace import materialize
@@ -172,3 +172,32 @@ def test_theme_shares_add_up_over_every_complaint_of_every_business(spark, reque
         WHERE (stars >= 4 OR stars = 3) IS NOT TRUE GROUP BY ALL"""
     )
     assert {row[:2] for row in totals} == set(complaints.fetchall())
+
+
+def test_themes_are_learnt_from_low_ratings_and_not_from_what_praise_says_too(spark):
+    said = {1.0: "cake stale", 5.0: "cake superb", None: "unrated", 3.5: "lukewarm", 0.0: "blank"}
+    reviews = [
+        (f"{stars}-{n}", "b", None, None, stars, text)
+        for stars, text in said.items()
+        for n in range(20)
+    ]
+    model, complaints = learn_complaint_themes(frame(spark, "reviews", reviews), themes=2)
+    assert model.typical_words == [["stale"], ["stale"]]
+    assert complaints.count() == 80
+
+
+def test_themes_match_the_standing_questions_and_are_named_by_words_of_complaint(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    themes = learning.complaint_theme_quality(spark, data_dir).collect()
+    assert len({theme.topic for theme in themes}) >= 7
+    assert min(theme.lift for theme in themes) >= 2
+    sizes = [theme.complaints for theme in themes]
+    assert np.average([theme.topic_share for theme in themes], weights=sizes) >= 0.5
+    no_rarer_in_praise = connect(data_dir).execute(
+        """SELECT word FROM (
+            SELECT word, stars, list_contains(words, word)::INT AS has FROM unnest(?) AS t(word), (
+                SELECT stars, regexp_extract_all(lower(text), '[a-z0-9]+') AS words FROM reviews))
+        GROUP BY word HAVING avg(has) FILTER (stars >= 4) >= avg(has) FILTER (stars < 3)""",
+        [list({word for theme in themes for word in theme.theme_words})],
+    )
+    assert no_rarer_in_praise.fetchall() == []
