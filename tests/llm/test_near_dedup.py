@@ -97,8 +97,23 @@ def test_a_signature_does_not_depend_on_its_neighbours():
 @pytest.mark.parametrize("block_texts", [512, 4])
 def test_groups_match_all_pairs_with_any_tiles(spark, no_shortcuts, block_texts):
     rows = corpus()
-    found = near_duplicate_groups(documents(spark, rows), block_texts=block_texts)
-    assert ordered(found.collect()) == ordered(group_plainly(rows))
+    found = near_duplicate_groups(documents(spark, rows), block_texts=block_texts).collect()
+    assert ordered(row[:3] for row in found) == ordered(group_plainly(rows))
+
+    texts = {doc_id: text or "" for doc_id, text in rows if doc_id is not None}
+    groups = {row.doc_id: row.group_id for row in found}
+    for row in (row for row in found if row.doc_id is not None):
+        own = texts[row.doc_id]
+        first = min(doc_id for doc_id, text in texts.items() if text == own)
+        others = {text for doc_id, text in texts.items() if groups[doc_id] == row.group_id} - {own}
+        if first < row.doc_id:
+            assert (row.partner_id, row.similarity) == (first, 1)
+        elif others:
+            partner = texts[row.partner_id]
+            assert partner in others and row.similarity >= 0.8
+            assert row.similarity == pytest.approx(probability_jaccard(bag(own), bag(partner)))
+        else:
+            assert row.partner_id is row.similarity is None
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):
@@ -114,3 +129,4 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []

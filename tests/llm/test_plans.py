@@ -40,7 +40,7 @@ def test_the_manifest_describes_every_document(spark, sample_dir):
 
 
 def test_equal_texts_share_a_class_that_their_least_id_names(spark, sample_dir, database):
-    classes = {row.doc_id: row[1:] for row in plans.duplicate_groups(spark, sample_dir).collect()}
+    classes = {row.doc_id: row[1:3] for row in plans.duplicate_groups(spark, sample_dir).collect()}
     sizes = Counter(name for name, _ in classes.values())
     assert all(name <= key and size == sizes[name] for key, (name, size) in classes.items())
     copies = database.sql("SELECT list(doc_id) FROM documents GROUP BY text").fetchall()

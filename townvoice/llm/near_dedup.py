@@ -13,7 +13,7 @@ passes:
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ _PLACE_BYTES = 8 << 10
 # In a smaller bucket, a second try in the first pass would only repeat the first.
 _CROWD = 16
 _MIN_BLOCK_TEXTS = 32
+_LINKS = "source long, target long, similarity double"
 
 
 def _text_key() -> Column:
@@ -60,6 +61,7 @@ class _Grouping:
         self.nodes = self._keep(
             self.signed.groupBy("text_key", "places", "bands")
             .agg(F.min(id_order()).alias("id"), F.count("*").alias("copies"))
+            .sortWithinPartitions("id", "text_key")
             .withColumn("node", F.monotonically_increasing_id())
         )
         self.members = self._memberships()
@@ -148,12 +150,12 @@ class _Grouping:
         )
 
     def _by_tile(self, rows: DataFrame, kernel: Callable, schema: StructType | str) -> DataFrame:
-        together = rows.repartition(2 * self.tasks, "tile").sortWithinPartitions("tile")
+        together = rows.repartition(2 * self.tasks, "tile").sortWithinPartitions("tile", "node")
         return together.mapInArrow(partial(kernel, self.likeness), schema)
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         with_texts = tiles.join(self.contenders, "node")
-        return self._keep(self._by_tile(with_texts, verify, "source long, target long"))
+        return self._keep(self._by_tile(with_texts, verify, _LINKS))
 
     def _with_components(self, rows: DataFrame, links: DataFrame) -> DataFrame:
         """Add the ``component`` of each row's node; a node without links is one of its own."""
@@ -163,18 +165,30 @@ class _Grouping:
         own = F.coalesce("component", F.col("node").cast("string"))
         return self._keep(rows.join(labels, "node", "left").withColumn("component", own))
 
-    def texts(self) -> DataFrame:
-        """Each ``text_key`` with its ``group_size`` and the ``first`` id and text there."""
+    @cached_property
+    def links(self) -> DataFrame:
+        """Verified pairs of nodes with their ``similarity``, enough to connect every group."""
         links = self._links(self._first_tiles())
         members = self._with_components(self.members["node", "places", "bucket", "home"], links)
         tiles = self._remaining_tiles(self._unsettled(members))
-        links = links.union(self._links(self._by_tile(tiles, screen, tiles.drop("bands").schema)))
+        return links.union(self._links(self._by_tile(tiles, screen, tiles.drop("bands").schema)))
+
+    def partners(self) -> DataFrame:
+        """Each linked ``node`` with the ``similarity`` and ``partner`` id of its strongest link."""
+        ends = "stack(2, source, target, target, source) AS (node, other)"
+        best = F.max(F.struct("similarity", "other")).alias("best")
+        strongest = self.links.selectExpr(ends, "similarity").groupBy("node").agg(best)
+        names = self.nodes.selectExpr("node AS other", "id AS partner")
+        named = lookup_join(strongest.select("node", "best.*"), names, ["other"], "node")
+        return named.drop("other")
 
-        texts = self._with_components(self.nodes["node", "text_key", "id", "copies"], links)
+    def texts(self) -> DataFrame:
+        """Each ``text_key`` with its ``group_size`` and the ``first`` id and text there."""
+        texts = self._with_components(self.nodes["node", "text_key", "id", "copies"], self.links)
         groups = texts.groupBy("component").agg(
             F.min(F.struct("id", "text_key")).alias("first"), F.sum("copies").alias("group_size")
         )
-        return lookup_join(texts, groups, ["component"], "node")["text_key", "first", "group_size"]
+        return lookup_join(texts, groups, ["component"], "node").drop("component", "copies")
 
 
 def near_duplicate_groups(
@@ -185,12 +199,24 @@ def near_duplicate_groups(
     Shingles are runs of blank-separated words, whatever the case of A to Z, and weigh as often as
     they occur. A text with fewer words than a shingle is one shingle. A text without words is
     grouped only with equal texts, null being empty. ``group_size`` counts rows, and ``group_id`` is
-    null if none of them has an id. `block_texts` bounds the tiles and does not change the result.
+    null if none of them has an id. `block_texts` bounds the tiles and does not change the groups.
+
+    ``partner_id`` and ``similarity`` show why a row is in its group. A copy names the smallest id
+    with its text, at similarity 1. That id names the most similar other text that it was verified
+    against, and has nulls if there is none. Texts that are already connected are not compared, so
+    a group may hold a closer one, and other tiles may give another partner.
     """
     grouping = _Grouping(docs, likeness, block_texts)
     rows = grouping.signed.select("doc_id", "text_key")
-    return lookup_join(rows, grouping.texts(), ["text_key"], "doc_id").select(
-        "doc_id", F.nullif(F.col("first.id"), F.lit(LAST_ID)).alias("group_id"), "group_size"
+    texts = grouping.texts().join(grouping.partners(), "node", "left")
+    is_copy = id_order() > F.col("id")
+    partner = F.when(is_copy, F.col("id")).otherwise(F.col("partner"))
+    return lookup_join(rows, texts, ["text_key"], "doc_id").select(
+        "doc_id",
+        F.nullif(F.col("first.id"), F.lit(LAST_ID)).alias("group_id"),
+        "group_size",
+        F.nullif(partner, F.lit(LAST_ID)).alias("partner_id"),
+        F.when(is_copy, 1.0).otherwise(F.round("similarity", 9)).alias("similarity"),
     )
 
 

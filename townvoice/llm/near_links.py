@@ -113,15 +113,15 @@ def screen(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _spanning_links(
     shingles: Shingles, likely: np.ndarray, components: np.ndarray, threshold: float
-) -> Iterator[tuple[int, int]]:
+) -> Iterator[tuple[int, int, float]]:
     """Verified links that join a tile's components. Pairs already connected are not compared."""
     for one in np.flatnonzero(likely.any(axis=1))[::-1]:
         partners, is_bounded = np.flatnonzero(likely[one]), False
         while len(partners := partners[components[partners] != components[one]]):
             other, partners = partners[0], partners[1:]
-            if shingles.similarity(one, other) >= threshold:
+            if (similarity := shingles.similarity(one, other)) >= threshold:
                 components = np.where(components == components[other], components[one], components)
-                yield one, other
+                yield one, other, similarity
             elif len(partners) and not is_bounded:
                 bounds = shingles.similarity_bounds(one, partners)
                 partners, is_bounded = partners[bounds >= threshold], True
@@ -140,7 +140,7 @@ def verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 shingles = Shingles.of(tiles.rows["text"][tile], likeness.shingle_words)
                 threshold = likeness.threshold - _ROUNDING
                 found = _spanning_links(shingles, likely, tiles.components[tile], threshold)
-                links += [(tile.start + one, tile.start + other) for one, other in found]
-        sources, targets = np.array(links, np.int64).reshape(-1, 2).T
-        nodes = tiles.rows["node"]
-        yield pa.record_batch({"source": nodes.take(sources), "target": nodes.take(targets)})
+                links += [(tile.start + a, tile.start + b, alike) for a, b, alike in found]
+        *ends, similarities = np.array(links, float).reshape(-1, 3).T
+        nodes = (tiles.rows["node"].take(end.astype(np.int64)) for end in ends)
+        yield pa.record_batch([*nodes, similarities], ["source", "target", "similarity"])
