@@ -5,11 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, id_order, normalized_words, ordered, prose
+from townvoice.llm import bm25_search
 from townvoice.llm.block_max_wand import InvertedIndex, QueryBatch
 from townvoice.llm.bm25_search import Layout, bm25_top_k
+from townvoice.llm.segments import Segment
 
 QUERIES = "query_id long, text string"
 
@@ -83,6 +86,32 @@ def test_shards_merge_to_the_exact_lists(spark, no_shortcuts, layout):
     assert [hit[3] for hit in found] == pytest.approx([hit[3] for hit in expected])
 
 
+def test_documents_are_split_once_however_many_groups_ask(spark, monkeypatch):
+    split, segments = spark.sparkContext.accumulator(0), bm25_search._segments
+
+    def counting(most_texts, batches):
+        for rows in segments(most_texts, batches):
+            split.add(len(Segment.unpack(rows["text"][0].as_py()).ids))
+            yield rows
+
+    monkeypatch.setattr(bm25_search, "_segments", counting)
+    rows = [(n, prose(n, 40)) for n in range(60)]
+    docs, queries = documents(spark, rows), documents(spark, rows, QUERIES)
+    found = bm25_top_k(docs, queries, 1, layout=Layout(group_bytes=500)).collect()
+    assert sorted((hit.query_id, hit.doc_id) for hit in found) == [(n, n) for n in range(60)]
+    assert split.value == 60
+
+
+def test_a_packed_segment_keeps_its_postings():
+    texts = pa.array(["b a B", "", "a " * 70_000])
+    segment = Segment.unpack(Segment.of(np.array([7, 8, 2**62]), texts).pack())
+    assert (segment.ids.tolist(), segment.lengths.tolist()) == ([7, 8, 2**62], [3, 0, 70_000])
+    counted = {"term": [b"b", b"a"], "texts": [1, 2], "words": [2, 70_001]}
+    assert segment.statistics().to_pydict() == counted
+    lists = segment.postings_of(pa.array([b"a", b"unheard", b"b"], pa.large_binary()))
+    assert list(zip(*lists, strict=True)) == [(0, 0, 1), (0, 2, 70_000), (2, 0, 2)]
+
+
 def test_empty_tables(spark):
     some, none = [(1, "a word")], []
     for rows, queries in ((some, none), (none, some), ([(1, None)], some)):

@@ -1,8 +1,9 @@
 """Exact BM25 search of a corpus for a table of queries.
 
-Documents are dealt to shards and queries to groups of bounded size. One task searches one shard for
-one group. It scores with the document frequencies and the mean length of the whole corpus, so the
-best of the shards' lists are exactly the best overall.
+Documents are dealt to shards and split into terms once, which gives each shard a row of stored
+`Segment`s. One task holds a shard's segments, still compressed, and lets the queries pass in groups
+of bounded size. It scores with the document frequencies and the mean length of the whole corpus, so
+the best of the shards' lists are exactly the best overall.
 """
 
 import math
@@ -14,20 +15,22 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townvoice.llm import arrays
 from townvoice.llm.block_max_wand import BLOCK_DOCUMENTS, InvertedIndex, QueryBatch
 from townvoice.llm.rows import LAST_ID, id_order, whole_text
+from townvoice.llm.segments import Segment, postings
 from townvoice.llm.words import PIECE_BYTES, Words, piece_slices
 from townvoice.operators.distribution import spread, task_slots
 from townvoice.operators.ranking import top_n
 from townvoice.sources.workspace import materialize
 
 # The kinds of rows in a task, in the order in which it reads them.
-_TERM, _QUERY, _DOCUMENT = range(3)
+_SEGMENT, _TERM, _QUERY = range(3)
+_BEFORE_ALL_GROUPS = -1
+_SEGMENTS = "shard int, id long, text binary"
 _HITS = "query_id long, version long, doc_id long, score double"
 
 _SEGMENT_BYTES = 4 << 20
@@ -58,43 +61,26 @@ class Layout:
     block_documents: int = BLOCK_DOCUMENTS
 
 
-def _postings(terms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (term, text) pairs in that order, and how often each occurs. -1 is no term."""
-    keys = terms.astype(np.int64) << 32 | owners
-    keys.sort()
-    keys = keys[np.searchsorted(keys, 0) :]
-    starts, counts = arrays.runs(keys)
-    return keys[starts] >> 32, keys[starts] & 0xFFFFFFFF, counts
-
-
-def _known_postings(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """The `_postings` of the terms in `vocabulary`, followed by the length of each whole text."""
-    pieces, lengths = [], []
-    for at in piece_slices(texts):
-        words = Words.normalized(texts[at])
-        pieces.append(words.spellings().dictionary_encode())
-        lengths.append(words.counts)
-    own = pa.concat_arrays([piece.dictionary for piece in pieces]).dictionary_encode()
-    # The hash table is built of the texts' own words, which are fewer than the vocabulary's.
-    places = pc.index_in(vocabulary, own.dictionary)
-    numbers = np.full(len(own.dictionary), -1, np.int32)
-    numbers[places.drop_null()] = np.flatnonzero(places.is_valid())
-    numbers = numbers[own.indices]
-    starts = arrays.bounds_of([len(piece.dictionary) for piece in pieces])
-    terms = [numbers[start + piece.indices.to_numpy()] for start, piece in zip(starts, pieces)]
-    lengths = np.concatenate(lengths)
-    return *_postings(np.concatenate(terms), arrays.owners_of(lengths)), lengths
+def _pieces(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The runs of rows that agree in the columns."""
+    for batch in batches:
+        for start, size in zip(*arrays.runs(*(batch[name].to_numpy() for name in columns))):
+            yield batch[start : start + size]
+
+
+def _by(column: str, pieces: Iterator[pa.RecordBatch]) -> groupby:
+    return groupby(pieces, lambda piece: piece[column][0].as_py())
+
+
+def _segments(most_texts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number, rows in enumerate(_cut(_pieces(batches, "shard"), _SEGMENT_BYTES, most_texts)):
+        packed = Segment.of(rows["id"].to_numpy(), rows["text"]).pack()
+        yield pa.record_batch({"shard": rows["shard"][:1], "id": [number], "text": [packed]})
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per stretch of texts and term, the texts that have it and its occurrences."""
-    for rows in _cut(batches, 2 * PIECE_BYTES):
-        words = Words.normalized(rows["text"])
-        encoded = words.spellings().dictionary_encode()
-        terms = encoded.indices.to_numpy()
-        holders = np.bincount(_postings(terms, words.owners)[0])
-        spelled = encoded.dictionary.cast(pa.binary())
-        yield pa.record_batch({"term": spelled, "texts": holders, "words": np.bincount(terms)})
+    for batch in batches:
+        yield from (Segment.unpack(packed.as_py()).statistics() for packed in batch["text"])
 
 
 def _asked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +88,16 @@ def _asked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words.normalized(rows["text"])
         encoded = words.spellings().dictionary_encode()
         groups = rows["group"].to_numpy()[words.owners]
-        terms, groups, _ = _postings(encoded.indices.to_numpy(), groups)
+        terms, groups, _ = postings(encoded.indices.to_numpy(), groups)
         spelled = encoded.dictionary.take(terms).cast(pa.binary())
         yield pa.record_batch({"term": spelled, "group": groups})
 
 
 @dataclass(frozen=True)
 class _ShardSearch:
-    """What a task does: read a group's terms and queries, then index and search its shard.
+    """What a task does: read a shard's segments, then each group's terms and queries.
 
-    The shard is indexed one bounded segment at a time, and thresholds carry over between them.
+    One segment at a time is unpacked and searched, and thresholds carry over between them.
     """
 
     k: int
@@ -121,50 +107,50 @@ class _ShardSearch:
     mean_length: float
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (
-            batch[start : start + size]
-            for batch in batches
-            for start, size in zip(*arrays.runs(batch["task"].to_numpy(), batch["kind"].to_numpy()))
-        )
-        for _, of_task in groupby(pieces, lambda piece: piece["task"][0].as_py()):
-            yield from self._search(of_task)
-
-    def _search(self, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_shard in _by("shard", _pieces(batches, "shard", "group", "kind")):
+            segments = []
+            for group, pieces in _by("group", of_shard):
+                if group == _BEFORE_ALL_GROUPS:
+                    segments = [packed for piece in pieces for packed in piece["text"].to_pylist()]
+                else:
+                    yield from self._search(segments, pieces)
+
+    def _search(
+        self, segments: list[bytes], pieces: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         vocabulary, rarity = pa.array([], pa.large_binary()), np.zeros(0)
         asked: list[tuple[pa.RecordBatch, QueryBatch]] = []
 
-        for kind, of_kind in groupby(pieces, lambda piece: piece["kind"][0].as_py()):
+        for kind, of_kind in _by("kind", pieces):
             if kind == _TERM:
                 rows = pa.concat_batches([piece.select(["text", "id"]) for piece in of_kind])
                 vocabulary, holders = rows["text"].cast(pa.large_binary()), rows["id"].to_numpy()
                 rarity = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
-            elif kind == _QUERY:
+            else:
                 for rows in _cut(of_kind, _BATCH_BYTES, _BATCH_QUERIES):
-                    terms, askers, _, _ = _known_postings(rows["text"], vocabulary)
-                    names = rows.select(["id", "version"]).take(np.arange(len(rows)))
+                    numbers = np.arange(len(rows))
+                    terms, askers, _ = Segment.of(numbers, rows["text"]).postings_of(vocabulary)
+                    names = rows.select(["id", "version"]).take(numbers)
                     asked.append((names, QueryBatch(len(rows), askers, terms, self.k)))
-            else:
-                for rows in _cut(of_kind, _SEGMENT_BYTES, 64 * self.block_documents):
-                    index = self._index(rows, vocabulary, rarity)
-                    for _, queries in asked:
-                        queries.search(index)
-                    del index
+
+        for packed in segments:
+            index = self._index(Segment.unpack(packed), vocabulary, rarity)
+            for _, queries in asked:
+                queries.search(index)
+            del index
 
         for names, queries in asked:
             askers, ids, scores = queries.hits()
             columns = [*names.take(askers).columns, ids, scores]
             yield pa.record_batch(columns, ["query_id", "version", "doc_id", "score"])
 
-    def _index(
-        self, rows: pa.RecordBatch, vocabulary: pa.Array, rarity: np.ndarray
-    ) -> InvertedIndex:
-        terms, holders, counts, lengths = _known_postings(rows["text"], vocabulary)
+    def _index(self, segment: Segment, vocabulary: pa.Array, rarity: np.ndarray) -> InvertedIndex:
+        terms, holders, counts = segment.postings_of(vocabulary)
         pa.default_memory_pool().release_unused()
         k1, b = self.bm25.k1, self.bm25.b
-        damping = k1 * (1 - b + b * lengths / self.mean_length)
+        damping = k1 * (1 - b + b * segment.lengths / self.mean_length)
         impacts = rarity[terms] * counts * (k1 + 1) / (counts + damping[holders])
-        ids = rows["id"].to_numpy()
-        return InvertedIndex.build(ids, terms, holders, impacts, self.block_documents)
+        return InvertedIndex.build(segment.ids, terms, holders, impacts, self.block_documents)
 
 
 def _cut(
@@ -213,25 +199,29 @@ def bm25_top_k(
         .withColumn("version", F.xxhash64("text"))
         .dropDuplicates(["id", "version"])
     )
+    size = F.octet_length("text").cast("long")
+    documents, corpus_bytes = corpus.agg(F.count("*"), F.sum(size + _HIT_BYTES)).first()
+    (query_bytes,) = asking.agg(F.sum(size + k * _HIT_BYTES)).first()
+    groups = math.ceil((query_bytes or 1) / layout.group_bytes)
+    shards = math.ceil((corpus_bytes or 1) / layout.shard_bytes)
+    shards = max(shards, 2 * task_slots(docs.sparkSession))
+
+    # With the input task in the hash, even repeats of one row are spread over the shards.
+    shard = F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(shards)).cast("int")
     with _batches_of_one_segment(docs.sparkSession):
+        segments = materialize(
+            corpus.withColumn("shard", shard)
+            .repartitionById(shards, "shard")
+            # Long documents tend to score high, so reading them first raises thresholds early.
+            .sortWithinPartitions("shard", "cluster", size.desc())
+            .mapInArrow(partial(_segments, 64 * layout.block_documents), _SEGMENTS)
+        )
         counted = materialize(
-            spread(corpus.select("text"))
-            .mapInArrow(_count_terms, "term binary, texts long, words long")
+            segments.mapInArrow(_count_terms, "term binary, texts long, words long")
             .groupBy("term")
             .agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"))
         )
-    size = F.octet_length("text").cast("long")
-    documents, corpus_bytes = corpus.agg(F.count("*"), F.sum(size)).first()
-    (query_bytes,) = asking.agg(F.sum(size + k * _HIT_BYTES)).first()
     (words,) = counted.agg(F.sum("words")).first()
-    groups = math.ceil((query_bytes or 1) / layout.group_bytes)
-    shards = max(
-        math.ceil((corpus_bytes or 1) / layout.shard_bytes),
-        math.ceil(2 * task_slots(docs.sparkSession) / groups),
-    )
-
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     asking = asking.withColumn("group", F.pmod(F.xxhash64("id", "version"), F.lit(groups)))
     terms = (
@@ -241,23 +231,19 @@ def bm25_top_k(
         .join(counted, "term")
         .select(F.col("texts").alias("id"), F.col("term").alias("text"), "group")
     )
-    # With the input task in the hash, even repeats of one row are spread over the shards.
-    shard = F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(shards))
-    dealt = corpus.withColumn("shard", shard)
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     kinds = [
-        terms.withColumns({"kind": F.lit(_TERM), "shard": each(shards)}),
-        asking.withColumns({"kind": F.lit(_QUERY), "shard": each(shards)}),
-        dealt.withColumns({"kind": F.lit(_DOCUMENT), "group": each(groups)}),
+        segments.withColumns({"kind": F.lit(_SEGMENT), "group": F.lit(_BEFORE_ALL_GROUPS)}),
+        terms.withColumns({"kind": F.lit(_TERM), "shard": every_shard}),
+        asking.withColumns({"kind": F.lit(_QUERY), "shard": every_shard}),
     ]
     mean_length = (words or 1) / (documents or 1)
     search = _ShardSearch(k, bm25, layout.block_documents, documents, mean_length)
+    is_query = F.col("kind") == _QUERY
     local_hits = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
-        .withColumn("task", (F.col("group") * shards + F.col("shard")).cast("int"))
-        .drop("group", "shard")
-        .repartitionById(groups * shards, "task")
-        # Long documents tend to score high, so reading them first raises thresholds early.
-        .sortWithinPartitions("task", "kind", "cluster", size.desc())
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("shard", "group", "kind", "cluster", F.when(is_query, -size), "id")
         .mapInArrow(search.__call__, _HITS)
     )
     with _batches_of_one_segment(docs.sparkSession):
