@@ -10,6 +10,7 @@ from tests.llm.corpus import blank_words, documents, id_order, ordered, prose, w
 from tests.support import physical_plan
 from townvoice.llm.arrays import bounds_of, scramble
 from townvoice.llm.count_min import CountMin, pack_lists, unpack_lists
+from townvoice.llm.merge_tree import MergeTree
 from townvoice.llm.substring_dedup import Sizing, drop_repeated_passages
 
 
@@ -27,7 +28,7 @@ def cut_plainly(rows, size):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2**28 - 1)).map(sorted)))
+@given(st.one_of(st.lists(st.lists(st.integers(0, 2**n - 1)).map(sorted)) for n in (28, 56)))
 def test_packed_lists_come_back(lists):
     values, bounds = np.array(sum(lists, []), np.int64), bounds_of(list(map(len, lists)))
     unpacked, unpacked_bounds = unpack_lists(pack_lists(values, bounds))
@@ -49,7 +50,9 @@ def test_merged_sketches_keep_every_repeat_and_few_others():
         assert (~is_repeated[part[passed]]).sum() < 0.02 * len(part)
 
 
-@pytest.mark.parametrize("sizing", [Sizing(), Sizing(20_000, counters_per_word=0.01, depth=3)])
+@pytest.mark.parametrize(
+    "sizing", [Sizing(), Sizing(20_000, counters_per_word=0.01, depth=3), Sizing(fan_bits=2)]
+)
 def test_results_match_plain_grouping_with_any_sketch(spark, no_shortcuts, sizing):
     passage = prose(1000, 20)
     rows = [(n, prose(n, n % 70, vocabulary=3)) for n in range(120)]
@@ -62,6 +65,27 @@ def test_results_match_plain_grouping_with_any_sketch(spark, no_shortcuts, sizin
     assert ordered(results) == ordered(cut_plainly(rows, 8))
 
 
+@given(st.integers(1, 2**40), st.integers(1, 12))
+def test_no_level_of_a_tree_fans_out_too_far(slices, fan_bits):
+    shifts = MergeTree(slices, fan_bits, 1).shifts
+    assert shifts[-1] == 0 and (slices - 1) >> shifts[0] < 2**fan_bits
+    assert all(0 < step <= fan_bits for step in -np.diff(shifts))
+
+
+def test_a_part_sends_no_more_messages_than_its_fan_out(spark, monkeypatch):
+    exchange, sent = MergeTree.exchange, []
+
+    def counting(tree, messages, *steps):
+        sent.append(messages)
+        return exchange(tree, messages, *steps)
+
+    monkeypatch.setattr(MergeTree, "exchange", counting)
+    docs = documents(spark, [(n, prose(n // 2, 100)) for n in range(100)])
+    drop_repeated_passages(docs, 8, Sizing(part_bytes=2000, fan_bits=3))
+    most = [messages.groupBy("part").count().agg({"count": "max"}).first()[0] for messages in sent]
+    assert len(most) == 2 and max(most) <= 2**3
+
+
 def test_the_rest_of_a_text_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, " Title\n\na  b\nc then\tmore\n"), (3, "x a b c"), (4, "a b c ")]
     found = sorted(drop_repeated_passages(documents(spark, rows), 3).collect())
@@ -73,7 +97,7 @@ def test_all_passes_share_one_shuffle_of_the_texts(spark, configure):
     cleaned = drop_repeated_passages(documents(spark, [(n, prose(0, 60)) for n in range(9)]))
     cleaned.collect()
     plan = physical_plan(cleaned).partition("Initial Plan")[0]
-    assert (plan.count("ReusedExchange"), plan.count("ENSURE_REQUIREMENTS")) == (2, 4)
+    assert (plan.count("ReusedExchange"), plan.count("ENSURE_REQUIREMENTS")) == (2, 2)
 
 
 def test_an_empty_table(spark):

@@ -17,23 +17,26 @@ from townvoice.llm import arrays
 
 MAX_SLICE_BITS = 23
 
-# For a number of 1 to 4 bytes of seven bits each: its bytes, and the flags of all but the last.
-_USED_BYTES = np.array([0, 0x01, 0x0101, 0x010101, 0x01010101], "<u4")
-_MORE_FLAGS = np.array([0, 0, 0x80, 0x8080, 0x808080], "<u4")
+
+def _code_bytes(longest: int) -> np.ndarray:
+    """For codes of each length, a 1 in every byte that they use. 32 bits are quicker, if enough."""
+    size = 4 if longest <= 4 else 8
+    return np.array([256**length // 255 for length in range(size + 1)], f"<u{size}")
 
 
 def pack_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Ascending lists of numbers below ``2**28``, each as the variable-length codes of its gaps."""
-    gaps = np.diff(values, prepend=0).astype("<u4")
+    """Ascending lists of numbers below ``2**56``, each as the variable-length codes of its gaps."""
+    gaps = np.diff(values, prepend=0)
     firsts = bounds[:-1][np.diff(bounds) > 0]
     gaps[firsts] = values[firsts]
-    widths = np.ones(len(gaps), np.uint8)
+    used = _code_bytes(math.ceil(int(gaps.max(initial=0)).bit_length() / 7))
+    gaps, widths = gaps.astype(used.dtype), np.ones(len(gaps), np.uint8)
     codes = gaps & 0x7F
-    for byte in (1, 2, 3):
+    for byte in range(1, used.itemsize):
         widths += gaps >= 1 << 7 * byte
         codes |= (gaps << byte) & (0x7F << 8 * byte)
-    codes |= _MORE_FLAGS[widths]
-    data = codes.view(np.uint8)[_USED_BYTES[widths].view(bool)]
+    codes |= (used >> 8 << 7)[widths]
+    data = codes.view(np.uint8)[used[widths].view(bool)]
     return arrays.as_binary(data, arrays.bounds_of(widths)[bounds]).cast(pa.binary())
 
 
@@ -41,11 +44,13 @@ def unpack_lists(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that `pack_lists` was given."""
     data, byte_bounds = arrays.from_binary(packed)
     edges = np.append(0, np.flatnonzero(data < 0x80) + 1)
-    padded = np.append(data, np.zeros(4, np.uint8))
-    codes = np.ndarray(len(data), "<u4", padded, strides=(1,))[edges[:-1]]
-    codes &= _USED_BYTES[np.diff(edges)] * 0x7F
-    sums = arrays.bounds_of(sum((codes & (0x7F << 8 * byte)) >> byte for byte in range(4)))
-    bounds = np.searchsorted(edges, byte_bounds)
+    widths = np.diff(edges)
+    used = _code_bytes(widths.max(initial=0))
+    padded = np.append(data, np.zeros(used.itemsize, np.uint8))
+    codes = np.ndarray(len(data), used.dtype, padded, strides=(1,))[edges[:-1]]
+    codes &= used[widths] * 0x7F
+    gaps = sum((codes & (0x7F << 8 * byte)) >> byte for byte in range(used.itemsize))
+    sums, bounds = arrays.bounds_of(gaps), np.searchsorted(edges, byte_bounds)
     return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)), bounds
 
 
@@ -68,16 +73,39 @@ class CountMin:
         columns = arrays.scramble(hashes ^ arrays.random_keys(row, 1)) % width
         return columns.view(np.int64) + row * width
 
-    def count(self, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    def _sliced(self, cells: np.ndarray, shift: int) -> tuple[np.ndarray, pa.Array]:
+        bits = self.slice_bits + shift
+        cells = np.append(cells[:2], cells[2:][cells[2:] != cells[:-2]])
+        firsts, sizes = arrays.runs(cells >> bits)
+        return cells[firsts] >> bits, pack_lists(cells & (2**bits - 1), arrays.bounds_of(sizes))
+
+    def _joined(self, slices: np.ndarray, counters: pa.Array, shift: int) -> np.ndarray:
+        within, bounds = unpack_lists(counters)
+        return np.repeat(slices << self.slice_bits + shift, np.diff(bounds)) + within
+
+    def count(self, hashes: np.ndarray, shift: int = 0) -> tuple[np.ndarray, pa.Array]:
         """The sketch of some items: the slices that they touch, and the counters of each.
 
-        A counter is listed once if it is one, and twice if it is more.
+        A counter is listed once if it is one, and twice if it is more. With a `shift`, every
+        ``2**shift`` slices are taken as one.
         """
-        cells = np.concatenate([np.sort(self._cells(hashes, row)) for row in range(self.depth)])
-        cells = np.append(cells[:2], cells[2:][cells[2:] != cells[:-2]])
-        firsts, sizes = arrays.runs(cells >> self.slice_bits)
-        within = cells & (2**self.slice_bits - 1)
-        return cells[firsts] >> self.slice_bits, pack_lists(within, arrays.bounds_of(sizes))
+        rows = [np.sort(self._cells(hashes, row)) for row in range(self.depth)]
+        return self._sliced(np.concatenate(rows), shift)
+
+    def add(
+        self, slices: np.ndarray, counters: pa.Array, wide: int, narrow: int
+    ) -> tuple[np.ndarray, pa.Array]:
+        """The sum of sketches that are sliced at the shift `wide`, sliced at the shift `narrow`."""
+        return self._sliced(np.sort(self._joined(slices, counters, wide)), narrow)
+
+    def hand_back(
+        self, counters: pa.Array, slices: np.ndarray, merged: pa.Array, wide: int, narrow: int
+    ) -> pa.Array:
+        """Of each sketch in one wide slice, the counters that `merge` kept of their sum."""
+        cells, bounds = unpack_lists(counters)
+        kept = self._joined(slices, merged, narrow) & (2 ** (self.slice_bits + wide) - 1)
+        is_repeated = pc.is_in(cells, pa.array(kept)).to_numpy(zero_copy_only=False)
+        return pack_lists(cells[is_repeated], arrays.bounds_of(is_repeated)[bounds])
 
     def merge(self, counters: pa.Array) -> pa.Array:
         """Add up one slice of many sketches, and keep each one's counters that sum to over one."""
@@ -87,14 +115,15 @@ class CountMin:
         is_repeated = totals[cells] > 1
         return pack_lists(cells[is_repeated], arrays.bounds_of(is_repeated)[bounds])
 
-    def repeated(self, hashes: np.ndarray, slices: np.ndarray, merged: pa.Array) -> np.ndarray:
+    def repeated(
+        self, hashes: np.ndarray, slices: np.ndarray, merged: pa.Array, shift: int = 0
+    ) -> np.ndarray:
         """The items whose least counter is over one, given what `merge` kept of their sketch.
 
         Counters only overestimate, so every item that was counted twice is among them.
         """
-        within, bounds = unpack_lists(merged)
-        cells = np.repeat(slices << self.slice_bits, np.diff(bounds)) + within
-        rows = np.repeat(slices // self.slices, np.diff(bounds))
+        cells = self._joined(slices, merged, shift)
+        rows = cells // (self.slices << self.slice_bits)
         items = np.arange(len(hashes))
         for row in range(self.depth):
             is_over_one = pc.is_in(self._cells(hashes[items], row), pa.array(cells[rows == row]))

@@ -7,6 +7,9 @@ documents are dealt once into parts of bounded size, which are then read three t
 2. The windows that the merged sketch calls repeated are grouped by fingerprint, first within their
    part and then across parts. That gives each the smallest id that has it.
 3. Each part cuts the windows that belong to a smaller id.
+
+Sketches and fingerprints both travel through a `MergeTree`, so the number of messages per part is
+bounded, and every shuffle has as many tasks as the corpus needs.
 """
 
 import math
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from townvoice.llm import arrays
 from townvoice.llm.count_min import CountMin
+from townvoice.llm.merge_tree import MergeTree
 from townvoice.llm.rows import LAST_ID, fingerprint, whole_text
 from townvoice.llm.words import Words, piece_slices, window_hashes
 from townvoice.operators.distribution import lookup_join, task_slots
@@ -28,10 +32,10 @@ from townvoice.operators.distribution import lookup_join, task_slots
 _BYTES_PER_WORD = 6
 _COUNTERS = "part long, slice long, counters binary"
 _CLAIMS = (
-    "part long, bucket long, high array<long>, low array<int>, first array<long>,"
+    "part long, slice long, high array<long>, low array<int>, first array<long>,"
     " has_later array<boolean>, window array<int>"
 )
-_VERDICTS = "part long, window array<int>, first array<long>"
+_VERDICTS = "part long, slice long, window array<int>, first array<long>"
 _CUT = "high long, low long, doc_id long, text string, n_words long, n_removed long"
 _ROW_KEY = ["high", "low"]
 
@@ -41,12 +45,14 @@ class Sizing:
     """How the work is divided. No value changes the result.
 
     A narrower or shallower sketch lets more unique windows through to the exact grouping; with
-    these values, about one in seventy gets there.
+    these values, about one in seventy gets there. No part writes to more than ``2**fan_bits``
+    receivers; by default, merging takes a second level from 3 GB of text and a third from 3 TB.
     """
 
     part_bytes: int = 8 << 20
     counters_per_word: float = 8
     depth: int = 2
+    fan_bits: int = 10
 
 
 def _column(table: pa.Table, name: str) -> np.ndarray:
@@ -75,64 +81,108 @@ class _Part:
         )
 
 
-def _sketch(size: int, sketch: CountMin, docs: pa.Table) -> pa.Table:
-    slices, counters = sketch.count(_Part(docs, size).hashes(0))
-    part = pa.repeat(docs["part"][0], len(slices))
-    return pa.table({"part": part, "slice": slices, "counters": counters})
+def _from_part(docs: pa.Table, messages: pa.Table) -> pa.Table:
+    return messages.add_column(0, "part", pa.repeat(docs["part"][0], len(messages)))
+
+
+def _slices(sketches: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    return _column(sketches, "slice"), sketches["counters"].combine_chunks()
+
 
+def _sketch(size: int, sketch: CountMin, shift: int, docs: pa.Table) -> pa.Table:
+    counted = sketch.count(_Part(docs, size).hashes(0), shift)
+    return _from_part(docs, pa.table(list(counted), ["slice", "counters"]))
 
-def _merge(sketch: CountMin, sketches: pa.Table) -> pa.Table:
-    merged = sketch.merge(sketches["counters"].combine_chunks())
-    answers = sketches.drop_columns("counters").append_column("counters", merged)
+
+def _add_sketches(sketch: CountMin, wide: int, narrow: int, sketches: pa.Table) -> pa.Table:
+    return pa.table(list(sketch.add(*_slices(sketches), wide, narrow)), ["slice", "counters"])
+
+
+def _merge(
+    sketch: CountMin, wide: int, narrow: int, sketches: pa.Table, above: pa.Table | None
+) -> pa.Table:
+    counters = sketches["counters"].combine_chunks()
+    if above is None:
+        merged = sketch.merge(counters)
+    else:
+        merged = sketch.hand_back(counters, *_slices(above), wide, narrow)
+    answers = sketches.select(["part", "slice"]).append_column("counters", merged)
     return answers.filter(pc.greater(pc.binary_length(merged), 0))
 
 
 def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that brings equal fingerprints together, and each group's start and size in it."""
-    order = np.argsort(high ^ low)
-    return order, *arrays.runs(high[order], low[order])
+    """The order that sorts fingerprints, and the start and size of each group of equal ones."""
+    order = np.argsort(high)
+    sorted_high = high[order]
+    starts, sizes = arrays.runs(sorted_high, low[order])
+    if not np.diff(sorted_high[starts]).all():
+        order = np.lexsort([low, high])
+        starts, sizes = arrays.runs(sorted_high, low[order])
+    return order, starts, sizes
+
+
+def _as_claims(buckets: int, shift: int, **fields: np.ndarray) -> pa.Table:
+    """One row of lists per bucket. Ascending window numbers compress well."""
+    bucket = fields["high"] % buckets >> shift
+    order = np.argsort(bucket << 32 | fields["window"])
+    bucket = bucket[order]
+    starts, sizes = arrays.runs(bucket)
+    rows = arrays.owners_of(sizes)
+    lists = {k: arrays.as_lists(pa.array(v[order]), rows, len(sizes)) for k, v in fields.items()}
+    return pa.table({"slice": bucket[starts], **lists})
 
 
-def _claim(size: int, sketch: CountMin, buckets: int, docs: pa.Table, merged: pa.Table) -> pa.Table:
+def _claim(
+    size: int, sketch: CountMin, shift: int, as_claims: partial, docs: pa.Table, merged: pa.Table
+) -> pa.Table:
     """One claim per distinct window of a part that may be repeated, with its smallest id there."""
     part = _Part(docs, size)
     high = part.hashes(0)
-    windows = sketch.repeated(high, _column(merged, "slice"), merged["counters"].combine_chunks())
+    windows = sketch.repeated(high, *_slices(merged), shift)
     high, low = high[windows], part.hashes(1)[windows]
     order, starts, _ = _group(high, low)
     earliest, latest = (end.reduceat(order, starts) for end in (np.minimum, np.maximum))
-
-    # Half of `low` is not sent, but still tells fingerprints apart by choosing their bucket.
-    bucket = (low[earliest] >> 32).view(np.int64) % buckets
-    by_bucket = np.argsort(bucket << 32 | earliest)
-    earliest, latest, bucket = earliest[by_bucket], latest[by_bucket], bucket[by_bucket]
     first = part.ids[windows[earliest]]
-    fields = {
-        "high": high[earliest].view(np.int64),
-        "low": low[earliest].astype(np.int32),
-        "first": first,
-        "has_later": part.ids[windows[latest]] > first,
-        "window": windows[earliest].astype(np.int32),
-    }
-    starts, sizes = arrays.runs(bucket)
-    rows = arrays.owners_of(sizes)
-    lists = {name: arrays.as_lists(pa.array(v), rows, len(sizes)) for name, v in fields.items()}
-    return pa.table(
-        {"part": pa.repeat(docs["part"][0], len(sizes)), "bucket": bucket[starts], **lists}
+    claims = as_claims(
+        high=high[earliest].view(np.int64),
+        low=low[earliest].astype(np.int32),
+        first=first,
+        has_later=part.ids[windows[latest]] > first,
+        window=windows[earliest].astype(np.int32),
+    )
+    return _from_part(docs, claims)
+
+
+def _pool_claims(buckets: int, wide: int, narrow: int, claims: pa.Table) -> pa.Table:
+    """One claim per window for several parts. It is numbered by its place among the groups."""
+    high, low = _column(claims, "high"), _column(claims, "low")
+    order, starts, _ = _group(high, low)
+    return _as_claims(
+        buckets,
+        narrow,
+        high=high[order[starts]],
+        low=low[order[starts]],
+        first=np.minimum.reduceat(_column(claims, "first")[order], starts),
+        has_later=np.zeros(len(starts), bool),
+        window=np.arange(len(starts), dtype=np.int32),
     )
 
 
-def _settle(claims: pa.Table) -> pa.Table:
+def _settle(wide: int, narrow: int, claims: pa.Table, above: pa.Table | None) -> pa.Table:
     """Answer the claims of parts that have a window under more than its smallest id overall."""
     own = _column(claims, "first")
     order, starts, sizes = _group(_column(claims, "high"), _column(claims, "low"))
+    smallest = np.minimum.reduceat(own[order], starts)
+    if above is not None:
+        smallest[_column(above, "window")] = _column(above, "first")
     first = np.empty_like(own)
-    first[order] = np.repeat(np.minimum.reduceat(own[order], starts), sizes)
+    first[order] = np.repeat(smallest, sizes)
     loses = (own > first) | _column(claims, "has_later")
     rows = pc.list_parent_indices(claims["first"].combine_chunks()).to_numpy()[loses]
     fields = {"window": _column(claims, "window"), "first": first}
     lists = {k: arrays.as_lists(pa.array(v[loses]), rows, len(claims)) for k, v in fields.items()}
-    return pa.table({"part": claims["part"], **lists}).take(np.unique(rows))
+    verdicts = pa.table({"part": claims["part"], "slice": claims["slice"], **lists})
+    return verdicts.take(np.unique(rows))
 
 
 def _without(words: Words, is_removed: np.ndarray) -> pa.Array:
@@ -182,16 +232,21 @@ def _cut_all(rows: DataFrame, total_bytes: int, size: int, sizing: Sizing) -> Da
     width = sizing.counters_per_word * total_bytes / _BYTES_PER_WORD
     sketch = CountMin.with_width(width, sizing.depth, min_slices=2 * slots)
     dealt = rows.withColumn("part", F.pmod("high", F.lit(parts)))
+    tasks = math.ceil(parts / 2)
     # All three passes read this one shuffle.
-    by_part = dealt.repartition(math.ceil(parts / 2), "part").groupBy("part")
+    by_part = dealt.repartition(tasks, "part").groupBy("part")
+    counting = MergeTree(sketch.depth * sketch.slices, sizing.fan_bits, tasks)
+    claiming, shift = MergeTree(parts, sizing.fan_bits, tasks), counting.shifts[0]
 
     def with_documents(messages: DataFrame, function: partial, schema: str) -> DataFrame:
         return by_part.cogroup(messages.groupBy("part")).applyInArrow(function, schema)
 
-    sketches = by_part.applyInArrow(lambda docs: _sketch(size, sketch, docs), _COUNTERS)
-    merged = sketches.groupBy("slice").applyInArrow(lambda some: _merge(sketch, some), _COUNTERS)
-    claims = with_documents(merged, partial(_claim, size, sketch, parts), _CLAIMS)
-    verdicts = claims.groupBy("bucket").applyInArrow(_settle, _VERDICTS)
+    sketches = by_part.applyInArrow(lambda docs: _sketch(size, sketch, shift, docs), _COUNTERS)
+    steps = partial(_add_sketches, sketch), partial(_merge, sketch)
+    merged = counting.exchange(sketches, *steps, _COUNTERS)
+    as_claims = partial(_as_claims, parts, claiming.shifts[0])
+    claims = with_documents(merged, partial(_claim, size, sketch, shift, as_claims), _CLAIMS)
+    verdicts = claiming.exchange(claims, partial(_pool_claims, parts), _settle, _VERDICTS)
     return with_documents(verdicts, partial(_cut, size), _CUT)
 
 
