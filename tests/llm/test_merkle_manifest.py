@@ -12,6 +12,7 @@ from townvoice.llm.merkle_manifest import (
     build_manifest,
     fold_proof,
     proof_siblings,
+    verify_copy,
 )
 
 COLUMNS = "doc_id long, source string, lang string, n_chars long, text string"
@@ -93,6 +94,20 @@ def test_an_audit_finds_the_changed_and_the_lost_rows(spark, no_shortcuts):
     assert sum(row.verified and row.folded_root == row.root for row in audit) == len(ROWS) - 2
 
 
+def test_a_copy_is_verified_by_the_root_whatever_its_manifest_claims(spark):
+    def verified(manifest: list[tuple], copy: list[tuple]) -> list[tuple]:
+        listed = documents(spark, manifest, "doc_id long, source string, leaf string")
+        checked = verify_copy(listed, documents(spark, copy, COLUMNS), root)
+        return ordered(checked.where("verified").select("doc_id").collect())
+
+    root = plain_manifest(ROWS)[0][3]
+    copy = [(5, "web", "en", 5, "made up to differ") if row[0] == 5 else row for row in ROWS]
+    true, forged = ([(*row[:2], plain_leaf(row)) for row in rows] for rows in (ROWS, copy))
+    assert verified(true, copy) == ordered(row[:1] for row in ROWS if row[0] != 5)
+    assert verified(forged, copy) == []
+    assert verified([(0, "web", None), (1, "web", "*,*"), *true[2:]], ROWS) == []
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     (row,) = build_manifest(documents(spark, ROWS[:1], COLUMNS)).collect()
     assert (row.leaf, row.subroot, row.root, row.proof) == (*[plain_leaf(ROWS[0])] * 3, "")

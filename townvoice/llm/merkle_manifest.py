@@ -148,13 +148,13 @@ class _Forest:
         return numbered.repartition(self.tasks, "tree", "superblock").groupBy("tree", "superblock")
 
 
-def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _leaves(docs: DataFrame, digest: Column) -> DataFrame:
     # As text, a large id survives beside a null one, which pandas would turn into floats.
     return docs.select(
         id_order().alias("id"),
         F.col("doc_id").cast("string"),
         F.col("source").cast("string").alias("tree"),
-        leaf_digest(fields).alias("digest"),
+        digest.alias("digest"),
     )
 
 
@@ -180,7 +180,7 @@ def build_manifest(
     differs from an empty one. Columns outside `fields` are ignored, and no rows give no root.
     Texts are read once and never shuffled.
     """
-    return _prove(materialize(_leaves(docs, fields)), shape or TreeShape())
+    return _prove(materialize(_leaves(docs, leaf_digest(fields))), shape or TreeShape())
 
 
 def audit_copy(
@@ -196,8 +196,33 @@ def audit_copy(
     Of several rows with the id, an unchanged one counts, or else that with the least digest. Rows
     that only the copy has are not reported; they change the root of its own manifest.
     """
-    leaves = materialize(_leaves(docs, fields))
-    copied = materialize(_leaves(copy, fields).select("id", "digest"))
+    digest = leaf_digest(fields)
+    return _audit(_leaves(docs, digest), _leaves(copy, digest), shape)
+
+
+def verify_copy(
+    manifest: DataFrame,
+    copy: DataFrame,
+    root: str,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    shape: TreeShape | None = None,
+) -> DataFrame:
+    """The rows of `audit_copy` without the original texts, from their manifest and its true `root`.
+
+    Only the manifest's ``doc_id``, ``source`` and ``leaf`` are read, so it can travel without its
+    proofs. It need not be trusted: a row is ``verified`` only if it folds to `root`. If the
+    manifest was altered to suit a changed copy, no row does. A leaf that is null or no digest
+    counts as such a change. `fields` and the arity must be those with which it was built.
+    """
+    # Any other text could smuggle further steps into its siblings' proofs.
+    is_digest = F.col("leaf").rlike(r"\A[0-9a-f]{64}\z")
+    listed = _leaves(manifest, F.when(is_digest, F.col("leaf")).otherwise("0" * 64))
+    audited = _audit(listed, _leaves(copy, leaf_digest(fields)), shape)
+    return audited.withColumn("verified", F.ifnull(F.col("folded_root") == root, F.lit(False)))
+
+
+def _audit(leaves: DataFrame, copied: DataFrame, shape: TreeShape | None) -> DataFrame:
+    leaves, copied = materialize(leaves), materialize(copied.select("id", "digest"))
     intact = copied.selectExpr("digest", "true AS intact").distinct()
     by_id = copied.groupBy("id").agg(F.min("digest").alias("other"))
     matched = lookup_join(lookup_join(leaves, intact, ["digest"], "id"), by_id, ["id"], "digest")
