@@ -1,5 +1,7 @@
 """Within one task, the rows that score bounds can't yet rule out of each question's best."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,9 @@ import pyarrow.compute as pc
 from townvoice.functions.byte_codes import ByteCodes
 from townvoice.functions.matrices import dense_ranks, unit_rows
 
+# From question and row numbers to the matrix of the pairs that count.
+PairMask = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 MIN_PAIRS_TO_SIFT = 2000
 
 # So many scores at a time stay in the CPU's cache.
@@ -37,15 +42,19 @@ class Contenders:
     def __len__(self) -> int:
         return self._count
 
-    def offer(self, ids: pa.Array, codes: ByteCodes) -> None:
-        """Enter a batch of rows."""
+    def offer(self, ids: pa.Array, codes: ByteCodes, passing: PairMask | None = None) -> None:
+        """Enter a batch of rows. A pair that is not `passing` neither stays nor raises a floor."""
         step = np.clip(_SCORES_AT_ONCE // len(self._depths), _MIN_ROWS_AT_ONCE, _MAX_ROWS_AT_ONCE)
         for start in range(0, len(ids), step):
             some = ByteCodes(*(part[start : start + step] for part in codes))
             reach = np.full(len(self._depths), np.inf)
             np.divide(self.floors - self._margin, self._lengths, reach, where=self._lengths > 0)
             uppers = some.upper_bounds(self._directions)
-            rows, questions = np.divmod(np.flatnonzero(uppers >= reach), len(reach))
+            is_open = uppers >= reach
+            if passing:
+                askers = np.flatnonzero(is_open.any(axis=0))
+                is_open[:, askers] &= passing(askers, start + np.arange(len(uppers))).T
+            rows, questions = np.divmod(np.flatnonzero(is_open), len(reach))
             estimates = uppers[rows, questions] - some.errors[rows]
             errors = some.pair_errors(rows, self._absolute_sums[questions])
             bounds = np.array([estimates - errors, estimates + errors]) * self._lengths[questions]
@@ -55,7 +64,8 @@ class Contenders:
             last = self._last_blank_id
             rows = np.arange(len(ids)) if last is None else np.flatnonzero(pc.less(ids, last))
             for question in self._blank:
-                self._add(ids, rows, np.full(len(rows), question), *np.zeros((2, len(rows))))
+                own = rows[passing(np.array([question]), rows)[0]] if passing else rows
+                self._add(ids, own, np.full(len(own), question), *np.zeros((2, len(own))))
 
     def sift(self) -> pa.Table | None:
         """Raise the floors, and return the pairs of ``question`` and ``id`` that are left, if any.

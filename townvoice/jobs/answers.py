@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from townvoice.functions.ratings import POSITIVE
 from townvoice.functions.text import excerpt, render
-from townvoice.jobs.search import Option, as_requests
+from townvoice.jobs.search import Option, Retriever, as_requests
 from townvoice.models.generators import Generator, Prompt, extractive_generator
 from townvoice.operators.context import CORPUS_NAME, SYSTEM_MESSAGE, build_context, build_prompts
 from townvoice.operators.conversations import consumer_requests, owner_requests
@@ -147,32 +147,43 @@ def _in_shares(prompts: DataFrame, shares: int) -> Iterator[DataFrame]:
 
 
 def _search_contexts(
-    questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
+    requests: DataFrame, corpora: Corpora, answerer: Answerer, retrieve: Retriever
 ) -> DataFrame:
-    requests = as_requests(answerer.spark, questions, **options)
-    hits = semantic_search(requests, corpora, doc_type=REVIEW)
+    hits = retrieve(requests, corpora, doc_type=REVIEW)
     return answerer.contexts(requests.select("query_id", "question"), hits)
 
 
 def answer_questions(
-    questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
+    questions: DataFrame | str,
+    corpora: Corpora,
+    answerer: Answerer,
+    *,
+    retrieve: Retriever = semantic_search,
+    **options: Option,
 ) -> DataFrame:
     """Search, build a context and answer, for one question or a table, with or without hits.
 
     See `as_requests` for `options`. A request that names no ``doc_type`` is answered from reviews.
     """
-    return answerer.answer(_search_contexts(questions, corpora, answerer, **options))
+    requests = as_requests(answerer.spark, questions, **options)
+    return answerer.answer(_search_contexts(requests, corpora, answerer, retrieve))
 
 
 def refresh_answers(
-    questions: DataFrame | str, corpora: Corpora, answerer: Answerer, **options: Option
+    questions: DataFrame | str,
+    corpora: Corpora,
+    answerer: Answerer,
+    *,
+    retrieve: Retriever = semantic_search,
+    **options: Option,
 ) -> DataFrame:
     """Bring what `answer_questions` stored up to date with changed corpora.
 
     Every question is searched again, since a change can also let a document in that no earlier
     answer cited. The generator is called only for changed contexts; see `Answerer.refresh`.
     """
-    return answerer.refresh(_search_contexts(questions, corpora, answerer, **options))
+    requests = as_requests(answerer.spark, questions, **options)
+    return answerer.refresh(_search_contexts(requests, corpora, answerer, retrieve))
 
 
 def consumer_answers(chat_turns: DataFrame, corpora: Corpora, answerer: Answerer) -> DataFrame:

@@ -1,5 +1,7 @@
 """Searching a store folder with questions in plain words."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from townvoice.schemas import SEARCH_OPTIONS
 from townvoice.sources.tables import fingerprint
 
 Option = str | float | None
+# From requests and corpora to ranked hits: `semantic_search`, or `prefiltered_hits`.
+Retriever = Callable[..., DataFrame]
 
 
 def as_requests(spark: SparkSession, questions: DataFrame | str, **options: Option) -> DataFrame:
@@ -36,8 +40,10 @@ def text_search(
     questions: DataFrame | str,
     store_dir: str,
     encoder: Encoder,
+    *,
+    retrieve: Retriever = semantic_search,
     **options: Option,
 ) -> DataFrame:
     """The ranked hits of one question or a table of them. `encoder` must have built the stores."""
     requests = as_requests(spark, questions, **options)
-    return semantic_search(requests, open_stores(spark, store_dir, encoder))
+    return retrieve(requests, open_stores(spark, store_dir, encoder))

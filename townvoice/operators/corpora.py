@@ -83,12 +83,15 @@ class Corpus:
             return distinct
         return distinct.join(self.vectors.select("document_id"), "document_id", "left_semi")
 
-    def filterable_vectors(self) -> DataFrame:
-        """The vectors that have a document, each with the values that requests filter on."""
+    def filterable_vectors(self, *stored: str) -> DataFrame:
+        """The vectors that have a document, each with the values that requests filter on.
+
+        A store can add further `stored` columns, such as its byte codes.
+        """
         documents = self.documents() if self.embedded is None else self.embedded
         offered = [offered_value(name, documents) for name in FILTERS[self.kind]]
         if self.embedded is not None:
-            return documents.select("document_id", *offered, "embedding")
+            return documents.select("document_id", *offered, "embedding", *stored)
         described = documents.select("document_id", *offered).dropDuplicates(["document_id"])
         return described.join(self.vectors, "document_id")
 

@@ -13,14 +13,22 @@ from townvoice.functions.matrices import dense_ranks
 from townvoice.functions.ratings import POSITIVE, sentiment
 from townvoice.operators.cell_index import CellIndex, Effort, search_cells
 from townvoice.operators.corpora import Corpora, Corpus
-from townvoice.operators.distribution import lookup_join
+from townvoice.operators.distribution import is_quick_to_read, lookup_join
 from townvoice.operators.documents import distinct_reviews
-from townvoice.operators.filters import FILTERS, prepare_requests, searches
+from townvoice.operators.filters import (
+    BOTH_CORPORA,
+    DEFAULT_TOP_K,
+    FILTERS,
+    prepare_requests,
+    searches,
+)
+from townvoice.operators.pruning import pruned_knn_join
 from townvoice.operators.ranking import list_in_order, top_n
 from townvoice.operators.scans import scan
-from townvoice.operators.search import SearchBatch, merge_hits, no_hits
+from townvoice.operators.search import SearchBatch, merge_hits, no_hits, with_details
 from townvoice.operators.similarity import Conditions, InnerProduct, fields_of, knn_join
-from townvoice.schemas import DOCUMENT_PREFIX, LONG, REVIEW
+from townvoice.schemas import BYTE_CODES, DOCUMENT_PREFIX, LONG, REVIEW
+from townvoice.sources.layouts import Keys
 from townvoice.sources.workspace import materialize
 
 
@@ -47,20 +55,76 @@ def _best_of_corpora(batch: SearchBatch, rankings: list[DataFrame]) -> DataFrame
     return kept.select("query_id", "rank", *columns[1:])
 
 
+def _within_reach(questions: DataFrame, store: Corpus) -> tuple[DataFrame, bool]:
+    """At least the vectors that some question admits, and whether they are known to be few.
+
+    A filter that all questions use is applied as the store is read. If they all name a business,
+    the index by business gives the ids of those reviews, by which the reader skips all others.
+    """
+    vectors, names = store.filterable_vectors(BYTE_CODES), FILTERS[store.kind]
+    total, lowest, *uses = questions.agg(
+        F.count("*"), F.min("min_stars"), *map(F.count, names)
+    ).first()
+    if not total:
+        return vectors.limit(0), True
+    shared = [name for name, count in zip(names, uses, strict=True) if count == total]
+    wanted = {name: Keys.of(questions.select(name)) for name in shared if name != "min_stars"}
+    if "business_id" in wanted and store.by_business is not None:
+        theirs = store.indexed_reviews(wanted["business_id"])
+        wanted["document_id"] = Keys.of(theirs.select("document_id"))
+    for keys in wanted.values():
+        vectors = vectors.where(keys.pushed)
+    if "min_stars" in shared:
+        vectors = vectors.where(F.col("min_stars") >= lowest)
+    return vectors, "document_id" in wanted and wanted["document_id"].is_exact
+
+
 def _best_passing(batch: SearchBatch, corpus: Corpus) -> DataFrame:
     questions = _filtered_questions(batch.requests, corpus.kind)
-    scorer = InnerProduct(batch.decimals, _filter_conditions(corpus.kind))
-    nearest = knn_join(questions, corpus.filterable_vectors(), batch.max_top_k, scorer=scorer)
+    n, conditions = batch.max_top_k, _filter_conditions(corpus.kind)
+    if corpus.coded is None or is_quick_to_read(corpus.vectors):
+        vectors, score_all = corpus.filterable_vectors(), True
+    else:
+        vectors, score_all = _within_reach(questions, corpus)
+    if score_all:
+        scorer = InnerProduct(batch.decimals, conditions)
+        nearest = knn_join(questions, vectors.drop(BYTE_CODES), n, scorer=scorer)
+    else:
+        nearest = pruned_knn_join(questions, vectors, n, batch.decimals, conditions)
     return nearest.withColumn("document_type", F.lit(corpus.kind))
 
 
 def prefiltered_search(requests: DataFrame, corpora: Corpora) -> DataFrame:
-    """For every request, the exact ``top_k`` among all documents that pass its filters."""
+    """For every request, the exact ``top_k`` among all documents that pass its filters.
+
+    In a large store, the filters are tested while its byte codes are scanned, and only the vectors
+    that the bounds leave are fetched. Requests that all name a business read just those reviews.
+    """
     prepared = corpora.embed(prepare_requests(requests))
     batch = SearchBatch.of(prepared, decimals=corpora.score_decimals)
     return _best_of_corpora(batch, [_best_passing(batch, corpus) for corpus in corpora])
 
 
+def prefiltered_hits(
+    requests: DataFrame,
+    corpora: Corpora,
+    *,
+    doc_type: str = BOTH_CORPORA,
+    top_k: int = DEFAULT_TOP_K,
+) -> DataFrame:
+    """The hits of `prefiltered_search` with their documents, in the standard search's columns.
+
+    So contexts, answers and citation cards can be made of them. None is ``backfilled``: every
+    review of an asked business competes with its true score.
+    """
+    if not any(corpora):
+        return no_hits(requests)
+    prepared = corpora.embed(prepare_requests(requests, doc_type, top_k))
+    batch = SearchBatch.of(prepared, decimals=corpora.score_decimals)
+    ranked = _best_of_corpora(batch, [_best_passing(batch, corpus) for corpus in corpora])
+    return with_details(batch, ranked.withColumn("backfilled", F.lit(False)), corpora)
+
+
 def approximate_filtered_search(
     requests: DataFrame, indexes: Mapping[str, CellIndex], effort: Effort | None = None
 ) -> DataFrame:

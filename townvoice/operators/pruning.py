@@ -4,6 +4,9 @@ The first pass reads only `ByteCodes`, which give every score a lower and an upp
 different ids have a lower bound of at least some *floor*, then nothing with an upper bound under
 that floor can be among the best `n`, or tie with them. Only the other vectors are fetched, and the
 ordinary `knn_join` ranks those. So scores and ties are the same as without pruning.
+
+Under `Conditions`, only the rows that pass for a question count towards its floor, so a narrow
+filter loses nothing to better rows that it does not admit.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from townvoice.functions.byte_codes import ByteCodes
 from townvoice.functions.contenders import Contenders
@@ -22,7 +25,7 @@ from townvoice.functions.matrices import to_matrix
 from townvoice.operators.distribution import broadcast_if_few, long_task_count
 from townvoice.operators.ranking import top_n
 from townvoice.operators.scans import scan
-from townvoice.operators.similarity import InnerProduct, fields_of, knn_join, with_depth
+from townvoice.operators.similarity import Conditions, InnerProduct, fields_of, knn_join, with_depth
 from townvoice.schemas import BYTE_CODES
 from townvoice.sources.layouts import Keys
 from townvoice.sources.workspace import cached, materialize
@@ -36,7 +39,12 @@ _FINEST_ROUNDING = 1e-10
 
 
 def _bound_scores(
-    asked: pa.Table, batches: Iterator[pa.RecordBatch], names: list[str], margin: float, tasks: int
+    asked: pa.Table,
+    batches: Iterator[pa.RecordBatch],
+    names: list[str],
+    margin: float,
+    conditions: Conditions | None,
+    tasks: int,
 ) -> Iterator[pa.Table]:
     """A task's `Contenders`, on the guess that each of `tasks` has a like share of the best rows.
 
@@ -52,7 +60,8 @@ def _bound_scores(
         return pa.table([found.get(name, pa.nulls(len(question))) for name in names], names)
 
     for batch in batches:
-        contenders.offer(batch["id"], ByteCodes.unpack(batch[BYTE_CODES]))
+        passing = conditions and conditions.mask(asked, batch)
+        contenders.offer(batch.column(0), ByteCodes.unpack(batch[BYTE_CODES]), passing)
         if len(contenders) - contenders.leader_count > MAX_OPEN_PAIRS:
             ids = contenders.release_followers()
             yield report(pa.nulls(len(ids), pa.int64()), id=ids)
@@ -62,8 +71,18 @@ def _bound_scores(
         yield report(guessed, cut=contenders.floors[guessed] - margin)
 
 
+def _in_one_form(vectors: DataFrame, form: str, conditions: Conditions | None) -> DataFrame:
+    """The ids, one of the two stored forms of their vectors, and the columns that are tested."""
+    tested = conditions.columns if conditions else ()
+    return vectors.select(*dict.fromkeys([vectors.columns[0], form, *tested]))
+
+
 def prune_vectors(
-    questions: DataFrame, vectors: DataFrame, n: int, decimals: int | None = None
+    questions: DataFrame,
+    vectors: DataFrame,
+    n: int,
+    decimals: int | None = None,
+    conditions: Conditions | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The questions with their ``floor``, and each ``query_id`` with the ids that may be its best.
 
@@ -73,16 +92,16 @@ def prune_vectors(
     common floor, it may have dropped a hit, and the codes are scanned again for those questions.
     """
     id_column, tasks = vectors.columns[0], long_task_count(vectors)
-    coded = vectors.select(F.col(id_column).alias("id"), BYTE_CODES)
-    questions = with_depth(questions, n)
-    fields = [*fields_of(questions, "query_id", "depth"), *fields_of(coded, "id")]
+    coded, questions = _in_one_form(vectors, BYTE_CODES, conditions), with_depth(questions, n)
+    id_field = StructField("id", coded.schema[id_column].dataType)
+    fields = [*fields_of(questions, "query_id", "depth"), id_field]
     schema = StructType([*fields, *StructType.fromDDL(_BOUNDS)])
     # Rounding can make a tie of two scores that are up to one unit apart.
     margin = 2 * max(_FINEST_ROUNDING, 0 if decimals is None else 10.0**-decimals)
 
     def scanned(asking: DataFrame, sharing: int) -> DataFrame:
-        kernel = partial(_bound_scores, names=schema.names, margin=margin, tasks=sharing)
-        return scan(asking, coded, kernel, schema)
+        kernel = partial(_bound_scores, names=schema.names, margin=margin, conditions=conditions)
+        return scan(asking, coded, partial(kernel, tasks=sharing), schema)
 
     def floors_of(reports: DataFrame) -> DataFrame:
         leaders, order = reports.dropna(subset="lower"), [F.desc("lower"), "id"]
@@ -109,20 +128,30 @@ def prune_vectors(
 
 
 def rescore(
-    questions: DataFrame, survivors: DataFrame, vectors: DataFrame, n: int, decimals: int | None
+    questions: DataFrame,
+    survivors: DataFrame,
+    vectors: DataFrame,
+    n: int,
+    decimals: int | None,
+    conditions: Conditions | None = None,
 ) -> DataFrame:
     """Fetch the vectors that `prune_vectors` has left, and rank them exactly."""
-    id_column = vectors.columns[0]
-    fetched = Keys.of(survivors.select(id_column)).select(vectors.select(id_column, "embedding"))
-    return knn_join(questions, fetched, n, scorer=InnerProduct(decimals))
+    ids = Keys.of(survivors.select(vectors.columns[0]))
+    fetched = ids.select(_in_one_form(vectors, "embedding", conditions))
+    return knn_join(questions, fetched, n, scorer=InnerProduct(decimals, conditions))
 
 
 def pruned_knn_join(
-    questions: DataFrame, vectors: DataFrame, n: int, decimals: int | None = None
+    questions: DataFrame,
+    vectors: DataFrame,
+    n: int,
+    decimals: int | None = None,
+    conditions: Conditions | None = None,
 ) -> DataFrame:
     """The rows of `knn_join`, for stored vectors with an id, an ``embedding`` and `BYTE_CODES`.
 
     Scores are rounded to `decimals` before they are compared. The codes are scanned during this
     call. At worst nothing is ruled out, and every vector is then scored once more.
     """
-    return rescore(*prune_vectors(questions, vectors, n, decimals), vectors, n, decimals)
+    pruned = prune_vectors(questions, vectors, n, decimals, conditions)
+    return rescore(*pruned, vectors, n, decimals, conditions)

@@ -207,11 +207,12 @@ def rank_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def _with_details(batch: SearchBatch, ranked: DataFrame, corpora: Corpora) -> DataFrame:
+def with_details(batch: SearchBatch, ranked: DataFrame, corpora: Corpora) -> DataFrame:
     """Fetch the `DOCUMENT_COLUMNS` of final hits anew, so that ranking needs only what it tests."""
     leading = ["query_id", "rank", "score", "backfilled"]
-    ranked = materialize(ranked.select(*leading, "document_id", FILE))
-    places = [Keys.of(ranked.select(name)) for name in ("document_id", FILE)]
+    locators = [name for name in ("document_id", FILE) if name in ranked.columns]
+    ranked = materialize(ranked.select(*leading, *locators))
+    places = [Keys.of(ranked.select(name)) for name in locators]
     ids, holders = batch.small(places[0].rows), [corpus.near(*places) for corpus in corpora]
     details = merge_hits(as_hit_columns(corpus.documents(among=ids)) for corpus in holders)
     filled = ranked.join(details.dropDuplicates(["document_id"]), "document_id")
@@ -251,4 +252,4 @@ def semantic_search(
     if all(is_quick_to_read(corpus.rows) for corpus in corpora):
         return rank_hits(hits_in(corpora).drop(FILE))
     ids = Keys.of(candidates.select("document_id"))
-    return _with_details(batch, rank_hits(hits_in(corpus.near(ids) for corpus in corpora)), corpora)
+    return with_details(batch, rank_hits(hits_in(corpus.near(ids) for corpus in corpora)), corpora)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from townvoice.functions.contenders import PairMask
 from townvoice.functions.matrices import in_blocks, inner_products, to_matrix
 from townvoice.functions.shortlists import EXCLUDED, ScoreBlock, Shortlists
 from townvoice.operators.distribution import long_task_count
@@ -23,7 +24,6 @@ from townvoice.schemas import DOUBLE, LONG
 
 Scorer = Callable[[pa.Table, pa.RecordBatch], Iterator[ScoreBlock]]
 Pairing = Callable[[pa.Table, pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
-PairMask = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 SCORE = StructField("score", DOUBLE)
 
@@ -42,6 +42,11 @@ class Conditions:
     at_least: tuple[str, ...] = ()
     different: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns that are compared."""
+        return tuple(dict.fromkeys([*self.equal, *self.at_least, *self.different]))
+
     def mask(self, questions: pa.Table, batch: pa.RecordBatch) -> PairMask:
         """A function from question and row numbers to the matrix of pairs that pass."""
         equal = [_shared_codes(questions[name], batch[name]) for name in self.equal]

@@ -9,6 +9,7 @@ from townvoice.jobs.vectors import import_vectors, open_stores
 from townvoice.models.encoders import word_encoder
 from townvoice.operators import filtered_search, keywords, search, search_variants
 from townvoice.operators.audit import per_corpus
+from townvoice.operators.corpora import Corpora
 from townvoice.operators.embedding import with_stored_forms
 from townvoice.operators.filters import count_admitted, count_admitted_per_filter, prepare_requests
 from townvoice.operators.pruning import pruned_knn_join
@@ -39,10 +40,14 @@ def compact_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_variants.compact_search(data["search_requests"], data.indexed_corpora())
 
 
-def _hits_in_stores(data: Inputs, *corpora: str) -> DataFrame:
+def _imported_stores(data: Inputs, *corpora: str) -> Corpora:
     for corpus in corpora:
         import_vectors(data.indexed_corpus(corpus), vector_store(data.spark, data.work_dir, corpus))
-    return search.semantic_search(data["search_requests"], open_stores(data.spark, data.work_dir))
+    return open_stores(data.spark, data.work_dir)
+
+
+def _hits_in_stores(data: Inputs, *corpora: str) -> DataFrame:
+    return search.semantic_search(data["search_requests"], _imported_stores(data, *corpora))
 
 
 def search_with_missing_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +107,13 @@ def prefiltered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return filtered_search.prefiltered_search(data["search_requests"], data.indexed_corpora())
 
 
+def stored_prefiltered_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of `prefiltered_search` and their documents, once the vectors are stored."""
+    data = Inputs(spark, data_dir)
+    corpora = _imported_stores(data, *CORPORA)
+    return filtered_search.prefiltered_hits(data["search_requests"], corpora)
+
+
 def postfilter_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each request loses because the standard search filters after its cut."""
     data = Inputs(spark, data_dir)

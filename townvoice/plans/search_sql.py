@@ -153,6 +153,10 @@ PREFILTERED_SEARCH = f"""
     SELECT query_id, rank, score, document_id, document_type
     FROM ({RANKED_ADMITTED_DOCUMENTS}) WHERE rank <= k"""
 
+STORED_PREFILTERED_SEARCH = f"""
+    SELECT query_id, rank, score, false AS backfilled, d.*
+    FROM ({PREFILTERED_SEARCH}) JOIN ({_DOCUMENTS}) d USING (document_id, document_type)"""
+
 POSTFILTER_RECALL = f"""
     SELECT query_id, count(exact) AS exact_hits, count(backfilled) AS returned_hits,
         count(*) FILTER (backfilled) AS backfilled_hits,
