@@ -6,11 +6,12 @@ Its folder holds everything that a search or an update needs::
     entries                                each document's vector, cell and digest, laid out by cell
     cells                                  each cell's size, centre and spread
     blocks                                 the centres by which new vectors find their cells
+    tuning                                 the share of the entries that a question has to score
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -41,6 +42,7 @@ from townvoice.operators.corpora import ENCODED_SCORE_DECIMALS
 from townvoice.operators.distribution import lookup_join, spread
 from townvoice.operators.documents import business_documents
 from townvoice.operators.embedding import embed_questions, embedding_of, require_encoder
+from townvoice.operators.recall import TARGET_RECALL, recall_curve, tune_effort
 from townvoice.schemas import BUSINESS, REVIEW
 from townvoice.sources.layouts import Keys, Layout
 from townvoice.sources.stores import gold_table
@@ -95,6 +97,11 @@ class ReviewIndex:
         """One row per block, as it was built."""
         return Table(self.spark, f"{self.folder}/blocks")
 
+    @property
+    def tuning(self) -> Table:
+        """One row, with what `tune` found."""
+        return Table(self.spark, f"{self.folder}/tuning")
+
     def build(self, documents: DataFrame) -> None:
         """Store, encode and cluster gold review documents, each once, in place of what was here."""
         gold = self.documents
@@ -183,25 +190,52 @@ class ReviewIndex:
         """The number of documents that a search can find."""
         return self._current_cells().agg(F.sum("size")).first()[0] or 0
 
+    def tune(self, typical_questions: DataFrame, recall: float = TARGET_RECALL) -> Effort:
+        """Search a bounded sample of questions exactly, and keep the effort that gives `recall`.
+
+        Cells of combined parts overlap, and feeds move vectors away from the stored centres. This
+        measures what that costs, in one pass over the entries. The effort never falls below
+        `QUESTION_EFFORT`. It holds through later feeds, until the index is built or combined anew.
+        """
+        index = self._cell_index(QUESTION_EFFORT)
+        effort = tune_effort(self._embed(typical_questions), index, recall=recall)
+        found = self.spark.range(0, 1, 1, 1).select(F.lit(effort.share).alias("share"))
+        self.tuning.replace(found, self.entries.version())
+        return effort
+
+    def effort(self) -> Effort:
+        """How hard a search tries unless it is told otherwise."""
+        if self.entries.changes_since(self.tuning.origin()) is None:
+            return QUESTION_EFFORT
+        return replace(QUESTION_EFFORT, share=self.tuning.read().first().share)
+
+    def recall_curve(self, questions: DataFrame, n: int = 10) -> DataFrame:
+        """How many of these questions' exact hits are found now, at its own effort and others."""
+        return recall_curve(self._embed(questions), self._cell_index(self.effort()), n)
+
     def search(
-        self, questions: DataFrame | str, n: int = 10, effort: Effort = QUESTION_EFFORT
+        self, questions: DataFrame | str, n: int = 10, effort: Effort | None = None
     ) -> DataFrame:
         """For one question or a table of them, `n` near-best documents with ``rank`` and ``score``.
 
         A table has ``query_id`` and ``question``. Scores are the true ones, and ties go to the
         smaller id. Only the vectors of promising cells are read, and only the documents of hits.
         """
+        index, vectors = self._cell_index(effort or self.effort()), self._embed(questions)
+        hits = materialize(search_cells(vectors, index, n, decimals=ENCODED_SCORE_DECIMALS))
+        found = Keys.of(hits.select("document_id")).select(self.documents.read())
+        described = lookup_join(hits, found, ["document_id"], "query_id", "inner")
+        return described.select(*hits.columns, *found.drop("document_id").columns)
+
+    def _cell_index(self, effort: Effort) -> CellIndex:
         entries, kinds = self.entries.read(), F.array(F.struct(F.col("size").alias("count")))
         require_encoder(entries, self.encoder)
         cells = self._current_cells().withColumn("kinds", kinds)
-        index = CellIndex(entries.drop("digest"), cells, self.size())
+        return CellIndex(entries.drop("digest"), cells, self.size(), effort)
+
+    def _embed(self, questions: DataFrame | str) -> DataFrame:
         asked = as_requests(self.spark, questions).select("query_id", "question")
-        vectors = materialize(embed_questions(asked, self.encoder).drop("question"))
-        hits = search_cells(vectors, index, n, effort=effort, decimals=ENCODED_SCORE_DECIMALS)
-        hits = materialize(hits)
-        found = Keys.of(hits.select("document_id")).select(self.documents.read())
-        described = lookup_join(hits, found, ["document_id"], "query_id", "inner")
-        return described.select(*hits.columns, *found.drop("document_id").columns)
+        return materialize(embed_questions(asked, self.encoder).drop("question"))
 
     def _encode(self, documents: DataFrame) -> DataFrame:
         embedding = embedding_of("document_text", self.encoder, packed=True)

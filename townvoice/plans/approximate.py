@@ -58,7 +58,8 @@ def review_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near-best documents per question, from an index that was combined and then updated.
 
     Four ranges of the reviews are indexed side by side, as separate jobs would. Their indexes are
-    combined, and both change feeds are carried into the result.
+    combined, and both change feeds are carried into the result. Its effort is then tuned on a
+    bounded sample of the questions.
     """
     data, encoder = Inputs(spark, data_dir), word_encoder()
     gold = gold_table(spark, data.work_dir, REVIEW)
@@ -76,6 +77,7 @@ def review_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     index = ReviewIndex(spark, f"{data.work_dir}/index", encoder)
     index.combine(parts, data["businesses"], LOAD_TIME)
     index.apply_changes(data["business_changes"], data["review_changes"], LOAD_TIME)
+    index.tune(data["search_requests"])
     count = F.lit(index.size()).cast("long").alias("indexed_count")
     return index.search(data["search_requests"]).select(
         "query_id", "rank", "document_id", "score", "business_name", "document_text", count
