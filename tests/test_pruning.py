@@ -12,6 +12,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tests.support import Journal, data_files, frame, recording_encoder, rows_read, tuples
+from townvoice.cli import main
 from townvoice.functions import contenders
 from townvoice.functions.byte_codes import ByteCodes
 from townvoice.functions.matrices import inner_products, unit_rows
@@ -21,11 +22,13 @@ from townvoice.jobs.changes import apply_changes
 from townvoice.jobs.search import text_search
 from townvoice.jobs.vectors import build_vector_stores, open_stores, refresh_vector_store
 from townvoice.models.encoders import word_encoder
-from townvoice.operators import pruning, search
+from townvoice.operators import filtered_search, pruning, search
 from townvoice.operators.changes import unchanged
 from townvoice.operators.documents import business_documents, review_documents
 from townvoice.operators.embedding import build_vector_table, with_stored_forms
+from townvoice.operators.filtered_search import prefiltered_hits
 from townvoice.operators.pruning import prune_vectors, pruned_knn_join
+from townvoice.operators.similarity import Conditions
 from townvoice.plans.inputs import LOAD_TIME, Inputs
 from townvoice.schemas import REVIEWS
 from townvoice.sources import stores
@@ -89,6 +92,37 @@ def test_ties_copies_and_floods_give_the_rows_of_brute_force(
     assert tuples(found) == brute_force(asked, stored, depths, decimals)
 
 
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_rows_that_a_filter_refuses_rule_out_nothing(spark, request, monkeypatch, in_tiles):
+    if in_tiles:
+        request.getfixturevalue("no_shortcuts")
+    monkeypatch.setattr(contenders, "MIN_PAIRS_TO_SIFT", 10)
+    chance = np.random.default_rng(1)
+    towns = chance.choice(["large", "small", None], 1500, p=[0.9, 0.03, 0.07])
+    ratings = chance.choice([1.0, 3.0, 5.0, None], 1500)
+    # The small town's vectors are so short that those of the large one outscore them all.
+    matrix = chance.integers(-2, 3, (1500, 8)) * np.where(towns == "small", 0.01, 1)[:, None]
+    stored = list(zip(map(str, chance.permutation(1500)), np.float32(matrix), towns, ratings))
+    wishes = [(town, low) for town in (None, "large", "small", "nowhere") for low in (None, 3.0)]
+    vectors = np.float32([*chance.integers(-2, 3, (2, 8)), np.zeros(8)])
+    asked = [(n, vectors[n // 8], *wishes[n % 8]) for n in range(24)]
+
+    def admitted(town: str | None, low: float | None) -> list[tuple]:
+        rated = (row for row in stored if low is None or (row[3] or 0) >= low)
+        return [row[:2] for row in rated if town in (None, row[2])]
+
+    columns = "embedding array<float>, town string, rating double"
+    questions = frame(spark, f"query_id long, {columns}", asked)
+    coded = with_stored_forms(frame(spark, f"key string, {columns}", stored + stored[::3]))
+    conditions = Conditions(equal=("town",), at_least=("rating",))
+    assert tuples(pruned_knn_join(questions, materialize(coded), 30, None, conditions)) == [
+        (number, *hit[1:])
+        for number, vector, *wish in asked
+        if admitted(*wish)
+        for hit in brute_force(vector[None], admitted(*wish), [30], None)
+    ]
+
+
 def test_hits_that_all_lie_in_one_task_are_found_in_a_second_scan(spark):
     rising = spark.range(0, 4000, 1, 8).selectExpr("id", "array(float(id), 1F) AS embedding")
     question = frame(spark, "query_id long, embedding array<float>", [(0, [1.0, 0.0])])
@@ -145,7 +179,8 @@ def built(spark, tmp_path_factory) -> str:
 def folder(built, tmp_path, monkeypatch) -> str:
     """Gold tables and stores with many small row groups, which are searched as large ones are."""
     shrink_row_groups(monkeypatch)
-    monkeypatch.setattr(search, "is_quick_to_read", lambda _: False)
+    for module in (search, filtered_search):
+        monkeypatch.setattr(module, "is_quick_to_read", lambda _: False)
     return str(shutil.copytree(built, tmp_path / "copy"))
 
 
@@ -176,6 +211,40 @@ def test_requests_about_one_business_keep_their_hits_when_others_are_hopeless(
     assert sorted(hits) == tuples(search.semantic_search(requests, corpora, **options))
 
 
+def filter_first(spark, folder: str, questions, **options) -> list[tuple]:
+    hits = text_search(spark, questions, folder, WORDS, retrieve=prefiltered_hits, **options)
+    return tuples(hits)
+
+
+def test_filtering_first_fetches_only_the_vectors_that_the_bounds_leave(spark, folder, monkeypatch):
+    wishes = [{"sentiment": "Neutral"}, {"business_id": "b7"}, {"city": "nowhere"}, {"top_k": 0}]
+    asked = [
+        {"query_id": n, "question": "w1 w2 w3", "min_stars": 2.0 + n % 2, **wish}
+        for n, wish in enumerate(wishes)
+    ]
+    requests = frame(spark, "search_requests", asked)
+    with rows_read(spark) as read:
+        hits = filter_first(spark, folder, requests, doc_type="review")
+    # All of them want at least two stars, so the reader skips the pages of one-star reviews.
+    assert len(hits) == 10 and REVIEW_COUNT / 2 < read["review_vectors.byte_codes"] < REVIEW_COUNT
+    assert 10 <= read["review_vectors.embedding"] < REVIEW_COUNT / 10
+
+    monkeypatch.setattr(filtered_search, "is_quick_to_read", lambda _: True)
+    assert hits == filter_first(spark, folder, requests, doc_type="review")
+
+
+def test_filtering_first_by_business_reads_only_its_reviews(spark, folder, monkeypatch, capsys):
+    with rows_read(spark) as read:
+        hits = filter_first(spark, folder, "w1 w2 w3", doc_type="review", business_id="b7")
+    assert "review_vectors.byte_codes" not in read and 20 <= read["review_vectors"] <= 20 * 32
+    assert len(hits) == 5
+
+    monkeypatch.setattr(filtered_search, "is_quick_to_read", lambda _: True)
+    question = ["--question", "w1 w2 w3", "--business-id", "b7", "--filter-first"]
+    main(["ask", folder, f"{folder}/answers", *question])
+    assert f"[{', '.join(hit[4] for hit in hits)}]" in capsys.readouterr().out
+
+
 def test_backfill_reads_only_the_business_that_was_asked_about(spark, folder):
     asked = [{"query_id": 1, "business_id": "b7", "min_stars": 2.0, "top_k": 6}]
     batch = search.SearchBatch.of(search.prepare_requests(frame(spark, "search_requests", asked)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Journal, connect, frame, recording_encoder, rows_read, tuples
 from tests.test_approximate import share_of_good_rows
+from townvoice.cli import main
 from townvoice.functions.matrices import round_half_up, unit_rows
 from townvoice.jobs import review_index
 from townvoice.jobs.review_index import ReviewIndex, cell_rows
@@ -116,6 +117,35 @@ def test_the_life_of_an_index(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_a_tuned_effort_is_kept_until_the_entries_are_replaced(spark, tmp_path, monkeypatch):
+    lazy = Effort(per_root=1)
+    monkeypatch.setattr(review_index, "QUESTION_EFFORT", lazy)
+    # Made-up texts of random words, which hardly cluster.
+    words = np.random.default_rng(0).integers(0, 60, (320, 30))
+    texts = [" ".join(f"w{word}" for word in row) for row in words]
+    reviews = frame(spark, "reviews", [review(n, text=texts[n]) for n in range(300)])
+    index = ReviewIndex(spark, f"{tmp_path}/index", word_encoder())
+    index.build(review_documents(reviews, frame(spark, "businesses", []), LOAD_TIME))
+    assert index.effort() == lazy
+
+    asked = dict(enumerate(texts[300:]))
+    questions = frame(spark, "query_id long, question string", [*asked.items()])
+    questions.write.parquet(f"{tmp_path}/questions")
+    main(["--output", f"{tmp_path}/curve", "tune-index", index.folder, f"{tmp_path}/questions"])
+    curve = tuples(spark.read.parquet(f"{tmp_path}/curve"), "candidates", "recall", "is_default")
+    assert curve[0][1] < 0.9 and [recall >= 0.95 for _, recall, own in curve if own] == [True]
+
+    truth = true_scores(asked, dict(tuples(index.documents.read(), "document_id", "document_text")))
+    found = tuples(index.search(questions), "query_id", "rank", "document_id", "score")
+    assert share_of_good_rows(found, truth, dict.fromkeys(truth, 10)) >= 0.95
+
+    tuned = index.effort()
+    index.entries.append(index.entries.read().limit(0))
+    assert index.effort() == tuned != lazy
+    index.entries.replace(index.entries.read())
+    assert index.effort() == lazy
+
+
 def test_vectors_start_new_cells_where_there_are_none(spark, no_shortcuts):
     vectors = frame(spark, "id string, embedding array<float>", [("a", [1.0]), ("b", [9.0])])
     stored = [(1, [0.0]), (1 << 24, [10.0])] * 40

@@ -25,7 +25,10 @@ from townvoice.jobs.vectors import (
 )
 from townvoice.models.encoders import Encoder, word_encoder
 from townvoice.operators.directory import search_businesses
+from townvoice.operators.filtered_search import prefiltered_hits
 from townvoice.operators.kpis import business_dashboard
+from townvoice.operators.recall import TARGET_RECALL
+from townvoice.operators.search import semantic_search
 from townvoice.operators.search_variants import list_hits
 from townvoice.operators.slicing import slice_corpus
 from townvoice.schemas import CORPORA, RAW_TABLE, REVIEW, REVIEWS, SEARCH_OPTIONS, TABLES
@@ -51,6 +54,7 @@ _ARGUMENT_HELP = {
     "chunk_dir": "folder of the chunk tables",
     "store_dir": "folder of the vector stores",
     "index_dir": "folder of an approximate review index",
+    "questions": "Parquet file or folder with query_id and question",
     "pages_dir": "folder of the stored pages and their selector",
     "answers": "table in which answers are kept",
     "work_dir": "folder for everything that the run builds",
@@ -209,6 +213,13 @@ def update_index(spark: SparkSession, args: Namespace) -> None:
     _index(spark, args.index_dir).apply_changes(*(_input(spark, args, feed) for feed in _FEEDS))
 
 
+def tune_index(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set an index's effort by a sample of typical questions, and show the recall of them all."""
+    index, questions = _index(spark, args.index_dir), Table(spark, args.questions).read()
+    index.tune(questions, args.recall)
+    return index.recall_curve(questions).orderBy("candidates")
+
+
 def search_index(spark: SparkSession, args: Namespace) -> DataFrame:
     """List ten near-best reviews per question, reading only a part of an index."""
     questions = Table(spark, args.questions).read() if args.questions else args.question
@@ -217,7 +228,8 @@ def search_index(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the documents that match questions."""
-    hits = text_search(spark, _requests(spark, args), args.store_dir, _encoder(spark))
+    requests = _requests(spark, args)
+    hits = text_search(spark, requests, args.store_dir, _encoder(spark), retrieve=args.retrieve)
     return hits if args.output else list_hits(hits)
 
 
@@ -225,14 +237,15 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer questions from the documents that match them."""
     corpora = open_stores(spark, args.store_dir, _encoder(spark))
     answerer = Answerer(spark, args.answers, configured_generator(spark))
-    return answer_questions(_requests(spark, args), corpora, answerer).select(*_ANSWER_COLUMNS)
+    answers = answer_questions(_requests(spark, args), corpora, answerer, retrieve=args.retrieve)
+    return answers.select(*_ANSWER_COLUMNS)
 
 
 def update_answers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search answered questions again, and answer anew those whose evidence has changed."""
     corpora = open_stores(spark, args.store_dir, _encoder(spark))
     answerer = Answerer(spark, args.answers, configured_generator(spark))
-    refreshed = refresh_answers(_requests(spark, args), corpora, answerer)
+    refreshed = refresh_answers(_requests(spark, args), corpora, answerer, retrieve=args.retrieve)
     return refreshed.select(*_ANSWER_COLUMNS, "regenerated", "dropped_ids")
 
 
@@ -305,18 +318,30 @@ def _parser() -> ArgumentParser:
         "parts", nargs="+", help="the folders of the indexes to combine"
     )
     command(update_index, *_FEEDS, "index_dir")
+    command(tune_index, "index_dir", "questions").add_argument(
+        "--recall", type=float, default=TARGET_RECALL, help="the share of exact hits to find"
+    )
     for selector in (command(find, "gold_dir"), command(portal, "gold_dir")):
         selector.add_argument("term", help="any part of a name, city or category")
     selection = command(page, "gold_dir").add_mutually_exclusive_group(required=True)
     selection.add_argument("--business-id")
     selection.add_argument("--business-name", help="the exact name")
     command(dashboard, "gold_dir").add_argument("--business-id", help="without it, all of them")
-    for asking in (
+    retrieving = (
         command(search, "store_dir"),
         command(ask, "store_dir", "answers"),
         command(update_answers, "store_dir", "answers"),
-        command(run_all, "businesses", "reviews", "work_dir"),
-    ):
+    )
+    for asking in retrieving:
+        asking.add_argument(
+            "--filter-first",
+            dest="retrieve",
+            action="store_const",
+            const=prefiltered_hits,
+            default=semantic_search,
+            help="rank all documents that pass the filters, instead of filtering the nearest",
+        )
+    for asking in (*retrieving, command(run_all, "businesses", "reviews", "work_dir")):
         take_questions(asking)
         for option in SEARCH_OPTIONS.names:
             asking.add_argument(f"--{option.replace('_', '-')}")
