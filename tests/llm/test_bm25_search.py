@@ -116,3 +116,21 @@ def test_empty_tables(spark):
     some, none = [(1, "a word")], []
     for rows, queries in ((some, none), (none, some), ([(1, None)], some)):
         assert not bm25_top_k(documents(spark, rows), documents(spark, queries, QUERIES)).collect()
+
+
+def test_only_contenders_get_exact_scores_and_rounding_loses_none(monkeypatch):
+    admitted, admit = [], QueryBatch._admit
+
+    def counting(batch, queries, ids, scores):
+        admitted.append(scores.size)
+        admit(batch, queries, ids, scores)
+
+    monkeypatch.setattr(QueryBatch, "_admit", counting)
+    impacts = np.ones((40, 2000))
+    # These differ by less than single precision can tell.
+    impacts[:, -30:] = 4 + np.random.default_rng(0).integers(0, 200, (40, 30)) / 2**28
+    batch = search_matrix(impacts, np.ones((1, 40), bool), np.arange(2000), 3, block_size=2000)
+    totals = impacts.sum(axis=0)
+    best = np.argsort(-totals, kind="stable")[:3]
+    assert (batch.ids.tolist(), batch.scores.tolist()) == ([list(best)], [list(totals[best])])
+    assert sum(admitted) == 30

@@ -7,8 +7,8 @@ score so far. Three ever tighter upper bounds are held against that threshold.
 1. WAND: a query's pivot is the first block by which the lists that have arrived could together
    reach it, going by each list's overall maximum. Cursors jump to the earliest pivot.
 2. Block-max: the maxima of the lists within that block must reach it too.
-3. Partial evaluation: the short lists are scored per document, and the long ones only if some
-   document can still reach it with their block maxima.
+3. Partial evaluation: the short lists are scored per document, and the long ones are bounded by a
+   product in single precision. Only documents that can still reach it get their exact score.
 """
 
 from dataclasses import dataclass
@@ -17,21 +17,26 @@ import numpy as np
 
 from townvoice.llm import arrays
 
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 16_384
 
 # Impacts are multiples of 1/_STEPS. Their sums are then exact in any order, and so are ties.
 _STEPS = 1 << 28
 # About so many cells of a matrix product cost as much as adding one posting to one query's score.
-_CELLS_PER_POSTING = 250
+_CELLS_PER_POSTING = 150
+# Postings lie in rows of this width, since copying a row costs little more than copying one value.
+_ROW_POSTINGS = 16
 # These bound the working memory of scoring a block.
-_POSTINGS_AT_ONCE = 1 << 15
-_LISTS_AT_ONCE = 512
+_LONG_LIST_CELLS = 1 << 22
+_QUERIES_AT_ONCE = 128
 _NO_HIT = np.finfo(float).tiny
 
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """Posting lists of (document, impact). An entry is the stretch of one list in one block."""
+    """Posting lists of (document, impact). An entry is the stretch of one list in one block.
+
+    An entry takes whole rows of `places` and `impacts`, and fills its last with impacts of zero.
+    """
 
     ids: np.ndarray
     block_size: int
@@ -61,8 +66,11 @@ class InvertedIndex:
         # A last entry that belongs to no term gives every cursor somewhere to stop.
         keys = np.append(terms[starts] << 32 | blocks[starts], np.iinfo(np.int64).max)
         maxima = np.append(block_maxima, 0), np.append(list_maxima, 0)
-        bounds = arrays.bounds_of(np.append(sizes, 0))
-        return cls(ids, block_size, places, impacts, keys, bounds, *maxima)
+        bounds = arrays.bounds_of(np.append(-(-sizes // _ROW_POSTINGS), 0))
+        shape, at = (bounds[-1], _ROW_POSTINGS), arrays.ranges(bounds[:-2] * _ROW_POSTINGS, sizes)
+        place_rows, impact_rows = np.zeros(shape, np.min_scalar_type(block_size)), np.zeros(shape)
+        place_rows.ravel()[at], impact_rows.ravel()[at] = places, impacts
+        return cls(ids, block_size, place_rows, impact_rows, keys, bounds, *maxima)
 
     @property
     def blocks(self) -> int:
@@ -77,18 +85,24 @@ class InvertedIndex:
         """The block that each cursor is in, or `blocks` if its list has ended."""
         return np.minimum(self.entry_keys[cursors] - (terms << 32), self.blocks)
 
-    def add_up(self, entries: np.ndarray, rows: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Sum the impacts of one block's entries into their `rows`, by document."""
+    def rows_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first row of each entry, and how many it has."""
         starts = self.entry_bounds[entries]
-        sizes = self.entry_bounds[entries + 1] - starts
-        sums = np.zeros(shape[0] * shape[1])
-        for first, count in zip(*arrays.runs(np.cumsum(sizes) // _POSTINGS_AT_ONCE)):
-            some = slice(first, first + count)
-            at = arrays.ranges(starts[some], sizes[some])
-            cells = np.repeat(rows[some] * shape[1], sizes[some])
-            cells += self.places[at]
-            np.add.at(sums, cells, self.impacts[at])
-        return sums.reshape(shape)
+        return starts, self.entry_bounds[entries + 1] - starts
+
+    def add_up(self, rows: np.ndarray, documents: int) -> np.ndarray:
+        """Sum the impacts in some rows of one block, by document."""
+        places, impacts = self.places.take(rows, axis=0), self.impacts.take(rows, axis=0)
+        return np.bincount(places.ravel(), impacts.ravel(), documents)
+
+    def as_columns(self, entries: np.ndarray, documents: int) -> np.ndarray:
+        """The impacts of one block's entries, with a row per document and a column per entry."""
+        starts, sizes = self.rows_of(entries)
+        rows, width = arrays.ranges(starts, sizes), len(entries)
+        cells = self.places.take(rows, axis=0) * np.intp(width)
+        cells += np.repeat(np.arange(width), sizes)[:, None]
+        impacts = self.impacts.take(rows, axis=0).ravel()
+        return np.bincount(cells.ravel(), impacts, documents * width).reshape(documents, width)
 
 
 class QueryBatch:
@@ -99,7 +113,8 @@ class QueryBatch:
 
     def __init__(self, count: int, askers: np.ndarray, terms: np.ndarray, k: int):
         self.terms, slots = np.unique(terms, return_inverse=True)
-        self.slots, self.askers = slots.astype(np.int32), askers.astype(np.int32)
+        by_query = np.argsort(askers, kind="stable")
+        self.slots, self.askers = (each[by_query].astype(np.int32) for each in (slots, askers))
         self.scores = np.full((count, k), _NO_HIT)
         self.ids = np.zeros((count, k), np.int64)
         self.fully_scored = 0
@@ -146,39 +161,42 @@ class QueryBatch:
     ) -> None:
         """Score a block for `queries`, of which those at `rows` ask for the terms at `slots`."""
         ids = index.ids[block * index.block_size :][: index.block_size]
-        shape = len(queries), len(ids)
-        lengths = index.entry_bounds[cursors + 1] - index.entry_bounds[cursors]
-        additions = np.bincount(slots, minlength=len(cursors)) * lengths
-        is_long = additions * _CELLS_PER_POSTING > shape[0] * shape[1]
-        long = is_long[slots]
-        scores = index.add_up(cursors[slots[~long]], rows[~long], shape)
-
-        rows, slots = rows[long], slots[long]
-        still_possible = np.bincount(rows, index.block_maxima[cursors[slots]], shape[0])
-        hopeful = np.flatnonzero(scores.max(axis=1) + still_possible >= self.scores[queries, -1])
-        if not len(hopeful):
-            return
-        entries = cursors[is_long]
-        asks = np.zeros((shape[0], len(entries)), bool)
-        asks[rows, (np.cumsum(is_long) - 1)[slots]] = True
-        scores, asks = scores[hopeful], asks[hopeful]
-        for start in range(0, len(entries), _LISTS_AT_ONCE):
-            some = entries[start : start + _LISTS_AT_ONCE]
-            lists = index.add_up(some, np.arange(len(some)), (len(some), shape[1]))
-            scores += asks[:, start : start + len(some)].astype(float) @ lists
-        self.fully_scored += scores.size
-        self._admit(queries[hopeful], ids, scores)
-
-    def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        k = self.scores.shape[1]
-        improves = scores.max(axis=1) >= self.scores[queries, -1]
-        queries, scores = queries[improves], scores[improves]
-        pooled = np.hstack([self.scores[queries], scores])
-        floors = np.partition(pooled, -k, axis=1)[:, -k]
-        rows, columns = np.nonzero(pooled >= floors[:, None])
-        values = pooled[rows, columns]
-        held = self.ids[queries[rows], np.minimum(columns, k - 1)]
-        names = np.where(columns < k, held, ids[np.maximum(columns - k, 0)])
-        order = np.lexsort([names, -values, rows])
-        best = order[np.searchsorted(rows, np.arange(len(queries)))[:, None] + np.arange(k)]
-        self.scores[queries], self.ids[queries] = values[best], names[best]
+        askers = np.bincount(slots, minlength=len(cursors))
+        additions = askers * index.rows_of(cursors)[1] * _ROW_POSTINGS
+        long = np.flatnonzero(additions * _CELLS_PER_POSTING > len(queries) * len(ids))
+        long = long[np.argsort(-additions[long])[: _LONG_LIST_CELLS // max(len(ids), len(queries))]]
+        columns = np.full(len(cursors), -1)
+        columns[long] = np.arange(len(long))
+        is_long = columns[slots] >= 0
+        asks = np.zeros((len(queries), len(long)), np.float32)
+        asks[rows[is_long], columns[slots[is_long]]] = 1
+        exact = index.as_columns(cursors[long], len(ids))
+        rounded = exact.astype(np.float32)
+        starts, sizes = index.rows_of(cursors[slots[~is_long]])
+        bounds = np.searchsorted(rows[~is_long], np.arange(len(queries) + 1))
+
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            rough = asks[first : first + _QUERIES_AT_ONCE] @ rounded.T
+            for row, of_long in enumerate(rough, first):
+                own = slice(bounds[row], bounds[row + 1])
+                of_short = index.add_up(arrays.ranges(starts[own], sizes[own]), len(ids))
+                hopeful = self._hopeful(queries[row], of_short + of_long, len(long))
+                if len(hopeful):
+                    scores = of_short[hopeful] + exact[hopeful] @ asks[row]
+                    self._admit(queries[row], ids[hopeful], scores)
+        self.fully_scored += len(queries) * len(ids)
+
+    def _hopeful(self, query: int, estimates: np.ndarray, roundings: int) -> np.ndarray:
+        """The documents that may be hits, whichever way so many roundings went for each."""
+        k, margin = self.scores.shape[1], 1 - (roundings + 2) * 2.0**-22
+        (hopeful,) = (estimates >= self.scores[query, -1] * margin).nonzero()
+        if len(hopeful) <= k:
+            return hopeful
+        estimates = estimates[hopeful]
+        return hopeful[estimates >= np.partition(estimates, -k)[-k] * margin]
+
+    def _admit(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids = np.concatenate([self.ids[query], ids])
+        scores = np.concatenate([self.scores[query], scores])
+        best = np.lexsort([ids, -scores])[: self.scores.shape[1]]
+        self.scores[query], self.ids[query] = scores[best], ids[best]

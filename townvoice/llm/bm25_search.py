@@ -34,6 +34,9 @@ _SEGMENTS = "shard int, id long, text binary"
 _HITS = "query_id long, version long, doc_id long, score double"
 
 _SEGMENT_BYTES = 4 << 20
+# A query has a fixed cost in each block, which only thousands of documents make up for.
+_INDEX_BYTES = 4 << 20
+_INDEX_SEGMENTS = 8
 _BATCH_BYTES = 3 << 20
 _BATCH_QUERIES = 1024
 _HIT_BYTES = 16
@@ -97,7 +100,7 @@ def _asked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _ShardSearch:
     """What a task does: read a shard's segments, then each group's terms and queries.
 
-    One segment at a time is unpacked and searched, and thresholds carry over between them.
+    A few segments at a time are unpacked and searched, and thresholds carry over between them.
     """
 
     k: int
@@ -133,8 +136,8 @@ class _ShardSearch:
                     names = rows.select(["id", "version"]).take(numbers)
                     asked.append((names, QueryBatch(len(rows), askers, terms, self.k)))
 
-        for packed in segments:
-            index = self._index(Segment.unpack(packed), vocabulary, rarity)
+        for some in _in_runs(segments):
+            index = self._index(some, vocabulary, rarity)
             for _, queries in asked:
                 queries.search(index)
             del index
@@ -144,13 +147,35 @@ class _ShardSearch:
             columns = [*names.take(askers).columns, ids, scores]
             yield pa.record_batch(columns, ["query_id", "version", "doc_id", "score"])
 
-    def _index(self, segment: Segment, vocabulary: pa.Array, rarity: np.ndarray) -> InvertedIndex:
-        terms, holders, counts = segment.postings_of(vocabulary)
-        pa.default_memory_pool().release_unused()
+    def _index(
+        self, segments: list[bytes], vocabulary: pa.Array, rarity: np.ndarray
+    ) -> InvertedIndex:
         k1, b = self.bm25.k1, self.bm25.b
-        damping = k1 * (1 - b + b * segment.lengths / self.mean_length)
-        impacts = rarity[terms] * counts * (k1 + 1) / (counts + damping[holders])
-        return InvertedIndex.build(segment.ids, terms, holders, impacts, self.block_documents)
+        ids, lists = [], []
+        for segment in map(Segment.unpack, segments):
+            terms, holders, counts = segment.postings_of(vocabulary)
+            damping = k1 * (1 - b + b * segment.lengths / self.mean_length)
+            impacts = rarity[terms] * counts * (k1 + 1) / (counts + damping[holders])
+            lists.append((terms, (holders + sum(map(len, ids))).astype(np.int32), impacts))
+            ids.append(segment.ids)
+        pa.default_memory_pool().release_unused()
+        lists = [np.concatenate(column) for column in zip(*lists)]
+        by_term = np.argsort(lists[0], kind="stable")
+        lists = [column[by_term] for column in lists]
+        return InvertedIndex.build(np.concatenate(ids), *lists, self.block_documents)
+
+
+def _in_runs(segments: list[bytes]) -> Iterator[list[bytes]]:
+    """As many consecutive packed segments at a time as one index may hold."""
+    run, size = [], 0
+    for packed in segments:
+        if run and (size + len(packed) > _INDEX_BYTES or len(run) == _INDEX_SEGMENTS):
+            yield run
+            run, size = [], 0
+        run.append(packed)
+        size += len(packed)
+    if run:
+        yield run
 
 
 def _cut(
