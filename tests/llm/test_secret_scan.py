@@ -50,8 +50,8 @@ def test_odd_rows(spark):
 
 def test_spans_by_hand(spark, tmp_path):
     expected = {
-        f'😀é Token" = "{HEX}"': "assign:13:45,hex:13:45",
-        f"({ACCESS}9 APIKEY:abcdef {ACCESS[:-1]}": "access:1:22,assign:30:36",
+        f'😀é Token" = "{HEX}"': "assign:3:45,hex:13:45",
+        f"({ACCESS}9 APIKEY:abcdef {ACCESS[:-1]}": "access:1:22,assign:23:36",
         "secret=token: abcdefgh": "",
         "passwd=12345 ſecret=abcdefgh toKen=abcdefgh password\t=abcdefgh": "",
         f"{'a' * 23} {'a' * 24}": "hex:24:48",
@@ -95,3 +95,12 @@ def test_the_sample_against_plain_patterns_and_counts(spark, sample_dir):
     scanned = scan_secrets(docs, "source", "doc_id").collect()
     found = [(row.doc_id, *f[:5]) for row in scanned for f in row.findings if f.kind in patterns]
     assert found and ordered(found) == ordered((*at, len(dict(by)), len(by)) for at, by in spans)
+
+
+def test_whole_matches_start_at_the_name_and_are_judged_by_the_value(spark):
+    rows = [(1, f"é api_key = '{OPAQUE}'", "a", "one"), (2, f"Token:{OPAQUE}", "b", "one")]
+    scanned = scan_secrets(documents(spark, rows, CODE), "account", "project", whole_matches=True)
+    assert {row.doc_id: list(map(tuple, row.findings)) for row in scanned.collect()} == {
+        1: [(2, 37, "assign", 2, 2, "shared")],
+        2: [(0, 30, "assign", 2, 2, "shared")],
+    }
