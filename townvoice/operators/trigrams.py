@@ -79,6 +79,7 @@ def search_postings(
     offers = lookup_join(theirs, entered, ["trigram"], "business_id", "inner")
     candidates = offers.join(listings, "business_id")
     matches = candidates.where(pattern_matches()).select(*listings.columns, "pattern")
-    if not (vague := entered.where(F.isnull("trigram"))).isEmpty():
-        matches = matches.unionByName(match_businesses(directory_entries(businesses), vague))
+    # As keys, a few patterns have a known size, and so go to the listings without a shuffle.
+    if (vague := Keys.of(entered.where(F.isnull("trigram")).select("pattern"))).count:
+        matches = matches.unionByName(match_businesses(directory_entries(businesses), vague.rows))
     return list_matches(typed, matches, n)
