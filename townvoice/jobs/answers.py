@@ -21,6 +21,7 @@ from townvoice.operators.ranking import list_in_order, or_empty
 from townvoice.operators.search import as_hit_columns, semantic_search
 from townvoice.schemas import REVIEW
 from townvoice.sources import files
+from townvoice.sources.layouts import Layout
 from townvoice.sources.tables import Table
 from townvoice.sources.workspace import materialize, new_folder
 
@@ -41,6 +42,9 @@ SUMMARY_QUESTION = (
     "{topics_to_improve}."
 )
 
+# With its context and sources, an answer takes some ten kilobytes, and one task sorts a whole file.
+ANSWER_LAYOUT = Layout(("query_id",), probed=("query_id",), group_rows=1024, file_groups=16)
+
 
 @dataclass(frozen=True)
 class Answerer:
@@ -55,7 +59,7 @@ class Answerer:
     @property
     def table(self) -> Table:
         """The stored answers, each with its context and sources."""
-        return Table(self.spark, self.path, ("query_id",))
+        return Table(self.spark, self.path, ANSWER_LAYOUT.order, ANSWER_LAYOUT)
 
     def contexts(self, questions: DataFrame, hits: DataFrame) -> DataFrame:
         """The questions with their contexts and sources."""
