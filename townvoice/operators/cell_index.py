@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ from townvoice.operators.clustering import (
     kmeans,
     local_kmeans,
 )
-from townvoice.operators.distribution import task_count
+from townvoice.operators.distribution import broadcast_if_few, task_count, task_slots
 from townvoice.operators.scans import scan
 from townvoice.operators.similarity import (
     Conditions,
@@ -57,6 +57,10 @@ OPTIMISM = 3.0
 CELL_BITS = 24
 # The recall of neighbours is measured on so many vectors.
 NEIGHBOR_PROBES = 256
+# Regions are bundled into districts, and a vector travels once to each district that it visits.
+# One tile holds so many cells to choose among, or so many members to meet.
+DISTRICT_CELLS = 4096
+DISTRICT_MEMBERS = 16_384
 
 _ROUTES = "cell long, score double, passing long, wanted long"
 
@@ -227,15 +231,16 @@ def plan_visits(
 
 
 def _by_visited_cell(
-    questions: pa.Table, batch: pa.RecordBatch
+    questions: pa.Table, batch: pa.RecordBatch, level: str = "cell"
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pair the rows of each cell in the batch with the questions that visit it."""
-    cells, visits = batch["cell"].to_numpy(), questions["cells"].combine_chunks()
+    """Pair the rows of each cell, or region, in the batch with the questions that visit it."""
+    cells, visits = batch[level].to_numpy(), questions[f"{level}s"].combine_chunks()
     visitors, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
     is_near = np.isin(visited, cells)
     visitors, visited = visitors[is_near], visited[is_near]
     for cell in np.unique(visited):
-        yield visitors[visited == cell], np.flatnonzero(cells == cell)
+        rows = np.flatnonzero(cells == cell)
+        yield from ((some, rows) for some in in_blocks(visitors[visited == cell]))
 
 
 def search_cells(
@@ -257,6 +262,17 @@ def search_cells(
     return knn_join(routed, entries, n, scorer=scorer)
 
 
+def _district(sizes: np.ndarray, count: int, region: Column) -> Column:
+    """Which of `count` runs of regions, about equal by their `sizes`, a region belongs to."""
+    districts = (np.cumsum(sizes) - sizes) * count // max(sizes.sum(), 1)
+    return F.get(F.expr(f"cast(array({', '.join(map(str, districts))}) AS array<int>)"), region)
+
+
+def _district_count(rows: float, tile_rows: int) -> int:
+    """So many that most districts fit one tile, although they are made of whole regions."""
+    return math.ceil(1.25 * rows / tile_rows)
+
+
 def _neighbor_routes(
     centres: Broadcast, sizes: np.ndarray, cells: DataFrame, n: int, asking: DataFrame, visits: int
 ) -> DataFrame:
@@ -274,9 +290,25 @@ def _neighbor_routes(
         blocks = in_blocks(to_matrix(embeddings))
         return pa.array([regions for block in blocks for regions in route(block)])
 
-    travellers = asking.withColumn("region", F.explode(regions_to_visit("embedding")))
-    most = max(n + 1, 3 * visits)
-    offers = knn_join(travellers, cells, most, within=["region"], carry=["passing"])
+    districts = _district_count(count / _cell_rows(count) + len(sizes), DISTRICT_CELLS)
+
+    def district_of(region: Column) -> Column:
+        return _district(sizes, districts, region)
+
+    travellers = (
+        asking.withColumn("regions", regions_to_visit("embedding"))
+        .withColumn("district", F.explode(F.array_distinct(F.transform("regions", district_of))))
+        .withColumn("regions", F.filter("regions", lambda r: district_of(r) == F.col("district")))
+    )
+    offers = knn_join(
+        travellers,
+        cells.withColumn("district", district_of(F.col("region"))),
+        max(n + 1, 3 * visits),
+        scorer=InnerProduct(pairing=partial(_by_visited_cell, level="region")),
+        within=["district"],
+        carry=["passing"],
+        block_rows=DISTRICT_CELLS,
+    )
     wanted = F.lit(max(n + 1, visits * _cell_rows(count)))
     return _until_enough(offers.withColumn("wanted", wanted))
 
@@ -334,5 +366,15 @@ def approximate_neighbors(
     if recall:
         visits = _enough_visits(routes, members, n, visits, recall)
     asking = members.select(F.col(id_column).alias("query_id"), "embedding")
-    visitors = asking.join(materialize(routes(asking, visits)), "query_id")
-    return neighbor_join(visitors.withColumnRenamed("query_id", id_column), members, n, ["cell"])
+    slots = task_slots(vectors.sparkSession)
+    districts = max(slots, _district_count(sizes.sum(), DISTRICT_MEMBERS))
+    district = _district(sizes, districts, F.col("region")).alias("district")
+    trips = materialize(
+        routes(asking, visits)
+        .join(broadcast_if_few(cells.select("cell", district), cells.count()), "cell")
+        .groupBy("query_id", "district")
+        .agg(F.collect_list("cell").alias("cells"))
+    )
+    visitors = asking.hint("merge").join(trips, "query_id").withColumnRenamed("query_id", id_column)
+    hosts = filed.select(*members.columns, district)
+    return neighbor_join(visitors, hosts, n, ["district"], _by_visited_cell, DISTRICT_MEMBERS)
