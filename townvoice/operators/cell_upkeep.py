@@ -23,8 +23,19 @@ def _block() -> Column:
     return F.shiftright("cell", CELL_BITS).alias("block")
 
 
+def _power_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per ``group`` of each batch, the ``sums`` of its weights, its vectors and their squares."""
+    for batch in filter(len, batches):
+        points, weights = to_matrix(batch["embedding"]), batch["weight"].to_numpy()
+        order = np.argsort(batch["group"].to_numpy(), kind="stable")
+        groups, starts = np.unique(batch["group"].to_numpy()[order], return_index=True)
+        runs = ((weights[run, None], points[run]) for run in np.split(order, starts[1:]))
+        sums = [np.hstack([n, n * some, n * some**2]).sum(axis=0) for n, some in runs]
+        yield pa.record_batch({"group": groups, "sums": to_packed(np.array(sums))})
+
+
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per ``group`` of sorted rows, their weight and the mean and deviation of every dimension."""
+    """Per ``group`` of sorted sums, its weight and the mean and deviation of every dimension."""
 
     def described(groups: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         means, squares = np.hsplit(sums[:, 1:] / sums[:, :1], 2)
@@ -35,9 +46,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     unfinished = None
     for batch in filter(len, batches):
-        points, weights = to_matrix(batch["embedding"]), batch["weight"].to_numpy()[:, None]
-        groups = batch["group"].to_numpy()
-        terms = np.hstack([weights, weights * points, weights * points**2])
+        groups, terms = batch["group"].to_numpy(), to_matrix(batch["sums"], np.float64)
         if unfinished:
             groups, terms = np.append(unfinished[0], groups), np.vstack([unfinished[1], terms])
         groups, starts = np.unique(groups, return_index=True)
@@ -50,7 +59,10 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summarize(rows: DataFrame, name: str) -> DataFrame:
-    by_group = rows.toDF("group", "embedding", "weight").repartition(task_count(rows), "group")
+    """A group's rows lie side by side, so they are added up where they are read."""
+    named = rows.toDF("group", "embedding", "weight")
+    sums = named.mapInArrow(_power_sums, "group long, sums binary")
+    by_group = sums.repartition(task_count(rows), "group")
     schema = "group long, size long, centre binary, spread binary"
     described = by_group.sortWithinPartitions("group").mapInArrow(_moments, schema)
     return described.withColumnRenamed("group", name)
