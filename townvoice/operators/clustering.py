@@ -4,7 +4,8 @@ MLlib's k-means takes no starting centres from Python and measures one distance
 pass is one matrix product per batch, and the same input always gives the same cells.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,25 @@ from pyspark.sql import functions as F
 
 from townvoice.functions.matrices import in_blocks, to_lists, to_matrix
 from townvoice.functions.vectors import pack
-from townvoice.operators.distribution import in_long_tasks
+from townvoice.operators.distribution import splits_of_at_most
 from townvoice.operators.sums import sum_arrays
 from townvoice.sources.workspace import cached
 
 # Centres are broadcast; this many of 384 doubles take 25 MB.
 MAX_CELLS = 8192
+POINT_SPLIT_BYTES = 16 << 20
 
 
-def cached_points(vectors: DataFrame) -> AbstractContextManager[DataFrame]:
-    """The vectors packed and cached, ready for several passes."""
-    return cached(in_long_tasks(vectors).withColumn("embedding", pack("embedding")))
+@contextmanager
+def cached_points(vectors: DataFrame) -> Iterator[DataFrame]:
+    """The vectors packed and cached, ready for several passes.
+
+    Vectors are several times larger in memory than in their files, so they are read in small
+    splits. More vectors then make more cached blocks, not larger ones.
+    """
+    packed = vectors.withColumn("embedding", pack("embedding"))
+    with splits_of_at_most(vectors.sparkSession, POINT_SPLIT_BYTES), cached(packed) as points:
+        yield points
 
 
 def first_vectors(vectors: DataFrame, order: Column | str, count: int) -> np.ndarray:
@@ -66,7 +75,8 @@ def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         return _sums_and_counts(to_matrix(batch["embedding"]), shared.value)
 
-    totals = sum_arrays(points.select("embedding"), measure, (len(centres), centres.shape[1] + 1))
+    shape = len(centres), centres.shape[1] + 1
+    totals = sum_arrays(points.select("embedding"), measure, shape, combine_splits=False)
     shared.unpersist()
     return _means(totals, centres)
 
