@@ -104,7 +104,9 @@ def prune_vectors(
         return scan(asking, coded, partial(kernel, tasks=sharing), schema)
 
     def floors_of(reports: DataFrame) -> DataFrame:
-        leaders, order = reports.dropna(subset="lower"), [F.desc("lower"), "id"]
+        bounded, order = reports.dropna(subset="lower"), [F.desc("lower"), "id"]
+        # Tasks may round the bounds of one vector's copies differently, yet it takes one place.
+        leaders = top_n(bounded, ["query_id", "id"], order, 1, cut_by_tasks=tasks).drop("rank")
         ranked = top_n(leaders, ["query_id"], order, n, ties_share_rank=True, cut_by_tasks=tasks)
         ends = ranked.where("rank = depth").drop("rank").union(reports.dropna(subset="cut"))
         floor = F.min("lower") - margin
