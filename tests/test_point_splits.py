@@ -1,8 +1,11 @@
 """More vectors make more clustering tasks, not longer ones."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from townvoice.operators import clustering, sums
+from townvoice.jobs import indexes
+from townvoice.operators import clustering, distribution, sums
 
 
 def test_cached_points_keep_their_small_splits(spark, tmp_path, monkeypatch):
@@ -19,3 +22,33 @@ def test_centres_are_the_same_when_many_tasks_add_up_in_a_tree(spark, monkeypatc
     monkeypatch.setattr(sums, "_MAX_BYTES_OF_SHORT_TASKS", 0)
     points = spark.range(0, 100, 1, 10).selectExpr("id", "array(float(id)) AS embedding")
     assert clustering.kmeans(points, np.array([[0.0], [99.0]]), 1).tolist() == [[24.5], [74.5]]
+
+
+@pytest.fixture
+def one_row_group(spark, tmp_path, monkeypatch):
+    """140,000 vectors in two heaps, which no reader can split and which don't count as small."""
+    monkeypatch.setattr(distribution, "_SMALLEST_SPLIT_BYTES", 1024)
+    ids = spark.range(0, 140_000, 1, 1)
+    vectors = ids.selectExpr("id", "array(float(id % 2), 1F) AS embedding")
+    vectors.write.parquet(f"{tmp_path}/vectors")
+    return spark.read.parquet(f"{tmp_path}/vectors")
+
+
+@pytest.fixture
+def task_sizes(monkeypatch) -> list[int]:
+    """Filled with how many vectors each task of each k-means pass gets."""
+    sizes = []
+
+    def watched(rows, *arguments, **options):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return sums.sum_arrays(rows, *arguments, **options)
+
+    monkeypatch.setattr(clustering, "sum_arrays", watched)
+    return sizes
+
+
+def test_tasks_share_a_large_row_group_to_index_it(spark, tmp_path, one_row_group, task_sizes):
+    indexes.write_cell_index(one_row_group, f"{tmp_path}/index")
+    index = indexes.read_cell_index(spark, f"{tmp_path}/index")
+    assert max(task_sizes) < 70_000
+    assert index.size == index.entries.select("id").distinct().count() == 140_000

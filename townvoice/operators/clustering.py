@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from townvoice.functions.matrices import in_blocks, to_lists, to_matrix
 from townvoice.functions.vectors import pack
-from townvoice.operators.distribution import splits_of_at_most
+from townvoice.operators.distribution import in_tasks_of_at_most, splits_of_at_most
 from townvoice.operators.sums import sum_arrays
 from townvoice.sources.workspace import cached
 
 # Centres are broadcast; this many of 384 doubles take 25 MB.
 MAX_CELLS = 8192
 POINT_SPLIT_BYTES = 16 << 20
+# This many vectors of 384 floats take 200 MB.
+MAX_TASK_POINTS = 131_072
 
 
 @contextmanager
@@ -28,10 +30,14 @@ def cached_points(vectors: DataFrame) -> Iterator[DataFrame]:
     """The vectors packed and cached, ready for several passes.
 
     Vectors are several times larger in memory than in their files, so they are read in small
-    splits. More vectors then make more cached blocks, not larger ones.
+    splits, and are dealt anew where a large row group still puts too many into one. More vectors
+    then make more cached blocks, not larger ones.
     """
     packed = vectors.withColumn("embedding", pack("embedding"))
-    with splits_of_at_most(vectors.sparkSession, POINT_SPLIT_BYTES), cached(packed) as points:
+    with (
+        splits_of_at_most(vectors.sparkSession, POINT_SPLIT_BYTES),
+        cached(in_tasks_of_at_most(packed, MAX_TASK_POINTS)) as points,
+    ):
         yield points
 
 
