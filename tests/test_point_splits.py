@@ -52,3 +52,10 @@ def test_tasks_share_a_large_row_group_to_index_it(spark, tmp_path, one_row_grou
     index = indexes.read_cell_index(spark, f"{tmp_path}/index")
     assert max(task_sizes) < 70_000
     assert index.size == index.entries.select("id").distinct().count() == 140_000
+
+
+def test_tasks_share_a_large_row_group_to_find_its_cells(tmp_path, one_row_group, task_sizes):
+    cells = indexes.write_vector_cells(one_row_group, f"{tmp_path}/cells", cells=2)
+    found = cells.groupBy(F.col("id") % 2, "cell", "cell_size", "similarity").count().collect()
+    assert max(task_sizes) < 70_000
+    assert sorted(found) == [(0, 0, 70_000, 1.0, 70_000), (1, 1, 70_000, 2.0, 70_000)]
